@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.book.month_end import loan_months
 from lendlake.functions.columns import exprs, named, present, stack
-from lendlake.functions.money import MONEY
+from lendlake.functions.money import as_money
 from lendlake.functions.months import MonthRange, ym
 from lendlake.operators.panel import LOAN_MONTHS
 from lendlake.policy import DEFAULT_POLICY, Policy
@@ -21,7 +21,7 @@ def balance_readings(loans: DataFrame, installments: DataFrame, months: MonthRan
     """
 
     def reading(rows: DataFrame, from_payments: bool, basis: str, balance: str) -> DataFrame:
-        fields = f"ym, {from_payments} AS from_payments, {basis} AS basis, CAST({balance} AS {MONEY}) AS balance"
+        fields = f"ym, {from_payments} AS from_payments, {basis} AS basis, {as_money(balance)} AS balance"
         return rows.selectExpr("loan_id", "ym", f"({fields}) AS reading")
 
     paid = (

@@ -21,11 +21,12 @@ from lendlake.book.statuses import (
     status_changes,
     status_evidence,
 )
-from lendlake.collateral.allocation import allocate_sales
 from lendlake.functions.buckets import delinquency_bucket
 from lendlake.functions.columns import exprs, literal, named, one_of, present
-from lendlake.functions.money import total
+from lendlake.functions.money import as_money, total
 from lendlake.functions.months import month_end, months_since, ym
+from lendlake.funding.owners import owner_changes
+from lendlake.operators.panel import LOAN_MONTHS, held
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.storage.workspace import concurrently, materialize
@@ -77,37 +78,10 @@ def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict
 
     A loan that has paid the last instalment of a schedule is repaid from that month on. A closed
     loan owes nothing; no balance is above the previous month's, or above any earlier one with
-    ``strict_balances``; and a performing loan that owes nothing is repaid.
+    ``strict_balances``; and a performing loan that owes nothing is repaid. What the first sale of
+    a car brings in above the previous month's balance is a ``sale_fee``.
     """
-    months = ledger.policy.book_months
-    scheduled = tape.where(IS_INSTALLMENT)
-    finished = (
-        finished_schedules(ledger.installments, ledger.policy)
-        .groupBy("loan_id")
-        .agg(*named(ym=ym("min(finished_on)"), finished="true"))
-    )
-    cash = (
-        tape.groupBy("loan_id", *named(ym=ym("effective_on")))
-        .agg(*named(paid=total("amount_paid + payoff"), late_fee=total("late_fee"), days_late="max(days_late)"))
-    )
-    sales = (
-        allocate_sales(ledger, scheduled)
-        .groupBy("loan_id", *named(ym=ym("cashed_on")))
-        .agg(*named(sale_fee="sum(sale_fee)"))
-    )
-    changes = [
-        status_evidence(ledger, scheduled, months),
-        status_changes(ledger).select("loan_id", "ym", "occurrence", "extension"),
-        finished,
-        balance_readings(profiles, tape.where("kind != 'origination'"), months),
-        due_date_changes(scheduled, months),
-        _schedule_progress(tape.where("kind != 'sale'")),
-        cash,
-        sales,
-    ]
-    running = {name: f"max({name})" for name in ("evidence", "finished", "reading", "schedule")}
-    own = ["occurrence", "extension", "paid", "late_fee", "days_late", "sale_fee"]
-    panel = loan_months(profiles, months, changes, {**running, **FURTHEST_PAID}, own=own).selectExpr(
+    panel = _portfolio_panel(ledger, tape, profiles).selectExpr(
         "loan_id",
         "ym",
         f"{months_since('vintage_ym', 'ym')} AS period",
@@ -117,28 +91,36 @@ def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict
                 ELSE 'carried' END AS status_rule""",
         "occurrence",
         "coalesce(extension, false) AS extension",
-        f"IF({one_of('status', codes.CLOSED)}, 0, reading.balance) AS balance",
+        "reading.balance",
         "IF(reading.ym = ym, reading.basis, 'carried') AS balance_basis",
         f"{NEXT_DUE} AS next_due",
         "paid IS NOT NULL AS has_payment",
-        *(f"coalesce({amount}, 0) AS {amount}" for amount in ("paid", "late_fee", "sale_fee")),
+        *(f"coalesce({amount}, 0) AS {amount}" for amount in ("paid", "late_fee")),
         "days_late",
         "schedule.segment",
         "schedule.opening AS segment_opening",
         "schedule.recovered AS segment_recovered",
-        "greatest(schedule.opening - schedule.recovered, 0) AS segment_remaining",
+        f"{as_money('greatest(schedule.opening - schedule.recovered, 0)')} AS segment_remaining",
+        "first_sale",
+        "holder.owner_id",
+    )
+    guarded = panel.withColumns(
+        exprs(
+            balance=guard_against_rises(f"IF({one_of('status', codes.CLOSED)}, 0, balance)", strict_balances),
+            sale_fee=as_money(f"greatest(first_sale - lag(balance) OVER ({LOAN_MONTHS}), 0)"),
+        )
     )
     live_bucket = delinquency_bucket(f"datediff({month_end('ym')}, next_due)")
     return (
-        panel.withColumns(exprs(balance=guard_against_rises("balance", strict_balances)))
-        .withColumns(
+        guarded.withColumns(
             exprs(
                 status="IF(status = 'PL' AND balance = 0, 'Amortized', status)",
                 status_rule="IF(status = 'PL' AND balance = 0, 'nothing_owed', status_rule)",
             )
         )
+        .join(ledger.owners.toDF("owner_id", "month_end_owner"), "owner_id", "left")
         .selectExpr(
-            "*",
+            "* EXCEPT (owner_id, first_sale)",
             f"{ACCOUNTING_LABEL} AS label",
             f"IF({one_of('status', codes.CLOSED + codes.WRITTEN_OFF)}, NULL, {live_bucket}) AS bucket",
         )
@@ -169,15 +151,49 @@ def reversal_balance_correction(spark: SparkSession, source: Source, policy: Pol
     return present(repaired, "loan_id", "ym", "status", "has_payment", "balance_before", "balance", "corrected")
 
 
+def _portfolio_panel(ledger: Ledger, tape: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Everything the rules need to know about each loan and month, brought together in one shuffle."""
+    months = ledger.policy.book_months
+    scheduled = tape.where(IS_INSTALLMENT)
+    finished = (
+        finished_schedules(ledger.installments, ledger.policy)
+        .groupBy("loan_id")
+        .agg(*named(ym=ym("min(finished_on)"), finished="true"))
+    )
+    cash = tape.groupBy("loan_id", *named(ym=ym("effective_on"))).agg(
+        *named(
+            paid=as_money(total("amount_paid + payoff")), late_fee=as_money("sum(late_fee)"), days_late="max(days_late)"
+        )
+    )
+    first_sales = (
+        tape.where("kind = 'sale' AND amount_paid > 0")
+        .groupBy("loan_id")
+        .agg(*named(ym="min(ym)", first_sale="min_by(amount_paid, row_seq)"))
+    )
+    changes = [
+        status_evidence(ledger, scheduled, months),
+        status_changes(ledger).select("loan_id", "ym", "occurrence", "extension"),
+        finished,
+        balance_readings(profiles, tape.where("kind != 'origination'"), months),
+        due_date_changes(scheduled, months),
+        _schedule_progress(tape.where("kind != 'sale'")),
+        owner_changes(ledger).drop("hand_overs"),
+        cash,
+        first_sales,
+    ]
+    running = {name: f"max({name})" for name in ("evidence", "finished", "reading", "schedule")}
+    own = ["occurrence", "extension", "paid", "late_fee", "days_late", "first_sale"]
+    return loan_months(profiles, months, changes, {**running, **FURTHEST_PAID, **held("holder")}, own=own)
+
+
 def _schedule_progress(tape: DataFrame) -> DataFrame:
     """Per book month, the loan's newest ``schedule``: the balance it took over and the principal recovered on it."""
     so_far = "OVER (PARTITION BY loan_id, segment ORDER BY ym)"
+    opening = "min_by(coalesce(balance_before, balance), row_seq)"
     return (
         tape.groupBy("loan_id", "segment", "ym")
-        .agg(*named(opening="min_by(coalesce(balance_before, balance), row_seq)", recovered=total("principal_recovered")))
-        .selectExpr(
-            "loan_id", "segment", "ym", f"first(opening) {so_far} AS opening", f"sum(recovered) {so_far} AS recovered"
-        )
+        .agg(*named(opening=opening, recovered=total("principal_recovered")))
+        .withColumns(exprs(opening=f"first(opening) {so_far}", recovered=as_money(f"sum(recovered) {so_far}")))
         .groupBy("loan_id", "ym")
         .agg(*named(schedule="max((segment, ym, opening, recovered))"))
     )

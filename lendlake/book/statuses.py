@@ -18,22 +18,20 @@ STATUS_RULES = ("paid", "cancelled", "logged", "repaid")
 
 def status_changes(ledger: Ledger) -> DataFrame:
     """Each loan's last status event of each month, and which time it is that the loan entered that status."""
-    logged = (
-        ledger.status_entries.where("logged_on IS NOT NULL")
-        .selectExpr(
-            "loan_id",
-            f"{ym('logged_on')} AS ym",
-            "status_in AS status",
-            f"code_in <=> '{codes.EXTENSION_CODE}' AS extension",
-            "false AS is_repayment",
-            "recorded_at",
-            "log_id",
-        )
-        .distinct()
+    logged = ledger.status_entries.where("logged_on IS NOT NULL").selectExpr(
+        "loan_id",
+        f"{ym('logged_on')} AS ym",
+        "status_in AS status",
+        f"code_in <=> '{codes.EXTENSION_CODE}' AS extension",
+        "false AS is_repayment",
+        "recorded_at",
+        "log_id",
     )
     repaid = _repayments(ledger).selectExpr("*", "'Amortized' AS status", "false AS extension", "true AS is_repayment")
     order = ["is_repayment", "recorded_at", "log_id"]
-    events = scan(stack(logged, repaid), ["loan_id", "status"], order, {"occurrence": row_number()})
+    events = scan(
+        stack(logged.distinct(), repaid), ["loan_id", "status"], order, {"occurrence": row_number()}, spread_like=logged
+    )
     last = f"max_by((status, occurrence), ({', '.join(order)})) FILTER (WHERE status IS NOT NULL)"
     return (
         events.groupBy("loan_id", "ym")
@@ -69,7 +67,7 @@ def status_evidence(ledger: Ledger, installments: DataFrame, months: MonthRange)
 
 def finished_schedules(installments: DataFrame, policy: Policy) -> DataFrame:
     """Schedules whose highest-numbered instalment was paid by the cut-off, and the day it was."""
-    counted = f"effective_on <= {literal(policy.cutoff)}"
+    counted = f"number IS NOT NULL AND effective_on <= {literal(policy.cutoff)}"
     return (
         installments.groupBy("loan_id", "segment")
         .agg(

@@ -27,7 +27,7 @@ def allocate_sales(ledger: Ledger, installments: DataFrame) -> DataFrame:
         installments.where("effective_on IS NOT NULL AND balance IS NOT NULL")
         .groupBy("loan_id", *named(cashed_on="effective_on"))
         .agg(*named(lowest="min(balance)"))
-        .join(ledger.sales, "loan_id", "left_semi")
+        .join(ledger.sales.select("loan_id").distinct(), "loan_id", "left_semi")
     )
     sale_days = (
         ledger.sales.where("cashed_on IS NOT NULL")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def one_of(expression: str, values: Iterable[str | int]) -> str:
     return f"({expression} IN ({listed}))" if listed else "false"
 
 
+def ascii_upper(text: str) -> str:
+    """``text`` with a to z in capitals and every other character as it is."""
+    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+
+
 def first_known(expression: str, order: str) -> str:
     """Aggregate: the first non-null value in ``order``, chosen without sorting the group."""
     return f"min_by({expression}, {order}) FILTER (WHERE {expression} IS NOT NULL)"

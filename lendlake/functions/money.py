@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-MONEY = "DECIMAL(22, 2)"
+# The widest decimal that Spark keeps in one machine word, in rows and in Parquet alike.
+MONEY = "DECIMAL(18, 2)"
+
+
+def as_money(amount: str) -> str:
+    """Narrow the result of decimal arithmetic before it is shuffled or stored."""
+    return f"CAST({amount} AS {MONEY})"
 
 
 def or_zero(*amounts: str) -> str:
@@ -20,7 +26,7 @@ def total(amount: str, where: str | None = None) -> str:
 
 def to_cents(amount: str) -> str:
     """Rounded half-even to the cent."""
-    return f"CAST(bround({amount}, 2) AS {MONEY})"
+    return as_money(f"bround({amount}, 2)")
 
 
 def ratio(part: str, whole: str) -> str:
@@ -30,12 +36,12 @@ def ratio(part: str, whole: str) -> str:
 
 def rounded_share(part: str, whole: str) -> str:
     """A quotient rounded half-even to four decimals; 0 when the divisor is 0 or missing."""
-    return f"coalesce(bround(try_divide(CAST({part} AS {MONEY}), CAST({whole} AS {MONEY})), 4), 0)"
+    return f"coalesce(bround(try_divide({as_money(part)}, {as_money(whole)}), 4), 0)"
 
 
 def net_of_vat(gross: str, vat_rate: Decimal) -> str:
     """The part of a VAT-inclusive amount that is not tax, to the cent."""
-    return to_cents(f"CAST({gross} AS {MONEY}) / {1 + vat_rate}")
+    return to_cents(f"{as_money(gross)} / {1 + vat_rate}")
 
 
 def vat_within(gross: str, vat_rate: Decimal) -> str:

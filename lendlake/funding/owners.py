@@ -53,19 +53,12 @@ def with_owner_on(rows: DataFrame, ledger: Ledger, row_id: Sequence[str]) -> Dat
     return as_of(rows, ownership_windows(ledger), ["loan_id"], "effective_on", row_id)
 
 
-def month_end_owners(ledger: Ledger, months: MonthRange) -> DataFrame:
-    """Each loan's owner at each month end. A hand-over on the 1st decides the month just ended."""
-    changes = (
+def owner_changes(ledger: Ledger) -> DataFrame:
+    """The last hand-over (``holder``) and their number per loan and month. One on the 1st decides the month before."""
+    return (
         ledger.hand_overs.where("handed_at IS NOT NULL")
-        .distinct()
         .groupBy("loan_id", *named(ym=ym("date(handed_at) - 1")))
-        .agg(*named(holder=f"max({HAND_OVER})", hand_overs="count(*)"))
-    )
-    return (
-        monthly_panel(changes, months, held("holder"), own=["hand_overs"])
-        .selectExpr("loan_id", "ym", "holder.owner_id", "coalesce(hand_overs, 0) AS hand_overs")
-        .join(ledger.owners, "owner_id", "left")
-        .select("loan_id", "ym", "owner_id", "owner", "hand_overs")
+        .agg(*named(holder=f"max({HAND_OVER})", hand_overs=f"count(DISTINCT {HAND_OVER})"))
     )
 
 
@@ -91,7 +84,13 @@ def owner_on_payment_date(spark: SparkSession, source: Source, policy: Policy =
 
 def owner_at_month_end(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every loan's funding owner at each month end, from its first hand-over to the last closed month."""
-    return month_end_owners(Ledger(spark, source, policy), MonthRange.up_to(policy.last_closed_month))
+    ledger, months = Ledger(spark, source, policy), MonthRange.up_to(policy.last_closed_month)
+    return (
+        monthly_panel(owner_changes(ledger), months, held("holder"), own=["hand_overs"])
+        .selectExpr("loan_id", "ym", "holder.owner_id", "coalesce(hand_overs, 0) AS hand_overs")
+        .join(ledger.owners, "owner_id", "left")
+        .select("loan_id", "ym", "owner_id", "owner", "hand_overs")
+    )
 
 
 def owner_remittance(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -29,11 +29,12 @@ def fit_price_model(ledger: Ledger) -> DataFrame:
     moments = examples.agg(
         *named(
             sales="count(*)",
+            inputs_vary="min(a) < max(a) AND min(y) < max(y)",
             **{f"mean_{name}": f"avg({name})" for name in "pay"},
             **{pair: f"covar_pop({pair[0]}, {pair[1]})" for pair in ("aa", "yy", "ay", "ap", "yp")},
         )
     )
-    determinant = f"IF(aa * yy - ay * ay > {_COLLINEAR} * aa * yy, aa * yy - ay * ay, NULL)"
+    determinant = f"IF(inputs_vary AND aa * yy - ay * ay > {_COLLINEAR} * aa * yy, aa * yy - ay * ay, NULL)"
     return moments.selectExpr(
         "sales",
         f"(yy * ap - ay * yp) / {determinant} AS log_appraisal",

@@ -9,8 +9,8 @@ prefix computation:
 2. Each slice is windowed on its own.
 3. One summary row per slice, windowed per key, gives what each slice carries in from the others.
 
-The rows are shuffled once, and with no large key it is just the window. Cut points decide only
-where the work runs, never the result.
+The rows are shuffled once, and with no large key it is just the window. Every row is processed:
+cut points decide only where the work runs, never the result.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,39 +27,34 @@ from lendlake.functions.columns import named, stack
 SLICE_ROWS_SETTING = "spark.lendlake.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# At most 2 ** _SEARCH_DEPTH cuts exist over all keys together, whatever the size of the input.
-# That bounds both broadcasts below; on larger inputs the slices grow instead.
-_SEARCH_DEPTH = 12
+# No more cuts than this exist over all keys together, whatever the size of the input. That bounds
+# both broadcasts below; on larger inputs the slices grow instead.
+MAX_CUTS = 8192
 _DRAWS_PER_CUT = 8
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ANYWHERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function in parts that can be computed slice by slice, as SQL templates."""
+    """A window function of ``value``, as SQL templates for the parts that compute it slice by slice."""
 
     value: str
     within_slice: str
     summary: str
     across_slices: str
-    combine: str
-
-    def within(self, window: str) -> str:
-        return self.within_slice.format(value=self.value, window=window)
-
-    def total(self, window: str, carried: str) -> str:
-        return self.combine.format(within=self.within(window), carried=carried)
+    combine: str = "coalesce({within}, {carried})"
 
 
 def running_sum(value: str) -> Measure:
     """The sum up to and including each row, counting nulls as 0."""
     return Measure(
         value,
-        within_slice=f"sum({{value}}) OVER ({{window}} {_UP_TO_HERE})",
+        within_slice=_over("sum({value})", _UP_TO_HERE),
         summary="sum({value})",
-        across_slices=f"sum({{value}}) OVER ({{window}} {_BEFORE_HERE})",
+        across_slices=_over("sum({value})", _BEFORE_HERE),
         combine="coalesce({within}, 0) + coalesce({carried}, 0)",
     )
 
@@ -68,18 +64,6 @@ def row_number() -> Measure:
     return running_sum("1")
 
 
-def previous_max(value: str) -> Measure:
-    """The highest value before each row."""
-    before = f"max({{value}}) OVER ({{window}} {_BEFORE_HERE})"
-    return Measure(value, before, "max({value})", before, "greatest({within}, {carried})")
-
-
-def overall_max(value: str) -> Measure:
-    """The highest value among all of the key's rows."""
-    anywhere = "max({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    return Measure(value, anywhere, "max({value})", anywhere, "greatest({within}, {carried})")
-
-
 def latest(value: str) -> Measure:
     """The last non-null value up to and including each row: a forward fill."""
     return _last_known(value, _UP_TO_HERE)
@@ -91,10 +75,21 @@ def previous(value: str) -> Measure:
 
 
 def upcoming(value: str) -> Measure:
-    """The first non-null value after each row."""
-    after = "lead({value}) IGNORE NULLS OVER ({window})"
-    first = "min_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
-    return Measure(value, after, first, after, "coalesce({within}, {carried})")
+    """The first non-null value after each row, as a backward fill needs it."""
+    after = _over("lead({value}) IGNORE NULLS")
+    return Measure(value, after, "min_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)", after)
+
+
+def previous_max(value: str) -> Measure:
+    """The highest value before each row."""
+    before = _over("max({value})", _BEFORE_HERE)
+    return Measure(value, before, "max({value})", before, "greatest({within}, {carried})")
+
+
+def overall(aggregate: str, value: str) -> Measure:
+    """The ``sum``, ``min`` or ``max`` over all of the key's rows."""
+    whole = f"{aggregate}({{value}})"
+    return Measure(value, _over(whole, _ANYWHERE), whole, _over(whole, _ANYWHERE), "coalesce({carried}, {within})")
 
 
 def nulls_last(value: str) -> tuple[str, str]:
@@ -117,21 +112,21 @@ def scan(
     Looking for large keys runs one narrow job at once. If ``rows`` are costly to compute, give
     ``spread_like``: cheaper rows with about the same distribution of key and order.
     """
-    position = _struct(order)
-    cuts = _cut_points(rows if spread_like is None else spread_like, key, position)
-    if cuts is None:
+    cuts, most_cuts = _cut_points(rows if spread_like is None else spread_like, key, order)
+    if not most_cuts:
         window = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}"
         for measures in passes:
-            rows = rows.select("*", *named(**{name: m.total(window, "NULL") for name, m in measures.items()}))
+            whole = {name: m.combine.format(within=_within(m, window), carried="NULL") for name, m in measures.items()}
+            rows = rows.select("*", *named(**whole))
         return rows
 
-    sliced = _assign_slices(rows, cuts, key, position)
+    sliced = _assign_slices(rows, cuts, most_cuts, key, order)
     # Without this, rows already partitioned by the key alone would satisfy the window as they lie.
     result = sliced.repartition(*key, "_slice")
     window = f"PARTITION BY {', '.join(key)}, _slice, _is_cut ORDER BY {', '.join(order)}"
     for measures in passes:
-        carried = _carried_in(sliced, key, position, measures)
-        within = {f"_within_{name}": m.within(window) for name, m in measures.items()}
+        carried = _carried_in(sliced, key, order, measures)
+        within = {f"_within_{name}": _within(m, window) for name, m in measures.items()}
         combined = {
             name: m.combine.format(within=f"_within_{name}", carried=f"_carried_{name}") for name, m in measures.items()
         }
@@ -157,65 +152,76 @@ def as_of(rows: DataFrame, facts: DataFrame, key: Sequence[str], at: str, row_id
     return merged.where("_is_row").selectExpr(*rows.columns, "_match.*")
 
 
-def _struct(terms: Sequence[str]) -> str:
-    """Several expressions as one value. Structs compare field by field, and their nulls are equal."""
-    return f"struct({', '.join(f'{term} AS f{i}' for i, term in enumerate(terms))})"
+def _over(function: str, frame: str = "") -> str:
+    return f"{function} OVER ({{window}} {frame})"
+
+
+def _within(measure: Measure, window: str) -> str:
+    return measure.within_slice.format(value=measure.value, window=window)
 
 
 def _last_known(value: str, frame: str) -> Measure:
-    return Measure(
-        value,
-        within_slice=f"last({{value}}, true) OVER ({{window}} {frame})",
-        summary="max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)",
-        across_slices=f"last({{value}}, true) OVER ({{window}} {_BEFORE_HERE})",
-        combine="coalesce({within}, {carried})",
-    )
+    summary = "max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
+    return Measure(value, _over("last({value}, true)", frame), summary, _over("last({value}, true)", _BEFORE_HERE))
+
 
+def _struct(terms: Sequence[str]) -> str:
+    """Several expressions as one value. Structs compare field by field, and their nulls are equal."""
+    fields = (f"{term} AS f{i}" for i, term in enumerate(terms))
+    return f"struct({', '.join(fields)})"
 
-def _cut_points(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame | None:
-    """One row per large key with its sorted cuts, or None if no key is large.
+
+def _cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
+    """The sorted cuts of each key larger than both a slice and a task's fair share, and the most any key has.
 
     The cuts are fetched once, like the bounds of a range partitioning, so every reader and every
-    task that is run again sees the same ones. Cutting at every few draws evens the slices out and
-    spares the keys that were drawn by chance.
+    task that is run again sees the same ones. Cutting at every few draws evens the slices out.
     """
     spark = rows.sparkSession
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     draws_per_cut = min(_DRAWS_PER_CUT, slice_rows)
     highest_draw = 2**64 * draws_per_cut // slice_rows - 2**63 - 1
-    cuts = (
-        rows.selectExpr(f"{_struct(key)} AS _of_key", f"{position} AS _position", "xxhash64(_of_key, _position) AS _draw")
+    every_few = f"filter(sort_array(collect_list(_position)), (p, i) -> (i + 1) % {draws_per_cut} = 0)"
+    drawn = (
+        rows.select(*named(_of_key=_struct(key), _position=_struct(order), _draw="xxhash64(_of_key, _position)"))
         .where(f"_draw <= {highest_draw}")
         .orderBy("_draw")
-        .limit(draws_per_cut * 2**_SEARCH_DEPTH)
+        .limit(draws_per_cut * MAX_CUTS)
         .groupBy("_of_key")
-        .agg(*named(_drawn="sort_array(collect_list(_position))"))
-        .where(f"size(_drawn) >= {draws_per_cut}")
-        .selectExpr("_of_key", f"filter(_drawn, (p, i) -> (i + 1) % {draws_per_cut} = 0) AS _cuts")
+        .agg(*named(_cuts=every_few, _draws="count(*)"))
     )
-    found = cuts.toArrow()
-    return spark.createDataFrame(found, cuts.schema) if found.num_rows else None
+    keys = drawn.toArrow()
+    fair_share = pc.sum(keys["_draws"], min_count=0).as_py() // tasks
+    large = keys.filter(pc.greater_equal(keys["_draws"], max(draws_per_cut, fair_share)))
+    if not large.num_rows:
+        return None, 0
+    return spark.createDataFrame(large, drawn.schema).drop("_draws"), max(map(len, large["_cuts"]))
 
 
-def _assign_slices(rows: DataFrame, cuts: DataFrame, key: Sequence[str], position: str) -> DataFrame:
+def _assign_slices(
+    rows: DataFrame, cuts: DataFrame, most_cuts: int, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Number each row's slice: how many of its key's cuts lie before it, by binary search."""
     steps, found = {}, "0"
-    for stride in (2**depth for depth in reversed(range(_SEARCH_DEPTH))):
-        steps[f"_past_{stride}"] = f"{found} + IF(get(_cuts, {found} + {stride - 1}) < _position, {stride}, 0)"
-        found = f"_past_{stride}"
+    for depth in reversed(range(most_cuts.bit_length())):
+        steps[f"_past_{depth}"] = f"{found} + IF(get(_cuts, {found} + {2**depth - 1}) < _position, {2**depth}, 0)"
+        found = f"_past_{depth}"
     return (
         rows.join(F.broadcast(cuts), F.expr(f"_of_key = {_struct(key)}"), "left")
-        .selectExpr("*", "_cuts IS NOT NULL AS _is_cut", f"IF(_cuts IS NULL, NULL, {position}) AS _position")
+        .selectExpr("*", "_cuts IS NOT NULL AS _is_cut", f"IF(_cuts IS NULL, NULL, {_struct(order)}) AS _position")
         .select("*", *named(**steps))
         # Each step uses the last twice. The generator keeps the optimiser from expanding them into a join key.
         .selectExpr(*rows.columns, "_is_cut", f"explode(array({found})) AS _slice")
     )
 
 
-def _carried_in(sliced: DataFrame, key: Sequence[str], position: str, measures: Mapping[str, Measure]) -> DataFrame:
+def _carried_in(
+    sliced: DataFrame, key: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
     """For each slice of a cut key, what the key's other slices contribute to each measure."""
     window = f"PARTITION BY {', '.join(key)} ORDER BY _slice"
-    summaries = {f"_all_{name}": m.summary.format(value=m.value, order=position) for name, m in measures.items()}
+    summaries = {f"_all_{name}": m.summary.format(value=m.value, order=_struct(order)) for name, m in measures.items()}
     carried = {
         f"_carried_{name}": m.across_slices.format(value=f"_all_{name}", window=window) for name, m in measures.items()
     }

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from lendlake.functions.columns import array_of, literal, named, stack
+from lendlake.functions.columns import array_of, named, stack
 from lendlake.functions.months import MonthRange, month_number, numbered_month
 
 # A loan's months in order. Safe on panels and monthly aggregates, where the calendar bounds a loan's rows.
@@ -83,6 +83,5 @@ def matrix(
     A row's cells are gathered in one map, which costs the same for text as for numbers.
     """
     gathered = cells.groupBy(*rows).agg(*named(_cells=f"map_from_entries(collect_list(({across}, {value})))"))
-    return gathered.selectExpr(
-        *rows, *(f"coalesce(_cells[{literal(key)}], {empty}) AS `{heading}`" for key, heading in headings.items())
-    )
+    in_order = gathered.selectExpr(*rows, f"transform({array_of(headings)}, k -> coalesce(_cells[k], {empty})) AS _row")
+    return in_order.selectExpr(*rows, *(f"get(_row, {i}) AS `{heading}`" for i, heading in enumerate(headings.values())))

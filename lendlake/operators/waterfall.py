@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from lendlake.functions.columns import exprs
-from lendlake.functions.money import MONEY
+from lendlake.functions.money import as_money
 
 
 def waterfall(rows: DataFrame, funds: str, claims: Mapping[str, str], rest: str) -> DataFrame:
@@ -19,6 +19,6 @@ def waterfall(rows: DataFrame, funds: str, claims: Mapping[str, str], rest: str)
     """
     left = funds
     for name, claim in claims.items():
-        rows = rows.withColumns(exprs(**{name: f"CAST(least({left}, greatest({claim}, 0)) AS {MONEY})"}))
+        rows = rows.withColumns(exprs(**{name: as_money(f"least({left}, greatest({claim}, 0))")}))
         left = f"{left} - {name}"
-    return rows.withColumns(exprs(**{rest: f"CAST({left} AS {MONEY})"}))
+    return rows.withColumns(exprs(**{rest: as_money(left)}))

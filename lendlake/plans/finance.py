@@ -20,7 +20,7 @@ from lendlake.sources import Ledger, Source
 from lendlake.storage import files
 from lendlake.storage.publish import Destination, dated_folder, export_csv
 from lendlake.storage.workspace import concurrently, output_folder, store
-from lendlake.tape.collections import allocate_cash, build_collections, monthly_actuals
+from lendlake.tape.collections import allocate_cash, build_collections, month_end_figures, monthly_actuals
 from lendlake.tape.rows import live_tape
 
 REPORTS = ("portfolio", "collections_tape", "aging", "payoff", "vintage_pi", "spv", "full_installment")
@@ -131,16 +131,17 @@ def finance_run(
         partial(log.table, "loan_tape", partial(live_tape, ledger)),
         partial(log.table, "loan_profiles", partial(loan_profiles, ledger)),
     )
-    needs_collections = "collections_tape" in reports or "full_installment" in reports
-    portfolio, cash = concurrently(
+    needs_cash = "collections_tape" in reports or "full_installment" in reports
+    portfolio, allocated = concurrently(
         spark,
         partial(log.table, "portfolio", partial(build_portfolio, ledger, tape, profiles)),
-        lambda: log.table("allocated_cash", partial(allocate_cash, ledger, tape)) if needs_collections else None,
+        lambda: log.table("allocated_tape", partial(allocate_cash, ledger, tape)) if needs_cash else None,
     )
+    month_ends = month_end_figures(portfolio, policy)
     loans = portfolio.where("period = 0")
-    collections = build_collections(ledger, tape, profiles, portfolio, cash) if needs_collections else None
     if "collections_tape" in reports:
-        loans = deliver_once(present(collections), "collections_tape", destination, log).where("kind = 'origination'")
+        collections = build_collections(allocated, month_ends, profiles, policy)
+        loans = deliver_once(collections, "collections_tape", destination, log).where("kind = 'origination'")
 
     further = {
         "aging": lambda: publish_aging(portfolio, policy, root),
@@ -149,7 +150,7 @@ def finance_run(
             reported_book(portfolio.join(spv_cohort(ledger, cohort_file), "loan_id"), policy), policy, root
         ),
         "full_installment": lambda: export_csv(
-            monthly_actuals(collections, ledger), dated_folder(root, "allocated_monthly_actuals", policy)
+            monthly_actuals(allocated, month_ends, ledger), dated_folder(root, "allocated_monthly_actuals", policy)
         ),
     }
     concurrently(spark, *(partial(log.once, name, action) for name, action in further.items() if name in reports))

@@ -60,6 +60,9 @@ class Policy:
             raise ValueError(
                 f"start {self.start}, cut-off {self.cutoff} and run date {self.run_date} must be in that order"
             )
+        for month in (self.status_from, self.last_closed_month):
+            if not (100001 <= month <= 999912 and 1 <= month % 100 <= 12):
+                raise ValueError(f"{month} is not a month of the form yyyymm")
 
     @property
     def vat_rate(self) -> Decimal:

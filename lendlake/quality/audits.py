@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake import codes
 from lendlake.functions.columns import array_of, named, present, stack
 from lendlake.functions.money import or_zero, total
+from lendlake.operators.joins import attach
 from lendlake.operators.ordered import previous, scan
 from lendlake.operators.panel import pad
 from lendlake.policy import DEFAULT_POLICY, Policy
@@ -84,11 +85,8 @@ def payment_audit(spark: SparkSession, source: Source, policy: Policy = DEFAULT_
         .groupBy("loan_id", *named(amount_paid="-amount_paid"))
         .agg(*named(first_paid_on="min(effective_on)"))
     )
-    unmatched = (
-        rows.where("amount_paid < 0")
-        .join(payments, ["loan_id", "amount_paid"], "left")
-        .where("NOT coalesce(first_paid_on <= effective_on, false)")
-    )
+    reversals = attach(rows.where("amount_paid < 0"), payments, ["loan_id", "amount_paid"], "left")
+    unmatched = reversals.where("NOT coalesce(first_paid_on <= effective_on, false)")
     settled = rows.where(f"state = '{codes.PAID}' AND amount_paid > 0")
     return present(
         stack(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.book.month_end import logged_months
-from lendlake.functions.columns import named, one_of, stack
+from lendlake.functions.columns import ascii_upper, named, one_of, stack
 from lendlake.functions.money import total
 from lendlake.functions.months import MonthRange, shift_month, ym
 from lendlake.operators.panel import pad
@@ -29,9 +29,10 @@ _ID_RUN_BITS = 20
 
 def parse_listings(lines: DataFrame) -> DataFrame:
     """Add each raw line's ``status``, ``ym``, ``loan_id``, ``entered_on`` and ``outcome``. Bad text gives nulls."""
+    status = ascii_upper(f"regexp_substr(archivo, r'{_STATUS_WORD}')")
     return lines.selectExpr(
         "*",
-        f"upper(regexp_substr(archivo, r'{_STATUS_WORD}')) AS status",
+        f"{status} AS status",
         f"try_cast(regexp_extract(periodo, r'{_PERIOD}') AS INT) AS ym",
         "IF(numero < 0, try_subtract(0, numero), numero) AS loan_id",
         f"try_cast(regexp_extract(entra, r'{_LEADING_DATE}') AS DATE) AS entered_on",

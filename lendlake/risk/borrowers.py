@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.book.month_end import positions
-from lendlake.functions.columns import named, present, stack
-from lendlake.functions.money import MONEY, ratio, total
+from lendlake.functions.columns import ascii_upper, named, present, stack
+from lendlake.functions.money import as_money, ratio, total
 from lendlake.functions.months import month_number, numbered_month, ym
 from lendlake.operators.graph import connected_components, follow_to_root
+from lendlake.operators.joins import attach
 from lendlake.operators.ordered import previous, scan
 from lendlake.operators.panel import pad
 from lendlake.policy import DEFAULT_POLICY, Policy
@@ -17,8 +18,6 @@ from lendlake.sources import Ledger, Source
 # 2 ** 14 registers keep a distinct count's standard error under 1%.
 SKETCH_PRECISION = 14
 
-_ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
-
 
 def borrower_concentration(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, top: int = 20
@@ -57,7 +56,7 @@ def connected_borrowers(spark: SparkSession, source: Source, policy: Policy = DE
     customers = ledger.customers.select("customer_id")
 
     def marks(rows: DataFrame, kind: str) -> DataFrame:
-        value = f"translate(trim({kind}), '{_ASCII_LOWER}', '{_ASCII_LOWER.upper()}')"
+        value = ascii_upper(f"trim({kind})")
         return rows.selectExpr("customer_id", f"'{kind}' AS kind", f"{value} AS value").where("value != ''")
 
     marked = stack(marks(ledger.customers, "tax_id"), marks(ledger.loans.join(customers, "customer_id"), "plate"))
@@ -66,7 +65,7 @@ def connected_borrowers(spark: SparkSession, source: Source, policy: Policy = DE
         .agg(*named(lowest="min(customer_id)", highest="max(customer_id)"))
         .where("lowest < highest")
     )
-    links = marked.join(shared, ["kind", "value"]).selectExpr("customer_id AS a", "lowest AS b")
+    links = attach(marked, shared, ["kind", "value"]).selectExpr("customer_id AS a", "lowest AS b")
     borrowed = ledger.loans.groupBy("customer_id").agg(*named(loans="count(*)", amount="sum(amount)"))
     members = customers.join(connected_components(links).toDF("customer_id", "component"), "customer_id", "left").selectExpr(
         "customer_id", "coalesce(component, customer_id) AS group_id"
@@ -76,7 +75,7 @@ def connected_borrowers(spark: SparkSession, source: Source, policy: Policy = DE
         .groupBy("group_id")
         .agg(*named(group_customers="count(*)", group_loans=total("loans"), group_amount=total("amount")))
     )
-    return present(members.join(groups, "group_id"), "customer_id", *groups.columns)
+    return present(attach(members, groups, ["group_id"]), "customer_id", *groups.columns)
 
 
 def extension_chains(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -107,7 +106,7 @@ def extension_chains(spark: SparkSession, source: Source, policy: Policy = DEFAU
             "loan_id AS node",
             "parent",
             "int(parent IS NOT NULL) AS depth",
-            f"CAST(coalesce(amount, 0) AS {MONEY}) AS chain_amount",
+            f"{as_money('coalesce(amount, 0)')} AS chain_amount",
         )
     )
     chains = follow_to_root(nodes, totals=["depth", "chain_amount"])

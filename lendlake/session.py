@@ -13,6 +13,9 @@ SETTINGS = {
     # One revolving loan can hold a third of all instalments; its join partition must be split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The tape builds generate several hundred classes, and reuse many of them between stages.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Books are stored with a folder per month, too few to be worth a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording the Python call site of every expression costs more than planning small reports.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendlake import codes
 from lendlake.functions.columns import named, one_of, present
@@ -12,7 +13,7 @@ from lendlake.functions.money import total
 from lendlake.sources.ledger import Ledger
 from lendlake.sources.schemas import SCHEMAS
 from lendlake.storage import files
-from lendlake.storage.publish import CSV_OPTIONS
+from lendlake.storage.publish import CSV_READ_OPTIONS
 from lendlake.storage.workspace import materialize
 
 _PARSED_SCHEMA = f"{SCHEMAS['cuotas']}, raw_line STRING"
@@ -25,13 +26,13 @@ def classify_rows(parsed: DataFrame, ledger: Ledger) -> DataFrame:
     found by an aggregation and joined back, so any number of copies spreads over many tasks.
     """
     content = [name for name in parsed.columns if name not in ("id", "raw_line")]
-    rows = parsed.selectExpr("*", f"struct({', '.join(content)}) AS content")
+    packed = f"struct({', '.join(content)})"
     repeated = (
         parsed.where("raw_line IS NULL")
         .groupBy(*content)
         .agg(*named(first_id="min(id)", last_id="max(id)"))
         .where("first_id < last_id")
-        .selectExpr(f"struct({', '.join(content)}) AS content", "first_id")
+        .selectExpr(f"{packed} AS content", "first_id")
     )
     loans = ledger.loans.selectExpr("loan_id AS idcontratos", "paid_out_on", "true AS is_known")
     settled = one_of("estado", (codes.PAID, codes.PAID_SHORT, codes.CANCELLED))
@@ -43,7 +44,7 @@ def classify_rows(parsed: DataFrame, ledger: Ledger) -> DataFrame:
         WHEN fechapagoefectiva < paid_out_on THEN 'before_payout'
         WHEN id > first_id THEN 'booked_twice'
         ELSE 'accepted' END"""
-    checked = rows.join(repeated, "content", "left").join(loans, "idcontratos", "left")
+    checked = parsed.join(repeated, F.expr(f"content = {packed}"), "left").join(loans, "idcontratos", "left")
     return checked.selectExpr(*parsed.columns, f"{outcome} AS outcome")
 
 
@@ -57,7 +58,7 @@ def load_extract(ledger: Ledger, extract: str, root: str) -> DataFrame:
     fingerprint = hashlib.sha256(repr((str(extract), files.entries(spark, str(extract)))).encode()).hexdigest()
     folder = f"{root}/installment_extract/{fingerprint[:16]}"
     if not files.is_complete(spark, folder):
-        reader = spark.read.schema(_PARSED_SCHEMA).options(**CSV_OPTIONS, columnNameOfCorruptRecord="raw_line")
+        reader = spark.read.schema(_PARSED_SCHEMA).options(**CSV_READ_OPTIONS, columnNameOfCorruptRecord="raw_line")
         parsed = materialize(reader.option("enforceSchema", "false").csv(str(extract)), "extract")
         classify_rows(parsed, ledger).write.parquet(folder, mode="overwrite", partitionBy=["outcome"])
     return spark.read.schema(f"{_PARSED_SCHEMA}, outcome STRING").parquet(folder)

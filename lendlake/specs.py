@@ -18,6 +18,11 @@ def spec_path(job: Callable) -> Path:
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
 
 
+def with_shared_terms(query: str) -> str:
+    """``query`` as one statement in which terms such as ``booked`` and ``installments`` are defined."""
+    return f"{_SHARED_TERMS.read_text()}SELECT * FROM (\n{query})"
+
+
 def spec_sql(job: Callable) -> str:
-    """A job's specification as one statement, with the shared terms that it may use."""
-    return f"{_SHARED_TERMS.read_text()}SELECT * FROM (\n{spec_path(job).read_text()})"
+    """A job's specification, ready to run."""
+    return with_shared_terms(spec_path(job).read_text())

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.book.month_end import positions
-from lendlake.functions.columns import array_of, named, one_of, present, stack
+from lendlake.functions.columns import array_of, ascii_upper, named, one_of, present, stack
 from lendlake.functions.money import ratio, rounded_share, total
 from lendlake.functions.months import MonthRange, month_start, ym
+from lendlake.operators.joins import attach
 from lendlake.operators.panel import pad, trailing_year
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
@@ -65,7 +66,7 @@ def reserve_exceptions(ledger: Ledger) -> DataFrame:
 def sale_proceeds(ledger: Ledger) -> DataFrame:
     """For each move into car-sold status, its month and the ``proceeds`` of all that loan's sales."""
     prices = ledger.sales.groupBy("loan_id").agg(*named(proceeds="sum(price)"))
-    return _reported_moves(ledger, "status_in = 'CS'").join(prices, "loan_id").select("ym", "proceeds")
+    return attach(_reported_moves(ledger, "status_in = 'CS'"), prices, ["loan_id"]).select("ym", "proceeds")
 
 
 def npl_sheet(flows: DataFrame, months: MonthRange) -> DataFrame:
@@ -213,7 +214,8 @@ def imp_exit_report(spark: SparkSession, source: Source, policy: Policy = DEFAUL
     """Cases and capital that left written-off status in each month, wherever they went."""
     flows = monthly_flows(Ledger(spark, source, policy), "IMP")
     exits = _tally(flows, policy.status_months, {"out": "status_out = 'IMP'"})
-    return present(exits, "ym", f"upper(date_format({month_start('ym')}, 'MMMM')) AS month_name", "out_cases", "out_capital")
+    month_name = ascii_upper(f"date_format({month_start('ym')}, 'MMMM')")
+    return present(exits, "ym", f"{month_name} AS month_name", "out_cases", "out_capital")
 
 
 def status_transition_matrix(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:

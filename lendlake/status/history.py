@@ -29,14 +29,14 @@ def status_spell_history(
         Ledger(spark, source, policy)
         .status_entries.where("status_in IS NOT NULL")
         .selectExpr("loan_id", "recorded_at", "log_id", "status_in AS status", "capital")
-        .distinct()
     )
     numbered = scan(
-        entries,
+        entries.distinct(),
         ["loan_id"],
         ["recorded_at", "log_id"],
         {"place": row_number(), "before": previous("status"), "after": upcoming("(status, recorded_at)")},
         {"spell_no": running_sum("int(NOT status <=> before)")},
+        spread_like=entries,
     )
     spells = (
         numbered.groupBy("loan_id", "spell_no", "status")

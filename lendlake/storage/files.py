@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Write options that leave the marker even on a cluster that has turned it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Entry(NamedTuple):
     """A file or folder."""

@@ -6,22 +6,32 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.storage import files
 
-_COMMIT_FOLDER = re.compile(r"commit=\d+-(?P<extent>full|changes)-(?P<batch>.+)-[0-9a-f]+")
+_BATCH_NAME = r"[A-Za-z0-9_.-]+"
+_WRITE_FOLDER = re.compile(rf"commit=(\d+)-(full|changes)-({_BATCH_NAME})-[0-9a-f]+")
+
+
+class _Write(NamedTuple):
+    path: str
+    number: int
+    is_snapshot: bool
+    batch: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, updated a named batch at a time.
+    """A stored table with one row per key, updated a named batch at a time by a single writer.
 
     Each batch writes only its changed rows, to a new folder that counts once Spark has committed
-    it. A stop therefore leaves nothing half applied, and nothing stored is ever rewritten.
+    it. A stop therefore leaves nothing half applied, and nothing stored is rewritten or removed.
     Readers take each key's newest row. Every ``snapshot_every`` batches the whole table is
-    written afresh, which bounds the versions a reader has to merge. One writer at a time.
+    written afresh, which bounds the versions a reader has to merge.
     """
 
     spark: SparkSession
@@ -33,52 +43,60 @@ class KeyedTable:
 
     def applied_batches(self) -> list[str]:
         """Names of the committed batches, in the order they were applied."""
-        return [commit["batch"] for commit in self._commits()]
+        return [write.batch for write in self._writes() if self._is_committed(write)]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._since_snapshot(self._commits())
+        live = self._since_snapshot(self._writes())
         if not live:
-            return self._empty()
+            return self._no_rows
         versions = self._versions(live)
-        return (self._newest(versions) if len(live) > 1 else versions).select(self._empty().columns)
+        return (self._newest(versions) if len(live) > 1 else versions).select(self._no_rows.columns)
 
     def upsert(self, batch: str | int, rows: DataFrame) -> bool:
         """Insert or replace ``rows``, one per key. A batch applied before is skipped: returns False."""
-        if not re.fullmatch(r"[\w.-]+", str(batch), re.ASCII):
+        if not re.fullmatch(_BATCH_NAME, str(batch)):
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-', not {batch!r}")
-        commits = self._commits()
-        if any(commit["batch"] == str(batch) for commit in commits):
+        writes = self._writes()
+        if any(write.batch == str(batch) and self._is_committed(write) for write in writes):
             return False
 
-        rows = rows.to(self._empty().schema)
-        live = self._since_snapshot(commits)
+        number = f"{writes[-1].number + 1 if writes else 0:010d}"
+        rows = rows.to(self._no_rows.schema)
+        live = self._since_snapshot(writes)
         snapshot_due = len(live) >= self.snapshot_every
         if snapshot_due:
-            pending = rows.selectExpr("*", f"'{len(commits):010d}' AS commit")
+            pending = rows.selectExpr("*", f"'{number}' AS commit")
             rows = self._newest(pending.unionByName(self._versions(live))).select(rows.columns)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        extent = "full" if snapshot_due or not commits else "changes"
-        name = f"commit={len(commits):010d}-{extent}-{batch}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.folder}/{name}", partitionBy=list(self.partition_by) or None)
+        name = f"commit={number}-{'full' if snapshot_due or not live else 'changes'}-{batch}-{uuid.uuid4().hex[:8]}"
+        rows.write.options(**files.MARK_SUCCESS).partitionBy(*self.partition_by).parquet(f"{self.folder}/{name}")
         return True
 
-    def _commits(self) -> list[re.Match]:
-        found = (_COMMIT_FOLDER.fullmatch(entry.name) for entry in files.entries(self.spark, self.folder))
-        return [commit for commit in found if commit and files.is_complete(self.spark, f"{self.folder}/{commit[0]}")]
+    @cached_property
+    def _no_rows(self) -> DataFrame:
+        return self.spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{self.schema}>) AS row) WHERE false")
 
-    @staticmethod
-    def _since_snapshot(commits: list[re.Match]) -> list[re.Match]:
-        snapshots = [position for position, commit in enumerate(commits) if commit["extent"] == "full"]
-        return commits[snapshots[-1] :] if snapshots else commits
+    def _writes(self) -> list[_Write]:
+        """Every write that was begun, oldest first."""
+        found = (_WRITE_FOLDER.fullmatch(entry.name) for entry in files.entries(self.spark, self.folder))
+        return [_Write(f"{self.folder}/{m[0]}", int(m[1]), m[2] == "full", m[3]) for m in found if m]
 
-    def _empty(self) -> DataFrame:
-        return self.spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{self.schema}>) AS row) WHERE false")
+    def _is_committed(self, write: _Write) -> bool:
+        return files.is_complete(self.spark, write.path)
+
+    def _since_snapshot(self, writes: list[_Write]) -> list[_Write]:
+        live = []
+        for write in filter(self._is_committed, reversed(writes)):
+            live.append(write)
+            if write.is_snapshot:
+                break
+        return live
 
-    def _versions(self, commits: list[re.Match]) -> DataFrame:
+    def _versions(self, writes: list[_Write]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, commit STRING").option("basePath", self.folder)
-        return reader.parquet(*(f"{self.folder}/{commit[0]}" for commit in commits))
+        return reader.parquet(*(write.path for write in writes))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)"

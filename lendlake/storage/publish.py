@@ -33,6 +33,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# With a null marker that never occurs, an empty field reads as null and a quoted one as empty text.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0"}
+
 
 class AlreadyPublished(Exception):
     """A write in fail mode found its destination taken."""
@@ -77,7 +80,7 @@ class Destination:
         elif self.kind != "none":
             # A folder without a committed write is the remains of a stopped run, also in fail mode.
             mode = "append" if self.mode == "append" else "overwrite"
-            options = CSV_OPTIONS if self.kind == "csv" else {}
+            options = files.MARK_SUCCESS | (CSV_OPTIONS if self.kind == "csv" else {})
             rows.write.save(dated_folder(self.folder, name, policy), format=self.kind, mode=mode, **options)
         return self.read(rows, name, policy)
 
@@ -104,7 +107,7 @@ def export_csv(frame: DataFrame, folder: str) -> None:
 
 def read_csv(like: DataFrame, folder: str) -> DataFrame:
     """Read an export back with the schema it was written from."""
-    return like.sparkSession.read.schema(like.schema).options(**CSV_OPTIONS, multiLine="true").csv(folder)
+    return like.sparkSession.read.schema(like.schema).options(**CSV_READ_OPTIONS, multiLine="true").csv(folder)
 
 
 def round_amounts(frame: DataFrame, decimals: int = 2) -> DataFrame:

@@ -12,6 +12,7 @@ from lendlake import codes
 from lendlake.functions.columns import named, one_of, present
 from lendlake.functions.money import MONEY, total
 from lendlake.functions.months import ym
+from lendlake.operators.joins import attach
 from lendlake.operators.ordered import previous, scan
 from lendlake.sources.ledger import Ledger, decode_statuses, rename_log
 from lendlake.storage.keyed_table import KeyedTable
@@ -93,8 +94,8 @@ def track_relapses(log_stream: DataFrame, ledger: Ledger, root: str, every: str
     )
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        history.upsert(batch, arrived)
-        alerts.upsert(batch, relapses(history.read().join(arrived.select("loan_id").distinct(), "loan_id", "left_semi")))
+        history.upsert(batch, arrived.distinct())
+        alerts.upsert(batch, relapses(attach(history.read(), arrived.select("loan_id").distinct(), ["loan_id"])))
 
     query = start(turns.writeStream.foreachBatch(apply), f"{folder}/progress", every)
     return LiveView([query], lambda: present(alerts.read()))

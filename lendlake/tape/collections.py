@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.book.portfolio import PROFILE_COLUMNS, build_portfolio, reported_book, tape_and_profiles
-from lendlake.collateral.allocation import allocate_sales
+from lendlake.collateral.allocation import sales_net_of_vat
 from lendlake.functions.columns import exprs, named, present, stack
-from lendlake.functions.money import MONEY, or_zero, to_cents, total
+from lendlake.functions.money import as_money, or_zero, to_cents, total
 from lendlake.functions.months import ym
-from lendlake.funding.owners import month_end_owners, with_owner_on
+from lendlake.funding.owners import with_owner_on
 from lendlake.operators.ordered import latest, nulls_last, row_number, running_sum, scan, upcoming
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
@@ -32,49 +32,46 @@ from lendlake.tape.payoffs import (
 from lendlake.tape.rows import IS_INSTALLMENT
 
 COMPONENTS = ("principal", "origination_fee", "fee_vat", "interest", "interest_vat", "service_fee", "service_vat")
-ACTUALS = ("payment", *COMPONENTS, "insurance", "late_fee", "late_fee_vat", "other_fees", "early_fee", "car_sale", "sale_fee")
+_ORDINARY = ("payment", *COMPONENTS, "insurance", "late_fee", "late_fee_vat", "other_fees")
+ACTUALS = (*_ORDINARY, "early_fee", "car_sale")
+
+_MONTH_END_FIGURES = ("status", "balance", "occurrence", "owner")
 
 
 def allocate_cash(ledger: Ledger, tape: DataFrame) -> DataFrame:
-    """For each tape row with an effective date: what its cash paid for (``actual_*``), and whose cash it was.
+    """The tape with what was scheduled (``scheduled_*``), what was paid for (``actual_*``) and whose cash it was.
 
     A day's ordinary payments are booked together on the first of their rows. Payoffs and car
-    sales are split on their own rows.
+    sales are split on their own rows. All three are joined back by the row's own key, so the wide
+    rows are shuffled once and evenly.
     """
+    row_key = ["loan_id", "row_seq"]
     scheduled = tape.where(IS_INSTALLMENT)
-    sales = allocate_sales(ledger, scheduled).selectExpr(
-        "sale_id AS installment_id", "net_paid AS payment", "principal", "price AS car_sale", "sale_fee"
+    sales = sales_net_of_vat(ledger).selectExpr(
+        "sale_id AS installment_id", "net_paid AS payment", "principal", "price AS car_sale"
     )
-    dated = tape.where("effective_on IS NOT NULL").select("loan_id", "row_seq", "effective_on")
-    owned = with_owner_on(dated, ledger, ["row_seq"]).where("effective_on <= owner_out")
-    parts = stack(
-        _ordinary_payments(scheduled, ledger.policy),
-        _payoffs(ledger, scheduled),
-        tape.where("kind = 'sale'").select("loan_id", "row_seq", "installment_id").join(sales, "installment_id"),
-        owned.drop("effective_on"),
+    sold = tape.where("kind = 'sale'").select(*row_key, "installment_id").join(sales, "installment_id")
+    split = stack(_payoffs(ledger, scheduled), sold)
+    lump_sums = split.selectExpr(
+        *row_key, "extended", "warning", *(f"{as_money(n)} AS lump_{n}" for n in ACTUALS if n in split.columns)
     )
-    return (
-        parts.groupBy("loan_id", "row_seq")
-        .agg(
-            *named(
-                **{f"actual_{name}": f"CAST(sum({name}) AS {MONEY})" for name in ACTUALS},
-                **{name: f"max({name})" for name in ("is_extension", "warning", "owner_id", "owner_in", "owner_out")},
-            )
-        )
-        .join(ledger.owners.toDF("owner_id", "payment_owner"), "owner_id", "left")
-        .drop("owner_id")
+    ordinary = _ordinary_payments(scheduled, ledger.policy).selectExpr(
+        *row_key, *(f"{as_money(name)} AS ordinary_{name}" for name in _ORDINARY)
     )
+    owned = (
+        with_owner_on(tape.where("effective_on IS NOT NULL").select(*row_key, "effective_on"), ledger, ["row_seq"])
+        .where("effective_on <= owner_out")
+        .join(ledger.owners, "owner_id", "left")
+        .selectExpr(*row_key, "owner AS payment_owner", "owner_in", "owner_out")
+    )
+    joined = tape.join(ordinary, row_key, "left").join(owned, row_key, "left").join(lump_sums, row_key, "left")
 
+    def actual(name: str) -> str:
+        return as_money(or_zero(*(part for part in (f"ordinary_{name}", f"lump_{name}") if part in joined.columns)))
 
-def build_collections(
-    ledger: Ledger, tape: DataFrame, profiles: DataFrame, portfolio: DataFrame, cash: DataFrame
-) -> DataFrame:
-    """Combine the live tape, its allocated ``cash`` and the portfolio. Unique by ``loan_id`` and ``line``."""
-    policy = ledger.policy
-    rows = tape.selectExpr(
-        "loan_id",
+    return joined.selectExpr(
+        *row_key,
         "ym",
-        "row_seq",
         "kind",
         "segment",
         "installment_id",
@@ -87,147 +84,135 @@ def build_collections(
         "amount_due AS scheduled_installment",
         "balance AS scheduled_balance",
         *(f"coalesce({name}, 0) AS scheduled_{name}" for name in COMPONENTS),
-        "payoff AS prepayment",
-    ).join(cash, ["loan_id", "row_seq"], "left")
-    month_ends = (
-        reported_book(portfolio, policy)
-        .drop("owner")
-        .join(month_end_owners(ledger, policy.book_months), ["loan_id", "ym"], "left")
-        .selectExpr(
-            "loan_id", "ym", "'filler' AS kind", "segment", "(ym, period, status, balance, occurrence, owner) AS eom"
-        )
+        *(f"{actual(name)} AS actual_{name}" for name in ACTUALS),
+        "greatest(payoff, 0) AS prepayment",
+        "coalesce(extended, false) AS is_extension",
+        "coalesce(warning, false) AS warning",
+        "payment_owner",
+        "owner_in",
+        "owner_out",
     )
-    # Each month's figures arrive on a filler that sorts first and stays only if nothing follows it.
+
+
+def month_end_figures(portfolio: DataFrame, policy: Policy) -> DataFrame:
+    """The part of the portfolio that the collections tape shows, as one filler row per loan and month."""
+    return reported_book(portfolio, policy).selectExpr(
+        "loan_id",
+        "ym",
+        "'filler' AS kind",
+        "segment",
+        "(ym, period, status, balance, occurrence, month_end_owner AS owner) AS figures",
+    )
+
+
+def build_collections(allocated: DataFrame, month_ends: DataFrame, profiles: DataFrame, policy: Policy) -> DataFrame:
+    """Merge the allocated tape with its month-end figures. ``line`` orders a loan's rows and tells them apart.
+
+    Each month's filler sorts first, hands its figures on to the month's last row, and stays only
+    if it is that row.
+    """
     ordered = scan(
-        stack(rows, month_ends),
+        stack(allocated, month_ends),
         ["loan_id"],
         [*nulls_last("ym"), "row_seq"],
         {
             "line": row_number(),
-            "book": latest("eom"),
+            "book": latest("figures"),
             "ym_after": upcoming("ym"),
             "principal_so_far": running_sum("actual_principal"),
             "fee_so_far": running_sum("actual_origination_fee"),
         },
-        spread_like=tape,
+        spread_like=allocated,
     )
     recovery = recovery_columns("principal_so_far", "fee_so_far", policy)
     recovery["principal_outstanding"] = f"IF({policy.is_closed_legacy}, 0, {recovery['principal_outstanding']})"
-    described = (
+    return (
         ordered.selectExpr("*", "coalesce(ym = book.ym AND NOT ym <=> ym_after, false) AS is_month_end")
         .where("kind != 'filler' OR is_month_end")
         .join(profiles, "loan_id")
-        .withColumns(
-            exprs(
-                **recovery,
-                **{f"actual_{name}": f"coalesce(actual_{name}, 0)" for name in ACTUALS},
-                **{mark: f"coalesce({mark}, false)" for mark in ("is_extension", "warning")},
-            )
+        .selectExpr(
+            "loan_id",
+            "line",
+            *PROFILE_COLUMNS,
+            f"nullif(segment, {codes.ORIGINAL_SEGMENT}) AS agreement_id",
+            *(name for name in allocated.columns if name not in ("loan_id", "segment")),
+            *(f"{as_money(amount)} AS {name}" for name, amount in recovery.items()),
+            "IF(ym = book.ym, book.period, NULL) AS period",
+            "is_month_end",
+            *(f"IF(is_month_end, book.{name}, NULL) AS eom_{name}" for name in _MONTH_END_FIGURES),
         )
     )
-    return described.selectExpr(
-        "loan_id",
-        "line",
-        *PROFILE_COLUMNS,
-        f"nullif(segment, {codes.ORIGINAL_SEGMENT}) AS agreement_id",
-        *(name for name in rows.columns if name not in ("loan_id", "segment")),
-        *recovery,
-        "IF(ym = book.ym, book.period, NULL) AS period",
-        "is_month_end",
-        *(f"IF(is_month_end, book.{name}, NULL) AS eom_{name}" for name in ("status", "balance", "occurrence", "owner")),
-    )
 
 
-def monthly_actuals(collections: DataFrame, ledger: Ledger) -> DataFrame:
-    """The collections tape per loan and month: cash by the month it took effect, with extensions kept apart."""
-    paid = {name: total(f"actual_{name}", "NOT is_extension") for name in ACTUALS}
-    cash = collections.groupBy("loan_id", *named(ym=ym("effective_on"))).agg(
-        *named(
-            **paid,
-            prepayment=total("prepayment", "NOT is_extension"),
-            extension_prepayment=total("prepayment", "is_extension"),
-            extension_principal=total("actual_principal", "is_extension"),
-            extension_fee=total("actual_origination_fee", "is_extension"),
-        )
+def monthly_actuals(allocated: DataFrame, month_ends: DataFrame, ledger: Ledger) -> DataFrame:
+    """The allocated tape per loan and month: cash by the month it took effect, with extensions kept apart."""
+    sums = {
+        **{name: total(f"actual_{name}", "NOT is_extension") for name in ACTUALS},
+        "prepayment": total("prepayment", "NOT is_extension"),
+        "extension_prepayment": total("prepayment", "is_extension"),
+        "extension_principal": total("actual_principal", "is_extension"),
+        "extension_fee": total("actual_origination_fee", "is_extension"),
+    }
+    cash = allocated.groupBy("loan_id", *named(ym=ym("effective_on"))).agg(
+        *named(**{name: as_money(amount) for name, amount in sums.items()})
     )
-    amounts = [name for name in cash.columns if name not in ("loan_id", "ym")]
-    identities = ledger.booked_loans.join(ledger.customers, "customer_id", "left").select("loan_id", "plate", "tax_id")
+    loans = ledger.booked_loans.join(ledger.customers, "customer_id", "left")
     return (
-        collections.where("is_month_end")
-        .selectExpr(
-            "loan_id", "ym", "period", "amount", "opening_fee", "eom_status AS status", "eom_balance AS balance"
-        )
+        month_ends.select("loan_id", "ym", "figures.period", "figures.status", "figures.balance")
+        .join(loans.select("loan_id", "amount", "opening_fee", "plate", "tax_id"), "loan_id")
         .join(cash, ["loan_id", "ym"], "left")
-        .withColumns(exprs(**{name: to_cents(f"coalesce({name}, 0)") for name in amounts}))
-        .join(identities, "loan_id")
-    )
-
-
-def assemble_collections(ledger: Ledger) -> DataFrame:
-    """Run every step from the source tables to the collections tape, storing those with several readers."""
-    tape, profiles = tape_and_profiles(ledger)
-    portfolio, cash = concurrently(
-        ledger.spark,
-        lambda: materialize(build_portfolio(ledger, tape, profiles).select(*_PORTFOLIO_COLUMNS_USED), "portfolio"),
-        lambda: materialize(allocate_cash(ledger, tape), "cash"),
+        .withColumns(exprs(**{name: or_zero(name) for name in sums}))
     )
-    return build_collections(ledger, tape, profiles, portfolio, cash)
 
 
 def collections_tape(
-    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, destination: Destination | None = None
+    spark: SparkSession,
+    source: Source,
+    policy: Policy = DEFAULT_POLICY,
+    out_dir: str | None = None,
+    destination: Destination | None = None,
 ) -> DataFrame:
-    """Build the collections tape, publish it (as dated Parquet by default) and return what was published."""
-    destination = destination or Destination("parquet", output_folder(spark, None))
-    return destination.write(present(assemble_collections(Ledger(spark, source, policy))), "collections_tape", policy)
+    """Build the collections tape, publish it (by default as dated Parquet under ``out_dir``) and return it."""
+    ledger = Ledger(spark, source, policy)
+    destination = destination or Destination("parquet", output_folder(spark, out_dir))
+    tape, profiles = tape_and_profiles(ledger)
+    collections = build_collections(*_allocated_and_month_ends(ledger, tape, profiles), profiles, policy)
+    return present(destination.write(collections, "collections_tape", policy))
 
 
 def allocated_monthly_actuals(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Cash per loan and month after every allocation rule, with payoffs and extensions split into their parts."""
     ledger = Ledger(spark, source, policy)
-    return present(monthly_actuals(materialize(assemble_collections(ledger), "collections"), ledger))
-
-
-_PORTFOLIO_COLUMNS_USED = (
-    "loan_id",
-    "ym",
-    "period",
-    "status",
-    "occurrence",
-    "balance",
-    "has_payment",
-    "segment",
-    "title_transferred_on",
-)
+    return present(monthly_actuals(*_allocated_and_month_ends(ledger, *tape_and_profiles(ledger)), ledger))
+
+
+def _allocated_and_month_ends(ledger: Ledger, tape: DataFrame, profiles: DataFrame) -> list[DataFrame]:
+    return concurrently(
+        ledger.spark,
+        lambda: materialize(allocate_cash(ledger, tape), "allocated"),
+        lambda: materialize(month_end_figures(build_portfolio(ledger, tape, profiles), ledger.policy), "month-ends"),
+    )
 
 
 def _ordinary_payments(scheduled: DataFrame, policy: Policy) -> DataFrame:
+    """An on-time overpayment is part of the interest; ``other_fees`` repeats it for information if it is small."""
     days = bucket_payments(scheduled, row_seq="min(row_seq)")
     return rebalance_shortfalls(days, or_zero(*CHARGED, "late_fee", "late_fee_vat"), policy).selectExpr(
-        "loan_id",
-        "row_seq",
-        "amount_paid AS payment",
-        *COMPONENTS,
-        "insurance",
-        "late_fee",
-        "late_fee_vat",
-        f"IF(plus_fee <= {policy.small_excess}, plus_fee, 0) AS other_fees",
+        "*", "amount_paid AS payment", f"IF(plus_fee <= {policy.small_excess}, plus_fee, 0) AS other_fees"
     )
 
 
 def _payoffs(ledger: Ledger, scheduled: DataFrame) -> DataFrame:
+    """``early_fee`` is what the contract allows on the principal repaid early; it is not a part of the payoff."""
     policy = ledger.policy
     payoffs = payoffs_with_debt(ledger, scheduled)
-    shared = (
-        "loan_id",
-        "row_seq",
-        "extended AS is_extension",
-        f"{to_cents('greatest(principal_owed, 0) * early_fee_percent / 100')} AS early_fee",
-    )
+    early_fee = to_cents("greatest(principal_owed, 0) * early_fee_percent / 100")
+    shared = ("loan_id", "row_seq", "extended", f"{early_fee} AS early_fee")
     if policy.is_mexican:
         split = split_mexican_payoffs(payoffs.where("NOT extended"), accrued_services(ledger, scheduled), policy)
         cancellations = split.selectExpr(*shared, *COMPONENTS, "shortfall > 0 AS warning")
     else:
         split = split_spanish_payoffs(payoffs.where("NOT extended"), policy)
-        cancellations = split.selectExpr(*shared, "principal", "origination_fee", "fee_vat", "interest", "false AS warning")
-    return stack(cancellations, split_extensions(payoffs.where("extended")).selectExpr(*shared, "principal", "origination_fee"))
+        cancellations = split.selectExpr(*shared, "principal", "origination_fee", "fee_vat", "interest")
+    extensions = split_extensions(payoffs.where("extended"))
+    return stack(cancellations, extensions.selectExpr(*shared, "principal", "origination_fee", "false AS warning"))

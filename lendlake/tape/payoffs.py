@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake import codes
 from lendlake.functions.columns import exprs, literal, named, present
 from lendlake.functions.money import net_of_vat, to_cents, total, vat_within
+from lendlake.operators.joins import attach
 from lendlake.operators.ordered import previous, scan
 from lendlake.operators.waterfall import waterfall
 from lendlake.policy import DEFAULT_POLICY, MEXICAN_POLICY, Policy
@@ -37,7 +38,7 @@ def payoffs_with_debt(ledger: Ledger, installments: DataFrame) -> DataFrame:
             f"IF({old_style}, 0, coalesce(opening_fee, 0) - coalesce(fee_paid, 0)) AS fee_owed",
         )
     )
-    return installments.where("payoff > 0").join(debts, "loan_id")
+    return attach(installments.where("payoff > 0"), debts, ["loan_id"])
 
 
 def split_extensions(payoffs: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def split_mexican_payoffs(payoffs: DataFrame, accrued: DataFrame, policy: Policy
     claims = {**_debt_claims(policy), "services_gross": to_cents(f"coalesce(service_accrued, 0) * {1 + vat}")}
     fee_owed = "greatest(fee_owed, 0)"
     debt = f"greatest(principal_owed, 0) + {fee_owed} + {to_cents(f'{fee_owed} * {vat}')}"
-    with_services = payoffs.join(accrued, ["loan_id", "segment", "effective_on"], "left")
+    with_services = attach(payoffs, accrued, ["loan_id", "segment", "effective_on"], "left")
     return waterfall(with_services, "payoff", claims, rest="interest_gross").withColumns(
         exprs(
             service_fee=net_of_vat("services_gross", vat),

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.functions.columns import exprs, literal, named, present, stack
-from lendlake.functions.money import MONEY
+from lendlake.functions.money import as_money
 from lendlake.functions.months import month_number, numbered_month, ym
+from lendlake.operators.joins import attach
 from lendlake.operators.ordered import (
     latest,
     nulls_last,
-    overall_max,
+    overall,
     previous,
     previous_max,
     row_number,
@@ -30,14 +31,14 @@ IS_INSTALLMENT = "kind IN ('original', 'agreement')"
 BOOK_MONTH = ym(f"IF(state = '{codes.PAID}' AND effective_on >= last_due, effective_on, due_on)")
 
 _KIND_ORDER = "CASE kind WHEN 'origination' THEN 0 WHEN 'original' THEN 1 WHEN 'agreement' THEN 2 ELSE 3 END"
+_BY_DUE_DATE = (*nulls_last("due_on"), "installment_id")
 
 
 def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame) -> DataFrame:
     """The tape of some of the ledger's ``loans`` and ``installments``, numbered by ``row_seq``.
 
-    Each row has the balance before and after it. A sale pays down whatever balance is left, to no less than 0. That recurrence has a closed
-    form in the running proceeds and their running peak, so it needs no row-by-row loop. On a
-    sale's row ``installment_id`` holds the sale's id.
+    Each row has the balance before and after it. A sale pays down whatever balance is left, to
+    no less than 0; on its row ``installment_id`` holds the sale's id.
     """
     payouts = loans.selectExpr(
         "loan_id",
@@ -55,34 +56,34 @@ def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame) ->
         f"'{codes.OPEN}' AS state",
         *(f"cashed_on AS {day}" for day in ("due_on", "paid_on", "effective_on")),
         "net_paid AS amount_paid",
-        "net_paid AS proceeds",
+        "'Payment' AS transaction_type",
     )
     ordered = scan(
-        stack(installments.selectExpr("*", kind), payouts, sold),
+        stack(installments.selectExpr("*", kind), payouts, _with_earlier_proceeds(sold)),
         ["loan_id"],
-        [_KIND_ORDER, *nulls_last("due_on"), "installment_id"],
+        [_KIND_ORDER, *_BY_DUE_DATE],
         {
             "place": row_number(),
             "is_listed": latest("IF(kind = 'origination', true, NULL)"),
             "scheduled_before": previous("balance"),
-            "proceeds_so_far": running_sum("proceeds"),
-            "last_due": overall_max("due_on"),
+            "last_due": overall("max", "due_on"),
         },
-        {"proceeds_peak": previous_max("IF(kind = 'sale', proceeds_so_far, NULL)")},
         spread_like=stack(ledger.installments.selectExpr("*", kind), sold),
     )
-    balance_before = "greatest(scheduled_before, proceeds_peak) - proceeds_so_far + coalesce(proceeds, 0)"
+    balance_before = "greatest(scheduled_before, proceeds_peak) - coalesce(proceeds_before, 0)"
     return (
         ordered.where("is_listed")
-        .selectExpr("*", "int(place - 1) AS row_seq", f"CAST({balance_before} AS {MONEY}) AS balance_before")
+        .selectExpr("*", "place - 1 AS row_seq", f"{as_money(balance_before)} AS balance_before")
         .withColumns(
             exprs(
                 amount_due="IF(kind = 'sale', balance_before, coalesce(amount_due, 0))",
                 amount_paid="coalesce(amount_paid, 0)",
-                balance="IF(kind = 'sale', greatest(balance_before - proceeds, 0), coalesce(balance, balance_before))",
+                balance=as_money(
+                    "IF(kind = 'sale', greatest(balance_before - amount_paid, 0), coalesce(balance, balance_before))"
+                ),
             )
         )
-        .drop("place", "is_listed", "scheduled_before", "proceeds", "proceeds_so_far", "proceeds_peak")
+        .drop("place", "is_listed", "scheduled_before", "proceeds_before", "proceeds_peak")
     )
 
 
@@ -94,7 +95,7 @@ def live_tape(ledger: Ledger) -> DataFrame:
     """
     policy = ledger.policy
     closes_agreement = f"segment != {codes.ORIGINAL_SEGMENT} AND paid_on IS NOT NULL"
-    live = with_facts(keep_live(ledger.installments, ledger.installments), policy).withColumns(
+    live = with_facts(keep_live(ledger.installments, ledger), policy).withColumns(
         exprs(balance=f"IF({closes_agreement}, coalesce(balance, 0), balance)")
     )
     loans = ledger.booked_loans.where(f"paid_out_on <= {literal(policy.cutoff)}")
@@ -107,7 +108,7 @@ def loan_tape_rows(spark: SparkSession, source: Source, policy: Policy = DEFAULT
     return present(
         assemble_tape(ledger, ledger.booked_loans, ledger.installments),
         "loan_id",
-        "row_seq",
+        "int(row_seq) AS row_seq",
         "kind",
         "segment",
         "due_on AS due_date",
@@ -126,7 +127,7 @@ def tape_book_months(spark: SparkSession, source: Source, policy: Policy = DEFAU
     """
     ledger = Ledger(spark, source, policy)
     last_due = ledger.booked(ledger.installments.groupBy("loan_id").agg(*named(last_due="max(due_on)")))
-    assigned = ledger.installments.join(last_due, "loan_id").selectExpr(
+    assigned = attach(ledger.installments, last_due, ["loan_id"]).selectExpr(
         "loan_id", f"{BOOK_MONTH} AS ym", "segment", "due_on", "installment_id", "1 AS is_real"
     )
     last_month = policy.book_months.last
@@ -157,3 +158,17 @@ def tape_book_months(spark: SparkSession, source: Source, policy: Policy = DEFAU
         "NOT ym <=> ym_after AS is_month_end",
         "int(months_so_far - 1) AS period",
     )
+
+
+def _with_earlier_proceeds(sold: DataFrame) -> DataFrame:
+    """Add the total of each loan's earlier sales, and the highest that total has been.
+
+    A balance that earlier sales paid down, never below 0, is the greater of the opening balance
+    and that peak, less the total. So successive sales need no row-by-row loop.
+    """
+    totals = scan(
+        sold, ["loan_id"], _BY_DUE_DATE, {"so_far": running_sum("amount_paid")}, {"peak": previous_max("so_far")}
+    )
+    return totals.selectExpr(
+        *sold.columns, f"{as_money('so_far - amount_paid')} AS proceeds_before", f"{as_money('peak')} AS proceeds_peak"
+    )

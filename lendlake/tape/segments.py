@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.columns import named, present
-from lendlake.operators.ordered import row_number, scan
+from lendlake.operators.ordered import Measure, overall, previous, row_number, scan, upcoming
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.tape.installments import PRINCIPAL_RECOVERED
@@ -17,28 +17,31 @@ from lendlake.tape.installments import PRINCIPAL_RECOVERED
 _BY_DUE_DATE = ("due_on", "segment", "installment_id")
 _PLACE = f"({', '.join(_BY_DUE_DATE)})"
 
-# A loan's schedules in order, over one row per schedule.
-_SCHEDULES = "OVER (PARTITION BY loan_id ORDER BY segment)"
 
+def scan_schedules(schedules: DataFrame, ledger: Ledger, **measures: Measure) -> DataFrame:
+    """Add measures over each loan's schedules in order, given one row per schedule."""
+    return scan(schedules, ["loan_id"], ["segment"], measures, spread_like=ledger.agreements)
 
-def keep_live(rows: DataFrame, installments: DataFrame) -> DataFrame:
-    """Those ``rows`` of the ``installments`` that fall in the stretch in which their schedule was live.
+
+def keep_live(rows: DataFrame, ledger: Ledger) -> DataFrame:
+    """Those instalment ``rows`` that fall in the stretch in which their schedule was live.
 
     A schedule normally runs until the next one's first instalment. One that was paid beyond that
     point overruns, and runs until its last payment instead. The final schedule starts after the
     last payment of the one before. So does an overrunning schedule that follows another, and
     that one ends on time.
     """
-    neighbours = (
-        installments.groupBy("loan_id", "segment")
-        .agg(*named(starts=f"min({_PLACE})", paid_to=f"max({_PLACE}) FILTER (WHERE effective_on IS NOT NULL)"))
-        .selectExpr("*", f"lead(starts) {_SCHEDULES} AS replaced_at", f"lag(paid_to) {_SCHEDULES} AS earlier_paid_to")
+    schedules = ledger.installments.groupBy("loan_id", "segment").agg(
+        *named(starts=f"min({_PLACE})", paid_to=f"max({_PLACE}) FILTER (WHERE effective_on IS NOT NULL)")
+    )
+    neighbours = scan_schedules(
+        schedules, ledger, replaced_at=upcoming("starts"), earlier=previous("struct(paid_to)")
     )
-    overruns, follows_overrun = "paid_to > replaced_at", "coalesce(earlier_paid_to > starts, false)"
+    overruns, follows_overrun = "paid_to > replaced_at", "coalesce(earlier.paid_to > starts, false)"
     stretches = neighbours.selectExpr(
         "loan_id",
         "segment",
-        f"IF(replaced_at IS NULL OR {overruns} AND {follows_overrun}, earlier_paid_to, NULL) AS live_after",
+        f"IF(replaced_at IS NULL OR {overruns} AND {follows_overrun}, earlier.paid_to, NULL) AS live_after",
         f"IF({overruns} AND NOT {follows_overrun}, paid_to, replaced_at) AS live_until",
     ).where("live_after IS NOT NULL OR live_until IS NOT NULL")
     return (
@@ -53,7 +56,7 @@ def live_segment_slicing(spark: SparkSession, source: Source, policy: Policy = D
     ledger = Ledger(spark, source, policy)
     rows = ledger.installments.select("loan_id", *_BY_DUE_DATE)
     numbered = scan(rows, ["loan_id"], _BY_DUE_DATE, {"row_no": row_number()})
-    live = ledger.booked(keep_live(numbered, ledger.installments))
+    live = ledger.booked(keep_live(numbered, ledger))
     return live.selectExpr("loan_id", "int(row_no) AS row_no", "segment", "installment_id")
 
 
@@ -63,15 +66,11 @@ def segment_principal_rollforward(spark: SparkSession, source: Source, policy: P
     An agreement opens with the balance its predecessor had scheduled when the agreement began.
     """
     ledger = Ledger(spark, source, policy)
-    schedules = (
-        ledger.installments.groupBy("loan_id", "segment")
-        .agg(*named(starts_on="min(due_on)", recovered=f"sum({PRINCIPAL_RECOVERED})"))
-        .selectExpr(
-            "*",
-            f"row_number() {_SCHEDULES} AS segment_no",
-            "int(count(*) OVER (PARTITION BY loan_id)) AS segments",
-            f"lag(segment) {_SCHEDULES} AS replaces",
-        )
+    totals = ledger.installments.groupBy("loan_id", "segment").agg(
+        *named(starts_on="min(due_on)", recovered=f"sum({PRINCIPAL_RECOVERED})")
+    )
+    schedules = scan_schedules(
+        totals, ledger, segment_no=row_number(), segments=overall("sum", "1"), replaces=previous("segment")
     )
     successors = schedules.selectExpr("loan_id", "replaces AS segment", "segment AS successor", "starts_on")
     taken_over = (
@@ -84,8 +83,8 @@ def segment_principal_rollforward(spark: SparkSession, source: Source, policy: P
         ledger.booked(schedules, "amount").join(taken_over, ["loan_id", "segment"], "left"),
         "loan_id",
         "segment",
-        "segment_no",
-        "segments",
+        "int(segment_no) AS segment_no",
+        "int(segments) AS segments",
         "IF(segment_no = 1, amount, taken_over) AS opening",
         "recovered",
         "greatest(opening - recovered, 0) AS remaining",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
+import io
 import math
 import os
 import re
@@ -27,6 +29,15 @@ STATUS_CODES = {**{status: status for status in STATUSES}, "C33": "Amortized", "
 # Owner names are made up for the tests.
 OWNERS = {1: "Cartera propia", 2: "SPV One", 3: 'Fund, "B"', 4: None, 5: "spv lower"}
 
+# Makes a few thousand rows behave as a large table does: nothing is broadcast, and skew is noticed.
+SMALL_CLUSTER = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 _TYPES = {
     "BIGINT": (pa.int64(), int),
     "INT": (pa.int32(), int),
@@ -97,6 +108,17 @@ def csv_rows(folder: Path) -> list[dict]:
     return lines
 
 
+def modified_times(folder: Path) -> dict[Path, int]:
+    """When each data file under a folder was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:
@@ -115,7 +137,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_meets_spec(spark: SparkSession, job: Callable, source: str) -> int:
     """Run a job and its SQL specification on one source, compare them, and return the number of rows."""
-    result = job(spark, source).toArrow()
+    frame = job(spark, source)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(frame))
+    result = frame.toArrow()
     assert_same_table(result, run_sql(source, spec_sql(job)))
     return result.num_rows
 
