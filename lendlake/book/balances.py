@@ -8,12 +8,12 @@ from lendlake.book.month_end import loan_months
 from lendlake.functions.columns import exprs, named, present, stack
 from lendlake.functions.money import as_money
 from lendlake.functions.months import MonthRange, ym
-from lendlake.operators.panel import LOAN_MONTHS
+from lendlake.operators.panel import LOAN_MONTHS, Changes, highest
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 
 
-def balance_readings(loans: DataFrame, installments: DataFrame, months: MonthRange) -> DataFrame:
+def balance_readings(loans: DataFrame, installments: DataFrame, months: MonthRange) -> Changes:
     """A ``reading`` of the balance for each month with payments. The greatest so far is in force.
 
     Payments on time or ahead set the balance to the lowest they reach. Failing those, the last
@@ -34,10 +34,11 @@ def balance_readings(loans: DataFrame, installments: DataFrame, months: MonthRan
             )
         )
     )
-    return stack(
+    rows = stack(
         reading(loans.selectExpr("loan_id", "vintage_ym AS ym", "amount"), False, "'carried'", "coalesce(amount, 0)"),
         reading(paid, True, "IF(on_time IS NULL, 'late', 'on_time')", "coalesce(on_time, late)"),
     )
+    return Changes(rows, highest("reading"))
 
 
 def guard_against_rises(balance: str, strict: bool = False) -> str:
@@ -79,7 +80,7 @@ def payment_timing_balance(spark: SparkSession, source: Source, policy: Policy =
     """
     ledger, months = Ledger(spark, source, policy), policy.book_months
     readings = balance_readings(ledger.booked_loans, ledger.installments, months)
-    panel = loan_months(ledger.booked_loans, months, [readings], {"reading": "max(reading)"}).selectExpr(
+    panel = loan_months(ledger.booked_loans, months, readings).selectExpr(
         "loan_id",
         "ym",
         "IF(reading.ym = ym, reading.basis, 'carried') AS basis",

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from lendlake.functions.columns import named, stack
 from lendlake.functions.months import MonthRange
+from lendlake.operators.panel import Changes, highest
 
-# For a monthly panel over ``due_date_changes``: its running aggregate, and the due date read from it.
-FURTHEST_PAID = {"progress": "max(progress)"}
+# The due date, on a monthly panel that includes ``due_date_changes``.
 NEXT_DUE = "progress.next_due"
 
 
-def due_date_changes(installments: DataFrame, months: MonthRange) -> DataFrame:
+def due_date_changes(installments: DataFrame, months: MonthRange) -> Changes:
     """Each loan's ``progress`` through its schedules in each month that moves it on.
 
     The next due date is the one that follows, in the same schedule, the furthest instalment paid
@@ -32,4 +32,4 @@ def due_date_changes(installments: DataFrame, months: MonthRange) -> DataFrame:
             progress="(date(NULL) AS due_on, bigint(NULL) AS segment, min(due_on) AS next_due)",
         )
     )
-    return stack(paid, unpaid)
+    return Changes(stack(paid, unpaid), highest("progress"))

@@ -15,10 +15,10 @@ MAX_LTV = 0.75
 DAYS_PER_YEAR = 360
 
 
-def describe_loans(ledger: Ledger) -> DataFrame:
-    """Booked loans with their customer's and their recorded owner's details."""
+def describe_loans(loans: DataFrame, ledger: Ledger) -> DataFrame:
+    """``loans`` with their customer's and their recorded owner's details."""
     return (
-        ledger.booked_loans.join(ledger.owners, "owner_id", "left")
+        loans.join(ledger.owners, "owner_id", "left")
         .join(ledger.customers, "customer_id", "left")
         .selectExpr(
             "*",
@@ -83,8 +83,9 @@ def loan_eligibility(spark: SparkSession, source: Source, policy: Policy = DEFAU
 
 def loan_attributes(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The descriptive columns of the tape. A loan-to-value that cannot be computed shows the ceiling."""
+    ledger = Ledger(spark, source, policy)
     return present(
-        describe_loans(Ledger(spark, source, policy)),
+        describe_loans(ledger.booked_loans, ledger),
         "loan_id",
         "customer_id",
         "net_amount",

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
-from lendlake.functions.columns import exprs, named, one_of, present, stack
+from lendlake.functions.columns import exprs, named, one_of, present
 from lendlake.functions.months import MonthRange, is_month, months_since, ym
-from lendlake.operators.panel import held, monthly_panel
+from lendlake.operators.panel import Changes, held, monthly_panel
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.storage import files
@@ -29,55 +29,46 @@ _BOOKS = "month_end_book"
 STORED_BOOK_SCHEMA = "loan_id BIGINT, period INT, status STRING, label STRING, balance DECIMAL(12, 2), ym STRING"
 
 
-def logged_changes(entries: DataFrame, months: MonthRange) -> DataFrame:
+def logged_changes(entries: DataFrame, months: MonthRange) -> Changes:
     """The status (``logged``) that each month with log rows leaves a loan in."""
-    return (
+    rows = (
         entries.where(f"status_in IS NOT NULL AND {months.reached('logged_on')}")
         .groupBy("loan_id", *named(ym=months.visible_from("logged_on")))
         .agg(*named(logged=f"max_by(status_in, {LOG_ORDER})"))
     )
+    return Changes(rows, held("logged"))
 
 
-def loan_months(
-    loans: DataFrame,
-    months: MonthRange,
-    changes: Sequence[DataFrame],
-    running: Mapping[str, str],
-    attributes: Sequence[str] = (),
-    own: Sequence[str] = (),
-) -> DataFrame:
+def loan_months(loans: DataFrame, months: MonthRange, *changes: Changes, attributes: Sequence[str] = ()) -> DataFrame:
     """A monthly panel of ``loans``, each from the month it was paid out, with its ``attributes``.
 
     The loans enter as one more kind of change, so no join is needed to filter or describe them.
     """
-    openings = loans.where(months.reached("paid_out_on")).selectExpr(
-        "loan_id", "vintage_ym AS ym", "vintage_ym", *attributes
-    )
-    carried = {**held("vintage_ym", *attributes), **running}
-    return monthly_panel(stack(openings, *changes), months, carried, own, opened="vintage_ym IS NOT NULL")
+    paid_out = loans.where(months.reached("paid_out_on"))
+    described = ("vintage_ym", *attributes)
+    openings = Changes(paid_out.selectExpr("loan_id", "vintage_ym AS ym", *described), held(*described))
+    return monthly_panel(months, openings, *changes, opened="vintage_ym IS NOT NULL")
 
 
-def logged_months(ledger: Ledger, months: MonthRange, attributes: Sequence[str] = ()) -> DataFrame:
+def logged_months(ledger: Ledger, months: MonthRange, *changes: Changes, attributes: Sequence[str] = ()) -> DataFrame:
     """Each booked loan's last ``logged`` status in each month, null until the log has one."""
-    changes = [logged_changes(ledger.status_entries, months)]
-    return loan_months(ledger.booked_loans, months, changes, held("logged"), attributes)
+    logged = logged_changes(ledger.status_entries, months)
+    return loan_months(ledger.booked_loans, months, logged, *changes, attributes=attributes)
 
 
 def positions(
     ledger: Ledger,
     months: MonthRange,
+    *changes: Changes,
     attributes: Sequence[str] = (),
     loans: DataFrame | None = None,
-    changes: Sequence[DataFrame] = (),
-    running: Mapping[str, str] | None = None,
-    own: Sequence[str] = (),
 ) -> DataFrame:
     """``status`` and ``balance`` of the booked loans, or of ``loans``, at each month end.
 
     The status is the last one logged, PL if none. The balance is the lowest scheduled balance
     among the instalments paid so far, else the amount lent. A closed loan owes nothing, and a
     performing loan that owes nothing is repaid. Reports that need more per loan and month pass
-    their own ``changes``, ``running`` and ``own`` columns, which ride in the same shuffle.
+    their own ``changes``, which ride in the same shuffle.
     """
     paid_down = (
         ledger.installments.where(f"balance IS NOT NULL AND {months.reached('effective_on')}")
@@ -87,10 +78,10 @@ def positions(
     panel = loan_months(
         ledger.booked_loans if loans is None else loans,
         months,
-        [paid_down, logged_changes(ledger.status_entries, months), *changes],
-        {"lowest": "min(lowest)", **held("logged"), **(running or {})},
-        ["amount", *attributes],
-        own,
+        Changes(paid_down, {"lowest": "min(lowest)"}),
+        logged_changes(ledger.status_entries, months),
+        *changes,
+        attributes=["amount", *attributes],
     )
     return panel.selectExpr(
         "* EXCEPT (lowest, logged)",
@@ -99,8 +90,8 @@ def positions(
     )
 
 
-def store_book(ledger: Ledger, months: MonthRange, folder: str) -> DataFrame:
-    """Write the book with a subfolder per month, and return the stored rows."""
+def store_book(ledger: Ledger, months: MonthRange, root: str) -> DataFrame:
+    """Write the book under an output folder, with a subfolder per month, and return the stored rows."""
     book = positions(ledger, months).selectExpr(
         "loan_id",
         "ym",
@@ -109,7 +100,7 @@ def store_book(ledger: Ledger, months: MonthRange, folder: str) -> DataFrame:
         f"{ACCOUNTING_LABEL} AS label",
         "balance",
     )
-    return store(book, folder, partition_by=["ym"])
+    return store(book, f"{root}/{_BOOKS}/{months.first}_{months.last}", partition_by=["ym"])
 
 
 def read_book(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,25 +111,16 @@ def read_book(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_book(ledger: Ledger, months: MonthRange, root: str) -> DataFrame:
     """``months`` of a book stored under an output folder, built first if no finished one covers them."""
-    names = (re.fullmatch(r"(\d{6})_(\d{6})", entry.name) for entry in files.entries(ledger.spark, f"{root}/{_BOOKS}"))
-    covering = [
-        f"{root}/{_BOOKS}/{name[0]}" for name in names if name and int(name[1]) <= months.first and months.last <= int(name[2])
-    ]
-    folder = next((folder for folder in reversed(covering) if files.is_complete(ledger.spark, folder)), None)
-    if folder is None:
-        folder = book_folder(root, months)
-        store_book(ledger, months, folder)
-    return read_book(ledger.spark, folder).where(f"ym BETWEEN {months.first} AND {months.last}")
-
-
-def book_folder(root: str, months: MonthRange) -> str:
-    """Where the book for a range of months is kept under an output folder."""
-    return f"{root}/{_BOOKS}/{months.first}_{months.last}"
+    for entry in reversed(files.entries(ledger.spark, f"{root}/{_BOOKS}")):
+        folder, stored = f"{root}/{_BOOKS}/{entry.name}", re.fullmatch(r"(\d{6})_(\d{6})", entry.name)
+        covers = stored and int(stored[1]) <= months.first and months.last <= int(stored[2])
+        if covers and files.is_complete(ledger.spark, folder):
+            return read_book(ledger.spark, folder).where(f"ym BETWEEN {months.first} AND {months.last}")
+    return store_book(ledger, months, root)
 
 
 def month_end_book(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, out_dir: str | None = None
 ) -> DataFrame:
     """Build and store the book through the cut-off's month, so later jobs can read single months."""
-    folder = book_folder(output_folder(spark, out_dir), policy.book_months)
-    return present(store_book(Ledger(spark, source, policy), policy.book_months, folder))
+    return present(store_book(Ledger(spark, source, policy), policy.book_months, output_folder(spark, out_dir)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.book.balances import balance_readings, guard_against_rises, repair_reversed_balances
-from lendlake.book.due_dates import FURTHEST_PAID, NEXT_DUE, due_date_changes
+from lendlake.book.due_dates import NEXT_DUE, due_date_changes
 from lendlake.book.loans import describe_loans, with_risk_flags
 from lendlake.book.month_end import ACCOUNTING_LABEL, loan_months
 from lendlake.book.statuses import (
@@ -22,11 +22,11 @@ from lendlake.book.statuses import (
     status_evidence,
 )
 from lendlake.functions.buckets import delinquency_bucket
-from lendlake.functions.columns import exprs, literal, named, one_of, present
+from lendlake.functions.columns import exprs, named, one_of, present
 from lendlake.functions.money import as_money, total
 from lendlake.functions.months import month_end, months_since, ym
 from lendlake.funding.owners import owner_changes
-from lendlake.operators.panel import LOAN_MONTHS, held
+from lendlake.operators.panel import LOAN_MONTHS, Changes, highest
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.storage.workspace import concurrently, materialize
@@ -60,7 +60,7 @@ PROFILE_COLUMNS = (
 
 def loan_profiles(ledger: Ledger) -> DataFrame:
     """The booked loans paid out by the cut-off, with everything that describes them on a tape."""
-    described = describe_loans(ledger).where(f"paid_out_on <= {literal(ledger.policy.cutoff)}")
+    described = describe_loans(ledger.loans_at_cutoff, ledger)
     return with_risk_flags(described, ledger).selectExpr("loan_id", *PROFILE_COLUMNS)
 
 
@@ -73,57 +73,79 @@ def tape_and_profiles(ledger: Ledger) -> list[DataFrame]:
     )
 
 
-def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict_balances: bool = False) -> DataFrame:
-    """One row per loan and month through the cut-off's month.
+def ruled_book(ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balances: bool = False) -> DataFrame:
+    """Each loan's ``status`` and ``balance`` in each month, with the rule behind each, and any other ``changes``.
 
     A loan that has paid the last instalment of a schedule is repaid from that month on. A closed
     loan owes nothing; no balance is above the previous month's, or above any earlier one with
-    ``strict_balances``; and a performing loan that owes nothing is repaid. What the first sale of
-    a car brings in above the previous month's balance is a ``sale_fee``.
+    ``strict_balances``; and a performing loan that owes nothing is repaid.
     """
-    panel = _portfolio_panel(ledger, tape, profiles).selectExpr(
-        "loan_id",
-        "ym",
-        f"{months_since('vintage_ym', 'ym')} AS period",
-        "IF(finished, 'Amortized', evidence.status) AS status",
-        """CASE WHEN finished AND evidence.status != 'Amortized' THEN 'fully_paid'
-                WHEN evidence.ym = ym THEN evidence.rule
-                ELSE 'carried' END AS status_rule""",
-        "occurrence",
-        "coalesce(extension, false) AS extension",
-        "reading.balance",
+    months, loans = ledger.policy.book_months, ledger.loans_at_cutoff
+    finished = (
+        finished_schedules(ledger.installments, ledger.policy)
+        .groupBy("loan_id")
+        .agg(*named(ym=ym("min(finished_on)"), finished="true"))
+    )
+    panel = loan_months(
+        loans,
+        months,
+        status_evidence(ledger, tape.where(IS_INSTALLMENT), months),
+        Changes(finished, highest("finished")),
+        balance_readings(loans, tape.where("kind != 'origination'"), months),
+        *changes,
+        attributes=["title_transferred_on"],
+    )
+    status = "IF(finished, 'Amortized', evidence.status)"
+    owed = f"IF({one_of(status, codes.CLOSED)}, 0, reading.balance)"
+    return panel.withColumns(exprs(balance=guard_against_rises(owed, strict_balances))).selectExpr(
+        "* EXCEPT (vintage_ym, evidence, finished)",
         "IF(reading.ym = ym, reading.basis, 'carried') AS balance_basis",
-        f"{NEXT_DUE} AS next_due",
-        "paid IS NOT NULL AS has_payment",
-        *(f"coalesce({amount}, 0) AS {amount}" for amount in ("paid", "late_fee")),
-        "days_late",
-        "schedule.segment",
-        "schedule.opening AS segment_opening",
-        "schedule.recovered AS segment_recovered",
-        f"{as_money('greatest(schedule.opening - schedule.recovered, 0)')} AS segment_remaining",
-        "first_sale",
-        "holder.owner_id",
+        f"""CASE WHEN {status} = 'PL' AND balance = 0 THEN 'nothing_owed'
+                 WHEN {status} != evidence.status THEN 'fully_paid'
+                 WHEN evidence.ym = ym THEN evidence.rule
+                 ELSE 'carried' END AS status_rule""",
+        f"IF(status_rule = 'nothing_owed', 'Amortized', {status}) AS status",
+        f"{months_since('vintage_ym', 'ym')} AS period",
+        "reading.ym = ym AS has_payment",
     )
-    guarded = panel.withColumns(
-        exprs(
-            balance=guard_against_rises(f"IF({one_of('status', codes.CLOSED)}, 0, balance)", strict_balances),
-            sale_fee=as_money(f"greatest(first_sale - lag(balance) OVER ({LOAN_MONTHS}), 0)"),
-        )
+
+
+def owned_book(ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balances: bool = False) -> DataFrame:
+    """The ruled book with each month's funding owner, and the occurrence and extension mark of its last log row."""
+    logged = Changes(status_changes(ledger).drop("status", "events"), own=["occurrence", "extension"])
+    return (
+        ruled_book(ledger, tape, logged, owner_changes(ledger), *changes, strict_balances=strict_balances)
+        .withColumns(exprs(holder="holder.owner_id", extension="coalesce(extension, false)"))
+        .join(ledger.owners.toDF("holder", "month_end_owner"), "holder", "left")
+        .drop("holder")
     )
-    live_bucket = delinquency_bucket(f"datediff({month_end('ym')}, next_due)")
+
+
+def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict_balances: bool = False) -> DataFrame:
+    """The owned book with each month's cash, lateness and live schedule, and the loan's profile.
+
+    What the first sale of a car brings in above the previous month's balance is a ``sale_fee``.
+    """
+    due_dates = due_date_changes(tape.where(IS_INSTALLMENT), ledger.policy.book_months)
+    changes = (due_dates, _monthly_cash(tape), _first_sales(tape), _live_schedules(tape))
+    bucket = delinquency_bucket(f"datediff({month_end('ym')}, {NEXT_DUE})")
+    figures = {
+        "label": ACCOUNTING_LABEL,
+        "next_due": NEXT_DUE,
+        "bucket": f"IF({one_of('status', codes.CLOSED + codes.WRITTEN_OFF)}, NULL, {bucket})",
+        "days_late": "cash.days_late",
+        "paid": "coalesce(cash.paid, 0)",
+        "late_fee": "coalesce(cash.late_fee, 0)",
+        "sale_fee": as_money(f"greatest(first_sale - lag(reading.balance) OVER ({LOAN_MONTHS}), 0)"),
+        "segment": "schedule.segment",
+        "segment_opening": "schedule.opening",
+        "segment_recovered": "schedule.recovered",
+        "segment_remaining": as_money("greatest(schedule.opening - schedule.recovered, 0)"),
+    }
     return (
-        guarded.withColumns(
-            exprs(
-                status="IF(status = 'PL' AND balance = 0, 'Amortized', status)",
-                status_rule="IF(status = 'PL' AND balance = 0, 'nothing_owed', status_rule)",
-            )
-        )
-        .join(ledger.owners.toDF("owner_id", "month_end_owner"), "owner_id", "left")
-        .selectExpr(
-            "* EXCEPT (owner_id, first_sale)",
-            f"{ACCOUNTING_LABEL} AS label",
-            f"IF({one_of('status', codes.CLOSED + codes.WRITTEN_OFF)}, NULL, {live_bucket}) AS bucket",
-        )
+        owned_book(ledger, tape, *changes, strict_balances=strict_balances)
+        .select("*", *named(**figures))
+        .drop("title_transferred_on", "reading", "progress", "cash", "first_sale", "schedule")
         .join(profiles, "loan_id")
     )
 
@@ -147,53 +169,32 @@ def portfolio_build(
 def reversal_balance_correction(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every month-end balance of the portfolio, before and after repairing what reversed payments left wrong."""
     ledger = Ledger(spark, source, policy)
-    repaired = repair_reversed_balances(build_portfolio(ledger, *tape_and_profiles(ledger)))
+    repaired = repair_reversed_balances(ruled_book(ledger, materialize(live_tape(ledger), "tape")))
     return present(repaired, "loan_id", "ym", "status", "has_payment", "balance_before", "balance", "corrected")
 
 
-def _portfolio_panel(ledger: Ledger, tape: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Everything the rules need to know about each loan and month, brought together in one shuffle."""
-    months = ledger.policy.book_months
-    scheduled = tape.where(IS_INSTALLMENT)
-    finished = (
-        finished_schedules(ledger.installments, ledger.policy)
-        .groupBy("loan_id")
-        .agg(*named(ym=ym("min(finished_on)"), finished="true"))
-    )
-    cash = tape.groupBy("loan_id", *named(ym=ym("effective_on"))).agg(
-        *named(
-            paid=as_money(total("amount_paid + payoff")), late_fee=as_money("sum(late_fee)"), days_late="max(days_late)"
-        )
-    )
-    first_sales = (
-        tape.where("kind = 'sale' AND amount_paid > 0")
-        .groupBy("loan_id")
-        .agg(*named(ym="min(ym)", first_sale="min_by(amount_paid, row_seq)"))
-    )
-    changes = [
-        status_evidence(ledger, scheduled, months),
-        status_changes(ledger).select("loan_id", "ym", "occurrence", "extension"),
-        finished,
-        balance_readings(profiles, tape.where("kind != 'origination'"), months),
-        due_date_changes(scheduled, months),
-        _schedule_progress(tape.where("kind != 'sale'")),
-        owner_changes(ledger).drop("hand_overs"),
-        cash,
-        first_sales,
-    ]
-    running = {name: f"max({name})" for name in ("evidence", "finished", "reading", "schedule")}
-    own = ["occurrence", "extension", "paid", "late_fee", "days_late", "first_sale"]
-    return loan_months(profiles, months, changes, {**running, **FURTHEST_PAID, **held("holder")}, own=own)
-
-
-def _schedule_progress(tape: DataFrame) -> DataFrame:
-    """Per book month, the loan's newest ``schedule``: the balance it took over and the principal recovered on it."""
+def _monthly_cash(tape: DataFrame) -> Changes:
+    """The ``cash`` that took effect in each month: all that was paid, its late fees, and the longest delay."""
+    paid, late_fee = as_money("sum(amount_paid + payoff)"), as_money("sum(late_fee)")
+    cash = f"({paid} AS paid, {late_fee} AS late_fee, max(days_late) AS days_late)"
+    return Changes(tape.groupBy("loan_id", *named(ym=ym("effective_on"))).agg(*named(cash=cash)), own=["cash"])
+
+
+def _first_sales(tape: DataFrame) -> Changes:
+    sales = tape.where("kind = 'sale' AND amount_paid > 0").groupBy("loan_id")
+    return Changes(sales.agg(*named(ym="min(ym)", first_sale="min_by(amount_paid, row_seq)")), own=["first_sale"])
+
+
+def _live_schedules(tape: DataFrame) -> Changes:
+    """Each loan's newest ``schedule`` so far: the balance it took over and the principal recovered on it."""
     so_far = "OVER (PARTITION BY loan_id, segment ORDER BY ym)"
     opening = "min_by(coalesce(balance_before, balance), row_seq)"
-    return (
-        tape.groupBy("loan_id", "segment", "ym")
+    rows = (
+        tape.where("kind != 'sale'")
+        .groupBy("loan_id", "segment", "ym")
         .agg(*named(opening=opening, recovered=total("principal_recovered")))
         .withColumns(exprs(opening=f"first(opening) {so_far}", recovered=as_money(f"sum(recovered) {so_far}")))
         .groupBy("loan_id", "ym")
         .agg(*named(schedule="max((segment, ym, opening, recovered))"))
     )
+    return Changes(rows, highest("schedule"))

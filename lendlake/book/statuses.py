@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.book.month_end import loan_months, logged_changes, logged_months
-from lendlake.functions.columns import literal, named, stack
+from lendlake.functions.columns import array_of, literal, named, stack
 from lendlake.functions.months import MonthRange, ym
 from lendlake.operators.ordered import row_number, scan
+from lendlake.operators.panel import Changes, highest
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 
@@ -40,11 +41,11 @@ def status_changes(ledger: Ledger) -> DataFrame:
     )
 
 
-def status_evidence(ledger: Ledger, installments: DataFrame, months: MonthRange) -> DataFrame:
+def status_evidence(ledger: Ledger, installments: DataFrame, months: MonthRange) -> Changes:
     """Monthly ``evidence`` of each loan's status. The greatest so far is the status in force."""
 
     def evidence(rows: DataFrame, rule: str, status: str) -> DataFrame:
-        strength = f"array_position(array{STATUS_RULES}, {rule})"
+        strength = f"array_position({array_of(STATUS_RULES)}, {rule})"
         return rows.selectExpr(
             "loan_id", "ym", f"(ym, {strength} AS strength, {rule} AS rule, {status} AS status) AS evidence"
         )
@@ -56,13 +57,14 @@ def status_evidence(ledger: Ledger, installments: DataFrame, months: MonthRange)
         .groupBy("loan_id", *named(ym=ym("due_on")))
         .agg(*named(cancelled=f"bool_or(state = '{codes.CANCELLED}')"))
     )
-    logged = logged_changes(ledger.status_entries.where(months.holds("logged_on")), months)
-    return stack(
+    logged = logged_changes(ledger.status_entries.where(months.holds("logged_on")), months).rows
+    rows = stack(
         evidence(ledger.booked_loans.selectExpr("loan_id", "vintage_ym AS ym"), "'paid'", "'PL'"),
         evidence(settled, "IF(cancelled, 'cancelled', 'paid')", "IF(cancelled, 'Amortized', 'PL')"),
         evidence(logged, "'logged'", "logged"),
         evidence(_repayments(ledger), "'repaid'", "'Amortized'"),
     )
+    return Changes(rows, highest("evidence"))
 
 
 def finished_schedules(installments: DataFrame, policy: Policy) -> DataFrame:
@@ -110,8 +112,7 @@ def inferred_loan_status(spark: SparkSession, source: Source, policy: Policy = D
     instalment paid in its own month. A month without evidence carries the previous status.
     """
     ledger, months = Ledger(spark, source, policy), policy.book_months
-    changes = [status_evidence(ledger, ledger.installments, months)]
-    return loan_months(ledger.booked_loans, months, changes, {"evidence": "max(evidence)"}).selectExpr(
+    return loan_months(ledger.booked_loans, months, status_evidence(ledger, ledger.installments, months)).selectExpr(
         "loan_id", "ym", "evidence.status", "IF(evidence.ym = ym, evidence.rule, 'carried') AS rule"
     )
 
@@ -138,7 +139,7 @@ def book_status_overrides(spark: SparkSession, source: Source, policy: Policy =
 
     Legacy loans are shown as repaid, and an agreement counts as RPL until the car's title is transferred.
     """
-    logged = logged_months(Ledger(spark, source, policy), policy.book_months, ["title_transferred_on"])
+    logged = logged_months(Ledger(spark, source, policy), policy.book_months, attributes=["title_transferred_on"])
     return (
         logged.selectExpr(
             "loan_id",

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
-from lendlake.book.due_dates import FURTHEST_PAID, NEXT_DUE, due_date_changes
+from lendlake.book.due_dates import NEXT_DUE, due_date_changes
 from lendlake.book.month_end import positions
 from lendlake.functions.buckets import DELINQUENCY_BUCKETS, delinquency_bucket
 from lendlake.functions.columns import literal, named, one_of, present
@@ -25,8 +25,7 @@ VINTAGE_LABELS = ("Granted", "Recovery", *DELINQUENCY_BUCKETS, "Written down")
 
 def aged_positions(ledger: Ledger, months: MonthRange) -> DataFrame:
     """The month-end book with the ``next_due`` date of each loan."""
-    changes = [due_date_changes(ledger.installments, months)]
-    book = positions(ledger, months, changes=changes, running=FURTHEST_PAID)
+    book = positions(ledger, months, due_date_changes(ledger.installments, months))
     return book.selectExpr("* EXCEPT (progress)", f"{NEXT_DUE} AS next_due")
 
 

@@ -7,7 +7,8 @@ WITH last_paid AS (
 aged AS (
     SELECT p.*, coalesce(month_end - (
         SELECT min(i.fecha) FROM installments i
-        WHERE i.loan_id = p.loan_id AND (p.segment IS NULL OR i.segment = p.segment AND i.fecha > p.paid_through)), 0) AS days
+        WHERE i.loan_id = p.loan_id AND (p.segment IS NULL OR i.segment = p.segment AND i.fecha > p.paid_through)), 0)
+            AS days
     FROM last_paid p
 ),
 labelled AS (

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.book.month_end import positions
 from lendlake.collateral.allocation import sales_net_of_vat
 from lendlake.functions.columns import named, present, stack
-from lendlake.functions.money import total
+from lendlake.functions.money import as_money, total
 from lendlake.functions.months import ym
+from lendlake.operators.panel import Changes
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.storage.publish import dated_folder, export_csv
@@ -59,20 +60,21 @@ def full_installment_actuals(
         "service_fee": signed("service_fee"),
         "vat": signed(VAT),
     }
+    sums = {"payoff": "sum(payoff)", **{name: total(amount, IS_PAYMENT) for name, amount in components.items()}}
     paid = (
         ledger.installments.where(months.holds("effective_on"))
         .groupBy("loan_id", *named(ym=ym("effective_on")))
-        .agg(*named(payoff="sum(payoff)", **{name: total(amount, IS_PAYMENT) for name, amount in components.items()}))
-        .selectExpr("loan_id", "ym", f"struct(payoff, {', '.join(components)}) AS paid")
+        .agg(*named(**{name: as_money(amount) for name, amount in sums.items()}))
+        .selectExpr("loan_id", "ym", f"struct({', '.join(sums)}) AS paid")
     )
-    sold = ledger.sales.groupBy("loan_id", *named(ym=ym("cashed_on"))).agg(*named(car_sale="sum(price)"))
+    sold = ledger.sales.groupBy("loan_id", *named(ym=ym("cashed_on"))).agg(*named(car_sale=as_money("sum(price)")))
     identities = (
         ledger.booked_loans.join(ledger.customers, "customer_id", "left")
         .join(ledger.extended_loans, "loan_id", "left")
         .select("loan_id", "extended", "plate", "tax_id")
     )
     actuals = (
-        positions(ledger, months, changes=[paid, sold], own=["paid", "car_sale"])
+        positions(ledger, months, Changes(paid, own=["paid"]), Changes(sold, own=["car_sale"]))
         .join(identities, "loan_id")
         .selectExpr(
             "loan_id",

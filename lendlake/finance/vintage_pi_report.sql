@@ -12,7 +12,8 @@ standing AS (
             WHERE l.loan_id = p.id AND l.fecha <= DATE '2025-02-01' AND status_in IS NOT NULL) AS status,
            coalesce(DATE '2025-02-01' - (
                SELECT min(i.fecha) FROM installments i
-               WHERE i.loan_id = p.id AND (p.segment IS NULL OR i.segment = p.segment AND i.fecha > p.paid_through)), 0) AS days
+               WHERE i.loan_id = p.id AND (p.segment IS NULL OR i.segment = p.segment AND i.fecha > p.paid_through)),
+                   0) AS days
     FROM paid p
 ),
 labelled AS (
@@ -25,7 +26,8 @@ amounts AS (
     UNION ALL SELECT vintage_ym, coalesce(importe, 0), 'Granted', 1 FROM paid
     UNION ALL SELECT vintage_ym, coalesce(importe, 0), 'Recovery', NULL FROM paid
     UNION ALL SELECT vintage_ym, -balance, 'Recovery', NULL FROM labelled
-    UNION ALL SELECT vintage_ym, 0, unnest((SELECT list(bucket) FROM delinquency_buckets) || ['Written down']), 0 FROM paid
+    UNION ALL SELECT vintage_ym, 0, unnest((SELECT list(bucket) FROM delinquency_buckets) || ['Written down']),
+    0 FROM paid
 )
 SELECT vintage_ym, label, sum(balance)::DOUBLE AS amount, sum(loans)::BIGINT AS loans
 FROM amounts

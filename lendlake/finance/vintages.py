@@ -26,15 +26,14 @@ def vintage_curves(ledger: Ledger) -> DataFrame:
     Every period from 0 to the cut-off has a row. Payments dated before their loan's payout have
     negative periods; they count as cash received but not as principal.
     """
-    policy = ledger.policy
-    loans = ledger.booked_loans.where(f"paid_out_on <= {literal(policy.cutoff)}")
+    loans = ledger.loans_at_cutoff
     flows = (
         _cash_flows(ledger)
         .join(loans.select("loan_id", "vintage_ym"), "loan_id")
         .groupBy("vintage_ym", "is_sale", *named(period=months_since("vintage_ym", ym("effective_on"))))
         .agg(*named(collected="sum(collected)", received="sum(received)"))
     )
-    last_period = months_since("vintage_ym", str(policy.book_months.last))
+    last_period = months_since("vintage_ym", str(ledger.policy.book_months.last))
     periods = (
         loans.groupBy("vintage_ym")
         .agg(*named(granted=total("amount")))
@@ -62,7 +61,7 @@ def principal_vintage(
 ) -> DataFrame:
     """Publish the principal collected by origination month and months on book, against the amount granted."""
     curves = vintage_curves(Ledger(spark, source, policy)).where("period >= 0")
-    report = materialize(curves.select("with_sales", "vintage_ym", "period", "collected", "granted", "unpaid"), "vintage")
+    report = materialize(curves.drop("received", "total_received", "cumulative"), "vintage")
     folder = dated_folder(output_folder(spark, out_dir), "principal_vintage", policy)
     _publish_matrices(report, "PRINCIPAL", ["granted", "unpaid"], "collected", policy, folder)
     return present(report)

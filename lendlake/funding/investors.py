@@ -56,9 +56,8 @@ def publish_spv(book: DataFrame, policy: Policy, root: str) -> DataFrame:
         export_csv(matrix(report, ["loan_id", "origination_date"], "ym", headings, value, empty), f"{folder}/{value}")
 
     concurrently(book.sparkSession, partial(export, "balance", "0"), partial(export, "status", "'0'"))
-    return report.selectExpr(
-        "loan_id", "ym", "origination_date", f"date_format({month_start('ym')}, 'MMM-yy') AS month_label", "status", "balance"
-    )
+    month_label = f"date_format({month_start('ym')}, 'MMM-yy') AS month_label"
+    return report.selectExpr("loan_id", "ym", "origination_date", month_label, "status", "balance")
 
 
 def spv_report(
@@ -71,7 +70,7 @@ def spv_report(
     """Publish the monthly balance and status of every loan that a special-purpose vehicle ever held."""
     ledger = Ledger(spark, source, policy)
     cohort = ledger.booked_loans.join(spv_cohort(ledger, cohort_file), "loan_id")
-    book = positions(ledger, policy.book_months, ["paid_out_on"], loans=cohort)
+    book = positions(ledger, policy.book_months, attributes=["paid_out_on"], loans=cohort)
     return present(publish_spv(book, policy, output_folder(spark, out_dir)))
 
 
@@ -84,7 +83,11 @@ def buy_back_candidates(spark: SparkSession, source: Source, policy: Policy = DE
             f"due_on <= {day} AND state != '{codes.CANCELLED}' AND (effective_on IS NULL OR effective_on > {day})"
         )
         .groupBy("loan_id")
-        .agg(*named(days_late=f"datediff({day}, min(due_on))", overdue_installments="count(*)", arrears=total("amount_due")))
+        .agg(
+            *named(
+                days_late=f"datediff({day}, min(due_on))", overdue_installments="count(*)", arrears=total("amount_due")
+            )
+        )
         .where(f"days_late > {BUY_BACK_DAYS_LATE}")
     )
     outside_owners = (
@@ -96,8 +99,8 @@ def buy_back_candidates(spark: SparkSession, source: Source, policy: Policy = DE
     candidates = (
         ledger.booked(overdue)
         .join(outside_owners, "loan_id")
-        .join(logged_changes(ledger.status_entries, review), "loan_id", "left")
-        .selectExpr("loan_id", "owner", "coalesce(logged, 'PL') AS status", "days_late", "overdue_installments", "arrears")
+        .join(logged_changes(ledger.status_entries, review).rows, "loan_id", "left")
+        .selectExpr("loan_id", "owner", "coalesce(logged, 'PL') AS status", *overdue.drop("loan_id").columns)
     )
     return present(candidates.where(f"NOT {one_of('status', codes.CLOSED)}"))
 
@@ -105,7 +108,7 @@ def buy_back_candidates(spark: SparkSession, source: Source, policy: Policy = DE
 def portfolio_stratification(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The live book at the last month end before the cut-off, by loan-to-value, age, salary, term and province."""
     ledger = Ledger(spark, source, policy)
-    book = positions(ledger, MonthRange.at(policy.review_date), ["customer_id", "appraisal", "term", "rate"])
+    book = positions(ledger, MonthRange.at(policy.review_date), attributes=["customer_id", "appraisal", "term", "rate"])
     live = book.where(f"balance > 0 AND NOT {one_of('status', codes.WRITTEN_OFF)}")
 
     def band(value: str, step: int) -> str:

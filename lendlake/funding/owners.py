@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.functions.columns import literal, named, present
 from lendlake.functions.money import total
 from lendlake.functions.months import MonthRange, ym
-from lendlake.operators.ordered import as_of
-from lendlake.operators.panel import held, monthly_panel
+from lendlake.operators.ordered import as_of, row_number, scan, upcoming
+from lendlake.operators.panel import Changes, held, monthly_panel
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.tape.installments import CASH
@@ -53,12 +53,37 @@ def with_owner_on(rows: DataFrame, ledger: Ledger, row_id: Sequence[str]) -> Dat
     return as_of(rows, ownership_windows(ledger), ["loan_id"], "effective_on", row_id)
 
 
-def owner_changes(ledger: Ledger) -> DataFrame:
-    """The last hand-over (``holder``) and their number per loan and month. One on the 1st decides the month before."""
-    return (
+def owner_changes(ledger: Ledger, **figures: str) -> Changes:
+    """Each loan's last hand-over so far (``holder``), with any other ``figures`` over a month's hand-overs.
+
+    A hand-over on the 1st decides the month just ended.
+    """
+    rows = (
         ledger.hand_overs.where("handed_at IS NOT NULL")
         .groupBy("loan_id", *named(ym=ym("date(handed_at) - 1")))
-        .agg(*named(holder=f"max({HAND_OVER})", hand_overs=f"count(DISTINCT {HAND_OVER})"))
+        .agg(*named(holder=f"max({HAND_OVER})", **figures))
+    )
+    return Changes(rows, held("holder"), own=list(figures))
+
+
+def ownership_history(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each hand-over of a loan as a window that lasts until the next one or, for the current owner, the run date."""
+    ledger = Ledger(spark, source, policy)
+    dated = ledger.hand_overs.where("handed_at IS NOT NULL")
+    measures = {"turn": row_number(), "handed_on_at": upcoming("handed_at")}
+    return (
+        scan(dated.distinct(), ["loan_id"], [HAND_OVER], measures, spread_like=dated)
+        .join(ledger.owners, "owner_id", "left")
+        .selectExpr(
+            "loan_id",
+            "turn",
+            "owner_id",
+            "owner",
+            "date(handed_at) AS owner_in",
+            f"coalesce(date(handed_on_at), {literal(policy.run_date)}) AS owner_out",
+            "greatest(datediff(owner_out, owner_in), 0) AS days_held",
+            "handed_on_at IS NULL AS is_current",
+        )
     )
 
 
@@ -86,7 +111,7 @@ def owner_at_month_end(spark: SparkSession, source: Source, policy: Policy = DEF
     """Every loan's funding owner at each month end, from its first hand-over to the last closed month."""
     ledger, months = Ledger(spark, source, policy), MonthRange.up_to(policy.last_closed_month)
     return (
-        monthly_panel(owner_changes(ledger), months, held("holder"), own=["hand_overs"])
+        monthly_panel(months, owner_changes(ledger, hand_overs=f"count(DISTINCT {HAND_OVER})"))
         .selectExpr("loan_id", "ym", "holder.owner_id", "coalesce(hand_overs, 0) AS hand_overs")
         .join(ledger.owners, "owner_id", "left")
         .select("loan_id", "ym", "owner_id", "owner", "hand_overs")

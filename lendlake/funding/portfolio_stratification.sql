@@ -3,7 +3,8 @@ WITH live AS (
            unnest(['ltv', 'age', 'salary', 'term', 'province']) AS dimension,
            unnest([
                CASE WHEN b.coche_tasacion > 0 AND b.importe IS NOT NULL THEN
-                   (10 * least(floor((1000 * b.importe)::BIGINT / (100 * b.coche_tasacion)::BIGINT), 7))::BIGINT::VARCHAR END,
+                   (10 * least(floor((1000 * b.importe)::BIGINT / (100 * b.coche_tasacion)::BIGINT),
+                       7))::BIGINT::VARCHAR END,
                (10 * floor((DATE '2025-02-01' - c.def_fechanacimiento) / 3600))::BIGINT::VARCHAR,
                (500 * floor(c.sueldo_neto / 500))::BIGINT::VARCHAR,
                b.numcuotas::VARCHAR,

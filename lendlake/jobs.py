@@ -13,14 +13,14 @@ from lendlake.finance.aging import aging_report, vintage_pi_report
 from lendlake.finance.cash import daily_collections, full_installment_actuals
 from lendlake.finance.vintages import payoff_vintage, principal_vintage
 from lendlake.funding.investors import buy_back_candidates, portfolio_stratification, spv_report
-from lendlake.funding.owners import owner_at_month_end, owner_on_payment_date, owner_remittance
+from lendlake.funding.owners import owner_at_month_end, owner_on_payment_date, owner_remittance, ownership_history
 from lendlake.models.car_prices import car_sale_price_model
 from lendlake.models.default_risk import default_risk_model
 from lendlake.models.forecasts import revenue_runoff_forecast, status_mix_projection, vintage_completion_forecast
 from lendlake.plans.finance import finance_run
 from lendlake.plans.payments import tape_publish
 from lendlake.plans.status_pack import status_report_pack
-from lendlake.quality.audits import payment_audit, source_integrity_audit
+from lendlake.quality.audits import payment_audit, source_integrity_audit, tape_cash_tie_out
 from lendlake.quality.crm import crm_discrepancies, crm_listing_ingest, crm_reconciliation
 from lendlake.risk.borrowers import (
     approx_paying_customers,
@@ -58,42 +58,10 @@ from lendlake.tape.rows import loan_tape_rows, tape_book_months
 from lendlake.tape.segments import live_segment_slicing, segment_principal_rollforward
 
 JOBS = (
-    finance_run,
-    tape_publish,
-    status_report_pack,
-    payment_timing_balance,
-    loan_eligibility,
-    loan_attributes,
-    loan_risk_flags,
-    month_end_book,
-    portfolio_build,
-    reversal_balance_correction,
-    monthly_status_changes,
-    inferred_loan_status,
-    fully_paid_loans,
-    book_status_overrides,
-    collections_tape,
-    allocated_monthly_actuals,
-    installment_facts,
-    vat_carve_out,
-    balance_resequencing,
-    payment_buckets,
-    short_payment_rebalance,
-    principal_recovered_running,
-    cancellation_context,
-    cancellation_waterfall,
-    cancellation_waterfall_mx,
-    extension_allocation,
-    loan_tape_rows,
-    tape_book_months,
-    live_segment_slicing,
-    segment_principal_rollforward,
-    aging_report,
-    vintage_pi_report,
-    daily_collections,
-    full_installment_actuals,
-    principal_vintage,
-    payoff_vintage,
+    collateral_sale_allocation,
+    sale_cost_collapse,
+    recovery_rate_report,
+    sold_cars_by_province,
     status_age_records,
     status_age_pack,
     npl_flow_report,
@@ -113,13 +81,16 @@ JOBS = (
     status_stock_report,
     status_streak_report,
     status_streak_detail,
-    collateral_sale_allocation,
-    sale_cost_collapse,
-    recovery_rate_report,
-    sold_cars_by_province,
+    aging_report,
+    vintage_pi_report,
+    daily_collections,
+    full_installment_actuals,
+    principal_vintage,
+    payoff_vintage,
     spv_report,
     buy_back_candidates,
     portfolio_stratification,
+    ownership_history,
     owner_on_payment_date,
     owner_at_month_end,
     owner_remittance,
@@ -135,14 +106,45 @@ JOBS = (
     approx_days_late_quantiles,
     prepayment_speed,
     loan_realised_yield,
-    car_sale_price_model,
-    default_risk_model,
-    revenue_runoff_forecast,
-    status_mix_projection,
-    vintage_completion_forecast,
     source_integrity_audit,
     payment_audit,
+    tape_cash_tie_out,
     crm_listing_ingest,
     crm_discrepancies,
     crm_reconciliation,
+    payment_timing_balance,
+    loan_eligibility,
+    loan_attributes,
+    loan_risk_flags,
+    month_end_book,
+    portfolio_build,
+    reversal_balance_correction,
+    monthly_status_changes,
+    inferred_loan_status,
+    fully_paid_loans,
+    book_status_overrides,
+    collections_tape,
+    allocated_monthly_actuals,
+    installment_facts,
+    vat_carve_out,
+    balance_resequencing,
+    payment_buckets,
+    short_payment_rebalance,
+    principal_recovered_running,
+    cancellation_context,
+    cancellation_waterfall,
+    cancellation_waterfall_mx,
+    extension_allocation,
+    loan_tape_rows,
+    tape_book_months,
+    live_segment_slicing,
+    segment_principal_rollforward,
+    car_sale_price_model,
+    default_risk_model,
+    revenue_runoff_forecast,
+    status_mix_projection,
+    vintage_completion_forecast,
+    finance_run,
+    tape_publish,
+    status_report_pack,
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import warnings
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
@@ -87,21 +88,24 @@ def origination_records(ledger: Ledger, test_from: date) -> DataFrame:
 
 
 def train(records: DataFrame, policy: Policy) -> Scorecard:
-    """Fit a lightly regularised logistic regression to the ``defaulted`` of ``records``."""
-    if records.isEmpty():
-        raise ValueError("no loan is old enough to train on")
+    """Fit a lightly regularised logistic regression to ``records``; even odds if there are none."""
     features = _features(policy.products)
+    if records.isEmpty():
+        warnings.warn("no loan is old enough to train on, so every loan gets even odds", stacklevel=2)
+        return Scorecard(list(policy.products), 0.0, dict.fromkeys(features, 0.0))
     examples = records.select("defaulted", *named(inputs=f"array({', '.join(features.values())})"))
     regression = LogisticRegression(labelCol="defaulted", family="binomial", regParam=0.005, tol=1e-5)
     fitted = regression.fit(examples.withColumn("features", array_to_vector("inputs")))
-    return Scorecard(list(policy.products), fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
+    return Scorecard(list(policy.products), fitted.intercept, weights)
 
 
 def measure_quality(scored: DataFrame) -> dict[str, float | None]:
     """Calibration and area under the ROC curve, beside the area of ranking by loan-to-value alone."""
     rankings = {"auc": "probability", "ltv_auc": f"coalesce(try_divide(amount, appraisal), {MAX_LTV})"}
     ranked = scored.select("defaulted", "probability", *named(**rankings))
-    rates = ranked.agg(*named(loans="count(*)", default_rate="avg(defaulted)", predicted_rate="avg(probability)")).first()
+    summary = named(loans="count(*)", default_rate="avg(defaulted)", predicted_rate="avg(probability)")
+    rates = ranked.agg(*summary).first()
 
     def area(ranking: str) -> float | None:
         has_both_outcomes = 0 < (rates["default_rate"] or 0) < 1

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake import codes
@@ -11,7 +12,7 @@ from lendlake.book.month_end import logged_changes
 from lendlake.functions.columns import literal, named, present, stack
 from lendlake.functions.money import or_zero, total
 from lendlake.functions.months import MonthRange, months_since, shift_month, ym
-from lendlake.operators.panel import LOAN_MONTHS, held, monthly_panel
+from lendlake.operators.panel import LOAN_MONTHS, monthly_panel
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.tape.installments import CASH
@@ -24,11 +25,11 @@ def revenue_runoff_forecast(spark: SparkSession, source: Source, policy: Policy
     """
     ledger, review = Ledger(spark, source, policy), MonthRange.at(policy.review_date)
     day = literal(policy.review_date)
-    performing = logged_changes(ledger.status_entries, review).where("logged = 'PL'").select("loan_id")
+    performing = logged_changes(ledger.status_entries, review).rows.where("logged = 'PL'").select("loan_id")
     scheduled = (
         ledger.original_installments.where(f"due_on > {day} AND (effective_on IS NULL OR effective_on > {day})")
         .groupBy("loan_id", *named(ym=ym("due_on")))
-        .agg(*named(principal=total("principal"), revenue=f"sum{or_zero('interest', 'origination_fee', 'service_fee')}"))
+        .agg(*named(principal=total("principal"), revenue=total(or_zero("interest", "origination_fee", "service_fee"))))
         .join(ledger.booked(performing, "product", "paid_out_on").where(f"paid_out_on <= {day}"), "loan_id")
         .groupBy("product", "ym")
         .agg(*named(loans="count(*)", principal="sum(principal)", revenue="sum(revenue)"))
@@ -36,7 +37,9 @@ def revenue_runoff_forecast(spark: SparkSession, source: Source, policy: Policy
     last_year = MonthRange(shift_month(review.last, -11), review.ends_on)
     billed = ledger.original_installments.where(f"{last_year.holds('due_on')} AND state != '{codes.CANCELLED}'")
     pay_rates = (
-        ledger.booked(billed, "product").groupBy("product").agg(*named(paid=f"count_if(effective_on <= {day}) / count(*)"))
+        ledger.booked(billed, "product")
+        .groupBy("product")
+        .agg(*named(paid=f"count_if(effective_on <= {day}) / count(*)"))
     )
     return present(
         scheduled.join(pay_rates, "product", "left"),
@@ -56,10 +59,10 @@ def status_mix_projection(
     """
     ledger, last = Ledger(spark, source, policy), policy.last_closed_month
     months = MonthRange.of(shift_month(last, -12), last)
-    changes = ledger.booked(logged_changes(ledger.status_entries, months))
+    logged = logged_changes(ledger.status_entries, months)
     # The last month has no next one; its rows are the starting point.
     moves = (
-        monthly_panel(changes, months, held("logged"))
+        monthly_panel(months, replace(logged, rows=ledger.booked(logged.rows)))
         .selectExpr("logged AS status", f"lead(logged) OVER ({LOAN_MONTHS}) AS next_status")
         .groupBy("status", "next_status")
         .agg(*named(loans="count(*)"))
@@ -100,7 +103,8 @@ def vintage_completion_forecast(
         .groupBy("vintage_ym", *named(period=f"greatest({months_since('vintage_ym', ym('effective_on'))}, 0)"))
         .agg(*named(cash=f"sum{CASH}"))
     )
-    periods = ledger.booked_loans.select("vintage_ym").distinct().selectExpr("*", f"explode(sequence(0, {horizon})) AS period")
+    vintages = ledger.booked_loans.select("vintage_ym").distinct()
+    periods = vintages.selectExpr("*", f"explode(sequence(0, {horizon})) AS period")
     vintage, same_period = "OVER (PARTITION BY vintage_ym ORDER BY period)", "OVER (PARTITION BY period)"
     triangle = (
         stack(cash, periods)
@@ -108,7 +112,8 @@ def vintage_completion_forecast(
         .repartition("vintage_ym")
         .groupBy("vintage_ym", "period")
         .agg(*named(cash=total("cash")))
-        .selectExpr("*", f"period <= {months_since('vintage_ym', str(last))} AS observed", f"sum(cash) {vintage} AS so_far")
+        .selectExpr("*", f"period <= {months_since('vintage_ym', str(last))} AS observed")
+        .selectExpr("*", f"sum(cash) {vintage} AS so_far")
         .selectExpr(
             "*",
             f"sum(IF(observed, so_far, 0)) {same_period} AS reached",
@@ -116,6 +121,7 @@ def vintage_completion_forecast(
         )
     )
     factor = F.expr("IF(observed OR started <= 0, 1D, double(reached) / double(started))")
-    return triangle.withColumn("growth", F.product(factor).over(Window.partitionBy("vintage_ym").orderBy("period"))).selectExpr(
+    growth = F.product(factor).over(Window.partitionBy("vintage_ym").orderBy("period"))
+    return triangle.withColumn("growth", growth).selectExpr(
         "vintage_ym", "period", "observed", "so_far * growth AS cumulative_cash"
     )

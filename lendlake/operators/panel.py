@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -13,30 +14,43 @@ from lendlake.functions.months import MonthRange, month_number, numbered_month
 LOAN_MONTHS = "PARTITION BY loan_id ORDER BY ym"
 
 
+@dataclass(frozen=True)
+class Changes:
+    """One kind of monthly change to loans, and how it shows in the months that follow.
+
+    ``rows`` has at most a few rows per ``loan_id`` and ``ym``. ``running`` maps columns of the
+    panel to aggregates over all of a loan's rows so far. ``own`` names columns that hold for
+    their own month and are null in the others.
+    """
+
+    rows: DataFrame
+    running: Mapping[str, str] = field(default_factory=dict)
+    own: Sequence[str] = ()
+
+
 def held(*columns: str) -> dict[str, str]:
     """Running aggregates that keep each column's last known value."""
     return {name: f"last({name}, true)" for name in columns}
 
 
-def monthly_panel(
-    changes: DataFrame,
-    months: MonthRange,
-    running: Mapping[str, str],
-    own: Sequence[str] = (),
-    opened: str = "true",
-) -> DataFrame:
-    """Expand sparse changes into one row per ``loan_id`` and ``ym``, through the end of ``months``.
+def highest(*columns: str) -> dict[str, str]:
+    """Running aggregates that keep each column's greatest value so far."""
+    return {name: f"max({name})" for name in columns}
 
-    ``changes`` stacks any number of monthly aggregates, each with its own columns, so they meet
-    in one shuffle instead of a join apiece. ``running`` maps result columns to aggregates over
-    all of a loan's changes so far. ``own`` columns hold for their own month and are null in the
-    others. A loan's rows begin with its first change after which ``opened`` is true.
 
-    Only the changes are shuffled and sorted; the months between them are generated afterwards.
+def monthly_panel(months: MonthRange, *changes: Changes, opened: str = "true") -> DataFrame:
+    """Expand sparse changes into one row per ``loan_id`` and ``ym``, through the end of ``months``.
+
+    A loan's rows begin with its first change after which ``opened`` is true. All kinds of change
+    meet in one shuffle instead of a join apiece, and only they are shuffled and sorted; the
+    months between them are generated afterwards.
     """
+    running = {name: aggregate for kind in changes for name, aggregate in kind.running.items()}
+    own = [name for kind in changes for name in kind.own]
     first, last = month_number(str(months.first)), month_number(str(months.last))
     this_month = f"OVER ({LOAN_MONTHS} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
-    states = changes.where(f"ym <= {months.last}").selectExpr(
+    rows = stack(*(kind.rows for kind in changes))
+    states = rows.where(f"ym <= {months.last}").selectExpr(
         "loan_id",
         f"{month_number('ym')} AS _changed",
         f"greatest({month_number('ym')}, {first}) AS _from",
@@ -84,4 +98,5 @@ def matrix(
     """
     gathered = cells.groupBy(*rows).agg(*named(_cells=f"map_from_entries(collect_list(({across}, {value})))"))
     in_order = gathered.selectExpr(*rows, f"transform({array_of(headings)}, k -> coalesce(_cells[k], {empty})) AS _row")
-    return in_order.selectExpr(*rows, *(f"get(_row, {i}) AS `{heading}`" for i, heading in enumerate(headings.values())))
+    columns = (f"get(_row, {i}) AS `{heading}`" for i, heading in enumerate(headings.values()))
+    return in_order.selectExpr(*rows, *columns)

@@ -84,7 +84,8 @@ def deliver_once(rows: DataFrame, name: str, destination: Destination, log: RunL
 def control_totals(portfolio: DataFrame, loans: DataFrame) -> DataFrame:
     """Per vintage: loans, amount and rows of a portfolio, and the risk flags on a row per loan."""
     figures = stack(
-        portfolio.select("vintage_ym", "period", "amount"), loans.select("vintage_ym", "restructured", "sold", "npl_once")
+        portfolio.select("vintage_ym", "period", "amount"),
+        loans.select("vintage_ym", "restructured", "sold", "npl_once"),
     )
     return figures.groupBy("vintage_ym").agg(
         *named(
@@ -137,10 +138,9 @@ def finance_run(
         partial(log.table, "portfolio", partial(build_portfolio, ledger, tape, profiles)),
         lambda: log.table("allocated_tape", partial(allocate_cash, ledger, tape)) if needs_cash else None,
     )
-    month_ends = month_end_figures(portfolio, policy)
     loans = portfolio.where("period = 0")
     if "collections_tape" in reports:
-        collections = build_collections(allocated, month_ends, profiles, policy)
+        collections = build_collections(allocated, month_end_figures(portfolio, policy), profiles, policy)
         loans = deliver_once(collections, "collections_tape", destination, log).where("kind = 'origination'")
 
     further = {
@@ -150,7 +150,7 @@ def finance_run(
             reported_book(portfolio.join(spv_cohort(ledger, cohort_file), "loan_id"), policy), policy, root
         ),
         "full_installment": lambda: export_csv(
-            monthly_actuals(allocated, month_ends, ledger), dated_folder(root, "allocated_monthly_actuals", policy)
+            monthly_actuals(allocated, portfolio, ledger), dated_folder(root, "allocated_monthly_actuals", policy)
         ),
     }
     concurrently(spark, *(partial(log.once, name, action) for name, action in further.items() if name in reports))

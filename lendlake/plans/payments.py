@@ -86,13 +86,16 @@ def tape_publish(
     """
     root = output_folder(spark, out_dir)
     destination = Destination("table", root, table or f"payments_{uuid.uuid4().hex[:12]}")
-    stored = load_table(payment_rows(Ledger(spark, source, policy)), destination, loads or standard_loads(policy), policy)
+    rows = payment_rows(Ledger(spark, source, policy))
+    stored = load_table(rows, destination, loads or standard_loads(policy), policy)
     concurrently(
         spark,
         lambda: Destination("parquet", root).write(stored, "payments", policy),
         lambda: Destination("csv", root).write(stored, "payments_csv", policy),
     )
     totals = stored.groupBy(*named(ym=ym("effective_on")), "source").agg(
-        *named(row_count="count(*)", loans="count(DISTINCT loan_id)", paid=total("amount_paid"), cancelled=total("payoff"))
+        *named(
+            row_count="count(*)", loans="count(DISTINCT loan_id)", paid=total("amount_paid"), cancelled=total("payoff")
+        )
     )
     return present(totals)

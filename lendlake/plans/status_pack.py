@@ -37,7 +37,9 @@ def pack_reports(figures: DataFrame, months: MonthRange) -> dict[str, DataFrame]
     def with_shares(status: str, sheet: DataFrame) -> DataFrame:
         return sheet.join(shares.where(f"status = '{status}'").drop("status"), "ym")
 
-    new_npl_shares = (f"{rounded_share(f'new_npl_{unit}', f'total_{unit}')} AS new_npl_{unit}_share" for unit in flows.UNITS)
+    new_npl_shares = [
+        f"{rounded_share(f'new_npl_{unit}', f'total_{unit}')} AS new_npl_{unit}_share" for unit in flows.UNITS
+    ]
     reports = {
         STOCK_TITLE: stock_sheet(figures, months).drop("quarter"),
         "NPL": with_shares("NPL", flows.npl_sheet(figures, months)).selectExpr("*", *new_npl_shares),

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake import codes
 from lendlake.functions.columns import array_of, named, present, stack
 from lendlake.functions.money import or_zero, total
+from lendlake.functions.months import ym
 from lendlake.operators.joins import attach
 from lendlake.operators.ordered import previous, scan
 from lendlake.operators.panel import pad
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
-from lendlake.tape.installments import VAT
+from lendlake.tape.installments import CASH, IS_PAYMENT, VAT
+from lendlake.tape.segments import mark_live
 
 # Each key of the source tables, with the columns that point at it.
 FOREIGN_KEYS = {
@@ -79,7 +81,9 @@ def payment_audit(spark: SparkSession, source: Source, policy: Policy = DEFAULT_
     balances = scan(
         rows.where("balance IS NOT NULL"), ["loan_id"], ["due_on", "installment_id"], {"before": previous("balance")}
     )
-    components = or_zero("principal", "interest", "origination_fee", "service_fee", "insurance", "insurance_capital", VAT)
+    components = or_zero(
+        "principal", "interest", "origination_fee", "service_fee", "insurance", "insurance_capital", VAT
+    )
     payments = (
         rows.where("amount_paid > 0")
         .groupBy("loan_id", *named(amount_paid="-amount_paid"))
@@ -96,3 +100,27 @@ def payment_audit(spark: SparkSession, source: Source, policy: Policy = DEFAULT_
             finding(unmatched, "unmatched_reversal", "amount_paid"),
         )
     )
+
+
+def tape_cash_tie_out(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per month, the instalment cash in the source, and why any of it is missing from the collections tape.
+
+    The tape leaves out cash on a schedule that had been replaced, and does not allocate cash on
+    rows that are neither ordinary payments nor payoffs. The four parts add up to ``source_cash``.
+    """
+    ledger = Ledger(spark, source, policy)
+    paid = ledger.installments.where("effective_on IS NOT NULL AND (amount_paid != 0 OR payoff != 0)")
+    months = (
+        mark_live(paid, ledger)
+        .join(ledger.loans_at_cutoff.select("loan_id"), "loan_id")
+        .groupBy(*named(ym=ym("effective_on")))
+        .agg(
+            *named(
+                source_cash=total(CASH),
+                payments=total("amount_paid", f"is_live AND {IS_PAYMENT}"),
+                prepayments=total("payoff", "is_live AND payoff > 0"),
+                on_replaced_schedules=total(CASH, "NOT is_live"),
+            )
+        )
+    )
+    return present(months, "*", "source_cash - payments - prepayments - on_replaced_schedules AS unallocated")

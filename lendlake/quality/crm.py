@@ -81,7 +81,8 @@ def crm_listing_ingest(
 def crm_discrepancies(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row for each loan that only the CRM or only the book has in a status, in the latest closed months."""
     matched = match_with_book(Ledger(spark, source, policy), _reconciled_months(policy))
-    return matched.where("in_crm != in_book").selectExpr("ym", "status", "loan_id", "IF(in_crm, 'crm', 'book') AS only_in")
+    one_sided = matched.where("in_crm != in_book")
+    return one_sided.selectExpr("ym", "status", "loan_id", "IF(in_crm, 'crm', 'book') AS only_in")
 
 
 def crm_reconciliation(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -106,14 +107,16 @@ def crm_reconciliation(spark: SparkSession, source: Source, policy: Policy = DEF
         )
     )
     joined_runs = {
-        f"{name}_ids": f"array_join(sort_array(collect_list((run, {name}_ids AS ids)) FILTER (WHERE {name} > 0)).ids, ', ')"
+        ids: f"array_join(sort_array(collect_list((run, {ids})) FILTER (WHERE {ids} != '')).{ids}, ', ')"
+        for ids in ("only_crm_ids", "only_book_ids")
         for name in sides
     }
     return (
         pad(runs, ym=months.all, status=RECONCILED_STATUSES)
         .groupBy("ym", "status")
         .agg(*named(**{name: total(name) for name in counted}, **joined_runs))
-        .selectExpr("ym", "status", "crm_total", "book_total", "crm_total - book_total AS difference", *sides, *joined_runs)
+        .selectExpr("*", "crm_total - book_total AS difference")
+        .select("ym", "status", "crm_total", "book_total", "difference", *sides, *joined_runs)
     )
 
 

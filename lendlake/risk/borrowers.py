@@ -24,7 +24,7 @@ def borrower_concentration(
 ) -> DataFrame:
     """The largest borrowers at each quarter end and their share of all known borrowers' debt."""
     exposures = (
-        positions(Ledger(spark, source, policy), policy.history_months, ["customer_id"])
+        positions(Ledger(spark, source, policy), policy.history_months, attributes=["customer_id"])
         .where("ym % 100 IN (3, 6, 9, 12) AND balance > 0 AND customer_id IS NOT NULL")
         .groupBy("ym", "customer_id")
         .agg(*named(loans="count(*)", exposure="sum(balance)"))
@@ -67,7 +67,8 @@ def connected_borrowers(spark: SparkSession, source: Source, policy: Policy = DE
     )
     links = attach(marked, shared, ["kind", "value"]).selectExpr("customer_id AS a", "lowest AS b")
     borrowed = ledger.loans.groupBy("customer_id").agg(*named(loans="count(*)", amount="sum(amount)"))
-    members = customers.join(connected_components(links).toDF("customer_id", "component"), "customer_id", "left").selectExpr(
+    components = connected_components(links).toDF("customer_id", "component")
+    members = customers.join(components, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(component, customer_id) AS group_id"
     )
     groups = (

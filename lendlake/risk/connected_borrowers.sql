@@ -1,6 +1,7 @@
 WITH RECURSIVE
 marks AS (
-    SELECT DISTINCT id, kind, translate(trim(value, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS mark
+    SELECT DISTINCT id, kind,
+           translate(trim(value, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS mark
     FROM (SELECT id, 'tax id' AS kind, def_nifcif AS value FROM clientes
           UNION ALL
           SELECT idclientes, 'plate', coche_matricula FROM contratos WHERE idclientes IN (SELECT id FROM clientes))

@@ -48,7 +48,10 @@ def default_vintage_curves(spark: SparkSession, source: Source, policy: Policy =
         )
     )
     return present(
-        curves, "*", f"{ratio('defaults', 'loans')} AS default_rate", f"{ratio('default_capital', 'granted')} AS capital_rate"
+        curves,
+        "*",
+        f"{ratio('defaults', 'loans')} AS default_rate",
+        f"{ratio('default_capital', 'granted')} AS capital_rate",
     )
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
-from lendlake.book.month_end import loan_months, logged_changes
+from lendlake.book.month_end import logged_months
 from lendlake.functions.buckets import delinquency_bucket
 from lendlake.functions.columns import named, one_of, present
 from lendlake.functions.money import ratio, total
 from lendlake.functions.months import MonthRange, month_end, shift_month, ym
-from lendlake.operators.panel import LOAN_MONTHS, held
+from lendlake.operators.panel import LOAN_MONTHS, Changes, held
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 
@@ -22,7 +22,7 @@ _MONTHS_TO_MATURE = 3
 QUANTILE_ACCURACY = 2000
 
 
-def oldest_unpaid(installments: DataFrame, months: MonthRange) -> DataFrame:
+def oldest_unpaid(installments: DataFrame, months: MonthRange) -> Changes:
     """Changes in the earliest due date among a loan's instalments still unpaid at month end (``unpaid.due_on``).
 
     Grouped by the month of payment, that date is a minimum over the later groups. It changes only
@@ -42,21 +42,21 @@ def oldest_unpaid(installments: DataFrame, months: MonthRange) -> DataFrame:
     )
     after_month = "(ym, named_struct('due_on', after_month) AS unpaid)"
     at_first = f"({shift_month(months.first, -1)} AS ym, named_struct('due_on', least(due_on, after_month)) AS unpaid)"
-    return groups.selectExpr("loan_id", f"inline(IF(is_first, array({at_first}, {after_month}), array({after_month})))")
+    rows = groups.selectExpr("loan_id", f"inline(IF(is_first, array({at_first}, {after_month}), array({after_month})))")
+    return Changes(rows, held("unpaid"))
 
 
 def delinquency_roll_rates(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The share of each delinquency bucket's loans that is in each bucket one month later."""
     ledger, months = Ledger(spark, source, policy), policy.history_months
-    changes = [oldest_unpaid(ledger.original_installments, months), logged_changes(ledger.status_entries, months)]
     bucket = f"""CASE
         WHEN {one_of("logged", codes.CLOSED)} THEN 'Closed'
         WHEN {one_of("logged", codes.WRITTEN_OFF)} THEN 'Written off'
         WHEN {one_of("logged", codes.UNDER_AGREEMENT)} THEN 'Restructured'
         ELSE {delinquency_bucket("days_late")} END"""
     return (
-        loan_months(ledger.booked_loans, months, changes, held("unpaid", "logged"))
-        .selectExpr("loan_id", "ym", f"datediff({month_end('ym')}, unpaid.due_on) AS days_late", f"{bucket} AS to_bucket")
+        logged_months(ledger, months, oldest_unpaid(ledger.original_installments, months))
+        .selectExpr("*", f"datediff({month_end('ym')}, unpaid.due_on) AS days_late", f"{bucket} AS to_bucket")
         .selectExpr("ym", f"lag(to_bucket) OVER ({LOAN_MONTHS}) AS from_bucket", "to_bucket")
         .where("from_bucket IS NOT NULL")
         .groupBy("ym", "from_bucket", "to_bucket")
@@ -77,9 +77,9 @@ def collection_efficiency(spark: SparkSession, source: Source, policy: Policy =
         f"{matured.reached('due_on')} AND state != '{codes.CANCELLED}'"
         " AND amount_due > 0 AND coalesce(amount_paid, 0) >= 0"
     )
+    amount = "least(coalesce(amount_paid, 0), amount_due)"
     collected = {
-        f"collected_{days}": total("least(coalesce(amount_paid, 0), amount_due)", f"datediff(effective_on, due_on) <= {days}")
-        for days in COLLECTION_HORIZONS
+        f"collected_{days}": total(amount, f"datediff(effective_on, due_on) <= {days}") for days in COLLECTION_HORIZONS
     }
     sums = {"installments": "count(*)", "due": "sum(amount_due)", **collected}
     levels = (

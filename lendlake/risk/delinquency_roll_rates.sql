@@ -5,12 +5,14 @@ WITH lateness AS (
     FROM loan_months m LEFT JOIN logged_status s USING (loan_id, ym)
 ),
 moves AS (
-    SELECT ym, CASE WHEN status IN ('Amortized', 'CS') THEN 'Closed' WHEN status IN ('IMP', 'Impairment') THEN 'Written off'
+    SELECT ym, CASE WHEN status IN ('Amortized', 'CS') THEN 'Closed'
+               WHEN status IN ('IMP', 'Impairment') THEN 'Written off'
                     WHEN status IN ('RPL', 'CPL') THEN 'Restructured' ELSE bucket END AS to_bucket,
            lag(to_bucket) OVER (PARTITION BY loan_id ORDER BY ym) AS from_bucket
     FROM lateness JOIN delinquency_buckets ON days BETWEEN from_day AND to_day
 )
-SELECT ym, from_bucket, to_bucket, count(*) AS loans, loans / sum(loans) OVER (PARTITION BY ym, from_bucket) AS roll_rate
+SELECT ym, from_bucket, to_bucket, count(*) AS loans,
+       loans / sum(loans) OVER (PARTITION BY ym, from_bucket) AS roll_rate
 FROM moves
 WHERE from_bucket IS NOT NULL
 GROUP BY ym, from_bucket, to_bucket

@@ -1,7 +1,8 @@
 WITH RECURSIVE
 parents AS (
     SELECT c.id, coalesce(c.importe, 0) AS amount,
-           (SELECT max(p.id) FROM contratos p JOIN cuotas i ON i.idcontratos = p.id JOIN extended_loans ON loan_id = p.id
+           (SELECT max(p.id) FROM contratos p JOIN cuotas i ON i.idcontratos = p.id
+               JOIN extended_loans ON loan_id = p.id
             WHERE p.id < c.id AND p.idclientes = c.idclientes AND i.pagocancelacion > 0
               AND i.fechapagoefectiva = c.fechabanco) AS parent_id
     FROM contratos c

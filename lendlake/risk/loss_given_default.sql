@@ -9,7 +9,8 @@ WITH recovered AS (
             WHERE idcontratos = w.loan_id AND fechapagoefectivo > default_date AND idtipo NOT IN (9, 10)) AS costs
     FROM write_offs w WHERE loan_id IN (SELECT id FROM booked)
 )
-SELECT loan_id, default_date, exposure::DOUBLE AS exposure, cash::DOUBLE AS cash_recovered, sold::DOUBLE AS sale_recovered,
+SELECT loan_id, default_date, exposure::DOUBLE AS exposure, cash::DOUBLE AS cash_recovered,
+       sold::DOUBLE AS sale_recovered,
        costs::DOUBLE AS sale_costs, (exposure - cash - sold + costs)::DOUBLE AS loss,
        coalesce(loss / nullif(exposure, 0), 0) AS loss_rate
 FROM recovered

@@ -1,5 +1,6 @@
 WITH endings AS (
-    SELECT idcontratos AS loan_id, min(if(pagocancelacion > 0, fechapagoefectiva, NULL)) AS paid_off, max(fecha) AS last_due,
+    SELECT idcontratos AS loan_id, min(if(pagocancelacion > 0, fechapagoefectiva, NULL)) AS paid_off,
+           max(fecha) AS last_due,
            idcontratos IN (SELECT loan_id FROM extended_loans) AS extended
     FROM cuotas GROUP BY idcontratos
 )

@@ -58,14 +58,18 @@ def growth_factor(flows: str) -> str:
 
     ``flows`` is an array of periods ``t`` (1 or more) and positive ``value``s. In the logarithm
     of the factor, the logarithm of the present value is convex and falling. Newton's method
-    starts where the largest flow alone is worth 1, to the left of the root, and so climbs to it
-    without overshooting or overflowing.
+    starts at the better of two lower bounds, where the largest flow alone is worth 1 and where
+    all flows together are if paid at their mean time. From there it climbs to the root without
+    overshooting or overflowing.
     """
     discounted = "f.value * exp(-f.t * at.x)"
     step = f"""aggregate({flows}, named_struct('worth', 0D, 'slope', 0D),
         (s, f) -> named_struct('worth', s.worth + {discounted}, 'slope', s.slope + f.t * {discounted}),
         s -> named_struct('x', at.x + ln(s.worth) * s.worth / s.slope, 'done', abs(s.worth - 1) < {_CONVERGED}))"""
-    start = f"named_struct('x', array_max(transform({flows}, f -> ln(f.value) / f.t)), 'done', false)"
+    all_flows = f"aggregate({flows}, 0D, (s, f) -> s + f.value, s -> s * ln(s))"
+    at_mean_time = f"{all_flows} / aggregate({flows}, 0D, (s, f) -> s + f.t * f.value)"
+    largest_alone = f"array_max(transform({flows}, f -> ln(f.value) / f.t))"
+    start = f"named_struct('x', greatest({largest_alone}, {at_mean_time}), 'done', false)"
     return f"exp(aggregate(sequence(1, {_NEWTON_STEPS}), {start}, (at, i) -> IF(at.done, at, {step})).x)"
 
 
@@ -89,7 +93,7 @@ def loan_realised_yield(spark: SparkSession, source: Source, policy: Policy = DE
         "loan_id", f"{month_number('vintage_ym')} AS starts", "coalesce(amount, 0) - coalesce(opening_fee, 0) AS outlay"
     )
     flows = (
-        loans.join(monthly.repartition("loan_id"), "loan_id", "left")
+        loans.join(monthly, "loan_id", "left")
         .groupBy("loan_id", "outlay", *named(t="greatest(n - starts, 1)"))
         .agg(*named(cash="sum(cash)"))
         .groupBy("loan_id", "outlay")

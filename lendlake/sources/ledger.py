@@ -94,6 +94,11 @@ class Ledger:
             )
         return self.loans.where(booked)
 
+    @cached_property
+    def loans_at_cutoff(self) -> DataFrame:
+        """The booked loans that had been paid out by the cut-off."""
+        return self.booked_loans.where(f"paid_out_on <= {literal(self.policy.cutoff)}")
+
     def booked(self, rows: DataFrame, *loan_columns: str) -> DataFrame:
         """The ``rows`` that belong to booked loans, with the named columns of their loan.
 

@@ -5,39 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.buckets import STATUS_AGE_BUCKETS, status_age_bucket
-from lendlake.functions.columns import last_known, literal, named, one_of, present, stack
+from lendlake.functions.columns import last_known, literal, named, one_of, present
 from lendlake.functions.money import total
 from lendlake.functions.months import MonthRange, month_end, ym
-from lendlake.operators.panel import LOAN_MONTHS, monthly_panel, pad
+from lendlake.operators.panel import LOAN_MONTHS, Changes, held, monthly_panel, pad
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.status.stock import WATCHED_STATUSES
 from lendlake.storage.publish import publish_pack
 from lendlake.storage.workspace import materialize, output_folder
 
-# A month's own log rows restart the clock, even if they only confirm the status.
-_CARRIED = {
-    "status": "last(own_status, true)",
-    "capital": "last(own_capital, true)",
-    "since": "max(IF(own_status IS NULL, NULL, last_logged_on))",
-}
 _AGE_DAYS = f"(datediff({month_end('ym')}, since) + 1)"
 
 
-def monthly_log(ledger: Ledger, months: MonthRange) -> DataFrame:
-    """Per loan and month: the last date logged and, each on its own, the last known status and capital."""
+def monthly_log(ledger: Ledger, months: MonthRange) -> Changes:
+    """Each loan's last known ``status`` and ``capital``, each on its own, and ``since`` when it has the status.
+
+    A month that logs a status restarts the clock at its last row, even if it only confirms the status.
+    """
     order = "(logged_on, log_id)"
-    return (
+    rows = (
         ledger.status_entries.where(months.holds("logged_on"))
         .groupBy("loan_id", *named(ym=ym("logged_on")))
         .agg(
             *named(
-                last_logged_on="max(logged_on)",
-                own_status=last_known("status_in", order),
+                status=last_known("status_in", order),
                 own_capital=last_known("capital", order),
+                since="IF(count(status_in) > 0, max(logged_on), NULL)",
             )
         )
     )
+    return Changes(rows, {**held("status", "since"), "capital": "last(own_capital, true)"}, own=["own_capital"])
 
 
 def status_age_records(
@@ -47,13 +45,12 @@ def status_age_records(
     months = MonthRange.of(since, policy.last_closed_month)
     logged = monthly_log(Ledger(spark, source, policy), months)
     tracked = (
-        logged.where(f"own_status = {literal(status)}")
+        logged.rows.where(f"status = {literal(status)}")
         .select("loan_id")
         .distinct()
         .selectExpr("loan_id", f"{months.first} AS ym", "true AS tracked")
     )
-    running = {**_CARRIED, "tracked": "max(tracked)"}
-    panel = monthly_panel(stack(logged, tracked), months, running, own=["own_capital"], opened="tracked")
+    panel = monthly_panel(months, logged, Changes(tracked, held("tracked")), opened="tracked")
     in_status = f"status = {literal(status)}"
     return present(
         panel,
@@ -74,9 +71,9 @@ def status_age_pack(
     """Publish cases and capital by month and age bucket, one report for NPL and one for CPR."""
     months = policy.status_months
     aged = (
-        monthly_panel(monthly_log(Ledger(spark, source, policy), months), months, _CARRIED)
+        monthly_panel(months, monthly_log(Ledger(spark, source, policy), months))
         .where(one_of("status", WATCHED_STATUSES))
-        .selectExpr("loan_id", "status", "ym", "capital", f"{_AGE_DAYS} AS days", f"{status_age_bucket('days')} AS bucket")
+        .selectExpr("*", f"{_AGE_DAYS} AS days", f"{status_age_bucket('days')} AS bucket")
     )
     report = materialize(
         pad(aged, status=WATCHED_STATUSES, ym=months.all, bucket=STATUS_AGE_BUCKETS)

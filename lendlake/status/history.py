@@ -8,7 +8,7 @@ from lendlake.book.month_end import LOG_ORDER, logged_changes
 from lendlake.functions.columns import first_known, named, present, stack
 from lendlake.functions.months import MonthRange
 from lendlake.operators.ordered import previous, row_number, running_sum, scan, upcoming
-from lendlake.operators.panel import held, monthly_panel
+from lendlake.operators.panel import Changes, highest, monthly_panel
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.storage.keyed_table import KeyedTable
@@ -121,9 +121,8 @@ def loan_status_upsert(
         for first, beyond in zip(edges, edges[1:]):
             entries = ledger.status_entries.where(f"log_id BETWEEN {first} AND {beyond - 1}")
             merge_status_batch(table, f"{first}_to_{beyond - 1}_of_{rows}", entries)
-    return present(
-        table.read(), "loan_id", "log_id", "status", "capital", "date(recorded_at) AS changed_on", "first_seen", "ever_imp"
-    )
+    changed_on = "date(recorded_at) AS changed_on"
+    return present(table.read(), "loan_id", "log_id", "status", "capital", changed_on, "first_seen", "ever_imp")
 
 
 def status_book_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -139,8 +138,7 @@ def statuses_then_and_now(entries: DataFrame, months: MonthRange) -> DataFrame:
         .groupBy("loan_id", *named(ym=known_from))
         .agg(*named(known=f"max(({LOG_ORDER} AS place, status_in))"))
     )
-    changes = stack(as_known, logged_changes(entries, months))
-    return monthly_panel(changes, months, {"known": "max(known)", **held("logged")}).selectExpr(
+    return monthly_panel(months, Changes(as_known, highest("known")), logged_changes(entries, months)).selectExpr(
         "loan_id", "ym", "known.status_in AS status_closed", "logged AS status_now"
     )
 
@@ -162,9 +160,8 @@ def closed_month_restatement(
     months = policy.history_months
     statuses = statuses_then_and_now(Ledger(spark, source, policy).status_entries, months)
     book = status_book_table(spark, output_folder(spark, out_dir))
-    stored_through = max(
-        (int(batch.removeprefix("closed_")) for batch in book.applied_batches() if batch.startswith("closed_")), default=0
-    )
+    closings = (batch.removeprefix("closed_") for batch in book.applied_batches() if batch.startswith("closed_"))
+    stored_through = max(map(int, closings), default=0)
     if stored_through < months.last:
         closed = statuses.where(f"status_closed IS NOT NULL AND ym > {stored_through}")
         book.upsert(f"closed_{months.last}", closed.selectExpr("loan_id", "status_closed AS status", "ym"))

@@ -1,13 +1,18 @@
 WITH moves AS (
-    SELECT *, status_out || '>' || status_in AS move, status_out = 'IMP' AND status_in IS DISTINCT FROM 'IMP' AS recovers
+    SELECT *, status_out || '>' || status_in AS move,
+           status_out = 'IMP' AND status_in IS DISTINCT FROM 'IMP' AS recovers
     FROM monthly_moves
 ),
 monthly AS (
     SELECT ym,
-           count(*) FILTER (status_in = 'IMP') AS in_cases, sum(if(status_in = 'IMP', capital, 0))::DOUBLE AS in_capital,
-           count(*) FILTER (status_out = 'IMP') AS out_cases, sum(if(status_out = 'IMP', capital, 0))::DOUBLE AS out_capital,
-           count(*) FILTER (move = 'IMP>CPL') AS to_cpl_cases, sum(if(move = 'IMP>CPL', capital, 0))::DOUBLE AS to_cpl_capital,
-           count(*) FILTER (move = 'NPL>IMP') AS new_cases, sum(if(move = 'NPL>IMP', capital, 0))::DOUBLE AS new_capital,
+           count(*) FILTER (status_in = 'IMP') AS in_cases,
+           sum(if(status_in = 'IMP', capital, 0))::DOUBLE AS in_capital,
+           count(*) FILTER (status_out = 'IMP') AS out_cases,
+           sum(if(status_out = 'IMP', capital, 0))::DOUBLE AS out_capital,
+           count(*) FILTER (move = 'IMP>CPL') AS to_cpl_cases,
+           sum(if(move = 'IMP>CPL', capital, 0))::DOUBLE AS to_cpl_capital,
+           count(*) FILTER (move = 'NPL>IMP') AS new_cases,
+           sum(if(move = 'NPL>IMP', capital, 0))::DOUBLE AS new_capital,
            count(*) FILTER (recovers) AS recovered_cases, sum(if(recovers, capital, 0))::DOUBLE AS recovered_capital,
            exception_cases, exception_capital::DOUBLE AS exception_capital
     FROM moves JOIN reserve_exceptions USING (ym)

@@ -1,7 +1,9 @@
 WITH monthly AS (
     SELECT ym,
-           count(*) FILTER (status_in = 'LLR') AS in_cases, sum(if(status_in = 'LLR', capital, 0))::DOUBLE AS in_capital,
-           count(*) FILTER (status_out = 'LLR') AS out_cases, sum(if(status_out = 'LLR', capital, 0))::DOUBLE AS out_capital,
+           count(*) FILTER (status_in = 'LLR') AS in_cases,
+           sum(if(status_in = 'LLR', capital, 0))::DOUBLE AS in_capital,
+           count(*) FILTER (status_out = 'LLR') AS out_cases,
+           sum(if(status_out = 'LLR', capital, 0))::DOUBLE AS out_capital,
            exception_cases, exception_capital::DOUBLE AS exception_capital
     FROM monthly_moves JOIN reserve_exceptions USING (ym)
     GROUP BY ym, exception_cases, exception_capital

@@ -4,7 +4,8 @@ WITH numbered AS (
     FROM status_log WHERE status_in IS NOT NULL
 ),
 spells AS (
-    SELECT loan_id, status_in AS status, min(place) AS opens, min(fecha_completa)::DATE AS valid_from, count(*) AS changes,
+    SELECT loan_id, status_in AS status, min(place) AS opens, min(fecha_completa)::DATE AS valid_from,
+           count(*) AS changes,
            (first(capital ORDER BY place) FILTER (capital IS NOT NULL))::DOUBLE AS opening_capital
     FROM numbered GROUP BY loan_id, status_in, island
 )

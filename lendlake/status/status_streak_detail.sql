@@ -1,6 +1,7 @@
 SELECT loan_id, ym, status,
        least(period - coalesce((SELECT max(e.period) FROM book e
-                                WHERE e.loan_id = k.loan_id AND e.ym < k.ym AND e.status <> k.status), -1), 7) AS streak,
+                                WHERE e.loan_id = k.loan_id AND e.ym < k.ym AND e.status <> k.status), -1), 7)
+                                    AS streak,
        balance::DOUBLE AS balance
 FROM book k
 WHERE status IN ('NPL', 'CPR') AND ym >= 202101

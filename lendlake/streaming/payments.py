@@ -18,7 +18,9 @@ from lendlake.tape.installments import paid_late
 # Late payments this many days apart, or more, belong to different episodes.
 EPISODE_GAP_DAYS = 45
 
-_CASH_SCHEMA = f"pay_date DATE, product INT, cash_rows BIGINT, payments {MONEY}, reversals {MONEY}, cancellations {MONEY}"
+_CASH_SCHEMA = f"""
+    pay_date DATE, product INT, cash_rows BIGINT, payments {MONEY}, reversals {MONEY}, cancellations {MONEY}
+"""
 _QUARANTINE_SCHEMA = """
     installment_id BIGINT, loan_id BIGINT, due_on DATE, effective_on DATE,
     amount_paid DECIMAL(12, 2), payoff DECIMAL(12, 2), reason STRING
@@ -46,7 +48,8 @@ def track_daily_cash(installment_stream: DataFrame, ledger: Ledger, root: str, e
     def apply(arrived: DataFrame, batch: int) -> None:
         cash = arrived.join(products, "loan_id", "left").selectExpr(
             "*",
-            "CASE WHEN effective_on IS NULL THEN 'no_effective_date' WHEN product IS NULL THEN 'unknown_loan' END AS reason",
+            """CASE WHEN effective_on IS NULL THEN 'no_effective_date'
+                    WHEN product IS NULL THEN 'unknown_loan' END AS reason""",
         )
         added = cash.where("reason IS NULL").groupBy(*named(pay_date="effective_on"), "product").agg(*named(**sums))
         changed = (
@@ -71,11 +74,15 @@ def merge_episodes(stretches: DataFrame) -> DataFrame:
     """
     by_start = "PARTITION BY loan_id ORDER BY first_paid, last_paid"
     reached = f"max(last_paid) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opens = f"IF(datediff(first_paid, {reached}) < {EPISODE_GAP_DAYS}, NULL, first_paid)"
+    totals = named(
+        last_paid="max(last_paid)", payments="sum(payments)", amount="sum(amount)", worst_days="max(worst_days)"
+    )
     return (
-        stretches.selectExpr("*", f"IF(datediff(first_paid, {reached}) < {EPISODE_GAP_DAYS}, NULL, first_paid) AS opens")
+        stretches.selectExpr("*", f"{opens} AS opens")
         .selectExpr("* EXCEPT (first_paid)", f"max(opens) OVER ({by_start}) AS first_paid")
         .groupBy("loan_id", "first_paid")
-        .agg(*named(last_paid="max(last_paid)", payments="sum(payments)", amount="sum(amount)", worst_days="max(worst_days)"))
+        .agg(*totals)
         .groupBy("loan_id")
         .agg(*named(episodes="sort_array(collect_list((first_paid, last_paid, payments, amount, worst_days)))"))
     )

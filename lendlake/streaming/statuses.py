@@ -38,7 +38,9 @@ def track_status_flows(log_stream: DataFrame, ledger: Ledger, root: str, every:
     table = KeyedTable(ledger.spark, f"{folder}/totals", _FLOWS_SCHEMA, ["ym", "status"])
     totals = (
         decode_statuses(rename_log(log_stream).dropDuplicates(["log_id"]), ledger.status_codes)
-        .selectExpr(f"{ym('recorded_at')} AS ym", "capital", "stack(2, true, status_in, false, status_out) AS (enters, status)")
+        .selectExpr(
+            f"{ym('recorded_at')} AS ym", "capital", "stack(2, true, status_in, false, status_out) AS (enters, status)"
+        )
         .where("status IS NOT NULL")
         .groupBy("ym", "status")
         .agg(

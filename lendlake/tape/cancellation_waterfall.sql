@@ -2,7 +2,8 @@ WITH debts AS (
     SELECT b.id,
            greatest(coalesce(b.importe, 0) - if(b.id > 3318, coalesce(b.comisionapertura, 0), 0)
                     - coalesce(sum(direction * cuotacapital), 0), 0) AS principal_owed,
-           if(b.id > 3318, greatest(coalesce(b.comisionapertura, 0) - coalesce(sum(direction * gastoapertura), 0), 0), 0)
+           if(b.id > 3318, greatest(coalesce(b.comisionapertura, 0) - coalesce(sum(direction * gastoapertura), 0), 0),
+               0)
                AS fee_owed
     FROM booked b LEFT JOIN payments p ON p.loan_id = b.id AND p.segment = -1
     WHERE b.id NOT IN (SELECT loan_id FROM extended_loans)

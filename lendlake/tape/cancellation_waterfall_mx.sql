@@ -18,7 +18,8 @@ accrued AS (
     SELECT idcontratos, fechapagoefectiva,
            sum(CASE WHEN fechapagoefectiva >= fecha THEN 100 * cuotaservicios
                     WHEN fechapagoefectiva <= starts_on THEN 0
-                    ELSE round_even((100 * cuotaservicios)::BIGINT * (fechapagoefectiva - starts_on) / (fecha - starts_on), 0)
+                    ELSE round_even((100 * cuotaservicios)::BIGINT * (fechapagoefectiva - starts_on)
+                        / (fecha - starts_on), 0)
                END)::BIGINT AS services
     FROM closed GROUP BY 1, 2
 ),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
-from lendlake.book.portfolio import PROFILE_COLUMNS, build_portfolio, reported_book, tape_and_profiles
+from lendlake.book.portfolio import PROFILE_COLUMNS, owned_book, reported_book, ruled_book, tape_and_profiles
 from lendlake.collateral.allocation import sales_net_of_vat
 from lendlake.functions.columns import exprs, named, present, stack
 from lendlake.functions.money import as_money, or_zero, to_cents, total
@@ -29,7 +29,7 @@ from lendlake.tape.payoffs import (
     split_mexican_payoffs,
     split_spanish_payoffs,
 )
-from lendlake.tape.rows import IS_INSTALLMENT
+from lendlake.tape.rows import IS_INSTALLMENT, live_tape
 
 COMPONENTS = ("principal", "origination_fee", "fee_vat", "interest", "interest_vat", "service_fee", "service_vat")
 _ORDINARY = ("payment", *COMPONENTS, "insurance", "late_fee", "late_fee_vat", "other_fees")
@@ -94,15 +94,10 @@ def allocate_cash(ledger: Ledger, tape: DataFrame) -> DataFrame:
     )
 
 
-def month_end_figures(portfolio: DataFrame, policy: Policy) -> DataFrame:
-    """The part of the portfolio that the collections tape shows, as one filler row per loan and month."""
-    return reported_book(portfolio, policy).selectExpr(
-        "loan_id",
-        "ym",
-        "'filler' AS kind",
-        "segment",
-        "(ym, period, status, balance, occurrence, month_end_owner AS owner) AS figures",
-    )
+def month_end_figures(book: DataFrame, policy: Policy) -> DataFrame:
+    """What the collections tape shows of the owned book or the portfolio, as one filler row per loan and month."""
+    figures = "(ym, period, status, balance, occurrence, month_end_owner AS owner)"
+    return reported_book(book, policy).selectExpr("loan_id", "ym", "'filler' AS kind", f"{figures} AS figures")
 
 
 def build_collections(allocated: DataFrame, month_ends: DataFrame, profiles: DataFrame, policy: Policy) -> DataFrame:
@@ -118,6 +113,7 @@ def build_collections(allocated: DataFrame, month_ends: DataFrame, profiles: Dat
         {
             "line": row_number(),
             "book": latest("figures"),
+            "live_segment": latest("segment"),
             "ym_after": upcoming("ym"),
             "principal_so_far": running_sum("actual_principal"),
             "fee_so_far": running_sum("actual_origination_fee"),
@@ -134,7 +130,7 @@ def build_collections(allocated: DataFrame, month_ends: DataFrame, profiles: Dat
             "loan_id",
             "line",
             *PROFILE_COLUMNS,
-            f"nullif(segment, {codes.ORIGINAL_SEGMENT}) AS agreement_id",
+            f"nullif(live_segment, {codes.ORIGINAL_SEGMENT}) AS agreement_id",
             *(name for name in allocated.columns if name not in ("loan_id", "segment")),
             *(f"{as_money(amount)} AS {name}" for name, amount in recovery.items()),
             "IF(ym = book.ym, book.period, NULL) AS period",
@@ -144,7 +140,7 @@ def build_collections(allocated: DataFrame, month_ends: DataFrame, profiles: Dat
     )
 
 
-def monthly_actuals(allocated: DataFrame, month_ends: DataFrame, ledger: Ledger) -> DataFrame:
+def monthly_actuals(allocated: DataFrame, book: DataFrame, ledger: Ledger) -> DataFrame:
     """The allocated tape per loan and month: cash by the month it took effect, with extensions kept apart."""
     sums = {
         **{name: total(f"actual_{name}", "NOT is_extension") for name in ACTUALS},
@@ -158,7 +154,8 @@ def monthly_actuals(allocated: DataFrame, month_ends: DataFrame, ledger: Ledger)
     )
     loans = ledger.booked_loans.join(ledger.customers, "customer_id", "left")
     return (
-        month_ends.select("loan_id", "ym", "figures.period", "figures.status", "figures.balance")
+        reported_book(book, ledger.policy)
+        .select("loan_id", "ym", "period", "status", "balance")
         .join(loans.select("loan_id", "amount", "opening_fee", "plate", "tax_id"), "loan_id")
         .join(cash, ["loan_id", "ym"], "left")
         .withColumns(exprs(**{name: or_zero(name) for name in sums}))
@@ -176,21 +173,22 @@ def collections_tape(
     ledger = Ledger(spark, source, policy)
     destination = destination or Destination("parquet", output_folder(spark, out_dir))
     tape, profiles = tape_and_profiles(ledger)
-    collections = build_collections(*_allocated_and_month_ends(ledger, tape, profiles), profiles, policy)
+    collections = build_collections(*_allocated_and_month_ends(ledger, tape), profiles, policy)
     return present(destination.write(collections, "collections_tape", policy))
 
 
 def allocated_monthly_actuals(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Cash per loan and month after every allocation rule, with payoffs and extensions split into their parts."""
     ledger = Ledger(spark, source, policy)
-    return present(monthly_actuals(*_allocated_and_month_ends(ledger, *tape_and_profiles(ledger)), ledger))
+    tape = materialize(live_tape(ledger), "tape")
+    return present(monthly_actuals(allocate_cash(ledger, tape), ruled_book(ledger, tape), ledger))
 
 
-def _allocated_and_month_ends(ledger: Ledger, tape: DataFrame, profiles: DataFrame) -> list[DataFrame]:
+def _allocated_and_month_ends(ledger: Ledger, tape: DataFrame) -> list[DataFrame]:
     return concurrently(
         ledger.spark,
         lambda: materialize(allocate_cash(ledger, tape), "allocated"),
-        lambda: materialize(month_end_figures(build_portfolio(ledger, tape, profiles), ledger.policy), "month-ends"),
+        lambda: materialize(month_end_figures(owned_book(ledger, tape), ledger.policy), "month-ends"),
     )
 
 

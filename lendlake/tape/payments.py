@@ -56,7 +56,8 @@ def bucket_payments(facts: DataFrame, **extra: str) -> DataFrame:
 def rebalance_shortfalls(days: DataFrame, components: str, policy: Policy) -> DataFrame:
     """Where ``components`` exceed a positive payment, take the ``shortfall`` out of the service fee and its VAT."""
     gap = f"{components} - amount_paid"
-    return days.selectExpr("*", f"IF(amount_paid > 0 AND {gap} > {policy.tolerance}, {gap}, 0) AS shortfall").withColumns(
+    shortfall = f"IF(amount_paid > 0 AND {gap} > {policy.tolerance}, {gap}, 0)"
+    return days.selectExpr("*", f"{shortfall} AS shortfall").withColumns(
         exprs(
             service_fee=f"service_fee - {net_of_vat('shortfall', policy.vat_rate)}",
             service_vat=f"service_vat - {vat_within('shortfall', policy.vat_rate)}",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
-from lendlake.functions.columns import exprs, literal, named, present, stack
+from lendlake.functions.columns import exprs, named, present, stack
 from lendlake.functions.money import as_money
 from lendlake.functions.months import month_number, numbered_month, ym
 from lendlake.operators.joins import attach
@@ -23,7 +23,7 @@ from lendlake.operators.ordered import (
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.tape.installments import with_facts
-from lendlake.tape.segments import keep_live
+from lendlake.tape.segments import mark_live
 
 IS_INSTALLMENT = "kind IN ('original', 'agreement')"
 
@@ -93,13 +93,12 @@ def live_tape(ledger: Ledger) -> DataFrame:
     It covers the loans paid out by the cut-off and keeps each schedule only while it was live.
     Agreements often leave their closing balance blank, so a paid row without one means 0.
     """
-    policy = ledger.policy
     closes_agreement = f"segment != {codes.ORIGINAL_SEGMENT} AND paid_on IS NOT NULL"
-    live = with_facts(keep_live(ledger.installments, ledger), policy).withColumns(
+    live = with_facts(mark_live(ledger.installments, ledger).where("is_live"), ledger.policy).withColumns(
         exprs(balance=f"IF({closes_agreement}, coalesce(balance, 0), balance)")
     )
-    loans = ledger.booked_loans.where(f"paid_out_on <= {literal(policy.cutoff)}")
-    return assemble_tape(ledger, loans, live).withColumns(exprs(ym=BOOK_MONTH, payoff="coalesce(payoff, 0)"))
+    tape = assemble_tape(ledger, ledger.loans_at_cutoff, live)
+    return tape.withColumns(exprs(ym=BOOK_MONTH, payoff="coalesce(payoff, 0)")).drop("is_live", "last_due")
 
 
 def loan_tape_rows(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:

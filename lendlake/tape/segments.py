@@ -23,8 +23,8 @@ def scan_schedules(schedules: DataFrame, ledger: Ledger, **measures: Measure) ->
     return scan(schedules, ["loan_id"], ["segment"], measures, spread_like=ledger.agreements)
 
 
-def keep_live(rows: DataFrame, ledger: Ledger) -> DataFrame:
-    """Those instalment ``rows`` that fall in the stretch in which their schedule was live.
+def mark_live(rows: DataFrame, ledger: Ledger) -> DataFrame:
+    """Add ``is_live``: whether each of the instalment ``rows`` falls in the stretch in which its schedule was live.
 
     A schedule normally runs until the next one's first instalment. One that was paid beyond that
     point overruns, and runs until its last payment instead. The final schedule starts after the
@@ -46,7 +46,7 @@ def keep_live(rows: DataFrame, ledger: Ledger) -> DataFrame:
     ).where("live_after IS NOT NULL OR live_until IS NOT NULL")
     return (
         rows.join(stretches, ["loan_id", "segment"], "left")
-        .where(f"coalesce({_PLACE} > live_after, true) AND coalesce({_PLACE} <= live_until, true)")
+        .selectExpr("*", f"coalesce({_PLACE} > live_after, true) AND coalesce({_PLACE} <= live_until, true) AS is_live")
         .drop("live_after", "live_until")
     )
 
@@ -56,7 +56,7 @@ def live_segment_slicing(spark: SparkSession, source: Source, policy: Policy = D
     ledger = Ledger(spark, source, policy)
     rows = ledger.installments.select("loan_id", *_BY_DUE_DATE)
     numbered = scan(rows, ["loan_id"], _BY_DUE_DATE, {"row_no": row_number()})
-    live = ledger.booked(keep_live(numbered, ledger))
+    live = ledger.booked(mark_live(numbered, ledger).where("is_live"))
     return live.selectExpr("loan_id", "int(row_no) AS row_no", "segment", "installment_id")
 
 

@@ -39,7 +39,8 @@ def awkward_book(seed: int) -> dict[str, list[dict]]:
     def day() -> date:
         if dice.random() < 0.2:
             return date.fromisoformat(pick(*_BOUNDARIES))
-        return date(*pick(*((2024, month) for month in range(3, 13)), (2025, 1), (2025, 3), (2025, 5)), pick(1, 1, 15, 28))
+        year, month = pick(*((2024, month) for month in range(3, 13)), (2025, 1), (2025, 3), (2025, 5))
+        return date(year, month, pick(1, 1, 15, 28))
 
     def instant() -> datetime:
         return datetime.combine(day(), pick(time(0), time(12), time(23, 59, 59)))
@@ -110,7 +111,13 @@ def awkward_book(seed: int) -> dict[str, list[dict]]:
     originals += [{**row, "id": 1000 + row["id"]} for row in dice.sample(originals, 25)]
 
     agreements = [
-        {"id": n, "idcontratos": any_loan(), "estado": pick(1, 1, 3, 2), "fechaalta": maybe(day()), "importe": maybe(900)}
+        {
+            "id": n,
+            "idcontratos": any_loan(),
+            "estado": pick(1, 1, 3, 2),
+            "fechaalta": maybe(day()),
+            "importe": maybe(900),
+        }
         for n in range(1, 50)
     ]
     codes = (*STATUS_CODES, "NPL", "NPL", "NPL", "PL", "PL", "PL", "PL", "IMP", "npl", "", None)
@@ -133,7 +140,8 @@ def awkward_book(seed: int) -> dict[str, list[dict]]:
     # Each loan of the first customer is an extension of the one before.
     chain = [row for row in loans if row["idclientes"] == 1 and row["fechabanco"]]
     for n, (older, newer) in enumerate(zip(chain, chain[1:]), start=2000):
-        originals.append({**schedule_row(n, older["id"]), "pagocancelacion": 500, "fechapagoefectiva": newer["fechabanco"]})
+        payoff = {"pagocancelacion": 500, "fechapagoefectiva": newer["fechabanco"]}
+        originals.append(schedule_row(n, older["id"]) | payoff)
         log.append({"id": n, "id_contrato": older["id"], "fecha_completa": instant(), "nuevo_estadov2": "C33"})
 
     hand_overs = [
@@ -168,7 +176,9 @@ def awkward_book(seed: int) -> dict[str, list[dict]]:
             "archivo": pick("APL-x.csv", "a npl y cpr", "NPL_old cs", "écs", "docs", "CPL", "(LLR)", "cps2 CPR", "Cps"),
             "periodo": maybe(pick(*["202504", "202505.0", "202506", "202507"] * 3, "202503", "202513", "202504\n", "")),
             "numero": maybe(pick(*LOAN_IDS, 2**21, 2**40) * pick(1, 1, -1)),
-            "entra": maybe(pick(*["2025-04-30", "2024-02-29 10:00"] * 3, "2025-05-01", "2025-02-30", "2025-4-1", "s/f")),
+            "entra": maybe(
+                pick(*["2025-04-30", "2024-02-29 10:00"] * 3, "2025-05-01", "2025-02-30", "2025-4-1", "s/f")
+            ),
         }
         for _ in range(400)
     ]

@@ -49,8 +49,9 @@ class Loan:
         self.contract, self.id = contract, contract["id"]
         self.amount, self.fee = money(contract, "importe"), money(contract, "comisionapertura")
         agreements = {a["id"] for a in tables["contratos_acuerdos"] if a["idcontratos"] == self.id and a["estado"] != 2}
-        self.installments = [{**row, "segment": -1} for row in tables["cuotas"] if row["idcontratos"] == self.id] + [
-            {**row, "segment": row["idcontratos"]} for row in tables["cuotas_acuerdos"] if row["idcontratos"] in agreements
+        self.installments = [
+            *({**row, "segment": -1} for row in tables["cuotas"] if row["idcontratos"] == self.id),
+            *({**r, "segment": r["idcontratos"]} for r in tables["cuotas_acuerdos"] if r["idcontratos"] in agreements),
         ]
         self.sales = [row for row in tables["coches_vendidos"] if row["idcontratos"] == self.id]
         self.sale_costs = tables["coches_vendidos_costes"]
@@ -136,10 +137,11 @@ class Loan:
             self._split_day([row for row in payments if row["fechapagoefectiva"] == day])
             for day in {row["fechapagoefectiva"] for row in payments} - {None}
         ]
-        parts += [(row["row_seq"], self._split_payoff(row, payments)) for row in scheduled if money(row, "pagocancelacion") > 0]
+        payoffs = (row for row in scheduled if money(row, "pagocancelacion") > 0)
+        parts += [(row["row_seq"], self._split_payoff(row, payments)) for row in payoffs]
         for sale in (row for row in self.tape if row["kind"] == "sale" and row["fecha"]):
-            costs = (cost for cost in self.sale_costs if cost["idcoches_vendidos"] == sale["id"] and cost["idtipo"] == 10)
-            principal = sale["importepago"] - sum(money(cost, "importe") for cost in costs)
+            costs = (cost for cost in self.sale_costs if cost["idcoches_vendidos"] == sale["id"])
+            principal = sale["importepago"] - sum(money(cost, "importe") for cost in costs if cost["idtipo"] == 10)
             split = {"payment": sale["importepago"], "principal": principal, "car_sale": money(sale, "importe")}
             parts.append((sale["row_seq"], split))
         for row_seq, split in parts:
@@ -202,7 +204,8 @@ class Loan:
             rows.append({**row, "kind": "original" if row["segment"] == -1 else "agreement"})
         for sale in sorted(self.sales, key=lambda row: (row["fechapagoefectivo"] or date.max, row["id"])):
             cashed, kept = sale["fechapagoefectivo"], money(sale, "importe") - money(sale, "devolucion_exceso_venta")
-            rows.append({**sale, "kind": "sale", "estado": "0", "fecha": cashed, "fechapagoefectiva": cashed, "importepago": kept})
+            dates = {"fecha": cashed, "fechapagoefectiva": cashed}
+            rows.append({**sale, **dates, "kind": "sale", "estado": "0", "importepago": kept})
 
         balance, last_due = self.amount, max(row["fecha"] or date.min for row in rows)
         for row_seq, row in enumerate(rows):
@@ -240,7 +243,8 @@ class Loan:
 
     def _next_due(self, ym: int) -> date | None:
         rows = [row for row in self.tape if row["kind"] in ("original", "agreement")]
-        if paid := [(row["fecha"], row["segment"]) for row in rows if month(row["fechapagoefectiva"] or date.max) <= ym]:
+        paid = [(row["fecha"], row["segment"]) for row in rows if month(row["fechapagoefectiva"] or date.max) <= ym]
+        if paid:
             rows = [row for row in rows if row["segment"] == max(paid)[1] and row["fecha"] > max(paid)[0]]
         return min((row["fecha"] for row in rows), default=None)
 
@@ -289,7 +293,8 @@ class Loan:
         fee = min(left - principal, max(fee_owed, ZERO))
         bears_vat = self.id >= 12801 and (row["fechapagoefectiva"] or date.max) >= date(2024, 10, 1)
         vat = min(left - principal - fee, round(fee * VAT, 2)) * bears_vat
-        return {"principal": principal, "origination_fee": fee, "fee_vat": vat, "interest": left - principal - fee - vat}
+        interest = left - principal - fee - vat
+        return {"principal": principal, "origination_fee": fee, "fee_vat": vat, "interest": interest}
 
     def _owner_on(self, day: date | None) -> str | None:
         windows = pairwise([*self.hand_overs, (RUN_DATE, None)])

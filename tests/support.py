@@ -128,7 +128,7 @@ def run_sql(source: str, sql: str) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by rounding, far below a cent."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     ours, theirs = (sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected))
     differing = [(a, b) for a, b in zip(ours, theirs) if a != b and not all(map(_same_value, a, b))]
     assert not differing, f"{len(differing)} of {len(ours)} and {len(theirs)} rows differ, first {differing[:2]}"

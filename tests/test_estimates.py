@@ -81,7 +81,8 @@ def test_car_prices_are_the_least_squares_fit(spark, awkward, tmp_path):
            FROM booked WHERE coche_tasacion > 0 ORDER BY id""",
     )
     expected = [(*car.values(), math.exp(fit @ [1, math.log(car["appraisal"]), car["years"]])) for car in cars]
-    np.testing.assert_allclose(rows_of(car_sale_price_model(spark, awkward, out_dir=str(tmp_path))), expected, rtol=1e-9)
+    valued = car_sale_price_model(spark, awkward, out_dir=str(tmp_path))
+    np.testing.assert_allclose(rows_of(valued), expected, rtol=1e-9)
     saved = spark.read.parquet(str(tmp_path / "car_price_coefficients"))
     np.testing.assert_allclose(rows_of(saved, "intercept", "log_appraisal", "per_year"), [fit], rtol=1e-9)
 
@@ -89,7 +90,10 @@ def test_car_prices_are_the_least_squares_fit(spark, awkward, tmp_path):
 @pytest.mark.parametrize("appraisals", [[], [3000, 7000], [7000.7] * 5], ids=["no sales", "two sales", "one appraisal"])
 def test_cars_have_no_price_when_the_fit_is_not_unique(spark, tmp_path, appraisals):
     loans = [loan(n, coche_tasacion=value) for n, value in enumerate([*appraisals, 5000])]
-    sales = [{"id": n, "idcontratos": n, "importe": 900 + n, "fechaalta": f"2025-0{n + 1}-01"} for n in range(len(appraisals))]
+    sales = [
+        {"id": n, "idcontratos": n, "importe": 900 + n, "fechaalta": date(2025, n + 1, 1)}
+        for n in range(len(appraisals))
+    ]
     valued = car_sale_price_model(spark, write_source(tmp_path, contratos=loans, coches_vendidos=sales))
     assert rows_of(valued, "expected_price") == [(None,)] * len(loans)
 
@@ -157,3 +161,9 @@ def test_default_model_learns_from_training_loans_only_and_scores_odd_ones(spark
 def test_default_model_copes_with_a_book_without_defaults(spark, tmp_path):
     source = write_source(tmp_path, contratos=[loan(1, "2020-01-01"), loan(2, "2023-01-01"), loan(3)])
     assert rows_of(default_risk_model(spark, source), "probability") == [(0,)] * 3
+
+
+def test_default_model_warns_when_it_has_nothing_to_learn_from(spark, tmp_path):
+    with pytest.warns(UserWarning, match="old enough"):
+        scored = default_risk_model(spark, write_source(tmp_path, contratos=[loan(1)]))
+    assert rows_of(scored) == [(1, "score", None, 0.5)]

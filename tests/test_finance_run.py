@@ -16,7 +16,7 @@ def test_a_failed_run_resumes_where_it_stopped(spark, awkward, tmp_path, monkeyp
     destination = Destination("table", str(tmp_path), "resumed_tape", mode="append")
 
     def run():
-        return finance.finance_run(spark, awkward, out_dir=str(tmp_path), reports=finance.REPORTS, destination=destination)
+        return finance.finance_run(spark, awkward, DEFAULT_POLICY, str(tmp_path), finance.REPORTS, destination)
 
     with monkeypatch.context() as broken:
         broken.setattr(finance, "publish_aging", lambda *arguments: 1 / 0)

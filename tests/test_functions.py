@@ -54,14 +54,15 @@ def test_a_zero_divisor_gives_zero(spark):
 def test_net_and_vat_add_up_to_every_amount(spark):
     rate = Decimal("0.21")
     amounts = spark.range(-3000, 3000).selectExpr("CAST(id / 100 AS DECIMAL(12, 2)) AS gross")
-    vat = money.vat_within("gross", rate)
-    assert amounts.where(f"{vat} != bround(gross * 0.21 / 1.21, 2) OR {vat} + {money.net_of_vat('gross', rate)} != gross").isEmpty()
+    net, vat = money.net_of_vat("gross", rate), money.vat_within("gross", rate)
+    assert amounts.where(f"{vat} != bround(gross * 0.21 / 1.21, 2) OR {net} + {vat} != gross").isEmpty()
 
 
 def test_bucket_boundaries(spark):
     late = evaluate(spark, *map(buckets.delinquency_bucket, ["NULL", "-9", "5", "6", "30", "31", "180", "181"]))
     assert late == ["Current", "Current", "Current", "1-30d", "1-30d", "31-60d", "151-180d", ">180d"]
-    assert evaluate(spark, *map(buckets.status_age_bucket, ["NULL", "29", "30", "180"])) == [None, "0-29", "30-59", "180+"]
+    aged = evaluate(spark, *map(buckets.status_age_bucket, ["NULL", "29", "30", "180"]))
+    assert aged == [None, "0-29", "30-59", "180+"]
 
 
 def test_literals_survive_quotes_and_empty_lists(spark):

@@ -13,7 +13,7 @@ from lendlake.functions.months import MonthRange
 from lendlake.operators import ordered
 from lendlake.operators.graph import connected_components, follow_to_root
 from lendlake.operators.joins import attach
-from lendlake.operators.panel import held, matrix, monthly_panel, pad
+from lendlake.operators.panel import Changes, held, matrix, monthly_panel, pad
 from lendlake.operators.waterfall import waterfall
 from tests.support import SMALL_CLUSTER, rows_of
 
@@ -27,10 +27,9 @@ def largest_task_share(frame: DataFrame, computed: str) -> float:
 @pytest.mark.parametrize("slice_rows", [1, 7, 10**6])
 def test_scan_equals_a_loop_however_keys_are_sliced(spark, settings, slice_rows):
     settings({ordered.SLICE_ROWS_SETTING: str(slice_rows)})
-    dice = random.Random(1)
+    pick = random.Random(1).choice
     rows = [
-        (dice.choice([None, 1, 1, dice.randrange(30)]), dice.choice([None, 1, 2, 3]), n, dice.choice([None] * 6 + [n, -n]))
-        for n in range(400)
+        (pick([None, 1, 1, pick(range(30))]), pick([None, 1, 2, 3]), n, pick([None] * 6 + [n, -n])) for n in range(400)
     ]
     result = ordered.scan(
         spark.createDataFrame(rows, "key INT, day INT, id INT, value INT"),
@@ -73,7 +72,8 @@ def test_scan_spreads_a_large_key_whose_rows_share_one_day(spark, settings):
 def test_scan_stays_exact_when_the_cuts_run_out(spark, settings, monkeypatch):
     settings({ordered.SLICE_ROWS_SETTING: "8"})
     monkeypatch.setattr(ordered, "MAX_CUTS", 3)
-    numbered = ordered.scan(spark.range(2000).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], {"n": ordered.row_number()})
+    rows = spark.range(2000).selectExpr("id % 2 AS key", "id")
+    numbered = ordered.scan(rows, ["key"], ["id"], {"n": ordered.row_number()})
     assert rows_of(numbered, "id", "n") == [(n, n // 2 + 1) for n in range(2000)]
 
 
@@ -97,7 +97,7 @@ def test_monthly_panel_carries_values_across_gaps_and_year_ends(spark):
         [(1, 202301, "a", 1), (1, 202412, None, 2), (1, 202412, "b", None), (2, 202501, "c", 3), (3, 202503, "d", 4)],
         "loan_id INT, ym INT, status STRING, paid INT",
     )
-    panel = monthly_panel(changes, MonthRange.of(202411, 202502), held("status"), own=["paid"])
+    panel = monthly_panel(MonthRange.of(202411, 202502), Changes(changes, held("status"), own=["paid"]))
     assert rows_of(panel) == [
         (1, 202411, "a", None),
         (1, 202412, "b", 2),
@@ -110,7 +110,8 @@ def test_monthly_panel_carries_values_across_gaps_and_year_ends(spark):
 
 def test_pad_gives_every_combination_a_group(spark):
     padded = pad(spark.createDataFrame([(1, "a", 5)], "ym INT, status STRING, n INT"), ym=[1, 2], status=["a", "it's"])
-    assert rows_of(padded.groupBy("ym", "status").sum("n")) == [(1, "a", 5), (1, "it's", None), (2, "a", None), (2, "it's", None)]
+    sums = padded.groupBy("ym", "status").sum("n")
+    assert rows_of(sums) == [(1, "a", 5), (1, "it's", None), (2, "a", None), (2, "it's", None)]
 
 
 def test_matrix_keeps_the_given_columns_in_order(spark):

@@ -79,7 +79,8 @@ def test_vintage_standing_matrices(spark, source, tmp_path):
     vintage_pi_report(spark, source, POLICY, str(tmp_path))
     (money,) = csv_rows(tmp_path / "vintage_pi_report" / RUN / "vintage_p_i_money")
     (loans,) = csv_rows(tmp_path / "vintage_pi_report" / RUN / "vintage_p_i_loans")
-    assert [money[label] for label in ("Granted", "Recovery", "Current", "31-60d")] == ["1500.00", "100.00", "500.00", "900.00"]
+    expected = {"Granted": "1500.00", "Recovery": "100.00", "Current": "500.00", "31-60d": "900.00"}
+    assert expected.items() <= money.items()
     assert (loans["Granted"], loans["31-60d"]) == ("2", "1") and "Recovery" not in loans
 
 
@@ -137,7 +138,7 @@ def test_status_pack_reuses_the_stored_book(spark, source, tmp_path):
     assert manifest["complete"] and list(reports) == ["TOTAL ACCUMULATED BY STATUS", "NPL", "CPR", "IMP", "CS", "LLR"]
     assert {report[2]["total_capital"] for title, report in reports.items() if title != "CS"} == {"1400.00"}
     january = reports["NPL"][2]
-    assert (january["quarter"], january["in_capital_share"], january["new_npl_cases_share"]) == ("Q1", "0.6429", "0.5000")
+    assert {"quarter": "Q1", "in_capital_share": "0.6429", "new_npl_cases_share": "0.5000"}.items() <= january.items()
 
 
 def test_payments_go_to_a_named_table_and_dated_files(spark, source, tmp_path):
@@ -201,7 +202,8 @@ def test_restatement_touches_only_the_months_that_changed(spark, source, tmp_pat
 def test_command_line(spark, source, tmp_path, capsys):
     arguments = ["loan_attributes", "--source", source, "--out", str(tmp_path), "--run-date", "2025-03-04"]
     main([*arguments, "--geography", "MX", "--to", "csv", "--decimals", "3"])
-    assert [line["initial_ltv"] for line in csv_rows(tmp_path / "results/loan_attributes/2025-03-04_MX")] == ["0.750"] * 2
+    lines = csv_rows(tmp_path / "results" / "loan_attributes" / "2025-03-04_MX")
+    assert [line["initial_ltv"] for line in lines] == ["0.750"] * 2
     with pytest.raises(SystemExit):
         main([*arguments, "--cutoff", "2026-01-01"])
     assert "must be in that order" in capsys.readouterr().err

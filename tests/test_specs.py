@@ -9,7 +9,8 @@ from lendlake.operators.ordered import SLICE_ROWS_SETTING
 from lendlake.specs import spec_path
 from tests.support import assert_meets_spec, sample_tables
 
-specified = pytest.mark.parametrize("job", [job for job in JOBS if spec_path(job).exists()], ids=lambda job: job.__name__)
+SPECIFIED = [job for job in JOBS if spec_path(job).exists()]
+specified = pytest.mark.parametrize("job", SPECIFIED, ids=lambda job: job.__name__)
 
 
 @specified

@@ -50,7 +50,8 @@ def test_a_bad_destination_is_rejected_before_writing(mistake):
 
 def test_text_survives_a_csv_round_trip(spark, tmp_path):
     texts = [(1, ' a,"b"\nc '), (2, ""), (3, None), (4, "ñ\\")]
-    stored = Destination("csv", str(tmp_path)).write(spark.createDataFrame(texts, "id INT, text STRING"), "t", DEFAULT_POLICY)
+    rows = spark.createDataFrame(texts, "id INT, text STRING")
+    stored = Destination("csv", str(tmp_path)).write(rows, "texts", DEFAULT_POLICY)
     assert rows_of(stored) == texts
 
 
@@ -104,7 +105,8 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///a/"}, sparkContext=context)) == "hdfs:///a"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///a/"}, sparkContext=context)
+    assert shared_root(configured) == "hdfs:///a"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 

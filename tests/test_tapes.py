@@ -10,6 +10,7 @@ import pytest
 from lendlake.book.portfolio import portfolio_build, reversal_balance_correction
 from lendlake.operators.ordered import SLICE_ROWS_SETTING
 from lendlake.policy import MEXICAN_POLICY
+from lendlake.quality.audits import tape_cash_tie_out
 from lendlake.tape.collections import allocated_monthly_actuals, collections_tape
 from lendlake.tape.payoffs import cancellation_waterfall
 from lendlake.tape.rows import loan_tape_rows
@@ -96,6 +97,26 @@ def test_monthly_actuals_keep_extensions_apart(spark, awkward):
     assert_same_rows(actual, expected, ["loan_id", "ym", "period", "status", "balance", *amounts])
 
 
+def test_the_tie_out_accounts_for_all_cash_missing_from_the_tape(spark, awkward):
+    months = defaultdict(Counter)
+    for one in loan_by_loan.booked_loans(awkward):
+        live = {(row["segment"], row["id"]) for row in one.tape if row["kind"] in ("original", "agreement")}
+        for row in one.installments:
+            paid, payoff = (loan_by_loan.money(row, column) for column in ("importepago", "pagocancelacion"))
+            if not (row["fechapagoefectiva"] and (paid or payoff)):
+                continue
+            totals = months[loan_by_loan.month(row["fechapagoefectiva"])]
+            totals["source_cash"] += paid + payoff
+            if (row["segment"], row["id"]) in live:
+                totals["payments" if row["estado"] in "01" else "unallocated"] += paid
+                totals["prepayments" if payoff > 0 else "unallocated"] += payoff
+            else:
+                totals["on_replaced_schedules"] += paid + payoff
+
+    actual = tape_cash_tie_out(spark, awkward).toArrow()
+    assert_same_rows(actual.to_pylist(), [Counter(totals, ym=ym) for ym, totals in months.items()], actual.column_names)
+
+
 def test_mexican_tape(spark, tmp_path):
     schedule = {"importecuota": 200, "cuotacapital": 100, "gastoapertura": 10, "cuotainteres": 60, "cuotaservicios": 30}
     source = write_source(
@@ -144,4 +165,5 @@ def test_successive_sales_never_take_the_balance_below_zero(spark, tmp_path):
         {**sale, "id": 4, "importe": 20},
     ]
     tape = loan_tape_rows(spark, write_source(tmp_path, contratos=[loan(1)], coches_vendidos=sales))
-    assert rows_of(tape, "row_seq", "amount_due", "balance")[1:] == [(1, 1000, 400), (2, 400, 0), (3, 0, 50), (4, 50, 30)]
+    applied = rows_of(tape.where("kind = 'sale'"), "row_seq", "amount_due", "balance")
+    assert applied == [(1, 1000, 400), (2, 400, 0), (3, 0, 50), (4, 50, 30)]
