@@ -47,14 +47,12 @@ PROFILE_COLUMNS = (
     "salary",
     "collateral",
     "initial_ltv",
-    "title_transferred_on",
     "owner",
     "flag",
     "restructured",
     "sold",
     "npl_once",
     "default_date",
-    "extended",
 )
 
 
@@ -98,7 +96,8 @@ def ruled_book(ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balanc
     status = "IF(finished, 'Amortized', evidence.status)"
     owed = f"IF({one_of(status, codes.CLOSED)}, 0, reading.balance)"
     return panel.withColumns(exprs(balance=guard_against_rises(owed, strict_balances))).selectExpr(
-        "* EXCEPT (vintage_ym, evidence, finished)",
+        "* EXCEPT (vintage_ym, evidence, finished, reading)",
+        "reading.balance AS raw_balance",
         "IF(reading.ym = ym, reading.basis, 'carried') AS balance_basis",
         f"""CASE WHEN {status} = 'PL' AND balance = 0 THEN 'nothing_owed'
                  WHEN {status} != evidence.status THEN 'fully_paid'
@@ -136,7 +135,7 @@ def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict
         "days_late": "cash.days_late",
         "paid": "coalesce(cash.paid, 0)",
         "late_fee": "coalesce(cash.late_fee, 0)",
-        "sale_fee": as_money(f"greatest(first_sale - lag(reading.balance) OVER ({LOAN_MONTHS}), 0)"),
+        "sale_fee": as_money(f"greatest(first_sale - lag(raw_balance) OVER ({LOAN_MONTHS}), 0)"),
         "segment": "schedule.segment",
         "segment_opening": "schedule.opening",
         "segment_recovered": "schedule.recovered",
@@ -145,7 +144,7 @@ def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict
     return (
         owned_book(ledger, tape, *changes, strict_balances=strict_balances)
         .select("*", *named(**figures))
-        .drop("title_transferred_on", "reading", "progress", "cash", "first_sale", "schedule")
+        .drop("progress", "cash", "first_sale", "schedule")
         .join(profiles, "loan_id")
     )
 

@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import named, stack
 
+# Unless this is set, slices grow with the number of tasks, which keeps the draw small on a large cluster.
 SLICE_ROWS_SETTING = "spark.lendlake.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+_SMALLEST_SLICE = 10_000
+_SLICE_ROWS_PER_TASK = 50
 
 # No more cuts than this exist over all keys together, whatever the size of the input. That bounds
 # both broadcasts below; on larger inputs the slices grow instead.
 MAX_CUTS = 8192
+_FEWEST_CUTS = 4
 _DRAWS_PER_CUT = 8
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -172,14 +175,14 @@ def _struct(terms: Sequence[str]) -> str:
 
 
 def _cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
-    """The sorted cuts of each key larger than both a slice and a task's fair share, and the most any key has.
+    """The sorted cuts of each key larger than a few slices and a task's fair share, and the most any key has.
 
     The cuts are fetched once, like the bounds of a range partitioning, so every reader and every
     task that is run again sees the same ones. Cutting at every few draws evens the slices out.
     """
     spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, None) or max(_SMALLEST_SLICE, _SLICE_ROWS_PER_TASK * tasks))
     draws_per_cut = min(_DRAWS_PER_CUT, slice_rows)
     highest_draw = 2**64 * draws_per_cut // slice_rows - 2**63 - 1
     every_few = f"filter(sort_array(collect_list(_position)), (p, i) -> (i + 1) % {draws_per_cut} = 0)"
@@ -193,7 +196,7 @@ def _cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tu
     )
     keys = drawn.toArrow()
     fair_share = pc.sum(keys["_draws"], min_count=0).as_py() // tasks
-    large = keys.filter(pc.greater_equal(keys["_draws"], max(draws_per_cut, fair_share)))
+    large = keys.filter(pc.greater_equal(keys["_draws"], max(draws_per_cut * _FEWEST_CUTS, fair_share)))
     if not large.num_rows:
         return None, 0
     return spark.createDataFrame(large, drawn.schema).drop("_draws"), max(map(len, large["_cuts"]))

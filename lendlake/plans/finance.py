@@ -43,11 +43,11 @@ class RunLog:
     def run_id(self) -> str:
         return hashlib.sha256(repr(self.parameters).encode()).hexdigest()[:16]
 
-    def once[T](self, step: str, action: Callable[[], T]) -> T | None:
-        """Run ``action`` unless this run has finished the step before."""
+    def once[T](self, step: str, action: Callable[[], T], still_there: Callable[[], bool] = lambda: True) -> T | None:
+        """Run ``action`` unless this run has finished the step before and its output is ``still_there``."""
         spark = self.ledger.spark
         marker = f"{dated_folder(self.root, 'finance_run', self.ledger.policy)}/{step}"
-        if files.read_text(spark, marker) == self.run_id:
+        if files.read_text(spark, marker) == self.run_id and still_there():
             return None
         files.write_text(spark, marker, "started")
         result = action()
@@ -56,9 +56,9 @@ class RunLog:
 
     def table(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored result of a step, built and written only if it is not finished."""
-        folder = dated_folder(self.root, step, self.ledger.policy)
-        written = self.once(step, lambda: store(build(), folder))
-        return self.ledger.spark.read.parquet(folder) if written is None else written
+        spark, folder = self.ledger.spark, dated_folder(self.root, step, self.ledger.policy)
+        written = self.once(step, lambda: store(build(), folder), partial(files.is_complete, spark, folder))
+        return spark.read.parquet(folder) if written is None else written
 
 
 def deliver_once(rows: DataFrame, name: str, destination: Destination, log: RunLog) -> DataFrame:
@@ -73,11 +73,17 @@ def deliver_once(rows: DataFrame, name: str, destination: Destination, log: RunL
         return destination.read(marked, name, policy).where(f"run_id = '{log.run_id}'")
 
     def is_there() -> bool:
-        if destination.mode == "replace" or not destination.exists(spark, name, policy):
-            return False
-        return "run_id" in destination.read(marked, name, policy).columns and not delivered().isEmpty()
+        return (
+            destination.exists(spark, name, policy)
+            and "run_id" in destination.read(marked, name, policy).columns
+            and not delivered().isEmpty()
+        )
+
+    def deliver() -> None:
+        if destination.mode == "replace" or not is_there():
+            destination.write(marked, name, policy)
 
-    log.once(name, lambda: None if is_there() else destination.write(marked, name, policy))
+    log.once(name, deliver, is_there)
     return delivered()
 
 

@@ -1,4 +1,4 @@
-"""A Spark session with the settings this library is run with. Any other session works too."""
+"""A Spark session with the settings this library is run with. Other sessions give the same results."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 partitions Spark otherwise records only average block sizes, and would not see that skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The tape builds generate several hundred classes, and reuse many of them between stages.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Books are stored with a folder per month, too few to be worth a listing job.

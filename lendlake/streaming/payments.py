@@ -12,7 +12,7 @@ from lendlake.functions.columns import named, present, stack
 from lendlake.functions.money import MONEY, total
 from lendlake.sources.ledger import Ledger, rename_installments
 from lendlake.storage.keyed_table import KeyedTable
-from lendlake.streaming.runner import LiveView, start
+from lendlake.streaming.runner import LiveView, add_to_totals, start
 from lendlake.tape.installments import paid_late
 
 # Late payments this many days apart, or more, belong to different episodes.
@@ -52,14 +52,8 @@ def track_daily_cash(installment_stream: DataFrame, ledger: Ledger, root: str, e
                     WHEN product IS NULL THEN 'unknown_loan' END AS reason""",
         )
         added = cash.where("reason IS NULL").groupBy(*named(pay_date="effective_on"), "product").agg(*named(**sums))
-        changed = (
-            stack(added.selectExpr("*", "true AS is_new"), table.read())
-            .groupBy("pay_date", "product")
-            .agg(*named(touched="bool_or(is_new)", **{name: f"sum({name})" for name in sums}))
-            .where("touched")
-        )
         quarantine.upsert(batch, cash.where("reason IS NOT NULL"))
-        table.upsert(batch, changed)
+        add_to_totals(table, batch, added)
 
     rows = rename_installments(installment_stream).where("amount_paid != 0 OR payoff != 0")
     cash_rows = rows.select("installment_id", "loan_id", "due_on", "effective_on", "amount_paid", "payoff")

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lendlake.functions.columns import named, stack
+from lendlake.functions.money import total
 from lendlake.sources.schemas import SCHEMAS
 from lendlake.storage.keyed_table import KeyedTable
 
@@ -44,12 +46,13 @@ def start(writer: DataStreamWriter, progress: str, every: str | None) -> Streami
     return triggered.option("checkpointLocation", progress).start()
 
 
-def upsert_changes(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A writer that stores the rows of a streaming aggregation that each batch changes."""
-
-    def apply(changed: DataFrame, batch: int) -> None:
-        if not table.upsert(batch, changed):
-            # A replayed batch is already stored, but Spark saves its state only if it is read to the end.
-            changed.write.format("noop").mode("append").save()
-
-    return totals.writeStream.outputMode("update").foreachBatch(apply)
+def add_to_totals(table: KeyedTable, batch: int, added: DataFrame) -> bool:
+    """Add a batch's figures to the stored ones, rewriting only the keys it has. False if it was added before."""
+    sums = {name: total(name) for name in added.columns if name not in table.key}
+    changed = (
+        stack(added.selectExpr("*", "true AS is_new"), table.read())
+        .groupBy(*table.key)
+        .agg(*named(touched="bool_or(is_new)", **sums))
+        .where("touched")
+    )
+    return table.upsert(batch, changed)

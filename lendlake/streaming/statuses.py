@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lendlake import codes
-from lendlake.functions.columns import named, one_of, present
-from lendlake.functions.money import MONEY, total
+from lendlake.functions.columns import one_of, present
+from lendlake.functions.money import MONEY
 from lendlake.functions.months import ym
 from lendlake.operators.joins import attach
 from lendlake.operators.ordered import previous, scan
 from lendlake.sources.ledger import Ledger, decode_statuses, rename_log
 from lendlake.storage.keyed_table import KeyedTable
-from lendlake.streaming.runner import LiveView, start, upsert_changes
+from lendlake.streaming.runner import LiveView, add_to_totals, start
 
 RELAPSE_ALERT_DAYS = 90
 
@@ -36,23 +36,26 @@ def track_status_flows(log_stream: DataFrame, ledger: Ledger, root: str, every:
     """
     folder = f"{root}/live_status_flows"
     table = KeyedTable(ledger.spark, f"{folder}/totals", _FLOWS_SCHEMA, ["ym", "status"])
-    totals = (
-        decode_statuses(rename_log(log_stream).dropDuplicates(["log_id"]), ledger.status_codes)
-        .selectExpr(
-            f"{ym('recorded_at')} AS ym", "capital", "stack(2, true, status_in, false, status_out) AS (enters, status)"
-        )
+    sides = (
+        decode_statuses(rename_log(log_stream), ledger.status_codes)
+        .selectExpr("log_id", f"{ym('recorded_at')} AS ym", "status_in", "status_out", "capital")
+        .dropDuplicates(["log_id"])
+        .selectExpr("ym", "capital", "stack(2, 1, status_in, 0, status_out) AS (in_cases, status)")
         .where("status IS NOT NULL")
-        .groupBy("ym", "status")
-        .agg(
-            *named(
-                in_cases="count_if(enters)",
-                out_cases="count_if(NOT enters)",
-                in_capital=total("capital", "enters"),
-                out_capital=total("capital", "NOT enters"),
-            )
+        .selectExpr(
+            "* EXCEPT (capital)",
+            "1 - in_cases AS out_cases",
+            "IF(in_cases = 1, capital, 0) AS in_capital",
+            "IF(in_cases = 0, capital, 0) AS out_capital",
         )
     )
-    query = start(upsert_changes(totals, table), f"{folder}/progress", every)
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        if not add_to_totals(table, batch, arrived):
+            # A replayed batch is already counted, but Spark saves its ids only if it is read to the end.
+            arrived.write.format("noop").mode("append").save()
+
+    query = start(sides.writeStream.foreachBatch(apply), f"{folder}/progress", every)
     return LiveView([query], lambda: present(table.read(), "*", "in_cases - out_cases AS net_cases"))
 
 

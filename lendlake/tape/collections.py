@@ -201,10 +201,13 @@ def _ordinary_payments(scheduled: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _payoffs(ledger: Ledger, scheduled: DataFrame) -> DataFrame:
-    """``early_fee`` is what the contract allows on the principal repaid early; it is not a part of the payoff."""
+    """``early_fee`` is what the contract allows on the scheduled principal; it is not a part of the payoff."""
     policy = ledger.policy
     payoffs = payoffs_with_debt(ledger, scheduled)
-    early_fee = to_cents("greatest(principal_owed, 0) * early_fee_percent / 100")
+    scheduled_principal = """CASE WHEN kind = 'agreement' THEN balance_before
+                                  WHEN row_seq = 1 THEN balance_before - coalesce(opening_fee, 0)
+                                  ELSE coalesce(net_balance_before, balance_before) END"""
+    early_fee = to_cents(f"{scheduled_principal} * early_fee_percent / 100")
     shared = ("loan_id", "row_seq", "extended", f"{early_fee} AS early_fee")
     if policy.is_mexican:
         split = split_mexican_payoffs(payoffs.where("NOT extended"), accrued_services(ledger, scheduled), policy)

@@ -68,14 +68,13 @@ def rebalance_shortfalls(days: DataFrame, components: str, policy: Policy) -> Da
 def recovery_columns(principal_so_far: str, fee_so_far: str, policy: Policy) -> dict[str, str]:
     """SQL for what a loan has recovered and still owes, from its running principal and fee.
 
-    No more principal can be recovered than was lent.
+    No more principal can be recovered than was lent. Select the three together: the last uses the first.
     """
     amount, fee = "coalesce(amount, 0)", "coalesce(opening_fee, 0)"
-    recovered = f"least({principal_so_far}, {amount} - IF({policy.is_old_style}, 0, {fee}))"
     return {
-        "principal_recovered": recovered,
+        "principal_recovered": f"least({principal_so_far}, {amount} - IF({policy.is_old_style}, 0, {fee}))",
         "pending_fee": f"{fee} - {fee_so_far}",
-        "principal_outstanding": f"{amount} - {recovered} - IF({policy.is_old_style}, 0, {fee_so_far})",
+        "principal_outstanding": f"{amount} - principal_recovered - IF({policy.is_old_style}, 0, {fee_so_far})",
     }
 
 

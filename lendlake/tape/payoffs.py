@@ -31,6 +31,7 @@ def payoffs_with_debt(ledger: Ledger, installments: DataFrame) -> DataFrame:
         .join(ledger.extended_loans, "loan_id", "left")
         .selectExpr(
             "loan_id",
+            "opening_fee",
             "early_fee_percent",
             "coalesce(extended, false) AS extended",
             f"""coalesce(amount, 0) - IF({old_style}, 0, coalesce(opening_fee, 0))
@@ -81,18 +82,21 @@ def accrued_services(ledger: Ledger, installments: DataFrame) -> DataFrame:
     An instalment's fee accrues by the day from the previous due date, or from the payout, to its
     own. Periods that had ended count in full and the running one pro rata.
     """
-    periods = ledger.booked(installments.select("loan_id", "segment", "due_on").distinct(), "paid_out_on").selectExpr(
-        "loan_id",
-        "segment",
-        "due_on",
-        "coalesce(lag(due_on) OVER (PARTITION BY loan_id, segment ORDER BY due_on), paid_out_on) AS starts_on",
+    closed = f"(state = '{codes.CANCELLED}' OR payoff > 0) AND service_fee > 0"
+    days = (
+        installments.groupBy("loan_id", "segment", "due_on")
+        .agg(*named(is_closed=f"bool_or({closed})"))
+        .selectExpr("*", "lag(due_on) OVER (PARTITION BY loan_id, segment ORDER BY due_on) AS due_before")
+    )
+    periods = ledger.booked(days.where("is_closed"), "paid_out_on").selectExpr(
+        "loan_id", "segment", "due_on", "coalesce(due_before, paid_out_on) AS starts_on"
     )
     earned = """CASE
         WHEN effective_on >= due_on THEN service_fee
         WHEN effective_on > starts_on THEN service_fee * datediff(effective_on, starts_on) / datediff(due_on, starts_on)
         END"""
     return (
-        installments.where(f"(state = '{codes.CANCELLED}' OR payoff > 0) AND service_fee > 0")
+        installments.where(closed)
         .join(periods, ["loan_id", "segment", "due_on"])
         .groupBy("loan_id", "segment", "effective_on")
         .agg(*named(service_accrued=total(to_cents(earned))))

@@ -32,6 +32,7 @@ BOOK_MONTH = ym(f"IF(state = '{codes.PAID}' AND effective_on >= last_due, effect
 
 _KIND_ORDER = "CASE kind WHEN 'origination' THEN 0 WHEN 'original' THEN 1 WHEN 'agreement' THEN 2 ELSE 3 END"
 _BY_DUE_DATE = (*nulls_last("due_on"), "installment_id")
+_WORKING_COLUMNS = ("number", "net_balance", "is_live", "last_due")
 
 
 def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame) -> DataFrame:
@@ -66,6 +67,7 @@ def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame) ->
             "place": row_number(),
             "is_listed": latest("IF(kind = 'origination', true, NULL)"),
             "scheduled_before": previous("balance"),
+            "net_balance_before": previous("net_balance"),
             "last_due": overall("max", "due_on"),
         },
         spread_like=stack(ledger.installments.selectExpr("*", kind), sold),
@@ -98,7 +100,7 @@ def live_tape(ledger: Ledger) -> DataFrame:
         exprs(balance=f"IF({closes_agreement}, coalesce(balance, 0), balance)")
     )
     tape = assemble_tape(ledger, ledger.loans_at_cutoff, live)
-    return tape.withColumns(exprs(ym=BOOK_MONTH, payoff="coalesce(payoff, 0)")).drop("is_live", "last_due")
+    return tape.withColumns(exprs(ym=BOOK_MONTH, payoff="coalesce(payoff, 0)")).drop(*_WORKING_COLUMNS)
 
 
 def loan_tape_rows(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -138,7 +138,7 @@ class Loan:
             for day in {row["fechapagoefectiva"] for row in payments} - {None}
         ]
         payoffs = (row for row in scheduled if money(row, "pagocancelacion") > 0)
-        parts += [(row["row_seq"], self._split_payoff(row, payments)) for row in payoffs]
+        parts += [(row["row_seq"], self._split_payoff(row, payments) | self._early_fee(row)) for row in payoffs]
         for sale in (row for row in self.tape if row["kind"] == "sale" and row["fecha"]):
             costs = (cost for cost in self.sale_costs if cost["idcoches_vendidos"] == sale["id"])
             principal = sale["importepago"] - sum(money(cost, "importe") for cost in costs if cost["idtipo"] == 10)
@@ -296,6 +296,13 @@ class Loan:
         interest = left - principal - fee - vat
         return {"principal": principal, "origination_fee": fee, "fee_vat": vat, "interest": interest}
 
+    def _early_fee(self, row: dict) -> dict[str, Decimal]:
+        principal = row["before"]
+        if row["kind"] == "original":
+            stated = (earlier.get("capitalpendiente_sga") for earlier in reversed(self.tape[: row["row_seq"]]))
+            principal = next((net for net in stated if net is not None), principal - self.fee * (row["row_seq"] == 1))
+        return {"early_fee": round(principal * money(self.contract, "comision_amortizacion") / 100, 2)}
+
     def _owner_on(self, day: date | None) -> str | None:
         windows = pairwise([*self.hand_overs, (RUN_DATE, None)])
         return next((owner for (opens, owner), (closes, _) in windows if day and opens <= day <= closes), None)

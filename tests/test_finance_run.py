@@ -73,3 +73,10 @@ def test_a_stop_right_after_delivery_does_not_deliver_twice(spark, awkward, tmp_
     else:
         with pytest.raises(AlreadyPublished):
             deliver("first", "another run")
+
+
+def test_a_table_that_another_run_replaced_is_delivered_again(spark, awkward, tmp_path):
+    destination = Destination("table", str(tmp_path), "shared_tape")
+    for run, rows in (("january", 1), ("february", 2), ("january", 1)):
+        log = finance.RunLog(Ledger(spark, awkward), str(tmp_path / run), (run,))
+        assert finance.deliver_once(spark.range(rows), "rows", destination, log).count() == rows

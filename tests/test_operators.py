@@ -15,7 +15,7 @@ from lendlake.operators.graph import connected_components, follow_to_root
 from lendlake.operators.joins import attach
 from lendlake.operators.panel import Changes, held, matrix, monthly_panel, pad
 from lendlake.operators.waterfall import waterfall
-from tests.support import SMALL_CLUSTER, rows_of
+from tests.support import SMALL_CLUSTER, plan_of, rows_of
 
 
 def largest_task_share(frame: DataFrame, computed: str) -> float:
@@ -58,6 +58,7 @@ def test_scan_equals_a_loop_however_keys_are_sliced(spark, settings, slice_rows)
             lowest, peak = min((v for _, v in known), default=None), max(sums, default=None)
             sums.append(sum(v for i, v in known if i <= n))
             expected.append((row_id, n + 1, sums[-1], before if value is None else value, before, after, lowest, peak))
+    assert ("_slice" in plan_of(result)) == (slice_rows < len(rows))
     assert rows_of(result.drop("key", "day", "value")) == sorted(expected)
 
 
@@ -71,9 +72,10 @@ def test_scan_spreads_a_large_key_whose_rows_share_one_day(spark, settings):
 
 def test_scan_stays_exact_when_the_cuts_run_out(spark, settings, monkeypatch):
     settings({ordered.SLICE_ROWS_SETTING: "8"})
-    monkeypatch.setattr(ordered, "MAX_CUTS", 3)
+    monkeypatch.setattr(ordered, "MAX_CUTS", 12)
     rows = spark.range(2000).selectExpr("id % 2 AS key", "id")
     numbered = ordered.scan(rows, ["key"], ["id"], {"n": ordered.row_number()})
+    assert "_slice" in plan_of(numbered)
     assert rows_of(numbered, "id", "n") == [(n, n // 2 + 1) for n in range(2000)]
 
 

@@ -17,7 +17,7 @@ from lendlake.tape.rows import loan_tape_rows
 from tests import loan_by_loan
 from tests.support import installment, loan, log_row, rows_of, sample_tables, write_source
 
-CASH = ("payment", *loan_by_loan.COMPONENTS, "late_fee", "other_fees", "car_sale")
+CASH = ("payment", *loan_by_loan.COMPONENTS, "late_fee", "other_fees", "early_fee", "car_sale")
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict], columns: list[str]) -> None:
