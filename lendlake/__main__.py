@@ -92,7 +92,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run = prepare(options)
     except ValueError as mistake:
         parser.error(str(mistake))
-    run(build_session()).show(options.show)
+    result = run(build_session())
+    result.orderBy(result.columns[:3]).show(options.show)
 
 
 if __name__ == "__main__":

@@ -23,8 +23,6 @@ ACCOUNTING_LABEL = "CASE status {} ELSE status END".format(
     " ".join(f"WHEN '{status}' THEN '{label}'" for status, label in codes.ACCOUNTING_LABELS.items())
 )
 
-_BOOKS = "month_end_book"
-
 # The month is read as text because a folder name can hold anything.
 STORED_BOOK_SCHEMA = "loan_id BIGINT, period INT, status STRING, label STRING, balance DECIMAL(12, 2), ym STRING"
 
@@ -100,7 +98,7 @@ def store_book(ledger: Ledger, months: MonthRange, root: str) -> DataFrame:
         f"{ACCOUNTING_LABEL} AS label",
         "balance",
     )
-    return store(book, f"{root}/{_BOOKS}/{months.first}_{months.last}", partition_by=["ym"])
+    return store(book, f"{_books(ledger, root)}/{months.first}_{months.last}", partition_by=["ym"])
 
 
 def read_book(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +109,8 @@ def read_book(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_book(ledger: Ledger, months: MonthRange, root: str) -> DataFrame:
     """``months`` of a book stored under an output folder, built first if no finished one covers them."""
-    for entry in reversed(files.entries(ledger.spark, f"{root}/{_BOOKS}")):
-        folder, stored = f"{root}/{_BOOKS}/{entry.name}", re.fullmatch(r"(\d{6})_(\d{6})", entry.name)
+    for entry in reversed(files.entries(ledger.spark, _books(ledger, root))):
+        folder, stored = f"{_books(ledger, root)}/{entry.name}", re.fullmatch(r"(\d{6})_(\d{6})", entry.name)
         covers = stored and int(stored[1]) <= months.first and months.last <= int(stored[2])
         if covers and files.is_complete(ledger.spark, folder):
             return read_book(ledger.spark, folder).where(f"ym BETWEEN {months.first} AND {months.last}")
@@ -124,3 +122,7 @@ def month_end_book(
 ) -> DataFrame:
     """Build and store the book through the cut-off's month, so later jobs can read single months."""
     return present(store_book(Ledger(spark, source, policy), policy.book_months, output_folder(spark, out_dir)))
+
+
+def _books(ledger: Ledger, root: str) -> str:
+    return f"{root}/month_end_book/{ledger.policy.geography}"

@@ -23,26 +23,30 @@ def borrower_concentration(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, top: int = 20
 ) -> DataFrame:
     """The largest borrowers at each quarter end and their share of all known borrowers' debt."""
+    # Each balance also counts under no customer; that row is the quarter's total and ranks 0.
     exposures = (
         positions(Ledger(spark, source, policy), policy.history_months, attributes=["customer_id"])
         .where("ym % 100 IN (3, 6, 9, 12) AND balance > 0 AND customer_id IS NOT NULL")
+        .selectExpr("ym", "balance", "explode(array(customer_id, NULL)) AS customer_id")
         .groupBy("ym", "customer_id")
         .agg(*named(loans="count(*)", exposure="sum(balance)"))
     )
     # Spark applies the rank limit inside each task first, so a quarter's customers never meet in one.
-    largest = exposures.selectExpr(
-        "*", "row_number() OVER (PARTITION BY ym ORDER BY exposure DESC, customer_id) AS rank"
-    ).where(f"rank <= {top}")
-    books = exposures.groupBy("ym").agg(*named(book="sum(exposure)"))
+    by_size = "OVER (PARTITION BY ym ORDER BY exposure DESC, customer_id)"
+    largest = (
+        exposures.selectExpr("*", f"row_number() {by_size} AS place")
+        .where(f"place <= {top + 1}")
+        .select("*", *named(rank="place - 1", book=f"first(exposure) {by_size}", so_far=f"sum(exposure) {by_size}"))
+    )
     return present(
-        largest.selectExpr("*", "sum(exposure) OVER (PARTITION BY ym ORDER BY rank) AS so_far").join(books, "ym"),
+        largest.where("customer_id IS NOT NULL"),
         "ym",
         "rank",
         "customer_id",
         "loans",
         "exposure",
         f"{ratio('exposure', 'book')} AS share",
-        f"{ratio('so_far', 'book')} AS cumulative_share",
+        f"{ratio('so_far - book', 'book')} AS cumulative_share",
     )
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.book.month_end import LOG_ORDER, logged_changes
@@ -12,7 +15,7 @@ from lendlake.operators.panel import Changes, highest, monthly_panel
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.storage.keyed_table import KeyedTable
-from lendlake.storage.workspace import materialize, output_folder, store
+from lendlake.storage.workspace import concurrently, materialize, output_folder, store
 
 CURRENT_STATUS_SCHEMA = """
     loan_id BIGINT, recorded_at TIMESTAMP_NTZ, log_id BIGINT, status STRING, capital DECIMAL(12, 2),
@@ -109,18 +112,21 @@ def loan_status_upsert(
 ) -> DataFrame:
     """Bring the stored current status of every loan up to date, in batches of log ids, and return the table.
 
-    Each batch is committed under the name of its id range, so a stopped run resumes where it was.
+    Ids rise as rows arrive, and each batch is committed under the last id it covers. A later or
+    resumed run therefore reads only the rows after that id.
     """
     if batches < 1:
         raise ValueError(f"at least one batch is needed, not {batches}")
     ledger = Ledger(spark, source, policy)
     table = current_status_table(spark, output_folder(spark, out_dir))
-    lowest, highest, rows = ledger.log.selectExpr("min(log_id)", "max(log_id)", "count(*)").first()
-    if rows:
-        edges = [lowest + (highest + 1 - lowest) * step // batches for step in range(batches + 1)]
-        for first, beyond in zip(edges, edges[1:]):
+    merged_through = _highest_batch(table, "through_id")
+    is_new = "true" if merged_through is None else f"log_id > {merged_through}"
+    first_id, last_id = ledger.log.where(is_new).selectExpr("min(log_id)", "max(log_id)").first()
+    if first_id is not None:
+        edges = {first_id + (last_id + 1 - first_id) * step // batches for step in range(batches + 1)}
+        for first, beyond in pairwise(sorted(edges)):
             entries = ledger.status_entries.where(f"log_id BETWEEN {first} AND {beyond - 1}")
-            merge_status_batch(table, f"{first}_to_{beyond - 1}_of_{rows}", entries)
+            merge_status_batch(table, f"through_id_{beyond - 1}", entries)
     changed_on = "date(recorded_at) AS changed_on"
     return present(table.read(), "loan_id", "log_id", "status", "capital", changed_on, "first_seen", "ever_imp")
 
@@ -143,33 +149,39 @@ def statuses_then_and_now(entries: DataFrame, months: MonthRange) -> DataFrame:
     )
 
 
-def merge_corrections(book: KeyedTable, corrections: DataFrame) -> bool:
-    """Write corrected statuses into their months only. The same corrections are never applied twice."""
-    count, digest = corrections.selectExpr("count(*)", "hex(bit_xor(xxhash64(loan_id, ym, status_now)))").first()
-    corrected = corrections.selectExpr("loan_id", "status_now AS status", "ym")
-    return count > 0 and book.upsert(f"corrections_{count}_{digest}", corrected)
-
-
 def closed_month_restatement(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, out_dir: str | None = None
 ) -> DataFrame:
     """Refresh the stored status book after back-dated log rows, and report the closed loan-months that changed.
 
-    Months that the book does not hold yet are first stored as they closed.
+    Months that the book does not hold yet are first stored as they closed. Then only the rows that
+    it has wrong are written, so other months stay untouched and a second run writes nothing.
     """
     months = policy.history_months
     statuses = statuses_then_and_now(Ledger(spark, source, policy).status_entries, months)
     book = status_book_table(spark, output_folder(spark, out_dir))
-    closings = (batch.removeprefix("closed_") for batch in book.applied_batches() if batch.startswith("closed_"))
-    stored_through = max(map(int, closings), default=0)
-    if stored_through < months.last:
-        closed = statuses.where(f"status_closed IS NOT NULL AND ym > {stored_through}")
-        book.upsert(f"closed_{months.last}", closed.selectExpr("loan_id", "status_closed AS status", "ym"))
-    corrections = materialize(
-        statuses.where("NOT status_closed <=> status_now").selectExpr(
-            "*", "IF(status_closed IS NULL, 'added', 'changed') AS change"
-        ),
-        "corrections",
-    )
-    merge_corrections(book, corrections)
-    return corrections
+    stored_through = _highest_batch(book, "closed") or 0
+
+    def store_new_months() -> None:
+        closed = statuses.selectExpr("loan_id", "ym", "status_closed AS status")
+        if stored_through < months.last:
+            book.upsert(f"closed_{months.last}", closed.where(f"status IS NOT NULL AND ym > {stored_through}"))
+
+    changed = statuses.where("NOT status_closed <=> status_now")
+    _, restated = concurrently(spark, store_new_months, lambda: materialize(changed, "restated"))
+
+    # A book from an earlier run may be wrong elsewhere too: a correction can be undone by a later one.
+    current = ("loan_id", "ym", "status_now AS status")
+    corrections = restated.selectExpr(*current)
+    if stored_through:
+        outdated = statuses.selectExpr(*current).join(book.read(), corrections.columns, "left_anti")
+        corrections = materialize(outdated, "corrections")
+    if not corrections.isEmpty():
+        book.upsert(f"corrections_{len(book.applied_batches())}", corrections)
+    return restated.selectExpr("*", "IF(status_closed IS NULL, 'added', 'changed') AS change")
+
+
+def _highest_batch(table: KeyedTable, prefix: str) -> int | None:
+    """The highest number among the applied batches named ``<prefix>_<number>``."""
+    names = (re.fullmatch(rf"{prefix}_(-?\d+)", batch) for batch in table.applied_batches())
+    return max((int(name[1]) for name in names if name), default=None)

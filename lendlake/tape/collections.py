@@ -16,7 +16,7 @@ from lendlake.functions.columns import exprs, named, present, stack
 from lendlake.functions.money import as_money, or_zero, to_cents, total
 from lendlake.functions.months import ym
 from lendlake.funding.owners import with_owner_on
-from lendlake.operators.ordered import latest, nulls_last, row_number, running_sum, scan, upcoming
+from lendlake.operators.ordered import latest, nulls_last, running_sum, scan, upcoming
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.storage.publish import Destination
@@ -101,7 +101,7 @@ def month_end_figures(book: DataFrame, policy: Policy) -> DataFrame:
 
 
 def build_collections(allocated: DataFrame, month_ends: DataFrame, profiles: DataFrame, policy: Policy) -> DataFrame:
-    """Merge the allocated tape with its month-end figures. ``line`` orders a loan's rows and tells them apart.
+    """Merge the allocated tape with its month-end figures. A loan's rows run by ``ym``, then ``row_seq``.
 
     Each month's filler sorts first, hands its figures on to the month's last row, and stays only
     if it is that row.
@@ -111,7 +111,6 @@ def build_collections(allocated: DataFrame, month_ends: DataFrame, profiles: Dat
         ["loan_id"],
         [*nulls_last("ym"), "row_seq"],
         {
-            "line": row_number(),
             "book": latest("figures"),
             "live_segment": latest("segment"),
             "ym_after": upcoming("ym"),
@@ -128,7 +127,6 @@ def build_collections(allocated: DataFrame, month_ends: DataFrame, profiles: Dat
         .join(profiles, "loan_id")
         .selectExpr(
             "loan_id",
-            "line",
             *PROFILE_COLUMNS,
             f"nullif(live_segment, {codes.ORIGINAL_SEGMENT}) AS agreement_id",
             *(name for name in allocated.columns if name not in ("loan_id", "segment")),

@@ -56,7 +56,7 @@ def live_segment_slicing(spark: SparkSession, source: Source, policy: Policy = D
     ledger = Ledger(spark, source, policy)
     rows = ledger.installments.select("loan_id", *_BY_DUE_DATE)
     numbered = scan(rows, ["loan_id"], _BY_DUE_DATE, {"row_no": row_number()})
-    live = ledger.booked(mark_live(numbered, ledger).where("is_live"))
+    live = mark_live(ledger.booked(numbered), ledger).where("is_live")
     return live.selectExpr("loan_id", "int(row_no) AS row_no", "segment", "installment_id")
 
 

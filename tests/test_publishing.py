@@ -57,7 +57,7 @@ def source(tmp_path_factory) -> str:
 
 def test_a_stored_book_is_read_by_month_and_without_invalid_months(spark, source, tmp_path):
     month_end_book(spark, source, POLICY, str(tmp_path))
-    folder = tmp_path / "month_end_book" / "202410_202502"
+    folder = tmp_path / "month_end_book" / "ESP" / "202410_202502"
     for name in ("202513", "soon"):
         spark.read.parquet(str(folder / "ym=202411")).write.parquet(str(folder / f"ym={name}"))
     book = read_book(spark, str(folder))
@@ -180,6 +180,16 @@ def test_status_batches_may_come_late_and_twice(spark, source, tmp_path):
     assert rows_of(caught_up, "loan_id", "status", "first_seen") == expected
 
 
+def test_a_later_upsert_reads_only_the_new_log_rows(spark, source, tmp_path):
+    out = str(tmp_path / "out")
+    history.loan_status_upsert(spark, source, out_dir=out)
+    late = log_row(7, 1, "2024-12-01 09:00", "PL", "IMP")
+    later = write_source(tmp_path / "later", logs_contratos=[*LOG, late])
+    current = history.loan_status_upsert(spark, later, out_dir=out)
+    assert rows_of(current, "loan_id", "status", "ever_imp") == [(1, "NPL", True), (2, "PL", False)]
+    assert history.current_status_table(spark, out).applied_batches() == [f"through_id_{n}" for n in (1, 2, 3, 7)]
+
+
 def test_restatement_touches_only_the_months_that_changed(spark, source, tmp_path):
     out = tmp_path / "out"
     assert history.closed_month_restatement(spark, source, POLICY, str(out)).isEmpty()
@@ -198,6 +208,11 @@ def test_restatement_touches_only_the_months_that_changed(spark, source, tmp_pat
     history.closed_month_restatement(spark, later, POLICY, str(out))
     assert modified_times(out) == restated
 
+    undone = log_row(5, 2, "2025-03-03 09:00", "CS", "PL", fecha="2025-01-31")
+    latest = write_source(tmp_path / "latest", logs_contratos=[*LOG, back_dated, undone])
+    assert history.closed_month_restatement(spark, latest, POLICY, str(out)).isEmpty()
+    assert history.status_book_table(spark, str(out)).read().where("status = 'CS'").isEmpty()
+
 
 def test_command_line(spark, source, tmp_path, capsys):
     arguments = ["loan_attributes", "--source", source, "--out", str(tmp_path), "--run-date", "2025-03-04"]

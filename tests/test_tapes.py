@@ -72,7 +72,7 @@ def test_collections_tape(spark, awkward, settings, tmp_path):
         line["prepayment"] = None if line["kind"] == "filler" else line["prepayment"]
 
     assert_same_rows(actual, expected, list(expected[0]))
-    assert len({(line["loan_id"], line["line"]) for line in actual}) == len(actual)
+    assert len({(line["loan_id"], line["ym"], line["row_seq"]) for line in actual}) == len(actual)
     assert (tmp_path / "collections_tape" / "2025-08-05_ESP" / "_SUCCESS").exists()
 
 
