@@ -81,6 +81,7 @@ def ruled_book(ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balanc
     months, loans = ledger.policy.book_months, ledger.loans_at_cutoff
     finished = (
         finished_schedules(ledger.installments, ledger.policy)
+        .where("finished_on IS NOT NULL")
         .groupBy("loan_id")
         .agg(*named(ym=ym("min(finished_on)"), finished="true"))
     )
@@ -176,11 +177,12 @@ def _monthly_cash(tape: DataFrame) -> Changes:
     """The ``cash`` that took effect in each month: all that was paid, its late fees, and the longest delay."""
     paid, late_fee = as_money("sum(amount_paid + payoff)"), as_money("sum(late_fee)")
     cash = f"({paid} AS paid, {late_fee} AS late_fee, max(days_late) AS days_late)"
-    return Changes(tape.groupBy("loan_id", *named(ym=ym("effective_on"))).agg(*named(cash=cash)), own=["cash"])
+    months = tape.where("effective_on IS NOT NULL").groupBy("loan_id", *named(ym=ym("effective_on")))
+    return Changes(months.agg(*named(cash=cash)), own=["cash"])
 
 
 def _first_sales(tape: DataFrame) -> Changes:
-    sales = tape.where("kind = 'sale' AND amount_paid > 0").groupBy("loan_id")
+    sales = tape.where("kind = 'sale' AND amount_paid > 0 AND ym IS NOT NULL").groupBy("loan_id")
     return Changes(sales.agg(*named(ym="min(ym)", first_sale="min_by(amount_paid, row_seq)")), own=["first_sale"])
 
 

@@ -67,7 +67,8 @@ def full_installment_actuals(
         .agg(*named(**{name: as_money(amount) for name, amount in sums.items()}))
         .selectExpr("loan_id", "ym", f"struct({', '.join(sums)}) AS paid")
     )
-    sold = ledger.sales.groupBy("loan_id", *named(ym=ym("cashed_on"))).agg(*named(car_sale=as_money("sum(price)")))
+    cashed = ledger.sales.where(months.holds("cashed_on"))
+    sold = cashed.groupBy("loan_id", *named(ym=ym("cashed_on"))).agg(*named(car_sale=as_money("sum(price)")))
     identities = (
         ledger.booked_loans.join(ledger.customers, "customer_id", "left")
         .join(ledger.extended_loans, "loan_id", "left")

@@ -49,8 +49,9 @@ def ownership_windows(ledger: Ledger) -> DataFrame:
 
 
 def with_owner_on(rows: DataFrame, ledger: Ledger, row_id: Sequence[str]) -> DataFrame:
-    """Add the ownership window in force on each row's ``effective_on``; null before the first hand-over."""
-    return as_of(rows, ownership_windows(ledger), ["loan_id"], "effective_on", row_id)
+    """The ``rows`` of booked loans with the window in force on their ``effective_on``; null before the first."""
+    booked = ledger.booked_loans.select("loan_id")
+    return as_of(rows, ownership_windows(ledger), ["loan_id"], "effective_on", row_id, join=booked)
 
 
 def owner_changes(ledger: Ledger, **figures: str) -> Changes:
@@ -93,9 +94,8 @@ def owner_on_payment_date(spark: SparkSession, source: Source, policy: Policy =
     paid = ledger.installments.where("effective_on IS NOT NULL").select(
         "segment", "installment_id", "loan_id", "effective_on"
     )
-    owned = with_owner_on(paid, ledger, ["segment", "installment_id"])
     return (
-        ledger.booked(owned)
+        with_owner_on(paid, ledger, ["segment", "installment_id"])
         .join(ledger.owners, "owner_id", "left")
         .selectExpr(
             "segment",
@@ -129,13 +129,10 @@ def owner_remittance(spark: SparkSession, source: Source, policy: Policy = DEFAU
         "reversals": total("amount_paid", "amount_paid < 0"),
         "cancellations": total("payoff"),
     }
-    per_loan = (
+    owed = (
         with_owner_on(cash, ledger, ["segment", "installment_id"])
         .groupBy("loan_id", *named(owner_id=f"coalesce(owner_id, {NO_OWNER})", ym=ym("effective_on")))
         .agg(*named(**amounts))
-    )
-    owed = (
-        ledger.booked(per_loan)
         .groupBy("owner_id", "ym")
         .agg(*named(loans="count(*)", **{name: f"sum({name})" for name in amounts}))
         .join(ledger.owners, "owner_id", "left")

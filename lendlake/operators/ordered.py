@@ -30,7 +30,7 @@ _SMALLEST_SLICE = 10_000
 _SLICE_ROWS_PER_TASK = 50
 
 # No more cuts than this exist over all keys together, whatever the size of the input. That bounds
-# both broadcasts below; on larger inputs the slices grow instead.
+# the broadcasts below; on larger inputs the slices grow instead.
 MAX_CUTS = 8192
 _FEWEST_CUTS = 4
 _DRAWS_PER_CUT = 8
@@ -106,11 +106,13 @@ def scan(
     order: Sequence[str],
     *passes: Mapping[str, Measure],
     spread_like: DataFrame | None = None,
+    join: DataFrame | None = None,
 ) -> DataFrame:
     """Add measures computed over each key's rows in ``order``.
 
     ``order`` holds SQL expressions, ascending with nulls first, that tell a key's rows apart.
     Each pass maps new column names to measures and may use the columns of earlier passes.
+    ``join`` has one row per key and is inner-joined to the result, which is not shuffled again for it.
 
     Looking for large keys runs one narrow job at once. If ``rows`` are costly to compute, give
     ``spread_like``: cheaper rows with about the same distribution of key and order.
@@ -121,7 +123,7 @@ def scan(
         for measures in passes:
             whole = {name: m.combine.format(within=_within(m, window), carried="NULL") for name, m in measures.items()}
             rows = rows.select("*", *named(**whole))
-        return rows
+        return rows if join is None else rows.join(join, list(key))
 
     sliced = _assign_slices(rows, cuts, most_cuts, key, order)
     # Without this, rows already partitioned by the key alone would satisfy the window as they lie.
@@ -139,20 +141,28 @@ def scan(
             .select("*", *named(**combined))
             .drop(*within, *carried.columns)
         )
+    if join is not None:
+        slices = "explode(sequence(0, coalesce(_last_slice, 0))) AS _slice"
+        counted = _with_cuts(join, cuts.selectExpr("_of_key", "size(_cuts) AS _last_slice"), key)
+        result = result.join(counted.selectExpr(*join.columns, slices), [*key, "_slice"])
     return result.drop("_slice", "_is_cut")
 
 
-def as_of(rows: DataFrame, facts: DataFrame, key: Sequence[str], at: str, row_id: Sequence[str]) -> DataFrame:
+def as_of(
+    rows: DataFrame, facts: DataFrame, key: Sequence[str], at: str, row_id: Sequence[str], join: DataFrame | None = None
+) -> DataFrame:
     """Give each row the columns of its key's last fact whose ``at`` is not after its own.
 
     ``facts`` has one row per key and day ``at``. ``row_id`` tells apart the rows that share both.
     Rows and facts are merged in order, so the cost is their sum, not their product.
+    ``join`` is as in :func:`scan`.
     """
     values = [name for name in facts.columns if name not in (*key, at)]
     probes = rows.selectExpr("*", "true AS _is_row")
     packed = facts.selectExpr(*key, at, f"struct({', '.join(values)}) AS _fact", "false AS _is_row")
-    merged = scan(stack(probes, packed), key, [at, "_is_row", *row_id], {"_match": latest("_fact")}, spread_like=probes)
-    return merged.where("_is_row").selectExpr(*rows.columns, "_match.*")
+    order, match = [at, "_is_row", *row_id], {"_match": latest("_fact")}
+    merged = scan(stack(probes, packed), key, order, match, spread_like=probes, join=join)
+    return merged.where("_is_row").selectExpr("* EXCEPT (_is_row, _fact, _match)", "_match.*")
 
 
 def _over(function: str, frame: str = "") -> str:
@@ -202,6 +212,10 @@ def _cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tu
     return spark.createDataFrame(large, drawn.schema).drop("_draws"), max(map(len, large["_cuts"]))
 
 
+def _with_cuts(rows: DataFrame, cuts: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.join(F.broadcast(cuts), F.expr(f"_of_key = {_struct(key)}"), "left")
+
+
 def _assign_slices(
     rows: DataFrame, cuts: DataFrame, most_cuts: int, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -211,7 +225,7 @@ def _assign_slices(
         steps[f"_past_{depth}"] = f"{found} + IF(get(_cuts, {found} + {2**depth - 1}) < _position, {2**depth}, 0)"
         found = f"_past_{depth}"
     return (
-        rows.join(F.broadcast(cuts), F.expr(f"_of_key = {_struct(key)}"), "left")
+        _with_cuts(rows, cuts, key)
         .selectExpr("*", "_cuts IS NOT NULL AS _is_cut", f"IF(_cuts IS NULL, NULL, {_struct(order)}) AS _position")
         .select("*", *named(**steps))
         # Each step uses the last twice. The generator keeps the optimiser from expanding them into a join key.

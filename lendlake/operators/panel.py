@@ -18,9 +18,9 @@ LOAN_MONTHS = "PARTITION BY loan_id ORDER BY ym"
 class Changes:
     """One kind of monthly change to loans, and how it shows in the months that follow.
 
-    ``rows`` has at most a few rows per ``loan_id`` and ``ym``. ``running`` maps columns of the
-    panel to aggregates over all of a loan's rows so far. ``own`` names columns that hold for
-    their own month and are null in the others.
+    ``rows`` has at most a few rows per ``loan_id`` and ``ym``, which is never null. ``running``
+    maps columns of the panel to aggregates over all of a loan's rows so far. ``own`` names
+    columns that hold for their own month and are null in the others.
     """
 
     rows: DataFrame
@@ -50,11 +50,11 @@ def monthly_panel(months: MonthRange, *changes: Changes, opened: str = "true") -
     first, last = month_number(str(months.first)), month_number(str(months.last))
     this_month = f"OVER ({LOAN_MONTHS} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
     rows = stack(*(kind.rows for kind in changes))
-    states = rows.where(f"ym <= {months.last}").selectExpr(
+    states = rows.selectExpr(
         "loan_id",
         f"{month_number('ym')} AS _changed",
         f"greatest({month_number('ym')}, {first}) AS _from",
-        f"lead({month_number('ym')} - 1, 1, {last}) OVER ({LOAN_MONTHS}) AS _to",
+        f"least(lead({month_number('ym')} - 1) OVER ({LOAN_MONTHS}), {last}) AS _to",
         *(f"{aggregate} OVER ({LOAN_MONTHS}) AS {name}" for name, aggregate in running.items()),
         *(f"max({name}) {this_month} AS {name}" for name in own),
     )
@@ -96,7 +96,9 @@ def matrix(
     The columns are given, not discovered, so they keep their order and exist even when unused.
     A row's cells are gathered in one map, which costs the same for text as for numbers.
     """
-    gathered = cells.groupBy(*rows).agg(*named(_cells=f"map_from_entries(collect_list(({across}, {value})))"))
-    in_order = gathered.selectExpr(*rows, f"transform({array_of(headings)}, k -> coalesce(_cells[k], {empty})) AS _row")
+    # The map is an argument, not part of the lambda, where it would be rebuilt for every column.
+    gathered = f"array_repeat(map_from_entries(collect_list(({across}, {value}))), {len(headings)})"
+    row = f"zip_with({array_of(headings)}, {gathered}, (key, cells) -> coalesce(cells[key], {empty}))"
+    in_order = cells.groupBy(*rows).agg(*named(_row=row))
     columns = (f"get(_row, {i}) AS `{heading}`" for i, heading in enumerate(headings.values()))
     return in_order.selectExpr(*rows, *columns)

@@ -118,13 +118,13 @@ def build_collections(allocated: DataFrame, month_ends: DataFrame, profiles: Dat
             "fee_so_far": running_sum("actual_origination_fee"),
         },
         spread_like=allocated,
+        join=profiles,
     )
     recovery = recovery_columns("principal_so_far", "fee_so_far", policy)
     recovery["principal_outstanding"] = f"IF({policy.is_closed_legacy}, 0, {recovery['principal_outstanding']})"
     return (
         ordered.selectExpr("*", "coalesce(ym = book.ym AND NOT ym <=> ym_after, false) AS is_month_end")
         .where("kind != 'filler' OR is_month_end")
-        .join(profiles, "loan_id")
         .selectExpr(
             "loan_id",
             *PROFILE_COLUMNS,

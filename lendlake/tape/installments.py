@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake import codes
 from lendlake.functions.columns import exprs, one_of, present
 from lendlake.functions.money import net_of_vat, or_zero, vat_within
-from lendlake.operators.ordered import latest, nulls_last, previous, row_number, scan
+from lendlake.operators.ordered import Measure, latest, nulls_last, previous, row_number, scan
 from lendlake.policy import DEFAULT_POLICY, MEXICAN_POLICY, Policy
 from lendlake.sources import Ledger, Source
 
@@ -114,20 +114,22 @@ def balance_resequencing(spark: SparkSession, source: Source, policy: Policy = D
     ledger = Ledger(spark, source, policy)
     rows = ledger.original_installments.select("loan_id", "installment_id", "due_on", "balance", "net_balance")
     by_date = ["due_on", "installment_id"]
-    ordered = rows
-    for name, order in {"dated": by_date, "falling": [*nulls_last("-balance"), *by_date]}.items():
-        measures = {
-            f"{name}_place": row_number(),
-            f"{name}_before": previous("struct(balance)"),
-            f"{name}_net": latest("net_balance"),
+    by_balance = [*nulls_last("-balance"), *by_date]
+
+    def measures(order: str) -> dict[str, Measure]:
+        return {
+            f"{order}_place": row_number(),
+            f"{order}_before": previous("struct(balance)"),
+            f"{order}_net": latest("net_balance"),
         }
-        ordered = scan(ordered, ["loan_id"], order, measures, spread_like=rows)
 
     def chosen(measure: str) -> str:
         return f"IF(pay_method = {codes.PAID_BY_POST}, dated_{measure}, falling_{measure})"
 
+    dated = scan(rows, ["loan_id"], by_date, measures("dated"))
+    loans = ledger.booked_loans.select("loan_id", "pay_method")
     return present(
-        ledger.booked(ordered, "pay_method"),
+        scan(dated, ["loan_id"], by_balance, measures("falling"), spread_like=rows, join=loans),
         "installment_id",
         "loan_id",
         f"int({chosen('place')}) AS position",

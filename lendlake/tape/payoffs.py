@@ -114,13 +114,12 @@ def cancellation_context(spark: SparkSession, source: Source, policy: Policy = D
             "before": previous("(due_on, balance, coalesce(origination_fee, balance - net_balance, 0) AS fee)"),
             "net_before": previous("net_balance"),
         },
+        join=ledger.booked_loans,
     )
     amount, fee = "coalesce(amount, 0)", "coalesce(opening_fee, 0)"
-    payoffs = with_previous.where("payoff > 0").select(
-        "installment_id", "loan_id", "payoff", "paid_on", "before", "net_before"
-    )
+    principal = f"coalesce(net_before, before.balance, {amount} - {fee})"
     return present(
-        ledger.booked(payoffs, "paid_out_on", "amount", "opening_fee", "early_fee_percent"),
+        with_previous.where("payoff > 0"),
         "installment_id",
         "loan_id",
         "payoff AS prepayment",
@@ -128,9 +127,9 @@ def cancellation_context(spark: SparkSession, source: Source, policy: Policy = D
         f"IF(datediff(paid_on, previous_due) <= {policy.grace_days}, 1, 0) AS within_grace",
         "abs(datediff(paid_on, previous_due)) AS days_apart",
         f"coalesce(before.balance, {amount}) AS previous_balance",
-        f"coalesce(net_before, before.balance, {amount} - {fee}) AS principal",
+        f"{principal} AS principal",
         f"coalesce(before.fee, {fee}) AS origination_fee",
-        "principal * early_fee_percent / 100 AS early_fee",
+        f"{principal} * early_fee_percent / 100 AS early_fee",
     )
 
 

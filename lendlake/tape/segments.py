@@ -55,8 +55,9 @@ def live_segment_slicing(spark: SparkSession, source: Source, policy: Policy = D
     """The instalments that count once replaced schedules are cut, numbered among all of their loan's."""
     ledger = Ledger(spark, source, policy)
     rows = ledger.installments.select("loan_id", *_BY_DUE_DATE)
-    numbered = scan(rows, ["loan_id"], _BY_DUE_DATE, {"row_no": row_number()})
-    live = mark_live(ledger.booked(numbered), ledger).where("is_live")
+    booked = ledger.booked_loans.select("loan_id")
+    numbered = scan(rows, ["loan_id"], _BY_DUE_DATE, {"row_no": row_number()}, join=booked)
+    live = mark_live(numbered, ledger).where("is_live")
     return live.selectExpr("loan_id", "int(row_no) AS row_no", "segment", "installment_id")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -70,6 +71,16 @@ def test_scan_spreads_a_large_key_whose_rows_share_one_day(spark, settings):
     assert numbered.where("key = 0 AND place != id / 2 + 1").isEmpty()
 
 
+def test_scan_joins_per_key_rows_without_shuffling_again(spark, settings):
+    settings({**SMALL_CLUSTER, ordered.SLICE_ROWS_SETTING: "500"})
+    rows = spark.range(60_000).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
+    names = spark.range(30_000).selectExpr("id AS key", "string(id) AS name")
+    joined = ordered.scan(rows, ["key"], ["id"], {"place": ordered.row_number()}, join=names)
+    assert len(re.findall(r"hashpartitioning\(key#\w+, \d+\)", plan_of(joined))) == 1, "only the slice summaries"
+    assert largest_task_share(joined, "place") < 0.2
+    assert joined.where("name = string(key)").count() == 45_000
+
+
 def test_scan_stays_exact_when_the_cuts_run_out(spark, settings, monkeypatch):
     settings({ordered.SLICE_ROWS_SETTING: "8"})
     monkeypatch.setattr(ordered, "MAX_CUTS", 12)
