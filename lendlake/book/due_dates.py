@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lendlake.book.month_end import monthly_payments
 from lendlake.functions.columns import named, stack
 from lendlake.functions.months import MonthRange
 from lendlake.operators.panel import Changes, highest
@@ -16,20 +17,23 @@ def due_date_changes(installments: DataFrame, months: MonthRange) -> Changes:
     """Each loan's ``progress`` through its schedules in each month that moves it on.
 
     The next due date is the one that follows, in the same schedule, the furthest instalment paid
-    so far. Before any payment it is the loan's earliest. Instalments are first reduced to one row
-    per schedule and day, which is what bounds the window.
+    so far. Before any payment it is the loan's earliest. A schedule's distinct due dates, which the
+    calendar bounds, travel as one sorted array and are looked up only for months with payments.
     """
-    days = installments.groupBy("loan_id", "segment", "due_on").agg(*named(effective_on="min(effective_on)"))
+    # The join would add this filter to one use of the schedules only, and they would be computed twice.
+    keyed = installments.where("loan_id IS NOT NULL AND segment IS NOT NULL")
+    schedules = keyed.groupBy("loan_id", "segment").agg(*named(dues="sort_array(collect_set(due_on))"))
     paid = (
-        days.selectExpr("*", "lead(due_on) OVER (PARTITION BY loan_id, segment ORDER BY due_on) AS next_due")
-        .where(months.reached("effective_on"))
-        .groupBy("loan_id", *named(ym=months.visible_from("effective_on")))
-        .agg(*named(progress="max((due_on, segment, next_due))"))
+        monthly_payments(installments, months, furthest="max((due_on, segment))")
+        .selectExpr("* EXCEPT (furthest)", "furthest.*")
+        .join(schedules, ["loan_id", "segment"])
+        .selectExpr("*", "get(dues, int(array_position(dues, due_on))) AS next_due")
+        .selectExpr("loan_id", "ym", "lowest", "(due_on, segment, next_due) AS progress")
     )
-    unpaid = installments.groupBy("loan_id").agg(
+    unpaid = schedules.groupBy("loan_id").agg(
         *named(
             ym=str(months.first),
-            progress="(date(NULL) AS due_on, bigint(NULL) AS segment, min(due_on) AS next_due)",
+            progress="(date(NULL) AS due_on, bigint(NULL) AS segment, min(get(dues, 0)) AS next_due)",
         )
     )
     return Changes(stack(paid, unpaid), highest("progress"))

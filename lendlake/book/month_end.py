@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,18 @@ def logged_changes(entries: DataFrame, months: MonthRange) -> Changes:
     return Changes(rows, held("logged"))
 
 
+def monthly_payments(installments: DataFrame, months: MonthRange, **figures: str) -> DataFrame:
+    """Per loan and month, the ``lowest`` balance among the instalments paid in it, and any other ``figures``.
+
+    Payments from before the range count in its first month.
+    """
+    return (
+        installments.where(months.reached("effective_on"))
+        .groupBy("loan_id", *named(ym=months.visible_from("effective_on")))
+        .agg(*named(lowest="min(balance)", **figures))
+    )
+
+
 def loan_months(loans: DataFrame, months: MonthRange, *changes: Changes, attributes: Sequence[str] = ()) -> DataFrame:
     """A monthly panel of ``loans``, each from the month it was paid out, with its ``attributes``.
 
@@ -60,23 +73,21 @@ def positions(
     *changes: Changes,
     attributes: Sequence[str] = (),
     loans: DataFrame | None = None,
+    payments: Changes | None = None,
 ) -> DataFrame:
     """``status`` and ``balance`` of the booked loans, or of ``loans``, at each month end.
 
     The status is the last one logged, PL if none. The balance is the lowest scheduled balance
     among the instalments paid so far, else the amount lent. A closed loan owes nothing, and a
     performing loan that owes nothing is repaid. Reports that need more per loan and month pass
-    their own ``changes``, which ride in the same shuffle.
+    their own ``changes``, which ride in the same shuffle. Changes built on :func:`monthly_payments`
+    go in ``payments``, and the instalments are then not read a second time for the balance.
     """
-    paid_down = (
-        ledger.installments.where(f"balance IS NOT NULL AND {months.reached('effective_on')}")
-        .groupBy("loan_id", *named(ym=months.visible_from("effective_on")))
-        .agg(*named(lowest="min(balance)"))
-    )
+    payments = payments or Changes(monthly_payments(ledger.installments, months))
     panel = loan_months(
         ledger.booked_loans if loans is None else loans,
         months,
-        Changes(paid_down, {"lowest": "min(lowest)"}),
+        replace(payments, running={**payments.running, "lowest": "min(lowest)"}),
         logged_changes(ledger.status_entries, months),
         *changes,
         attributes=["amount", *attributes],

@@ -23,7 +23,7 @@ from lendlake.book.statuses import (
 )
 from lendlake.functions.buckets import delinquency_bucket
 from lendlake.functions.columns import exprs, named, one_of, present
-from lendlake.functions.money import as_money, total
+from lendlake.functions.money import as_money, sum_money
 from lendlake.functions.months import month_end, months_since, ym
 from lendlake.funding.owners import owner_changes
 from lendlake.operators.panel import LOAN_MONTHS, Changes, highest
@@ -175,7 +175,7 @@ def reversal_balance_correction(spark: SparkSession, source: Source, policy: Pol
 
 def _monthly_cash(tape: DataFrame) -> Changes:
     """The ``cash`` that took effect in each month: all that was paid, its late fees, and the longest delay."""
-    paid, late_fee = as_money("sum(amount_paid + payoff)"), as_money("sum(late_fee)")
+    paid, late_fee = sum_money("amount_paid + payoff"), sum_money("late_fee")
     cash = f"({paid} AS paid, {late_fee} AS late_fee, max(days_late) AS days_late)"
     months = tape.where("effective_on IS NOT NULL").groupBy("loan_id", *named(ym=ym("effective_on")))
     return Changes(months.agg(*named(cash=cash)), own=["cash"])
@@ -193,7 +193,7 @@ def _live_schedules(tape: DataFrame) -> Changes:
     rows = (
         tape.where("kind != 'sale'")
         .groupBy("loan_id", "segment", "ym")
-        .agg(*named(opening=opening, recovered=total("principal_recovered")))
+        .agg(*named(opening=opening, recovered=sum_money("principal_recovered")))
         .withColumns(exprs(opening=f"first(opening) {so_far}", recovered=as_money(f"sum(recovered) {so_far}")))
         .groupBy("loan_id", "ym")
         .agg(*named(schedule="max((segment, ym, opening, recovered))"))

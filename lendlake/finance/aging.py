@@ -11,7 +11,7 @@ from lendlake.book.due_dates import NEXT_DUE, due_date_changes
 from lendlake.book.month_end import positions
 from lendlake.functions.buckets import DELINQUENCY_BUCKETS, delinquency_bucket
 from lendlake.functions.columns import literal, named, one_of, present
-from lendlake.functions.money import total
+from lendlake.functions.money import sum_money, total
 from lendlake.functions.months import MonthRange, last_day, month_end
 from lendlake.operators.panel import matrix, pad
 from lendlake.policy import DEFAULT_POLICY, Policy
@@ -25,7 +25,7 @@ VINTAGE_LABELS = ("Granted", "Recovery", *DELINQUENCY_BUCKETS, "Written down")
 
 def aged_positions(ledger: Ledger, months: MonthRange) -> DataFrame:
     """The month-end book with the ``next_due`` date of each loan."""
-    book = positions(ledger, months, due_date_changes(ledger.installments, months))
+    book = positions(ledger, months, payments=due_date_changes(ledger.installments, months))
     return book.selectExpr("* EXCEPT (progress)", f"{NEXT_DUE} AS next_due")
 
 
@@ -41,7 +41,7 @@ def publish_aging(book: DataFrame, policy: Policy, root: str) -> DataFrame:
         WHEN status = 'CS' THEN 'CS'
         ELSE {delinquency_bucket(f"datediff({month_end('ym')}, next_due)")} END"""
     labelled = book.groupBy("ym", *named(label=label)).agg(
-        *named(balance="sum(balance)", granted=total("amount", "ym = vintage_ym"))
+        *named(balance=sum_money("balance"), granted=sum_money("amount", "ym = vintage_ym"))
     )
     amounts = {name: total("balance", f"label = '{name}'") for name in AGING_LABELS}
     amounts["Total"] = total("balance", one_of("label", DELINQUENCY_BUCKETS))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.book.month_end import positions
+from lendlake.book.month_end import monthly_payments, positions
 from lendlake.collateral.allocation import sales_net_of_vat
 from lendlake.functions.columns import named, present, stack
-from lendlake.functions.money import as_money, total
+from lendlake.functions.money import as_money, sum_money
 from lendlake.functions.months import ym
 from lendlake.operators.panel import Changes
 from lendlake.policy import DEFAULT_POLICY, Policy
@@ -42,7 +42,7 @@ def daily_collections(spark: SparkSession, source: Source, policy: Policy = DEFA
         "greatest(payoff, 0) AS cancellations",
     )
     sales = sales_net_of_vat(ledger).selectExpr("loan_id", "cashed_on AS pay_date", "principal AS car_sale_revenue")
-    sums = {name: total(name) for name in (*components, "cancellations", "car_sale_revenue")}
+    sums = {name: sum_money(name) for name in (*components, "cancellations", "car_sale_revenue")}
     days = ledger.booked(stack(installments, sales)).groupBy("pay_date").agg(*named(**sums))
     return present(days, "pay_date", f"{ym('pay_date')} AS ym", *sums)
 
@@ -60,13 +60,11 @@ def full_installment_actuals(
         "service_fee": signed("service_fee"),
         "vat": signed(VAT),
     }
-    sums = {"payoff": "sum(payoff)", **{name: total(amount, IS_PAYMENT) for name, amount in components.items()}}
-    paid = (
-        ledger.installments.where(months.holds("effective_on"))
-        .groupBy("loan_id", *named(ym=ym("effective_on")))
-        .agg(*named(**{name: as_money(amount) for name, amount in sums.items()}))
-        .selectExpr("loan_id", "ym", f"struct({', '.join(sums)}) AS paid")
-    )
+    in_range = months.holds("effective_on")
+    sums = {name: sum_money(amount, f"{in_range} AND {IS_PAYMENT}") for name, amount in components.items()}
+    sums["payoff"] = sum_money("payoff", in_range)
+    fields = ", ".join(f"{amount} AS {name}" for name, amount in sums.items())
+    paid = monthly_payments(ledger.installments, months, paid=f"({fields})")
     cashed = ledger.sales.where(months.holds("cashed_on"))
     sold = cashed.groupBy("loan_id", *named(ym=ym("cashed_on"))).agg(*named(car_sale=as_money("sum(price)")))
     identities = (
@@ -75,7 +73,7 @@ def full_installment_actuals(
         .select("loan_id", "extended", "plate", "tax_id")
     )
     actuals = (
-        positions(ledger, months, Changes(paid, own=["paid"]), Changes(sold, own=["car_sale"]))
+        positions(ledger, months, Changes(sold, own=["car_sale"]), payments=Changes(paid, own=["paid"]))
         .join(identities, "loan_id")
         .selectExpr(
             "loan_id",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.functions.columns import literal, named, one_of, present, stack
-from lendlake.functions.money import or_zero, total
+from lendlake.functions.money import or_zero, sum_money, total
 from lendlake.functions.months import months_since, ym
 from lendlake.operators.panel import matrix
 from lendlake.policy import DEFAULT_POLICY, Policy
@@ -31,7 +31,7 @@ def vintage_curves(ledger: Ledger) -> DataFrame:
         _cash_flows(ledger)
         .join(loans.select("loan_id", "vintage_ym"), "loan_id")
         .groupBy("vintage_ym", "is_sale", *named(period=months_since("vintage_ym", ym("effective_on"))))
-        .agg(*named(collected="sum(collected)", received="sum(received)"))
+        .agg(*named(collected=sum_money("collected"), received=sum_money("received")))
     )
     last_period = months_since("vintage_ym", str(ledger.policy.book_months.last))
     periods = (

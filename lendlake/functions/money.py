@@ -24,6 +24,14 @@ def total(amount: str, where: str | None = None) -> str:
     return f"coalesce(sum({amount}){condition}, 0)"
 
 
+def sum_money(amount: str, where: str | None = None) -> str:
+    """Aggregate: :func:`total` of the amounts on single rows, added as whole cents at half the cost.
+
+    The conversion is exact for amounts with two decimals below 10 ** 13, so use ``total`` for sums of sums.
+    """
+    return as_money(f"{total(f'bigint(rint(double({amount}) * 100))', where)} * 0.01")
+
+
 def to_cents(amount: str) -> str:
     """Rounded half-even to the cent."""
     return as_money(f"bround({amount}, 2)")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.columns import literal, named, present
-from lendlake.functions.money import total
+from lendlake.functions.money import sum_money
 from lendlake.functions.months import MonthRange, ym
 from lendlake.operators.ordered import as_of, row_number, scan, upcoming
 from lendlake.operators.panel import Changes, held, monthly_panel
@@ -125,9 +125,9 @@ def owner_remittance(spark: SparkSession, source: Source, policy: Policy = DEFAU
         "segment", "installment_id", "loan_id", "effective_on", "amount_paid", "payoff"
     )
     amounts = {
-        "payments": total("amount_paid", "amount_paid > 0"),
-        "reversals": total("amount_paid", "amount_paid < 0"),
-        "cancellations": total("payoff"),
+        "payments": sum_money("amount_paid", "amount_paid > 0"),
+        "reversals": sum_money("amount_paid", "amount_paid < 0"),
+        "cancellations": sum_money("payoff"),
     }
     owed = (
         with_owner_on(cash, ledger, ["segment", "installment_id"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendlake import codes
 from lendlake.book.month_end import logged_changes
 from lendlake.functions.columns import literal, named, present, stack
-from lendlake.functions.money import or_zero, total
+from lendlake.functions.money import or_zero, sum_money, total
 from lendlake.functions.months import MonthRange, months_since, shift_month, ym
 from lendlake.operators.panel import LOAN_MONTHS, monthly_panel
 from lendlake.policy import DEFAULT_POLICY, Policy
@@ -26,10 +26,11 @@ def revenue_runoff_forecast(spark: SparkSession, source: Source, policy: Policy
     ledger, review = Ledger(spark, source, policy), MonthRange.at(policy.review_date)
     day = literal(policy.review_date)
     performing = logged_changes(ledger.status_entries, review).rows.where("logged = 'PL'").select("loan_id")
+    revenue = or_zero("interest", "origination_fee", "service_fee")
     scheduled = (
         ledger.original_installments.where(f"due_on > {day} AND (effective_on IS NULL OR effective_on > {day})")
         .groupBy("loan_id", *named(ym=ym("due_on")))
-        .agg(*named(principal=total("principal"), revenue=total(or_zero("interest", "origination_fee", "service_fee"))))
+        .agg(*named(principal=sum_money("principal"), revenue=sum_money(revenue)))
         .join(ledger.booked(performing, "product", "paid_out_on").where(f"paid_out_on <= {day}"), "loan_id")
         .groupBy("product", "ym")
         .agg(*named(loans="count(*)", principal="sum(principal)", revenue="sum(revenue)"))
@@ -101,7 +102,7 @@ def vintage_completion_forecast(
     cash = (
         ledger.booked(paid, "vintage_ym")
         .groupBy("vintage_ym", *named(period=f"greatest({months_since('vintage_ym', ym('effective_on'))}, 0)"))
-        .agg(*named(cash=f"sum{CASH}"))
+        .agg(*named(cash=sum_money(CASH)))
     )
     vintages = ledger.booked_loans.select("vintage_ym").distinct()
     periods = vintages.selectExpr("*", f"explode(sequence(0, {horizon})) AS period")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.functions.columns import array_of, named, present, stack
-from lendlake.functions.money import or_zero, total
+from lendlake.functions.money import or_zero, sum_money, total
 from lendlake.functions.months import ym
 from lendlake.operators.joins import attach
 from lendlake.operators.ordered import previous, scan
@@ -116,10 +116,10 @@ def tape_cash_tie_out(spark: SparkSession, source: Source, policy: Policy = DEFA
         .groupBy(*named(ym=ym("effective_on")))
         .agg(
             *named(
-                source_cash=total(CASH),
-                payments=total("amount_paid", f"is_live AND {IS_PAYMENT}"),
-                prepayments=total("payoff", "is_live AND payoff > 0"),
-                on_replaced_schedules=total(CASH, "NOT is_live"),
+                source_cash=sum_money(CASH),
+                payments=sum_money("amount_paid", f"is_live AND {IS_PAYMENT}"),
+                prepayments=sum_money("payoff", "is_live AND payoff > 0"),
+                on_replaced_schedules=sum_money(CASH, "NOT is_live"),
             )
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.book.month_end import positions
 from lendlake.functions.columns import ascii_upper, named, present, stack
-from lendlake.functions.money import as_money, ratio, total
+from lendlake.functions.money import as_money, ratio, sum_money, total
 from lendlake.functions.months import month_number, numbered_month, ym
 from lendlake.operators.graph import connected_components, follow_to_root
 from lendlake.operators.joins import attach
@@ -29,7 +29,7 @@ def borrower_concentration(
         .where("ym % 100 IN (3, 6, 9, 12) AND balance > 0 AND customer_id IS NOT NULL")
         .selectExpr("ym", "balance", "explode(array(customer_id, NULL)) AS customer_id")
         .groupBy("ym", "customer_id")
-        .agg(*named(loans="count(*)", exposure="sum(balance)"))
+        .agg(*named(loans="count(*)", exposure=sum_money("balance")))
     )
     # Spark applies the rank limit inside each task first, so a quarter's customers never meet in one.
     by_size = "OVER (PARTITION BY ym ORDER BY exposure DESC, customer_id)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.functions.columns import named, one_of, present, stack
-from lendlake.functions.money import ratio, total
+from lendlake.functions.money import ratio, sum_money, total
 from lendlake.functions.months import months_since, ym
 from lendlake.operators.ordered import running_sum, scan, upcoming
 from lendlake.policy import DEFAULT_POLICY, Policy
@@ -73,7 +73,7 @@ def loss_given_default(spark: SparkSession, source: Source, policy: Policy = DEF
     days = (
         inflows.where("effective_on IS NOT NULL")
         .groupBy("loan_id", "effective_on")
-        .agg(*named(**{name: f"sum({name})" for name in amounts}))
+        .agg(*named(**{name: sum_money(name) for name in amounts}))
     )
     recoveries = (
         ledger.booked(first_write_offs(ledger))

@@ -8,7 +8,7 @@ from lendlake import codes
 from lendlake.book.month_end import logged_months
 from lendlake.functions.buckets import delinquency_bucket
 from lendlake.functions.columns import named, one_of, present
-from lendlake.functions.money import ratio, total
+from lendlake.functions.money import ratio, sum_money
 from lendlake.functions.months import MonthRange, month_end, shift_month, ym
 from lendlake.operators.panel import LOAN_MONTHS, Changes, held
 from lendlake.policy import DEFAULT_POLICY, Policy
@@ -79,9 +79,10 @@ def collection_efficiency(spark: SparkSession, source: Source, policy: Policy =
     )
     amount = "least(coalesce(amount_paid, 0), amount_due)"
     collected = {
-        f"collected_{days}": total(amount, f"datediff(effective_on, due_on) <= {days}") for days in COLLECTION_HORIZONS
+        f"collected_{days}": sum_money(amount, f"datediff(effective_on, due_on) <= {days}")
+        for days in COLLECTION_HORIZONS
     }
-    sums = {"installments": "count(*)", "due": "sum(amount_due)", **collected}
+    sums = {"installments": "count(*)", "due": sum_money("amount_due"), **collected}
     levels = (
         ledger.booked(billed, "product")
         .groupBy("product", *named(ym=ym("due_on")))

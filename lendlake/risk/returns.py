@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.columns import named, present, stack
-from lendlake.functions.money import total
+from lendlake.functions.money import sum_money, total
 from lendlake.functions.months import month_number, numbered_month, ym
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
@@ -87,7 +87,7 @@ def loan_realised_yield(spark: SparkSession, source: Source, policy: Policy = DE
         )
         .where("effective_on IS NOT NULL AND cash != 0")
         .groupBy("loan_id", *named(n=month_number(ym("effective_on"))))
-        .agg(*named(cash="sum(cash)"))
+        .agg(*named(cash=sum_money("cash")))
     )
     loans = ledger.booked_loans.selectExpr(
         "loan_id", f"{month_number('vintage_ym')} AS starts", "coalesce(amount, 0) - coalesce(opening_fee, 0) AS outlay"

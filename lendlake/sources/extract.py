@@ -48,18 +48,22 @@ def classify_rows(parsed: DataFrame, ledger: Ledger) -> DataFrame:
     return checked.selectExpr(*parsed.columns, f"{outcome} AS outcome")
 
 
-def load_extract(ledger: Ledger, extract: str, root: str) -> DataFrame:
+def load_extract(ledger: Ledger, extract: str, root: str, quoted_line_breaks: bool = False) -> DataFrame:
     """The rows of an extract (a file or folder with headers) with their outcome, from the columnar copy.
 
     The copy has a subfolder per outcome: the accepted rows, and a quarantine for each reason. It
     is named after the extract's files, so the same extract is parsed only once and a changed one anew.
+    Set ``quoted_line_breaks`` only if fields can span lines: each file is then read by a single task.
     """
     spark = ledger.spark
-    fingerprint = hashlib.sha256(repr((str(extract), files.entries(spark, str(extract)))).encode()).hexdigest()
+    identity = (str(extract), quoted_line_breaks, files.entries(spark, str(extract)))
+    fingerprint = hashlib.sha256(repr(identity).encode()).hexdigest()
     folder = f"{root}/installment_extract/{fingerprint[:16]}"
     if not files.is_complete(spark, folder):
-        reader = spark.read.schema(_PARSED_SCHEMA).options(**CSV_READ_OPTIONS, columnNameOfCorruptRecord="raw_line")
-        parsed = materialize(reader.option("enforceSchema", "false").csv(str(extract)), "extract")
+        reader = spark.read.schema(_PARSED_SCHEMA).options(
+            **CSV_READ_OPTIONS, columnNameOfCorruptRecord="raw_line", enforceSchema=False, multiLine=quoted_line_breaks
+        )
+        parsed = materialize(reader.csv(str(extract)), "extract")
         classify_rows(parsed, ledger).write.parquet(folder, mode="overwrite", partitionBy=["outcome"])
     return spark.read.schema(f"{_PARSED_SCHEMA}, outcome STRING").parquet(folder)
 

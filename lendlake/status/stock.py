@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake import codes
 from lendlake.book.month_end import positions
 from lendlake.functions.columns import literal, named, one_of, present
-from lendlake.functions.money import ratio, total
+from lendlake.functions.money import ratio, sum_money, total
 from lendlake.functions.months import MonthRange, month_number, quarter_label, shift_month
 from lendlake.operators.panel import pad
 from lendlake.policy import DEFAULT_POLICY, Policy
@@ -29,7 +29,7 @@ LONGEST_STREAK = 7
 
 def stock_by_status(book: DataFrame) -> DataFrame:
     """``loans`` and ``balance`` per month and status: the small table that every stock figure comes from."""
-    return book.groupBy("ym", "status").agg(*named(loans="count(*)", balance="sum(balance)"))
+    return book.groupBy("ym", "status").agg(*named(loans="count(*)", balance=sum_money("balance")))
 
 
 def stock_totals(name: str, statuses: Sequence[str]) -> dict[str, str]:

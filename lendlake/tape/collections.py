@@ -13,7 +13,7 @@ from lendlake import codes
 from lendlake.book.portfolio import PROFILE_COLUMNS, owned_book, reported_book, ruled_book, tape_and_profiles
 from lendlake.collateral.allocation import sales_net_of_vat
 from lendlake.functions.columns import exprs, named, present, stack
-from lendlake.functions.money import as_money, or_zero, to_cents, total
+from lendlake.functions.money import as_money, or_zero, sum_money, to_cents
 from lendlake.functions.months import ym
 from lendlake.funding.owners import with_owner_on
 from lendlake.operators.ordered import latest, nulls_last, running_sum, scan, upcoming
@@ -141,15 +141,13 @@ def build_collections(allocated: DataFrame, month_ends: DataFrame, profiles: Dat
 def monthly_actuals(allocated: DataFrame, book: DataFrame, ledger: Ledger) -> DataFrame:
     """The allocated tape per loan and month: cash by the month it took effect, with extensions kept apart."""
     sums = {
-        **{name: total(f"actual_{name}", "NOT is_extension") for name in ACTUALS},
-        "prepayment": total("prepayment", "NOT is_extension"),
-        "extension_prepayment": total("prepayment", "is_extension"),
-        "extension_principal": total("actual_principal", "is_extension"),
-        "extension_fee": total("actual_origination_fee", "is_extension"),
+        **{name: sum_money(f"actual_{name}", "NOT is_extension") for name in ACTUALS},
+        "prepayment": sum_money("prepayment", "NOT is_extension"),
+        "extension_prepayment": sum_money("prepayment", "is_extension"),
+        "extension_principal": sum_money("actual_principal", "is_extension"),
+        "extension_fee": sum_money("actual_origination_fee", "is_extension"),
     }
-    cash = allocated.groupBy("loan_id", *named(ym=ym("effective_on"))).agg(
-        *named(**{name: as_money(amount) for name, amount in sums.items()})
-    )
+    cash = allocated.groupBy("loan_id", *named(ym=ym("effective_on"))).agg(*named(**sums))
     loans = ledger.booked_loans.join(ledger.customers, "customer_id", "left")
     return (
         reported_book(book, ledger.policy)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.columns import exprs, named, present
-from lendlake.functions.money import net_of_vat, or_zero, total, vat_within
+from lendlake.functions.money import net_of_vat, or_zero, sum_money, vat_within
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.tape.installments import IS_PAYMENT, VAT, signed, with_facts
@@ -32,7 +32,7 @@ def bucket_payments(facts: DataFrame, **extra: str) -> DataFrame:
         "vat": VAT,
     }
     fees = ("late_fee", "late_fee_vat", "plus_fee")
-    sums = {name: total(amount) for name, amount in {**components, **{fee: fee for fee in fees}}.items()}
+    sums = {name: sum_money(amount) for name, amount in {**components, **{fee: fee for fee in fees}}.items()}
     days = (
         facts.where(f"{IS_PAYMENT} AND effective_on IS NOT NULL")
         .groupBy("loan_id", "effective_on")
@@ -105,10 +105,10 @@ def short_payment_rebalance(spark: SparkSession, source: Source, policy: Policy
         .groupBy("loan_id", "effective_on")
         .agg(
             *named(
-                amount_paid="sum(amount_paid)",
-                components=f"sum({or_zero(*CHARGED)})",
-                service_fee=total("service_fee"),
-                service_vat=total("service_vat"),
+                amount_paid=sum_money("amount_paid"),
+                components=sum_money(or_zero(*CHARGED)),
+                service_fee=sum_money("service_fee"),
+                service_vat=sum_money("service_vat"),
             )
         )
     )
@@ -130,7 +130,7 @@ def principal_recovered_running(spark: SparkSession, source: Source, policy: Pol
     days = (
         ledger.installments.where(f"{IS_PAYMENT} AND effective_on IS NOT NULL")
         .groupBy("loan_id", "effective_on")
-        .agg(*named(principal=total(signed("principal")), fee=total(signed("origination_fee"))))
+        .agg(*named(principal=sum_money(signed("principal")), fee=sum_money(signed("origination_fee"))))
     )
     so_far = "OVER (PARTITION BY loan_id ORDER BY effective_on)"
     running = ledger.booked(days, "amount", "opening_fee").selectExpr(

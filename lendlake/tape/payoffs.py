@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.functions.columns import exprs, literal, named, present
-from lendlake.functions.money import net_of_vat, to_cents, total, vat_within
+from lendlake.functions.money import net_of_vat, sum_money, to_cents, total, vat_within
 from lendlake.operators.joins import attach
 from lendlake.operators.ordered import previous, scan
 from lendlake.operators.waterfall import waterfall
@@ -24,7 +24,7 @@ def payoffs_with_debt(ledger: Ledger, installments: DataFrame) -> DataFrame:
     repaid = (
         installments.where(IS_PAYMENT)
         .groupBy("loan_id")
-        .agg(*named(principal_paid=total(signed("principal")), fee_paid=total(signed("origination_fee"))))
+        .agg(*named(principal_paid=sum_money(signed("principal")), fee_paid=sum_money(signed("origination_fee"))))
     )
     debts = (
         ledger.booked_loans.join(repaid, "loan_id", "left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.columns import named, present
+from lendlake.functions.money import sum_money
 from lendlake.operators.ordered import Measure, overall, previous, row_number, scan, upcoming
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
@@ -68,7 +69,7 @@ def segment_principal_rollforward(spark: SparkSession, source: Source, policy: P
     """
     ledger = Ledger(spark, source, policy)
     totals = ledger.installments.groupBy("loan_id", "segment").agg(
-        *named(starts_on="min(due_on)", recovered=f"sum({PRINCIPAL_RECOVERED})")
+        *named(starts_on="min(due_on)", recovered=sum_money(PRINCIPAL_RECOVERED))
     )
     schedules = scan_schedules(
         totals, ledger, segment_no=row_number(), segments=overall("sum", "1"), replaces=previous("segment")

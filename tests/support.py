@@ -8,6 +8,7 @@ import io
 import math
 import os
 import re
+import tempfile
 from collections.abc import Callable
 from datetime import date, datetime
 from decimal import Decimal
@@ -50,7 +51,12 @@ _TYPES = {
 
 
 def local_session() -> SparkSession:
-    spark = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-"),
+    }
+    spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

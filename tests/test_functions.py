@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from lendlake.functions import buckets, money, months
-from lendlake.functions.columns import literal, one_of
+from lendlake.functions.columns import literal, named, one_of
 from lendlake.policy import Policy
 
 
@@ -47,6 +47,14 @@ def test_rounding_is_half_even_on_exact_values(spark):
     assert rounded == [Decimal("0.12"), Decimal("0.14"), Decimal("0.0062")]
 
 
+def test_summing_whole_cents_is_exact_up_to_its_limit(spark):
+    cents = "xxhash64(id) % bigint(pow(10, 1 + id % 15))"
+    amounts = spark.range(300_000).selectExpr("id div 3 AS key", f"CAST({cents} * 0.01 AS DECIMAL(15, 2)) AS amount")
+    sums = amounts.groupBy("key").agg(*named(fast=money.sum_money("amount"), exact="sum(amount)"))
+    assert sums.where("NOT fast <=> exact").isEmpty()
+    assert evaluate(spark, money.sum_money("CAST(NULL AS DECIMAL(12, 2))"), money.sum_money("1.5", "false")) == [0, 0]
+
+
 def test_a_zero_divisor_gives_zero(spark):
     assert evaluate(spark, money.ratio("5", "0"), money.ratio("5", "NULL"), money.rounded_share("5", "0")) == [0, 0, 0]
 

@@ -55,6 +55,14 @@ def test_an_extract_survives_the_round_trip_and_is_parsed_once(spark, awkward, t
     assert modified_times(tmp_path / "out") == written
 
 
+def test_an_extract_may_have_fields_that_span_lines(spark, tmp_path):
+    rows = [installment(1, 1, "2024-11-10", estado="a\nb"), installment(2, 1, "2024-11-10", estado="")]
+    ledger = Ledger(spark, write_source(tmp_path / "source", cuotas=rows))
+    export_csv(ledger.table("cuotas"), str(tmp_path / "text"))
+    loaded = load_extract(ledger, str(tmp_path / "text"), str(tmp_path / "out"), quoted_line_breaks=True)
+    assert rows_of(loaded, "id", "estado") == [(1, "a\nb"), (2, "")]
+
+
 def test_bad_rows_of_an_extract_are_quarantined_with_their_reason(spark, tmp_path):
     rows = [
         installment(1, 1, "2024-11-10", importecuota=10),
