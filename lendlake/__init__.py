@@ -1 +1,11 @@
-"""Loan-book analytics on Apache Spark for a lender whose instalment loans are secured on cars."""
+"""Loan-book analytics on Apache Spark for a lender whose instalment loans are secured on cars.
+
+The jobs are gathered in :mod:`lendlake.jobs`; this module has what is needed to call them.
+"""
+
+from lendlake.policy import Policy
+from lendlake.session import build_session
+from lendlake.sources import Ledger, catalog_source
+from lendlake.storage.publish import Destination
+
+__all__ = ["Destination", "Ledger", "Policy", "build_session", "catalog_source"]

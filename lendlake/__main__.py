@@ -70,7 +70,7 @@ def prepare(options: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
     parameters = inspect.signature(options.job).parameters
     given = {name: value for name, value in vars(options).items() if value is not None}
     policy = replace(parameters["policy"].default, **{f.name: given[f.name] for f in fields(Policy) if f.name in given})
-    destination = Destination(options.to, options.out, options.table, options.mode)
+    destination = Destination(options.to, None if options.to == "table" else options.out, options.table, options.mode)
     offered = {"out_dir": options.out, "destination": destination} | {n: given[n] for n in _JOB_OPTIONS if n in given}
 
     def run(spark: SparkSession) -> DataFrame:

@@ -40,11 +40,12 @@ def pack_reports(figures: DataFrame, months: MonthRange) -> dict[str, DataFrame]
     new_npl_shares = [
         f"{rounded_share(f'new_npl_{unit}', f'total_{unit}')} AS new_npl_{unit}_share" for unit in flows.UNITS
     ]
+    master_book = [f"total_{unit} + stock_{unit} AS master_{unit}" for unit in flows.UNITS]
     reports = {
         STOCK_TITLE: stock_sheet(figures, months).drop("quarter"),
         "NPL": with_shares("NPL", flows.npl_sheet(figures, months)).selectExpr("*", *new_npl_shares),
         "CPR": with_shares("CPR", flows.cpr_sheet(figures, months)),
-        "IMP": with_shares("IMP", flows.imp_sheet(figures, months)),
+        "IMP": with_shares("IMP", flows.imp_sheet(figures, months)).selectExpr("*", *master_book),
         "CS": flows.cs_sheet(figures, months),
         "LLR": with_shares("LLR", flows.llr_sheet(figures, months)),
     }

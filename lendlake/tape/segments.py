@@ -13,6 +13,7 @@ from lendlake.functions.money import sum_money
 from lendlake.operators.ordered import Measure, overall, previous, row_number, scan, upcoming
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
+from lendlake.storage.workspace import materialize
 from lendlake.tape.installments import PRINCIPAL_RECOVERED
 
 _BY_DUE_DATE = ("due_on", "segment", "installment_id")
@@ -35,9 +36,7 @@ def mark_live(rows: DataFrame, ledger: Ledger) -> DataFrame:
     schedules = ledger.installments.groupBy("loan_id", "segment").agg(
         *named(starts=f"min({_PLACE})", paid_to=f"max({_PLACE}) FILTER (WHERE effective_on IS NOT NULL)")
     )
-    neighbours = scan_schedules(
-        schedules, ledger, replaced_at=upcoming("starts"), earlier=previous("struct(paid_to)")
-    )
+    neighbours = scan_schedules(schedules, ledger, replaced_at=upcoming("starts"), earlier=previous("struct(paid_to)"))
     overruns, follows_overrun = "paid_to > replaced_at", "coalesce(earlier.paid_to > starts, false)"
     stretches = neighbours.selectExpr(
         "loan_id",
@@ -45,8 +44,9 @@ def mark_live(rows: DataFrame, ledger: Ledger) -> DataFrame:
         f"IF(replaced_at IS NULL OR {overruns} AND {follows_overrun}, earlier.paid_to, NULL) AS live_after",
         f"IF({overruns} AND NOT {follows_overrun}, paid_to, replaced_at) AS live_until",
     ).where("live_after IS NOT NULL OR live_until IS NOT NULL")
+    # Only restructured loans have stretches. Stored, their size is known before ``rows`` are shuffled for them.
     return (
-        rows.join(stretches, ["loan_id", "segment"], "left")
+        rows.join(materialize(stretches, "stretches"), ["loan_id", "segment"], "left")
         .selectExpr("*", f"coalesce({_PLACE} > live_after, true) AND coalesce({_PLACE} <= live_until, true) AS is_live")
         .drop("live_after", "live_until")
     )
@@ -71,9 +71,10 @@ def segment_principal_rollforward(spark: SparkSession, source: Source, policy: P
     totals = ledger.installments.groupBy("loan_id", "segment").agg(
         *named(starts_on="min(due_on)", recovered=sum_money(PRINCIPAL_RECOVERED))
     )
-    schedules = scan_schedules(
+    numbered = scan_schedules(
         totals, ledger, segment_no=row_number(), segments=overall("sum", "1"), replaces=previous("segment")
     )
+    schedules = materialize(numbered, "schedules")
     successors = schedules.selectExpr("loan_id", "replaces AS segment", "segment AS successor", "starts_on")
     taken_over = (
         ledger.installments.join(successors, ["loan_id", "segment"])

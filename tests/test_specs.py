@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from lendlake.jobs import JOBS
@@ -10,15 +13,28 @@ from lendlake.specs import spec_path
 from tests.support import assert_meets_spec, sample_tables
 
 SPECIFIED = [job for job in JOBS if spec_path(job).exists()]
-specified = pytest.mark.parametrize("job", SPECIFIED, ids=lambda job: job.__name__)
 
 
-@specified
-def test_on_the_sample_tables(spark, job):
-    assert_meets_spec(spark, job, sample_tables("sf0.001"))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward) -> Iterator[dict[str, Future]]:
+    """The selected comparisons by test id, run a few at a time because each leaves most cores idle."""
+    slicing = spark.newSession()
+    slicing.conf.set(SLICE_ROWS_SETTING, "4")
+    inputs = {"sample": (spark, sample_tables("sf0.001")), "awkward": (slicing, awkward)}
+
+    def compare(job, tables: str) -> int:
+        session, source = inputs[tables]
+        return assert_meets_spec(session, job, source)
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    selected = (item for item in request.session.items if item.module is request.module)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@specified
-def test_on_awkward_rows_with_large_loans_sliced(spark, awkward, settings, job):
-    settings({SLICE_ROWS_SETTING: "4"})
-    assert assert_meets_spec(spark, job, awkward) > 0
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("job", SPECIFIED, ids=lambda job: job.__name__)
+def test_job_meets_its_specification(request, comparisons, job, tables):
+    """On the awkward rows large loans are sliced, and no result may be empty."""
+    rows = comparisons[request.node.nodeid].result()
+    assert rows > 0 or tables == "sample"
