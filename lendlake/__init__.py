@@ -7,5 +7,6 @@ from lendlake.policy import Policy
 from lendlake.session import build_session
 from lendlake.sources import Ledger, catalog_source
 from lendlake.storage.publish import Destination
+from lendlake.storage.versions import VersionedFolder
 
-__all__ = ["Destination", "Ledger", "Policy", "build_session", "catalog_source"]
+__all__ = ["Destination", "Ledger", "Policy", "VersionedFolder", "build_session", "catalog_source"]

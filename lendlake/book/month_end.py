@@ -15,6 +15,7 @@ from lendlake.operators.panel import Changes, held, monthly_panel
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.storage import files
+from lendlake.storage.versions import VersionedFolder
 from lendlake.storage.workspace import output_folder, store
 
 # Log rows count in their business month, even when back-dated, and within it as recorded.
@@ -114,7 +115,7 @@ def store_book(ledger: Ledger, months: MonthRange, root: str) -> DataFrame:
 
 def read_book(spark: SparkSession, folder: str) -> DataFrame:
     """A stored book without its rows that lack a valid month. A filter on ``ym`` reads only those months."""
-    stored = spark.read.schema(STORED_BOOK_SCHEMA).parquet(folder)
+    stored = spark.read.schema(STORED_BOOK_SCHEMA).parquet(*VersionedFolder(spark, folder).paths())
     return stored.withColumns(exprs(ym="try_cast(ym AS INT)")).where(is_month("ym"))
 
 
@@ -123,7 +124,7 @@ def stored_book(ledger: Ledger, months: MonthRange, root: str) -> DataFrame:
     for entry in reversed(files.entries(ledger.spark, _books(ledger, root))):
         folder, stored = f"{_books(ledger, root)}/{entry.name}", re.fullmatch(r"(\d{6})_(\d{6})", entry.name)
         covers = stored and int(stored[1]) <= months.first and months.last <= int(stored[2])
-        if covers and files.is_complete(ledger.spark, folder):
+        if covers and VersionedFolder(ledger.spark, folder).current():
             return read_book(ledger.spark, folder).where(f"ym BETWEEN {months.first} AND {months.last}")
     return store_book(ledger, months, root)
 

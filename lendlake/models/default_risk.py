@@ -21,6 +21,7 @@ from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.risk.defaults import first_write_offs
 from lendlake.sources import Ledger, Source
 from lendlake.storage import files
+from lendlake.storage.versions import VersionedFolder
 from lendlake.storage.workspace import concurrently, materialize, output_folder
 
 OUTCOME_DAYS = 730
@@ -53,16 +54,19 @@ class Scorecard:
         log_odds = " + ".join([f"double('{self.intercept}')", *terms])
         return records.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS probability")
 
-    def save(self, spark: SparkSession, root: str) -> None:
-        files.write_text(spark, f"{root}/default_risk/scorecard.json", json.dumps(asdict(self), indent=2))
+    def save(self, spark: SparkSession, root: str, quality: dict[str, float | None]) -> None:
+        """Save the model under an output folder, together with its quality on held-out loans."""
+        with VersionedFolder(spark, f"{root}/default_risk").writing() as path:
+            files.write_text(spark, f"{path}/scorecard.json", json.dumps(asdict(self), indent=2))
+            files.write_text(spark, f"{path}/test_quality.json", json.dumps(quality, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> Scorecard:
-        """The model saved under an output folder."""
-        saved = files.read_text(spark, f"{root}/default_risk/scorecard.json")
-        if saved is None:
+        """The model last saved under an output folder."""
+        saved = VersionedFolder(spark, f"{root}/default_risk").paths()
+        if not saved:
             raise FileNotFoundError(f"no default risk model is saved under {root}")
-        return cls(**json.loads(saved))
+        return cls(**json.loads(files.read_text(spark, f"{saved[0]}/scorecard.json")))
 
 
 def origination_records(ledger: Ledger, test_from: date) -> DataFrame:
@@ -127,10 +131,8 @@ def default_risk_model(
     root = output_folder(spark, out_dir)
     records = materialize(origination_records(Ledger(spark, source, policy), test_from), "originations")
     model = train(records.where("split = 'train'"), policy)
-    model.save(spark, root)
     scored = model.score(records)
-    quality = measure_quality(scored.where("split = 'test'"))
-    files.write_text(spark, f"{root}/default_risk/test_quality.json", json.dumps(quality, indent=2))
+    model.save(spark, root, measure_quality(scored.where("split = 'test'")))
     return scored.select("loan_id", "split", "defaulted", "probability")
 
 

@@ -19,6 +19,7 @@ from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.storage import files
 from lendlake.storage.publish import Destination, dated_folder, export_csv
+from lendlake.storage.versions import VersionedFolder
 from lendlake.storage.workspace import concurrently, output_folder, store
 from lendlake.tape.collections import allocate_cash, build_collections, month_end_figures, monthly_actuals
 from lendlake.tape.rows import live_tape
@@ -29,10 +30,10 @@ DEFAULT_REPORTS = ("portfolio", "collections_tape")
 
 @dataclass(frozen=True)
 class RunLog:
-    """Which steps of a run are finished, kept as a marker file per step beside the outputs.
+    """Which steps of a run are finished, recorded beside the outputs under the run's id.
 
-    A marker holds the id of the run, a digest of its parameters. A rerun with the same ones
-    skips the step; any other does it again.
+    The id is a digest of the run's parameters. A rerun with the same ones skips a finished step;
+    any other does it again.
     """
 
     ledger: Ledger
@@ -43,22 +44,22 @@ class RunLog:
     def run_id(self) -> str:
         return hashlib.sha256(repr(self.parameters).encode()).hexdigest()[:16]
 
-    def once[T](self, step: str, action: Callable[[], T], still_there: Callable[[], bool] = lambda: True) -> T | None:
+    def once(self, step: str, action: Callable[[], object], still_there: Callable[[], bool] = lambda: True) -> None:
         """Run ``action`` unless this run has finished the step before and its output is ``still_there``."""
         spark = self.ledger.spark
         marker = f"{dated_folder(self.root, 'finance_run', self.ledger.policy)}/{step}"
-        if files.read_text(spark, marker) == self.run_id and still_there():
-            return None
-        files.write_text(spark, marker, "started")
-        result = action()
-        files.write_text(spark, marker, self.run_id)
-        return result
+        if files.read_text(spark, marker) != self.run_id or not still_there():
+            files.write_text(spark, marker, "started")
+            action()
+            files.write_text(spark, marker, self.run_id)
 
     def table(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored result of a step, built and written only if it is not finished."""
+        """The stored result of a step, built and written only if its current version is not this run's."""
         spark, folder = self.ledger.spark, dated_folder(self.root, step, self.ledger.policy)
-        written = self.once(step, lambda: store(build(), folder), partial(files.is_complete, spark, folder))
-        return spark.read.parquet(folder) if written is None else written
+        for version in VersionedFolder(spark, folder).current():
+            if version.label == self.run_id:
+                return spark.read.parquet(version.path)
+        return store(build(), folder, label=self.run_id)
 
 
 def deliver_once(rows: DataFrame, name: str, destination: Destination, log: RunLog) -> DataFrame:

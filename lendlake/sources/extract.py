@@ -14,6 +14,7 @@ from lendlake.sources.ledger import Ledger
 from lendlake.sources.schemas import SCHEMAS
 from lendlake.storage import files
 from lendlake.storage.publish import CSV_READ_OPTIONS
+from lendlake.storage.versions import VersionedFolder
 from lendlake.storage.workspace import materialize
 
 _PARSED_SCHEMA = f"{SCHEMAS['cuotas']}, raw_line STRING"
@@ -58,14 +59,15 @@ def load_extract(ledger: Ledger, extract: str, root: str, quoted_line_breaks: bo
     spark = ledger.spark
     identity = (str(extract), quoted_line_breaks, files.entries(spark, str(extract)))
     fingerprint = hashlib.sha256(repr(identity).encode()).hexdigest()
-    folder = f"{root}/installment_extract/{fingerprint[:16]}"
-    if not files.is_complete(spark, folder):
+    copy = VersionedFolder(spark, f"{root}/installment_extract/{fingerprint[:16]}")
+    if not copy.current():
         reader = spark.read.schema(_PARSED_SCHEMA).options(
             **CSV_READ_OPTIONS, columnNameOfCorruptRecord="raw_line", enforceSchema=False, multiLine=quoted_line_breaks
         )
         parsed = materialize(reader.csv(str(extract)), "extract")
-        classify_rows(parsed, ledger).write.parquet(folder, mode="overwrite", partitionBy=["outcome"])
-    return spark.read.schema(f"{_PARSED_SCHEMA}, outcome STRING").parquet(folder)
+        with copy.writing() as path:
+            classify_rows(parsed, ledger).write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(f"{_PARSED_SCHEMA}, outcome STRING").parquet(*copy.paths())
 
 
 def load_summary(loaded: DataFrame) -> DataFrame:

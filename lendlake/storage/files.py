@@ -6,11 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
-
-# Write options that leave the marker even on a cluster that has turned it off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 class Entry(NamedTuple):
     """A file or folder."""
@@ -25,11 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` was committed."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
-
-
 def entries(spark: SparkSession, path: str) -> list[Entry]:
     """The contents of a folder by name, the file itself for a file, nothing for a missing path."""
     file_system, target = _resolve(spark, path)

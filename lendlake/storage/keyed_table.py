@@ -2,36 +2,24 @@
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.storage import files
-
-_BATCH_NAME = r"[A-Za-z0-9_.-]+"
-_WRITE_FOLDER = re.compile(rf"commit=(\d+)-(full|changes)-({_BATCH_NAME})-[0-9a-f]+")
-
-
-class _Write(NamedTuple):
-    path: str
-    number: int
-    is_snapshot: bool
-    batch: str
+from lendlake.functions.columns import stack
+from lendlake.storage.versions import VersionedFolder
+from lendlake.storage.workspace import write_parquet
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, updated a named batch at a time by a single writer.
+    """A stored table with one row per key, updated a named batch at a time.
 
-    Each batch writes only its changed rows, to a new folder that counts once Spark has committed
-    it. A stop therefore leaves nothing half applied, and nothing stored is rewritten or removed.
-    Readers take each key's newest row. Every ``snapshot_every`` batches the whole table is
-    written afresh, which bounds the versions a reader has to merge.
+    Each batch adds only its changed rows, as a version of the folder, so a stop leaves nothing
+    half applied. Readers take each key's newest row. Every ``snapshot_every`` batches the whole
+    table is written afresh, which bounds the versions a reader has to merge.
     """
 
     spark: SparkSession
@@ -42,62 +30,41 @@ class KeyedTable:
     snapshot_every: int = 16
 
     def applied_batches(self) -> list[str]:
-        """Names of the committed batches, in the order they were applied."""
-        return [write.batch for write in self._writes() if self._is_committed(write)]
+        """Names of the batches in the order they were applied."""
+        return self._versions.labels()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._since_snapshot(self._writes())
-        if not live:
+        paths = self._versions.paths()
+        if not paths:
             return self._no_rows
-        versions = self._versions(live)
-        return (self._newest(versions) if len(live) > 1 else versions).select(self._no_rows.columns)
+        stored = self._read(paths)
+        return (self._newest(stored) if len(paths) > 1 else stored).select(self._no_rows.columns)
 
     def upsert(self, batch: str | int, rows: DataFrame) -> bool:
         """Insert or replace ``rows``, one per key. A batch applied before is skipped: returns False."""
-        if not re.fullmatch(_BATCH_NAME, str(batch)):
-            raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-', not {batch!r}")
-        writes = self._writes()
-        if any(write.batch == str(batch) and self._is_committed(write) for write in writes):
+        if self._versions.has(str(batch)):
             return False
-
-        number = f"{writes[-1].number + 1 if writes else 0:010d}"
-        rows = rows.to(self._no_rows.schema)
-        live = self._since_snapshot(writes)
-        snapshot_due = len(live) >= self.snapshot_every
+        rows, paths = rows.to(self._no_rows.schema), self._versions.paths()
+        snapshot_due = len(paths) >= self.snapshot_every
         if snapshot_due:
-            pending = rows.selectExpr("*", f"'{number}' AS commit")
-            rows = self._newest(pending.unionByName(self._versions(live))).select(rows.columns)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        name = f"commit={number}-{'full' if snapshot_due or not live else 'changes'}-{batch}-{uuid.uuid4().hex[:8]}"
-        rows.write.options(**files.MARK_SUCCESS).partitionBy(*self.partition_by).parquet(f"{self.folder}/{name}")
+            rows = self._newest(stack(rows, self._read(paths))).select(rows.columns)
+        with self._versions.writing(str(batch), full=snapshot_due or not paths) as path:
+            write_parquet(rows, path, self.partition_by)
         return True
 
+    @cached_property
+    def _versions(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.folder)
+
     @cached_property
     def _no_rows(self) -> DataFrame:
         return self.spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{self.schema}>) AS row) WHERE false")
 
-    def _writes(self) -> list[_Write]:
-        """Every write that was begun, oldest first."""
-        found = (_WRITE_FOLDER.fullmatch(entry.name) for entry in files.entries(self.spark, self.folder))
-        return [_Write(f"{self.folder}/{m[0]}", int(m[1]), m[2] == "full", m[3]) for m in found if m]
-
-    def _is_committed(self, write: _Write) -> bool:
-        return files.is_complete(self.spark, write.path)
-
-    def _since_snapshot(self, writes: list[_Write]) -> list[_Write]:
-        live = []
-        for write in filter(self._is_committed, reversed(writes)):
-            live.append(write)
-            if write.is_snapshot:
-                break
-        return live
-
-    def _versions(self, writes: list[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, commit STRING").option("basePath", self.folder)
-        return reader.parquet(*(write.path for write in writes))
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, version STRING").option("basePath", self.folder).parquet(*paths)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY commit DESC)"
-        return versions.selectExpr("*", f"{age} AS _age").where("_age = 1")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's row of the latest version. Rows not stored yet have no version and are the newest of all."""
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC NULLS FIRST)"
+        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1")

@@ -1,7 +1,6 @@
 """Delivering results: dated files, catalog tables and packs of titled reports.
 
-Outputs always go to a subfolder that the job names itself, so replacing one never touches
-anything else in the caller's folder.
+Every output is a versioned folder: a new version replaces the earlier one only once it is complete.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql.types import DoubleType
 from lendlake.functions.columns import exprs, literal
 from lendlake.policy import Policy
 from lendlake.storage import files
+from lendlake.storage.versions import VersionedFolder
 from lendlake.storage.workspace import concurrently
 
 # Write modes as finance names them, with Spark's name for each.
@@ -45,8 +45,8 @@ class AlreadyPublished(Exception):
 class Destination:
     """Where and how to deliver a data set.
 
-    ``folder`` is the root of the dated files. For a table it is optional and, if given, holds
-    the table's files in place of the warehouse.
+    ``folder`` is the root of the dated files, or holds a table's files. Leave it out for a table
+    whose catalog keeps the data itself, such as a database.
     """
 
     kind: str = "parquet"
@@ -68,20 +68,22 @@ class Destination:
         """Whether anything has been delivered here."""
         if self.kind == "table":
             return spark.catalog.tableExists(self.table)
-        return self.kind != "none" and files.is_complete(spark, dated_folder(self.folder, name, policy))
+        return self.kind != "none" and bool(self._files(spark, name, policy).current())
 
     def write(self, rows: DataFrame, name: str, policy: Policy) -> DataFrame:
         """Deliver ``rows`` and return what the destination then holds."""
-        if self.mode == "fail" and self.exists(rows.sparkSession, name, policy):
+        spark = rows.sparkSession
+        is_taken = self.mode != "replace" and self.exists(spark, name, policy)
+        if is_taken and self.mode == "fail":
             raise AlreadyPublished(f"{self.table or name} exists and the write mode is 'fail'")
-        if self.kind == "table":
-            location = {"path": f"{self.folder}/tables/{self.table}"} if self.folder else {}
-            rows.write.saveAsTable(self.table, mode=WRITE_MODES[self.mode], **location)
-        elif self.kind != "none":
-            # A folder without a committed write is the remains of a stopped run, also in fail mode.
-            mode = "append" if self.mode == "append" else "overwrite"
-            options = files.MARK_SUCCESS | (CSV_OPTIONS if self.kind == "csv" else {})
-            rows.write.save(dated_folder(self.folder, name, policy), format=self.kind, mode=mode, **options)
+        if self.kind in ("parquet", "csv"):
+            with self._files(spark, name, policy).writing(full=not is_taken) as path:
+                rows.write.save(path, format=self.kind, **(CSV_OPTIONS if self.kind == "csv" else {}))
+        elif self.kind == "table" and self.folder and not is_taken:
+            with VersionedFolder(spark, f"{self.folder}/tables/{self.table}").writing() as path:
+                rows.write.saveAsTable(self.table, mode=WRITE_MODES[self.mode], path=path)
+        elif self.kind == "table":
+            rows.write.saveAsTable(self.table, mode=WRITE_MODES[self.mode])
         return self.read(rows, name, policy)
 
     def read(self, like: DataFrame, name: str, policy: Policy) -> DataFrame:
@@ -91,8 +93,11 @@ class Destination:
             return like
         if self.kind == "table":
             return spark.table(self.table)
-        folder = dated_folder(self.folder, name, policy)
-        return read_csv(like, folder) if self.kind == "csv" else spark.read.schema(like.schema).parquet(folder)
+        paths = self._files(spark, name, policy).paths()
+        return _read_csv(like, paths) if self.kind == "csv" else spark.read.schema(like.schema).parquet(*paths)
+
+    def _files(self, spark: SparkSession, name: str, policy: Policy) -> VersionedFolder:
+        return VersionedFolder(spark, dated_folder(self.folder, name, policy))
 
 
 def dated_folder(root: str, name: str, policy: Policy) -> str:
@@ -100,14 +105,11 @@ def dated_folder(root: str, name: str, policy: Policy) -> str:
     return f"{root}/{name}/{policy.run_date.isoformat()}_{policy.geography}"
 
 
-def export_csv(frame: DataFrame, folder: str) -> None:
-    """Write delimited text with a header, a file per task, in place of an earlier export."""
-    frame.write.options(**CSV_OPTIONS).csv(folder, mode="overwrite")
-
-
-def read_csv(like: DataFrame, folder: str) -> DataFrame:
-    """Read an export back with the schema it was written from."""
-    return like.sparkSession.read.schema(like.schema).options(**CSV_READ_OPTIONS, multiLine="true").csv(folder)
+def export_csv(frame: DataFrame, folder: str) -> str:
+    """Write delimited text with a header, a file per task, as the new version of ``folder``; return its path."""
+    with VersionedFolder(frame.sparkSession, folder).writing() as path:
+        frame.write.options(**CSV_OPTIONS).csv(path)
+    return path
 
 
 def round_amounts(frame: DataFrame, decimals: int = 2) -> DataFrame:
@@ -128,21 +130,23 @@ def publish_pack(
 ) -> dict[str, DataFrame]:
     """Write summary reports, keyed by title, as one sorted CSV file each, and return them as stored.
 
-    Only for reports whose size is set by the calendar, not by the number of loans. The pack's
-    manifest lists the titles and says ``complete`` only while every report is from the same run.
+    Only for reports whose size is set by the calendar, not by the number of loans. The reports
+    and a manifest of their titles are one version of ``folder``, so they replace the last pack together.
     """
     subfolders = {title: re.sub(r"\W+", "_", title.lower()).strip("_") for title in reports}
 
-    def write_manifest(complete: bool) -> None:
-        manifest = {"complete": complete, "reports": subfolders}
-        files.write_text(spark, f"{folder}/{PACK_MANIFEST}", json.dumps(manifest, indent=2))
-
-    def write_report(title: str) -> DataFrame:
+    def write_report(title: str, path: str) -> DataFrame:
         titled = reports[title].selectExpr(f"{literal(title)} AS title", "*")
-        export_csv(titled.coalesce(1).sortWithinPartitions(*order_by), f"{folder}/{subfolders[title]}")
-        return read_csv(titled, f"{folder}/{subfolders[title]}")
+        titled.coalesce(1).sortWithinPartitions(*order_by).write.options(**CSV_OPTIONS).csv(path)
+        return _read_csv(titled, [path])
 
-    write_manifest(complete=False)
-    stored = concurrently(spark, *(partial(write_report, title) for title in reports))
-    write_manifest(complete=True)
+    with VersionedFolder(spark, folder).writing() as pack:
+        writes = (partial(write_report, title, f"{pack}/{name}") for title, name in subfolders.items())
+        stored = concurrently(spark, *writes)
+        files.write_text(spark, f"{pack}/{PACK_MANIFEST}", json.dumps(subfolders, indent=2))
     return dict(zip(reports, stored))
+
+
+def _read_csv(like: DataFrame, paths: list[str]) -> DataFrame:
+    """Read an export back with the schema it was written from."""
+    return like.sparkSession.read.schema(like.schema).options(**CSV_READ_OPTIONS, multiLine="true").csv(paths)

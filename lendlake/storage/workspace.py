@@ -6,12 +6,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
+from lendlake.storage.versions import VersionedFolder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,25 +35,31 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else new_folder(spark, "output")
 
 
-def store(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``frame`` as Parquet in place of an earlier version, and return the stored rows.
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write to a path that does not exist yet.
 
     Partitioned output is rebalanced first, so that a large partition is written by many tasks
     and a small one does not become a file per task.
     """
     arranged = frame.hint("rebalance", *partition_by) if partition_by else frame
-    arranged.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(frame.columns)
+    arranged.write.partitionBy(*partition_by).parquet(path)
+
+
+def store(frame: DataFrame, folder: str, partition_by: Sequence[str] = (), label: str = "run") -> DataFrame:
+    """Write ``frame`` as the new version of ``folder``, and return the stored rows."""
+    with VersionedFolder(frame.sparkSession, folder).writing(label) as path:
+        write_parquet(frame, path, partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once for several readers, or to cut the lineage of an iteration."""
-    folder = new_folder(frame.sparkSession, label)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    path = new_folder(frame.sparkSession, label)
+    write_parquet(frame, path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results; a failure is raised."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

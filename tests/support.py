@@ -105,10 +105,15 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in (frame.select(*columns) if columns else frame).collect()), key=_sort_key)
 
 
-def csv_rows(folder: Path) -> list[dict]:
-    """The lines of an export, read without Spark."""
+def published(folder: Path) -> Path:
+    """The newest complete version of an output."""
+    return max(folder.glob("version=*/_COMPLETE")).parent
+
+
+def csv_rows(folder: Path, report: str = "") -> list[dict]:
+    """The lines of an export, or of one report of a pack, read without Spark."""
     lines = []
-    for part in sorted(folder.glob("*.csv")):
+    for part in sorted((published(folder) / report).glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as text:
             lines += csv.DictReader(text)
     return lines

@@ -17,7 +17,7 @@ from lendlake.risk.delinquency import approx_days_late_quantiles
 from lendlake.risk.returns import loan_realised_yield
 from lendlake.sources import Ledger
 from lendlake.specs import with_shared_terms
-from tests.support import installment, loan, log_row, rows_of, run_sql, sample_tables, write_source
+from tests.support import installment, loan, log_row, published, rows_of, run_sql, sample_tables, write_source
 
 
 @pytest.fixture(params=["awkward", "sf0.1"])
@@ -83,7 +83,7 @@ def test_car_prices_are_the_least_squares_fit(spark, awkward, tmp_path):
     expected = [(*car.values(), math.exp(fit @ [1, math.log(car["appraisal"]), car["years"]])) for car in cars]
     valued = car_sale_price_model(spark, awkward, out_dir=str(tmp_path))
     np.testing.assert_allclose(rows_of(valued), expected, rtol=1e-9)
-    saved = spark.read.parquet(str(tmp_path / "car_price_coefficients"))
+    saved = spark.read.parquet(str(published(tmp_path / "car_price_coefficients")))
     np.testing.assert_allclose(rows_of(saved, "intercept", "log_appraisal", "per_year"), [fit], rtol=1e-9)
 
 
@@ -126,7 +126,7 @@ def test_default_model_beats_loan_to_value_on_held_out_loans(spark, tmp_path):
 
     assert len(test) >= 1000 and area > baseline
     assert abs(train["probability"].mean() - train["defaulted"].mean()) < 0.005
-    reported = json.loads((tmp_path / "default_risk" / "test_quality.json").read_text())
+    reported = json.loads((published(tmp_path / "default_risk") / "test_quality.json").read_text())
     assert (reported["auc"], reported["ltv_auc"]) == pytest.approx((area, baseline), abs=0.002)
 
 

@@ -34,9 +34,9 @@ def test_a_failed_run_resumes_where_it_stopped(spark, awkward, tmp_path, monkeyp
 
     dated = "2025-08-05_ESP"
     assert len(csv_rows(tmp_path / "allocated_monthly_actuals" / dated)) == sum(totals["book_rows"].to_pylist())
-    assert len(csv_rows(tmp_path / "vintage_pi_report" / dated / "vintage_p_i_money")) == totals.num_rows
+    assert len(csv_rows(tmp_path / "vintage_pi_report" / dated, "vintage_p_i_money")) == totals.num_rows
     assert csv_rows(tmp_path / "spv_report" / dated / "status")
-    assert csv_rows(tmp_path / "payoff_vintage" / dated / "payoff_with_car_sales")
+    assert csv_rows(tmp_path / "payoff_vintage" / dated, "payoff_with_car_sales")
 
 
 def test_the_payoff_vintage_alone_builds_no_portfolio(spark, awkward, tmp_path):

@@ -23,7 +23,17 @@ from lendlake.sources import Ledger
 from lendlake.status import history
 from lendlake.status.age import status_age_pack
 from lendlake.status.lookups import Lookup, status_log_lookup
-from tests.support import csv_rows, installment, loan, log_row, modified_times, plan_of, rows_of, write_source
+from tests.support import (
+    csv_rows,
+    installment,
+    loan,
+    log_row,
+    modified_times,
+    plan_of,
+    published,
+    rows_of,
+    write_source,
+)
 
 POLICY = Policy(start=date(2024, 10, 1), run_date=date(2025, 3, 4), status_from=202411)
 RUN = "2025-03-04_ESP"
@@ -59,7 +69,7 @@ def test_a_stored_book_is_read_by_month_and_without_invalid_months(spark, source
     month_end_book(spark, source, POLICY, str(tmp_path))
     folder = tmp_path / "month_end_book" / "ESP" / "202410_202502"
     for name in ("202513", "soon"):
-        spark.read.parquet(str(folder / "ym=202411")).write.parquet(str(folder / f"ym={name}"))
+        spark.read.parquet(str(published(folder) / "ym=202411")).write.parquet(str(published(folder) / f"ym={name}"))
     book = read_book(spark, str(folder))
     assert book.count() == 10
     assert rows_of(book.where("ym = 202501"), "loan_id", "status", "balance") == [(1, "NPL", 900), (2, "PL", 500)]
@@ -68,7 +78,7 @@ def test_a_stored_book_is_read_by_month_and_without_invalid_months(spark, source
 
 def test_aging_matrix(spark, source, tmp_path):
     aging_report(spark, source, POLICY, str(tmp_path))
-    matrix = {line["label"]: line for line in csv_rows(tmp_path / "aging_report" / RUN / "aging")}
+    matrix = {line["label"]: line for line in csv_rows(tmp_path / "aging_report" / RUN, "aging")}
     assert tuple(matrix) == AGING_LABELS
     assert list(matrix["Total"])[-5:] == ["2024-10-31", "2024-11-30", "2024-12-31", "2025-01-31", "2025-02-28"]
     assert (matrix["31-60d"]["2025-01-31"], matrix["New loans"]["2024-10-31"]) == ("900.00", "1500.00")
@@ -77,8 +87,8 @@ def test_aging_matrix(spark, source, tmp_path):
 
 def test_vintage_standing_matrices(spark, source, tmp_path):
     vintage_pi_report(spark, source, POLICY, str(tmp_path))
-    (money,) = csv_rows(tmp_path / "vintage_pi_report" / RUN / "vintage_p_i_money")
-    (loans,) = csv_rows(tmp_path / "vintage_pi_report" / RUN / "vintage_p_i_loans")
+    (money,) = csv_rows(tmp_path / "vintage_pi_report" / RUN, "vintage_p_i_money")
+    (loans,) = csv_rows(tmp_path / "vintage_pi_report" / RUN, "vintage_p_i_loans")
     expected = {"Granted": "1500.00", "Recovery": "100.00", "Current": "500.00", "31-60d": "900.00"}
     assert expected.items() <= money.items()
     assert (loans["Granted"], loans["31-60d"]) == ("2", "1") and "Recovery" not in loans
@@ -86,8 +96,8 @@ def test_vintage_standing_matrices(spark, source, tmp_path):
 
 def test_payoff_matrices_are_cumulative_and_show_unpaid_principal(spark, source, tmp_path):
     payoff_vintage(spark, source, POLICY, str(tmp_path))
-    (without,) = csv_rows(tmp_path / "payoff_vintage" / RUN / "payoff_without_car_sales")
-    (with_sales,) = csv_rows(tmp_path / "payoff_vintage" / RUN / "payoff_with_car_sales")
+    (without,) = csv_rows(tmp_path / "payoff_vintage" / RUN, "payoff_without_car_sales")
+    (with_sales,) = csv_rows(tmp_path / "payoff_vintage" / RUN, "payoff_with_car_sales")
     assert [without[column] for column in ("unpaid", "0", "1", "4")] == ["1400.00", "0.00", "120.00", "120.00"]
     assert [with_sales[column] for column in ("unpaid", "1", "2", "4")] == ["1100.00", "120.00", "520.00", "520.00"]
 
@@ -112,19 +122,19 @@ def test_actuals_export(spark, source, tmp_path):
 
 def test_a_rerun_replaces_the_recovery_report(spark, source, awkward, tmp_path):
     recovery_rate_report(spark, awkward, out_dir=str(tmp_path))
-    months = [line["ym"] for line in csv_rows(tmp_path / "recovery_pack" / "recovery_rate")]
+    months = [line["ym"] for line in csv_rows(tmp_path / "recovery_pack", "recovery_rate")]
     assert len(months) > 3 and months == sorted(months)
 
     recovery_rate_report(spark, source, POLICY, str(tmp_path))
-    (line,) = csv_rows(tmp_path / "recovery_pack" / "recovery_rate")
+    (line,) = csv_rows(tmp_path / "recovery_pack", "recovery_rate")
     assert (line["title"], line["car_sales"], line["sale_margin"]) == ("RECOVERY RATE", "400.00", "50.00")
 
 
 def test_age_pack(spark, source, tmp_path):
     status_age_pack(spark, source, POLICY, str(tmp_path))
-    npl = csv_rows(tmp_path / "status_age_pack" / "npl_age")
+    npl = csv_rows(tmp_path / "status_age_pack", "npl_age")
     assert [(line["0-29_cases"], line["30-59_capital"]) for line in npl[-2:]] == [("1", "0.00"), ("0", "900.00")]
-    assert [line["title"] for line in csv_rows(tmp_path / "status_age_pack" / "cpr_age")] == ["CPR AGE"] * 4
+    assert [line["title"] for line in csv_rows(tmp_path / "status_age_pack", "cpr_age")] == ["CPR AGE"] * 4
 
 
 def test_status_pack_reuses_the_stored_book(spark, source, tmp_path):
@@ -133,9 +143,9 @@ def test_status_pack_reuses_the_stored_book(spark, source, tmp_path):
     assert status_report_pack(spark, source, POLICY, str(tmp_path)).count() == 6 * 4
     assert modified_times(tmp_path / "month_end_book") == book
 
-    manifest = json.loads((tmp_path / "status_pack" / "_pack.json").read_text())
-    reports = {title: csv_rows(tmp_path / "status_pack" / name) for title, name in manifest["reports"].items()}
-    assert manifest["complete"] and list(reports) == ["TOTAL ACCUMULATED BY STATUS", "NPL", "CPR", "IMP", "CS", "LLR"]
+    manifest = json.loads((published(tmp_path / "status_pack") / "_pack.json").read_text())
+    reports = {title: csv_rows(tmp_path / "status_pack", name) for title, name in manifest.items()}
+    assert list(reports) == ["TOTAL ACCUMULATED BY STATUS", "NPL", "CPR", "IMP", "CS", "LLR"]
     assert {report[2]["total_capital"] for title, report in reports.items() if title != "CS"} == {"1400.00"}
     january = reports["NPL"][2]
     assert {"quarter": "Q1", "in_capital_share": "0.6429", "new_npl_cases_share": "0.5000"}.items() <= january.items()
@@ -147,14 +157,15 @@ def test_payments_go_to_a_named_table_and_dated_files(spark, source, tmp_path):
     assert not spark.catalog.tableExists("paid_rows")
 
     tape_publish(spark, source, POLICY, str(tmp_path), "paid_rows")
-    assert spark.table("paid_rows").count() == spark.read.parquet(str(tmp_path / "payments" / RUN)).count() == 1
+    columnar = spark.read.parquet(str(published(tmp_path / "payments" / RUN)))
+    assert spark.table("paid_rows").count() == columnar.count() == 1
     assert [line["amount_paid"] for line in csv_rows(tmp_path / "payments_csv" / RUN)] == ["130.00"]
 
 
 def test_listings_are_stored_by_month_and_status(spark, awkward, tmp_path):
     crm_listing_ingest(spark, awkward, out_dir=str(tmp_path))
-    assert (tmp_path / "crm_listings" / "accepted" / "ym=202505" / "status=NPL").is_dir()
-    quarantine = spark.read.parquet(str(tmp_path / "crm_listings" / "quarantine"))
+    assert (published(tmp_path / "crm_listings" / "accepted") / "ym=202505" / "status=NPL").is_dir()
+    quarantine = spark.read.parquet(str(published(tmp_path / "crm_listings" / "quarantine")))
     outcomes = {outcome for (outcome,) in rows_of(quarantine, "outcome")}
     assert outcomes == {"no_status", "bad_period", "no_loan_id", "bad_date", "after_period"}
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from lendlake.policy import Policy
 from lendlake.sources import Ledger, catalog_source, tables
@@ -46,20 +47,20 @@ def test_loan_lists_apply_on_request(spark, tmp_path):
 
 def test_an_extract_survives_the_round_trip_and_is_parsed_once(spark, awkward, tmp_path):
     ledger = Ledger(spark, awkward)
-    export_csv(ledger.table("cuotas"), str(tmp_path / "text"))
-    loaded = load_extract(ledger, str(tmp_path / "text"), str(tmp_path / "out"))
+    text = export_csv(ledger.table("cuotas"), str(tmp_path / "text"))
+    loaded = load_extract(ledger, text, str(tmp_path / "out"))
     assert rows_of(loaded.drop("raw_line", "outcome")) == rows_of(ledger.table("cuotas"))
 
     written = modified_times(tmp_path / "out")
-    assert load_extract(ledger, str(tmp_path / "text"), str(tmp_path / "out")).count() == loaded.count()
+    assert load_extract(ledger, text, str(tmp_path / "out")).count() == loaded.count()
     assert modified_times(tmp_path / "out") == written
 
 
 def test_an_extract_may_have_fields_that_span_lines(spark, tmp_path):
     rows = [installment(1, 1, "2024-11-10", estado="a\nb"), installment(2, 1, "2024-11-10", estado="")]
     ledger = Ledger(spark, write_source(tmp_path / "source", cuotas=rows))
-    export_csv(ledger.table("cuotas"), str(tmp_path / "text"))
-    loaded = load_extract(ledger, str(tmp_path / "text"), str(tmp_path / "out"), quoted_line_breaks=True)
+    text = export_csv(ledger.table("cuotas"), str(tmp_path / "text"))
+    loaded = load_extract(ledger, text, str(tmp_path / "out"), quoted_line_breaks=True)
     assert rows_of(loaded, "id", "estado") == [(1, "a\nb"), (2, "")]
 
 
@@ -73,12 +74,11 @@ def test_bad_rows_of_an_extract_are_quarantined_with_their_reason(spark, tmp_pat
         installment(6, 1, "2024-12-10", "2023-12-10", importecuota=10),
     ]
     ledger = Ledger(spark, write_source(tmp_path / "source", contratos=[loan(1)], cuotas=rows))
-    text, out = tmp_path / "text", str(tmp_path / "out")
-    export_csv(ledger.table("cuotas"), str(text))
+    text, out = export_csv(ledger.table("cuotas"), str(tmp_path / "text")), str(tmp_path / "out")
     outcomes = ["accepted", "booked_twice", "unknown_loan", "no_amount_due", "no_effective_date", "before_payout"]
-    assert rows_of(load_extract(ledger, str(text), out), "id", "outcome") == list(enumerate(outcomes, start=1))
+    assert rows_of(load_extract(ledger, text, out), "id", "outcome") == list(enumerate(outcomes, start=1))
 
     # A deliberately corrupted line, made up for the test.
-    (text / "late.csv").write_text(",".join(ledger.table("cuotas").columns) + "\n7,one,two\n")
-    reloaded = load_extract(ledger, str(text), out)
+    Path(text, "late.csv").write_text(",".join(ledger.table("cuotas").columns) + "\n7,one,two\n")
+    reloaded = load_extract(ledger, text, out)
     assert rows_of(reloaded.where("id = 7"), "outcome", "raw_line") == [("malformed", "7,one,two")]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,8 +11,9 @@ import pytest
 from lendlake.policy import DEFAULT_POLICY
 from lendlake.storage.keyed_table import KeyedTable
 from lendlake.storage.publish import AlreadyPublished, Destination, export_csv, publish_pack, round_amounts
+from lendlake.storage.versions import VersionedFolder
 from lendlake.storage.workspace import concurrently, materialize, shared_root
-from tests.support import csv_rows, rows_of
+from tests.support import csv_rows, modified_times, rows_of
 
 FAILS = "string(raise_error('stopped'))"
 
@@ -27,7 +27,9 @@ def test_write_modes(spark, tmp_path, kind):
         return [n for (n,) in rows_of(stored)]
 
     assert write("fail", 0, 2) == [0, 1]
+    first_files = modified_times(tmp_path)
     assert write("replace", 5, 7) == [5, 6]
+    assert first_files and first_files.items() <= modified_times(tmp_path).items(), "replacing deletes nothing"
     assert write("append", 7, 8) == [5, 6, 7]
     with pytest.raises(AlreadyPublished):
         write("fail", 0, 9)
@@ -60,21 +62,20 @@ def test_amounts_are_exported_with_fixed_decimals(spark, tmp_path):
     assert csv_rows(tmp_path / "x") == [{"big": "12345678.50", "tie": "0.12", "loans": "7"}]
 
 
-def test_a_pack_says_when_it_is_complete_and_leaves_other_files_alone(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
+def test_a_pack_is_replaced_whole_or_not_at_all(spark, tmp_path):
     months = spark.range(5).selectExpr("4 - id AS ym")
+    publish_pack(spark, {"A B": months, "C": months}, str(tmp_path), ["ym"])
+    first = [{"title": "A B", "ym": str(n)} for n in range(5)]
+    assert csv_rows(tmp_path, "a_b") == first
 
-    def is_complete() -> bool:
-        return json.loads((tmp_path / "_pack.json").read_text())["complete"]
-
+    fewer = months.where("ym < 2")
     with pytest.raises(Exception, match="stopped"):
-        publish_pack(spark, {"A B": months, "C": months.selectExpr("ym", FAILS)}, str(tmp_path), ["ym"])
-    assert not is_complete()
+        publish_pack(spark, {"A B": fewer, "C": fewer.selectExpr("ym", FAILS)}, str(tmp_path), ["ym"])
+    assert csv_rows(tmp_path, "a_b") == first
 
-    publish_pack(spark, {"A B": months, "C": months}, str(tmp_path), ["ym"])
-    assert is_complete()
-    assert csv_rows(tmp_path / "a_b") == [{"title": "A B", "ym": str(n)} for n in range(5)]
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+    publish_pack(spark, {"A B": fewer, "C": fewer}, str(tmp_path), ["ym"])
+    assert csv_rows(tmp_path, "a_b") == first[:2]
+    assert [version.number for version in VersionedFolder(spark, str(tmp_path)).current()] == [3]
 
 
 def test_keyed_table_applies_each_batch_once_and_through_snapshots(spark, tmp_path):

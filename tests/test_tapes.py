@@ -15,7 +15,7 @@ from lendlake.tape.collections import allocated_monthly_actuals, collections_tap
 from lendlake.tape.payoffs import cancellation_waterfall
 from lendlake.tape.rows import loan_tape_rows
 from tests import loan_by_loan
-from tests.support import installment, loan, log_row, rows_of, sample_tables, write_source
+from tests.support import installment, loan, log_row, published, rows_of, sample_tables, write_source
 
 CASH = ("payment", *loan_by_loan.COMPONENTS, "late_fee", "other_fees", "early_fee", "car_sale")
 
@@ -73,7 +73,7 @@ def test_collections_tape(spark, awkward, settings, tmp_path):
 
     assert_same_rows(actual, expected, list(expected[0]))
     assert len({(line["loan_id"], line["ym"], line["row_seq"]) for line in actual}) == len(actual)
-    assert (tmp_path / "collections_tape" / "2025-08-05_ESP" / "_SUCCESS").exists()
+    assert spark.read.parquet(str(published(tmp_path / "collections_tape" / "2025-08-05_ESP"))).count() == len(actual)
 
 
 def test_monthly_actuals_keep_extensions_apart(spark, awkward):
