@@ -15,7 +15,7 @@ VAT_RATES = {"ESP": Decimal("0.21"), "MX": Decimal("0.16")}
 
 @dataclass(frozen=True)
 class Policy:
-    """Validated run parameters. Nothing reads the clock, so a run can be repeated exactly."""
+    """Validated run parameters. No figure depends on the clock, so a run can be repeated exactly."""
 
     geography: str = "ESP"
     products: tuple[int, ...] = (3, 13, 14)

@@ -8,7 +8,6 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import DataFrame
 
 from lendlake.functions.months import MonthRange
 from lendlake.operators import ordered
@@ -16,13 +15,7 @@ from lendlake.operators.graph import connected_components, follow_to_root
 from lendlake.operators.joins import attach
 from lendlake.operators.panel import Changes, held, matrix, monthly_panel, pad
 from lendlake.operators.waterfall import waterfall
-from tests.support import SMALL_CLUSTER, plan_of, rows_of
-
-
-def largest_task_share(frame: DataFrame, computed: str) -> float:
-    """The share of the rows that the busiest task of the last stage produces."""
-    tasks = frame.selectExpr("spark_partition_id() AS task", computed).toArrow()["task"]
-    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+from tests.support import SMALL_CLUSTER, largest_task_share, plan_of, rows_of
 
 
 @pytest.mark.parametrize("slice_rows", [1, 7, 10**6])

@@ -2,29 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import inspect
+import re
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
+from datetime import date
 
 import pytest
 
 from lendlake.jobs import JOBS
 from lendlake.operators.ordered import SLICE_ROWS_SETTING
-from lendlake.specs import spec_path
-from tests.support import assert_meets_spec, sample_tables
+from lendlake.specs import spec_path, spec_sql
+from tests.support import assert_meets_spec, assert_same_table, run_sql, sample_tables
 
 SPECIFIED = [job for job in JOBS if spec_path(job).exists()]
 
+# Another policy, and what it turns the default policy's values in the specifications into.
+OTHER_POLICY = {
+    "products": (13, 40),
+    "start": date(2024, 1, 1),
+    "cutoff": date(2024, 11, 15),
+    "run_date": date(2025, 3, 5),
+    "status_from": 202405,
+    "legacy_closed_from": 202405,
+    "last_old_style_loan": 12795,
+}
+OTHER_VALUES = {
+    "(3, 13, 14)": "(13, 40)",
+    "3318": "12795",
+    **{"2021-01-01": "2024-05-01", "202101": "202405"},
+    **{"2017-01-01": "2024-01-01", "2017-01-31": "2024-01-31", "201701": "202401"},
+    **{"2025-02-01": "2024-11-15", "2025-02-28": "2024-11-30", "202502": "202411"},
+    **{"2025-01-31": "2024-10-31", "202501": "202410", "2024-02-01": "2023-11-01"},
+    **{"2025-08-05": "2025-03-05", "2025-07-01": "2025-02-01", "2025-07-31": "2025-02-28", "202507": "202502"},
+    **{"2025-04-30": "2024-11-30", "202504": "202411", "202407": "202402"},
+}
+
+
+def assert_meets_spec_under_other_policy(spark, job: Callable, source: str) -> int:
+    policy = replace(inspect.signature(job).parameters["policy"].default, **OTHER_POLICY)
+    sql = re.sub("|".join(map(re.escape, OTHER_VALUES)), lambda value: OTHER_VALUES[value[0]], spec_sql(job))
+    result = job(spark, source, policy).toArrow()
+    assert_same_table(result, run_sql(source, sql))
+    return result.num_rows
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward) -> Iterator[dict[str, Future]]:
     """The selected comparisons by test id, run a few at a time because each leaves most cores idle."""
     slicing = spark.newSession()
     slicing.conf.set(SLICE_ROWS_SETTING, "4")
-    inputs = {"sample": (spark, sample_tables("sf0.001")), "awkward": (slicing, awkward)}
+    cases = {
+        "sample": lambda job: assert_meets_spec(spark, job, sample_tables("sf0.001")),
+        "awkward": lambda job: assert_meets_spec(slicing, job, awkward),
+        "other policy": lambda job: assert_meets_spec_under_other_policy(spark, job, awkward),
+    }
 
-    def compare(job, tables: str) -> int:
-        session, source = inputs[tables]
-        return assert_meets_spec(session, job, source)
+    def compare(job: Callable, case: str) -> int:
+        return cases[case](job)
 
     pool = ThreadPoolExecutor(max_workers=4)
     selected = (item for item in request.session.items if item.module is request.module)
@@ -32,9 +68,9 @@ def comparisons(request, spark, awkward) -> Iterator[dict[str, Future]]:
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("case", ["sample", "awkward", "other policy"])
 @pytest.mark.parametrize("job", SPECIFIED, ids=lambda job: job.__name__)
-def test_job_meets_its_specification(request, comparisons, job, tables):
+def test_job_meets_its_specification(request, comparisons, job, case):
     """On the awkward rows large loans are sliced, and no result may be empty."""
     rows = comparisons[request.node.nodeid].result()
-    assert rows > 0 or tables == "sample"
+    assert rows > 0 or case != "awkward"
