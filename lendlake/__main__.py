@@ -20,7 +20,7 @@ from lendlake.storage.publish import DESTINATION_KINDS, WRITE_MODES, Destination
 # Options that only some jobs take, by the name of the job's parameter.
 _JOB_OPTIONS = {
     "reports": {"nargs": "+", "choices": REPORTS, "help": "the reports to publish"},
-    "cohort_file": {"help": "delimited file of loan ids that replaces the cohort of the vehicles"},
+    "cohort_file": {"help": "delimited file of loan ids to use as the SPV report's cohort"},
     "book_dir": {"help": "output folder of an earlier run that holds the month-end book"},
     "status": {"help": "the status to follow"},
     "since": {"type": int, "metavar": "YYYYMM", "help": "the first month"},

@@ -1,4 +1,4 @@
-"""Reports for the funds and vehicles that hold the loans."""
+"""Reports for the funds and special-purpose vehicles (SPVs) that hold the loans."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def spv_cohort(ledger: Ledger, cohort_file: str | None = None) -> DataFrame:
 def publish_spv(book: DataFrame, policy: Policy, root: str) -> DataFrame:
     """Export a cohort's ``book`` as loan by month matrices of balance and of status; return it in long form.
 
-    A loan under an agreement has left the vehicle's assets, so its balance shows as 0.
+    The balance of a loan under an agreement is reported as 0.
     """
     report = materialize(
         book.selectExpr(

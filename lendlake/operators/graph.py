@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lendlake.functions.columns import named
+from lendlake.functions.columns import named, stack
 from lendlake.storage.workspace import materialize
 
 
@@ -18,21 +18,23 @@ def follow_to_root(nodes: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
 
     ``nodes`` has one row per node with its ``parent``, null for a root; every parent must be a
     node and there must be no cycle. Other columns are kept. Each pass doubles the stretch of
-    ancestors that a node has summed, and only unfinished nodes are joined.
+    ancestors that a node has summed, and only unfinished nodes are written again.
     """
     kept = [name for name in nodes.columns if name not in totals]
     types = dict(nodes.dtypes)
-    paths = materialize(nodes.selectExpr("*", "node AS root", "parent AS _next"), "paths")
+    above = f"struct({', '.join(['root', '_next', *totals])}) AS _above"
+    finished, paths = [], materialize(nodes.selectExpr("*", "node AS root", "parent AS _next"), "paths")
     while not (unfinished := paths.where("_next IS NOT NULL")).isEmpty():
-        ancestors = paths.selectExpr("node AS _next", f"struct({', '.join(['root', '_next', *totals])}) AS _above")
+        ancestors = stack(*finished, paths).selectExpr("node AS _next", above)
         advanced = unfinished.join(ancestors, "_next").selectExpr(
             *kept,
             *(f"CAST({name} + _above.{name} AS {types[name]}) AS {name}" for name in totals),
             "_above.root AS root",
             "_above._next AS _next",
         )
-        paths = materialize(paths.where("_next IS NULL").unionByName(advanced), "paths")
-    return paths.drop("_next")
+        finished.append(paths.where("_next IS NULL"))
+        paths = materialize(advanced, "paths")
+    return stack(*finished, paths).drop("_next")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

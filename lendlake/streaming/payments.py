@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lendlake.functions.columns import named, present, stack
-from lendlake.functions.money import MONEY, total
+from lendlake.functions.money import MONEY, sum_money
 from lendlake.sources.ledger import Ledger, rename_installments
 from lendlake.storage.keyed_table import KeyedTable
+from lendlake.storage.workspace import materialize
 from lendlake.streaming.runner import LiveView, add_to_totals, start
 from lendlake.tape.installments import paid_late
 
@@ -39,21 +40,25 @@ def track_daily_cash(installment_stream: DataFrame, ledger: Ledger, root: str, e
     products = ledger.loans.select("loan_id", "product")
     sums = {
         "cash_rows": "count(*)",
-        "payments": total("amount_paid", "amount_paid > 0"),
-        "reversals": total("amount_paid", "amount_paid < 0"),
-        "cancellations": total("payoff"),
+        "payments": sum_money("amount_paid", "amount_paid > 0"),
+        "reversals": sum_money("amount_paid", "amount_paid < 0"),
+        "cancellations": sum_money("payoff"),
     }
+    reason = "CASE WHEN effective_on IS NULL THEN 'no_effective_date' WHEN product IS NULL THEN 'unknown_loan' END"
 
     # The loans are joined per batch because only there can Spark split a very large loan's partition.
+    # Each row set aside is a group of its own, so one pass yields both the totals and the quarantine.
     def apply(arrived: DataFrame, batch: int) -> None:
-        cash = arrived.join(products, "loan_id", "left").selectExpr(
-            "*",
-            """CASE WHEN effective_on IS NULL THEN 'no_effective_date'
-                    WHEN product IS NULL THEN 'unknown_loan' END AS reason""",
+        set_aside = f"IF(reason IS NULL, NULL, struct({', '.join(arrived.columns)}, reason))"
+        groups = materialize(
+            arrived.join(products, "loan_id", "left")
+            .selectExpr("*", f"{reason} AS reason")
+            .groupBy("product", *named(pay_date="effective_on", set_aside=set_aside))
+            .agg(*named(**sums)),
+            "cash-batch",
         )
-        added = cash.where("reason IS NULL").groupBy(*named(pay_date="effective_on"), "product").agg(*named(**sums))
-        quarantine.upsert(batch, cash.where("reason IS NOT NULL"))
-        add_to_totals(table, batch, added)
+        quarantine.upsert(batch, groups.where("set_aside IS NOT NULL").select("set_aside.*"))
+        add_to_totals(table, batch, groups.where("set_aside IS NULL").drop("set_aside"))
 
     rows = rename_installments(installment_stream).where("amount_paid != 0 OR payoff != 0")
     cash_rows = rows.select("installment_id", "loan_id", "due_on", "effective_on", "amount_paid", "payoff")
