@@ -126,8 +126,13 @@ def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict
 
     What the first sale of a car brings in above the previous month's balance is a ``sale_fee``.
     """
-    due_dates = due_date_changes(tape.where(IS_INSTALLMENT), ledger.policy.book_months)
-    changes = (due_dates, _monthly_cash(tape), _first_sales(tape), _live_schedules(tape))
+    months = ledger.policy.book_months
+    changes = (
+        due_date_changes(tape.where(IS_INSTALLMENT), months),
+        _monthly_cash(tape.where(months.reached("effective_on"))),
+        _first_sales(tape.where(f"ym <= {months.last}")),
+        _live_schedules(tape.where(f"ym <= {months.last}")),
+    )
     bucket = delinquency_bucket(f"datediff({month_end('ym')}, {NEXT_DUE})")
     figures = {
         "label": ACCOUNTING_LABEL,
@@ -177,12 +182,11 @@ def _monthly_cash(tape: DataFrame) -> Changes:
     """The ``cash`` that took effect in each month: all that was paid, its late fees, and the longest delay."""
     paid, late_fee = sum_money("amount_paid + payoff"), sum_money("late_fee")
     cash = f"({paid} AS paid, {late_fee} AS late_fee, max(days_late) AS days_late)"
-    months = tape.where("effective_on IS NOT NULL").groupBy("loan_id", *named(ym=ym("effective_on")))
-    return Changes(months.agg(*named(cash=cash)), own=["cash"])
+    return Changes(tape.groupBy("loan_id", *named(ym=ym("effective_on"))).agg(*named(cash=cash)), own=["cash"])
 
 
 def _first_sales(tape: DataFrame) -> Changes:
-    sales = tape.where("kind = 'sale' AND amount_paid > 0 AND ym IS NOT NULL").groupBy("loan_id")
+    sales = tape.where("kind = 'sale' AND amount_paid > 0").groupBy("loan_id")
     return Changes(sales.agg(*named(ym="min(ym)", first_sale="min_by(amount_paid, row_seq)")), own=["first_sale"])
 
 
