@@ -37,15 +37,19 @@ def size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(target).getLen()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, target = _resolve(spark, path)
     stream = file_system.create(target, True)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The contents of a small text file, or None if it is missing."""
     file_system, target = _resolve(spark, path)
