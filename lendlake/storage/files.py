@@ -31,6 +31,25 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     )
 
 
+def all_files(spark: SparkSession, path: str) -> list[Entry]:
+    """Every file at or under a path by its full name, nothing for a missing path."""
+    file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        return []
+    found, listing = [], file_system.listFiles(target, True)
+    while listing.hasNext():
+        status = listing.next()
+        found.append(Entry(status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    (file_system, origin), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(origin, target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file named by a URI, as ``DataFrame.inputFiles`` gives them."""
     file_system, target = _resolve(spark, _java_class(spark, "java.net.URI")(uri))

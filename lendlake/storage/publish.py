@@ -1,6 +1,7 @@
 """Delivering results: dated files, catalog tables and packs of titled reports.
 
-Every output is a versioned folder: a new version replaces the earlier one only once it is complete.
+Every output is a versioned folder: a new version replaces the earlier one only once it is complete,
+and a plain read of the folder gives the current rows and no others.
 """
 
 from __future__ import annotations
@@ -77,8 +78,8 @@ class Destination:
         if is_taken and self.mode == "fail":
             raise AlreadyPublished(f"{self.table or name} exists and the write mode is 'fail'")
         if self.kind in ("parquet", "csv"):
-            with self._files(spark, name, policy).writing(full=not is_taken) as path:
-                rows.write.save(path, format=self.kind, **(CSV_OPTIONS if self.kind == "csv" else {}))
+            writer = rows.write.format(self.kind).options(**(CSV_OPTIONS if self.kind == "csv" else {}))
+            self._files(spark, name, policy).publish(writer.save, full=not is_taken)
         elif self.kind == "table" and self.folder and not is_taken:
             with VersionedFolder(spark, f"{self.folder}/tables/{self.table}").writing() as path:
                 rows.write.saveAsTable(self.table, mode=WRITE_MODES[self.mode], path=path)
@@ -107,9 +108,7 @@ def dated_folder(root: str, name: str, policy: Policy) -> str:
 
 def export_csv(frame: DataFrame, folder: str) -> str:
     """Write delimited text with a header, a file per task, as the new version of ``folder``; return its path."""
-    with VersionedFolder(frame.sparkSession, folder).writing() as path:
-        frame.write.options(**CSV_OPTIONS).csv(path)
-    return path
+    return VersionedFolder(frame.sparkSession, folder).publish(frame.write.options(**CSV_OPTIONS).csv)
 
 
 def round_amounts(frame: DataFrame, decimals: int = 2) -> DataFrame:
@@ -134,17 +133,17 @@ def publish_pack(
     and a manifest of their titles are one version of ``folder``, so they replace the last pack together.
     """
     subfolders = {title: re.sub(r"\W+", "_", title.lower()).strip("_") for title in reports}
+    titled = {title: report.selectExpr(f"{literal(title)} AS title", "*") for title, report in reports.items()}
 
-    def write_report(title: str, path: str) -> DataFrame:
-        titled = reports[title].selectExpr(f"{literal(title)} AS title", "*")
-        titled.coalesce(1).sortWithinPartitions(*order_by).write.options(**CSV_OPTIONS).csv(path)
-        return _read_csv(titled, [path])
+    def write_report(title: str, path: str) -> None:
+        titled[title].coalesce(1).sortWithinPartitions(*order_by).write.options(**CSV_OPTIONS).csv(path)
 
-    with VersionedFolder(spark, folder).writing() as pack:
-        writes = (partial(write_report, title, f"{pack}/{name}") for title, name in subfolders.items())
-        stored = concurrently(spark, *writes)
-        files.write_text(spark, f"{pack}/{PACK_MANIFEST}", json.dumps(subfolders, indent=2))
-    return dict(zip(reports, stored))
+    def write_pack(path: str) -> None:
+        concurrently(spark, *(partial(write_report, title, f"{path}/{name}") for title, name in subfolders.items()))
+        files.write_text(spark, f"{path}/{PACK_MANIFEST}", json.dumps(subfolders, indent=2))
+
+    pack = VersionedFolder(spark, folder).publish(write_pack)
+    return {title: _read_csv(titled[title], [f"{pack}/{name}"]) for title, name in subfolders.items()}
 
 
 def _read_csv(like: DataFrame, paths: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from lendlake.storage import files
 
 COMPLETE_MARKER = "_COMPLETE"
+SUPERSEDED_MARKER = "_SUPERSEDED"
 
 _LABEL = r"[A-Za-z0-9_.-]+"
 _FOLDER_NAME = re.compile(rf"version=(\d+)-(full|added)-({_LABEL})-[0-9a-f]+")
@@ -31,20 +32,38 @@ class VersionedFolder:
     """An output to which each write adds a numbered subfolder. One writer at a time.
 
     A version counts once it holds the ``_COMPLETE`` marker, so a stopped write changes nothing.
-    The output consists of the last full version and those added after it. Older ones are left
-    for whoever owns the folder to expire.
+    The output consists of the last full version and those added after it. Older ones are kept.
     """
 
     spark: SparkSession
     folder: str
 
+    def publish(self, write: Callable[[str], object], label: str = "run", full: bool = True) -> str:
+        """Have ``write`` fill a new version, make a plain read of the folder give the output, and return its path.
+
+        Readers of Parquet and CSV folders skip names that start with an underscore. A version has
+        such a name while it is written and once it is superseded, and the earlier ones get theirs
+        before the new one appears. So wherever this stops, no reader sees a row twice.
+        """
+        path = self._next_path(label, full)
+        write(self._out_of_sight(path, "unfinished"))
+        for earlier in self._begun():
+            is_complete, kept_as = self._is_complete(earlier), self._out_of_sight(earlier.path, "superseded")
+            if full or not is_complete:
+                files.rename(self.spark, earlier.path, kept_as)
+            if full and is_complete:
+                files.rename(self.spark, f"{kept_as}/{COMPLETE_MARKER}", f"{kept_as}/{SUPERSEDED_MARKER}")
+        files.rename(self.spark, self._out_of_sight(path, "unfinished"), path)
+        files.write_text(self.spark, f"{path}/{COMPLETE_MARKER}", "")
+        return path
+
     @contextmanager
     def writing(self, label: str = "run", full: bool = True) -> Iterator[str]:
-        """The path of a new version, which is marked complete if the block ends without an error."""
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
-        number = max((version.number for version in self._begun()), default=0) + 1
-        path = f"{self.folder}/version={number:08d}-{'full' if full else 'added'}-{label}-{uuid.uuid4().hex[:8]}"
+        """The path of a new version, which is marked complete if the block ends without an error.
+
+        Earlier versions stay in sight, so this is for folders that are read through :meth:`paths` or a catalog.
+        """
+        path = self._next_path(label, full)
         yield path
         files.write_text(self.spark, f"{path}/{COMPLETE_MARKER}", "")
 
@@ -69,6 +88,15 @@ class VersionedFolder:
         """Whether a version with this label was ever completed."""
         return any(version.label == label and self._is_complete(version) for version in self._begun())
 
+    def _next_path(self, label: str, full: bool) -> str:
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
+        number = max((version.number for version in self._begun()), default=0) + 1
+        return f"{self.folder}/version={number:08d}-{'full' if full else 'added'}-{label}-{uuid.uuid4().hex[:8]}"
+
+    def _out_of_sight(self, path: str, reason: str) -> str:
+        return f"{self.folder}/_{reason}-{path.rpartition('=')[2]}"
+
     def _begun(self) -> list[Version]:
         names = (_FOLDER_NAME.fullmatch(entry.name) for entry in files.entries(self.spark, self.folder))
         return [Version(f"{self.folder}/{name[0]}", int(name[1]), name[2] == "full", name[3]) for name in names if name]

@@ -47,8 +47,8 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def store(frame: DataFrame, folder: str, partition_by: Sequence[str] = (), label: str = "run") -> DataFrame:
     """Write ``frame`` as the new version of ``folder``, and return the stored rows."""
-    with VersionedFolder(frame.sparkSession, folder).writing(label) as path:
-        write_parquet(frame, path, partition_by)
+    versions = VersionedFolder(frame.sparkSession, folder)
+    path = versions.publish(lambda unfinished: write_parquet(frame, unfinished, partition_by), label)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
