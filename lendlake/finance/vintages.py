@@ -70,11 +70,15 @@ def principal_vintage(
 def payoff_vintage(
     spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the cumulative cash received, net of VAT, by origination month and months on book."""
+    """Publish the cumulative cash received, net of VAT, by origination month and months on book.
+
+    Cash dated before its loan's payout has a negative period, and each of those gets a column too.
+    """
     curves = vintage_curves(Ledger(spark, source, policy)).where("period >= 0 OR received != 0")
     report = materialize(curves, "vintage")
     folder = dated_folder(output_folder(spark, out_dir), "payoff_vintage", policy)
-    _publish_matrices(report, "PAYOFF", ["granted", "unpaid", "total_received"], "cumulative", policy, folder)
+    early = sorted(row.period for row in report.where("period < 0").select("period").distinct().collect())
+    _publish_matrices(report, "PAYOFF", ["granted", "unpaid", "total_received"], "cumulative", policy, folder, early)
     return present(report, "with_sales", "vintage_ym", "period", "received", "cumulative", "total_received", "granted")
 
 
@@ -112,9 +116,15 @@ def _cash_flows(ledger: Ledger) -> DataFrame:
 
 
 def _publish_matrices(
-    report: DataFrame, title: str, totals: Sequence[str], value: str, policy: Policy, folder: str
+    report: DataFrame,
+    title: str,
+    totals: Sequence[str],
+    value: str,
+    policy: Policy,
+    folder: str,
+    earlier_periods: Sequence[int] = (),
 ) -> None:
-    periods = {period: str(period) for period in range(len(policy.book_months.all))}
+    periods = {period: str(period) for period in (*earlier_periods, *range(len(policy.book_months.all)))}
     wide = matrix(report, ["with_sales", "vintage_ym", *totals], "period", periods, value)
     variants = {f"{title} WITH CAR SALES": "with_sales", f"{title} WITHOUT CAR SALES": "NOT with_sales"}
     matrices = {name: stamped(wide.where(variant).drop("with_sales"), policy) for name, variant in variants.items()}

@@ -25,11 +25,19 @@ BUY_BACK_DAYS_LATE = 90
 def spv_cohort(ledger: Ledger, cohort_file: str | None = None) -> DataFrame:
     """The loans ever held by a special-purpose vehicle, or those listed in ``cohort_file``.
 
-    The file is delimited text with the ids in its first column; other lines, such as a header, are skipped.
+    The file is delimited text with the ids in its first column. Its first line may be a header; any
+    other line without an id is refused, since its loan would silently be missing from the report.
     """
     if cohort_file:
-        listed = ledger.spark.read.schema("listed STRING").csv(str(cohort_file))
-        return listed.selectExpr("try_cast(listed AS BIGINT) AS loan_id").where("loan_id IS NOT NULL").distinct()
+        listed, below_header = (
+            ledger.spark.read.csv(str(cohort_file), "listed STRING", header=header).selectExpr(
+                "listed", "try_cast(listed AS BIGINT) AS loan_id"
+            )
+            for header in (False, True)
+        )
+        if unreadable := [row.listed for row in below_header.where("loan_id IS NULL").take(5)]:
+            raise ValueError(f"{cohort_file} has lines without a loan id, such as {unreadable}")
+        return listed.where("loan_id IS NOT NULL").select("loan_id").distinct()
     vehicles = ledger.owners.where(f"startswith(owner, '{codes.SPV_PREFIX}')")
     return ledger.hand_overs.join(vehicles, "owner_id").select("loan_id").distinct()
 

@@ -109,7 +109,6 @@ def crm_reconciliation(spark: SparkSession, source: Source, policy: Policy = DEF
     joined_runs = {
         ids: f"array_join(sort_array(collect_list((run, {ids})) FILTER (WHERE {ids} != '')).{ids}, ', ')"
         for ids in ("only_crm_ids", "only_book_ids")
-        for name in sides
     }
     return (
         pad(runs, ym=months.all, status=RECONCILED_STATUSES)

@@ -13,6 +13,7 @@ from lendlake.tape.installments import CASH
 
 _NEWTON_STEPS = 60
 _CONVERGED = 1e-13
+_LARGEST_RESIDUAL = 1e-9
 
 
 def prepayment_speed(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -60,7 +61,7 @@ def growth_factor(flows: str) -> str:
     of the factor, the logarithm of the present value is convex and falling. Newton's method
     starts at the better of two lower bounds, where the largest flow alone is worth 1 and where
     all flows together are if paid at their mean time. From there it climbs to the root without
-    overshooting or overflowing.
+    overshooting or overflowing. Should it still be short of the root after its last step, the query fails.
     """
     discounted = "f.value * exp(-f.t * at.x)"
     step = f"""aggregate({flows}, named_struct('worth', 0D, 'slope', 0D),
@@ -70,7 +71,9 @@ def growth_factor(flows: str) -> str:
     at_mean_time = f"{all_flows} / aggregate({flows}, 0D, (s, f) -> s + f.t * f.value)"
     largest_alone = f"array_max(transform({flows}, f -> ln(f.value) / f.t))"
     start = f"named_struct('x', greatest({largest_alone}, {at_mean_time}), 'done', false)"
-    return f"exp(aggregate(sequence(1, {_NEWTON_STEPS}), {start}, (at, i) -> IF(at.done, at, {step})).x)"
+    residual = f"abs(aggregate({flows}, -1D, (s, f) -> s + {discounted}))"
+    checked = f"IF({residual} < {_LARGEST_RESIDUAL}, exp(at.x), raise_error('a yield did not converge'))"
+    return f"aggregate(sequence(1, {_NEWTON_STEPS}), {start}, (at, i) -> IF(at.done, at, {step}), at -> {checked})"
 
 
 def loan_realised_yield(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
