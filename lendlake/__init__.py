@@ -5,8 +5,17 @@ The jobs are gathered in :mod:`lendlake.jobs`; this module has what is needed to
 
 from lendlake.policy import Policy
 from lendlake.session import build_session
-from lendlake.sources import Ledger, catalog_source
+from lendlake.sources import Ledger, Snapshot, catalog_source, mexican_book
 from lendlake.storage.publish import Destination
 from lendlake.storage.versions import VersionedFolder
 
-__all__ = ["Destination", "Ledger", "Policy", "VersionedFolder", "build_session", "catalog_source"]
+__all__ = [
+    "Destination",
+    "Ledger",
+    "Policy",
+    "Snapshot",
+    "VersionedFolder",
+    "build_session",
+    "catalog_source",
+    "mexican_book",
+]

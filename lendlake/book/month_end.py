@@ -14,6 +14,7 @@ from lendlake.functions.months import MonthRange, is_month, months_since, ym
 from lendlake.operators.panel import Changes, held, monthly_panel
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
+from lendlake.sources.tables import digest
 from lendlake.storage import files
 from lendlake.storage.versions import VersionedFolder
 from lendlake.storage.workspace import output_folder, store
@@ -120,8 +121,11 @@ def read_book(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_book(ledger: Ledger, months: MonthRange, root: str) -> DataFrame:
-    """``months`` of a book stored under an output folder, built first if no finished one covers them."""
-    for entry in reversed(files.entries(ledger.spark, _books(ledger, root))):
+    """``months`` of a book stored under an output folder, built first if no finished one covers them.
+
+    Only a book of the same loans from the same data counts, so a source without an identity is always read anew.
+    """
+    for entry in reversed(files.entries(ledger.spark, _books(ledger, root)) if ledger.source_id else []):
         folder, stored = f"{_books(ledger, root)}/{entry.name}", re.fullmatch(r"(\d{6})_(\d{6})", entry.name)
         covers = stored and int(stored[1]) <= months.first and months.last <= int(stored[2])
         if covers and VersionedFolder(ledger.spark, folder).current():
@@ -137,4 +141,5 @@ def month_end_book(
 
 
 def _books(ledger: Ledger, root: str) -> str:
-    return f"{root}/month_end_book/{ledger.policy.geography}"
+    policy = ledger.policy
+    return f"{root}/month_end_book/{policy.geography}_{digest(policy.loan_selection, ledger.source_id)}"

@@ -27,8 +27,8 @@ class Policy:
     status_from: int = 202101
     status_to: int | None = None
 
-    # Loans that finance puts in or leaves out by hand. The eligibility report always shows
-    # their effect; the other jobs follow them when ``apply_loan_lists`` is set.
+    # Loans that finance puts in or leaves out by hand. The eligibility report always shows their
+    # effect, and the tapes always leave out the excluded. All jobs follow both with ``apply_loan_lists``.
     forced_loans: tuple[int, ...] = (108, 277, 430, 546, 770)
     excluded_loans: tuple[int, ...] = (322,)
     apply_loan_lists: bool = False
@@ -72,6 +72,12 @@ class Policy:
     def is_mexican(self) -> bool:
         return self.geography == "MX"
 
+    @property
+    def loan_selection(self) -> tuple:
+        """All that decides which loans are booked."""
+        lists = (sorted(self.forced_loans), sorted(self.excluded_loans)) if self.apply_loan_lists else None
+        return sorted(self.products), self.start, lists
+
     @property
     def last_closed_month(self) -> int:
         """The last month of the status reports."""

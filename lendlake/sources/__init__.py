@@ -1,6 +1,6 @@
 """Reading the lender's records."""
 
 from lendlake.sources.ledger import Ledger
-from lendlake.sources.tables import Source, catalog_source
+from lendlake.sources.tables import Snapshot, Source, catalog_source, mexican_book
 
-__all__ = ["Ledger", "Source", "catalog_source"]
+__all__ = ["Ledger", "Snapshot", "Source", "catalog_source", "mexican_book"]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from lendlake.functions.columns import named, one_of, present
 from lendlake.functions.money import total
 from lendlake.sources.ledger import Ledger
 from lendlake.sources.schemas import SCHEMAS
+from lendlake.sources.tables import digest
 from lendlake.storage import files
 from lendlake.storage.publish import CSV_READ_OPTIONS
 from lendlake.storage.versions import VersionedFolder
@@ -57,9 +56,8 @@ def load_extract(ledger: Ledger, extract: str, root: str, quoted_line_breaks: bo
     Set ``quoted_line_breaks`` only if fields can span lines: each file is then read by a single task.
     """
     spark = ledger.spark
-    identity = (str(extract), quoted_line_breaks, files.entries(spark, str(extract)))
-    fingerprint = hashlib.sha256(repr(identity).encode()).hexdigest()
-    copy = VersionedFolder(spark, f"{root}/installment_extract/{fingerprint[:16]}")
+    identity = digest(str(extract), quoted_line_breaks, files.entries(spark, str(extract)))
+    copy = VersionedFolder(spark, f"{root}/installment_extract/{identity}")
     if not copy.current():
         reader = spark.read.schema(_PARSED_SCHEMA).options(
             **CSV_READ_OPTIONS, columnNameOfCorruptRecord="raw_line", enforceSchema=False, multiLine=quoted_line_breaks

@@ -11,10 +11,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
-from lendlake.functions.columns import literal, one_of
+from lendlake.functions.columns import literal, one_of, stack
 from lendlake.functions.months import ym
 from lendlake.policy import DEFAULT_POLICY, Policy
-from lendlake.sources.tables import Source, broadcast_if_small, read_table
+from lendlake.sources.tables import Source, broadcast_if_small, read_table, source_id
 
 _INSTALLMENT_COLUMNS = (
     "id AS installment_id",
@@ -55,6 +55,11 @@ class Ledger:
         """A source table as stored."""
         return read_table(self.spark, self.source, name)
 
+    @cached_property
+    def source_id(self) -> str | None:
+        """The identity of the source's present contents, if it has one."""
+        return source_id(self.spark, self.source)
+
     @cached_property
     def loans(self) -> DataFrame:
         """Every contract, whatever its product or state. ``amount`` includes ``opening_fee``."""
@@ -99,6 +104,11 @@ class Ledger:
         """The booked loans that had been paid out by the cut-off."""
         return self.booked_loans.where(f"paid_out_on <= {literal(self.policy.cutoff)}")
 
+    @cached_property
+    def tape_loans(self) -> DataFrame:
+        """The loans of the portfolio and the collections tape, which never show those that finance excludes."""
+        return self.loans_at_cutoff.where(f"NOT {one_of('loan_id', self.policy.excluded_loans)}")
+
     def booked(self, rows: DataFrame, *loan_columns: str) -> DataFrame:
         """The ``rows`` that belong to booked loans, with the named columns of their loan.
 
@@ -147,13 +157,15 @@ class Ledger:
 
     @cached_property
     def agreement_installments(self) -> DataFrame:
-        """Instalments of all agreements, with their loan and whether the agreement is void."""
-        return self.agreement_schedules.join(self.agreements.select("segment", "loan_id", "is_void"), "segment")
+        """Instalments of all agreements, with their loan, whether the agreement is void, and its ``terms``."""
+        terms = "(signed_on, amount, CAST(0 AS DECIMAL(12, 2)) AS origination_fee, term, matures_on) AS terms"
+        agreements = self.agreements.selectExpr("segment", "loan_id", "is_void", terms)
+        return self.agreement_schedules.join(agreements, "segment")
 
     @cached_property
     def installments(self) -> DataFrame:
         """A loan's instalments: its original schedule and those of its agreements that are not void."""
-        return self.original_installments.unionByName(self.agreement_installments.where("NOT is_void").drop("is_void"))
+        return stack(self.original_installments, self.agreement_installments.where("NOT is_void").drop("is_void"))
 
     @cached_property
     def sales(self) -> DataFrame:

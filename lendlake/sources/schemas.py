@@ -53,3 +53,11 @@ SCHEMAS = {
     "def_p2p": "id BIGINT, nombrepq STRING",
     "crm_listados": "archivo STRING, periodo STRING, numero BIGINT, entra STRING, observaciones STRING",
 }
+
+# Where the Mexican book keeps each of the tables that it has.
+MEXICAN_TABLES = {
+    "contratos": "contratos_mx",
+    "cuotas": "cuotas_mx",
+    "logs_contratos": "logs_contratos_mx",
+    "contratosestados": "contratosestados",
+}

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
+from dataclasses import dataclass
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.sources.schemas import SCHEMAS
+from lendlake.sources.schemas import MEXICAN_TABLES, SCHEMAS
 from lendlake.storage import files
 
 Source = str | PathLike | Callable[[str], DataFrame]
@@ -17,6 +19,20 @@ Source = str | PathLike | Callable[[str], DataFrame]
 LOOKUP_BROADCAST_BYTES = 1024 * 1024
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """Tables from any function of their name, with an ``id`` that the caller changes whenever their contents change.
+
+    Jobs reuse what an earlier run stored only if they can tell that it came from the same data.
+    """
+
+    read: Callable[[str], DataFrame]
+    id: str | None
+
+    def __call__(self, name: str) -> DataFrame:
+        return self.read(name)
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One source table with its declared schema.
 
@@ -29,9 +45,41 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return source(name).selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in declared))
 
 
-def catalog_source(spark: SparkSession, namespace: str) -> Source:
-    """The tables of a catalog database, which may be a JDBC catalog over the lending system."""
-    return lambda name: spark.table(f"{namespace}.{name}")
+def catalog_source(spark: SparkSession, namespace: str, snapshot_id: str | None = None) -> Source:
+    """The tables of a catalog database, which may be a JDBC catalog over the lending system. See :class:`Snapshot`."""
+    return Snapshot(lambda name: spark.table(f"{namespace}.{name}"), snapshot_id and f"{namespace}@{snapshot_id}")
+
+
+def mexican_book(spark: SparkSession, source: Source) -> Source:
+    """The Mexican loans of a source, whose ids refer only to each other, as a source of their own.
+
+    They share the status codes. The tables and columns that this book lacks are empty and null.
+    """
+
+    def read(name: str) -> DataFrame:
+        stored_as, declared = MEXICAN_TABLES.get(name), StructType.fromDDL(SCHEMAS[name])
+        if not stored_as:
+            return spark.sql(f"SELECT {', '.join(f'NULL AS {column}' for column in declared.names)} WHERE false")
+        if not callable(source):
+            return spark.read.schema(declared).parquet(f"{source}/{stored_as}.parquet")
+        rows = source(stored_as)
+        return rows.withColumns({column: F.lit(None) for column in declared.names if column not in rows.columns})
+
+    shared_id = source_id(spark, source)
+    return Snapshot(read, shared_id and f"{shared_id}-MX")
+
+
+def source_id(spark: SparkSession, source: Source) -> str | None:
+    """What tells this source, as it is now, from any other: for a folder, its files. None for a bare function."""
+    if callable(source):
+        return source.id if isinstance(source, Snapshot) else None
+    tables = sorted({*SCHEMAS, *MEXICAN_TABLES.values()})
+    return digest([files.all_files(spark, f"{source}/{name}.parquet") for name in tables])
+
+
+def digest(*values: object) -> str:
+    """A short, stable name for ``values``."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
