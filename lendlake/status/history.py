@@ -8,12 +8,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.book.month_end import LOG_ORDER, logged_changes
-from lendlake.functions.columns import first_known, named, present, stack
+from lendlake.functions.columns import array_of, first_known, named, present, stack
 from lendlake.functions.months import MonthRange
 from lendlake.operators.ordered import previous, row_number, running_sum, scan, upcoming
 from lendlake.operators.panel import Changes, highest, monthly_panel
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
+from lendlake.sources.tables import digest
 from lendlake.storage.keyed_table import KeyedTable
 from lendlake.storage.workspace import concurrently, materialize, output_folder, store
 
@@ -68,7 +69,7 @@ def status_spell_history(
 
 def current_status_table(spark: SparkSession, root: str) -> KeyedTable:
     """The stored table of each loan's current status under an output folder."""
-    return KeyedTable(spark, f"{root}/loan_status", CURRENT_STATUS_SCHEMA, ["loan_id"])
+    return KeyedTable(spark, f"{root}/loan_status", CURRENT_STATUS_SCHEMA, ["loan_id"], by_loan_range=True)
 
 
 def merge_status_batch(table: KeyedTable, batch: str, entries: DataFrame) -> bool:
@@ -85,20 +86,17 @@ def merge_status_batch(table: KeyedTable, batch: str, entries: DataFrame) -> boo
         "capital",
         "date(recorded_at) AS first_seen",
         "status_in = 'IMP' AS ever_imp",
-        "true AS is_new",
     )
     merged = (
-        stack(arrived, table.read())
+        stack(arrived, table.rows_of_loans(arrived))
         .groupBy("loan_id")
         .agg(
             *named(
                 newest="max((recorded_at, log_id, status, capital))",
                 first_seen="min(first_seen)",
                 ever_imp="bool_or(ever_imp)",
-                touched="bool_or(is_new)",
             )
         )
-        .where("touched")
     )
     return table.upsert(batch, merged.selectExpr("loan_id", "newest.*", "first_seen", "ever_imp"))
 
@@ -112,21 +110,19 @@ def loan_status_upsert(
 ) -> DataFrame:
     """Bring the stored current status of every loan up to date, in batches of log ids, and return the table.
 
-    Ids rise as rows arrive, and each batch is committed under the last id it covers. A later or
-    resumed run therefore reads only the rows after that id.
+    Each batch is committed under its range of ids and a checksum of its rows. A later or resumed run
+    merges the ids outside all ranges so far, and again any range whose checksum has changed, as it
+    does when a row turns up late with a low id.
     """
     if batches < 1:
         raise ValueError(f"at least one batch is needed, not {batches}")
     ledger = Ledger(spark, source, policy)
     table = current_status_table(spark, output_folder(spark, out_dir))
-    merged_through = _highest_batch(table, "through_id")
-    is_new = "true" if merged_through is None else f"log_id > {merged_through}"
-    first_id, last_id = ledger.log.where(is_new).selectExpr("min(log_id)", "max(log_id)").first()
-    if first_id is not None:
-        edges = {first_id + (last_id + 1 - first_id) * step // batches for step in range(batches + 1)}
-        for first, beyond in pairwise(sorted(edges)):
-            entries = ledger.status_entries.where(f"log_id BETWEEN {first} AND {beyond - 1}")
-            merge_status_batch(table, f"through_id_{beyond - 1}", entries)
+    applied = table.applied_batches()
+    edges = _batch_edges(ledger.log, applied, batches)
+    for (first, beyond), checksum in sorted(_range_checksums(ledger.status_entries, edges).items()):
+        if (batch := f"ids_{first}_{beyond}_{checksum}") not in applied:
+            merge_status_batch(table, batch, ledger.status_entries.where(f"log_id BETWEEN {first} AND {beyond - 1}"))
     changed_on = "date(recorded_at) AS changed_on"
     return present(table.read(), "loan_id", "log_id", "status", "capital", changed_on, "first_seen", "ever_imp")
 
@@ -181,6 +177,29 @@ def closed_month_restatement(
     return restated.selectExpr("*", "IF(status_closed IS NULL, 'added', 'changed') AS change")
 
 
+def _batch_edges(log: DataFrame, applied: list[str], batches: int) -> list[int]:
+    """The ids at which the ranges of the ``applied`` batches begin and end, and more to cover the whole log."""
+    names = filter(None, (re.fullmatch(r"ids_(-?\d+)_(-?\d+)_\w+", batch) for batch in applied))
+    edges = {int(edge) for name in names for edge in name.groups()}
+    lowest, highest_id = log.selectExpr("min(log_id)", "max(log_id)").first()
+    if lowest is None:
+        return []
+    first_new = max(edges, default=lowest)
+    new_ids = max(highest_id + 1 - first_new, 0)
+    return sorted({min([lowest, *edges]), *edges, *(first_new + new_ids * n // batches for n in range(batches + 1))})
+
+
+def _range_checksums(entries: DataFrame, edges: list[int]) -> dict[tuple[int, int], str]:
+    """A checksum of the log rows between each two neighbouring ``edges`` that have any."""
+    ranges = list(pairwise(edges))
+    if not ranges:
+        return {}
+    place = f"size(filter({array_of(edges[:-1])}, edge -> edge <= log_id)) - 1"
+    checksum = "sum(CAST(xxhash64(log_id, loan_id, recorded_at, status_in, capital) AS DECIMAL(28, 0)))"
+    sums = entries.groupBy(*named(place=place)).agg(*named(checksum=checksum))
+    return {ranges[row.place]: digest(row.checksum) for row in sums.collect()}
+
+
 def _highest_batch(table: KeyedTable, prefix: str) -> int | None:
     """The highest number among the applied batches named ``<prefix>_<number>``."""
     names = (re.fullmatch(rf"{prefix}_(-?\d+)", batch) for batch in table.applied_batches())

@@ -8,10 +8,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.functions.columns import stack
+from lendlake.functions.columns import one_of, stack
+from lendlake.operators.joins import attach
 from lendlake.storage.versions import VersionedFolder
 from lendlake.storage.workspace import write_parquet
 
+# Runs of consecutive loan ids share a partition, and the runs wrap around so that the partitions stay few.
+LOANS_PER_RANGE = 100_000
+LOAN_RANGES = 1024
+_LOAN_RANGE = f"int(pmod(loan_id DIV {LOANS_PER_RANGE}, {LOAN_RANGES})) AS loan_range"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -20,6 +26,8 @@ class KeyedTable:
     Each batch adds only its changed rows, as a version of the folder, so a stop leaves nothing
     half applied. Readers take each key's newest row. Every ``snapshot_every`` batches the whole
     table is written afresh, which bounds the versions a reader has to merge.
+
+    A table whose key includes ``loan_id`` can be stored ``by_loan_range``, for :meth:`rows_of_loans`.
     """
 
     spark: SparkSession
@@ -28,6 +36,7 @@ class KeyedTable:
     key: Sequence[str]
     partition_by: Sequence[str] = ()
     snapshot_every: int = 16
+    by_loan_range: bool = False
 
     def applied_batches(self) -> list[str]:
         """Names of the batches in the order they were applied."""
@@ -41,6 +50,18 @@ class KeyedTable:
         stored = self._read(paths)
         return (self._newest(stored) if len(paths) > 1 else stored).select(self._no_rows.columns)
 
+    def rows_of_loans(self, batch: DataFrame) -> DataFrame:
+        """The current rows of the loans in ``batch``. Only their partitions are read and merged."""
+        paths = self._versions.paths()
+        if not paths:
+            return self._no_rows
+        stored = self._read(paths)
+        if self.by_loan_range:
+            ranges = [row.loan_range for row in batch.selectExpr(_LOAN_RANGE).distinct().collect()]
+            stored = stored.where(one_of("loan_range", ranges))
+        wanted = attach(stored, batch.select("loan_id").distinct(), ["loan_id"], "left_semi")
+        return (self._newest(wanted) if len(paths) > 1 else wanted).select(self._no_rows.columns)
+
     def upsert(self, batch: str | int, rows: DataFrame) -> bool:
         """Insert or replace ``rows``, one per key. A batch applied before is skipped: returns False."""
         if self._versions.has(str(batch)):
@@ -50,7 +71,10 @@ class KeyedTable:
         if snapshot_due:
             rows = self._newest(stack(rows, self._read(paths))).select(rows.columns)
         with self._versions.writing(str(batch), full=snapshot_due or not paths) as path:
-            write_parquet(rows, path, self.partition_by)
+            if self.by_loan_range:
+                write_parquet(rows.selectExpr("*", _LOAN_RANGE), path, [*self.partition_by, "loan_range"])
+            else:
+                write_parquet(rows, path, self.partition_by)
         return True
 
     @cached_property
@@ -62,7 +86,8 @@ class KeyedTable:
         return self.spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{self.schema}>) AS row) WHERE false")
 
     def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, version STRING").option("basePath", self.folder).parquet(*paths)
+        schema = f"{self.schema}, version STRING" + (", loan_range INT" if self.by_loan_range else "")
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """Each key's row of the latest version. Rows not stored yet have no version and are the newest of all."""

@@ -12,7 +12,6 @@ from lendlake.functions.columns import named, present, stack
 from lendlake.functions.money import MONEY, sum_money
 from lendlake.sources.ledger import Ledger, rename_installments
 from lendlake.storage.keyed_table import KeyedTable
-from lendlake.storage.workspace import materialize
 from lendlake.streaming.runner import LiveView, add_to_totals, start
 from lendlake.tape.installments import paid_late
 
@@ -50,15 +49,18 @@ def track_daily_cash(installment_stream: DataFrame, ledger: Ledger, root: str, e
     # Each row set aside is a group of its own, so one pass yields both the totals and the quarantine.
     def apply(arrived: DataFrame, batch: int) -> None:
         set_aside = f"IF(reason IS NULL, NULL, struct({', '.join(arrived.columns)}, reason))"
-        groups = materialize(
+        groups = (
             arrived.join(products, "loan_id", "left")
             .selectExpr("*", f"{reason} AS reason")
             .groupBy("product", *named(pay_date="effective_on", set_aside=set_aside))
-            .agg(*named(**sums)),
-            "cash-batch",
+            .agg(*named(**sums))
+            .persist()
         )
-        quarantine.upsert(batch, groups.where("set_aside IS NOT NULL").select("set_aside.*"))
-        add_to_totals(table, batch, groups.where("set_aside IS NULL").drop("set_aside"))
+        try:
+            quarantine.upsert(batch, groups.where("set_aside IS NOT NULL").select("set_aside.*").hint("rebalance"))
+            add_to_totals(table, batch, groups.where("set_aside IS NULL").drop("set_aside"))
+        finally:
+            groups.unpersist()
 
     rows = rename_installments(installment_stream).where("amount_paid != 0 OR payoff != 0")
     cash_rows = rows.select("installment_id", "loan_id", "due_on", "effective_on", "amount_paid", "payoff")
@@ -90,13 +92,13 @@ def merge_episodes(stretches: DataFrame) -> DataFrame:
 def track_arrears(installment_stream: DataFrame, ledger: Ledger, root: str, every: str | None = None) -> LiveView:
     """Keep each loan's episodes of arrears current. A payment that arrives late may join two of them."""
     folder = f"{root}/live_arrears"
-    table = KeyedTable(ledger.spark, f"{folder}/episodes", _EPISODES_SCHEMA, ["loan_id"])
+    table = KeyedTable(ledger.spark, f"{folder}/episodes", _EPISODES_SCHEMA, ["loan_id"], by_loan_range=True)
 
     def apply(arrived: DataFrame, batch: int) -> None:
         days = arrived.groupBy("loan_id", *named(first_paid="paid_on")).agg(
             *named(last_paid="paid_on", payments="count(*)", amount="sum(amount_paid)", worst_days="max(days_late)")
         )
-        known = table.read().join(arrived.select("loan_id").distinct(), "loan_id", "left_semi")
+        known = table.rows_of_loans(arrived)
         table.upsert(batch, merge_episodes(stack(days, known.selectExpr("loan_id", "inline(episodes)"))))
 
     late = (

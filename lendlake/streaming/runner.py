@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from lendlake.functions.money import total
 from lendlake.sources.schemas import SCHEMAS
 from lendlake.storage.keyed_table import KeyedTable
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class LiveView:
@@ -46,6 +50,19 @@ def start(writer: DataStreamWriter, progress: str, every: str | None) -> Streami
     return triggered.option("checkpointLocation", progress).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, not the heap, unless the session names a store."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
+
+
 def add_to_totals(table: KeyedTable, batch: int, added: DataFrame) -> bool:
     """Add a batch's figures to the stored ones, rewriting only the keys it has. False if it was added before."""
     sums = {name: total(name) for name in added.columns if name not in table.key}

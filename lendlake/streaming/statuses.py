@@ -12,11 +12,10 @@ from lendlake import codes
 from lendlake.functions.columns import one_of, present
 from lendlake.functions.money import MONEY
 from lendlake.functions.months import ym
-from lendlake.operators.joins import attach
 from lendlake.operators.ordered import previous, scan
 from lendlake.sources.ledger import Ledger, decode_statuses, rename_log
 from lendlake.storage.keyed_table import KeyedTable
-from lendlake.streaming.runner import LiveView, add_to_totals, start
+from lendlake.streaming.runner import LiveView, add_to_totals, start, state_on_disk
 
 RELAPSE_ALERT_DAYS = 90
 
@@ -31,8 +30,7 @@ _ALERTS_SCHEMA = """
 def track_status_flows(log_stream: DataFrame, ledger: Ledger, root: str, every: str | None = None) -> LiveView:
     """Keep the cases and capital entering and leaving each status in each month current.
 
-    The ids seen so far are Spark's state, spread evenly over the executors. On a large log, run
-    this with the RocksDB state store.
+    The ids seen so far are Spark's state, spread evenly over the executors and kept in RocksDB.
     """
     folder = f"{root}/live_status_flows"
     table = KeyedTable(ledger.spark, f"{folder}/totals", _FLOWS_SCHEMA, ["ym", "status"])
@@ -55,7 +53,8 @@ def track_status_flows(log_stream: DataFrame, ledger: Ledger, root: str, every:
             # A replayed batch is already counted, but Spark saves its ids only if it is read to the end.
             arrived.write.format("noop").mode("append").save()
 
-    query = start(sides.writeStream.foreachBatch(apply), f"{folder}/progress", every)
+    with state_on_disk(log_stream.sparkSession):
+        query = start(sides.writeStream.foreachBatch(apply), f"{folder}/progress", every)
     return LiveView([query], lambda: present(table.read(), "*", "in_cases - out_cases AS net_cases"))
 
 
@@ -88,7 +87,7 @@ def track_relapses(log_stream: DataFrame, ledger: Ledger, root: str, every: str
     corrected but never withdrawn.
     """
     folder = f"{root}/live_relapse_alerts"
-    history = KeyedTable(ledger.spark, f"{folder}/turns", _TURNS_SCHEMA, ["loan_id", "log_id"])
+    history = KeyedTable(ledger.spark, f"{folder}/turns", _TURNS_SCHEMA, ["loan_id", "log_id"], by_loan_range=True)
     alerts = KeyedTable(ledger.spark, f"{folder}/alerts", _ALERTS_SCHEMA, ["relapse_log_id"])
     is_cure = f"(status_out = 'NPL' AND {one_of('status_in', codes.PERFORMING)})"
     is_relapse = f"(status_in = 'NPL' AND {one_of('status_out', codes.PERFORMING)})"
@@ -100,7 +99,7 @@ def track_relapses(log_stream: DataFrame, ledger: Ledger, root: str, every: str
 
     def apply(arrived: DataFrame, batch: int) -> None:
         history.upsert(batch, arrived.distinct())
-        alerts.upsert(batch, relapses(attach(history.read(), arrived.select("loan_id").distinct(), ["loan_id"])))
+        alerts.upsert(batch, relapses(history.rows_of_loans(arrived)))
 
     query = start(turns.writeStream.foreachBatch(apply), f"{folder}/progress", every)
     return LiveView([query], lambda: present(alerts.read()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -33,6 +34,7 @@ from tests.support import (
     published,
     rows_of,
     write_source,
+    write_table,
 )
 
 POLICY = Policy(start=date(2024, 10, 1), run_date=date(2025, 3, 4), status_from=202411)
@@ -67,7 +69,7 @@ def source(tmp_path_factory) -> str:
 
 def test_a_stored_book_is_read_by_month_and_without_invalid_months(spark, source, tmp_path):
     month_end_book(spark, source, POLICY, str(tmp_path))
-    folder = tmp_path / "month_end_book" / "ESP" / "202410_202502"
+    (folder,) = (tmp_path / "month_end_book").glob("ESP_*/202410_202502")
     for name in ("202513", "soon"):
         spark.read.parquet(str(published(folder) / "ym=202411")).write.parquet(str(published(folder) / f"ym={name}"))
     book = read_book(spark, str(folder))
@@ -102,6 +104,19 @@ def test_payoff_matrices_are_cumulative_and_show_unpaid_principal(spark, source,
     assert [with_sales[column] for column in ("unpaid", "1", "2", "4")] == ["1100.00", "120.00", "520.00", "520.00"]
 
 
+def test_payoff_matrices_have_columns_for_cash_before_the_payout(spark, tmp_path):
+    rows = [installment(1, 1, "2024-12-10", "2024-10-03", importepago=80)]
+    payoff_vintage(spark, write_source(tmp_path, contratos=[loan(1, "2024-12-01")], cuotas=rows), POLICY, str(tmp_path))
+    (line,) = csv_rows(tmp_path / "payoff_vintage" / RUN, "payoff_with_car_sales")
+    assert (line["-2"], line["0"]) == ("80.00", "80.00")
+
+
+def test_a_cohort_file_with_a_mistyped_id_is_refused(spark, source, tmp_path):
+    (tmp_path / "cohort.csv").write_text("Loan ID\n2\n1O\n")
+    with pytest.raises(ValueError, match="1O"):
+        spv_report(spark, source, POLICY, str(tmp_path), str(tmp_path / "cohort.csv"))
+
+
 def test_spv_cohort_can_come_from_a_file(spark, source, tmp_path):
     (tmp_path / "cohort.csv").write_text("Loan ID,note\n2,first\n2\n77,unknown\n")
     policy = Policy(start=date(2024, 9, 1), run_date=POLICY.run_date)
@@ -151,13 +166,29 @@ def test_status_pack_reuses_the_stored_book(spark, source, tmp_path):
     assert {"quarter": "Q1", "in_capital_share": "0.6429", "new_npl_cases_share": "0.5000"}.items() <= january.items()
 
 
+def test_status_pack_rebuilds_the_book_for_other_loans_or_other_data(spark, tmp_path):
+    source, out = write_source(tmp_path / "source", contratos=[loan(1), loan(2, idproductos=13)]), tmp_path / "out"
+
+    def loans_reported(policy: Policy) -> list[str]:
+        status_report_pack(spark, source, policy, str(out))
+        assert len(list((out / "status_pack").rglob("_COMPLETE"))) == 1
+        stock = spark.read.csv(f"{out}/status_pack/version=*/total_accumulated_by_status", header=True)
+        return [line.total_cases for line in stock.where("ym = 202502").collect()]
+
+    assert loans_reported(POLICY) == ["2"]
+    assert loans_reported(replace(POLICY, products=(3,))) == ["1"]
+    write_table(tmp_path / "source" / "contratos.parquet", "contratos", [loan(n) for n in range(5)])
+    assert loans_reported(POLICY) == ["5"]
+
+
 def test_payments_go_to_a_named_table_and_dated_files(spark, source, tmp_path):
     with pytest.raises(ValueError, match="write mode"):
         tape_publish(spark, source, POLICY, str(tmp_path), "paid_rows", [Load("replace"), Load("merge")])
     assert not spark.catalog.tableExists("paid_rows")
 
-    tape_publish(spark, source, POLICY, str(tmp_path), "paid_rows")
-    columnar = spark.read.parquet(str(published(tmp_path / "payments" / RUN)))
+    for _ in range(2):
+        tape_publish(spark, source, POLICY, str(tmp_path), "paid_rows")
+    columnar = spark.read.parquet(str(tmp_path / "payments" / RUN))
     assert spark.table("paid_rows").count() == columnar.count() == 1
     assert [line["amount_paid"] for line in csv_rows(tmp_path / "payments_csv" / RUN)] == ["130.00"]
 
@@ -191,14 +222,26 @@ def test_status_batches_may_come_late_and_twice(spark, source, tmp_path):
     assert rows_of(caught_up, "loan_id", "status", "first_seen") == expected
 
 
-def test_a_later_upsert_reads_only_the_new_log_rows(spark, source, tmp_path):
-    out = str(tmp_path / "out")
-    history.loan_status_upsert(spark, source, out_dir=out)
-    late = log_row(7, 1, "2024-12-01 09:00", "PL", "IMP")
-    later = write_source(tmp_path / "later", logs_contratos=[*LOG, late])
-    current = history.loan_status_upsert(spark, later, out_dir=out)
-    assert rows_of(current, "loan_id", "status", "ever_imp") == [(1, "NPL", True), (2, "PL", False)]
-    assert history.current_status_table(spark, out).applied_batches() == [f"through_id_{n}" for n in (1, 2, 3, 7)]
+def test_a_later_upsert_merges_only_new_and_changed_ranges_of_ids(spark, tmp_path):
+    out, log = str(tmp_path / "out"), [*LOG, log_row(9, 2, "2024-11-01 09:00", "PL", "PL")]
+
+    def upsert(*rows: dict) -> tuple[list[tuple], list[str]]:
+        table = history.current_status_table(spark, out)
+        before = len(table.applied_batches())
+        current = history.loan_status_upsert(spark, write_source(tmp_path, logs_contratos=[*log, *rows]), out_dir=out)
+        ranges = [batch.rpartition("_")[0] for batch in table.applied_batches()[before:]]
+        return rows_of(current, "loan_id", "status", "ever_imp"), ranges
+
+    assert upsert()[1] == ["ids_1_4", "ids_7_10"]
+    assert upsert()[1] == []
+    late = [
+        log_row(8, 1, "2024-12-01 09:00", "PL", "IMP"),
+        log_row(0, 3, "2024-12-01 09:00", None, "PL"),
+        log_row(10, 2, "2025-02-01 09:00", "PL", "CS"),
+    ]
+    statuses, merged = upsert(*late)
+    assert statuses == [(1, "NPL", True), (2, "CS", False), (3, "PL", False)]
+    assert merged == ["ids_0_1", "ids_7_10", "ids_10_11"]
 
 
 def test_restatement_touches_only_the_months_that_changed(spark, source, tmp_path):

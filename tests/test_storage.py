@@ -9,7 +9,8 @@ from types import SimpleNamespace
 import pytest
 
 from lendlake.policy import DEFAULT_POLICY
-from lendlake.storage.keyed_table import KeyedTable
+from lendlake.storage import files
+from lendlake.storage.keyed_table import LOANS_PER_RANGE, KeyedTable
 from lendlake.storage.publish import AlreadyPublished, Destination, export_csv, publish_pack, round_amounts
 from lendlake.storage.versions import VersionedFolder
 from lendlake.storage.workspace import concurrently, materialize, shared_root
@@ -29,13 +30,36 @@ def test_write_modes(spark, tmp_path, kind):
     assert write("fail", 0, 2) == [0, 1]
     first_files = modified_times(tmp_path)
     assert write("replace", 5, 7) == [5, 6]
-    assert first_files and first_files.items() <= modified_times(tmp_path).items(), "replacing deletes nothing"
+    kept = {(path.name, time) for path, time in modified_times(tmp_path).items()}
+    assert first_files and {(path.name, time) for path, time in first_files.items()} <= kept, "nothing is deleted"
     assert write("append", 7, 8) == [5, 6, 7]
     with pytest.raises(AlreadyPublished):
         write("fail", 0, 9)
     assert destination.read(spark.range(0), "rows", DEFAULT_POLICY).count() == 3
 
 
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_a_plain_read_gives_the_current_rows_once(spark, tmp_path, monkeypatch, kind):
+    def write(rows, mode: str = "replace") -> None:
+        Destination(kind, str(tmp_path), mode=mode).write(rows, "rows", DEFAULT_POLICY)
+
+    def plain_read() -> list[int]:
+        stored = spark.read.format(kind).option("header", True).load(str(tmp_path / "rows" / "2025-08-05_ESP"))
+        return sorted(int(row.id) for row in stored.collect())
+
+    write(spark.range(3))
+    write(spark.range(2))
+    with pytest.raises(Exception, match="stopped"):
+        write(spark.range(9).selectExpr(f"IF(id < 8, string(id), {FAILS}) AS id"))
+    assert plain_read() == [0, 1]
+
+    with monkeypatch.context() as unmarked, pytest.raises(ZeroDivisionError):
+        unmarked.setattr(files, "write_text", lambda *arguments: 1 / 0)
+        write(spark.range(2, 3), "append")
+    write(spark.range(2, 3), "append")
+    assert plain_read() == [0, 1, 2]
+
+
 def test_without_a_destination_nothing_is_written(spark, tmp_path):
     rows = spark.range(3)
     assert Destination("none", str(tmp_path)).write(rows, "rows", DEFAULT_POLICY) is rows
@@ -75,7 +99,8 @@ def test_a_pack_is_replaced_whole_or_not_at_all(spark, tmp_path):
 
     publish_pack(spark, {"A B": fewer, "C": fewer}, str(tmp_path), ["ym"])
     assert csv_rows(tmp_path, "a_b") == first[:2]
-    assert [version.number for version in VersionedFolder(spark, str(tmp_path)).current()] == [3]
+    assert [version.number for version in VersionedFolder(spark, str(tmp_path)).current()] == [2]
+    assert len(list(tmp_path.rglob("_COMPLETE"))) == 1
 
 
 def test_keyed_table_applies_each_batch_once_and_through_snapshots(spark, tmp_path):
@@ -98,6 +123,17 @@ def test_keyed_table_ignores_a_batch_that_stopped_halfway(spark, tmp_path):
     assert rows_of(table.read()) == [(0, "new"), (1, "new")]
 
 
+def test_a_batch_reads_only_the_partitions_of_its_loans(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "loan_id BIGINT, value INT", ["loan_id"], by_loan_range=True)
+    loans = spark.range(3).selectExpr(f"id * {LOANS_PER_RANGE} AS loan_id")
+    for batch, changed in enumerate(["true", "false", "loan_id > 0"]):
+        table.upsert(batch, loans.where(changed).selectExpr("*", f"{batch} AS value"))
+    # The other partitions' files are deliberately corrupted for the test, so reading any of them would fail.
+    for part in tmp_path.glob("*/loan_range=[02]/part-*"):
+        part.write_text("not parquet")
+    assert rows_of(table.rows_of_loans(loans.where(f"loan_id = {LOANS_PER_RANGE}"))) == [(LOANS_PER_RANGE, 2)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "test")
     assert all(Path(shared_root(spark)).name in path for path in stored.inputFiles())

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendlake.sources import Ledger
 from lendlake.storage.keyed_table import KeyedTable
+from lendlake.storage.workspace import shared_root
 from lendlake.streaming.payments import track_arrears, track_daily_cash
-from lendlake.streaming.runner import table_stream
+from lendlake.streaming.runner import STATE_STORE_SETTING, table_stream
 from lendlake.streaming.statuses import track_relapses, track_status_flows
 from tests.support import installment, loan, log_row, rows_of, write_source, write_table
 
@@ -47,7 +49,7 @@ def feed_and_stop(feed, monkeypatch):
     return run
 
 
-def test_status_flows_count_each_row_once(feed, feed_and_stop):
+def test_status_flows_count_each_row_once(spark, feed, feed_and_stop, tmp_path):
     lapse = log_row(2, 1, "2025-03-01 10:00", "PL", "NPL", capitalpendiente=70)
     feed_and_stop("totals", track_status_flows, "logs_contratos", [lapse, lapse])
     years_late = log_row(1, 1, "2019-05-31 23:59:59", "unknown code", "PL")
@@ -57,6 +59,8 @@ def test_status_flows_count_each_row_once(feed, feed_and_stop):
         (202503, "NPL", 2, 1, 75, 5, 1),
         (202503, "PL", 0, 1, 0, 70, -1),
     ]
+    assert "RocksDB" in (tmp_path / "out" / "live_status_flows" / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
 def test_a_late_cure_raises_and_then_corrects_an_alert(feed, feed_and_stop):
@@ -79,6 +83,8 @@ def test_daily_cash_adds_late_rows_and_quarantines_the_unbookable(spark, feed, f
         installment(3, 7, "2025-03-01", "2025-03-01", importepago=5),
         installment(4, 7, "2025-03-01"),
     ]
+    scratch = Path(shared_root(spark).removeprefix("file:"))
+    scratch_before = set(scratch.glob("*/*"))
     feed_and_stop("days", track_daily_cash, "cuotas", first)
     second = [
         installment(5, 1, "2025-03-01", "2025-03-01", importepago=-30),
@@ -90,6 +96,7 @@ def test_daily_cash_adds_late_rows_and_quarantines_the_unbookable(spark, feed, f
     ]
     quarantine = spark.read.parquet(str(tmp_path / "out" / "live_daily_cash" / "quarantine"))
     assert rows_of(quarantine, "installment_id", "reason") == [(2, "no_effective_date"), (3, "unknown_loan")]
+    assert set(scratch.glob("*/*")) == scratch_before
 
 
 def test_a_late_payment_joins_two_episodes(feed, feed_and_stop):
