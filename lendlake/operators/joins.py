@@ -6,14 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-_MORE_THAN_ANY_SHUFFLE = 2**24
-
 
 def attach(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``per_key``, a result with one row per key that was itself grouped or joined on it.
 
     Spark splits a skewed join only if both sides come straight out of a shuffle. It would join
-    ``per_key`` where it lies, and a large key's rows would all have to go there. Coalescing to
-    more partitions than exist moves nothing, but it makes the join shuffle that side anew.
+    ``per_key`` where it lies, and a large key's rows would all have to go there. Rebalancing
+    that small side first makes the join shuffle it anew.
     """
-    return rows.join(per_key.coalesce(_MORE_THAN_ANY_SHUFFLE), list(on), how)
+    return rows.join(per_key.hint("rebalance"), list(on), how)

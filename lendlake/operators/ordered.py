@@ -8,6 +8,7 @@ prefix computation:
    slices of about equal size. Ordinary keys get no cut and stay whole.
 2. Each slice is windowed on its own.
 3. One summary row per slice, windowed per key, gives what each slice carries in from the others.
+   The summaries name the large keys in a filter, so their scans skip the other keys' data.
 
 The rows are shuffled once, and with no large key it is just the window. Every row is processed:
 cut points decide only where the work runs, never the result.
@@ -19,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import named, stack
@@ -51,6 +52,15 @@ class Measure:
     combine: str = "coalesce({within}, {carried})"
 
 
+@dataclass(frozen=True)
+class _LargeKeys:
+    """The sorted ``cuts`` of each large key, the most that any has, and a ``condition`` that their rows meet."""
+
+    cuts: DataFrame
+    most_cuts: int
+    condition: Column
+
+
 def running_sum(value: str) -> Measure:
     """The sum up to and including each row, counting nulls as 0."""
     return Measure(
@@ -117,20 +127,20 @@ def scan(
     Looking for large keys runs one narrow job at once. If ``rows`` are costly to compute, give
     ``spread_like``: cheaper rows with about the same distribution of key and order.
     """
-    cuts, most_cuts = _cut_points(rows if spread_like is None else spread_like, key, order)
-    if not most_cuts:
+    large = _large_keys(rows if spread_like is None else spread_like, key, order)
+    if large is None:
         window = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}"
         for measures in passes:
             whole = {name: m.combine.format(within=_within(m, window), carried="NULL") for name, m in measures.items()}
             rows = rows.select("*", *named(**whole))
         return rows if join is None else rows.join(join, list(key))
 
-    sliced = _assign_slices(rows, cuts, most_cuts, key, order)
+    sliced = _assign_slices(rows, large.cuts, large.most_cuts, key, order)
     # Without this, rows already partitioned by the key alone would satisfy the window as they lie.
     result = sliced.repartition(*key, "_slice")
     window = f"PARTITION BY {', '.join(key)}, _slice, _is_cut ORDER BY {', '.join(order)}"
     for measures in passes:
-        carried = _carried_in(sliced, key, order, measures)
+        carried = _carried_in(sliced.where(large.condition), key, order, measures)
         within = {f"_within_{name}": _within(m, window) for name, m in measures.items()}
         combined = {
             name: m.combine.format(within=f"_within_{name}", carried=f"_carried_{name}") for name, m in measures.items()
@@ -143,7 +153,7 @@ def scan(
         )
     if join is not None:
         slices = "explode(sequence(0, coalesce(_last_slice, 0))) AS _slice"
-        counted = _with_cuts(join, cuts.selectExpr("_of_key", "size(_cuts) AS _last_slice"), key)
+        counted = _with_cuts(join, large.cuts.selectExpr("_of_key", "size(_cuts) AS _last_slice"), key)
         result = result.join(counted.selectExpr(*join.columns, slices), [*key, "_slice"])
     return result.drop("_slice", "_is_cut")
 
@@ -184,8 +194,8 @@ def _struct(terms: Sequence[str]) -> str:
     return f"struct({', '.join(fields)})"
 
 
-def _cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
-    """The sorted cuts of each key larger than a few slices and a task's fair share, and the most any key has.
+def _large_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _LargeKeys | None:
+    """The keys that are larger than a few slices and a task's fair share, if there are any.
 
     The cuts are fetched once, like the bounds of a range partitioning, so every reader and every
     task that is run again sees the same ones. Cutting at every few draws evens the slices out.
@@ -208,8 +218,14 @@ def _cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tu
     fair_share = pc.sum(keys["_draws"], min_count=0).as_py() // tasks
     large = keys.filter(pc.greater_equal(keys["_draws"], max(draws_per_cut * _FEWEST_CUTS, fair_share)))
     if not large.num_rows:
-        return None, 0
-    return spark.createDataFrame(large, drawn.schema).drop("_draws"), max(map(len, large["_cuts"]))
+        return None
+    leading = F.col(key[0])
+    values = pc.struct_field(large["_of_key"], 0).unique()
+    condition = leading.isin(values.drop_null().to_pylist())
+    if values.null_count:
+        condition |= leading.isNull()
+    cuts = spark.createDataFrame(large, drawn.schema).drop("_draws")
+    return _LargeKeys(cuts, max(map(len, large["_cuts"])), condition)
 
 
 def _with_cuts(rows: DataFrame, cuts: DataFrame, key: Sequence[str]) -> DataFrame:

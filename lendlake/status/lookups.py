@@ -14,6 +14,7 @@ from lendlake.sources import Ledger, Source
 from lendlake.status.flows import FIRST_LEG, SECOND_LEG, status_moves
 
 _SIDES = {"entered": ("status_in",), "left": ("status_out",), "either": ("status_in", "status_out")}
+_PAIR_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -72,12 +73,15 @@ def llr_exception_detail(spark: SparkSession, source: Source, policy: Policy = D
     """Both legs of each move from write-off through non-performing to the loss reserve within one month.
 
     The log does not say which legs belong together, so a loan with several shows each combination.
+    The first legs are dealt into parts, so that one loan-month's combinations come from several tasks.
     """
     log = Ledger(spark, source, policy).status_log.where(f"recorded_at >= {literal(policy.start)}")
     firsts = status_moves(log.where(FIRST_LEG)).selectExpr("log_id AS first_log_id", "loan_id", "ym", "capital")
     seconds = status_moves(log.where(SECOND_LEG)).selectExpr("log_id AS second_log_id", "loan_id", "ym")
+    firsts = firsts.selectExpr("*", f"pmod(hash(first_log_id), {_PAIR_PARTS}) AS part")
+    seconds = seconds.selectExpr("*", f"explode(sequence(0, {_PAIR_PARTS - 1})) AS part")
     return present(
-        firsts.join(seconds, ["loan_id", "ym"]),
+        firsts.join(seconds, ["loan_id", "ym", "part"]),
         "first_log_id",
         "second_log_id",
         "loan_id",
