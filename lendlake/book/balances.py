@@ -5,40 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.book.month_end import loan_months
-from lendlake.functions.columns import exprs, named, present, stack
+from lendlake.functions.columns import exprs, named, present
 from lendlake.functions.money import as_money
-from lendlake.functions.months import MonthRange, ym
+from lendlake.functions.months import ym
 from lendlake.operators.panel import LOAN_MONTHS, Changes, highest
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 
 
-def balance_readings(loans: DataFrame, installments: DataFrame, months: MonthRange) -> Changes:
-    """A ``reading`` of the balance for each month with payments. The greatest so far is in force.
+def payment_reading(counted: str = "true") -> str:
+    """Aggregate per loan and ``ym``: the reading of the balance by its ``counted`` rows that were paid in it, if any.
 
     Payments on time or ahead set the balance to the lowest they reach. Failing those, the last
-    late payment sets it. The amount lent is the reading of the first month, unless it has payments.
+    late payment sets it. If that row is a reversal, ``reversed_in`` names its schedule.
     """
+    paid = f"{counted} AND {ym('effective_on')} = ym"
+    row = f"({as_money('balance')} AS balance, IF(amount_paid < 0, segment, NULL) AS reversed_in)"
+    on_time = f"min({row}) FILTER (WHERE {paid} AND {ym('due_on')} >= ym)"
+    late = f"max_by({row}, (segment, due_on, installment_id)) FILTER (WHERE {paid})"
+    basis, decisive = f"IF({on_time} IS NULL, 'late', 'on_time')", f"coalesce({on_time}, {late})"
+    return f"IF({late} IS NULL, NULL, {_reading(True, basis, f'{decisive}.balance', f'{decisive}.reversed_in')})"
 
-    def reading(rows: DataFrame, from_payments: bool, basis: str, balance: str) -> DataFrame:
-        fields = f"ym, {from_payments} AS from_payments, {basis} AS basis, {as_money(balance)} AS balance"
-        return rows.selectExpr("loan_id", "ym", f"({fields}) AS reading")
 
-    paid = (
-        installments.where(f"balance IS NOT NULL AND {months.reached('effective_on')}")
-        .groupBy("loan_id", *named(ym=ym("effective_on")))
-        .agg(
-            *named(
-                on_time=f"min(balance) FILTER (WHERE {ym('due_on')} >= {ym('effective_on')})",
-                late="max_by(balance, (segment, due_on, installment_id))",
-            )
-        )
-    )
-    rows = stack(
-        reading(loans.selectExpr("loan_id", "vintage_ym AS ym", "amount"), False, "'carried'", "coalesce(amount, 0)"),
-        reading(paid, True, "IF(on_time IS NULL, 'late', 'on_time')", "coalesce(on_time, late)"),
-    )
-    return Changes(rows, highest("reading"))
+def opening_readings(loans: DataFrame) -> Changes:
+    """The amount lent as the ``reading`` of the first month, unless it has payments. The greatest is in force."""
+    opening = _reading(False, "'carried'", as_money("coalesce(amount, 0)"), "bigint(NULL)")
+    rows = loans.selectExpr("loan_id", "vintage_ym AS ym", "amount")
+    return Changes(rows.selectExpr("loan_id", "ym", f"{opening} AS reading"), highest("reading"))
+
+
+def paid_down_to(counted: str) -> str:
+    """Aggregate per loan and ``ym`` whose greatest value so far has the newest paid schedule and its lowest balance."""
+    paid = f"{counted} AND {ym('effective_on')} = ym AND amount_paid >= 0"
+    return f"max((segment, -balance AS depth, balance)) FILTER (WHERE {paid})"
 
 
 def guard_against_rises(balance: str, strict: bool = False) -> str:
@@ -48,29 +47,13 @@ def guard_against_rises(balance: str, strict: bool = False) -> str:
 
 
 def repair_reversed_balances(book: DataFrame) -> DataFrame:
-    """Correct the ``balance`` that a reversal leaves standing after a loan's last payment.
+    """Correct the ``balance`` of the months in which a reversal set it. Adds ``balance_before`` and ``corrected``.
 
-    A reversal carries an older, higher balance. If nothing is paid afterwards the guard hides it
-    for one month only, and it stays for good. So when an open loan ends on a balance that is
-    neither its lowest in a month with payments nor that of its last such month, the months after
-    that one get the lowest. Adds ``balance_before`` and ``corrected``.
+    A reversal carries an older, higher balance, which the guard hides for one month only. Until
+    the next payment the loan gets the lowest balance among the paid rows of that schedule, if it is the live one.
     """
-    loan = "OVER (PARTITION BY loan_id)"
-    marked = book.selectExpr(
-        "*",
-        f"min(IF(has_payment, balance, NULL)) {loan} AS _lowest_paid",
-        f"max(IF(has_payment, ym, NULL)) {loan} AS _last_paid_ym",
-        f"max_by(balance, IF(has_payment, ym, NULL)) {loan} AS _last_paid",
-        f"max_by(balance, ym) {loan} AS _closing",
-    )
-    wrong = "coalesce(ym > _last_paid_ym AND _closing NOT IN (0, _lowest_paid, _last_paid), false)"
-    return marked.withColumns(
-        exprs(
-            balance_before="balance",
-            corrected=f"{wrong} AND balance != _lowest_paid",
-            balance=f"IF({wrong}, _lowest_paid, balance)",
-        )
-    ).drop("_lowest_paid", "_last_paid_ym", "_last_paid", "_closing")
+    repaired = "IF(is_reversed, least(balance, lowest_paid), balance)"
+    return book.withColumns(exprs(balance_before="balance", corrected=f"{repaired} != balance", balance=repaired))
 
 
 def payment_timing_balance(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -79,8 +62,13 @@ def payment_timing_balance(spark: SparkSession, source: Source, policy: Policy =
     ``rose`` marks the months in which the guard held back a rise.
     """
     ledger, months = Ledger(spark, source, policy), policy.book_months
-    readings = balance_readings(ledger.booked_loans, ledger.installments, months)
-    panel = loan_months(ledger.booked_loans, months, readings).selectExpr(
+    paid = (
+        ledger.installments.where(f"balance IS NOT NULL AND {months.reached('effective_on')}")
+        .selectExpr("*", f"{ym('effective_on')} AS ym")
+        .groupBy("loan_id", "ym")
+        .agg(*named(reading=payment_reading()))
+    )
+    panel = loan_months(ledger.booked_loans, months, opening_readings(ledger.booked_loans), Changes(paid)).selectExpr(
         "loan_id",
         "ym",
         "IF(reading.ym = ym, reading.basis, 'carried') AS basis",
@@ -88,3 +76,8 @@ def payment_timing_balance(spark: SparkSession, source: Source, policy: Policy =
         f"{guard_against_rises('reading.balance')} AS balance",
     )
     return present(panel, "*", "balance < raw_balance AS rose")
+
+
+def _reading(from_payments: bool, basis: str, balance: str, reversed_in: str) -> str:
+    rank = f"ym, {from_payments} AS from_payments"
+    return f"({rank}, {basis} AS basis, {balance} AS balance, {reversed_in} AS reversed_in)"

@@ -10,17 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
-from lendlake.book.balances import balance_readings, guard_against_rises, repair_reversed_balances
+from lendlake.book.balances import (
+    guard_against_rises,
+    opening_readings,
+    paid_down_to,
+    payment_reading,
+    repair_reversed_balances,
+)
 from lendlake.book.due_dates import NEXT_DUE, due_date_changes
 from lendlake.book.loans import describe_loans, with_risk_flags
 from lendlake.book.month_end import ACCOUNTING_LABEL, loan_months
-from lendlake.book.statuses import (
-    finished_schedules,
-    overridden_status,
-    override_rule,
-    status_changes,
-    status_evidence,
-)
+from lendlake.book.statuses import overridden_status, override_rule, settled_evidence, status_changes, status_evidence
 from lendlake.functions.buckets import delinquency_bucket
 from lendlake.functions.columns import exprs, named, one_of, present
 from lendlake.functions.money import as_money, sum_money
@@ -57,8 +57,8 @@ PROFILE_COLUMNS = (
 
 
 def loan_profiles(ledger: Ledger) -> DataFrame:
-    """The booked loans paid out by the cut-off, with everything that describes them on a tape."""
-    described = describe_loans(ledger.loans_at_cutoff, ledger)
+    """The loans of the tapes, with everything that describes them there."""
+    described = describe_loans(ledger.tape_loans, ledger)
     return with_risk_flags(described, ledger).selectExpr("loan_id", *PROFILE_COLUMNS)
 
 
@@ -71,33 +71,50 @@ def tape_and_profiles(ledger: Ledger) -> list[DataFrame]:
     )
 
 
-def ruled_book(ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balances: bool = False) -> DataFrame:
+def ruled_book(
+    ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balances: bool = False, **figures: str
+) -> DataFrame:
     """Each loan's ``status`` and ``balance`` in each month, with the rule behind each, and any other ``changes``.
 
     A loan that has paid the last instalment of a schedule is repaid from that month on. A closed
     loan owes nothing; no balance is above the previous month's, or above any earlier one with
     ``strict_balances``; and a performing loan that owes nothing is repaid.
+
+    The tape is read once. Each row counts in the months in which it is due, takes effect and is booked
+    (``book_ym``), and every aggregate, including any other ``figures``, picks the rows that it is about.
     """
-    months, loans = ledger.policy.book_months, ledger.loans_at_cutoff
-    finished = (
-        finished_schedules(ledger.installments, ledger.policy)
-        .where("finished_on IS NOT NULL")
-        .groupBy("loan_id")
-        .agg(*named(ym=ym("min(finished_on)"), finished="true"))
+    months, loans = ledger.policy.book_months, ledger.tape_loans
+    touched = ", ".join(["book_ym", *map(ym, ("due_on", "effective_on", "finished_on"))])
+    figures = {"tape_rows": "count_if(book_ym = ym)", **figures}
+    activity = (
+        tape.withColumnRenamed("ym", "book_ym")
+        .selectExpr("*", f"explode(array_distinct(array({touched}))) AS ym")
+        .where(f"ym <= {months.last}")
+        .groupBy("loan_id", "ym")
+        .agg(
+            *named(
+                evidence=settled_evidence(),
+                reading=payment_reading("kind != 'origination'"),
+                paid_down=paid_down_to(IS_INSTALLMENT),
+                finished=f"bool_or({ym('finished_on')} = ym)",
+                **figures,
+            )
+        )
     )
+    evidence = status_evidence(ledger, activity, months)
     panel = loan_months(
         loans,
         months,
-        status_evidence(ledger, tape.where(IS_INSTALLMENT), months),
-        Changes(finished, highest("finished")),
-        balance_readings(loans, tape.where("kind != 'origination'"), months),
+        Changes(evidence.rows, {**evidence.running, **highest("paid_down", "finished")}, own=list(figures)),
+        opening_readings(loans),
         *changes,
         attributes=["title_transferred_on"],
     )
     status = "IF(finished, 'Amortized', evidence.status)"
     owed = f"IF({one_of(status, codes.CLOSED)}, 0, reading.balance)"
     return panel.withColumns(exprs(balance=guard_against_rises(owed, strict_balances))).selectExpr(
-        "* EXCEPT (vintage_ym, evidence, finished, reading)",
+        "* EXCEPT (vintage_ym, evidence, finished, reading, paid_down, tape_rows)",
+        "coalesce(tape_rows, 0) AS tape_rows",
         "reading.balance AS raw_balance",
         "IF(reading.ym = ym, reading.basis, 'carried') AS balance_basis",
         f"""CASE WHEN {status} = 'PL' AND balance = 0 THEN 'nothing_owed'
@@ -107,14 +124,22 @@ def ruled_book(ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balanc
         f"IF(status_rule = 'nothing_owed', 'Amortized', {status}) AS status",
         f"{months_since('vintage_ym', 'ym')} AS period",
         "reading.ym = ym AS has_payment",
+        "reading.reversed_in IS NOT NULL AS is_reversed",
+        "IF(paid_down.segment = reading.reversed_in, paid_down.balance, NULL) AS lowest_paid",
     )
 
 
-def owned_book(ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balances: bool = False) -> DataFrame:
-    """The ruled book with each month's funding owner, and the occurrence and extension mark of its last log row."""
-    logged = Changes(status_changes(ledger).drop("status", "events"), own=["occurrence", "extension"])
+def owned_book(
+    ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balances: bool = False, **figures: str
+) -> DataFrame:
+    """The ruled book with each month's funding owner, and the occurrence and extension mark of its last log row.
+
+    ``status_ym`` is the month itself where the log or the repayment date says anything in it.
+    """
+    events = status_changes(ledger).selectExpr("loan_id", "ym", "occurrence", "extension", "ym AS status_ym")
+    logged = Changes(events, own=["occurrence", "extension", "status_ym"])
     return (
-        ruled_book(ledger, tape, logged, owner_changes(ledger), *changes, strict_balances=strict_balances)
+        ruled_book(ledger, tape, logged, owner_changes(ledger), *changes, strict_balances=strict_balances, **figures)
         .withColumns(exprs(holder="holder.owner_id", extension="coalesce(extension, false)"))
         .join(ledger.owners.toDF("holder", "month_end_owner"), "holder", "left")
         .drop("holder")
@@ -129,7 +154,6 @@ def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict
     months = ledger.policy.book_months
     changes = (
         due_date_changes(tape.where(IS_INSTALLMENT), months),
-        _monthly_cash(tape.where(months.reached("effective_on"))),
         _first_sales(tape.where(f"ym <= {months.last}")),
         _live_schedules(tape.where(f"ym <= {months.last}")),
     )
@@ -148,7 +172,7 @@ def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict
         "segment_remaining": as_money("greatest(schedule.opening - schedule.recovered, 0)"),
     }
     return (
-        owned_book(ledger, tape, *changes, strict_balances=strict_balances)
+        owned_book(ledger, tape, *changes, strict_balances=strict_balances, cash=_monthly_cash())
         .select("*", *named(**figures))
         .drop("progress", "cash", "first_sale", "schedule")
         .join(profiles, "loan_id")
@@ -178,11 +202,11 @@ def reversal_balance_correction(spark: SparkSession, source: Source, policy: Pol
     return present(repaired, "loan_id", "ym", "status", "has_payment", "balance_before", "balance", "corrected")
 
 
-def _monthly_cash(tape: DataFrame) -> Changes:
-    """The ``cash`` that took effect in each month: all that was paid, its late fees, and the longest delay."""
-    paid, late_fee = sum_money("amount_paid + payoff"), sum_money("late_fee")
-    cash = f"({paid} AS paid, {late_fee} AS late_fee, max(days_late) AS days_late)"
-    return Changes(tape.groupBy("loan_id", *named(ym=ym("effective_on"))).agg(*named(cash=cash)), own=["cash"])
+def _monthly_cash() -> str:
+    """Aggregate: all that was paid with effect in the month, its late fees, and the longest delay."""
+    now = f"{ym('effective_on')} = ym"
+    paid, late_fee = sum_money("amount_paid + payoff", now), sum_money("late_fee", now)
+    return f"({paid} AS paid, {late_fee} AS late_fee, max(days_late) FILTER (WHERE {now}) AS days_late)"
 
 
 def _first_sales(tape: DataFrame) -> Changes:

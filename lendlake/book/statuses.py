@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.book.month_end import loan_months, logged_changes, logged_months
-from lendlake.functions.columns import array_of, literal, named, stack
+from lendlake.functions.columns import literal, named, stack
 from lendlake.functions.months import MonthRange, ym
 from lendlake.operators.ordered import row_number, scan
 from lendlake.operators.panel import Changes, highest
@@ -41,46 +41,35 @@ def status_changes(ledger: Ledger) -> DataFrame:
     )
 
 
-def status_evidence(ledger: Ledger, installments: DataFrame, months: MonthRange) -> Changes:
-    """Monthly ``evidence`` of each loan's status. The greatest so far is the status in force."""
+def settled_evidence() -> str:
+    """Aggregate per loan and ``ym``: the evidence of the instalments due in it, if one was settled by its end."""
+    due_now = f"{ym('due_on')} = ym"
+    cancelled = f"bool_or({due_now} AND state = '{codes.CANCELLED}' AND {ym('effective_on')} <= ym)"
+    paid = f"{due_now} AND state = '{codes.PAID}' AND segment = {codes.ORIGINAL_SEGMENT} AND {ym('effective_on')} = ym"
+    return f"""CASE WHEN {cancelled} THEN {_evidence("cancelled", "'Amortized'")}
+                    WHEN bool_or({paid}) THEN {_evidence("paid", "'PL'")} END"""
+
+
+def status_evidence(ledger: Ledger, settled: DataFrame, months: MonthRange) -> Changes:
+    """Monthly ``evidence`` of each loan's status, on top of the ``settled`` rows. The greatest is in force."""
 
     def evidence(rows: DataFrame, rule: str, status: str) -> DataFrame:
-        strength = f"array_position({array_of(STATUS_RULES)}, {rule})"
-        return rows.selectExpr(
-            "loan_id", "ym", f"(ym, {strength} AS strength, {rule} AS rule, {status} AS status) AS evidence"
-        )
+        return rows.selectExpr("loan_id", "ym", f"{_evidence(rule, status)} AS evidence")
 
-    cancelled = f"state = '{codes.CANCELLED}' AND {ym('effective_on')} <= {ym('due_on')}"
-    paid = f"state = '{codes.PAID}' AND segment = {codes.ORIGINAL_SEGMENT} AND {ym('effective_on')} = {ym('due_on')}"
-    settled = (
-        installments.where(f"{months.reached('due_on')} AND ({cancelled} OR {paid})")
-        .groupBy("loan_id", *named(ym=ym("due_on")))
-        .agg(*named(cancelled=f"bool_or(state = '{codes.CANCELLED}')"))
-    )
     logged = logged_changes(ledger.status_entries.where(months.holds("logged_on")), months).rows
     rows = stack(
-        evidence(ledger.booked_loans.selectExpr("loan_id", "vintage_ym AS ym"), "'paid'", "'PL'"),
-        evidence(settled, "IF(cancelled, 'cancelled', 'paid')", "IF(cancelled, 'Amortized', 'PL')"),
-        evidence(logged, "'logged'", "logged"),
-        evidence(_repayments(ledger), "'repaid'", "'Amortized'"),
+        settled,
+        evidence(ledger.booked_loans.selectExpr("loan_id", "vintage_ym AS ym"), "paid", "'PL'"),
+        evidence(logged, "logged", "logged"),
+        evidence(_repayments(ledger), "repaid", "'Amortized'"),
     )
     return Changes(rows, highest("evidence"))
 
 
-def finished_schedules(installments: DataFrame, policy: Policy) -> DataFrame:
-    """Schedules whose highest-numbered instalment was paid by the cut-off, and the day it was."""
-    counted = f"number IS NOT NULL AND effective_on <= {literal(policy.cutoff)}"
-    return (
-        installments.groupBy("loan_id", "segment")
-        .agg(
-            *named(
-                last_number="max(number)",
-                last_paid=f"max(number) FILTER (WHERE {counted})",
-                finished_on=f"max((number, effective_on)) FILTER (WHERE {counted}).effective_on",
-            )
-        )
-        .where("last_number = coalesce(last_paid, 0)")
-    )
+def finished_on(policy: Policy) -> str:
+    """Aggregate over a schedule: the day its highest-numbered instalment was paid, if that was by the cut-off."""
+    furthest = _furthest_paid(policy)
+    return f"IF(max(number) = {furthest}.number, {furthest}.effective_on, NULL)"
 
 
 def override_rule(status: str, policy: Policy) -> str:
@@ -112,7 +101,10 @@ def inferred_loan_status(spark: SparkSession, source: Source, policy: Policy = D
     instalment paid in its own month. A month without evidence carries the previous status.
     """
     ledger, months = Ledger(spark, source, policy), policy.book_months
-    return loan_months(ledger.booked_loans, months, status_evidence(ledger, ledger.installments, months)).selectExpr(
+    due = ledger.installments.where(f"{months.reached('due_on')} AND effective_on <= last_day(due_on)")
+    due_months = due.selectExpr("*", f"{ym('due_on')} AS ym").groupBy("loan_id", "ym")
+    settled = due_months.agg(*named(evidence=settled_evidence()))
+    return loan_months(ledger.booked_loans, months, status_evidence(ledger, settled, months)).selectExpr(
         "loan_id", "ym", "evidence.status", "IF(evidence.ym = ym, evidence.rule, 'carried') AS rule"
     )
 
@@ -121,7 +113,9 @@ def fully_paid_loans(spark: SparkSession, source: Source, policy: Policy = DEFAU
     """Loans whose original schedule or an agreement is paid through its last instalment."""
     ledger = Ledger(spark, source, policy)
     return (
-        finished_schedules(ledger.installments, policy)
+        ledger.installments.groupBy("loan_id", "segment")
+        .agg(*named(last_number="max(number)", last_paid=f"{_furthest_paid(policy)}.number"))
+        .where("last_number = coalesce(last_paid, 0)")
         .groupBy("loan_id")
         .agg(
             *named(
@@ -153,6 +147,14 @@ def book_status_overrides(spark: SparkSession, source: Source, policy: Policy =
     )
 
 
+def _evidence(rule: str, status: str) -> str:
+    return f"(ym, {STATUS_RULES.index(rule)} AS strength, '{rule}' AS rule, {status} AS status)"
+
+
+def _furthest_paid(policy: Policy) -> str:
+    return f"max((number, effective_on)) FILTER (WHERE number IS NOT NULL AND effective_on <= {literal(policy.cutoff)})"
+
+
 def _repayments(ledger: Ledger) -> DataFrame:
     repaid = ledger.booked_loans.where(f"repaid_on <= {literal(ledger.policy.cutoff)}")
     return repaid.selectExpr("loan_id", f"{ym('repaid_on')} AS ym")

@@ -27,6 +27,9 @@ EXTENSION_CODE = "C33"
 # The state of a loan or an agreement that was annulled.
 VOID = 2
 
+# The product type that investors see on the collections tape; the lender has only this one.
+PRODUCT_TYPE = "Individual"
+
 # The way of paying of customers who pay by post.
 PAID_BY_POST = 6
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.book.month_end import monthly_payments, positions
 from lendlake.collateral.allocation import sales_net_of_vat
 from lendlake.functions.columns import named, present, stack
-from lendlake.functions.money import as_money, sum_money
+from lendlake.functions.money import as_money, net_of_vat, sum_money, vat_within
 from lendlake.functions.months import ym
 from lendlake.operators.panel import Changes
 from lendlake.policy import DEFAULT_POLICY, Policy
@@ -15,15 +15,18 @@ from lendlake.sources import Ledger, Source
 from lendlake.storage.publish import dated_folder, export_csv
 from lendlake.storage.workspace import materialize, output_folder
 from lendlake.tape.installments import IS_PAYMENT, VAT, paid_late, signed
+from lendlake.tape.payments import short_days
+from lendlake.tape.payoffs import split_payoffs
+from lendlake.tape.segments import mark_live, stored_schedules
 
 
-def daily_collections(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each day's cash on the booked loans by component, to tie out with accounting.
+def cash_entries(ledger: Ledger, installments: DataFrame) -> DataFrame:
+    """Each payment, payoff and car sale on its ``pay_date``, under the accounts of the daily reports.
 
     Whatever is paid above the amount due is interest. ``full_interest`` adds the small on-time
     overpayments once more, because accounting also books them as other fees.
     """
-    ledger = Ledger(spark, source, policy)
+    policy = ledger.policy
     excess = "IF(amount_due > 0, greatest(amount_paid - amount_due, 0), 0)"
     interest = f"coalesce({signed('interest')}, 0) + {excess}"
     other_fees = f"IF({excess} <= {policy.small_excess} AND NOT {paid_late(policy)}, {excess}, 0)"
@@ -34,17 +37,56 @@ def daily_collections(spark: SparkSession, source: Source, policy: Policy = DEFA
         "interest": interest,
         "full_interest": f"{interest} + {other_fees}",
         "vat": signed(VAT),
+        "paid": "amount_paid",
     }
-    installments = ledger.installments.where(f"effective_on IS NOT NULL AND ({IS_PAYMENT} OR payoff > 0)").selectExpr(
+    paid = installments.where(f"effective_on IS NOT NULL AND ({IS_PAYMENT} OR payoff > 0)").selectExpr(
         "loan_id",
         "effective_on AS pay_date",
         *(f"IF({IS_PAYMENT}, {amount}, 0) AS {name}" for name, amount in components.items()),
         "greatest(payoff, 0) AS cancellations",
     )
     sales = sales_net_of_vat(ledger).selectExpr("loan_id", "cashed_on AS pay_date", "principal AS car_sale_revenue")
-    sums = {name: sum_money(name) for name in (*components, "cancellations", "car_sale_revenue")}
-    days = ledger.booked(stack(installments, sales)).groupBy("pay_date").agg(*named(**sums))
-    return present(days, "pay_date", f"{ym('pay_date')} AS ym", *sums)
+    return stack(paid, sales)
+
+
+def daily_collections(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each day's cash on the booked loans by component, to tie out with accounting."""
+    ledger = Ledger(spark, source, policy)
+    return present(_per_day(ledger.booked(cash_entries(ledger, ledger.installments))).drop("paid"))
+
+
+def daily_allocated_collections(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each day's cash on the collections tape, with payoffs and extensions split into what they paid for.
+
+    ``cancellations`` still shows the payoffs as one sum. Short payments come out of the service fee
+    and its VAT, and what no account claims, such as insurance, is ``unallocated``. The figures need
+    the tape's rows but not their order, so no loan is sorted for them.
+    """
+    ledger = Ledger(spark, source, policy)
+    live = mark_live(ledger.installments, stored_schedules(ledger)).where("is_live")
+    payoffs = split_payoffs(ledger, live).selectExpr(
+        "loan_id",
+        "effective_on AS pay_date",
+        "principal AS amortized",
+        "origination_fee AS origination",
+        "service_fee AS services",
+        "interest",
+        "interest AS full_interest",
+        f"{VAT} AS vat",
+    )
+    shortfalls = short_days(live, policy).selectExpr(
+        "loan_id",
+        "effective_on AS pay_date",
+        f"-{net_of_vat('shortfall', policy.vat_rate)} AS services",
+        f"-{vat_within('shortfall', policy.vat_rate)} AS vat",
+    )
+    entries = stack(cash_entries(ledger, live), payoffs.where("pay_date IS NOT NULL"), shortfalls)
+    return present(
+        _per_day(entries.join(ledger.tape_loans.select("loan_id"), "loan_id")),
+        "* EXCEPT (paid)",
+        "paid + cancellations + car_sale_revenue AS cash",
+        "paid + cancellations - amortized - origination - services - interest - vat AS unallocated",
+    )
 
 
 def full_installment_actuals(
@@ -90,3 +132,8 @@ def full_installment_actuals(
     report = materialize(actuals, "actuals")
     export_csv(report, dated_folder(output_folder(spark, out_dir), "full_installment_actuals", policy))
     return present(report)
+
+
+def _per_day(entries: DataFrame) -> DataFrame:
+    sums = {name: sum_money(name) for name in entries.drop("loan_id", "pay_date").columns}
+    return entries.groupBy("pay_date").agg(*named(ym=ym("pay_date"), **sums))

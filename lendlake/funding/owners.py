@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.functions.columns import literal, named, present
-from lendlake.functions.money import sum_money
+from lendlake import codes
+from lendlake.book.month_end import positions
+from lendlake.functions.columns import literal, named, one_of, present
+from lendlake.functions.money import sum_money, total
 from lendlake.functions.months import MonthRange, ym
 from lendlake.operators.ordered import as_of, row_number, scan, upcoming
-from lendlake.operators.panel import Changes, held, monthly_panel
+from lendlake.operators.panel import LOAN_MONTHS, Changes, held, monthly_panel
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.tape.installments import CASH
@@ -20,6 +22,9 @@ HAND_OVER = "(handed_at, owner_id IS NULL AS is_unknown, owner_id)"
 
 NO_OWNER = -1
 
+# Of a loan's ``windows``, the last that had taken effect by a row's effective date.
+WINDOW_ON_THE_DAY = "try_element_at(filter(windows, window -> window.opens <= effective_on), -1)"
+
 
 def ownership_windows(ledger: Ledger) -> DataFrame:
     """For each loan, the owner whose cash it is from ``effective_on`` until the next such row.
@@ -54,6 +59,12 @@ def with_owner_on(rows: DataFrame, ledger: Ledger, row_id: Sequence[str]) -> Dat
     return as_of(rows, ownership_windows(ledger), ["loan_id"], "effective_on", row_id, join=booked)
 
 
+def ownership_lists(ledger: Ledger) -> DataFrame:
+    """Each loan's ownership ``windows`` in order, which the calendar bounds, for ``WINDOW_ON_THE_DAY`` to look up."""
+    windows = ownership_windows(ledger).join(ledger.owners, "owner_id", "left").groupBy("loan_id")
+    return windows.agg(*named(windows="sort_array(collect_list((effective_on AS opens, owner, owner_in, owner_out)))"))
+
+
 def owner_changes(ledger: Ledger, **figures: str) -> Changes:
     """Each loan's last hand-over so far (``holder``), with any other ``figures`` over a month's hand-overs.
 
@@ -138,3 +149,48 @@ def owner_remittance(spark: SparkSession, source: Source, policy: Policy = DEFAU
         .join(ledger.owners, "owner_id", "left")
     )
     return present(owed, "owner_id", "ym", "owner", "loans", *amounts, f"{' + '.join(amounts)} AS net_cash")
+
+
+def owner_book_rollforward(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each funding owner's exposure from month to month, with what changed it. Loans without one go under owner -1.
+
+    A written-off loan is no exposure. Transfers are valued at the previous month end, so they cancel
+    across owners, and whatever new loans, transfers and write-offs do not explain was ``repaid``.
+    """
+    ledger = Ledger(spark, source, policy)
+    book = positions(ledger, policy.book_months, owner_changes(ledger)).selectExpr(
+        "*",
+        f"coalesce(holder.owner_id, {NO_OWNER}) AS held_by",
+        f"{one_of('status', codes.WRITTEN_OFF)} AS impaired",
+        "IF(impaired, 0, balance) AS exposure",
+    )
+    moves = (
+        book.selectExpr("*", f"lag((held_by, impaired, exposure, balance)) OVER ({LOAN_MONTHS}) AS before")
+        .groupBy("ym", "held_by", *named(held_before="before.held_by"))
+        .agg(
+            *named(
+                carried=sum_money("before.exposure"),
+                originated=sum_money("amount", "before IS NULL"),
+                written_off=sum_money("balance", "impaired AND before.impaired IS NOT TRUE"),
+                reinstated=sum_money("before.balance", "before.impaired AND NOT impaired"),
+                closing=sum_money("exposure"),
+            )
+        )
+    )
+    holds, held_before = "owner_id = held_by", "owner_id = held_before"
+    figures = {
+        "opening": total("carried", held_before),
+        "originated": total("originated", holds),
+        "transferred_in": total("carried", f"{holds} AND NOT {held_before}"),
+        "transferred_out": total("carried", f"{held_before} AND NOT {holds}"),
+        "written_off": total("written_off", holds),
+        "reinstated": total("reinstated", holds),
+    }
+    owners = (
+        moves.selectExpr("*", "explode(array_distinct(array(held_by, coalesce(held_before, held_by)))) AS owner_id")
+        .groupBy("owner_id", "ym")
+        .agg(*named(**figures, closing=total("closing", holds)))
+        .join(ledger.owners, "owner_id", "left")
+    )
+    repaid = "opening + originated + transferred_in + reinstated - transferred_out - written_off - closing"
+    return present(owners, "owner_id", "ym", "owner", *figures, f"{repaid} AS repaid", "closing")

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.book.portfolio import build_portfolio, loan_profiles, reported_book
-from lendlake.finance.aging import publish_aging, publish_vintage_standing
+from lendlake.finance.aging import publish_aging, vintage_pi_report
 from lendlake.finance.vintages import payoff_vintage
 from lendlake.functions.columns import named, present, stack
 from lendlake.functions.money import total
 from lendlake.funding.investors import publish_spv, spv_cohort
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
+from lendlake.sources.tables import digest
 from lendlake.storage import files
 from lendlake.storage.publish import Destination, dated_folder, export_csv
 from lendlake.storage.versions import VersionedFolder
@@ -27,13 +27,22 @@ from lendlake.tape.rows import live_tape
 REPORTS = ("portfolio", "collections_tape", "aging", "payoff", "vintage_pi", "spv", "full_installment")
 DEFAULT_REPORTS = ("portfolio", "collections_tape")
 
+# Where each summary is published: the name of its dated folder, then the subfolders that are outputs of their own.
+_SUMMARY_FOLDERS = {
+    "aging": ("aging_report",),
+    "payoff": ("payoff_vintage",),
+    "vintage_pi": ("vintage_pi_report",),
+    "spv": ("spv_report", "balance", "status"),
+    "full_installment": ("allocated_monthly_actuals",),
+}
+
 
 @dataclass(frozen=True)
 class RunLog:
     """Which steps of a run are finished, recorded beside the outputs under the run's id.
 
-    The id is a digest of the run's parameters. A rerun with the same ones skips a finished step;
-    any other does it again.
+    The id is a digest of the run's parameters, which include the identity of its data. A rerun with
+    the same ones skips a finished step; any other does it again.
     """
 
     ledger: Ledger
@@ -42,16 +51,27 @@ class RunLog:
 
     @cached_property
     def run_id(self) -> str:
-        return hashlib.sha256(repr(self.parameters).encode()).hexdigest()[:16]
+        return digest(*self.parameters)
 
-    def once(self, step: str, action: Callable[[], object], still_there: Callable[[], bool] = lambda: True) -> None:
-        """Run ``action`` unless this run has finished the step before and its output is ``still_there``."""
+    def once(self, step: str, action: Callable[[], object], output: Callable[[], object] = lambda: None) -> None:
+        """Run ``action`` unless this run has finished the step before and ``output`` still shows what it did then."""
         spark = self.ledger.spark
         marker = f"{dated_folder(self.root, 'finance_run', self.ledger.policy)}/{step}"
-        if files.read_text(spark, marker) != self.run_id or not still_there():
+        if files.read_text(spark, marker) != digest(self.run_id, output()):
             files.write_text(spark, marker, "started")
             action()
-            files.write_text(spark, marker, self.run_id)
+            files.write_text(spark, marker, digest(self.run_id, output()))
+
+    def summaries(self, actions: Mapping[str, Callable[[], object]], chosen: Collection[str]) -> None:
+        """Publish those of the ``chosen`` summaries whose files are missing or are no longer this run's."""
+        spark = self.ledger.spark
+
+        def versions(name: str, *parts: str) -> list[list[str]]:
+            folder = dated_folder(self.root, name, self.ledger.policy)
+            return [VersionedFolder(spark, path).paths() for path in [f"{folder}/{part}" for part in parts] or [folder]]
+
+        outputs = {step: partial(versions, *_SUMMARY_FOLDERS[step]) for step in actions if step in chosen}
+        concurrently(spark, *(partial(self.once, step, actions[step], output) for step, output in outputs.items()))
 
     def table(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored result of a step, built and written only if its current version is not this run's."""
@@ -118,19 +138,23 @@ def finance_run(
     """Publish the chosen ``reports`` under ``out_dir`` and return control totals read back from them.
 
     The collections tape goes to ``destination``, by default Parquet in a folder named by run date
-    and geography. Every report but the payoff vintage reads one shared build of the portfolio.
-    Running again with the same parameters finishes what is missing and redoes nothing. A report
-    that fails, fails the run.
+    and geography. The two vintage reports count nothing after the cut-off day and read the source;
+    the others share one build of the portfolio. Running again with the same parameters and data
+    finishes what is missing and redoes nothing. A source without an identity is refused, since its
+    run could not be told from another. A report that fails, fails the run.
     """
     if not reports or set(reports) - set(REPORTS):
         raise ValueError(f"reports must be one or more of {REPORTS}, not {reports!r}")
     ledger, root = Ledger(spark, source, policy), output_folder(spark, out_dir)
     destination = destination or Destination("parquet", root)
-    log = RunLog(ledger, root, (policy, destination, cohort_file, None if callable(source) else str(source)))
-
-    if "payoff" in reports:
-        log.once("payoff", partial(payoff_vintage, spark, source, policy, root))
-    if set(reports) == {"payoff"}:
+    if not ledger.source_id:
+        raise ValueError("a run can only be resumed on the same data: give the source an id with Snapshot")
+    cohort = cohort_file and files.all_files(spark, str(cohort_file))
+    log = RunLog(ledger, root, (policy, destination, cohort, ledger.source_id))
+
+    from_source = {"payoff": payoff_vintage, "vintage_pi": vintage_pi_report}
+    log.summaries({name: partial(job, spark, source, policy, root) for name, job in from_source.items()}, reports)
+    if set(reports) <= set(from_source):
         no_loans = loan_profiles(ledger).where("false").selectExpr("*", "0 AS period")
         return present(control_totals(no_loans, no_loans))
 
@@ -140,25 +164,24 @@ def finance_run(
         partial(log.table, "loan_profiles", partial(loan_profiles, ledger)),
     )
     needs_cash = "collections_tape" in reports or "full_installment" in reports
-    portfolio, allocated = concurrently(
+    portfolio, cash = concurrently(
         spark,
         partial(log.table, "portfolio", partial(build_portfolio, ledger, tape, profiles)),
-        lambda: log.table("allocated_tape", partial(allocate_cash, ledger, tape)) if needs_cash else None,
+        lambda: log.table("allocated_cash", partial(allocate_cash, ledger, tape)) if needs_cash else None,
     )
     loans = portfolio.where("period = 0")
     if "collections_tape" in reports:
-        collections = build_collections(allocated, month_end_figures(portfolio, policy), profiles, policy)
+        collections = build_collections(ledger, tape, profiles, cash, month_end_figures(portfolio, policy))
         loans = deliver_once(collections, "collections_tape", destination, log).where("kind = 'origination'")
 
     further = {
         "aging": lambda: publish_aging(portfolio, policy, root),
-        "vintage_pi": lambda: publish_vintage_standing(portfolio, policy, root),
         "spv": lambda: publish_spv(
             reported_book(portfolio.join(spv_cohort(ledger, cohort_file), "loan_id"), policy), policy, root
         ),
         "full_installment": lambda: export_csv(
-            monthly_actuals(allocated, portfolio, ledger), dated_folder(root, "allocated_monthly_actuals", policy)
+            monthly_actuals(cash, portfolio, ledger), dated_folder(root, "allocated_monthly_actuals", policy)
         ),
     }
-    concurrently(spark, *(partial(log.once, name, action) for name, action in further.items() if name in reports))
+    log.summaries(further, reports)
     return present(control_totals(portfolio, loans))

@@ -4,5 +4,5 @@ SELECT strftime(vintage, '%Y%m')::INT AS vintage_ym, count(*) AS loans, coalesce
        count(*) FILTER (id IN (SELECT idcontratos FROM coches_vendidos)) AS sold_loans,
        count(*) FILTER (id IN (SELECT loan_id FROM status_log WHERE status_in = 'NPL')) AS npl_loans
 FROM booked
-WHERE fechabanco <= DATE '2025-02-01'
+WHERE fechabanco <= DATE '2025-02-01' AND id <> 322
 GROUP BY vintage

@@ -13,8 +13,11 @@ from lendlake.operators.ordered import previous, scan
 from lendlake.operators.panel import pad
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
+from lendlake.tape.collections import collections_of, published_collections
 from lendlake.tape.installments import CASH, IS_PAYMENT, VAT
-from lendlake.tape.segments import mark_live
+from lendlake.tape.payments import CASH_PARTS
+from lendlake.tape.rows import IS_INSTALLMENT
+from lendlake.tape.segments import mark_live, stored_schedules
 
 # Each key of the source tables, with the columns that point at it.
 FOREIGN_KEYS = {
@@ -102,25 +105,49 @@ def payment_audit(spark: SparkSession, source: Source, policy: Policy = DEFAULT_
     )
 
 
-def tape_cash_tie_out(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per month, the instalment cash in the source, and why any of it is missing from the collections tape.
+def tie_out(ledger: Ledger, collections: DataFrame) -> DataFrame:
+    """Per month, the instalment cash in the source against that on a collections tape. Both gaps should be 0.
 
-    The tape leaves out cash on a schedule that had been replaced, and does not allocate cash on
-    rows that are neither ordinary payments nor payoffs. The four parts add up to ``source_cash``.
+    The tape leaves out cash on a schedule that had been replaced, and on rows that are neither
+    ordinary payments nor payoffs; ``cash_gap`` is whatever else it lacks. ``allocation_gap`` is the
+    tape's cash that neither its parts nor its own ``unallocated`` account for.
     """
-    ledger = Ledger(spark, source, policy)
     paid = ledger.installments.where("effective_on IS NOT NULL AND (amount_paid != 0 OR payoff != 0)")
-    months = (
-        mark_live(paid, ledger)
-        .join(ledger.loans_at_cutoff.select("loan_id"), "loan_id")
-        .groupBy(*named(ym=ym("effective_on")))
-        .agg(
-            *named(
-                source_cash=sum_money(CASH),
-                payments=sum_money("amount_paid", f"is_live AND {IS_PAYMENT}"),
-                prepayments=sum_money("payoff", "is_live AND payoff > 0"),
-                on_replaced_schedules=sum_money(CASH, "NOT is_live"),
-            )
+    not_booked = or_zero(f"IF({IS_PAYMENT}, 0, amount_paid)", "least(payoff, 0)")
+    source = (
+        mark_live(paid, stored_schedules(ledger))
+        .join(ledger.tape_loans.select("loan_id"), "loan_id")
+        .selectExpr(
+            "effective_on",
+            f"{CASH} AS source_cash",
+            f"IF(is_live, 0, {CASH}) AS on_replaced_schedules",
+            f"IF(is_live, {not_booked}, 0) AS in_other_states",
         )
     )
-    return present(months, "*", "source_cash - payments - prepayments - on_replaced_schedules AS unallocated")
+    tape = collections.where(f"{IS_INSTALLMENT} AND effective_on IS NOT NULL").selectExpr(
+        "effective_on",
+        "actual_payment AS payments",
+        "prepayment AS prepayments",
+        f"{or_zero(*(f'actual_{name}' for name in CASH_PARTS))} AS allocated",
+        "actual_unallocated AS unallocated",
+    )
+    entries = stack(source, tape.where("payments != 0 OR prepayments != 0 OR allocated != 0 OR unallocated != 0"))
+    sums = {name: sum_money(name) for name in entries.drop("effective_on").columns}
+    return (
+        entries.groupBy(*named(ym=ym("effective_on")))
+        .agg(*named(**sums))
+        .selectExpr(
+            "*",
+            "source_cash - on_replaced_schedules - in_other_states - payments - prepayments AS cash_gap",
+            "payments + prepayments - allocated - unallocated AS allocation_gap",
+        )
+    )
+
+
+def tape_cash_tie_out(
+    spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY, tape_dir: str | None = None
+) -> DataFrame:
+    """Tie the collections tape published under ``tape_dir``, or one built now, out against the source's cash."""
+    ledger = Ledger(spark, source, policy)
+    collections = published_collections(spark, str(tape_dir), policy) if tape_dir else collections_of(ledger)
+    return present(tie_out(ledger, collections))

@@ -16,6 +16,28 @@ installments AS (
     FROM cuotas_acuerdos i JOIN contratos_acuerdos a ON a.id = i.idcontratos
     WHERE a.estado <> 2
 ),
+-- The instalments of booked loans that fall in the stretch in which their schedule was live.
+live_installments AS (
+    WITH numbered AS (
+        SELECT *, (row_number() OVER (PARTITION BY loan_id ORDER BY fecha, segment, id))::INT AS row_no
+        FROM installments WHERE loan_id IN (SELECT id FROM booked)
+    ),
+    segments AS (
+        SELECT loan_id, segment, max(if(fechapagoefectiva IS NULL, 0, row_no)) AS paid,
+               lead(min(row_no)) OVER (PARTITION BY loan_id ORDER BY segment) AS next_first
+        FROM numbered GROUP BY loan_id, segment
+    ),
+    neighbours AS (
+        SELECT *, lag(paid) OVER loan AS previous_paid, lag(paid < next_first) OVER loan AS previous_clean
+        FROM segments WINDOW loan AS (PARTITION BY loan_id ORDER BY segment)
+    )
+    SELECT numbered.*
+    FROM numbered JOIN neighbours USING (loan_id, segment)
+    WHERE CASE WHEN next_first IS NULL THEN row_no >= coalesce(previous_paid, 0)
+               WHEN paid < next_first THEN row_no <= next_first
+               WHEN previous_clean IS NOT FALSE THEN row_no <= paid
+               ELSE row_no BETWEEN previous_paid + 1 AND next_first END
+),
 -- Ordinary payments, with the sign that their components count with.
 payments AS (
     SELECT *, sign(importepago) AS direction,

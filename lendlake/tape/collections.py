@@ -10,150 +10,176 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
-from lendlake.book.portfolio import PROFILE_COLUMNS, owned_book, reported_book, ruled_book, tape_and_profiles
+from lendlake.book.portfolio import owned_book, reported_book, ruled_book, tape_and_profiles
 from lendlake.collateral.allocation import sales_net_of_vat
-from lendlake.functions.columns import exprs, named, present, stack
-from lendlake.functions.money import as_money, or_zero, sum_money, to_cents
+from lendlake.functions.columns import exprs, literal, named, present, stack
+from lendlake.functions.money import MONEY, as_money, or_zero, sum_money, to_cents
 from lendlake.functions.months import ym
-from lendlake.funding.owners import with_owner_on
+from lendlake.funding.owners import WINDOW_ON_THE_DAY, ownership_lists
 from lendlake.operators.ordered import latest, nulls_last, running_sum, scan, upcoming
-from lendlake.policy import DEFAULT_POLICY, Policy
-from lendlake.sources import Ledger, Source
-from lendlake.storage.publish import Destination
+from lendlake.policy import DEFAULT_POLICY, MEXICAN_POLICY, Policy
+from lendlake.sources import Ledger, Source, mexican_book
+from lendlake.storage.publish import Destination, dated_folder
+from lendlake.storage.versions import VersionedFolder
 from lendlake.storage.workspace import concurrently, materialize, output_folder
-from lendlake.tape.payments import CHARGED, bucket_payments, rebalance_shortfalls, recovery_columns
-from lendlake.tape.payoffs import (
-    accrued_services,
-    payoffs_with_debt,
-    split_extensions,
-    split_mexican_payoffs,
-    split_spanish_payoffs,
-)
+from lendlake.tape.payments import CASH_PARTS, COMPONENTS, net_payments, recovery_columns
+from lendlake.tape.payoffs import split_payoffs
 from lendlake.tape.rows import IS_INSTALLMENT, live_tape
 
-COMPONENTS = ("principal", "origination_fee", "fee_vat", "interest", "interest_vat", "service_fee", "service_vat")
-_ORDINARY = ("payment", *COMPONENTS, "insurance", "late_fee", "late_fee_vat", "other_fees")
-ACTUALS = (*_ORDINARY, "early_fee", "car_sale")
+ACTUALS = ("payment", *CASH_PARTS, "unallocated", "other_fees", "early_fee", "car_sale")
+TERMS = ("segment", "signed_on", "amount", "origination_fee", "term", "matures_on")
 
+# What other jobs read of a published tape.
+PUBLISHED_SCHEMA = f"""
+    loan_id BIGINT, ym INT, kind STRING, effective_on DATE, prepayment DECIMAL(12, 2),
+    {", ".join(f"actual_{name} {MONEY}" for name in ACTUALS)}, eom_status STRING, eom_balance {MONEY}
+"""
+
+_ROW_KEY = ("loan_id", "ym", "row_seq")
+_DAY_AMOUNTS = ("payment", *CASH_PARTS, "unallocated", "other_fees")
+_LUMP_AMOUNTS = ("payment", *COMPONENTS, "unallocated", "early_fee", "car_sale", "prepayment")
 _MONTH_END_FIGURES = ("status", "balance", "occurrence", "owner")
 
 
 def allocate_cash(ledger: Ledger, tape: DataFrame) -> DataFrame:
-    """The tape with what was scheduled (``scheduled_*``), what was paid for (``actual_*``) and whose cash it was.
+    """What the tape's cash paid for, under the key of the row that is to show it.
 
-    A day's ordinary payments are booked together on the first of their rows. Payoffs and car
-    sales are split on their own rows. All three are joined back by the row's own key, so the wide
-    rows are shuffled once and evenly.
+    A row has either a ``day`` of ordinary payments, which go on the first of their rows, or the
+    ``lump`` sum of a payoff or a car sale. The parts and ``unallocated`` add up to the cash.
     """
-    row_key = ["loan_id", "row_seq"]
-    scheduled = tape.where(IS_INSTALLMENT)
-    sales = sales_net_of_vat(ledger).selectExpr(
-        "sale_id AS installment_id", "net_paid AS payment", "principal", "price AS car_sale"
-    )
-    sold = tape.where("kind = 'sale'").select(*row_key, "installment_id").join(sales, "installment_id")
-    split = stack(_payoffs(ledger, scheduled), sold)
-    lump_sums = split.selectExpr(
-        *row_key, "extended", "warning", *(f"{as_money(n)} AS lump_{n}" for n in ACTUALS if n in split.columns)
-    )
-    ordinary = _ordinary_payments(scheduled, ledger.policy).selectExpr(
-        *row_key, *(f"{as_money(name)} AS ordinary_{name}" for name in _ORDINARY)
-    )
-    owned = (
-        with_owner_on(tape.where("effective_on IS NOT NULL").select(*row_key, "effective_on"), ledger, ["row_seq"])
-        .where("effective_on <= owner_out")
-        .join(ledger.owners, "owner_id", "left")
-        .selectExpr(*row_key, "owner AS payment_owner", "owner_in", "owner_out")
+    policy, scheduled = ledger.policy, tape.where(IS_INSTALLMENT)
+    days = net_payments(scheduled, policy, row_seq="min(row_seq)", ym="min_by(ym, row_seq)").selectExpr(
+        "*",
+        "amount_paid AS payment",
+        f"amount_paid - ({' + '.join(CASH_PARTS)}) AS unallocated",
+        f"IF(plus_fee <= {policy.small_excess}, plus_fee, 0) AS other_fees",
     )
-    joined = tape.join(ordinary, row_key, "left").join(owned, row_key, "left").join(lump_sums, row_key, "left")
-
-    def actual(name: str) -> str:
-        return as_money(or_zero(*(part for part in (f"ordinary_{name}", f"lump_{name}") if part in joined.columns)))
-
-    return joined.selectExpr(
-        *row_key,
-        "ym",
-        "kind",
-        "segment",
-        "installment_id",
-        "state",
-        "transaction_type",
-        "due_on",
-        "paid_on",
-        "effective_on",
-        "days_late",
-        "amount_due AS scheduled_installment",
-        "balance AS scheduled_balance",
-        *(f"coalesce({name}, 0) AS scheduled_{name}" for name in COMPONENTS),
-        *(f"{actual(name)} AS actual_{name}" for name in ACTUALS),
-        "greatest(payoff, 0) AS prepayment",
-        "coalesce(extended, false) AS is_extension",
-        "coalesce(warning, false) AS warning",
-        "payment_owner",
-        "owner_in",
-        "owner_out",
+    sales = sales_net_of_vat(ledger).selectExpr(
+        "sale_id AS installment_id",
+        "net_paid AS payment",
+        "principal",
+        "net_paid - principal AS unallocated",
+        "price AS car_sale",
     )
+    sold = tape.where("kind = 'sale'").select(*_ROW_KEY, "effective_on", "installment_id").join(sales, "installment_id")
+
+    def packed(rows: DataFrame, name: str, amounts: tuple[str, ...], *marks: str) -> DataFrame:
+        fields = ", ".join([*(f"{as_money(amount)} AS {amount}" for amount in amounts), *marks])
+        return rows.selectExpr(*_ROW_KEY, "effective_on", f"({fields}) AS {name}")
+
+    lumps = stack(_payoffs(ledger, scheduled), sold)
+    return stack(packed(days, "day", _DAY_AMOUNTS), packed(lumps, "lump", _LUMP_AMOUNTS, "extended", "warning"))
 
 
 def month_end_figures(book: DataFrame, policy: Policy) -> DataFrame:
-    """What the collections tape shows of the owned book or the portfolio, as one filler row per loan and month."""
-    figures = "(ym, period, status, balance, occurrence, month_end_owner AS owner)"
-    return reported_book(book, policy).selectExpr("loan_id", "ym", "'filler' AS kind", f"{figures} AS figures")
+    """What the collections tape shows of the owned book or the portfolio. A month without rows is a filler."""
+    figures = "(ym, period, status, balance, occurrence, month_end_owner AS owner, status_ym)"
+    kind = "IF(tape_rows = 0, 'filler', NULL) AS kind"
+    return reported_book(book, policy).selectExpr("loan_id", "ym", kind, f"{figures} AS figures")
 
 
-def build_collections(allocated: DataFrame, month_ends: DataFrame, profiles: DataFrame, policy: Policy) -> DataFrame:
-    """Merge the allocated tape with its month-end figures. A loan's rows run by ``ym``, then ``row_seq``.
+def build_collections(
+    ledger: Ledger, tape: DataFrame, profiles: DataFrame, cash: DataFrame, month_ends: DataFrame
+) -> DataFrame:
+    """Merge the tape with its cash and its month-end figures. A loan's rows run by ``ym``, then ``row_seq``.
 
-    Each month's filler sorts first, hands its figures on to the month's last row, and stays only
-    if it is that row.
+    Figures sort just before the row or month that they belong to and hand their values on, so the
+    wide rows are shuffled once and joined only to their loan, in the same shuffle.
     """
+    policy = ledger.policy
+    loans = profiles.withColumnRenamed("amount", "original_amount").drop(*TERMS)
+    supplied = {name: f"IF(kind = 'sale', NULL, terms.{name})" for name in TERMS}
+    supplied |= {"segment": "segment", "matures_on": "terms.matures_on"}
     ordered = scan(
-        stack(allocated, month_ends),
+        stack(tape.drop("principal_recovered"), cash, month_ends),
         ["loan_id"],
-        [*nulls_last("ym"), "row_seq"],
+        [*nulls_last("ym"), "row_seq", "kind"],
         {
+            "row_no": running_sum("int(kind IS NOT NULL)"),
             "book": latest("figures"),
-            "live_segment": latest("segment"),
+            "last_day": latest("IF(day IS NULL, NULL, (row_seq, day))"),
+            "last_lump": latest("IF(lump IS NULL, NULL, (row_seq, lump))"),
             "ym_after": upcoming("ym"),
-            "principal_so_far": running_sum("actual_principal"),
-            "fee_so_far": running_sum("actual_origination_fee"),
+            "principal_so_far": running_sum("coalesce(day.principal, lump.principal)"),
+            "fee_so_far": running_sum("coalesce(day.origination_fee, lump.origination_fee)"),
+            **{f"current_{name}": latest(value) for name, value in supplied.items()},
         },
-        spread_like=allocated,
-        join=profiles,
+        spread_like=tape,
+        join=loans.join(ownership_lists(ledger), "loan_id", "left"),
+    )
+    rows = ordered.where("kind IS NOT NULL").withColumns(
+        exprs(
+            day="IF(last_day.row_seq = row_seq, last_day.day, NULL)",
+            lump="IF(last_lump.row_seq = row_seq, last_lump.lump, NULL)",
+            held=WINDOW_ON_THE_DAY,
+            amount="original_amount",
+            is_month_end="coalesce(ym = book.ym AND NOT ym <=> ym_after, false)",
+        )
     )
+    on_real_rows = {
+        **{f"scheduled_{name}": f"coalesce({name}, 0)" for name in COMPONENTS},
+        **{f"actual_{name}": _actual(name) for name in ACTUALS},
+        "prepayment": "greatest(payoff, 0)",
+        "is_extension": "coalesce(lump.extended, false)",
+        "warning": "coalesce(lump.warning, false)",
+    }
+    owner = {"payment_owner": "held.owner", "owner_in": "held.owner_in", "owner_out": "held.owner_out"}
     recovery = recovery_columns("principal_so_far", "fee_so_far", policy)
     recovery["principal_outstanding"] = f"IF({policy.is_closed_legacy}, 0, {recovery['principal_outstanding']})"
-    return (
-        ordered.selectExpr("*", "coalesce(ym = book.ym AND NOT ym <=> ym_after, false) AS is_month_end")
-        .where("kind != 'filler' OR is_month_end")
-        .selectExpr(
-            "loan_id",
-            *PROFILE_COLUMNS,
-            f"nullif(live_segment, {codes.ORIGINAL_SEGMENT}) AS agreement_id",
-            *(name for name in allocated.columns if name not in ("loan_id", "segment")),
-            *(f"{as_money(amount)} AS {name}" for name, amount in recovery.items()),
-            "IF(ym = book.ym, book.period, NULL) AS period",
-            "is_month_end",
-            *(f"IF(is_month_end, book.{name}, NULL) AS eom_{name}" for name in _MONTH_END_FIGURES),
-        )
+    return rows.selectExpr(
+        *loans.columns,
+        f"{literal(codes.PRODUCT_TYPE)} AS product_type",
+        *(f"current_{name} AS {name}" for name in TERMS),
+        f"nullif(current_segment, {codes.ORIGINAL_SEGMENT}) AS agreement_id",
+        *("row_no", "row_seq", "ym", "kind", "installment_id", "state", "transaction_type"),
+        *("due_on", "paid_on", "effective_on", "days_late"),
+        "amount_due AS scheduled_installment",
+        "balance AS scheduled_balance",
+        *(f"IF(kind = 'filler', NULL, {value}) AS {name}" for name, value in on_real_rows.items()),
+        *(f"IF(effective_on <= held.owner_out, {value}, NULL) AS {name}" for name, value in owner.items()),
+        *(f"{as_money(amount)} AS {name}" for name, amount in recovery.items()),
+        "IF(ym = book.ym, book.period, NULL) AS period",
+        "is_month_end",
+        *(f"IF(is_month_end, book.{name}, NULL) AS eom_{name}" for name in _MONTH_END_FIGURES),
+        "IF(is_month_end, book.status_ym, NULL) AS status_ym",
+    )
+
+
+def collections_of(ledger: Ledger) -> DataFrame:
+    """The collections tape, from inputs that are each computed once and stored in the shared folder."""
+    tape, profiles = tape_and_profiles(ledger)
+    cash, month_ends = concurrently(
+        ledger.spark,
+        lambda: materialize(allocate_cash(ledger, tape), "cash"),
+        lambda: materialize(month_end_figures(owned_book(ledger, tape), ledger.policy), "month-ends"),
     )
+    return build_collections(ledger, tape, profiles, cash, month_ends)
+
 
+def published_collections(spark: SparkSession, root: str, policy: Policy) -> DataFrame:
+    """The Parquet tape published under an output folder for the policy's run date and geography."""
+    folder = dated_folder(root, "collections_tape", policy)
+    if not (paths := VersionedFolder(spark, folder).paths()):
+        raise FileNotFoundError(f"no complete collections tape in {folder}")
+    # Of several runs that were appended, the newest is the book.
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(paths[0])
 
-def monthly_actuals(allocated: DataFrame, book: DataFrame, ledger: Ledger) -> DataFrame:
-    """The allocated tape per loan and month: cash by the month it took effect, with extensions kept apart."""
+
+def monthly_actuals(cash: DataFrame, book: DataFrame, ledger: Ledger) -> DataFrame:
+    """The allocated ``cash`` per loan and the month it took effect, with extensions kept apart."""
     sums = {
-        **{name: sum_money(f"actual_{name}", "NOT is_extension") for name in ACTUALS},
-        "prepayment": sum_money("prepayment", "NOT is_extension"),
-        "extension_prepayment": sum_money("prepayment", "is_extension"),
-        "extension_principal": sum_money("actual_principal", "is_extension"),
-        "extension_fee": sum_money("actual_origination_fee", "is_extension"),
+        **{name: sum_money(_actual(name), "lump.extended IS NOT TRUE") for name in (*ACTUALS, "prepayment")},
+        "extension_prepayment": sum_money("lump.prepayment", "lump.extended"),
+        "extension_principal": sum_money("lump.principal", "lump.extended"),
+        "extension_fee": sum_money("lump.origination_fee", "lump.extended"),
     }
-    cash = allocated.groupBy("loan_id", *named(ym=ym("effective_on"))).agg(*named(**sums))
+    months = cash.groupBy("loan_id", *named(month=ym("effective_on"))).agg(*named(**sums))
     loans = ledger.booked_loans.join(ledger.customers, "customer_id", "left")
     return (
         reported_book(book, ledger.policy)
         .select("loan_id", "ym", "period", "status", "balance")
         .join(loans.select("loan_id", "amount", "opening_fee", "plate", "tax_id"), "loan_id")
-        .join(cash, ["loan_id", "ym"], "left")
+        .join(months.withColumnRenamed("month", "ym"), ["loan_id", "ym"], "left")
         .withColumns(exprs(**{name: or_zero(name) for name in sums}))
     )
 
@@ -166,11 +192,28 @@ def collections_tape(
     destination: Destination | None = None,
 ) -> DataFrame:
     """Build the collections tape, publish it (by default as dated Parquet under ``out_dir``) and return it."""
-    ledger = Ledger(spark, source, policy)
     destination = destination or Destination("parquet", output_folder(spark, out_dir))
-    tape, profiles = tape_and_profiles(ledger)
-    collections = build_collections(*_allocated_and_month_ends(ledger, tape), profiles, policy)
-    return present(destination.write(collections, "collections_tape", policy))
+    return present(destination.write(collections_of(Ledger(spark, source, policy)), "collections_tape", policy))
+
+
+def mexican_collections_tape(
+    spark: SparkSession,
+    source: Source,
+    policy: Policy = MEXICAN_POLICY,
+    out_dir: str | None = None,
+    destination: Destination | None = None,
+) -> DataFrame:
+    """Build and publish the collections tape of the Mexican book's own loans, with VAT on fees and interest."""
+    return collections_tape(spark, mexican_book(spark, source), policy, out_dir, destination)
+
+
+def tape_agreement_terms(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each row of the collections tape with the terms of its own loan or agreement, and the month of its logged status.
+
+    A sale shows the loan's maturity. Any other term that a row lacks is that of the last row that had it.
+    """
+    collections = collections_of(Ledger(spark, source, policy))
+    return present(collections, "loan_id", "int(row_no) AS row_no", "kind", "ym", *TERMS, "product_type", "status_ym")
 
 
 def allocated_monthly_actuals(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -180,36 +223,17 @@ def allocated_monthly_actuals(spark: SparkSession, source: Source, policy: Polic
     return present(monthly_actuals(allocate_cash(ledger, tape), ruled_book(ledger, tape), ledger))
 
 
-def _allocated_and_month_ends(ledger: Ledger, tape: DataFrame) -> list[DataFrame]:
-    return concurrently(
-        ledger.spark,
-        lambda: materialize(allocate_cash(ledger, tape), "allocated"),
-        lambda: materialize(month_end_figures(owned_book(ledger, tape), ledger.policy), "month-ends"),
-    )
-
-
-def _ordinary_payments(scheduled: DataFrame, policy: Policy) -> DataFrame:
-    """An on-time overpayment is part of the interest; ``other_fees`` repeats it for information if it is small."""
-    days = bucket_payments(scheduled, row_seq="min(row_seq)")
-    return rebalance_shortfalls(days, or_zero(*CHARGED, "late_fee", "late_fee_vat"), policy).selectExpr(
-        "*", "amount_paid AS payment", f"IF(plus_fee <= {policy.small_excess}, plus_fee, 0) AS other_fees"
-    )
+def _actual(name: str) -> str:
+    """SQL: one amount of a row's ``day`` and ``lump`` together."""
+    holders = (holder for holder, amounts in (("day", _DAY_AMOUNTS), ("lump", _LUMP_AMOUNTS)) if name in amounts)
+    return as_money(or_zero(*(f"{holder}.{name}" for holder in holders)))
 
 
 def _payoffs(ledger: Ledger, scheduled: DataFrame) -> DataFrame:
     """``early_fee`` is what the contract allows on the scheduled principal; it is not a part of the payoff."""
-    policy = ledger.policy
-    payoffs = payoffs_with_debt(ledger, scheduled)
     scheduled_principal = """CASE WHEN kind = 'agreement' THEN balance_before
                                   WHEN row_seq = 1 THEN balance_before - coalesce(opening_fee, 0)
                                   ELSE coalesce(net_balance_before, balance_before) END"""
     early_fee = to_cents(f"{scheduled_principal} * early_fee_percent / 100")
-    shared = ("loan_id", "row_seq", "extended", f"{early_fee} AS early_fee")
-    if policy.is_mexican:
-        split = split_mexican_payoffs(payoffs.where("NOT extended"), accrued_services(ledger, scheduled), policy)
-        cancellations = split.selectExpr(*shared, *COMPONENTS, "shortfall > 0 AS warning")
-    else:
-        split = split_spanish_payoffs(payoffs.where("NOT extended"), policy)
-        cancellations = split.selectExpr(*shared, "principal", "origination_fee", "fee_vat", "interest")
-    extensions = split_extensions(payoffs.where("extended"))
-    return stack(cancellations, extensions.selectExpr(*shared, "principal", "origination_fee", "false AS warning"))
+    amounts = (*COMPONENTS, f"{early_fee} AS early_fee", "payoff AS prepayment")
+    return split_payoffs(ledger, scheduled).selectExpr(*_ROW_KEY, "effective_on", *amounts, "extended", "warning")

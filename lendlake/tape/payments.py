@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from lendlake.functions.columns import exprs, named, present
 from lendlake.functions.money import net_of_vat, or_zero, sum_money, vat_within
@@ -13,44 +13,65 @@ from lendlake.tape.installments import IS_PAYMENT, VAT, signed, with_facts
 # The components that a payment is expected to cover.
 CHARGED = ("principal", "origination_fee", "fee_vat", "interest", "service_fee", "service_vat")
 
+# The components that the collections tape shows of a schedule, and all that it splits cash into.
+COMPONENTS = ("principal", "origination_fee", "fee_vat", "interest", "interest_vat", "service_fee", "service_vat")
+CASH_PARTS = (*COMPONENTS, "insurance", "late_fee", "late_fee_vat")
 
-def bucket_payments(facts: DataFrame, **extra: str) -> DataFrame:
-    """Sum the payments of each loan and effective date by component, plus any ``extra`` aggregates.
+
+def bucket_payments(facts: DataFrame) -> DataFrame:
+    """Sum the payments of each loan and effective date by component.
 
     A day counts as a reversal if its first payment is one; all its components are then negative.
     """
     components = {
-        "amount_paid": "amount_paid",
-        "principal": "principal",
-        "origination_fee": "origination_fee",
-        "fee_vat": "fee_vat",
+        **{name: name for name in ("amount_paid", "principal", "origination_fee", "service_fee")},
         "interest": or_zero("interest", "plus_fee"),
-        "interest_vat": "interest_vat",
-        "service_fee": "service_fee",
-        "service_vat": "service_vat",
-        "insurance": or_zero("insurance", "insurance_capital"),
         "vat": VAT,
     }
-    fees = ("late_fee", "late_fee_vat", "plus_fee")
-    sums = {name: sum_money(amount) for name, amount in {**components, **{fee: fee for fee in fees}}.items()}
-    days = (
-        facts.where(f"{IS_PAYMENT} AND effective_on IS NOT NULL")
-        .groupBy("loan_id", "effective_on")
-        .agg(
-            *named(
-                payments="count(*)",
-                reversal="min_by(amount_paid < 0, (segment, due_on, installment_id))",
-                **sums,
-                **extra,
-            )
+    days = _payment_days(facts).agg(
+        *named(
+            payments="count(*)",
+            reversal="min_by(amount_paid < 0, (segment, due_on, installment_id))",
+            late_fee=sum_money("late_fee"),
+            **{name: sum_money(amount) for name, amount in components.items()},
         )
     )
     return days.withColumns(
         exprs(
             **{name: f"IF(reversal, -abs({name}), abs({name}))" for name in components},
-            **{fee: f"greatest(IF(reversal, -{fee}, {fee}), 0)" for fee in fees},
+            late_fee="greatest(IF(reversal, -late_fee, late_fee), 0)",
+        )
+    )
+
+
+def net_payments(facts: DataFrame, policy: Policy, **extra: str) -> DataFrame:
+    """What each loan's payments of each effective date paid for, plus any ``extra`` aggregates.
+
+    Every row counts with its own sign, so a payment and its reversal cancel out. An overpayment on
+    time is interest, and a day that falls short of its parts has the gap taken from its service fee.
+    """
+    parts = {
+        **{name: signed(name) for name in COMPONENTS},
+        "interest": or_zero(signed("interest"), "plus_fee"),
+        "insurance": signed(or_zero("insurance", "insurance_capital")),
+        **{name: name for name in ("amount_paid", "plus_fee")},
+    }
+    late_fees = {name: f"greatest({sum_money(name)}, 0)" for name in ("late_fee", "late_fee_vat")}
+    sums = named(**{name: sum_money(amount) for name, amount in parts.items()}, **late_fees, **extra)
+    return rebalance_shortfalls(_payment_days(facts).agg(*sums), " + ".join(CASH_PARTS), policy)
+
+
+def short_days(installments: DataFrame, policy: Policy) -> DataFrame:
+    """The days on which a loan's positive payments fell short of what they were charged, rebalanced."""
+    days = _payment_days(installments.where("amount_paid > 0")).agg(
+        *named(
+            amount_paid=sum_money("amount_paid"),
+            components=sum_money(or_zero(*CHARGED)),
+            service_fee=sum_money("service_fee"),
+            service_vat=sum_money("service_vat"),
         )
     )
+    return rebalance_shortfalls(days, "components", policy).where("shortfall > 0")
 
 
 def rebalance_shortfalls(days: DataFrame, components: str, policy: Policy) -> DataFrame:
@@ -100,20 +121,8 @@ def payment_buckets(spark: SparkSession, source: Source, policy: Policy = DEFAUL
 def short_payment_rebalance(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Days on which a loan paid less than its components, with the service fee and VAT that close the gap."""
     ledger = Ledger(spark, source, policy)
-    days = (
-        ledger.original_installments.where(f"{IS_PAYMENT} AND amount_paid > 0 AND effective_on IS NOT NULL")
-        .groupBy("loan_id", "effective_on")
-        .agg(
-            *named(
-                amount_paid=sum_money("amount_paid"),
-                components=sum_money(or_zero(*CHARGED)),
-                service_fee=sum_money("service_fee"),
-                service_vat=sum_money("service_vat"),
-            )
-        )
-    )
     return present(
-        ledger.booked(rebalance_shortfalls(days, "components", policy).where("shortfall > 0")),
+        ledger.booked(short_days(ledger.original_installments, policy)),
         "loan_id",
         "effective_on AS pay_date",
         "amount_paid AS paid",
@@ -127,10 +136,8 @@ def short_payment_rebalance(spark: SparkSession, source: Source, policy: Policy
 def principal_recovered_running(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Principal recovered, origination fee pending and principal outstanding after each day with payments."""
     ledger = Ledger(spark, source, policy)
-    days = (
-        ledger.installments.where(f"{IS_PAYMENT} AND effective_on IS NOT NULL")
-        .groupBy("loan_id", "effective_on")
-        .agg(*named(principal=sum_money(signed("principal")), fee=sum_money(signed("origination_fee"))))
+    days = _payment_days(ledger.installments).agg(
+        *named(principal=sum_money(signed("principal")), fee=sum_money(signed("origination_fee")))
     )
     so_far = "OVER (PARTITION BY loan_id ORDER BY effective_on)"
     running = ledger.booked(days, "amount", "opening_fee").selectExpr(
@@ -138,3 +145,7 @@ def principal_recovered_running(spark: SparkSession, source: Source, policy: Pol
     )
     recovery = recovery_columns("principal_so_far", "fee_so_far", policy)
     return present(running.select("loan_id", *named(pay_date="effective_on", **recovery)))
+
+
+def _payment_days(installments: DataFrame) -> GroupedData:
+    return installments.where(f"{IS_PAYMENT} AND effective_on IS NOT NULL").groupBy("loan_id", "effective_on")

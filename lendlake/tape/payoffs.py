@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.functions.columns import exprs, literal, named, present
-from lendlake.functions.money import net_of_vat, sum_money, to_cents, total, vat_within
+from lendlake.functions.money import as_money, net_of_vat, sum_money, to_cents, total, vat_within
 from lendlake.operators.joins import attach
 from lendlake.operators.ordered import previous, scan
 from lendlake.operators.waterfall import waterfall
 from lendlake.policy import DEFAULT_POLICY, MEXICAN_POLICY, Policy
-from lendlake.sources import Ledger, Source
+from lendlake.sources import Ledger, Source, mexican_book
 from lendlake.tape.installments import IS_PAYMENT, signed
+from lendlake.tape.payments import COMPONENTS
+
+# An extension settles the pending origination fee; all the rest is principal.
+_EXTENSION_PARTS = {"origination_fee": "fee_owed", "principal": "payoff - fee_owed"}
 
 
 def payoffs_with_debt(ledger: Ledger, installments: DataFrame) -> DataFrame:
@@ -42,9 +46,22 @@ def payoffs_with_debt(ledger: Ledger, installments: DataFrame) -> DataFrame:
     return attach(installments.where("payoff > 0"), debts, ["loan_id"])
 
 
-def split_extensions(payoffs: DataFrame) -> DataFrame:
-    """An extension settles the pending ``origination_fee``; all the rest is ``principal``."""
-    return payoffs.withColumns(exprs(origination_fee="fee_owed", principal="payoff - fee_owed"))
+def split_payoffs(ledger: Ledger, installments: DataFrame) -> DataFrame:
+    """The payoff rows, with what each paid for under the policy's geography in place of the scheduled components.
+
+    ``warning`` marks a Mexican payoff that fell short of the debt.
+    """
+    policy, payoffs = ledger.policy, payoffs_with_debt(ledger, installments).drop(*COMPONENTS)
+    if policy.is_mexican:
+        accrued = accrued_services(ledger, installments)
+        split, fell_short = split_mexican_payoffs(payoffs, accrued, policy), "shortfall > 0"
+    else:
+        split, fell_short = split_spanish_payoffs(payoffs, policy), "false"
+    parts = {
+        name: as_money(f"IF(extended, {_EXTENSION_PARTS.get(name, 0)}, {name if name in split.columns else 0})")
+        for name in COMPONENTS
+    }
+    return split.withColumns(exprs(**parts, warning=f"NOT extended AND {fell_short}"))
 
 
 def split_spanish_payoffs(payoffs: DataFrame, policy: Policy) -> DataFrame:
@@ -135,6 +152,8 @@ def cancellation_context(spark: SparkSession, source: Source, policy: Policy = D
 
 def cancellation_waterfall(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Split each payoff made by the customer into principal, origination fee, VAT on the fee and interest."""
+    if policy.is_mexican:
+        raise ValueError("these are the Spanish rules; a Mexican policy needs cancellation_waterfall_mx")
     ledger = Ledger(spark, source, policy)
     payoffs = payoffs_with_debt(ledger, ledger.original_installments).where("NOT extended")
     return present(
@@ -151,6 +170,8 @@ def cancellation_waterfall(spark: SparkSession, source: Source, policy: Policy =
 
 def cancellation_waterfall_mx(spark: SparkSession, source: Source, policy: Policy = MEXICAN_POLICY) -> DataFrame:
     """Split each payoff made by the customer under the Mexican rules; ``warning`` marks those that fell short."""
+    if not policy.is_mexican:
+        raise ValueError("these are the Mexican rules; a Spanish policy needs cancellation_waterfall")
     ledger = Ledger(spark, source, policy)
     payoffs = payoffs_with_debt(ledger, ledger.original_installments).where("NOT extended")
     return present(
@@ -171,11 +192,17 @@ def cancellation_waterfall_mx(spark: SparkSession, source: Source, policy: Polic
     )
 
 
+def mexican_book_payoffs(spark: SparkSession, source: Source, policy: Policy = MEXICAN_POLICY) -> DataFrame:
+    """Split the payoffs of the Mexican book's own loans under the Mexican rules."""
+    return cancellation_waterfall_mx(spark, mexican_book(spark, source), policy)
+
+
 def extension_allocation(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Split each payoff made by extending the loan into the pending origination fee and principal."""
     ledger = Ledger(spark, source, policy)
+    extensions = payoffs_with_debt(ledger, ledger.original_installments).where("extended")
     return present(
-        split_extensions(payoffs_with_debt(ledger, ledger.original_installments).where("extended")),
+        extensions.withColumns(exprs(**_EXTENSION_PARTS)),
         "installment_id",
         "loan_id",
         "effective_on AS pay_date",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
+from lendlake.book.statuses import finished_on
 from lendlake.functions.columns import exprs, named, present, stack
 from lendlake.functions.money import as_money
 from lendlake.functions.months import month_number, numbered_month, ym
@@ -23,7 +24,7 @@ from lendlake.operators.ordered import (
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.tape.installments import with_facts
-from lendlake.tape.segments import mark_live
+from lendlake.tape.segments import mark_live, stored_schedules
 
 IS_INSTALLMENT = "kind IN ('original', 'agreement')"
 
@@ -35,11 +36,12 @@ _BY_DUE_DATE = (*nulls_last("due_on"), "installment_id")
 _WORKING_COLUMNS = ("number", "net_balance", "is_live", "last_due")
 
 
-def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame) -> DataFrame:
+def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame, *on_payout: str) -> DataFrame:
     """The tape of some of the ledger's ``loans`` and ``installments``, numbered by ``row_seq``.
 
     Each row has the balance before and after it. A sale pays down whatever balance is left, to
-    no less than 0; on its row ``installment_id`` holds the sale's id.
+    no less than 0; on its row ``installment_id`` holds the sale's id. ``terms`` are the agreement's on
+    its rows and the loan's on all others. ``on_payout`` names columns of ``loans`` for the first row.
     """
     payouts = loans.selectExpr(
         "loan_id",
@@ -48,6 +50,8 @@ def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame) ->
         f"'{codes.PAID}' AS state",
         *(f"paid_out_on AS {day}" for day in ("due_on", "paid_on", "effective_on")),
         "coalesce(amount, 0) AS balance",
+        "(paid_out_on AS signed_on, amount, opening_fee AS origination_fee, term, matures_on) AS terms",
+        *on_payout,
     )
     kind = f"IF(segment = {codes.ORIGINAL_SEGMENT}, 'original', 'agreement') AS kind"
     sold = ledger.sales.selectExpr(
@@ -65,7 +69,7 @@ def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame) ->
         [_KIND_ORDER, *_BY_DUE_DATE],
         {
             "place": row_number(),
-            "is_listed": latest("IF(kind = 'origination', true, NULL)"),
+            "loan_terms": latest("IF(kind = 'origination', terms, NULL)"),
             "scheduled_before": previous("balance"),
             "net_balance_before": previous("net_balance"),
             "last_due": overall("max", "due_on"),
@@ -74,10 +78,11 @@ def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame) ->
     )
     balance_before = "greatest(scheduled_before, proceeds_peak) - coalesce(proceeds_before, 0)"
     return (
-        ordered.where("is_listed")
+        ordered.where("loan_terms IS NOT NULL")
         .selectExpr("*", "place - 1 AS row_seq", f"{as_money(balance_before)} AS balance_before")
         .withColumns(
             exprs(
+                terms="coalesce(terms, loan_terms)",
                 amount_due="IF(kind = 'sale', balance_before, coalesce(amount_due, 0))",
                 amount_paid="coalesce(amount_paid, 0)",
                 balance=as_money(
@@ -85,7 +90,7 @@ def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame) ->
                 ),
             )
         )
-        .drop("place", "is_listed", "scheduled_before", "proceeds_before", "proceeds_peak")
+        .drop("place", "loan_terms", "scheduled_before", "proceeds_before", "proceeds_peak")
     )
 
 
@@ -94,12 +99,15 @@ def live_tape(ledger: Ledger) -> DataFrame:
 
     It covers the loans paid out by the cut-off and keeps each schedule only while it was live.
     Agreements often leave their closing balance blank, so a paid row without one means 0.
+    On the payout row, ``finished_on`` is the day on which any of the loan's schedules was first paid through.
     """
+    schedules = stored_schedules(ledger, finished_on=finished_on(ledger.policy))
+    finished = schedules.where("finished_on IS NOT NULL").groupBy("loan_id").agg(*named(finished_on="min(finished_on)"))
     closes_agreement = f"segment != {codes.ORIGINAL_SEGMENT} AND paid_on IS NOT NULL"
-    live = with_facts(mark_live(ledger.installments, ledger).where("is_live"), ledger.policy).withColumns(
+    live = with_facts(mark_live(ledger.installments, schedules).where("is_live"), ledger.policy).withColumns(
         exprs(balance=f"IF({closes_agreement}, coalesce(balance, 0), balance)")
     )
-    tape = assemble_tape(ledger, ledger.loans_at_cutoff, live)
+    tape = assemble_tape(ledger, ledger.tape_loans.join(finished, "loan_id", "left"), live, "finished_on")
     return tape.withColumns(exprs(ym=BOOK_MONTH, payoff="coalesce(payoff, 0)")).drop(*_WORKING_COLUMNS)
 
 

@@ -25,8 +25,8 @@ def scan_schedules(schedules: DataFrame, ledger: Ledger, **measures: Measure) ->
     return scan(schedules, ["loan_id"], ["segment"], measures, spread_like=ledger.agreements)
 
 
-def mark_live(rows: DataFrame, ledger: Ledger) -> DataFrame:
-    """Add ``is_live``: whether each of the instalment ``rows`` falls in the stretch in which its schedule was live.
+def stored_schedules(ledger: Ledger, **figures: str) -> DataFrame:
+    """A stored row per schedule with the stretch in which it was live, and any other ``figures`` over its instalments.
 
     A schedule normally runs until the next one's first instalment. One that was paid beyond that
     point overruns, and runs until its last payment instead. The final schedule starts after the
@@ -34,7 +34,7 @@ def mark_live(rows: DataFrame, ledger: Ledger) -> DataFrame:
     that one ends on time.
     """
     schedules = ledger.installments.groupBy("loan_id", "segment").agg(
-        *named(starts=f"min({_PLACE})", paid_to=f"max({_PLACE}) FILTER (WHERE effective_on IS NOT NULL)")
+        *named(starts=f"min({_PLACE})", paid_to=f"max({_PLACE}) FILTER (WHERE effective_on IS NOT NULL)", **figures)
     )
     neighbours = scan_schedules(schedules, ledger, replaced_at=upcoming("starts"), earlier=previous("struct(paid_to)"))
     overruns, follows_overrun = "paid_to > replaced_at", "coalesce(earlier.paid_to > starts, false)"
@@ -43,10 +43,16 @@ def mark_live(rows: DataFrame, ledger: Ledger) -> DataFrame:
         "segment",
         f"IF(replaced_at IS NULL OR {overruns} AND {follows_overrun}, earlier.paid_to, NULL) AS live_after",
         f"IF({overruns} AND NOT {follows_overrun}, paid_to, replaced_at) AS live_until",
-    ).where("live_after IS NOT NULL OR live_until IS NOT NULL")
-    # Only restructured loans have stretches. Stored, their size is known before ``rows`` are shuffled for them.
+        *figures,
+    )
+    return materialize(stretches, "schedules")
+
+
+def mark_live(rows: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Add ``is_live``: whether each of the instalment ``rows`` falls in the stretch in which its schedule was live."""
+    cut = schedules.where("live_after IS NOT NULL OR live_until IS NOT NULL")
     return (
-        rows.join(materialize(stretches, "stretches"), ["loan_id", "segment"], "left")
+        rows.join(cut.select("loan_id", "segment", "live_after", "live_until"), ["loan_id", "segment"], "left")
         .selectExpr("*", f"coalesce({_PLACE} > live_after, true) AND coalesce({_PLACE} <= live_until, true) AS is_live")
         .drop("live_after", "live_until")
     )
@@ -58,7 +64,7 @@ def live_segment_slicing(spark: SparkSession, source: Source, policy: Policy = D
     rows = ledger.installments.select("loan_id", *_BY_DUE_DATE)
     booked = ledger.booked_loans.select("loan_id")
     numbered = scan(rows, ["loan_id"], _BY_DUE_DATE, {"row_no": row_number()}, join=booked)
-    live = mark_live(numbered, ledger).where("is_live")
+    live = mark_live(numbered, stored_schedules(ledger)).where("is_live")
     return live.selectExpr("loan_id", "int(row_no) AS row_no", "segment", "installment_id")
 
 

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from lendlake.sources.schemas import SCHEMAS
 
 CUTOFF, RUN_DATE = date(2025, 2, 1), date(2025, 8, 5)
+EXCLUDED_LOAN = 322
 VAT, ZERO = Decimal("0.21"), Decimal(0)
 COMPONENTS = {
     "principal": "cuotacapital",
@@ -36,19 +37,25 @@ def money(row: dict, column: str) -> Decimal:
     return row.get(column) or ZERO
 
 
+def is_reversal(row: dict) -> bool:
+    return row.get("kind") in ("original", "agreement") and money(row, "importepago") < 0
+
+
 def booked_loans(source: str) -> Iterator[Loan]:
     tables = {name: pq.read_table(f"{source}/{name}.parquet").to_pylist() for name in SCHEMAS}
     for row in tables["contratos"]:
         paid_out = row["fechabanco"] or date.min
         if row["idproductos"] in (3, 13, 14) and row["estado"] != 2 and date(2017, 1, 1) <= paid_out <= CUTOFF:
-            yield Loan(row, tables)
+            if row["id"] != EXCLUDED_LOAN:
+                yield Loan(row, tables)
 
 
 class Loan:
     def __init__(self, contract: dict, tables: dict[str, list[dict]]) -> None:
         self.contract, self.id = contract, contract["id"]
         self.amount, self.fee = money(contract, "importe"), money(contract, "comisionapertura")
-        agreements = {a["id"] for a in tables["contratos_acuerdos"] if a["idcontratos"] == self.id and a["estado"] != 2}
+        signed = (row for row in tables["contratos_acuerdos"] if row["idcontratos"] == self.id)
+        self.agreements = agreements = {row["id"]: row for row in signed if row["estado"] != 2}
         self.installments = [
             *({**row, "segment": -1} for row in tables["cuotas"] if row["idcontratos"] == self.id),
             *({**r, "segment": r["idcontratos"]} for r in tables["cuotas_acuerdos"] if r["idcontratos"] in agreements),
@@ -58,6 +65,7 @@ class Loan:
         statuses = {row["codigo_estado"]: row["statusen"] for row in tables["contratosestados"]}
         log = [row for row in tables["logs_contratos"] if row["id_contrato"] == self.id]
         self.extended = any(row["nuevo_estadov2"] == "C33" for row in log)
+        self.logged_months = {month(row["fecha"]) for row in log}
         self.log = sorted(
             (row["fecha_completa"], row["id"], month(row["fecha"]), statuses[row["nuevo_estadov2"]])
             for row in log
@@ -71,21 +79,23 @@ class Loan:
         }
         self.hand_overs = [(at.date(), names.get(owner)) for at, _, owner in sorted(moves)]
         self.tape = self._tape()
+        self.balance_rows: dict[int, dict] = {}
 
     def months(self) -> list[int]:
         return [ym for ym in range(month(self.contract["fechabanco"]), month(CUTOFF) + 1) if 1 <= ym % 100 <= 12]
 
     def portfolio(self, strict: bool = False) -> list[dict]:
         rows, unguarded = [], []
-        status, balance = None, self.amount
+        status, balance, set_by = None, self.amount, {}
         first_sale = next((row for row in self.tape if row["kind"] == "sale" and row["importepago"] > 0), None)
         for period, ym in enumerate(self.months()):
             surplus = first_sale["importepago"] - balance if period and first_sale and first_sale["ym"] == ym else ZERO
             paid = [row for row in self.tape[1:] if month(row["fechapagoefectiva"]) == ym]
-            if on_time := [row["balance"] for row in paid if month(row["fecha"]) >= ym]:
-                balance = min(on_time)
+            if on_time := [row for row in paid if month(row["fecha"]) >= ym]:
+                set_by = min(on_time, key=lambda row: (row["balance"], is_reversal(row), row["segment"]))
             elif paid:
-                balance = max(paid, key=lambda row: (row["segment"], row["fecha"], row["id"]))["balance"]
+                set_by = max(paid, key=lambda row: (row["segment"], row["fecha"], row["id"]))
+            balance, self.balance_rows[ym] = set_by.get("balance", balance), set_by
             status = self._evidence(ym, period) or status
             shown = "Amortized" if self._has_finished(ym) else status
             unguarded.append(ZERO if shown in ("Amortized", "CS") else balance)
@@ -109,13 +119,12 @@ class Loan:
 
     def repaired(self) -> list[dict]:
         rows = self.portfolio()
-        paid = [row for row in rows if row["has_payment"]]
-        lowest = min(row["balance"] for row in paid)
-        is_wrong = rows[-1]["balance"] not in (0, lowest, paid[-1]["balance"])
+        payments = [row for row in self.tape[1:] if row["kind"] != "sale" and row["fechapagoefectiva"]]
         for row in rows:
-            row["balance_before"] = row["balance"]
-            if is_wrong and row["ym"] > paid[-1]["ym"]:
-                row["balance"] = lowest
+            row["balance_before"], set_by = row["balance"], self.balance_rows[row["ym"]]
+            paid = [p for p in payments if not is_reversal(p) and month(p["fechapagoefectiva"]) <= row["ym"]]
+            if is_reversal(set_by) and paid and set_by["segment"] == max(p["segment"] for p in paid):
+                row["balance"] = min(row["balance"], *(p["balance"] for p in paid if p["segment"] == set_by["segment"]))
             row["corrected"] = row["balance"] != row["balance_before"]
         return rows
 
@@ -128,9 +137,8 @@ class Loan:
                 row["status"] = "RPL"
         return {row["ym"]: row for row in rows}
 
-    def actuals(self) -> dict[int, dict[str, Decimal]]:
-        """What the cash of each tape row paid for, by ``row_seq``."""
-        booked = defaultdict(lambda: defaultdict(Decimal))
+    def cash_splits(self) -> list[tuple[int, dict[str, Decimal]]]:
+        """What each day's payments, each payoff and each sale paid for, with the ``row_seq`` that shows it."""
         scheduled = [row for row in self.tape if row["kind"] in ("original", "agreement")]
         payments = [row for row in scheduled if row["estado"] in "01" and row["importepago"]]
         parts = [
@@ -143,18 +151,37 @@ class Loan:
             costs = (cost for cost in self.sale_costs if cost["idcoches_vendidos"] == sale["id"])
             principal = sale["importepago"] - sum(money(cost, "importe") for cost in costs if cost["idtipo"] == 10)
             split = {"payment": sale["importepago"], "principal": principal, "car_sale": money(sale, "importe")}
-            parts.append((sale["row_seq"], split))
-        for row_seq, split in parts:
-            for name, amount in split.items():
-                booked[row_seq][name] += amount
-        return booked
+            parts.append((sale["row_seq"], split | {"unallocated": sale["importepago"] - principal}))
+        return parts
+
+    def terms(self, ordered: list[dict]) -> Iterator[dict]:
+        """The terms on each row of the collections tape."""
+        own, shown = self.contract, {}
+        for row in ordered:
+            signed = self.agreements[row["segment"]] if row["kind"] == "agreement" else own
+            supplied = {"matures_on": signed["fechafin"]} if row["kind"] != "filler" else {}
+            if row["kind"] not in ("sale", "filler"):
+                supplied |= {
+                    "segment": row["segment"],
+                    "signed_on": signed["fechabanco" if signed is own else "fechaalta"],
+                    "amount": signed["importe"],
+                    "origination_fee": signed.get("comisionapertura", ZERO),
+                    "term": signed["numcuotas"],
+                }
+            shown = shown | {name: shown.get(name) if value is None else value for name, value in supplied.items()}
+            yield shown
 
     def collections(self) -> list[dict]:
-        book, actuals = self.reported(), self.actuals()
+        book, actuals = self.reported(), defaultdict(lambda: defaultdict(Decimal))
+        for row_seq, split in self.cash_splits():
+            for name, amount in split.items():
+                actuals[row_seq][name] += amount
+        repaid = self.contract["fechafinreal"] or date.max
+        eventful = self.logged_months | ({month(repaid)} if repaid <= CUTOFF else set())
         fillers = [{"kind": "filler", "ym": ym} for ym in set(book) - {row["ym"] for row in self.tape}]
         ordered = sorted(self.tape + fillers, key=lambda row: (row["ym"] or 999999, row.get("row_seq", -1)))
         lines, principal, fee = [], ZERO, ZERO
-        for row, following in pairwise([*ordered, {"ym": None}]):
+        for (row, following), terms in zip(pairwise([*ordered, {"ym": None}]), self.terms(ordered), strict=True):
             cash = actuals[row.get("row_seq")]
             principal, fee = principal + cash["principal"], fee + cash["origination_fee"]
             recovered = min(principal, self.amount - self.fee * (self.id > 3318))
@@ -164,7 +191,11 @@ class Loan:
                 {
                     "loan_id": self.id,
                     "ym": row["ym"],
+                    "row_no": len(lines) + 1,
                     "row_seq": row.get("row_seq"),
+                    **terms,
+                    "product_type": "Individual",
+                    "status_ym": row["ym"] if figures and row["ym"] in eventful else None,
                     "kind": row["kind"],
                     "effective_on": row.get("fechapagoefectiva"),
                     "scheduled_balance": row.get("balance"),
@@ -205,7 +236,7 @@ class Loan:
         for sale in sorted(self.sales, key=lambda row: (row["fechapagoefectivo"] or date.max, row["id"])):
             cashed, kept = sale["fechapagoefectivo"], money(sale, "importe") - money(sale, "devolucion_exceso_venta")
             dates = {"fecha": cashed, "fechapagoefectiva": cashed}
-            rows.append({**sale, **dates, "kind": "sale", "estado": "0", "importepago": kept})
+            rows.append({**sale, **dates, "kind": "sale", "segment": 0, "estado": "0", "importepago": kept})
 
         balance, last_due = self.amount, max(row["fecha"] or date.min for row in rows)
         for row_seq, row in enumerate(rows):
@@ -263,7 +294,6 @@ class Loan:
         return {"segment": segment, "segment_opening": rows[0]["before"], "segment_recovered": recovered}
 
     def _split_day(self, rows: list[dict]) -> tuple[int, dict[str, Decimal]]:
-        sign = -1 if min(rows, key=lambda row: (row["segment"], row["fecha"], row["id"]))["importepago"] < 0 else 1
         late = plus = ZERO
         for row in (row for row in rows if row["fechapago"]):
             excess = row["importepago"] - money(row, "importecuota")
@@ -271,14 +301,20 @@ class Loan:
                 late += excess * (row["importepago"] > 0)
             elif excess > 0 and row["importecuota"]:
                 plus += excess
-        sums = {name: sum(money(row, column) for row in rows) for name, column in COMPONENTS.items()}
-        sums |= {"payment": sum(row["importepago"] for row in rows), "interest": sums["interest"] + plus}
-        split = {name: sign * abs(amount) for name, amount in sums.items()}
-        split |= {"late_fee": max(sign * late, ZERO), "other_fees": plus if sign > 0 and plus <= 3 else ZERO}
-        short = sum(split[name] for name in (*COMPONENTS, "late_fee")) - split["interest_vat"] - split["payment"]
+
+        def net(column: str) -> Decimal:
+            return sum(-money(row, column) if is_reversal(row) else money(row, column) for row in rows)
+
+        split = {name: net(column) for name, column in COMPONENTS.items()}
+        split["interest"] += plus
+        split |= {"insurance": net("cuotaseguro") + net("cuotasegurocapital"), "late_fee": max(late, ZERO)}
+        payment = sum(row["importepago"] for row in rows)
+        short = sum(split.values()) - payment
+        split |= {"payment": payment, "unallocated": -short, "other_fees": plus if plus <= 3 else ZERO}
         if split["payment"] > 0 and short > Decimal("0.02"):
             split["service_fee"] -= round(short / (1 + VAT), 2)
             split["service_vat"] -= round(short * VAT / (1 + VAT), 2)
+            split["unallocated"] = ZERO
         return rows[0]["row_seq"], split
 
     def _split_payoff(self, row: dict, payments: list[dict]) -> dict[str, Decimal]:

@@ -8,6 +8,8 @@ import pytest
 
 from lendlake import jobs
 from lendlake.operators.ordered import SLICE_ROWS_SETTING
+from lendlake.sources import Ledger
+from lendlake.tape.collections import collections_of
 from tests.support import SMALL_CLUSTER, installment, largest_task_share, loan, write_source, write_table
 
 LOANS, ROWS, FILES = 500, 80_000, 8
@@ -33,9 +35,15 @@ def source(spark, tmp_path_factory):
         jobs.balance_resequencing,
         jobs.live_segment_slicing,
         jobs.owner_on_payment_date,
+        jobs.portfolio_build,
     ],
     ids=lambda job: job.__name__,
 )
 def test_no_task_gets_the_whole_loan(spark, settings, source, job):
     settings({**SMALL_CLUSTER, SLICE_ROWS_SETTING: "500", "spark.sql.files.minPartitionNum": str(FILES)})
     assert largest_task_share(job(spark, source), "hash(*)") < 0.25
+
+
+def test_no_task_gets_the_whole_loan_of_the_collections_tape(spark, settings, source):
+    settings({**SMALL_CLUSTER, SLICE_ROWS_SETTING: "500", "spark.sql.files.minPartitionNum": str(FILES)})
+    assert largest_task_share(collections_of(Ledger(spark, source)), "hash(*)") < 0.25

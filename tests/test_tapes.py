@@ -3,21 +3,33 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendlake.book.portfolio import portfolio_build, reversal_balance_correction
+from lendlake.finance.cash import daily_allocated_collections
+from lendlake.functions.columns import exprs
 from lendlake.operators.ordered import SLICE_ROWS_SETTING
-from lendlake.policy import MEXICAN_POLICY
-from lendlake.quality.audits import tape_cash_tie_out
-from lendlake.tape.collections import allocated_monthly_actuals, collections_tape
-from lendlake.tape.payoffs import cancellation_waterfall
+from lendlake.policy import DEFAULT_POLICY, MEXICAN_POLICY
+from lendlake.quality.audits import tape_cash_tie_out, tie_out
+from lendlake.sources import Ledger
+from lendlake.tape.collections import (
+    allocated_monthly_actuals,
+    collections_tape,
+    mexican_collections_tape,
+    published_collections,
+    tape_agreement_terms,
+)
+from lendlake.tape.payoffs import cancellation_waterfall, mexican_book_payoffs
 from lendlake.tape.rows import loan_tape_rows
 from tests import loan_by_loan
-from tests.support import installment, loan, log_row, published, rows_of, sample_tables, write_source
+from tests.support import installment, loan, log_row, rows_of, sample_tables, write_source
 
-CASH = ("payment", *loan_by_loan.COMPONENTS, "late_fee", "other_fees", "early_fee", "car_sale")
+PARTS = (*loan_by_loan.COMPONENTS, "insurance", "late_fee", "unallocated")
+CASH = ("payment", *PARTS, "other_fees", "early_fee", "car_sale")
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict], columns: list[str]) -> None:
@@ -62,9 +74,33 @@ def test_a_last_payment_that_is_reversed_does_not_raise_the_balance(spark, tmp_p
     ]
 
 
-def test_collections_tape(spark, awkward, settings, tmp_path):
-    settings({SLICE_ROWS_SETTING: "16"})
-    actual = collections_tape(spark, awkward, out_dir=str(tmp_path)).toArrow().to_pylist()
+def test_a_higher_second_agreement_is_no_reversal(spark, tmp_path):
+    paid = {"importepago": 100}
+    source = write_source(
+        tmp_path,
+        contratos=[loan(5000, "2024-05-10"), loan(5001, "2024-05-10")],
+        contratos_acuerdos=[{"id": n, "idcontratos": 5000 + n // 3, "estado": 1} for n in (1, 2, 3, 4)],
+        cuotas_acuerdos=[
+            *(installment(n, n, "2024-07-05", "2024-07-05", capitalpendiente=400, **paid) for n in (1, 3)),
+            *(installment(n, n, "2024-09-05", "2024-09-05", capitalpendiente=700, **paid) for n in (2, 4)),
+            installment(5, 4, "2024-09-05", "2024-11-05", capitalpendiente=800, importepago=-100),
+        ],
+    )
+    closing = reversal_balance_correction(spark, source).where("ym = 202502")
+    assert rows_of(closing, "loan_id", "balance", "corrected") == [(5000, 700, False), (5001, 700, True)]
+
+
+@pytest.fixture(scope="module")
+def awkward_tape(spark, awkward, tmp_path_factory) -> str:
+    """An output folder with the hostile book's collections tape, built with its large loan in slices."""
+    slicing, folder = spark.newSession(), str(tmp_path_factory.mktemp("tape"))
+    slicing.conf.set(SLICE_ROWS_SETTING, "16")
+    collections_tape(slicing, awkward, out_dir=folder)
+    return folder
+
+
+def test_collections_tape(spark, awkward, awkward_tape):
+    actual = spark.read.parquet(f"{awkward_tape}/collections_tape/2025-08-05_ESP").toArrow().to_pylist()
     expected = [line for one in loan_by_loan.booked_loans(awkward) for line in one.collections()]
     for line in expected:
         cash = line.pop("cash")
@@ -73,23 +109,80 @@ def test_collections_tape(spark, awkward, settings, tmp_path):
 
     assert_same_rows(actual, expected, list(expected[0]))
     assert len({(line["loan_id"], line["ym"], line["row_seq"]) for line in actual}) == len(actual)
-    assert spark.read.parquet(str(published(tmp_path / "collections_tape" / "2025-08-05_ESP"))).count() == len(actual)
+    for line in (line for line in actual if line["kind"] != "filler"):
+        assert sum(line[f"actual_{name}"] for name in PARTS) == line["actual_payment"] + line["prepayment"]
+
+
+def test_a_payment_and_its_reversal_on_one_day_book_no_principal(spark, tmp_path):
+    parts = {"importecuota": 135, "cuotacapital": 100, "cuotainteres": 10, "cuotaservicios": 20, "cuotaseguro": 5}
+    source = write_source(
+        tmp_path,
+        contratos=[loan(5000, "2024-08-10")],
+        cuotas=[
+            installment(1, 5000, "2024-09-05", "2024-09-05", importepago=135, **parts),
+            installment(2, 5000, "2024-09-05", "2024-09-05", importepago=-135, **parts),
+            installment(3, 5000, "2024-10-05", "2024-10-05", importepago=122.9, **parts),
+            installment(4, 5000, "2024-10-05", "2024-10-09", importepago=-60, **parts),
+        ],
+    )
+    amounts = [f"actual_{name}" for name in ("payment", "principal", "service_fee", "service_vat", "unallocated")]
+    lines = collections_tape(spark, source).where("row_seq > 0")
+    assert rows_of(lines, "row_seq", *amounts, "principal_recovered") == [
+        (1, 0, 0, 0, 0, 0, 0),
+        (2, 0, 0, 0, 0, 0, 0),
+        (3, 122.9, 100, 10, -2.1, 0, 100),
+        (4, -60, -100, -20, 0, 75, 0),
+    ]
+
+
+def test_each_agreement_shows_its_own_terms(spark, tmp_path):
+    first = {"id": 1, "fechaalta": "2024-10-20", "importe": 900, "numcuotas": 24, "fechafin": "2026-10-05"}
+    second = {"id": 2, "fechaalta": "2024-12-20", "importe": 950, "fechafin": "2027-12-05"}
+    source = write_source(
+        tmp_path,
+        contratos=[loan(7, "2024-09-10", comisionapertura=50, numcuotas=12, fechafin="2025-09-05")],
+        contratos_acuerdos=[{"idcontratos": 7, "estado": 1, **terms} for terms in (first, second)],
+        cuotas=[installment(1, 7, "2024-10-05")],
+        cuotas_acuerdos=[installment(1, 1, "2024-11-05"), installment(2, 2, "2025-01-05")],
+        coches_vendidos=[{"id": 1, "idcontratos": 7, "fechapagoefectivo": "2025-02-10"}],
+        logs_contratos=[log_row(1, 7, "2024-12-20 10:00", None, "unknown code")] * 2,
+    )
+    granted = (-1, date(2024, 9, 10), 1000, 50, 12, date(2025, 9, 5))
+    agreed = (1, date(2024, 10, 20), 900, 0, 24, date(2026, 10, 5))
+    assert rows_of(tape_agreement_terms(spark, source).drop("loan_id", "product_type")) == [
+        (1, "origination", 202409, *granted, None),
+        (2, "original", 202410, *granted, None),
+        (3, "agreement", 202411, *agreed, None),
+        (4, "filler", 202412, *agreed, 202412),
+        (5, "agreement", 202501, 2, date(2024, 12, 20), 950, 0, 24, date(2027, 12, 5), None),
+        (6, "sale", 202502, 2, date(2024, 12, 20), 950, 0, 24, date(2025, 9, 5), None),
+    ]
+
+
+def test_daily_principal_is_that_of_the_tape(spark, awkward, awkward_tape):
+    tape = published_collections(spark, awkward_tape, DEFAULT_POLICY).where("effective_on IS NOT NULL")
+    totals = tape.groupBy("effective_on").sum("actual_principal")
+    on_tape = {day: float(total) for day, total in totals.collect() if total}
+    days = daily_allocated_collections(spark, awkward).selectExpr("pay_date", "round(amortized + car_sale_revenue, 2)")
+    assert {day: total for day, total in days.collect() if total} == on_tape
 
 
 def test_monthly_actuals_keep_extensions_apart(spark, awkward):
     expected = []
     for one in loan_by_loan.booked_loans(awkward):
         sums = defaultdict(Counter)
-        for line in one.collections():
-            cash, in_month = line["cash"], sums[loan_by_loan.month(line["effective_on"])]
-            if one.extended and line["prepayment"]:
+        for row_seq, split in one.cash_splits():
+            row = one.tape[row_seq]
+            in_month = sums[loan_by_loan.month(row["fechapagoefectiva"])]
+            prepayment = row["pagocancelacion"] if "early_fee" in split else 0
+            if one.extended and prepayment:
                 in_month.update(
-                    extension_prepayment=line["prepayment"],
-                    extension_principal=cash["principal"],
-                    extension_fee=cash["origination_fee"],
+                    extension_prepayment=prepayment,
+                    extension_principal=split["principal"],
+                    extension_fee=split["origination_fee"],
                 )
             else:
-                in_month.update(cash, prepayment=line["prepayment"])
+                in_month.update(split, prepayment=prepayment)
         amounts = (*CASH, "prepayment", "extension_prepayment", "extension_principal", "extension_fee")
         expected += [{**row, **{name: sums[ym][name] for name in amounts}} for ym, row in one.reported().items()]
 
@@ -97,7 +190,7 @@ def test_monthly_actuals_keep_extensions_apart(spark, awkward):
     assert_same_rows(actual, expected, ["loan_id", "ym", "period", "status", "balance", *amounts])
 
 
-def test_the_tie_out_accounts_for_all_cash_missing_from_the_tape(spark, awkward):
+def test_the_tie_out_accounts_for_all_cash_missing_from_the_tape(spark, awkward, awkward_tape):
     months = defaultdict(Counter)
     for one in loan_by_loan.booked_loans(awkward):
         live = {(row["segment"], row["id"]) for row in one.tape if row["kind"] in ("original", "agreement")}
@@ -108,15 +201,43 @@ def test_the_tie_out_accounts_for_all_cash_missing_from_the_tape(spark, awkward)
             totals = months[loan_by_loan.month(row["fechapagoefectiva"])]
             totals["source_cash"] += paid + payoff
             if (row["segment"], row["id"]) in live:
-                totals["payments" if row["estado"] in "01" else "unallocated"] += paid
-                totals["prepayments" if payoff > 0 else "unallocated"] += payoff
+                totals["payments" if row["estado"] in "01" else "in_other_states"] += paid
+                totals["prepayments" if payoff > 0 else "in_other_states"] += payoff
             else:
                 totals["on_replaced_schedules"] += paid + payoff
 
-    actual = tape_cash_tie_out(spark, awkward).toArrow()
+    actual = tape_cash_tie_out(spark, awkward, tape_dir=awkward_tape).drop("allocated", "unallocated").toArrow()
     assert_same_rows(actual.to_pylist(), [Counter(totals, ym=ym) for ym, totals in months.items()], actual.column_names)
 
 
+@pytest.mark.parametrize("column, gaps", [("actual_principal", (0, -7)), ("actual_payment", (-7, 7))])
+def test_the_tie_out_shows_a_corrupted_tape(spark, awkward, awkward_tape, column, gaps):
+    tape = published_collections(spark, awkward_tape, DEFAULT_POLICY)
+    zeroed = {name: "0" for name in tape.columns if name.startswith("actual_") or name == "prepayment"}
+    # One row with 7 too much in one column, made up for the test.
+    stray = tape.where("kind = 'original' AND actual_payment > 0").limit(1).withColumns(exprs(**zeroed | {column: "7"}))
+    months = tie_out(Ledger(spark, awkward), tape.union(stray))
+    assert rows_of(months.where("cash_gap != 0 OR allocation_gap != 0"), "cash_gap", "allocation_gap") == [gaps]
+
+
+def test_the_mexican_book_is_read_from_its_own_tables(spark):
+    source = sample_tables("sf0.001")
+    stored = {row["id"]: row for row in pq.read_table(f"{source}/cuotas_mx.parquet").to_pylist()}
+    payoffs = {row.installment_id: row for row in mexican_book_payoffs(spark, source).collect()}
+    lines = mexican_collections_tape(spark, source).where("prepayment > 0 AND NOT is_extension").collect()
+    assert lines
+    for line in lines:
+        row, parts = stored[line.installment_id], [line[f"actual_{name}"] for name in loan_by_loan.COMPONENTS]
+        assert (line.loan_id, line.payment_owner) == (row["idcontratos"], None)
+        assert parts == [payoffs[line.installment_id][name] for name in loan_by_loan.COMPONENTS]
+        assert sum(parts) == pytest.approx(float(row["pagocancelacion"]))
+
+
+def test_one_country_s_waterfall_refuses_the_other_s_policy(spark, awkward):
+    with pytest.raises(ValueError, match="Spanish rules"):
+        cancellation_waterfall(spark, awkward, MEXICAN_POLICY)
+
+
 def test_mexican_tape(spark, tmp_path):
     schedule = {"importecuota": 200, "cuotacapital": 100, "gastoapertura": 10, "cuotainteres": 60, "cuotaservicios": 30}
     source = write_source(
