@@ -14,7 +14,7 @@ from lendlake.jobs import JOBS
 from lendlake.plans.finance import REPORTS
 from lendlake.policy import VAT_RATES, Policy
 from lendlake.session import build_session
-from lendlake.sources import catalog_source
+from lendlake.sources import catalog_source, mexican_book
 from lendlake.storage.publish import DESTINATION_KINDS, WRITE_MODES, Destination, round_amounts
 
 # Options that only some jobs take, by the name of the job's parameter.
@@ -22,6 +22,7 @@ _JOB_OPTIONS = {
     "reports": {"nargs": "+", "choices": REPORTS, "help": "the reports to publish"},
     "cohort_file": {"help": "delimited file of loan ids to use as the SPV report's cohort"},
     "book_dir": {"help": "output folder of an earlier run that holds the month-end book"},
+    "tape_dir": {"help": "output folder of an earlier run that holds the collections tape"},
     "status": {"help": "the status to follow"},
     "since": {"type": int, "metavar": "YYYYMM", "help": "the first month"},
 }
@@ -33,6 +34,8 @@ def build_parser() -> argparse.ArgumentParser:
     origin = common.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="folder that holds <table>.parquet for each source table")
     origin.add_argument("--catalog", help="catalog database that holds the source tables")
+    common.add_argument("--snapshot", help="with --catalog: an id of the tables' present contents, needed to resume")
+    common.add_argument("--mexican-book", action="store_true", help="read the _mx tables; implies --geography MX")
 
     output = common.add_argument_group("output")
     output.add_argument("--out", required=True, help="folder to publish under")
@@ -69,12 +72,16 @@ def prepare(options: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
     """Check the options and return the run they describe, so that mistakes surface before Spark starts."""
     parameters = inspect.signature(options.job).parameters
     given = {name: value for name, value in vars(options).items() if value is not None}
+    if options.mexican_book:
+        given.setdefault("geography", "MX")
     policy = replace(parameters["policy"].default, **{f.name: given[f.name] for f in fields(Policy) if f.name in given})
     destination = Destination(options.to, options.out, options.table, options.mode)
     offered = {"out_dir": options.out, "destination": destination} | {n: given[n] for n in _JOB_OPTIONS if n in given}
 
     def run(spark: SparkSession) -> DataFrame:
-        source = options.source or catalog_source(spark, options.catalog)
+        source = options.source or catalog_source(spark, options.catalog, options.snapshot)
+        if options.mexican_book:
+            source = mexican_book(spark, source)
         result = options.job(spark, source, policy, **{n: value for n, value in offered.items() if n in parameters})
         if options.decimals is not None:
             result = round_amounts(result, options.decimals)

@@ -10,13 +10,20 @@ from lendlake.book.statuses import book_status_overrides, fully_paid_loans, infe
 from lendlake.collateral.allocation import collateral_sale_allocation
 from lendlake.collateral.recovery import recovery_rate_report, sale_cost_collapse, sold_cars_by_province
 from lendlake.finance.aging import aging_report, vintage_pi_report
-from lendlake.finance.cash import daily_collections, full_installment_actuals
+from lendlake.finance.cash import daily_allocated_collections, daily_collections, full_installment_actuals
 from lendlake.finance.vintages import payoff_vintage, principal_vintage
 from lendlake.funding.investors import buy_back_candidates, portfolio_stratification, spv_report
-from lendlake.funding.owners import owner_at_month_end, owner_on_payment_date, owner_remittance, ownership_history
+from lendlake.funding.owners import (
+    owner_at_month_end,
+    owner_book_rollforward,
+    owner_on_payment_date,
+    owner_remittance,
+    ownership_history,
+)
 from lendlake.models.car_prices import car_sale_price_model
 from lendlake.models.default_risk import default_risk_model
 from lendlake.models.forecasts import revenue_runoff_forecast, status_mix_projection, vintage_completion_forecast
+from lendlake.plans.close import month_end_close
 from lendlake.plans.finance import finance_run
 from lendlake.plans.payments import tape_publish
 from lendlake.plans.status_pack import status_report_pack
@@ -45,7 +52,12 @@ from lendlake.status.flows import (
 from lendlake.status.history import closed_month_restatement, loan_status_upsert, status_spell_history
 from lendlake.status.lookups import llr_exception_detail, status_log_lookup
 from lendlake.status.stock import status_stock, status_stock_report, status_streak_detail, status_streak_report
-from lendlake.tape.collections import allocated_monthly_actuals, collections_tape
+from lendlake.tape.collections import (
+    allocated_monthly_actuals,
+    collections_tape,
+    mexican_collections_tape,
+    tape_agreement_terms,
+)
 from lendlake.tape.installments import balance_resequencing, installment_facts, vat_carve_out
 from lendlake.tape.payments import payment_buckets, principal_recovered_running, short_payment_rebalance
 from lendlake.tape.payoffs import (
@@ -53,6 +65,7 @@ from lendlake.tape.payoffs import (
     cancellation_waterfall,
     cancellation_waterfall_mx,
     extension_allocation,
+    mexican_book_payoffs,
 )
 from lendlake.tape.rows import loan_tape_rows, tape_book_months
 from lendlake.tape.segments import live_segment_slicing, segment_principal_rollforward
@@ -84,6 +97,7 @@ JOBS = (
     aging_report,
     vintage_pi_report,
     daily_collections,
+    daily_allocated_collections,
     full_installment_actuals,
     principal_vintage,
     payoff_vintage,
@@ -94,6 +108,7 @@ JOBS = (
     owner_on_payment_date,
     owner_at_month_end,
     owner_remittance,
+    owner_book_rollforward,
     borrower_concentration,
     connected_borrowers,
     extension_chains,
@@ -125,6 +140,8 @@ JOBS = (
     book_status_overrides,
     collections_tape,
     allocated_monthly_actuals,
+    tape_agreement_terms,
+    mexican_collections_tape,
     installment_facts,
     vat_carve_out,
     balance_resequencing,
@@ -134,6 +151,7 @@ JOBS = (
     cancellation_context,
     cancellation_waterfall,
     cancellation_waterfall_mx,
+    mexican_book_payoffs,
     extension_allocation,
     loan_tape_rows,
     tape_book_months,
@@ -147,4 +165,5 @@ JOBS = (
     finance_run,
     tape_publish,
     status_report_pack,
+    month_end_close,
 )

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.book.month_end import stored_book
 from lendlake.functions.columns import named, stack
 from lendlake.functions.money import rounded_share
-from lendlake.functions.months import MonthRange, quarter_label
+from lendlake.functions.months import MonthRange, is_month, quarter_label
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.status import flows
 from lendlake.status.stock import stock_by_status, stock_sheet
 from lendlake.storage.publish import publish_pack
 from lendlake.storage.workspace import materialize, output_folder
+from lendlake.tape.collections import published_collections
 
 STOCK_TITLE = "TOTAL ACCUMULATED BY STATUS"
 
@@ -53,22 +54,38 @@ def pack_reports(figures: DataFrame, months: MonthRange) -> dict[str, DataFrame]
     return {title: report.selectExpr(*calendar, "* EXCEPT (ym)") for title, report in reports.items()}
 
 
+def tape_book(ledger: Ledger, root: str) -> DataFrame:
+    """The month-end status and balance on the collections tape published under ``root``, for the status months."""
+    months = ledger.policy.status_months
+    if months.last > ledger.policy.book_months.last:
+        raise ValueError(f"the tape has no month ends after {ledger.policy.book_months.last}; set status_to")
+    rows = published_collections(ledger.spark, root, ledger.policy).where(is_month("ym"))
+    month_ends = rows.where(f"eom_status IS NOT NULL AND ym BETWEEN {months.first} AND {months.last}")
+    return month_ends.selectExpr("loan_id", "ym", "eom_status AS status", "eom_balance AS balance")
+
+
+def publish_status_pack(figures: DataFrame, months: MonthRange, root: str) -> dict[str, DataFrame]:
+    """Publish the six reports of stored :func:`pack_figures` in place of the last pack, and return them by title."""
+    return publish_pack(figures.sparkSession, pack_reports(figures, months), f"{root}/status_pack", order_by=["ym"])
+
+
 def status_report_pack(
     spark: SparkSession,
     source: Source,
     policy: Policy = DEFAULT_POLICY,
     out_dir: str | None = None,
     book_dir: str | None = None,
+    tape_dir: str | None = None,
 ) -> DataFrame:
     """Publish the pack in place of the last one, and return a control sheet read back from it.
 
     The stock comes from the month-end book stored under ``book_dir`` (by default ``out_dir``),
-    which is built first if it is not there.
+    which is built first if it is not there. With ``tape_dir`` it comes from the collections tape that
+    finance published there instead, overrides included.
     """
     ledger, months, root = Ledger(spark, source, policy), policy.status_months, output_folder(spark, out_dir)
-    book = stored_book(ledger, months, str(book_dir or root))
-    figures = materialize(pack_figures(ledger, book), "pack")
-    published = publish_pack(spark, pack_reports(figures, months), f"{root}/status_pack", order_by=["ym"])
+    book = tape_book(ledger, str(tape_dir)) if tape_dir else stored_book(ledger, months, str(book_dir or root))
+    published = publish_status_pack(materialize(pack_figures(ledger, book), "pack"), months, root)
     return stack(
         *(
             report.selectExpr(

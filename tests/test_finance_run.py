@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
+from lendlake.codes import LIVE
 from lendlake.plans import finance
+from lendlake.plans.close import month_end_close
 from lendlake.policy import DEFAULT_POLICY
-from lendlake.sources import Ledger
-from lendlake.specs import spec_sql
+from lendlake.sources import Ledger, Snapshot
+from lendlake.specs import spec_sql, with_shared_terms
+from lendlake.status.stock import STATUS_SETS
 from lendlake.storage.publish import AlreadyPublished, Destination
-from tests.support import assert_same_table, csv_rows, modified_times, run_sql
+from tests.support import assert_same_table, csv_rows, installment, loan, modified_times, run_sql, write_source
 
 
 def test_a_failed_run_resumes_where_it_stopped(spark, awkward, tmp_path, monkeypatch):
@@ -39,6 +44,53 @@ def test_a_failed_run_resumes_where_it_stopped(spark, awkward, tmp_path, monkeyp
     assert csv_rows(tmp_path / "payoff_vintage" / dated, "payoff_with_car_sales")
 
 
+def test_other_data_in_the_same_folder_is_rebuilt_or_refused(spark, tmp_path):
+    def loans_in_run(source) -> int:
+        return finance.finance_run(spark, source, out_dir=str(tmp_path / "out"), reports=["portfolio"]).first().loans
+
+    folder = write_source(tmp_path / "source", contratos=[loan(1), loan(322)])
+    assert loans_in_run(folder) == 1
+    write_source(tmp_path / "source", contratos=[loan(1), loan(2), loan(3)])
+    with pytest.raises(ValueError, match="Snapshot"):
+        loans_in_run(Ledger(spark, folder).table)
+    assert loans_in_run(folder) == 3
+    assert Ledger(spark, Snapshot(Ledger(spark, folder).table, "monday")).source_id == "monday"
+
+
+def test_vintage_standing_ignores_the_days_after_the_cutoff_and_is_redone_when_gone(spark, tmp_path):
+    paid_after = installment(1, 1, "2025-01-10", "2025-02-15", importepago=100, capitalpendiente=900)
+    source, report = write_source(tmp_path, contratos=[loan(1)], cuotas=[paid_after]), tmp_path / "vintage_pi_report"
+    for archive in ("first", "second"):
+        finance.finance_run(spark, source, out_dir=str(tmp_path), reports=["vintage_pi"])
+        (money,) = csv_rows(report / "2025-08-05_ESP", "vintage_p_i_money")
+        assert (money["1-30d"], money["Recovery"]) == ("1000.00", "0.00")
+        report.rename(tmp_path / archive)
+
+
+def test_the_close_reports_the_published_tape_and_builds_it_once(spark, awkward, tmp_path):
+    month_end_close(spark, awkward, out_dir=str(tmp_path))
+    tape_files = modified_times(tmp_path / "collections_tape")
+    sheet = month_end_close(spark, awkward, out_dir=str(tmp_path)).collect()
+    assert modified_times(tmp_path / "collections_tape") == tape_files
+
+    tape = spark.read.parquet(str(tmp_path / "collections_tape" / "2025-08-05_ESP"))
+    book = tape.where("eom_status IS NOT NULL").select("ym", "eom_status", "eom_balance").collect()
+    moved = Counter()
+    for row in run_sql(awkward, with_shared_terms("SELECT * FROM monthly_moves")).to_pylist():
+        moved.update({(row["ym"], side, row[f"status_{side}"]): row["capital"] for side in ("in", "out")})
+    stock = {int(line["ym"]): line for line in csv_rows(tmp_path / "status_pack", "total_accumulated_by_status")}
+    assert len(sheet) == len({(line.ym, line.status_group) for line in sheet}) == 6 * len(stock) == 6 * 50
+    for line in sheet:
+        held = [balance for ym, status, balance in book if ym == line.ym and status in STATUS_SETS[line.status_group]]
+        live = sum(balance for ym, status, balance in book if ym == line.ym and status in LIVE)
+        assert (line.loans, line.capital, line.total_capital) == (len(held), float(sum(held)), float(live))
+        assert float(stock[line.ym]["total_capital"]) == line.total_capital
+        assert line.capital_share == pytest.approx(float(live and sum(held) / live))
+        shares = [float(live and round(moved[line.ym, side, line.status_group] / live, 4)) for side in ("in", "out")]
+        expected = [None, None] if line.status_group in ("APL", "CPS") else shares
+        assert [line.in_capital_share, line.out_capital_share] == expected
+
+
 def test_the_payoff_vintage_alone_builds_no_portfolio(spark, awkward, tmp_path):
     assert finance.finance_run(spark, awkward, out_dir=str(tmp_path), reports=["payoff"]).isEmpty()
     assert {path.name for path in tmp_path.iterdir()} == {"finance_run", "payoff_vintage"}
