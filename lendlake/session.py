@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The tape builds generate several hundred classes, and reuse many of them between stages.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, and the wide rows of the tapes would generate some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Books are stored with a folder per month, too few to be worth a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording the Python call site of every expression costs more than planning small reports.
