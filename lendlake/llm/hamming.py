@@ -106,15 +106,19 @@ class MultiIndex:
             yield left[close], right[close]
 
 
+def part_of(group: str, parts: str) -> str:
+    """SQL: which of its group's ``parts`` a ``doc_id`` falls in."""
+    return f"pmod(xxhash64(doc_id, {group}), {parts})"
+
+
 def tiles(rows: DataFrame, group: str) -> DataFrame:
     """Deal ``rows`` into tiles, so that each ``guest`` of a group meets each ``host`` in exactly one ``tile``.
 
     A group's hosts are cut into ``host_parts`` and its guests into ``guest_parts`` by ``doc_id``, and each
     part of the one meets each part of the other. A row can have both roles.
     """
-    parted = rows.selectExpr(
-        "*", "pmod(xxhash64(doc_id), host_parts) AS host_part", "pmod(xxhash64(doc_id), guest_parts) AS guest_part"
-    )
+    parts = (f"{part_of(group, f'{role}_parts')} AS {role}_part" for role in ("host", "guest"))
+    parted = rows.selectExpr("*", *parts)
     as_host = "sequence(host_part * guest_parts, (host_part + 1) * guest_parts - 1)"
     as_guest = "sequence(guest_part, host_parts * guest_parts - 1, guest_parts)"
     places = f"array_union(if(host, {as_host}, array()), if(guest, {as_guest}, array()))"

@@ -64,6 +64,12 @@ def shared_shingles(first: np.ndarray, second: np.ndarray) -> int:
     return np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
 
 
+def shareable_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles of each non-empty set occur in another of ``sets``: a bound on all its intersections."""
+    _, which, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    return np.add.reduceat(counts[which] > 1, bounds_of([len(shingles) for shingles in sets])[:-1], dtype=np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit integers."""
     values = values * _GOLDEN

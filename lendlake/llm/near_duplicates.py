@@ -6,8 +6,9 @@ near copies costs about n comparisons instead of n²:
 
 1. Each document moves into a bounded cell around its hub, the document that leads most of its
    buckets. Cells are joined within themselves, which connects most groups entirely.
-2. Buckets that still hold unconnected documents of different cells are compared in tiles. A document
-   with a close signature in another cell visits that cell once, however many buckets they share.
+2. What the cells left unconnected is compared in tiles: the followers of one hub once, however many
+   buckets they share, and those of different hubs by bucket. A document with a close signature in
+   another cell then visits that cell once.
 
 Documents with equal sets take part as one. Only texts with shared buckets are ever shuffled, and what
 leaves a task is a spanning tree of its links, never a list of pairs.
@@ -24,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import named, stack
-from lendlake.llm.hamming import MultiIndex, tiles
-from lendlake.llm.minhash import SKETCH_SCHEMA, shared_shingles, shingle_sets, signatures, sketch
+from lendlake.llm.hamming import MultiIndex, part_of, tiles
+from lendlake.llm.minhash import SKETCH_SCHEMA, shareable_shingles, shared_shingles, shingle_sets, signatures, sketch
 from lendlake.llm.tasks import broadcast_up_to, map_groups, sliced_udf, whole_text
 from lendlake.operators.graph import connected_components
 from lendlake.operators.joins import attach
@@ -52,7 +53,8 @@ def near_duplicates(
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
-    join = _HammingJoin(width, Fraction(str(threshold)), index or MultiIndex.for_similarity(threshold), part_rows)
+    exact = Fraction(threshold).limit_denominator()
+    join = _HammingJoin(width, exact, index or MultiIndex.for_similarity(threshold), part_rows)
     docs = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS version")
     sketches = materialize(join.sketches(docs), "sketches")
     first = F.min(F.struct("doc_id", "version", "n_shingles", "signature")).alias("first")
@@ -113,40 +115,47 @@ class _HammingJoin:
         led = attach(entries.drop("weight"), leaders.where("size > 1"), ["key"])
         following = led.groupBy("doc_id").agg(F.mode("leader", deterministic=True).alias("hub")).join(suspects, "doc_id")
         loads = following.groupBy("hub").agg(*named(followers="count(*)", parts=self._parts()))
-        cell = F.expr("xxhash64(hub, pmod(xxhash64(doc_id, hub), parts))")
+        cell = F.xxhash64("hub", F.expr(part_of("hub", "parts")))
         return attach(following, loads, ["hub"]).withColumn("cell", cell)
 
     def _visits(self, placed: DataFrame) -> DataFrame:
         """For each ``cell``, the documents of other cells that are close to one of its own, and those own ones.
 
-        In a bucket, documents with the most common label need not meet each other.
+        A hub's followers are parted into sides by label, and a bucket by hub. Only different sides
+        meet, so the largest side sends no guests. Nothing is left to do in a bucket with one label.
         """
-        entries = placed.selectExpr("doc_id", "label", "cell", "explode(keys) AS key")
-        by_label = entries.groupBy("key", "label").agg(*named(size="count(*)", low="min(cell)", high="max(cell)"))
-        buckets = by_label.groupBy("key").agg(
+        entries = stack(
+            placed.selectExpr("doc_id", "explode(keys) AS key", "hub AS side", "label"),
+            placed.where("parts > 1").selectExpr("doc_id", "hub AS key", "label AS side", "label", "parts"),
+        )
+        sides = entries.groupBy("key", "side").agg(
+            *named(size="count(*)", low="min(label)", high="max(label)", cells="max(parts)")
+        )
+        groups = sides.groupBy("key").agg(
             *named(
-                common="max((size, label)).label",
-                host_parts=f"ceil(sum(size) / {self.part_rows})",
+                largest="max((size, side)).side",
+                host_parts=f"coalesce(max(cells), ceil(sum(size) / {self.part_rows}))",
                 guest_parts=f"ceil((sum(size) - max(size)) / {self.part_rows})",
-                scattered="min(low) != max(high)",
+                divided="min(low) != max(high)",
             )
         )
-        unsettled = attach(entries.select("doc_id", "key"), buckets.where("scattered AND guest_parts > 0"), ["key"])
-        roles = unsettled.join(placed, "doc_id").selectExpr("*", "true AS host", "label != common AS guest")
-        columns = "tile", "host", "guest", "doc_id", "n_shingles", "label", "cell", "followers", "signature"
+        unsettled = attach(entries.select("doc_id", "key", "side"), groups.where("divided AND guest_parts > 0"), ["key"])
+        roles = unsettled.join(placed, "doc_id").selectExpr("*", "true AS host", "side != largest AS guest")
+        columns = "tile", "host", "guest", "doc_id", "n_shingles", "side", "label", "cell", "followers", "signature"
         returns = "cell long, doc_id long, n_shingles long, guest boolean"
         found = map_groups(tiles(roles, "key").select(*columns), "tile", self._find_visits, returns)
         return found.distinct().withColumn("host", ~F.col("guest"))
 
     def _find_visits(self, rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-        ids, sizes, label, cell, followers = (
-            rows[name].to_numpy() for name in ("doc_id", "n_shingles", "label", "cell", "followers")
+        ids, sizes, side, label, cell, followers = (
+            rows[name].to_numpy() for name in ("doc_id", "n_shingles", "side", "label", "cell", "followers")
         )
         # Cells by ascending size. Of two close documents, the one in the smaller cell makes the visit.
         cells, rank = np.unique(np.column_stack([followers, cell]), axis=0, return_inverse=True)
         found = []
         for left, right in self.index.close_pairs(self.index.matrix(rows["signature"]), rows, bounds):
-            ends = np.stack([left, right])[:, (label[left] != label[right]) & (cell[left] != cell[right])]
+            apart = np.all([mark[left] != mark[right] for mark in (side, label, cell)], axis=0)
+            ends = np.stack([left[apart], right[apart]])
             found.append(np.unique(rank[ends].max(axis=0) * len(rows) + ends))
         visited, row = np.divmod(np.unique(np.concatenate(found)), len(rows))
         columns = {"doc_id": ids[row], "n_shingles": sizes[row], "guest": rank[row] != visited}
@@ -159,6 +168,7 @@ class _HammingJoin:
 
     def _spanning_links(self, rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
         sets = shingle_sets(rows["text"], self.width)
+        sizes, shareable = np.array([len(shingles) for shingles in sets]), shareable_shingles(sets)
         parents = list(range(len(rows)))
 
         def root(row: int) -> int:
@@ -167,14 +177,14 @@ class _HammingJoin:
             return row
 
         for lefts, rights in self.index.close_pairs(signatures(sets, self.index.symbols), rows, bounds):
-            for left, right in zip(lefts.tolist(), rights.tolist(), strict=True):
+            possible = self._similar(np.minimum(shareable[lefts], shareable[rights]), sizes[lefts] + sizes[rights])
+            for left, right in zip(lefts[possible].tolist(), rights[possible].tolist(), strict=True):
                 one, other = root(left), root(right)
-                if one != other and self._similar(sets[left], sets[right]):
+                if one != other and self._similar(shared_shingles(sets[left], sets[right]), sizes[left] + sizes[right]):
                     parents[max(one, other)] = min(one, other)
         ids = rows["doc_id"].to_numpy()
         reached = ids[[root(row) for row in range(len(rows))]]
         return pa.record_batch({"a": ids, "b": reached}).filter(ids != reached)
 
-    def _similar(self, first: np.ndarray, second: np.ndarray) -> bool:
-        shared = int(shared_shingles(first, second))
-        return shared * self.threshold.denominator >= (len(first) + len(second) - shared) * self.threshold.numerator
+    def _similar(self, shared: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+        return shared * self.threshold.denominator >= (both_sizes - shared) * self.threshold.numerator
