@@ -21,8 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.llm.perfect_hash import PerfectHashMap
-from lendlake.llm.ragged import TOKEN_ID, WordMemo, binary_array, flat_bytes, flat_lists
-from lendlake.llm.tasks import sliced_udf, whole_text
+from lendlake.llm.ragged import TOKEN_ID, WordMemo, binary_array, flat_bytes, flat_lists, packed_ids
+from lendlake.llm.tasks import sliced_udf, whole_text, with_fields
 
 # What the rank files were trained on: contractions, letters, digits, other signs, and white space.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -53,6 +53,23 @@ def decode_tokens(rows: DataFrame, ranks_path: str | PathLike, token_ids: str =
     return rows.withColumn("decoded", decode(token_ids))
 
 
+def round_trip(docs: DataFrame, ranks_path: str | PathLike, text: str = "text") -> DataFrame:
+    """Add each text's ``packed_ids``, as little-endian 32-bit integers, and the bytes ``decoded`` from them.
+
+    It is :func:`encode_texts` and :func:`decode_tokens` in one Python worker per task instead of two,
+    and treats odd rows as they do.
+    """
+    ranks = _broadcast_ranks(docs.sparkSession, ranks_path)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        codec = _codec(ranks.value)
+        token_ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([packed_ids(token_ids), codec.decode(token_ids)], ["packed_ids", "decoded"])
+
+    both = sliced_udf(docs.sparkSession, there_and_back, "struct<packed_ids: binary, decoded: binary>")
+    return with_fields(docs, both(whole_text(text)))
+
+
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """The rank of each token in the contents of a rank file."""
     lines = filter(None, map(bytes.split, content.splitlines()))

@@ -6,7 +6,6 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import os
 import zlib
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.block_search import build_block_index, quantize, search_top_k
-from lendlake.llm.bpe import decode_tokens, encode_texts
+from lendlake.llm.bpe import round_trip
 from lendlake.llm.embedding_duplicates import embedding_duplicates
 from lendlake.llm.language import identify_language, train_language_model
 from lendlake.llm.licenses import scan_licenses
@@ -25,7 +24,7 @@ from lendlake.llm.main_text import extract_main_text
 from lendlake.llm.mixing import mix_sources
 from lendlake.llm.near_duplicates import near_duplicates
 from lendlake.llm.pii import replace_personal_data
-from lendlake.llm.ragged import packed_ids
+from lendlake.llm.ragged import TOKEN_ID, packed_ids
 from lendlake.llm.tasks import sliced_udf
 from lendlake.llm.token_store import read_token_store, write_token_store
 from lendlake.storage.workspace import new_folder
@@ -80,13 +79,12 @@ def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and report digests of its ids and of the bytes that came back."""
-    ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    decoded = decode_tokens(encode_texts(read_corpus_table(spark, corpus_dir, "documents"), ranks), ranks)
-    return decoded.select(
+    docs = read_corpus_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    return round_trip(docs, tokenizer_file(BYTE_RANKS, tokenizer_dir)).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sliced_udf(spark, _sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        f"octet_length(packed_ids) DIV {TOKEN_ID.itemsize} AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -135,7 +133,3 @@ def page_main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def _crc32_of_ids(token_ids: pa.ListArray) -> pa.Array:
     return pa.array(map(zlib.crc32, packed_ids(token_ids).to_pylist()), pa.int64())
-
-
-def _sha256_of_ids(token_ids: pa.ListArray) -> pa.Array:
-    return pa.array((hashlib.sha256(packed).hexdigest() for packed in packed_ids(token_ids).to_pylist()), pa.string())

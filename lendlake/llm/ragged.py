@@ -61,12 +61,16 @@ class WordMemo:
     """Turns texts into token ids word by word, asking ``encode`` only about words it does not remember.
 
     ``encode`` returns each word's ids packed as ``TOKEN_ID``. A memo of more than ``max_bytes``
-    forgets the half that it met last, since the frequent words are among those met first.
+    forgets the words that it met last, since the frequent ones are among those met first. It is
+    kept in pages, so that growing never holds two copies of it.
     """
 
+    _SCHEMA = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+    _PAGES = 32
+
     def __init__(self, encode: Callable[[pa.BinaryArray], pa.BinaryArray], max_bytes: int = 64 * 1024 * 1024) -> None:
         self._encode, self._max_bytes = encode, max_bytes
-        self._words = self._ids = pa.array([], pa.binary())
+        self._pages: list[pa.RecordBatch] = []
 
     def token_ids(self, words: pa.Array, bounds: np.ndarray) -> pa.ListArray:
         """The ids of each text, given the words of all of them."""
@@ -75,15 +79,22 @@ class WordMemo:
         return pa.ListArray.from_arrays(offsets[bounds] // TOKEN_ID.itemsize, data.view(TOKEN_ID))
 
     def _recall(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
-        asked_at = pc.index_in(self._words, value_set=distinct)
-        places = np.full(len(distinct), -1)
-        places[asked_at.drop_null().to_numpy()] = pc.indices_nonzero(asked_at.is_valid()).to_numpy()
-        if len(new := distinct.filter(places < 0)):
-            places[places < 0] = len(self._words) + np.arange(len(new))
-            self._ids = pa.concat_arrays([self._ids, self._encode(new)])
-            self._words = pa.concat_arrays([self._words, new])
-        recalled = self._ids.take(places)
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        return recalled
+        known = pa.Table.from_batches(self._pages, self._SCHEMA)
+        asked_at = pc.index_in(known["word"], value_set=distinct)
+        places, found = asked_at.drop_null().to_numpy(), known["ids"].filter(asked_at.is_valid()).chunks
+        is_new = np.ones(len(distinct), bool)
+        is_new[places] = False
+        if len(new := distinct.filter(is_new)):
+            found.append(self._encode(new))
+            self._remember(pa.record_batch([new, found[-1]], schema=self._SCHEMA))
+        order = np.argsort(np.concatenate([places, np.flatnonzero(is_new)]))
+        return pa.chunked_array(found, pa.binary()).combine_chunks().take(order)
+
+    def _remember(self, page: pa.RecordBatch) -> None:
+        if self._pages and self._pages[-1].nbytes < self._max_bytes / self._PAGES:
+            page = pa.concat_batches([self._pages.pop(), page])
+        if page.nbytes > self._max_bytes:
+            return
+        while sum(kept.nbytes for kept in self._pages) + page.nbytes > self._max_bytes:
+            self._pages.pop()
+        self._pages.append(page)

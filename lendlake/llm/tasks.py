@@ -58,6 +58,7 @@ def sliced_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], re
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch))
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()

@@ -6,6 +6,7 @@ from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 import tiktoken
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
@@ -81,8 +82,9 @@ def test_null_and_unknown_ids(spark):
     assert rows_of(rows, "n", "decoded") == [(0, b""), (1, b""), (2, "a���".encode())]
 
 
-def test_a_full_memo_forgets_without_changing_results():
-    memo = WordMemo(lambda words: pa.array([struct.pack("<i", int(word)) for word in words.to_pylist()]), max_bytes=100)
+@pytest.mark.parametrize("max_bytes", [100, 600, 100_000])
+def test_a_full_memo_forgets_without_changing_results(max_bytes):
+    memo = WordMemo(lambda words: pa.array([struct.pack("<i", int(word)) for word in words.to_pylist()]), max_bytes)
     for start in (0, 20, 10, 0):
         numbers = list(range(start, start + 30)) * 2
         assert memo.token_ids(*split_words(pa.array([" ".join(map(str, numbers)), ""]))).to_pylist() == [numbers, []]
