@@ -6,7 +6,8 @@ block is the sum of its terms' weights times those maxima. Blocks are scored fro
 down, until the bounds fall below the query's k-th score.
 
 Consecutive blocks form segments and queries form batches. One task searches one segment for one batch,
-so its memory is the same at any size, and only k rows per query leave it.
+so its memory is the same at any size, and at most k rows per query leave it. A query that is itself
+in the index searches its own segment first, and takes the k-th score found there to all the others.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendlake.llm.ragged import flat_lists
-from lendlake.llm.tasks import ship_package
+from lendlake.llm.tasks import ship_package, spread
 from lendlake.llm.vectors import finite_vectors
 from lendlake.storage.workspace import materialize
 
-INDEX_SCHEMA = "segment int, vec_ids array<long>, forward array<array<double>>, maxima array<double>, minima array<double>"
+INDEX_SCHEMA = """
+    segment int, vec_ids array<long>, forward array<array<double>>, maxima array<double>, minima array<double>
+"""
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _LONG = np.iinfo(np.int64)
@@ -61,15 +65,18 @@ def search_top_k(index: DataFrame, queries: DataFrame, k: int = 10, batch_rows:
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_package(index.sparkSession)
-    queries = materialize(queries.select("vec_id", "vector"), "queries")
-    batches = max(1, math.ceil(queries.count() / batch_rows))
+    places = index.selectExpr("explode(vec_ids) AS vec_id", "segment").join(queries, "vec_id", "left_semi")
+    homes = places.groupBy("vec_id").agg(F.min("segment").alias("home"))
+    queries = materialize(queries.select("vec_id", "vector").join(homes, "vec_id", "left"), "queries")
+    at_home = queries.where("home IS NOT NULL").selectExpr("*", "home AS segment", "bigint(NULL) AS floor")
+    near = materialize(_search_segments(index, at_home, 1, k), "first-hits")
+
+    kth_score = F.expr(f"if(count(*) >= {k}, min(score), NULL) AS floor")
+    floors = near.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
     last_segment = index.agg(F.max("segment")).first()[0] or 0
-    asked = queries.selectExpr(
-        "*", f"int(pmod(xxhash64(vec_id), {batches})) AS batch", f"explode(sequence(0, {last_segment})) AS segment"
-    )
-    blocks = index.selectExpr("*", f"explode(sequence(0, {batches - 1})) AS batch")
-    tiles = blocks.groupBy("segment", "batch").cogroup(asked.groupBy("segment", "batch"))
-    hits = tiles.applyInArrow(lambda segment, batch: _search(segment, batch, k), "query_id long, vec_id long, score long")
+    abroad = queries.join(floors, "vec_id", "left").selectExpr("*", f"explode(sequence(0, {last_segment})) AS segment")
+    batches = max(1, math.ceil(queries.count() / batch_rows))
+    hits = near.union(_search_segments(index, abroad.where("NOT segment <=> home"), batches, k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -90,23 +97,24 @@ class Segment:
         self.largest = float(np.abs(self.term_maxima).max(initial=0))
         self.blocks_scored = 0
 
-    def top_k(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k``. Blocks are taken in waves that double, to spare Python calls."""
+    def top_k(self, query: np.ndarray, own_id: int, floor: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best ``k`` that reach ``floor``, which rises to the k-th score so far.
+
+        Blocks are taken in waves that double, to spare Python calls. One whose bound equals the
+        floor is still scored, since it may win the tie.
+        """
         bounds = self._products(self.term_maxima, np.concatenate([query, -query]).clip(min=0))
         waiting = np.argsort(bounds)[::-1]
         ids, scores, wave = np.empty(0, np.int64), np.empty(0, np.int64), 1
-        while len(waiting):
+        while len(waiting := waiting[bounds[waiting] >= floor]):
             blocks, waiting, wave = waiting[:wave], waiting[wave:], 2 * wave
             self.blocks_scored += len(blocks)
             found_ids, found = self.ids[blocks], self._products(self.forward[blocks], query)
-            kth = scores[-1] if len(scores) == k else _LONG.min
-            contender = self.filled[blocks] & (found_ids != own_id) & (found >= kth)
+            contender = self.filled[blocks] & (found_ids != own_id) & (found >= floor)
             ids, scores = np.append(ids, found_ids[contender]), np.append(scores, found[contender])
             best = np.lexsort((ids, ~scores))[:k]
             ids, scores = ids[best], scores[best]
-            if len(scores) == k:
-                # A block whose bound equals the k-th score may still win the tie.
-                waiting = waiting[bounds[waiting] >= scores[-1]]
+            floor = scores[-1] if len(scores) == k else floor
         return ids, scores
 
     def _products(self, vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -132,12 +140,22 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.R
         )
 
 
+def _search_segments(index: DataFrame, asked: DataFrame, batches: int, k: int) -> DataFrame:
+    """The hits of each query in the ``segment`` it is ``asked`` of."""
+    tile = ("segment", "batch")
+    blocks = spread(index.selectExpr("*", f"explode(sequence(0, {batches - 1})) AS batch"), *tile)
+    queries = spread(asked.selectExpr("*", f"int(pmod(xxhash64(vec_id), {batches})) AS batch"), *tile)
+    tiles = blocks.groupBy(*tile).cogroup(queries.groupBy(*tile))
+    return tiles.applyInArrow(lambda segment, batch: _search(segment, batch, k), from_arrow_schema(_HITS))
+
+
 def _search(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     if not len(blocks) or not len(queries):
         return _HITS.empty_table()
     segment, query_ids = Segment(blocks), queries["vec_id"].to_numpy()
     vectors = _padded(queries["vector"].combine_chunks(), segment.dimensions)
-    ids, scores = zip(*(segment.top_k(*query, k) for query in zip(vectors, query_ids, strict=True)), strict=True)
+    asked = zip(vectors, query_ids, queries["floor"].fill_null(_LONG.min).to_numpy(), strict=True)
+    ids, scores = zip(*(segment.top_k(*query, k) for query in asked), strict=True)
     owners = np.repeat(query_ids, [len(found) for found in ids])
     return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], schema=_HITS)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.tasks import ship_package, with_fields
+from lendlake.llm.tasks import ship_package, spread, with_fields
 from lendlake.storage.workspace import materialize
 
 MAX_BROADCAST_STEPS = 4_000_000
@@ -94,8 +94,7 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0, copy_column: str
     batches = counted.where("copies > 0").withColumn("first", _each(F.lit(0), F.col("copies"), COPIES_PER_ROW))
     if (highest_rate or 0) > COPIES_PER_ROW:
         # A tiny source with a large weight would otherwise be multiplied by the one task that reads it.
-        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        batches = batches.repartition(partitions, "identity", "first")
+        batches = spread(batches, "identity", "first")
     copies = batches.withColumn("copy", _each(F.col("first"), F.least("copies", F.col("first") + COPIES_PER_ROW)))
     shuffled = copies.withColumn("place", F.xxhash64("identity", "copy")).select("doc", "copy", "place")
     return shuffled.orderBy("place").select("doc.*", *(F.col("copy").alias(name) for name in numbered))

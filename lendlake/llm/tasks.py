@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,20 +22,22 @@ SLICE_SIZE = 4 * 1024 * 1024
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per session."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(module, module.relative_to(_PACKAGE.parent))
-    path = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        path = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -77,6 +80,11 @@ def broadcast_up_to(stored: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` over all shuffle partitions, which adaptive execution may not merge however small they are."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def map_groups(
     rows: DataFrame,
     key: str,

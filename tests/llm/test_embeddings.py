@@ -134,8 +134,11 @@ def test_blocks_are_skipped_when_neighbouring_ids_are_alike(spark):
     vectors = np.repeat(rng.normal(size=(40, 16)), 32, axis=0) + 0.05 * rng.normal(size=(1280, 16))
     table = embedding_table((n, vector, None) for n, vector in enumerate(vectors.tolist()))
     segment = Segment(build_block_index(quantize(spark.createDataFrame(table))).toArrow())
-    ids, _ = segment.top_k(np.floor(1024 * vectors[0]), own_id=0, k=10)
+    ids, _ = segment.top_k(np.floor(1024 * vectors[0]), own_id=0, floor=-(2**63), k=10)
     assert set(ids) <= set(range(1, 32)) and segment.blocks_scored <= 8
+    segment.blocks_scored = 0
+    ids, _ = segment.top_k(np.floor(1024 * vectors[0]), own_id=0, floor=2**40, k=10)
+    assert len(ids) == segment.blocks_scored == 0
 
 
 def test_empty_tables(spark, tmp_path):

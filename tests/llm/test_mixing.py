@@ -54,8 +54,8 @@ def test_the_draw_depends_on_the_seed_but_not_on_partitions_or_the_join(corpus,
 
 def test_one_document_repeated_many_thousand_times(corpus):
     docs = corpus.withColumn("source", F.expr("if(doc_id = 7, 'rare', 'common')"))
-    copies = mix_sources(docs, {"rare": 1}, copy_column="copy").agg(F.count("*"), F.countDistinct("copy"), F.max("copy"))
-    count, distinct, last = copies.first()
+    copies = mix_sources(docs, {"rare": 1}, copy_column="copy")
+    count, distinct, last = copies.agg(F.count("*"), F.countDistinct("copy"), F.max("copy")).first()
     assert count == distinct == last + 1 == pytest.approx(20_000, rel=0.03)
 
 
