@@ -25,6 +25,7 @@ _RAW_TEXT = "script style title textarea noscript iframe xmp noembed noframes".s
 _NEVER_CONTENT = frozenset(
     "nav aside footer menu dialog button select datalist label svg canvas object video audio template".split()
 )
+_NEVER_NAMED = HEADINGS | {"html", "body", "main"}
 _BREAKS = _FLOW | _CONTAINERS | {"br", "hr", "menu", "dialog"}
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -41,8 +42,19 @@ _BOILERPLATE_WORDS = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer "
     "contentinfo sidebar aside complementary widget related recommended trending share sharing social "
     "cookie cookies consent gdpr notice alert alertdialog dialog modal popup newsletter subscribe signup login "
-    "search comment comments reply replies respond disqus copyright disclaimer".split()
+    "search comment comments reply replies respond disqus copyright disclaimer logo sidenav subnav".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# Names such as "has-sidebar" and "tag-social" describe the content instead.
+_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*", re.IGNORECASE)
+
+# Headings under which an otherwise unmarked container holds what readers wrote, or links to other pages.
+_BOILERPLATE_HEADING = re.compile(
+    r"\W*\d*\W*(?:(?:reader )?comments?|responses|leave a (?:reply|comment)|kommentare|commentaires|comentarios"
+    r"|related (?:articles|posts|stories)|advertisement)\W*\d*\W*",
+    re.IGNORECASE,
+)
+_LONGEST_SUCH_HEADING = 40
 
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
@@ -63,6 +75,7 @@ class Element:
 
     ``container`` is the nearest layout element, ``article`` the nearest that declares itself the
     content, and ``suspect`` the nearest that looks like boilerplate; each may be the element itself.
+    A header that ``heads_article`` is boilerplate but for its headings.
     """
 
     tag: str
@@ -72,8 +85,10 @@ class Element:
     container: Element | None = field(default=None, repr=False)
     article: Element | None = field(default=None, repr=False)
     suspect: Element | None = field(default=None, repr=False)
+    heads_article: bool = False
     hidden: bool = False
     in_link: bool = False
+    in_code: bool = False
     heading: str = ""
     chars: int = 0
     holds_title: bool = False
@@ -129,6 +144,10 @@ class _Reader:
         self.pieces: list[tuple[str, Element]] = []
 
     def add_text(self, text: str) -> None:
+        if self.current.heading and self._opens_boilerplate(text):
+            element = self.current
+            while element is not self.current.container.parent:
+                element.hidden, element = True, element.parent
         if not self.current.hidden and (self.pieces or text.strip()):
             self.pieces.append((html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)), self.current))
             self.current.chars += len(text.strip())
@@ -166,9 +185,14 @@ class _Reader:
                 blocks.append(Block(text, _weight(text, kept), element))
         return blocks
 
+    def _opens_boilerplate(self, heading: str) -> bool:
+        container = self.current.container
+        opens = container.tag in ("div", "section") and not (container.chars or self.pieces or self.current.holds_title)
+        return opens and len(heading) <= _LONGEST_SUCH_HEADING and bool(_BOILERPLATE_HEADING.fullmatch(heading))
+
     def _is_boilerplate(self, element: Element) -> bool:
         suspect = element.suspect
-        if suspect and suspect.tag == "header" and suspect.article and element.heading:
+        if suspect and suspect.heads_article and element.heading:
             suspect = suspect.parent.suspect
         return bool(suspect) and not (suspect.holds_title and 2 * suspect.chars > self.root.chars)
 
@@ -206,18 +230,24 @@ def _child(parent: Element, tag: str, attribute_text: str) -> Element:
         depth=parent.depth + (tag in _CONTAINERS),
         hidden=parent.hidden or tag in _NEVER_CONTENT or _is_hidden(attributes),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
+        in_code=parent.in_code or tag in ("pre", "code"),
         heading=tag if tag in HEADINGS else parent.heading,
         holds_title=is_main or tag == "h1",
     )
     is_article = is_main or tag == "article" or (attributes.get("itemprop") == "articleBody" and not parent.article)
-    is_named = tag not in ("html", "body", "main") and any(
-        word.lower() in _BOILERPLATE_WORDS for word in _NAME_WORD.findall(names)
-    )
+    # Highlighted code has its own "comment" spans, and a heading's id is made from its words.
+    words = set() if tag in _NEVER_NAMED or child.in_code else _words_of(names)
+    is_header = tag == "header" or "header" in words
+    child.heads_article = is_header and bool(parent.article or words & _ARTICLE_WORDS)
     child.container = child if tag in _CONTAINERS else parent.container
     child.article = child if is_article else parent.article
-    child.suspect = child if is_named or tag in ("form", "header") else parent.suspect
+    child.suspect = child if is_header or tag == "form" or words & _BOILERPLATE_WORDS else parent.suspect
     return child
 
 
+def _words_of(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub(" ", names))}
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or ("style" in attributes and bool(_INVISIBLE.search(attributes["style"])))

@@ -62,7 +62,7 @@ def _within_articles(blocks: list[Block]) -> list[Block]:
 
 
 def _lay_out(blocks: list[Block], window: int) -> list[Line]:
-    """The blocks with blank lines between them: just short of a window for one container crossed, a whole one for more."""
+    """The blocks with blank lines between: nearly a window for one container crossed, a whole one for more."""
     lines: list[Line] = [*blocks[:1]]
     for above, below in pairwise(blocks):
         crossed = _containers_crossed(above.element, below.element)
@@ -73,11 +73,12 @@ def _lay_out(blocks: list[Block], window: int) -> list[Line]:
 def _containers_crossed(above: Element, below: Element) -> int:
     """0, 1, or 2 for any more. A declared article is all one container, and a heading belongs to what follows."""
     if above.article is not below.article:
-        return 2
+        is_its_title = above.heading == "h1" and above.article and below.article and below.heading != "h1"
+        return 0 if is_its_title and below.article.parent.article is above.article else 2
     if above.article and above.article.tag != "main":
         return 0
     first, second, crossed = _surrounding(above), _surrounding(below), 0
-    allowance = 1 if above.heading else 0
+    allowance = {"": 0, "h1": 2}.get(above.heading, 1)
     while first is not second and crossed < 2 + allowance:
         if first.depth < second.depth:
             first, second = second, first

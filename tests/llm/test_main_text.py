@@ -29,6 +29,8 @@ LAYOUTS = {
     "anonymous": f"""<div>{MENU}</div><div>{BLURB}</div><div>{STORY}</div><div>{CHATTER}</div>
         <div><h3>More</h3>{MENU}</div><div>{BLURB}</div>""",
     "title apart": f"<div>{MENU}</div><div><h1>{BLOCKS[0]}</h1><div>{BODY}</div></div><div><p>{BLURB}</p></div>",
+    "two headers": f"""<div id="header"><h1>Site</h1></div><div class="entry-header"><h1>{BLOCKS[0]}</h1>Share</div>
+        <div>{BODY}</div>""",
     "divs as paragraphs": f"{MENU}<div>{STORY.replace('p>', 'div>')}</div><div><p>{BLURB}</p></div>",
     "line breaks": f"<div>{MENU}</div><div>{'<br><br>'.join(BLOCKS)}</div><div><p>{BLURB}</p></div>",
     "table": f"<table><tr><td>{MENU}<p>{BLURB}<td>{STORY}<tr><td><p>{BLURB}</table>",
@@ -37,6 +39,11 @@ LAYOUTS = {
     + STORY.replace("<p>C.", f'<div class="ad">{BLURB}</div><script>x="<p>no"</script>{MENU}<p hidden>no<p>C.')
     + "</article>",
     "header in the article": f"<article><header><h1>{BLOCKS[0]}</h1><p>By someone</p></header>{BODY}</article>",
+    "title before the article": f"<main><h1>{BLOCKS[0]}</h1><article>{BODY}</article></main>",
+    "unmarked comments": f"<article>{STORY}<section><h2>6 Comments</h2>{CHATTER}</section></article>",
+    "misleading names": f'<div class="post tag-social">{STORY}</div><div id="comments">{CHATTER}</div>'.replace(
+        "<p>A.</p><p>B.</p>", '<h2 id="related-work">A.</h2><pre><span class="comment">B.</span></pre>'
+    ),
     "teasers": f"<div>{STORY}</div><div><article><p>{BLURB}</p></article></div>",
     "cut off": f"<nav>{MENU}</nav><article>{STORY}<p><a hre",
 }
@@ -72,7 +79,8 @@ def test_odd_and_very_large_pages(spark):
         "&#" + "9" * 9000 + ";": "�",
         "<p>" + "<p>".join(paragraphs): "\n".join(paragraphs),
     }
-    frame = spark.createDataFrame([(n, page, "old") for n, page in enumerate(pages)] * 2, "n int, html string, text string")
+    rows = [(n, page, "old") for n, page in enumerate(pages)]
+    frame = spark.createDataFrame(rows * 2, "n int, html string, text string")
     assert rows_of(extract_main_text(frame), "n", "text") == sorted([*enumerate(pages.values())] * 2)
     assert extract_main_text(frame.limit(0)).collect() == []
 
