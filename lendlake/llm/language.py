@@ -94,8 +94,8 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of ``labelled``; nothing else is read.
 
-    Rows with a null ``lang`` or without a letter teach nothing. If no row is left, the model knows no
-    language. The same rows give the same model however they are partitioned.
+    Rows with a null ``lang`` or without a letter teach nothing, and copies count once. If no row is
+    left, the model knows no language. The same rows give the same model however they are partitioned.
     """
     sample = _draw_sample(labelled, training)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -187,10 +187,10 @@ def _draw_sample(labelled: DataFrame, training: Training) -> pa.Table:
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     quota = training.sample_rows / max(len(counts), 1)
-    count = F.map_from_arrays(F.lit(list(counts)).cast("array<string>"), F.lit(list(counts.values())).cast("array<long>"))
+    count = F.create_map(*(F.lit(part) for entry in counts.items() for part in entry)).cast("map<string, long>")
     # A row's place among those of its language, were they shuffled; the limit then trims all languages alike.
     place = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "text"), 11) / 2.0**53 * count[F.col("lang")]
-    drawn = rows.withColumn("place", place).where(F.col("place") < quota)
+    drawn = rows.withColumn("place", place).where(F.col("place") < quota).distinct()
     draw_subwords = sliced_udf(rows.sparkSession, lambda texts: _draw_subwords(texts, training), "array<int>")
     bags = drawn.select("place", "lang", draw_subwords(whole_text()).alias("subwords")).where("size(subwords) > 0")
     return bags.orderBy("place", "lang").limit(training.sample_rows).toArrow()
@@ -207,7 +207,9 @@ def _draw_subwords(texts: pa.Array, training: Training) -> pa.ListArray:
     return pa.array([bag.astype(np.int32) for bag in bags], pa.list_(pa.int32()))
 
 
-def _descend(bags: list[np.ndarray], labels: np.ndarray, languages: tuple[str, ...], training: Training) -> LanguageModel:
+def _descend(
+    bags: list[np.ndarray], labels: np.ndarray, languages: tuple[str, ...], training: Training
+) -> LanguageModel:
     """Minibatch gradient descent on cross-entropy. Each step sees 8 to 128 subwords of a text, to learn short ones."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)

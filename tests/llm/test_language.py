@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lendlake.functions.columns import stack
 from lendlake.llm.language import Training, identify_language, train_language_model
 from lendlake.llm.queries import language_predictions
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, document_table, documents, prose, write_corpus
@@ -65,17 +66,19 @@ def test_scores_are_calibrated_where_labels_are_noisy(spark):
     noisy = [lang if rng.random() < 0.7 else str(rng.choice(list(SYLLABLES))) for lang in langs]
     docs = documents(spark, [prose(seed, 20, lang) for seed, lang in enumerate(langs)], lang=noisy)
     judged = identify_language(docs.where("doc_id >= 2000"), train_language_model(docs.where("doc_id < 2000")))
-    score, accuracy, rejected = judged.selectExpr("avg(score)", "avg(int(lang = lang_pred))", "avg(int(rejected))").first()
+    means = judged.selectExpr("avg(score)", "avg(int(lang = lang_pred))", "avg(int(rejected))")
+    score, accuracy, rejected = means.first()
     assert score == pytest.approx(accuracy, abs=0.06) and rejected < 0.06
 
 
-def test_a_small_sample_still_holds_a_rare_language(spark):
+def test_a_small_sample_holds_a_rare_language_and_copies_do_not_crowd_it(spark):
     langs = ["aa"] * 2000 + ["bb"] * 6
     docs = documents(spark, [prose(seed, 30, lang) for seed, lang in enumerate(langs)], lang=langs)
-    assert train_language_model(docs, Training(sample_rows=40)).languages == ("aa", "bb")
+    once, thrice = (train_language_model(rows, Training(sample_rows=40)) for rows in (docs, stack(docs, docs, docs)))
+    assert once.languages == thrice.languages == ("aa", "bb")
 
 
-@pytest.mark.parametrize("texts, langs, expected", [([], [], []), (["ka ki"], [None], ["und"]), (["ka"], ["aa"], ["aa"])])
+@pytest.mark.parametrize("texts, langs, expected", [([], [], []), (["ka"], [None], ["und"]), (["ka"], ["aa"], ["aa"])])
 def test_next_to_nothing_to_learn_from(spark, texts, langs, expected):
     docs = documents(spark, texts, lang=langs)
     assert [row.lang_pred for row in identify_language(docs, train_language_model(docs)).collect()] == expected
