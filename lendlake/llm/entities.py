@@ -150,6 +150,7 @@ def _given_kind(gender: str) -> str:
 
 
 _SECRET_WORDS = "token|secret|passw(?:or)?d|pwd|(?:api|access|private|secret)[_-]?key"
+_STREET_WORDS = "Street|Avenue|Road|Boulevard|Lane|Drive|Terrace"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 # In order of priority: a mention is dropped if it overlaps one of an earlier detector.
@@ -201,6 +202,12 @@ DETECTORS = (
             )(?!\w|[.-][0-9])""",
         _phone,
     ),
+    _by_pattern(
+        "street",
+        f" (?:{_STREET_WORDS})",
+        rf"\b[0-9]{{1,5}}(?:[ ]{_NAME_WORD}){{1,3}}(?=[ ](?:{_STREET_WORDS})\b)",
+        str.lower,
+    ),
     Detector(rf"(?:{'|'.join([*TITLES, *_GIVEN])})\.? ", _find_names),
     Detector("|".join(CJK_TITLES), _find_cjk_names),
 )

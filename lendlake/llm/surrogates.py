@@ -85,6 +85,10 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             return _given_name(draws, value, _GIVEN_KINDS[kind], extra)
         case "surname":
             return _surname(draws, value, extra)
+        case "street":
+            number, *names = value.split()
+            house = draws.pick("123456789") + draws.like(number[1:] + padding)
+            return " ".join([house, *(_surname(draws, name, 0) for name in names)])
         case "email":
             mailbox, _, domain = value.rpartition("@")
             host, _, top_level = domain.rpartition(".")
@@ -134,7 +138,7 @@ def _styled(stand_in: str, kind: str, original: str) -> str:
         stand_in = feminine(stand_in)
     if original.isupper():
         return stand_in.upper()
-    if kind == "surname" or kind in _GIVEN_KINDS:
+    if kind in ("surname", "street", *_GIVEN_KINDS):
         return stand_in.title()
     capitals = {place for place, sign in enumerate(original) if sign.isupper()}
     return "".join(sign.upper() if place in capitals else sign for place, sign in enumerate(stand_in))
