@@ -37,7 +37,7 @@ class Rule:
 
 # Statements that a licence does not apply. They contain its name, and so suppress it.
 _DENIALS = """
-none  not (?:LICENSED|LICENCED|RELEASED|DISTRIBUTED) under (?:the |a |an )?(?:[a-z0-9]+ ){1,4}?license(?: ~[0-9](?: [0-9])?)?
+none  not (?:LICENSED|LICENCED|RELEASED|DISTRIBUTED) under (?:[a-z0-9]+ ){1,5}?license(?: ~[0-9](?: [0-9])?)?
 none  not (?:LICENSED|LICENCED|RELEASED|DISTRIBUTED) under (?:the )?(?:gnu )?[al]?gpl(?: ?~[0-9](?: [0-9])?)?
 none  not COVERED by (?:the |a |an )?(?:[a-z0-9]+ ){1,4}?license(?: ~[0-9](?: [0-9])?)?
 """
@@ -296,7 +296,7 @@ all-rights-reserved  tutti i diritti (?:sono )?RISERVATI
 all-rights-reserved  alle rechten VOORBEHOUDEN
 proprietary  PROPRIETARY and confidential|confidential and PROPRIETARY
 proprietary  (?:UNAUTHORIZED|UNAUTHORISED) (?:copying|reproduction|distribution|use) (?:[^ ]+ ){0,8}?prohibited
-proprietary  may (?:not )?be REPRODUCED (?:[^ ]+ ){0,30}?without (?:the )?(?:prior |express )*written (?:permission|consent)
+proprietary  may (?:not )?be REPRODUCED (?:[^ ]+ ){0,30}?without (?:[a-z]+ ){0,3}written (?:permission|consent)
 proprietary  end user license AGREEMENT
 non-commercial  for (?:personal (?:and |or )?)?(?:non COMMERCIAL|NONCOMMERCIAL) (?:use|purposes) only
 non-commercial  not for COMMERCIAL use|COMMERCIAL use is (?:strictly )?(?:prohibited|not permitted)
@@ -343,7 +343,8 @@ def _gnu_versions() -> Iterator[Rule]:
         for version in versions:
             short, (major, minor) = family.upper(), version.split(".")
             decimal = "(?: 0)?" if minor == "0" else f" {minor}"
-            named = f"(?:(?:{name}|(?:gnu )?{short}) {published}~{major}|(?:gnu )?(?:{short}V{major}|{short}{major})){decimal}"
+            in_one_word = f"(?:gnu )?(?:{short}V{major}|{short}{major})"
+            named = f"(?:(?:{name}|(?:gnu )?{short}) {published}~{major}|{in_one_word}){decimal}"
             yield Rule(f"{family}-{version}-or-later", named + later, "version", 0.95)
             yield Rule(f"{family}-{version}", f"{named}|version {major}{decimal} of the {name}", "version", 0.95)
 

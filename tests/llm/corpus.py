@@ -48,7 +48,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None], **columns: Seque
 
 def document_table(texts: Iterable[str | None], **columns: Sequence) -> pa.Table:
     texts = list(texts)
-    given = {"doc_id": range(len(texts)), "text": texts, "n_chars": [text and len(text) or 0 for text in texts], **columns}
+    given = {"doc_id": range(len(texts)), "text": texts, "n_chars": [len(text or "") for text in texts], **columns}
     return pa.table({name: list(given.get(name, [None] * len(texts))) for name in DOCUMENTS.names}, DOCUMENTS)
 
 

@@ -58,7 +58,8 @@ def test_the_prefilter_cannot_hide_a_match():
 
 def test_containment_comes_before_priority():
     def spans(*intervals: tuple[int, int]) -> list[str]:
-        return [d.label for d in resolve_overlaps([Detection(*span, str(n), "", 1) for n, span in enumerate(intervals)])]
+        found = [Detection(*span, str(priority), "name", 1) for priority, span in enumerate(intervals)]
+        return [detection.label for detection in resolve_overlaps(found)]
 
     assert spans((2, 4), (0, 6)) == ["1"]
     assert spans((2, 6), (0, 4), (5, 9), (9, 10)) == ["0", "3"]

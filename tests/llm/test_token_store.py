@@ -32,7 +32,8 @@ def rows_decoded(frame: DataFrame) -> int:
 
 
 def test_checksums_and_starts_across_many_files(spark, settings, tmp_path):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "9"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "9"})
     sample = pq.read_table(f"{sample_tables('sf0.001')}/documents.parquet")["text"].to_pylist()
     texts = [*ODD_TEXTS, *sample, prose(1, 100_000, "cc"), *ODD_TEXTS]
     doc_ids = [7 * n - 50 for n in range(len(texts))]
