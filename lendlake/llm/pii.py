@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from lendlake.functions.columns import stack
 from lendlake.llm.entities import Mention, find_mentions
 from lendlake.llm.surrogates import ATTEMPTS_PER_LENGTH, rewrite, surrogate
-from lendlake.llm.tasks import ship_package, sliced_udf, whole_text
+from lendlake.llm.tasks import ship_package, sliced_udf, spread, whole_text
 from lendlake.storage.workspace import materialize
 
 _MENTIONS = "array<struct<start: int, end: int, kind: string, value: string>>"
-_MENTIONS_TYPE = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "value": pa.string()}))
+_MENTION_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "value": pa.string()})
 
 
 def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
@@ -35,27 +35,31 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
     if not key:
         raise ValueError("surrogates need a key")
     key = key.encode() if isinstance(key, str) else key
-    detect = sliced_udf(docs.sparkSession, lambda texts: pa.array(find_mentions(texts), _MENTIONS_TYPE), _MENTIONS)
-    scanned = docs.drop("n_replaced", "kinds").select(F.struct("*").alias("doc"), detect(whole_text()).alias("mentions"))
+    detect = sliced_udf(docs.sparkSession, _detect, _MENTIONS)
+    others = docs.drop("n_replaced", "kinds")
+    scanned = others.select(F.struct("*").alias("doc"), detect(whole_text()).alias("mentions"))
     # Row numbers are only stable once stored, and they stand in for ids that may be null or repeated.
-    affected = materialize(scanned.where("size(mentions) > 0").withColumn("row", F.monotonically_increasing_id()), "pii")
+    numbered = scanned.where("size(mentions) > 0").withColumn("row", F.monotonically_increasing_id())
+    affected = materialize(numbered, "pii")
 
-    named = affected.selectExpr("row", "inline(array_distinct(transform(mentions, m -> (m.kind AS kind, m.value AS value))))")
+    named = affected.selectExpr("row", "inline(array_distinct(arrays_zip(mentions.kind, mentions.value)))")
     retried = assign_surrogates(named, key).where("attempt > 0")
     retries = named.join(retried, ["kind", "value"]).groupBy("row")
     retries = retries.agg(F.collect_list(F.struct("kind", "value", "attempt")).alias("retries"))
     replaced = affected.join(retries, "row", "left").withColumn("doc", F.col("doc").withField("text", _rewritten(key)))
 
     rows = stack(scanned.where("size(mentions) = 0"), replaced.select("doc", "mentions"))
-    return rows.selectExpr("doc.*", "size(mentions) AS n_replaced", "array_sort(array_distinct(mentions.kind)) AS kinds")
+    kinds = "array_sort(array_distinct(mentions.kind)) AS kinds"
+    return rows.selectExpr("doc.*", "size(mentions) AS n_replaced", kinds)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Each distinct ``kind`` and ``value`` with a ``surrogate`` of its own and the ``attempt`` that gave it.
 
-    In each pass the entities still waiting propose several surrogates. One that is neither a real value
-    nor given away goes to its proposer with the earliest attempt and then the smallest value, and each
-    entity takes the earliest that it won. Proposals grow longer with each pass, so few passes are needed.
+    In each pass the entities still waiting propose surrogates: one at first, which settles nearly all,
+    then several. A surrogate that is neither a real value nor given away goes to its proposer with the
+    earliest attempt and then the smallest value, and each entity takes the earliest that it won.
+    Proposals grow longer with each pass, so few passes are needed.
     """
     ship_package(entities.sparkSession)
 
@@ -65,10 +69,11 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     waiting = real = materialize(entities.select("kind", "value").distinct(), "entities")
     assigned = real.selectExpr("kind", "value", "0 AS attempt", "value AS surrogate").where("false")
-    unassigned, first = real.count(), 0
+    unassigned, attempts = real.count(), range(1)
     while unassigned:
-        attempts = waiting.selectExpr("*", f"explode(sequence({first}, {first + ATTEMPTS_PER_LENGTH - 1})) AS attempt")
-        proposals = attempts.withColumn("surrogate", F.arrow_udf(propose, "string")("kind", "value", "attempt"))
+        # The rows are few bytes but much work, so Spark would give them too few tasks by their size.
+        tries = spread(waiting, "kind", "value").withColumn("attempt", F.explode(F.lit(list(attempts))))
+        proposals = tries.withColumn("surrogate", F.arrow_udf(propose, "string")("kind", "value", "attempt"))
         taken = stack(real.selectExpr("kind", "value AS surrogate"), assigned.select("kind", "surrogate"))
         claims = stack(proposals, taken.selectExpr("*", "'' AS value", "-1 AS attempt"))
         holders = claims.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "value")).alias("holder"))
@@ -76,10 +81,14 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         earliest = won.groupBy("kind", "value").agg(F.min(F.struct("attempt", "surrogate")).alias("choice"))
         settled = materialize(earliest.select("kind", "value", "choice.*"), "surrogates")
         waiting, assigned = waiting.join(settled, ["kind", "value"], "left_anti"), stack(assigned, settled)
-        unassigned, first = unassigned - settled.count(), first + ATTEMPTS_PER_LENGTH
+        unassigned, attempts = unassigned - settled.count(), range(attempts.stop, attempts.stop + ATTEMPTS_PER_LENGTH)
     return assigned
 
 
+def _detect(texts: pa.Array) -> pa.ListArray:
+    return pa.array(find_mentions(texts), pa.list_(_MENTION_TYPE))
+
+
 def _rewritten(key: bytes) -> Column:
     def apply(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:
