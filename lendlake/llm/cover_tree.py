@@ -19,6 +19,8 @@ from lendlake.llm.ragged import ranges
 # Far above the rounding error of a chord, so that only the cosine itself decides a close call.
 SLACK = 1e-6
 
+_PAIRS_AT_ONCE = 1024 * 1024
+
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
@@ -71,11 +73,13 @@ class CoverTree:
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> CoverTree:
-        return cls(**np.load(io.BytesIO(packed)))
+        arrays = dict(np.load(io.BytesIO(packed)))
+        return cls(**arrays | {"vectors": arrays["vectors"].astype(np.float64)})
 
     def to_bytes(self) -> bytes:
-        packed = io.BytesIO()
-        np.savez(packed, **vars(self))
+        """The tree as it is shuffled, with its vectors in single precision if that loses nothing."""
+        packed, narrow = io.BytesIO(), self.vectors.astype(np.float32)
+        np.savez(packed, **vars(self) | {"vectors": narrow if (narrow == self.vectors).all() else self.vectors})
         return packed.getvalue()
 
     def children(self, nodes: np.ndarray) -> np.ndarray:
@@ -91,7 +95,8 @@ def _cover(directions: np.ndarray, radius: float) -> list[np.ndarray]:
     if radius < SLACK:
         return list(np.arange(len(directions))[:, None])
     child_radius = 2.0 ** (math.ceil(math.log2(radius - SLACK / 2)) - 1)
-    near = directions @ directions.T >= 1 - child_radius**2 / 2
+    least = 1 - child_radius**2 / 2
+    near = np.vstack([some @ directions.T >= least for some in _portions(directions, len(directions))])
     uncovered, groups = np.ones(len(directions), bool), []
     for centre in range(len(directions)):
         if uncovered[centre]:
@@ -111,6 +116,10 @@ def linked_nodes(
     """
     reach = chord(threshold)
     pending = [(np.zeros(1, int), np.zeros(1, int))]
+
+    def compare(our_nodes: np.ndarray, their_nodes: np.ndarray) -> None:
+        pending.extend((some, their_nodes) for some in _portions(our_nodes, len(their_nodes)))
+
     while pending:
         ours, theirs = pending.pop()
         cosine = cosines(left.vectors[left.start[ours]], right.vectors[right.start[theirs]])
@@ -125,6 +134,11 @@ def linked_nodes(
 
         undecided = ~leaves & ~linked & (excess <= radii)
         for row in np.flatnonzero(~our_leaves & undecided.any(axis=1)):
-            pending.append((left.children(ours[[row]]), right.children(theirs[undecided[row]])))
+            compare(left.children(ours[[row]]), right.children(theirs[undecided[row]]))
         for column in np.flatnonzero(undecided[our_leaves].any(axis=0)):
-            pending.append((ours[our_leaves & undecided[:, column]], right.children(theirs[[column]])))
+            compare(ours[our_leaves & undecided[:, column]], right.children(theirs[[column]]))
+
+
+def _portions(rows: np.ndarray, partners: int) -> list[np.ndarray]:
+    """``rows`` in parts small enough to be compared with all their ``partners`` in one matrix."""
+    return np.array_split(rows, math.ceil(len(rows) * partners / _PAIRS_AT_ONCE))

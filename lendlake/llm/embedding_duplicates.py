@@ -24,7 +24,7 @@ from lendlake.llm.vectors import finite_vectors
 from lendlake.operators.graph import connected_components
 from lendlake.storage.workspace import materialize
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 4096
 ROOTS_PER_TASK = 256
 
 _BLOCKS = "space string, ids array<long>, centre array<double>, radius double, tree binary"
@@ -32,7 +32,7 @@ _ORTHANT = "aggregate(slice(vector, 1, 62), 0L, (code, x) -> 2 * code + if(x > 0
 
 
 def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.93, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per ``vec_id``: ``n_links``, the smallest id that its links reach as ``component_id``, and whether it is ``kept``.
+    """Per ``vec_id``: ``n_links``, the smallest id that its links reach as ``component_id``, and if it is ``kept``.
 
     Two rows link if their ``label`` is equal and not null, and the cosine of their ``embedding``, in
     double precision, is ``threshold`` or more. A vector that is null, empty or zero, or has a null or
@@ -100,7 +100,8 @@ def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
 def _root_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
     """The pairs of blocks ``a`` <= ``b`` that may hold a link, and whether they are linked as a ``whole``."""
     shelves = blocks.groupBy("space").agg(F.expr(f"int(ceil(count(*) / {ROOTS_PER_TASK})) AS shelves"))
-    roots = blocks.selectExpr("space", "struct(block, size(ids) AS size, centre, radius) AS root").join(shelves, "space")
+    roots = blocks.selectExpr("space", "struct(block, size(ids) AS size, centre, radius) AS root")
+    roots = roots.join(shelves, "space")
     own, every = "int(pmod(xxhash64(root.block), shelves))", "explode(sequence(0, shelves - 1))"
     left = roots.selectExpr("space", "root AS one", f"{own} AS row", f"{every} AS column")
     right = roots.selectExpr("space", "root AS other", f"{every} AS row", f"{own} AS column")
