@@ -6,9 +6,8 @@ near copies costs about n comparisons instead of n²:
 
 1. Each document moves into a bounded cell around its hub, the document that leads most of its
    buckets. Cells are joined within themselves, which connects most groups entirely.
-2. What the cells left unconnected is compared in tiles: the followers of one hub once, however many
-   buckets they share, and those of different hubs by bucket. A document with a close signature in
-   another cell then visits that cell once.
+2. What the cells left unconnected is compared by signature, in tiles. The many buckets that one hub
+   fills are merged for that. A document with a close signature in another cell then visits it once.
 
 Documents with equal sets take part as one. Only texts with shared buckets are ever shuffled, and what
 leaves a task is a spanning tree of its links, never a list of pairs.
@@ -18,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,9 @@ PART_ROWS = 512
 PART_SHINGLES = 1_000_000
 MAX_BROADCAST_IDS = 2_000_000
 
+# A hub stands in for its followers in a bucket if at least this share of them is there.
+_FILLING_SHARE = 0.125
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -58,7 +61,8 @@ def near_duplicates(
     docs = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS version")
     sketches = materialize(join.sketches(docs), "sketches")
     first = F.min(F.struct("doc_id", "version", "n_shingles", "signature")).alias("first")
-    distinct = materialize(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"), "sets")
+    per_digest = sketches.where("n_shingles > 0").groupBy("digest").agg(first)
+    distinct = materialize(per_digest.select("digest", "first.*"), "sets")
 
     components = connected_components(join.links(docs, distinct)).toDF("doc_id", "component")
     per_set = distinct.join(components, "doc_id", "left").selectExpr("digest", "coalesce(component, doc_id) AS lowest")
@@ -80,7 +84,8 @@ class _HammingJoin:
     part_rows: int
 
     def sketches(self, docs: DataFrame) -> DataFrame:
-        of_text = sliced_udf(docs.sparkSession, lambda texts: sketch(texts, self.width, self.index.symbols), SKETCH_SCHEMA)
+        of_texts = partial(sketch, width=self.width, symbols=self.index.symbols)
+        of_text = sliced_udf(docs.sparkSession, of_texts, SKETCH_SCHEMA)
         rows = docs.select("doc_id", "version", of_text(whole_text()).alias("sketch"))
         chosen = F.expr("max((sketch.digest, version, sketch.n_shingles, sketch.signature)) AS chosen")
         return rows.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*")
@@ -98,10 +103,16 @@ class _HammingJoin:
         within = materialize(self._confirm(cells, texts), "links")
         labels = within.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("label"))
         placed = homes.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-        visits = materialize(self._visits(materialize(placed, "labels")), "visits")
-        loads = visits.groupBy("cell").agg(*named(host_parts=self._parts("host"), guest_parts=self._parts("guest")))
-        meetings = tiles(attach(visits, loads, ["cell"]), "cell").withColumn("leads", F.col("guest"))
-        return stack(within, self._confirm(meetings, texts))
+        placed = materialize(placed, "labels")
+        visits = materialize(self._visits(materialize(self._unsettled(placed), "unsettled"), placed), "visits")
+        return stack(within, self._confirm(self._tiles(visits, "cell").withColumn("leads", F.col("guest")), texts))
+
+    def _tiles(self, stored: DataFrame, group: str) -> DataFrame:
+        """Most groups make one tile, so only the sizes of the larger ones are joined."""
+        loads = stored.groupBy(group).agg(*named(host_parts=self._parts("host"), guest_parts=self._parts("guest")))
+        large = materialize(loads.where("host_parts > 1 OR guest_parts > 1"), "large-groups")
+        sized = stored.join(broadcast_up_to(large, MAX_BROADCAST_IDS), group, "left")
+        return tiles(sized.fillna(1, ["host_parts", "guest_parts"]).where("guest_parts > 0"), group)
 
     def _parts(self, condition: str = "true") -> str:
         """Aggregate: into how many parts a group's rows must be cut for a task to hold the texts of one."""
@@ -109,52 +120,53 @@ class _HammingJoin:
         return f"ceil(greatest(count_if({condition}) / {self.part_rows}, {shingles} / {PART_SHINGLES}))"
 
     def _homes(self, suspects: DataFrame) -> DataFrame:
-        """The suspects that still share a key, each with its ``hub``, the hub's number of ``followers`` and a ``cell``."""
+        """The suspects that still share a key, with their ``hub``, its number of ``followers`` and a ``cell``."""
         entries = suspects.selectExpr("doc_id", "weight", "explode(keys) AS key")
         leaders = entries.groupBy("key").agg(*named(leader="max((weight, doc_id)).doc_id", size="count(*)"))
         led = attach(entries.drop("weight"), leaders.where("size > 1"), ["key"])
-        following = led.groupBy("doc_id").agg(F.mode("leader", deterministic=True).alias("hub")).join(suspects, "doc_id")
+        hubs = led.groupBy("doc_id").agg(F.mode("leader", deterministic=True).alias("hub"))
+        following = hubs.join(suspects, "doc_id")
         loads = following.groupBy("hub").agg(*named(followers="count(*)", parts=self._parts()))
         cell = F.xxhash64("hub", F.expr(part_of("hub", "parts")))
         return attach(following, loads, ["hub"]).withColumn("cell", cell)
 
-    def _visits(self, placed: DataFrame) -> DataFrame:
-        """For each ``cell``, the documents of other cells that are close to one of its own, and those own ones.
+    def _unsettled(self, placed: DataFrame) -> DataFrame:
+        """Groups, each under a ``key``, in which all pairs that share a bucket but no cell or label are guest and host.
 
-        A hub's followers are parted into sides by label, and a bucket by hub. Only different sides
-        meet, so the largest side sends no guests. Nothing is left to do in a bucket with one label.
+        A hub hosts those of its followers that did not link to it. A bucket with several hubs and
+        labels has as guests all but the followers of the hub with most. If those fill it, they stay
+        out, and the others call on their hub instead: once, however many buckets it fills.
         """
-        entries = stack(
-            placed.selectExpr("doc_id", "explode(keys) AS key", "hub AS side", "label"),
-            placed.where("parts > 1").selectExpr("doc_id", "hub AS key", "label AS side", "label", "parts"),
-        )
-        sides = entries.groupBy("key", "side").agg(
-            *named(size="count(*)", low="min(label)", high="max(label)", cells="max(parts)")
-        )
-        groups = sides.groupBy("key").agg(
-            *named(
-                largest="max((size, side)).side",
-                host_parts=f"coalesce(max(cells), ceil(sum(size) / {self.part_rows}))",
-                guest_parts=f"ceil((sum(size) - max(size)) / {self.part_rows})",
-                divided="min(low) != max(high)",
-            )
-        )
-        unsettled = attach(entries.select("doc_id", "key", "side"), groups.where("divided AND guest_parts > 0"), ["key"])
-        roles = unsettled.join(placed, "doc_id").selectExpr("*", "true AS host", "side != largest AS guest")
-        columns = "tile", "host", "guest", "doc_id", "n_shingles", "side", "label", "cell", "followers", "signature"
-        returns = "cell long, doc_id long, n_shingles long, guest boolean"
-        found = map_groups(tiles(roles, "key").select(*columns), "tile", self._find_visits, returns)
+        entries = placed.selectExpr("doc_id", "n_shingles", "hub", "followers", "label", "explode(keys) AS key")
+        shares = entries.groupBy("key", "hub", "followers")
+        shares = shares.agg(*named(size="count(*)", low="min(label)", high="max(label)"))
+        largest = f"max((size, hub, size >= {_FILLING_SHARE} * followers AS fills))"
+        buckets = shares.groupBy("key").agg(*named(largest=largest, divided="count(*) > 1 AND min(low) != max(high)"))
+        mixed = attach(entries, buckets.where("divided"), ["key"]).where("hub != largest.hub OR NOT largest.fills")
+
+        in_bucket = "(key, true AS host, hub != largest.hub AS guest)"
+        calling = "(largest.hub AS key, false AS host, true AS guest)"
+        roles = f"inline(if(largest.fills, array({in_bucket}, {calling}), array({in_bucket})))"
+        at_home = "hub AS key", "true AS host", "parts > 1 AND label != hub AS guest"
+        document = "doc_id", "n_shingles"
+        return stack(mixed.selectExpr(*document, roles).distinct(), placed.selectExpr(*document, *at_home))
+
+    def _visits(self, unsettled: DataFrame, placed: DataFrame) -> DataFrame:
+        """For each ``cell``, the documents of other cells that are close to one of its own, and those own ones."""
+        described = placed.select("doc_id", "n_shingles", "label", "cell", "followers", "signature")
+        rows = self._tiles(unsettled, "key").select("tile", "host", "guest", "doc_id").join(described, "doc_id")
+        found = map_groups(rows, "tile", self._find_visits, "cell long, doc_id long, n_shingles long, guest boolean")
         return found.distinct().withColumn("host", ~F.col("guest"))
 
     def _find_visits(self, rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-        ids, sizes, side, label, cell, followers = (
-            rows[name].to_numpy() for name in ("doc_id", "n_shingles", "side", "label", "cell", "followers")
+        ids, sizes, label, cell, followers = (
+            rows[name].to_numpy() for name in ("doc_id", "n_shingles", "label", "cell", "followers")
         )
         # Cells by ascending size. Of two close documents, the one in the smaller cell makes the visit.
         cells, rank = np.unique(np.column_stack([followers, cell]), axis=0, return_inverse=True)
         found = []
         for left, right in self.index.close_pairs(self.index.matrix(rows["signature"]), rows, bounds):
-            apart = np.all([mark[left] != mark[right] for mark in (side, label, cell)], axis=0)
+            apart = (label[left] != label[right]) & (cell[left] != cell[right])
             ends = np.stack([left[apart], right[apart]])
             found.append(np.unique(rank[ends].max(axis=0) * len(rows) + ends))
         visited, row = np.divmod(np.unique(np.concatenate(found)), len(rows))
@@ -162,7 +174,7 @@ class _HammingJoin:
         return pa.record_batch({"cell": cells[visited, 1], **columns})
 
     def _confirm(self, meetings: DataFrame, texts: DataFrame) -> DataFrame:
-        """Links from each document ``a`` to the first ``b`` that it reaches in its tile; one that ``leads`` comes first."""
+        """Links from each document ``a`` to the first ``b`` it reaches in its tile; one that ``leads`` is first."""
         rows = meetings.join(texts, "doc_id").select("tile", "host", "guest", "leads", "doc_id", "text")
         return map_groups(rows, "tile", self._spanning_links, "a long, b long", [F.desc("leads"), "doc_id"])
 
