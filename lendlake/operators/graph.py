@@ -1,6 +1,7 @@
 """Chains and groups of linked records, in a number of passes logarithmic in their length.
 
-Every pass is written to the shared folder, so a lost executor repeats at most one of them.
+Every pass is written to the shared folder, so a lost executor repeats at most one of them. A graph
+shrinks with each pass, and once it is counted to be small, its lookups are broadcast instead of shuffled.
 """
 
 from __future__ import annotations
@@ -8,10 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendlake.functions.columns import named, stack
 from lendlake.storage.workspace import materialize
 
+MAX_BROADCAST_NODES = 500_000
+
 
 def follow_to_root(nodes: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` of a forest, its ``root`` and the sums of ``totals`` from the root down to it.
@@ -24,9 +28,10 @@ def follow_to_root(nodes: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     types = dict(nodes.dtypes)
     above = f"struct({', '.join(['root', '_next', *totals])}) AS _above"
     finished, paths = [], materialize(nodes.selectExpr("*", "node AS root", "parent AS _next"), "paths")
+    size = paths.count()
     while not (unfinished := paths.where("_next IS NOT NULL")).isEmpty():
         ancestors = stack(*finished, paths).selectExpr("node AS _next", above)
-        advanced = unfinished.join(ancestors, "_next").selectExpr(
+        advanced = unfinished.join(_lookup(ancestors, size), "_next").selectExpr(
             *kept,
             *(f"CAST({name} + _above.{name} AS {types[name]}) AS {name}" for name in totals),
             "_above.root AS root",
@@ -46,19 +51,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before the shuffle and joins that Spark can split.
     """
     merged = edges.selectExpr("a AS node", "b AS component").where("false")
-    while not (edges := materialize(_between_different_nodes(edges), "edges")).isEmpty():
+    while most_nodes := 2 * (edges := materialize(_between_different_nodes(edges), "edges")).count():
         ends = edges.selectExpr("inline(array((a AS node, b AS lower), (b AS node, NULL AS lower)))")
         roots = follow_to_root(ends.groupBy("node").agg(*named(parent="min(lower)"))).select("node", "root")
         moved = roots.where("node != root")
         merged = (
-            merged.join(moved.toDF("component", "root"), "component", "left")
+            merged.join(_lookup(moved, most_nodes).toDF("component", "root"), "component", "left")
             .selectExpr("node", "coalesce(root, component) AS component")
             .union(moved)
         )
+        roots = _lookup(roots, most_nodes)
         contracted = edges.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
         edges = contracted.selectExpr("root_a AS a", "root_b AS b")
     return merged
 
 
+def _lookup(nodes: DataFrame, most_nodes: int) -> DataFrame:
+    return F.broadcast(nodes) if most_nodes <= MAX_BROADCAST_NODES else nodes
+
+
 def _between_different_nodes(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from lendlake.functions.months import MonthRange
-from lendlake.operators import ordered
+from lendlake.operators import graph, ordered
 from lendlake.operators.graph import connected_components, follow_to_root
 from lendlake.operators.joins import attach
 from lendlake.operators.panel import Changes, held, matrix, monthly_panel, pad
@@ -140,7 +140,9 @@ def test_follow_to_root_sums_a_long_chain(spark):
     assert rows_of(paths, "node", "root", "weight") == expected
 
 
-def test_components_of_a_shuffled_path_a_star_and_loops(spark):
+@pytest.mark.parametrize("broadcast_nodes", [0, 1000])
+def test_components_of_a_shuffled_path_a_star_and_loops(spark, monkeypatch, broadcast_nodes):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", broadcast_nodes)
     path = random.Random(2).sample(range(60), 60)
     edges = [*zip(path, path[1:]), *((300, n) for n in range(100, 140)), (500, 500), (601, 600), (600, 601)]
     expected = [*((n, 0) for n in range(1, 60)), *((n, 100) for n in (*range(101, 140), 300)), (601, 600)]
