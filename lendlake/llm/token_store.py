@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lendlake.llm.ragged import TOKEN_ID, WordMemo, binary_array, bounds_of, flat_lists, split_words
+from lendlake.llm.ragged import TOKEN_ID, WordMemo, binary_array, bounds_of, flat_bytes, flat_lists, split_words
 from lendlake.llm.tasks import broadcast_up_to, ship_package, slices, whole_text
 
 TOKENS_SCHEMA = "doc_id long, shard int, shard_offset long, n_tokens long, token_ids array<int>"
@@ -34,22 +34,16 @@ MAX_BROADCAST_SHARDS = 4_000_000
 _WORDS_PER_LINE = 256
 
 # Normalisers and pre-tokenisers, as a tokenizer file spells them, that never look across white space.
-_WORDWISE_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_WORDWISE_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+_LOWERCASE = {"type": "Lowercase"}
+_LETTER_RUNS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_WORDWISE_NORMALIZERS = ({"type": "NFC"}, {"type": "NFD"}, _LOWERCASE, _ONE_SPACE)
+_WORDWISE_SPLITTERS = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _LETTER_RUNS)
 
 
 @dataclass(frozen=True)
@@ -121,13 +115,22 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.wordwise = _is_wordwise(json.loads(definition))
+        parts = json.loads(definition)
+        normalizers = _steps(parts.get("normalizer"), "normalizers")
+        splitter, *later = _steps(parts.get("pre_tokenizer"), "pretokenizers") or [None]
+        self._wordwise = (
+            splitter in _WORDWISE_SPLITTERS
+            and all(step["type"] == "ByteLevel" for step in later)
+            and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
+            and all(token["special"] for token in parts.get("added_tokens", []))
+        )
+        self._folds = splitter == _LETTER_RUNS and _LOWERCASE in normalizers
         self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if self.wordwise:
-            return self._memo.token_ids(*split_words(texts))
+        if self._wordwise:
+            return self._memo.token_ids(*split_words(_folded(texts) if self._folds else texts))
         ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
 
@@ -143,17 +146,23 @@ class TextEncoder:
         return binary_array(np.concatenate(ids), bounds_of(np.concatenate(counts)) * TOKEN_ID.itemsize)
 
 
-def _is_wordwise(definition: dict) -> bool:
-    def steps(part: str, members: str) -> list[dict]:
-        return definition[part].get(members, [definition[part]]) if definition.get(part) else []
+def _steps(part: dict | None, members: str) -> list[dict]:
+    return part.get(members, [part]) if part else []
 
-    first, *later = steps("pre_tokenizer", "pretokenizers") or [None]
-    return (
-        first in _WORDWISE_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all(token["special"] for token in definition.get("added_tokens", []))
-    )
+
+def _folded(texts: pa.Array) -> pa.Array:
+    """``Word,`` as ``word ,``, which such a tokenizer would do anyway and which leaves far fewer distinct words.
+
+    Only ASCII followed by ASCII is touched, since an accent after it could change how it is normalised.
+    """
+    data, bounds = flat_bytes(texts)
+    lower = data | 0x20
+    is_letter = (lower >= ord("a")) & (lower <= ord("z"))
+    is_plain = is_letter[:-1] & (data[1:] < 0x80)
+    folded = data.copy()
+    folded[:-1] |= is_plain.view(np.uint8) * 0x20
+    signs = np.flatnonzero(is_plain & ~is_letter[1:] & (data[1:] > ord(" "))) + 1
+    return binary_array(np.insert(folded, signs, ord(" ")), bounds + np.searchsorted(signs, bounds)).view(pa.string())
 
 
 @lru_cache(maxsize=1)

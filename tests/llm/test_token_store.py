@@ -5,6 +5,7 @@ import struct
 import zlib
 from itertools import accumulate
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyarrow import orc
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendlake.llm.queries import WORD_TOKENIZER, stored_token_checksums, tokenizer_file
-from lendlake.llm.token_store import OrcLayout, read_token_store, write_token_store
+from lendlake.llm.token_store import OrcLayout, TextEncoder, read_token_store, write_token_store
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, prose, write_corpus
 from tests.support import rows_of, sample_tables
 
@@ -48,6 +49,15 @@ def test_checksums_and_starts_across_many_files(spark, settings, tmp_path):
     assert [row for file in files for row in orc.read_table(file)["token_ids"].to_pylist()] == ids
 
 
+def test_encoding_by_words_equals_encoding_whole_texts():
+    rng = random.Random(1)
+    signs = "aAJIsStT '.,<=@[`{1\n\x1c\x7f\x85\u00a0\u0301\u0307\u030c\u0338\u0130\u03a3\u1100\u1161"
+    texts = ["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(20_000)]
+    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER).read_text(encoding="utf-8"))
+    assert [[*ids, 1] for ids in encoder.encode(pa.array(texts)).to_pylist()] == library_ids(texts)
+    assert encoder.encode(pa.array([""])).to_pylist() == [[]]
+
+
 def test_a_tokenizer_that_keeps_white_space_with_null_and_repeated_ids(spark, tmp_path):
     docs = documents(spark, ["b  b", "a\n a", "c", "b  b"], doc_id=[5, 5, None, 5]).withColumn("shard", F.lit("mine"))
     write_token_store(docs, str(tmp_path / "store"), tokenizer_file("byte_bpe_50k.json"), end_id=1)
