@@ -7,6 +7,8 @@ month they were made and carries principal from one schedule into the next.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
@@ -55,6 +57,19 @@ PROFILE_COLUMNS = (
     "default_date",
 )
 
+_OPENING = "coalesce(balance_before, balance)"
+
+
+@dataclass(frozen=True)
+class TapeFigure:
+    """An ``aggregate`` over the tape rows of a loan-month.
+
+    It holds for its own month, unless ``carried_by`` names the function that combines all months so far.
+    """
+
+    aggregate: str
+    carried_by: str | None = None
+
 
 def loan_profiles(ledger: Ledger) -> DataFrame:
     """The loans of the tapes, with everything that describes them there."""
@@ -72,7 +87,7 @@ def tape_and_profiles(ledger: Ledger) -> list[DataFrame]:
 
 
 def ruled_book(
-    ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balances: bool = False, **figures: str
+    ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balances: bool = False, **figures: TapeFigure
 ) -> DataFrame:
     """Each loan's ``status`` and ``balance`` in each month, with the rule behind each, and any other ``changes``.
 
@@ -85,27 +100,26 @@ def ruled_book(
     """
     months, loans = ledger.policy.book_months, ledger.tape_loans
     touched = ", ".join(["book_ym", *map(ym, ("due_on", "effective_on", "finished_on"))])
-    figures = {"tape_rows": "count_if(book_ym = ym)", **figures}
+    figures = {
+        "reading": TapeFigure(payment_reading("kind != 'origination'"), "max"),
+        "paid_down": TapeFigure(paid_down_to(IS_INSTALLMENT), "max"),
+        "finished": TapeFigure(f"bool_or({ym('finished_on')} = ym)", "max"),
+        "tape_rows": TapeFigure("count_if(book_ym = ym)"),
+        **figures,
+    }
     activity = (
         tape.withColumnRenamed("ym", "book_ym")
         .selectExpr("*", f"explode(array_distinct(array({touched}))) AS ym")
         .where(f"ym <= {months.last}")
         .groupBy("loan_id", "ym")
-        .agg(
-            *named(
-                evidence=settled_evidence(),
-                reading=payment_reading("kind != 'origination'"),
-                paid_down=paid_down_to(IS_INSTALLMENT),
-                finished=f"bool_or({ym('finished_on')} = ym)",
-                **figures,
-            )
-        )
+        .agg(*named(evidence=settled_evidence(), **{name: figure.aggregate for name, figure in figures.items()}))
     )
+    carried = {name: f"{figure.carried_by}({name})" for name, figure in figures.items() if figure.carried_by}
     evidence = status_evidence(ledger, activity, months)
     panel = loan_months(
         loans,
         months,
-        Changes(evidence.rows, {**evidence.running, **highest("paid_down", "finished")}, own=list(figures)),
+        Changes(evidence.rows, {**evidence.running, **carried}, own=[name for name in figures if name not in carried]),
         opening_readings(loans),
         *changes,
         attributes=["title_transferred_on"],
@@ -130,7 +144,7 @@ def ruled_book(
 
 
 def owned_book(
-    ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balances: bool = False, **figures: str
+    ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balances: bool = False, **figures: TapeFigure
 ) -> DataFrame:
     """The ruled book with each month's funding owner, and the occurrence and extension mark of its last log row.
 
@@ -154,9 +168,12 @@ def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict
     months = ledger.policy.book_months
     changes = (
         due_date_changes(tape.where(IS_INSTALLMENT), months),
-        _first_sales(tape.where(f"ym <= {months.last}")),
-        _live_schedules(tape.where(f"ym <= {months.last}")),
+        _live_agreements(tape.where(f"kind = 'agreement' AND ym <= {months.last}")),
     )
+    from_tape = {"cash": _monthly_cash(), "first_sale": _first_sale(), **_original_schedule()}
+    sold_for = "IF(first_sale.ym = ym, first_sale.amount_paid, NULL)"
+    opening = "coalesce(agreement.opening, original.opening)"
+    recovered = as_money("coalesce(agreement.recovered, original_recovered)")
     bucket = delinquency_bucket(f"datediff({month_end('ym')}, {NEXT_DUE})")
     figures = {
         "label": ACCOUNTING_LABEL,
@@ -165,16 +182,16 @@ def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict
         "days_late": "cash.days_late",
         "paid": "coalesce(cash.paid, 0)",
         "late_fee": "coalesce(cash.late_fee, 0)",
-        "sale_fee": as_money(f"greatest(first_sale - lag(raw_balance) OVER ({LOAN_MONTHS}), 0)"),
-        "segment": "schedule.segment",
-        "segment_opening": "schedule.opening",
-        "segment_recovered": "schedule.recovered",
-        "segment_remaining": as_money("greatest(schedule.opening - schedule.recovered, 0)"),
+        "sale_fee": as_money(f"greatest({sold_for} - lag(raw_balance) OVER ({LOAN_MONTHS}), 0)"),
+        "segment": f"coalesce(agreement.segment, {codes.ORIGINAL_SEGMENT})",
+        "segment_opening": opening,
+        "segment_recovered": recovered,
+        "segment_remaining": as_money(f"greatest({opening} - {recovered}, 0)"),
     }
     return (
-        owned_book(ledger, tape, *changes, strict_balances=strict_balances, cash=_monthly_cash())
+        owned_book(ledger, tape, *changes, strict_balances=strict_balances, **from_tape)
         .select("*", *named(**figures))
-        .drop("progress", "cash", "first_sale", "schedule")
+        .drop("progress", "agreement", *from_tape)
         .join(profiles, "loan_id")
     )
 
@@ -202,28 +219,39 @@ def reversal_balance_correction(spark: SparkSession, source: Source, policy: Pol
     return present(repaired, "loan_id", "ym", "status", "has_payment", "balance_before", "balance", "corrected")
 
 
-def _monthly_cash() -> str:
-    """Aggregate: all that was paid with effect in the month, its late fees, and the longest delay."""
+def _monthly_cash() -> TapeFigure:
+    """All that was paid with effect in the month, its late fees, and the longest delay."""
     now = f"{ym('effective_on')} = ym"
     paid, late_fee = sum_money("amount_paid + payoff", now), sum_money("late_fee", now)
-    return f"({paid} AS paid, {late_fee} AS late_fee, max(days_late) FILTER (WHERE {now}) AS days_late)"
+    return TapeFigure(f"({paid} AS paid, {late_fee} AS late_fee, max(days_late) FILTER (WHERE {now}) AS days_late)")
+
+
+def _first_sale() -> TapeFigure:
+    """The month and proceeds of the first car sale so far that brought anything in."""
+    sold = "kind = 'sale' AND amount_paid > 0 AND book_ym = ym"
+    return TapeFigure(f"min((row_seq, ym, amount_paid)) FILTER (WHERE {sold})", "min")
 
 
-def _first_sales(tape: DataFrame) -> Changes:
-    sales = tape.where("kind = 'sale' AND amount_paid > 0").groupBy("loan_id")
-    return Changes(sales.agg(*named(ym="min(ym)", first_sale="min_by(amount_paid, row_seq)")), own=["first_sale"])
+def _original_schedule() -> dict[str, TapeFigure]:
+    """The balance that the ``original`` schedule opened with, and the principal recovered on it so far.
+
+    A loan has only one, so these rows, which are most of the tape, need no pass of their own by schedule.
+    """
+    booked = f"segment = {codes.ORIGINAL_SEGMENT} AND book_ym = ym"
+    return {
+        "original": TapeFigure(f"min((ym, row_seq, {_OPENING} AS opening)) FILTER (WHERE {booked})", "min"),
+        "original_recovered": TapeFigure(sum_money("principal_recovered", booked), "sum"),
+    }
 
 
-def _live_schedules(tape: DataFrame) -> Changes:
-    """Each loan's newest ``schedule`` so far: the balance it took over and the principal recovered on it."""
+def _live_agreements(agreed: DataFrame) -> Changes:
+    """Each loan's newest ``agreement`` so far: the balance it took over and the principal recovered on it."""
     so_far = "OVER (PARTITION BY loan_id, segment ORDER BY ym)"
-    opening = "min_by(coalesce(balance_before, balance), row_seq)"
     rows = (
-        tape.where("kind != 'sale'")
-        .groupBy("loan_id", "segment", "ym")
-        .agg(*named(opening=opening, recovered=sum_money("principal_recovered")))
+        agreed.groupBy("loan_id", "segment", "ym")
+        .agg(*named(opening=f"min_by({_OPENING}, row_seq)", recovered=sum_money("principal_recovered")))
         .withColumns(exprs(opening=f"first(opening) {so_far}", recovered=as_money(f"sum(recovered) {so_far}")))
         .groupBy("loan_id", "ym")
-        .agg(*named(schedule="max((segment, ym, opening, recovered))"))
+        .agg(*named(agreement="max((segment, ym, opening, recovered))"))
     )
-    return Changes(rows, highest("schedule"))
+    return Changes(rows, highest("agreement"))
