@@ -27,6 +27,17 @@ from lendlake.llm.tasks import sliced_udf, whole_text, with_fields
 # What the rank files were trained on: contractions, letters, digits, other signs, and white space.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# Letters and digits that Unicode added after version 16. tiktoken does not know them and splits them as signs.
+_NEWER_CHARACTERS = regex.compile(
+    r"[\u0558\u058B\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F]"
+)
 _MAY_START_WHITE_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r", 0xC2, 0xE1, 0xE2, 0xE3])
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -115,13 +126,20 @@ class BytePairCodec:
     def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         ids, bounds = [], [0]
         for word in words.cast(pa.string()).to_numpy(zero_copy_only=False):
-            for piece in map(str.encode, PRE_TOKEN.findall(word)):
+            for piece in map(str.encode, pre_tokens(word)):
                 rank = self._whole_tokens.get(piece)
                 ids += merge_bytes(piece, self._ranks) if rank is None else [rank]
             bounds.append(len(ids))
         return binary_array(np.array(ids, TOKEN_ID), np.array(bounds) * TOKEN_ID.itemsize)
 
 
+def pre_tokens(text: str) -> list[str]:
+    """The pieces of ``text`` that are encoded separately, by the character classes of Unicode 16."""
+    if text.isascii() or not _NEWER_CHARACTERS.search(text):
+        return PRE_TOKEN.findall(text)
+    return [text[match.start() : match.end()] for match in PRE_TOKEN.finditer(_NEWER_CHARACTERS.sub("?", text))]
+
+
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge the adjacent parts of lowest rank, leftmost first, until no two form a token.
 

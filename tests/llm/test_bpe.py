@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import struct
+import sys
 from functools import cache
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ import tiktoken
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from lendlake.llm.bpe import BytePairCodec, decode_tokens, encode_texts, merge_bytes, parse_ranks
+from lendlake.llm.bpe import BytePairCodec, decode_tokens, encode_texts, merge_bytes, parse_ranks, pre_tokens
 from lendlake.llm.perfect_hash import PerfectHashMap
 from lendlake.llm.queries import BYTE_RANKS, byte_pair_round_trip, tokenizer_file
 from lendlake.llm.ragged import WordMemo, split_words
@@ -56,6 +57,20 @@ def test_any_mix_of_spaces_and_signs_encodes_as_the_library_does(texts):
     assert codec().decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("character_class, member", [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_every_code_point_is_classed_as_the_library_classes_it(character_class, member):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
+    # An encoding drops whatever its pattern does not match.
+    sieve = tiktoken.Encoding("sieve", pat_str=character_class, mergeable_ranks=ranks(), special_tokens={})
+    expected = set(sieve.decode(sieve.encode_ordinary("".join(characters))))
+    assert {character for character in characters if len(pre_tokens(member + character)) == 1} == expected
+
+
+def test_letters_newer_than_the_library_encode_as_signs():
+    texts = ["\U000323b0's", "a\u088f'll 1\U00011de0'd", " \ua7ce, \U0003d000語。"]
+    assert codec().encode(pa.array(texts)).to_pylist() == [library().encode_ordinary(text) for text in texts]
+
+
 def test_digests_of_odd_long_and_repeated_texts(spark, tmp_path):
     sample = pq.read_table(f"{sample_tables('sf0.001')}/documents.parquet")["text"].to_pylist()
     texts = [*ODD_TEXTS, *ODD_TEXTS, *sample, prose(1, 2000, "bb") * 250, "z" * 100_000]
