@@ -9,6 +9,7 @@ from __future__ import annotations
 import ipaddress
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,15 @@ from lendlake.llm.person_names import CJK_SURNAMES, CJK_TITLES, GENDERS, TITLES,
 SECRET_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|sk-|hf_|eyJ"
 NATIONAL_ID_LETTERS = "trwagmyfpdxbnjzsqvhlcke"
 
+# The words within an address that do not tell which it is: French kinds of street, particles, and German endings.
+FRENCH_STREETS = "[Rr]ue|avenue|boulevard|chemin|impasse|allée"
+STREET_PARTICLES = "de|del|des|du|la|las|los"
+STREET_ENDINGS = r"straße|strasse|str\.|gasse|allee"
+
+# Where a script that is written without spaces touches a Latin letter or a digit.
+_UNSPACED = r"[\p{scx=Han}\p{scx=Hiragana}\p{scx=Katakana}\p{Hangul}\p{Thai}]"
+_SCRIPT_EDGE = regex.compile(rf"{_UNSPACED}(?:(?=[A-Za-z0-9+(])|(?<=[A-Za-z0-9].))")
+
 
 class Mention(NamedTuple):
     """The characters from ``start`` to ``end`` name the entity ``value`` of this ``kind``."""
@@ -93,25 +103,39 @@ class Detector:
 
 
 def _by_pattern(kind: str, gate: str, pattern: str, value_of: Callable[[str], str | None] = str) -> Detector:
-    """Mentions are matches from ``\\K`` on. ``value_of`` gives their entity, or None for a false alarm."""
+    """Mentions are matches from ``\\K`` on. ``value_of`` gives their entity, or None for a false alarm.
+
+    A change of script ends a word as a space does, so the text is first searched with those edges blanked.
+    """
     compiled = regex.compile(pattern, regex.VERBOSE)
 
     def find(text: str) -> Iterator[Mention]:
-        for match in compiled.finditer(text):
-            if value := value_of(match[0]):
-                yield Mention(*match.span(), kind, value)
+        for reading in _readings(text):
+            for match in compiled.finditer(reading):
+                if value := value_of(match[0]):
+                    yield Mention(*match.span(), kind, value)
 
     return Detector(gate, find)
 
 
+@lru_cache(maxsize=1)
+def _readings(text: str) -> tuple[str, ...]:
+    parted, edges = (text, 0) if text.isascii() else _SCRIPT_EDGE.subn("\n", text)
+    return (parted, text) if edges else (text,)
+
+
 _GIVEN = [form for name in GENDERS if script_of(name[0]) != "CJK" for form in (name.title(), name.upper())]
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,30}(?:-\p{Lu}\p{L}{1,30})?"
 _PARTICLE = r"(?:(?:van|von|der|de|del|la|di|da)[ ]){0,2}"
+_INTRODUCTIONS = ("my name is", "mein name ist", "ich heiße", "je m'appelle", "me llamo", "mi nombre es", "меня зовут")
 _FULL_NAME = regex.compile(
-    rf"""\b(?:(?:(?P<title>\L<titles>)\.?[ ]){{1,3}}{_PARTICLE}(?P<word>{_NAME_WORD})|(?P<word>\L<given>)(?=[ ]))
+    rf"""\b(?:(?:(?P<title>\L<titles>)\.?[ ]){{1,3}}{_PARTICLE}(?P<word>{_NAME_WORD})
+           | (?P<introduction>(?i:\L<introductions>))[ ](?!\L<titles>\b)(?P<word>{_NAME_WORD})
+           | (?P<word>\L<given>)(?=[ ]))
          (?:[ ](?:\p{{Lu}}\.[ ])?{_PARTICLE}(?!\L<titles>\b)(?P<word>{_NAME_WORD})){{0,2}}\b""",
     regex.VERBOSE,
     titles=list(TITLES),
+    introductions=_INTRODUCTIONS,
     given=_GIVEN,
 )
 _CJK_NAME = regex.compile(rf"([{CJK_SURNAMES}])(\p{{Han}}{{0,2}}?)({'|'.join(CJK_TITLES)})")
@@ -119,11 +143,13 @@ _CAPITALISED = regex.compile(rf"\b{_NAME_WORD}\b")
 
 
 def _find_names(text: str) -> Iterator[Mention]:
-    """A title or a known given name introduces a person; their names are then mentions all over the text."""
+    """A title, a known given name or "my name is" introduces a person, whose names then count all over the text."""
     introduced: dict[str, tuple[str, str]] = {}
     for match in _FULL_NAME.finditer(text):
         words, titles = [word.lower() for word in match.captures("word")], match.captures("title")
         if len(set(words)) < 2 and not titles:
+            if match["introduction"]:
+                introduced.setdefault(words[0], (_given_kind(GENDERS.get(words[0], "")), words[0]))
             continue
         told = max((TITLES[title] for title in titles), default="") or family_name(words[-1])[1]
         for place, word in enumerate(words):
@@ -151,6 +177,9 @@ def _given_kind(gender: str) -> str:
 
 _SECRET_WORDS = "token|secret|passw(?:or)?d|pwd|(?:api|access|private|secret)[_-]?key"
 _STREET_WORDS = "Street|Avenue|Road|Boulevard|Lane|Drive|Terrace"
+_SPANISH_STREETS = "[Cc]alle|[Aa]venida|[Pp]aseo|[Pp]laza"
+_STREET_NAME = rf"(?:(?:{STREET_PARTICLES})[ ]){{0,2}}{_NAME_WORD}(?:[ ]{_NAME_WORD}){{0,2}}"
+_HOUSE_NUMBER = r"[0-9]{1,4}[a-z]?\b"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 # In order of priority: a mention is dropped if it overlaps one of an earlier detector.
@@ -208,7 +237,15 @@ DETECTORS = (
         rf"\b[0-9]{{1,5}}(?:[ ]{_NAME_WORD}){{1,3}}(?=[ ](?:{_STREET_WORDS})\b)",
         str.lower,
     ),
-    Detector(rf"(?:{'|'.join([*TITLES, *_GIVEN])})\.? ", _find_names),
+    _by_pattern(
+        "street",
+        rf"(?:{_SPANISH_STREETS}) |[0-9],? (?:{FRENCH_STREETS}) |(?i:{STREET_ENDINGS}) [0-9]",
+        rf"""\b(?:(?:{_SPANISH_STREETS})[ ]\K{_STREET_NAME},?[ ]{_HOUSE_NUMBER}
+               | {_HOUSE_NUMBER},?[ ](?:{FRENCH_STREETS})[ ]{_STREET_NAME}
+               | \p{{Lu}}\p{{Ll}}{{2,30}}?(?:er[ ])?(?i:{STREET_ENDINGS})[ ]{_HOUSE_NUMBER})""",
+        str.lower,
+    ),
+    Detector(rf"(?:{'|'.join([*TITLES, *_GIVEN])}|(?i:{'|'.join(_INTRODUCTIONS)}))\.? ", _find_names),
     Detector("|".join(CJK_TITLES), _find_cjk_names),
 )
 _ANY_GATE = "|".join(f"(?:{detector.gate})" for detector in DETECTORS)

@@ -14,7 +14,16 @@ import string
 import unicodedata
 from collections.abc import Iterable, Mapping, Sequence
 
-from lendlake.llm.entities import SECRET_PREFIXES, Mention, iban_check_digits, national_id_letter, passes_luhn
+from lendlake.llm.entities import (
+    FRENCH_STREETS,
+    SECRET_PREFIXES,
+    STREET_ENDINGS,
+    STREET_PARTICLES,
+    Mention,
+    iban_check_digits,
+    national_id_letter,
+    passes_luhn,
+)
 from lendlake.llm.person_names import (
     GENDERED_ENDINGS,
     GIVEN_NAMES,
@@ -86,9 +95,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         case "surname":
             return _surname(draws, value, extra)
         case "street":
-            number, *names = value.split()
-            house = draws.pick("123456789") + draws.like(number[1:] + padding)
-            return " ".join([house, *(_surname(draws, name, 0) for name in names)])
+            return " ".join(_street_word(draws, word, padding) for word in value.split())
         case "email":
             mailbox, _, domain = value.rpartition("@")
             host, _, top_level = domain.rpartition(".")
@@ -138,12 +145,24 @@ def _styled(stand_in: str, kind: str, original: str) -> str:
         stand_in = feminine(stand_in)
     if original.isupper():
         return stand_in.upper()
-    if kind in ("surname", "street", *_GIVEN_KINDS):
+    if kind == "street":
+        words = zip(original.split(), stand_in.split(), strict=True)
+        return " ".join(new.title() if old[0].isupper() else new for old, new in words)
+    if kind in ("surname", *_GIVEN_KINDS):
         return stand_in.title()
     capitals = {place for place, sign in enumerate(original) if sign.isupper()}
     return "".join(sign.upper() if place in capitals else sign for place, sign in enumerate(stand_in))
 
 
+def _street_word(draws: _Draws, word: str, padding: str) -> str:
+    if word[0].isdigit():
+        return draws.pick("123456789") + draws.like(padding + word[1:])
+    if re.fullmatch(f"{FRENCH_STREETS}|{STREET_PARTICLES}|{STREET_ENDINGS}", word):
+        return word
+    name, ending = re.fullmatch(f"(.+?)({STREET_ENDINGS}|,|)", word).groups()
+    return _surname(draws, name, 0) + ending
+
+
 def _given_name(draws: _Draws, value: str, genders: str, extra: int) -> str:
     script = script_of(value[0])
     if not (names := GIVEN_NAMES.get((script, draws.pick(genders)))):
