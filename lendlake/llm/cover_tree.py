@@ -32,6 +32,17 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.sqrt(squares)
 
 
+def within_reach(left: np.ndarray, right: np.ndarray, chords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which directions of ``left`` may have one of ``right`` within their ``chords``, and which of ``right`` those are.
+
+    It allows for all that single precision can be off by, so it rules out no pair that is truly so close.
+    """
+    least = 1 - chords**2 / 2 - (left.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    rough = left @ right.T
+    rows = rough.max(axis=1) >= least
+    return rows, (rough[rows] >= least[rows, None]).any(axis=0)
+
+
 @dataclass(frozen=True)
 class CoverTree:
     """Vectors in depth-first order, and for each node its run of them, its run of children and its covering radius.
@@ -82,6 +93,10 @@ class CoverTree:
         np.savez(packed, **vars(self) | {"vectors": narrow if (narrow == self.vectors).all() else self.vectors})
         return packed.getvalue()
 
+    def rough_centres(self) -> np.ndarray:
+        """The direction of each node's centre, in single precision."""
+        return (self.vectors / np.linalg.norm(self.vectors, axis=1)[:, None]).astype(np.float32)[self.start]
+
     def children(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.first_child[nodes], self.n_children[nodes])
 
@@ -113,15 +128,25 @@ def linked_nodes(
     Each pair of vectors with a cosine of ``threshold`` or more lies under exactly one such pair of nodes.
     Two nodes are dropped if their centres are too far apart even less both radii, reported whole if they
     are close enough even with both, and otherwise opened. A vector counts as linked with itself.
+    Most pairs are dropped in single precision; whatever is reported was measured in double.
     """
     reach = chord(threshold)
+    our_centres, their_centres = left.rough_centres(), right.rough_centres()
     pending = [(np.zeros(1, int), np.zeros(1, int))]
 
     def compare(our_nodes: np.ndarray, their_nodes: np.ndarray) -> None:
-        pending.extend((some, their_nodes) for some in _portions(our_nodes, len(their_nodes)))
+        # Leaves are taken apart from wider nodes, whose radii would loosen the first bound for them.
+        is_leaf = right.size[their_nodes] == 1
+        for alike in filter(len, (their_nodes[is_leaf], their_nodes[~is_leaf])):
+            pending.extend((some, alike) for some in _portions(our_nodes, len(alike)))
 
     while pending:
         ours, theirs = pending.pop()
+        furthest = reach + left.radius[ours] + right.radius[theirs].max() + SLACK
+        rows, columns = within_reach(our_centres[ours], their_centres[theirs], furthest)
+        ours, theirs = ours[rows], theirs[columns]
+        if not len(ours):
+            continue
         cosine = cosines(left.vectors[left.start[ours]], right.vectors[right.start[theirs]])
         if left is right:
             cosine[left.start[ours][:, None] == right.start[theirs]] = 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm import cover_tree
 from lendlake.llm.block_search import Segment, build_block_index, quantize, search_top_k
-from lendlake.llm.cover_tree import CoverTree, chord, cosines, linked_nodes
+from lendlake.llm.cover_tree import CoverTree, chord, cosines, linked_nodes, within_reach
 from lendlake.llm.embedding_duplicates import embedding_duplicates, threshold_pairs
 from lendlake.llm.queries import embedding_duplicate_groups, nearest_embeddings
 from tests.llm.corpus import embedding_table, smallest_reachable, write_corpus
@@ -93,11 +93,33 @@ def test_traversal_measures_few_of_the_pairs_in_clustered_data(monkeypatch):
     rng = np.random.default_rng(3)
     vectors = np.repeat(rng.normal(size=(20, 32)), 50, axis=0) + 0.05 * rng.normal(size=(1000, 32))
     tree, measured = CoverTree.build(np.arange(1000), vectors), []
-    monkeypatch.setattr(cover_tree, "cosines", lambda a, b: measured.append(len(a) * len(b)) or cosines(a, b))
+
+    def counted(left, right, chords):
+        measured.append(len(left) * len(right))
+        return within_reach(left, right, chords)
+
+    monkeypatch.setattr(cover_tree, "within_reach", counted)
     found = sum(tree.size[ours] @ linked @ tree.size[theirs] for ours, theirs, linked in linked_nodes(tree, tree, 0.93))
     assert found == 20 * 50 * 50 and sum(measured) < 5000
 
 
+@pytest.mark.parametrize("dimensions", [32, 1536])
+def test_double_precision_decides_pairs_that_single_precision_cannot_tell_apart(dimensions):
+    first, across = np.random.default_rng(6).normal(size=(2, 300, dimensions))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    across -= first * (first * across).sum(axis=1)[:, None]
+    across /= np.linalg.norm(across, axis=1)[:, None]
+    cosine = 0.93 + np.tile([1e-12, -1e-12], 150)[:, None]
+    second = cosine * first + np.sqrt(1 - cosine**2) * across
+    left, right = (CoverTree.build(np.arange(300), vectors) for vectors in (first, second))
+    found = [
+        (left.ids[left.start[ours[row]]], right.ids[right.start[theirs[column]]])
+        for ours, theirs, linked in linked_nodes(left, right, 0.93)
+        for row, column in np.argwhere(linked)
+    ]
+    assert sorted(found) == [(n, n) for n in range(0, 300, 2)]
+
+
 def best_ten(rows: list[tuple]) -> list[tuple]:
     whole = {n: [math.floor(1024 * x) for x in vector] for n, vector, _ in rows if usable(vector)}
     expected = []
