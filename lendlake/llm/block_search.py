@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lendlake.llm.ragged import flat_lists
+from lendlake.llm.ragged import bounds_of, flat_lists
 from lendlake.llm.tasks import ship_package, spread
 from lendlake.llm.vectors import finite_vectors
 from lendlake.storage.workspace import materialize
@@ -33,6 +33,9 @@ INDEX_SCHEMA = """
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _LONG = np.iinfo(np.int64)
+_EXACT_DOUBLES = 2**53
+_BOUNDS_AT_ONCE = 2 * 1024 * 1024
+_HITS_AT_ONCE = 256 * 1024
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -82,47 +85,88 @@ def search_top_k(index: DataFrame, queries: DataFrame, k: int = 10, batch_rows:
 
 
 class Segment:
-    """The blocks of one segment as dense arrays, each padded to the size of the largest."""
+    """The blocks of one segment: their ids, their forward indexes and the maxima of their terms."""
 
     def __init__(self, blocks: pa.Table) -> None:
         ids, bounds = flat_lists(blocks["vec_ids"].combine_chunks())
         vectors = _padded(blocks["forward"].combine_chunks().flatten())
         self.dimensions = vectors.shape[1]
-        self.filled = np.arange(np.diff(bounds).max()) < np.diff(bounds)[:, None]
-        self.ids = np.zeros(self.filled.shape, np.int64)
-        self.forward = np.zeros((*self.filled.shape, self.dimensions))
-        self.ids[self.filled], self.forward[self.filled] = ids.to_numpy(), vectors
+        self.ids, self.forward = np.split(ids.to_numpy(), bounds[1:-1]), np.split(vectors, bounds[1:-1])
         maxima, minima = (_padded(blocks[name].combine_chunks(), self.dimensions) for name in ("maxima", "minima"))
         self.term_maxima = np.hstack([maxima, -minima])
         self.largest = float(np.abs(self.term_maxima).max(initial=0))
         self.blocks_scored = 0
 
-    def top_k(self, query: np.ndarray, own_id: int, floor: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` that reach ``floor``, which rises to the k-th score so far.
+    def top_k(self, queries: np.ndarray, own_ids: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
+        """The query's row, the id and the score of each query's best ``k`` that reach its floor.
 
-        Blocks are taken in waves that double, to spare Python calls. One whose bound equals the
-        floor is still scored, since it may win the tie.
+        Each query takes the blocks in the order of its own bounds, in waves that double, and after each
+        wave its floor rises to its k-th score. A block whose bound equals the floor is still scored, since
+        it may win the tie. All the queries that want a block in a wave score it in one matrix product.
         """
-        bounds = self._products(self.term_maxima, np.concatenate([query, -query]).clip(min=0))
-        waiting = np.argsort(bounds)[::-1]
-        ids, scores, wave = np.empty(0, np.int64), np.empty(0, np.int64), 1
-        while len(waiting := waiting[bounds[waiting] >= floor]):
-            blocks, waiting, wave = waiting[:wave], waiting[wave:], 2 * wave
-            self.blocks_scored += len(blocks)
-            found_ids, found = self.ids[blocks], self._products(self.forward[blocks], query)
-            contender = self.filled[blocks] & (found_ids != own_id) & (found >= floor)
-            ids, scores = np.append(ids, found_ids[contender]), np.append(scores, found[contender])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-            floor = scores[-1] if len(scores) == k else floor
-        return ids, scores
-
-    def _products(self, vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """Exact inner products: in doubles while every sum stays below 2^53, in Python's integers beyond."""
-        if self.largest * float(np.abs(query).sum()) < 2**53:
-            return (vectors @ query).astype(np.int64)
-        whole = np.frompyfunc(int, 1, 1)
-        return (whole(vectors) @ whole(query)).clip(_LONG.min, _LONG.max).astype(np.int64)
+        fits_doubles = self.largest * float(np.abs(queries).sum(axis=1).max()) < _EXACT_DOUBLES
+        products = _small_products if fits_doubles else _products
+        bounds = products(self.term_maxima, np.hstack([queries, -queries]).clip(min=0))
+        waves, leaders = _waves(bounds), _Leaders(own_ids, floors, k)
+        for wave in range(len(bounds).bit_length()):
+            wanted = (waves == wave) & (bounds >= leaders.floors)
+            for block in np.flatnonzero(wanted.any(axis=1)):
+                rows = np.flatnonzero(wanted[block])
+                leaders.offer(rows, self.ids[block], products(queries[rows], self.forward[block]))
+                self.blocks_scored += len(rows)
+            leaders.settle()
+        return leaders.hits
+
+
+class _Leaders:
+    """Each query's best ``k`` ``hits`` so far, and the score and id that another has to beat."""
+
+    def __init__(self, own_ids: np.ndarray, floors: np.ndarray, k: int) -> None:
+        self.own_ids, self.k = own_ids, k
+        self.floors, self.last_ids = floors.copy(), np.full(len(floors), _LONG.max)
+        self.hits = np.empty((3, 0), np.int64)
+        self._offered, self._n_offered = [], 0
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take the ``scores`` of the queries in ``rows`` for the vectors ``ids``."""
+        row, column = np.divmod(np.flatnonzero(scores >= self.floors[rows, None]), len(ids))
+        rows, ids, scores = rows[row], ids[column], scores[row, column]
+        contends = (ids != self.own_ids[rows]) & ((scores > self.floors[rows]) | (ids <= self.last_ids[rows]))
+        self._offered.append(np.array([rows, ids, scores])[:, contends])
+        self._n_offered += self._offered[-1].shape[1]
+        if self._n_offered > _HITS_AT_ONCE:
+            self.settle()
+
+    def settle(self) -> None:
+        """Rank what was offered among the hits, and raise the floors."""
+        hits = np.hstack([self.hits, *self._offered])
+        rows, ids, scores = hits = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
+        rank = np.arange(1, len(rows) + 1) - bounds_of(np.bincount(rows))[rows]
+        last = rank == self.k
+        self.floors[rows[last]], self.last_ids[rows[last]] = scores[last], ids[last]
+        self.hits, self._offered, self._n_offered = hits[:, rank <= self.k], [], 0
+
+
+def _waves(bounds: np.ndarray) -> np.ndarray:
+    """For each block and query, its wave: 0 for the query's highest bound, 1 for the next two, 2 for the next four."""
+    waves = np.empty(bounds.T.shape, np.int8)
+    np.put_along_axis(waves, np.argsort(~bounds.T), np.log2(np.arange(1, len(bounds) + 1)).astype(np.int8), axis=1)
+    return waves.T.copy()
+
+
+def _small_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left @ right.T).astype(np.int64)
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Exact inner products of any size. Only the pairs that doubles could round are summed in Python's integers."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        is_large = np.abs(left) @ np.abs(right).T >= _EXACT_DOUBLES
+        products = np.where(is_large, 0, left @ right.T).astype(np.int64)
+    for row, column in np.argwhere(is_large):
+        exact = math.sumprod(map(int, left[row]), map(int, right[column]))
+        products[row, column] = max(_LONG.min, min(exact, _LONG.max))
+    return products
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
@@ -154,10 +198,12 @@ def _search(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         return _HITS.empty_table()
     segment, query_ids = Segment(blocks), queries["vec_id"].to_numpy()
     vectors = _padded(queries["vector"].combine_chunks(), segment.dimensions)
-    asked = zip(vectors, query_ids, queries["floor"].fill_null(_LONG.min).to_numpy(), strict=True)
-    ids, scores = zip(*(segment.top_k(*query, k) for query in asked), strict=True)
-    owners = np.repeat(query_ids, [len(found) for found in ids])
-    return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], schema=_HITS)
+    floors, found = queries["floor"].fill_null(_LONG.min).to_numpy(), []
+    step = max(1, _BOUNDS_AT_ONCE // len(blocks))
+    for some in np.split(np.arange(len(queries)), range(step, len(queries), step)):
+        rows, ids, scores = segment.top_k(vectors[some], query_ids[some], floors[some], k)
+        found.append(pa.table([query_ids[some][rows], ids, scores], schema=_HITS))
+    return pa.concat_tables(found)
 
 
 def _padded(vectors: pa.ListArray, dimensions: int | None = None) -> np.ndarray:

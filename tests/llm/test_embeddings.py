@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.llm import cover_tree
+from lendlake.llm import block_search, cover_tree
 from lendlake.llm.block_search import Segment, build_block_index, quantize, search_top_k
 from lendlake.llm.cover_tree import CoverTree, chord, cosines, linked_nodes, within_reach
 from lendlake.llm.embedding_duplicates import embedding_duplicates, threshold_pairs
@@ -156,13 +156,26 @@ def test_blocks_are_skipped_when_neighbouring_ids_are_alike(spark):
     vectors = np.repeat(rng.normal(size=(40, 16)), 32, axis=0) + 0.05 * rng.normal(size=(1280, 16))
     table = embedding_table((n, vector, None) for n, vector in enumerate(vectors.tolist()))
     segment = Segment(build_block_index(quantize(spark.createDataFrame(table))).toArrow())
-    ids, _ = segment.top_k(np.floor(1024 * vectors[0]), own_id=0, floor=-(2**63), k=10)
+    query, own_id = np.floor(1024 * vectors[:1]), np.array([0])
+    _, ids, _ = segment.top_k(query, own_id, floors=np.array([-(2**63)]), k=10)
     assert set(ids) <= set(range(1, 32)) and segment.blocks_scored <= 8
     segment.blocks_scored = 0
-    ids, _ = segment.top_k(np.floor(1024 * vectors[0]), own_id=0, floor=2**40, k=10)
+    _, ids, _ = segment.top_k(query, own_id, floors=np.array([2**40]), k=10)
     assert len(ids) == segment.blocks_scored == 0
 
 
+def test_queries_searched_together_keep_their_own_ties_however_often_hits_are_ranked(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    vectors = np.where(rng.random((3000, 1)) < 0.4, 2, rng.integers(-2, 3, (3000, 4)))
+    rows = [(n, vector, None) for n, vector in enumerate(vectors.tolist())]
+    segment = Segment(build_block_index(quantize(spark.createDataFrame(embedding_table(rows)))).toArrow())
+    asked, expected = np.arange(0, 3000, 100), [(query, n, score) for query, _, n, score in best_ten(rows)]
+    for hits_at_once in (1, 10**6):
+        monkeypatch.setattr(block_search, "_HITS_AT_ONCE", hits_at_once)
+        owners, ids, scores = segment.top_k(1024.0 * vectors[asked], asked, np.full(30, -(2**63)), k=10)
+        assert list(zip(asked[owners], ids, scores)) == expected
+
+
 def test_empty_tables(spark, tmp_path):
     corpus = write_corpus(tmp_path, embeddings=embedding_table([]))
     assert embedding_duplicate_groups(spark, corpus).count() == nearest_embeddings(spark, corpus).count() == 0
