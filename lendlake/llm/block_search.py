@@ -43,10 +43,10 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
     Rows with a null id, a null ``embedding``, or a null or non-finite component are left out.
     """
-    scaled = F.expr(f"transform(embedding, x -> double(x) * {scale})")
-    floored = "transform(vector, x -> if(abs(x) < 1e18, double(floor(x)), x)) AS vector"
-    rows = embeddings.select(F.col("vec_id").cast("long"), scaled.alias("vector"))
-    return rows.where(F.isnotnull("vec_id") & finite_vectors("vector")).selectExpr("vec_id", floored)
+    scaled = f"double(x) * {scale}"
+    floored = f"transform(embedding, x -> if(abs({scaled}) < 1e18, double(floor({scaled})), {scaled})) AS vector"
+    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
+    return rows.where(F.isnotnull("vec_id") & finite_vectors("embedding", scale)).selectExpr("vec_id", floored)
 
 
 def build_block_index(vectors: DataFrame, block_rows: int = 16, segment_rows: int = 8192) -> DataFrame:

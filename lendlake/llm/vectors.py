@@ -6,6 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite_vectors(column: str) -> Column:
-    """True where an array of doubles is not null and has only finite components. Spark puts NaN above infinity."""
-    return F.expr(f"coalesce(forall({column}, x -> abs(x) < double('Infinity')), false)")
+def finite_vectors(column: str, scale: float = 1.0) -> Column:
+    """Whether a vector is not null and has no component that is null or, times ``scale``, not finite.
+
+    It uses no lambda, since Spark interprets those one component at a time.
+    """
+    vector = F.col(column).cast("array<double>")
+    # A search that finds nothing gives null instead of false if the vector or a component is null.
+    all_numbers = F.array_contains(vector, float("nan")).eqNullSafe(False)
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector), F.lit(0.0))
+    return all_numbers & (largest * abs(scale) < float("inf"))

@@ -176,6 +176,12 @@ def test_queries_searched_together_keep_their_own_ties_however_often_hits_are_ra
         assert list(zip(asked[owners], ids, scores)) == expected
 
 
+def test_only_vectors_that_stay_finite_when_scaled_are_quantized(spark):
+    vectors = [[], [-0.0001, 0.5], [2.0**1000], [1e308], [0.0, -1e308], [None], [None, math.nan], *UNUSABLE]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    assert rows_of(quantize(table)) == [(0, []), (1, [-1, 512]), (2, [2.0**1010])]
+
+
 def test_empty_tables(spark, tmp_path):
     corpus = write_corpus(tmp_path, embeddings=embedding_table([]))
     assert embedding_duplicate_groups(spark, corpus).count() == nearest_embeddings(spark, corpus).count() == 0
