@@ -28,7 +28,7 @@ from lendlake.llm.tasks import sliced_udf, whole_text, with_fields
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 # Letters and digits that Unicode added after version 16. tiktoken does not know them and splits them as signs.
-_NEWER_CHARACTERS = regex.compile(
+NEWER_CHARACTERS = regex.compile(
     r"[\u0558\u058B\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C\uAB6D"
     r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
     r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
@@ -135,9 +135,9 @@ class BytePairCodec:
 
 def pre_tokens(text: str) -> list[str]:
     """The pieces of ``text`` that are encoded separately, by the character classes of Unicode 16."""
-    if text.isascii() or not _NEWER_CHARACTERS.search(text):
+    if text.isascii() or not NEWER_CHARACTERS.search(text):
         return PRE_TOKEN.findall(text)
-    return [text[match.start() : match.end()] for match in PRE_TOKEN.finditer(_NEWER_CHARACTERS.sub("?", text))]
+    return [text[match.start() : match.end()] for match in PRE_TOKEN.finditer(NEWER_CHARACTERS.sub("?", text))]
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:

@@ -1,7 +1,7 @@
 """Each operator applied to a whole table of a corpus folder, with the parameters used in production.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``embeddings.parquet``
-(vec_id, embedding, label) and ``pages.parquet`` (page_id, url, html).
+(vec_id, embedding, label), ``pages.parquet`` (page_id, url, html) and ``benchmark.parquet`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from lendlake.llm.block_search import build_block_index, quantize, search_top_k
 from lendlake.llm.bpe import round_trip
 from lendlake.llm.embedding_duplicates import embedding_duplicates
 from lendlake.llm.language import identify_language, train_language_model
+from lendlake.llm.lexical_search import rank_documents
 from lendlake.llm.licenses import scan_licenses
 from lendlake.llm.main_text import extract_main_text
 from lendlake.llm.mixing import mix_sources
@@ -26,12 +27,15 @@ from lendlake.llm.near_duplicates import near_duplicates
 from lendlake.llm.pii import replace_personal_data
 from lendlake.llm.ragged import TOKEN_ID, packed_ids
 from lendlake.llm.tasks import sliced_udf
+from lendlake.llm.token_counts import count_tokens
 from lendlake.llm.token_store import read_token_store, write_token_store
 from lendlake.storage.workspace import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+CONTEXT_TOKENS = 1024
 SURROGATE_KEY_SETTING = "spark.lendlake.surrogateSecret"
 
 _HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
@@ -131,5 +135,18 @@ def page_main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def benchmark_matches(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item, which is where its text may have leaked."""
+    docs, items = (read_corpus_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items, k=10)
+
+
+def document_token_counts(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a context of 1,024 tokens."""
+    docs = read_corpus_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    counted = count_tokens(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
+
+
 def _crc32_of_ids(token_ids: pa.ListArray) -> pa.Array:
     return pa.array(map(zlib.crc32, packed_ids(token_ids).to_pylist()), pa.int64())

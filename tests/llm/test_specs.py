@@ -8,31 +8,38 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lendlake.llm.queries import embedding_duplicate_groups, near_duplicate_groups, nearest_embeddings
+from lendlake.llm.queries import (
+    benchmark_matches,
+    embedding_duplicate_groups,
+    near_duplicate_groups,
+    nearest_embeddings,
+)
 from lendlake.specs import spec_path
 from tests.llm.corpus import embedding_table, write_corpus
 from tests.support import assert_same_table, sample_tables
 
+TABLES = ("documents", "embeddings", "benchmark")
+SPECIFIED = (near_duplicate_groups, embedding_duplicate_groups, nearest_embeddings, benchmark_matches)
+
 
 @pytest.fixture(scope="module")
 def corpus(tmp_path_factory) -> str:
     """The sample corpus, with three noisy copies of some vectors, since it has no similar ones."""
-    documents, embeddings = (
-        pq.read_table(f"{sample_tables('sf0.01')}/{name}.parquet") for name in ("documents", "embeddings")
-    )
+    documents, embeddings, benchmark = (pq.read_table(f"{sample_tables('sf0.01')}/{name}.parquet") for name in TABLES)
     rng = np.random.default_rng(0)
     copies = embedding_table(
         (1000 + n, (row["embedding"] + rng.normal(scale=0.04, size=64)).tolist(), row["label"])
         for n, row in enumerate(embeddings[:40].to_pylist() * 3)
     )
     embeddings = pa.concat_tables([embeddings.cast(copies.schema), copies])
-    return write_corpus(tmp_path_factory.mktemp("corpus"), documents=documents, embeddings=embeddings)
+    folder = tmp_path_factory.mktemp("corpus")
+    return write_corpus(folder, documents=documents, embeddings=embeddings, benchmark=benchmark)
 
 
-@pytest.mark.parametrize("query", [near_duplicate_groups, embedding_duplicate_groups, nearest_embeddings])
+@pytest.mark.parametrize("query", SPECIFIED)
 def test_query_meets_its_specification(spark, corpus, query):
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in TABLES:
             database.read_parquet(f"{corpus}/{table}.parquet").create_view(table)
         expected = database.sql(spec_path(query).read_text()).to_arrow_table()
     assert_same_table(query(spark, corpus).toArrow(), expected)
