@@ -12,15 +12,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
 from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.ragged import bounds_of, flat_lists, split_words
-from lendlake.llm.tasks import sliced_udf, whole_text, with_fields
+from lendlake.llm.tasks import sliced_udf, spread, whole_text, with_fields
 
 UNDETERMINED = "und"
 LONGEST_SUBWORD = 4
@@ -29,19 +29,27 @@ MAX_LANGUAGES = 1000
 _PREDICTION = "struct<lang_pred: string, score: double, rejected: boolean>"
 _BOUNDARY = ord(" ")
 _HASH_FACTOR = np.uint32(0x9E3779B1)
+_LETTERS_AT_ONCE = 2**20
+
+
+class Bag(NamedTuple):
+    """All subwords of one text: the distinct ``buckets`` that they fall in, and their ``counts``."""
+
+    buckets: np.ndarray
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds of the sample and the shape of the model.
 
-    At most ``sample_rows`` documents are drawn, as many from each language, and each is represented
-    by at most ``subwords_per_row`` subwords drawn evenly from its whole text. ``precision`` is the share
-    of accepted texts that should be right.
+    At most ``sample_rows`` distinct texts are drawn, as many from each language, and every subword of each
+    counts. Where texts are very long, fewer are drawn: a language takes no further text once its bags hold
+    its share of ``sample_buckets`` entries. ``precision`` is the share of accepted texts that should be right.
     """
 
     sample_rows: int = 8_000
-    subwords_per_row: int = 512
+    sample_buckets: int = 12_000_000
     bucket_bits: int = 18
     dimensions: int = 16
     epochs: int = 4
@@ -97,28 +105,50 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     Rows with a null ``lang`` or without a letter teach nothing, and copies count once. If no row is
     left, the model knows no language. The same rows give the same model however they are partitioned.
     """
-    sample = _draw_sample(labelled, training)
+    sample = draw_sample(labelled, training)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    subwords, bounds = flat_lists(sample["subwords"].combine_chunks())
-    bags = [subwords[start:end].to_numpy() for start, end in pairwise(bounds)]
+    (buckets, bounds), (counts, _) = (flat_lists(sample[name].combine_chunks()) for name in Bag._fields)
+    bags = [Bag(buckets[start:end].to_numpy(), counts[start:end].to_numpy()) for start, end in pairwise(bounds)]
     kept_back = np.zeros(len(bags), bool)
     for label in range(len(languages)):
         kept_back[np.flatnonzero(labels == label)[4::5]] = True
 
-    def part(chosen: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    def part(chosen: np.ndarray) -> tuple[list[Bag], np.ndarray]:
         return [bags[row] for row in np.flatnonzero(chosen)], labels[chosen]
 
     model = _descend(*part(~kept_back), tuple(languages), training)
     return _calibrate(model, *part(kept_back), training.precision) if kept_back.any() else model
 
 
+def draw_sample(labelled: DataFrame, training: Training) -> pa.Table:
+    """The ``lang``, hash (``draw``) and :class:`Bag` of each language's distinct texts with the lowest hashes."""
+    rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "text"), 11) / 2.0**53)
+    rows = rows.where(F.col("text").rlike(r"\p{L}"))
+    distinct = dict(rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1))
+    if len(distinct) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    quota, room = (max(bound // max(len(distinct), 1), 1) for bound in (training.sample_rows, training.sample_buckets))
+    # The estimates only keep far too many rows out of the shuffle; the margin is several times their error.
+    chances = (F.lit(part) for lang, texts in distinct.items() for part in (lang, (1.25 * quota + 25) / texts))
+    likely = rows.where(F.col("draw") < F.create_map(*chances).cast("map<string, double>")[F.col("lang")]).distinct()
+    returns = "struct<buckets: array<int>, counts: array<int>>"
+    bag_of = sliced_udf(rows.sparkSession, lambda texts: _bags(texts, training.bucket_bits), returns)
+    bags = with_fields(spread(likely, "draw"), bag_of("text")).drop("text").where("size(buckets) > 0")
+    before = "OVER (PARTITION BY lang ORDER BY draw ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    fits = f"count(*) {before} < {quota} AND coalesce(sum(size(buckets)) {before}, 0) < {room}"
+    sample = bags.selectExpr("*", f"{fits} AS fits").where("fits").drop("fits").toArrow()
+    return sample.sort_by([("draw", "ascending"), ("lang", "ascending")])
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and whether the model ``rejected`` the text.
 
     Only the whole ``text`` is read. One that is null or has no letter is ``und`` with score 0 and is
     rejected, as is every text if the model knows no language. Any other gets the likeliest language,
-    rejected or not, and the first by name on a tie. Every row is kept, repeated or not, and columns
-    of the three names are replaced.
+    rejected or not, and the first by name on a tie. Every row is kept, repeated or not; an empty table
+    stays empty, and columns of the three names are replaced. A very long text is summed in pieces, in
+    about 20 bytes of memory for each of its characters.
     """
     # The table's size is set by the training parameters, 18 MB at most by default, whatever the corpus.
     shipped = docs.sparkSession.sparkContext.broadcast(model.subword_table())
@@ -149,8 +179,8 @@ def _sum_subwords(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.nd
     per_word = np.zeros((len(table) + 1, len(coded.dictionary)))
     for starts, buckets in _subwords(letters, table.shape[1].bit_length() - 1):
         owners = word_at[starts]
-        for total, values in zip(per_word, [*table[:, buckets], None], strict=True):
-            total += np.bincount(owners, values, len(total))
+        for total, row in zip(per_word, [*table, None], strict=True):
+            total += np.bincount(owners, None if row is None else row[buckets], len(total))
     text_of_word, used = np.repeat(np.arange(len(texts)), np.diff(bounds)), coded.indices.to_numpy()
     *sums, lengths = (np.bincount(text_of_word, total[used], len(texts)) for total in per_word)
     return np.transpose(sums), lengths
@@ -171,45 +201,26 @@ def _spell(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _subwords(letters: np.ndarray, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, where subwords start and their buckets. A subword may take in its word's boundaries."""
-    is_letter = letters != _BOUNDARY
-    hashes = np.zeros(len(letters) + 1, np.uint32)
-    for length in range(1, min(LONGEST_SUBWORD, len(letters)) + 1):
-        hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ letters[length - 1 :]) * _HASH_FACTOR
-        spans = [is_letter[place : place + len(hashes)] for place in range(length)]
-        starts = np.flatnonzero(np.any(spans, axis=0) if length <= 2 else np.all(spans[1:-1], axis=0))
-        yield starts, hashes[starts] >> (32 - bucket_bits)
-
-
-def _draw_sample(labelled: DataFrame, training: Training) -> pa.Table:
-    rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), "text")
-    counts = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    quota = training.sample_rows / max(len(counts), 1)
-    count = F.create_map(*(F.lit(part) for entry in counts.items() for part in entry)).cast("map<string, long>")
-    # A row's place among those of its language, were they shuffled; the limit then trims all languages alike.
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "text"), 11) / 2.0**53 * count[F.col("lang")]
-    drawn = rows.withColumn("place", place).where(F.col("place") < quota).distinct()
-    draw_subwords = sliced_udf(rows.sparkSession, lambda texts: _draw_subwords(texts, training), "array<int>")
-    bags = drawn.select("place", "lang", draw_subwords(whole_text()).alias("subwords")).where("size(subwords) > 0")
-    return bags.orderBy("place", "lang").limit(training.sample_rows).toArrow()
-
-
-def _draw_subwords(texts: pa.Array, training: Training) -> pa.ListArray:
-    """Subwords from all over each text in random order, so that any first few are a fair draw too."""
+    """Where subwords start and their buckets, a piece and a length at a time. One may take in its word's boundaries."""
+    for offset in range(0, len(letters), _LETTERS_AT_ONCE):
+        piece = letters[offset : offset + _LETTERS_AT_ONCE + LONGEST_SUBWORD - 1]
+        is_letter, hashes = piece != _BOUNDARY, np.zeros(len(piece) + 1, np.uint32)
+        for length in range(1, min(LONGEST_SUBWORD, len(piece)) + 1):
+            hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ piece[length - 1 :]) * _HASH_FACTOR
+            spans = [is_letter[place : place + min(len(hashes), _LETTERS_AT_ONCE)] for place in range(length)]
+            starts = np.flatnonzero(np.any(spans, axis=0) if length <= 2 else np.all(spans[1:-1], axis=0))
+            yield offset + starts, hashes[starts] >> (32 - bucket_bits)
+
+
+def _bags(texts: pa.Array, bucket_bits: int) -> pa.StructArray:
     bags = []
     for text in texts.to_pylist():
-        letters, _ = _spell([text])
-        buckets = np.concatenate([buckets for _, buckets in _subwords(letters, training.bucket_bits)])
-        random = np.random.default_rng(xxhash.xxh3_64_intdigest(letters, training.seed))
-        bags.append(random.choice(buckets, min(len(buckets), training.subwords_per_row), replace=False))
-    return pa.array([bag.astype(np.int32) for bag in bags], pa.list_(pa.int32()))
+        buckets = np.concatenate([buckets for _, buckets in _subwords(_spell([text])[0], bucket_bits)])
+        bags.append(np.array(np.unique(buckets, return_counts=True), np.int32))
+    return pa.StructArray.from_arrays([pa.array(lists, pa.list_(pa.int32())) for lists in zip(*bags)], Bag._fields)
 
 
-def _descend(
-    bags: list[np.ndarray], labels: np.ndarray, languages: tuple[str, ...], training: Training
-) -> LanguageModel:
+def _descend(bags: list[Bag], labels: np.ndarray, languages: tuple[str, ...], training: Training) -> LanguageModel:
     """Minibatch gradient descent on cross-entropy. Each step sees 8 to 128 subwords of a text, to learn short ones."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
@@ -218,13 +229,15 @@ def _descend(
     if not bags:
         return LanguageModel(languages, embeddings, weights, familiar)
 
-    subwords, lengths = np.concatenate(bags), np.array([len(bag) for bag in bags])
+    subwords, counts = map(np.concatenate, zip(*bags, strict=True))
+    ends, lengths = np.cumsum(counts, dtype=np.int64), np.array([bag.counts.sum() for bag in bags])
     starts, familiar[subwords] = bounds_of(lengths)[:-1], True
     steps = max(training.least_steps, training.epochs * len(bags) // training.batch_rows)
     for step in range(steps):
         rate = training.learning_rate * (1 - step / steps)
         rows, width = random.integers(len(bags), size=training.batch_rows), 8 << step % 5
-        seen = subwords[starts[rows, None] + random.integers(lengths[rows, None], size=(len(rows), width))]
+        places = starts[rows, None] + random.integers(lengths[rows, None], size=(len(rows), width))
+        seen = subwords[np.searchsorted(ends, places, "right")]
         hidden = embeddings[seen].mean(axis=1)
         error = _softmax(hidden @ weights)
         error[np.arange(len(rows)), labels[rows]] -= 1
@@ -235,12 +248,14 @@ def _descend(
     return LanguageModel(languages, embeddings, weights, familiar)
 
 
-def _calibrate(model: LanguageModel, bags: list[np.ndarray], labels: np.ndarray, precision: float) -> LanguageModel:
+def _calibrate(model: LanguageModel, bags: list[Bag], labels: np.ndarray, precision: float) -> LanguageModel:
     """Fit the scale of the logits and the thresholds on unseen texts, each also thinned to a few words' worth."""
-    familiar = [model.familiar[bag].mean() for bag in bags]
-    thinned = [bag[:length] for length in (12, 48, None) for bag in bags]
-    labels, lengths = np.tile(labels, 3), np.array([len(bag) for bag in thinned])
-    logits = np.array([model.embeddings[bag].mean(axis=0) for bag in thinned], float) @ model.weights
+    familiar = [np.average(model.familiar[bag.buckets], weights=bag.counts) for bag in bags]
+    random = np.random.default_rng(0)
+    thinned = [_thinned(bag, length, random) for length in (12, 48) for bag in bags] + bags
+    labels, lengths = np.tile(labels, 3), np.array([bag.counts.sum() for bag in thinned])
+    sums = np.array([bag.counts @ model.embeddings[bag.buckets] for bag in thinned])
+    logits = sums / lengths[:, None] @ model.weights
     # Platt's smoothed targets keep the scale finite when no text is misjudged.
     doubt = 1 / (len(bags) + 2)
     targets = np.eye(len(model.languages))[labels] * (1 - doubt) + doubt / len(model.languages)
@@ -262,6 +277,12 @@ def _calibrate(model: LanguageModel, bags: list[np.ndarray], labels: np.ndarray,
     return replace(model, min_score=max(model.min_score, min_score), min_familiar=np.quantile(familiar, 0.02) / 2)
 
 
+def _thinned(bag: Bag, length: int, random: np.random.Generator) -> Bag:
+    ends = np.cumsum(bag.counts)
+    places = random.choice(ends[-1], min(length, ends[-1]), replace=False)
+    return Bag(bag.buckets[np.searchsorted(ends, places, "right")], np.ones(len(places), int))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)

@@ -1,14 +1,19 @@
 from __future__ import annotations
 
+import math
+import tracemalloc
 import zlib
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import stack
-from lendlake.llm.language import Training, identify_language, train_language_model
+from lendlake.llm import language
+from lendlake.llm.language import Training, draw_sample, identify_language, train_language_model
 from lendlake.llm.queries import language_predictions
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, document_table, documents, prose, write_corpus
 from tests.support import rows_of, sample_tables
@@ -78,6 +83,56 @@ def test_a_small_sample_holds_a_rare_language_and_copies_do_not_crowd_it(spark):
     assert once.languages == thrice.languages == ("aa", "bb")
 
 
+def test_very_many_copies_of_one_line_leave_the_sample_and_their_language_as_they_were(spark):
+    docs, training = documents(spark, TEXTS, lang=LANGS), Training(sample_rows=150)
+    once, often = (spark.range(n).selectExpr("'zu einung' AS text", "'bb' AS lang") for n in (1, 400_000))
+    sample = draw_sample(stack(docs, often), training)
+    assert sample == draw_sample(stack(docs, once), training) and sample["lang"].to_pylist().count("bb") == 50
+    judged = identify_language(docs.where("lang = 'bb'"), train_language_model(stack(docs, often), training))
+    assert rows_of(judged, "lang_pred", "rejected") == [("bb", False)] * 100
+
+
+def test_long_texts_are_sampled_whole_or_not_at_all(spark):
+    texts = [prose(seed, 5000) for seed in range(6)]
+    sample = draw_sample(documents(spark, texts, lang=["aa"] * 6), Training(sample_buckets=2000))
+    assert 1 < len(sample) < 6
+    assert {sum(counts) for counts in sample["counts"].to_pylist()} < {len(buckets_of(text)) for text in texts}
+
+
+def buckets_of(text: str) -> list[int]:
+    """The hashed subwords of a text, one at a time."""
+    buckets = []
+    for word in "".join(letter.lower()[0] if letter.isalpha() else " " for letter in text).split():
+        subwords = (f" {word} "[start : start + n] for n in range(1, 5) for start in range(len(word) + 3 - n))
+        for subword in filter(str.strip, subwords):
+            state = 0
+            for letter in subword:
+                state = (state ^ state >> 15 ^ ord(letter)) * 0x9E3779B1 % 2**32
+            buckets.append(state >> 14)
+    return buckets
+
+
+@pytest.mark.parametrize("letters_at_once", [7, 2**20])
+def test_scores_equal_those_of_a_plain_loop(model, monkeypatch, letters_at_once):
+    monkeypatch.setattr(language, "_LETTERS_AT_ONCE", letters_at_once)
+    texts, unsure = ["a", "Zu-ka 7 ÑA, es!", f"{TEXTS[0]} {TEXTS[1]}", *ODD_TEXTS[4:9]], replace(model, sharpness=0.2)
+    for text, row in zip(texts, language._predict(pa.array(texts), unsure, model.subword_table()).to_pylist()):
+        n = len(buckets := buckets_of(text))
+        logits = sum(model.embeddings[bucket].astype(float) for bucket in buckets) / n @ model.weights
+        powers = [math.exp(logit * 0.2 * n / (n + model.half_length)) for logit in logits]
+        assert row["lang_pred"] == model.languages[powers.index(max(powers))]
+        assert row["score"] == pytest.approx(max(powers) / sum(powers), rel=1e-5)
+
+
+def test_ten_megabytes_without_a_space_in_bounded_memory(model):
+    texts, table = pa.array(["kanamoro" * 250_000 + "einungkeit" * 800_000]), model.subword_table()
+    tracemalloc.start()
+    (row,) = language._predict(texts, model, table).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert row["lang_pred"] == "bb" and peak < 200_000_000
+
+
 @pytest.mark.parametrize("texts, langs, expected", [([], [], []), (["ka"], [None], ["und"]), (["ka"], ["aa"], ["aa"])])
 def test_next_to_nothing_to_learn_from(spark, texts, langs, expected):
     docs = documents(spark, texts, lang=langs)
