@@ -11,6 +11,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from operator import attrgetter
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -45,8 +47,19 @@ _BOILERPLATE_WORDS = frozenset(
     "search comment comments reply replies respond disqus copyright disclaimer logo sidenav subnav".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-# Names such as "has-sidebar" and "tag-social" describe the content instead.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*", re.IGNORECASE)
+_CONTENT_NAMES = _ARTICLE_WORDS | {"blog", "content", "main"}
+
+# Words that only say where or in what shape, as in "comment-list". With any other word a name means something
+# else, as "related-work" and "has-sidebar" do.
+_NEUTRAL_WORDS = _ARTICLE_WORDS | frozenset(
+    "area articles bar block body bottom box btn button buttons column container form global header inner item items "
+    "left link links list main page panel posts primary right secondary section site slot stories text top unit "
+    "wrap wrapper".split()
+)
+
+# What a character weighs in an element that looks like boilerplate, and in a form, which some sites wrap a page in.
+SUSPECT_TRUST = 1 / 16
+FORM_TRUST = 1 / 4
 
 # Headings under which an otherwise unmarked container holds what readers wrote, or links to other pages.
 _BOILERPLATE_HEADING = re.compile(
@@ -75,7 +88,7 @@ class Element:
 
     ``container`` is the nearest layout element, ``article`` the nearest that declares itself the
     content, and ``suspect`` the nearest that looks like boilerplate; each may be the element itself.
-    A header that ``heads_article`` is boilerplate but for its headings.
+    Each suspect around it lowers its ``trust``. A header that ``heads_article`` is suspect but for its headings.
     """
 
     tag: str
@@ -85,29 +98,33 @@ class Element:
     container: Element | None = field(default=None, repr=False)
     article: Element | None = field(default=None, repr=False)
     suspect: Element | None = field(default=None, repr=False)
+    trust: float = 1.0
     heads_article: bool = False
     hidden: bool = False
     in_link: bool = False
     in_code: bool = False
     heading: str = ""
     chars: int = 0
-    holds_title: bool = False
 
 
 @dataclass(slots=True)
 class Block:
-    """The text between two block boundaries. It weighs its characters outside links, unless they only part links."""
+    """The text between two block boundaries, and the ``holder`` of its most trusted part.
+
+    Its ``plain_chars`` are those outside links, unless they only part links.
+    """
 
     text: str
-    weight: int
+    plain_chars: int
     element: Element
+    holder: Element
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The blocks of ``page`` in order, without whatever its markup declares not to be content.
+    """The blocks of ``page`` in order, with references decoded and white space collapsed.
 
-    References are decoded and white space is collapsed. An element that merely looks like
-    boilerplate is spared if it wraps the title and most of the text, as page-wide forms do.
+    Scripts, styles, controls and hidden elements go, and so do those whose very tag says menu, sidebar or
+    footer. No class or id removes anything.
     """
     reader = _Reader()
     for tag, closing, content in _tokens(page):
@@ -147,7 +164,8 @@ class _Reader:
         if self.current.heading and self._opens_boilerplate(text):
             element = self.current
             while element is not self.current.container.parent:
-                element.hidden, element = True, element.parent
+                element.suspect, element.trust = self.current.container, element.trust * SUSPECT_TRUST
+                element = element.parent
         if not self.current.hidden and (self.pieces or text.strip()):
             self.pieces.append((html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)), self.current))
             self.current.chars += len(text.strip())
@@ -180,22 +198,17 @@ class _Reader:
             self._pop()
         blocks = []
         for element, pieces in self.lines:
-            kept = [(text, holder) for text, holder in pieces if not self._is_boilerplate(holder)]
-            if text := " ".join("".join(text for text, _ in kept).split()):
-                blocks.append(Block(text, _weight(text, kept), element))
+            if text := " ".join("".join(text for text, _ in pieces).split()):
+                holder = max((holder for piece, holder in pieces if piece.strip()), key=attrgetter("trust"))
+                blocks.append(Block(text, _plain_chars(text, pieces), element, holder))
         return blocks
 
     def _opens_boilerplate(self, heading: str) -> bool:
         container = self.current.container
-        opens = container.tag in ("div", "section") and not (container.chars or self.pieces or self.current.holds_title)
+        is_first = not (container.chars or self.pieces)
+        opens = container.tag in ("div", "section") and is_first and self.current.heading != "h1"
         return opens and len(heading) <= _LONGEST_SUCH_HEADING and bool(_BOILERPLATE_HEADING.fullmatch(heading))
 
-    def _is_boilerplate(self, element: Element) -> bool:
-        suspect = element.suspect
-        if suspect and suspect.heads_article and element.heading:
-            suspect = suspect.parent.suspect
-        return bool(suspect) and not (suspect.holds_title and 2 * suspect.chars > self.root.chars)
-
     def _end_line(self) -> None:
         if self.pieces:
             self.lines.append((self.open_blocks[-1], self.pieces))
@@ -208,11 +221,10 @@ class _Reader:
             self.open_blocks.pop()
         self.open_tags[closed.tag] -= 1
         self.current.chars += closed.chars
-        self.current.holds_title |= closed.holds_title
         return closed
 
 
-def _weight(text: str, pieces: list[tuple[str, Element]]) -> int:
+def _plain_chars(text: str, pieces: list[tuple[str, Element]]) -> int:
     if not any(holder.in_link for _, holder in pieces):
         return len(text)
     plain = " ".join("".join(piece for piece, holder in pieces if not holder.in_link).split())
@@ -232,21 +244,33 @@ def _child(parent: Element, tag: str, attribute_text: str) -> Element:
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         in_code=parent.in_code or tag in ("pre", "code"),
         heading=tag if tag in HEADINGS else parent.heading,
-        holds_title=is_main or tag == "h1",
     )
     is_article = is_main or tag == "article" or (attributes.get("itemprop") == "articleBody" and not parent.article)
     # Highlighted code has its own "comment" spans, and a heading's id is made from its words.
-    words = set() if tag in _NEVER_NAMED or child.in_code else _words_of(names)
-    is_header = tag == "header" or "header" in words
-    child.heads_article = is_header and bool(parent.article or words & _ARTICLE_WORDS)
+    words = frozenset() if tag in _NEVER_NAMED or child.in_code else _boilerplate_words(names)
+    child.heads_article = (tag == "header" or "header" in words) and bool(parent.article or words & _ARTICLE_WORDS)
     child.container = child if tag in _CONTAINERS else parent.container
     child.article = child if is_article else parent.article
-    child.suspect = child if is_header or tag == "form" or words & _BOILERPLATE_WORDS else parent.suspect
+    if words or tag in ("header", "form"):
+        child.suspect, child.trust = child, parent.trust * (SUSPECT_TRUST if words or tag == "header" else FORM_TRUST)
+    elif not is_main:
+        outer = parent.suspect.parent if tag in HEADINGS and parent.suspect and parent.suspect.heads_article else parent
+        child.suspect, child.trust = outer.suspect, outer.trust
     return child
 
 
-def _words_of(names: str) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub(" ", names))}
+@lru_cache(maxsize=4096)
+def _boilerplate_words(names: str) -> frozenset[str]:
+    """The words of those names that say boilerplate and nothing else; none if another name says content."""
+    found = set()
+    for name in names.split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        if words and words <= _CONTENT_NAMES:
+            return frozenset()
+        is_plain = all(len(word) <= 2 for word in words - _BOILERPLATE_WORDS - _NEUTRAL_WORDS)
+        if is_plain and (words & _BOILERPLATE_WORDS or "header" in words):
+            found |= words
+    return frozenset(found)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -3,12 +3,18 @@
 With its markup stripped a page is a column of lines: one for each block of text, and blank ones where
 the layout moves from one container to another. Text lengths are summed over a sliding window of lines.
 The sum surges where the article starts and dives to nothing where it ends, and what lies between is kept.
+
+What a page says of itself only weighs a line: more in a declared article, less in what is named like an
+advert or a comment, nothing for a row of links. So a wrong name cannot empty a page.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
+from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,17 +25,30 @@ from lendlake.llm.tasks import sliced_udf, whole_text
 WINDOW_LINES = 3
 SURGE_CHARS = 200
 TITLE_FACTOR = 4
+ARTICLE_FACTOR = 4
+
+# How far up two containers are compared to tell whether they are parts of one column.
+_KINSHIP_LEVELS = 4
 
 type Line = Block | None
 
 
+class Run(NamedTuple):
+    """The lines from ``start`` up to the ``dive``, and the heaviest line of each of their windows that ``surges``."""
+
+    start: int
+    surges: list[int]
+    dive: int
+
+
 def extract_main_text(
     pages: DataFrame, html: str = "html", window: int = WINDOW_LINES, surge: int = SURGE_CHARS
 ) -> DataFrame:
     """Add ``text``, the :func:`main_text` of each whole page.
 
     A page that is null, empty or all boilerplate gives an empty text, and one that is cut off gives
-    what it has. Every row is kept, repeated or not, and a column named ``text`` is replaced.
+    what it has. Every row is kept, repeated or not; an empty table stays empty, and a column named ``text``
+    is replaced. A very long page is read whole, in a few hundred bytes of memory for each of its tags.
     """
     if window < 1 or surge < 1:
         raise ValueError("the window and the surge must be at least 1")
@@ -43,47 +62,90 @@ def extract_main_text(
 def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
     """The blocks of the article, one per line.
 
-    A window sum of ``surge`` characters outside links opens a stretch; on a page that never gets that
-    dense, its highest sum does. The stretch with the most text wins, counting one under the page's
-    title several times, and the first on a tie. Others are kept where they continue it.
+    Of the stretches that surge, the heaviest wins, counting one under a title several times, and the first
+    on a tie. An advert or a menu inside the article is a dive too, so the stretches around the winner are
+    kept where they continue it. A page whose best is a few words of boilerplate has no main text.
     """
-    stretches = list(_stretches(_lay_out(_within_articles(text_blocks(page)), window), window, surge))
-    if not stretches:
+    lines = _lay_out(text_blocks(page), window)
+    runs = list(surges_and_dives([_weight(line) for line in lines], window, surge))
+    stretches = [_stretch(lines, run) for run in runs]
+    best = max((n for n, run in enumerate(runs) if run.surges), key=lambda n: _mass(stretches[n]), default=None)
+    if best is None or (stretches[best][0].holder.suspect and _mass(stretches[best]) * TITLE_FACTOR < surge):
         return ""
-    best = max(stretches, key=_mass)
-    return "\n".join(block.text for stretch in stretches if _continues(stretch, best) for block in stretch)
+    kept = deque([stretches[best]])
+    for stretch in reversed(stretches[:best]):
+        if _continues(stretch[-1], kept[0][0]):
+            kept.appendleft(stretch)
+    for stretch in stretches[best + 1 :]:
+        if _continues(kept[-1][-1], stretch[0]):
+            kept.append(stretch)
+    return "\n".join(block.text for stretch in kept for block in stretch)
 
 
-def _within_articles(blocks: list[Block]) -> list[Block]:
-    """Only the blocks that the page declares as its content, unless those are a mere teaser beside the rest."""
-    declared = [block for block in blocks if block.element.article]
-    title_inside = any(block.element.heading == "h1" for block in declared)
-    return declared if title_inside or 2 * TITLE_FACTOR * _mass(declared) > _mass(blocks) else blocks
+def surges_and_dives(weights: list[int], window: int, surge: int) -> Iterator[Run]:
+    """The runs of lines between dives, which are the lines whose window sums to nothing.
+
+    A window surges if its sum reaches ``surge`` or, on a page that never gets that dense, the page's highest.
+    """
+    before = [0, *accumulate(weights)]
+    windows = [range(line, min(line + window, len(weights))) for line in range(len(weights))]
+    sums = [before[lines.stop] - before[lines.start] for lines in windows]
+    threshold = min(surge, max(sums, default=0))
+    for has_text, run in groupby(range(len(sums)), key=lambda line: sums[line] > 0):
+        if has_text:
+            lines = list(run)
+            surges = [max(windows[line], key=weights.__getitem__) for line in lines if sums[line] >= threshold]
+            yield Run(lines[0], surges, lines[-1] + 1)
+
+
+def _weight(line: Line) -> int:
+    """A line that is all links is navigation, unless it is a heading or a paragraph of a declared article."""
+    if not line:
+        return 0
+    element = line.element
+    weight = ceil(line.plain_chars * line.holder.trust * (ARTICLE_FACTOR if element.article else 1))
+    return weight or int(bool(element.heading or (element.article and element.tag == "p")))
+
+
+def _stretch(lines: list[Line], run: Run) -> list[Block]:
+    """The text of a run, less any thin fringe that blank lines set apart before its first surge or after its last."""
+    start, end = (run.surges[0], run.surges[-1]) if run.surges else (run.start, run.dive)
+    while start > run.start and lines[start - 1]:
+        start -= 1
+    while end < run.dive and lines[end]:
+        end += 1
+    return list(filter(_weight, lines[start:end]))
+
+
+def _mass(blocks: list[Block]) -> int:
+    titled = any(block.element.heading == "h1" for block in blocks)
+    return sum(map(_weight, blocks)) * (TITLE_FACTOR if titled else 1)
 
 
 def _lay_out(blocks: list[Block], window: int) -> list[Line]:
     """The blocks with blank lines between: nearly a window for one container crossed, a whole one for more."""
     lines: list[Line] = [*blocks[:1]]
     for above, below in pairwise(blocks):
-        crossed = _containers_crossed(above.element, below.element)
+        is_apart = above.holder.suspect is not below.holder.suspect
+        crossed = 2 if is_apart else _containers_crossed(above.element, below.element)
         lines += [None] * (0, window - 1, window)[crossed] + [below]
     return lines
 
 
 def _containers_crossed(above: Element, below: Element) -> int:
     """0, 1, or 2 for any more. A declared article is all one container, and a heading belongs to what follows."""
+    if above.heading == "h1" and below.heading != "h1":
+        return 0
     if above.article is not below.article:
-        is_its_title = above.heading == "h1" and above.article and below.article and below.heading != "h1"
-        return 0 if is_its_title and below.article.parent.article is above.article else 2
-    if above.article and above.article.tag != "main":
+        return 2
+    if above.container is below.container or (above.article and above.article.tag != "main"):
         return 0
-    first, second, crossed = _surrounding(above), _surrounding(below), 0
-    allowance = {"": 0, "h1": 2}.get(above.heading, 1)
+    first, second, crossed, allowance = _surrounding(above), _surrounding(below), 0, bool(above.heading)
     while first is not second and crossed < 2 + allowance:
         if first.depth < second.depth:
             first, second = second, first
         first, crossed = first.parent.container, crossed + 1
-    return 0 if above.container is below.container else max(crossed - allowance, 0)
+    return max(crossed - allowance, 0)
 
 
 def _surrounding(element: Element) -> Element:
@@ -91,47 +153,17 @@ def _surrounding(element: Element) -> Element:
     return (element.parent or element).container
 
 
-def _stretches(lines: list[Line], window: int, surge: int) -> Iterator[list[Block]]:
-    """The blocks from each surge to the next dive, less any thin fringe that blank lines set apart at either end."""
-    before = [0, *accumulate(line.weight if line else 0 for line in lines)]
-    sums = [before[min(start + window, len(lines))] - before[start] for start in range(len(lines))]
-    threshold = max(1, min(surge, max(sums, default=0)))
-    surges: list[int] = []
-    for position in range(len(lines) + 1):
-        if surges and not any(lines[position : position + window]):
-            start, end = surges[0], surges[-1]
-            while start and lines[start - 1]:
-                start -= 1
-            while end < len(lines) and lines[end]:
-                end += 1
-            yield _without_menus([line for line in lines[start:end] if line])
-            surges = []
-        elif position < len(lines) and sums[position] >= threshold:
-            in_window = range(position, min(position + window, len(lines)))
-            surges.append(max(in_window, key=lambda line: before[line + 1] - before[line]))
-
-
-def _without_menus(blocks: list[Block]) -> list[Block]:
-    """Lines that are all links are navigation, unless they are headings or paragraphs of a declared article."""
-    return [
-        block
-        for block in blocks
-        if block.weight or block.element.heading or (block.element.article and block.element.tag == "p")
-    ]
-
-
-def _mass(blocks: list[Block]) -> int:
-    titled = any(block.element.heading == "h1" for block in blocks)
-    return sum(block.weight for block in blocks) * (TITLE_FACTOR if titled else 1)
-
-
-def _continues(stretch: list[Block], best: list[Block]) -> bool:
-    """Whether a stretch lies in the same article or container as the best, or in a sibling of the same kind."""
-    own, other = stretch[-1].element, best[-1].element
-    if own.article is not other.article:
+def _continues(above: Block, below: Block) -> bool:
+    """Whether two blocks would follow each other but for what lies between, or stand in like parts of one column."""
+    if above.holder.suspect is not below.holder.suspect:
         return False
-    if own.container is other.container or (own.article and own.article.tag != "main"):
+    if not _containers_crossed(above.element, below.element):
         return True
-    own, other = own.container, other.container
-    alike = own.tag == other.tag and own.names == other.names and bool(own.names or own.tag == "section")
-    return alike and own.parent is other.parent
+    own, other, is_named = above.element.container, below.element.container, False
+    for _ in range(_KINSHIP_LEVELS if above.element.article is below.element.article else 0):
+        if (own.tag, own.depth, own.names.split()[:1]) != (other.tag, other.depth, other.names.split()[:1]):
+            break
+        is_named |= bool(own.names) or own.tag == "section"
+        if (own := own.parent.container) is (other := other.parent.container):
+            return is_named
+    return False

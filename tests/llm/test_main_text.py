@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies
 
-from lendlake.llm.main_text import extract_main_text, main_text
+from lendlake.llm.main_text import extract_main_text, main_text, surges_and_dives
 from lendlake.llm.queries import page_main_texts
 from tests.llm.corpus import by_id, prose
 from tests.support import rows_of, sample_tables
@@ -20,6 +20,8 @@ STORY = f"<h1>{BLOCKS[0]}</h1>{BODY}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(12)) + "</ul>"
 CHATTER = "".join(f"<div><b>reader {n}</b><p>{prose(50 + n, 70)}</p></div>" for n in range(6))
 BLURB = prose(3, 12)
+UNTITLED = STORY.replace("h1>", "h2>")
+WIDGET = '<div class="elementor-widget"><div class="elementor-widget-container">{}</div></div>'
 
 LAYOUTS = {
     "declared": f"""<header><h1>Site</h1>{BLURB}</header><nav>{MENU}</nav><main><article>{STORY}
@@ -46,6 +48,15 @@ LAYOUTS = {
     ),
     "teasers": f"<div>{STORY}</div><div><article><p>{BLURB}</p></article></div>",
     "cut off": f"<nav>{MENU}</nav><article>{STORY}<p><a hre",
+    "comments open": f'<div>{MENU}</div><article class="post comments-open">{UNTITLED}</article><div>{BLURB}</div>',
+    "page builder": MENU + "".join(map(WIDGET.format, re.split("(?=<p>Hi|<p>C|<p>End)", STORY))),
+    "blog widget": f'<div class="widget Blog">{STORY.replace("h1>", "h3>")}</div><div><p>{BLURB}</p></div>',
+    "form without a title": f"<form><div>{MENU}</div><div>{UNTITLED}</div></form>",
+    "wrapper named after its sidebar": f'<h1>{BLOCKS[0]}</h1><div class="content-sidebar-wrap"><article>{BODY}',
+    "sections named by their subject": "<article>"
+    + STORY.replace("<p>A.</p>", '<section id="related-work"><p>A.</p></section><section id="binary-search">'),
+    "all of it named wrongly": f'<div>{MENU}</div><div class="sidebar">{STORY}</div><div class="ad">{BLURB}</div>',
+    "advert before the last line": "<div>" + STORY.replace("<p>End.", f'<div class="wp-ad-slot">{BLURB}</div><p>End.'),
 }
 
 
@@ -54,6 +65,31 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_a_name_on_a_word_takes_nothing_out_of_its_sentence():
+    page = '<p>see <a href="/x" class="search-link">this study</a> for <span class="ad">more</span></p>'
+    assert main_text(page) == "see this study for more"
+
+
+def test_the_window_and_the_surge_decide_what_is_kept():
+    near, story = prose(7, 10), prose(8, 80)
+    page = f"<div><p>{near}</p><div><p>{story}</p></div></div>"
+    assert main_text(page) == story
+    assert main_text(page, surge=50) == f"{near}\n{story}"
+
+
+@given(strategies.lists(strategies.sampled_from([0, 0, 0, 1, 40, 120])), strategies.integers(1, 4))
+def test_surges_and_dives_equal_a_plain_walk_over_the_line_blocks(weights, window):
+    blocks = [sum(weights[line : line + window]) for line in range(len(weights) + 1)]
+    expected, surged_at = [], None
+    for line, block in enumerate(blocks):
+        if surged_at is None and block and block >= min(100, max(blocks)):
+            surged_at = line + weights[line : line + window].index(max(weights[line : line + window]))
+        elif surged_at is not None and not block:
+            expected.append((surged_at, line))
+            surged_at = None
+    assert [(run.surges[0], run.dive) for run in surges_and_dives(weights, window, 100) if run.surges] == expected
+
+
 def test_references_white_space_and_inline_markup():
     page = """<TITLE>no</TITLE><!-- <p>no</p> --><P title="a>b"> caf&eacute; &amp;lt; un<B>bro</B>ken\n\t&#x41;&nbsp;
         1 < 2 <a href='/x'>a link</a><img alt="no"><style>p{}</style></P><ul><li>one<li>two</ul>"""
@@ -73,6 +109,7 @@ def test_odd_and_very_large_pages(spark):
         None: "",
         "": "",
         f"<nav>{MENU}</nav>": "",
+        f'<div class="ad">{BLURB}</div>': "",
         "plain text": "plain text",
         "<div>" * 30_000 + "deep": "deep",
         "x" + '<a b="' * 30_000: "x",
@@ -91,3 +128,4 @@ def test_sample_pages_give_their_article_elements(spark):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
         text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         assert list(result[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]
+        assert main_text(page["html"].replace("article>", "div>")) == text
