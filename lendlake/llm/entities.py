@@ -17,11 +17,44 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from lendlake.llm.person_names import CJK_SURNAMES, CJK_TITLES, GENDERS, TITLES, family_name, script_of
+from lendlake.llm.person_names import (
+    AFTER_PERSON,
+    BEFORE_PERSON,
+    BEFORE_THING,
+    CJK_SURNAMES,
+    CJK_TITLES,
+    COMMON_WORDS,
+    GENDERS,
+    THING_ENDINGS,
+    THING_WORDS,
+    TITLES,
+    family_name,
+    script_of,
+)
 
 SECRET_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|sk-|hf_|eyJ"
 NATIONAL_ID_LETTERS = "trwagmyfpdxbnjzsqvhlcke"
 
+# The countries whose IBANs have each length.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
+
 # The words within an address that do not tell which it is: French kinds of street, particles, and German endings.
 FRENCH_STREETS = "[Rr]ue|avenue|boulevard|chemin|impasse|allée"
 STREET_PARTICLES = "de|del|des|du|la|las|los"
@@ -94,6 +127,11 @@ def _assigned_secret(text: str) -> str | None:
     return text if any(map(str.isdigit, text)) or (len(text) >= 20 and text.isalnum()) else None
 
 
+def _password(text: str) -> str | None:
+    """Anything but a plain word, a row of signs, or the name of a variable or function."""
+    return None if regex.fullmatch(r"\W*|[$<{%]*(?:\p{Lu}?[\p{Ll}_.]*|[\p{Lu}_]+)(?:[>}%]*|[(\[].*)", text) else text
+
+
 @dataclass(frozen=True)
 class Detector:
     """``find`` is only run on texts that match ``gate``, a looser RE2 expression that Arrow applies in bulk."""
@@ -128,25 +166,39 @@ _GIVEN = [form for name in GENDERS if script_of(name[0]) != "CJK" for form in (n
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,30}(?:-\p{Lu}\p{L}{1,30})?"
 _PARTICLE = r"(?:(?:van|von|der|de|del|la|di|da)[ ]){0,2}"
 _INTRODUCTIONS = ("my name is", "mein name ist", "ich heiße", "je m'appelle", "me llamo", "mi nombre es", "меня зовут")
+_GAP = r"(?:[ \t\xa0]{1,3}|[ \t]?\r?\n[ \t]{0,8})"
+_NO_NAME = r"(?!(?:\L<titles>|(?i:\L<common>))\b)"
+_MORE_WORDS = rf"(?:[ ](?:\p{{Lu}}\.[ ])?{_PARTICLE}{_NO_NAME}(?P<word>{_NAME_WORD}))"
 _FULL_NAME = regex.compile(
-    rf"""\b(?:(?:(?P<title>\L<titles>)\.?[ ]){{1,3}}{_PARTICLE}(?P<word>{_NAME_WORD})
-           | (?P<introduction>(?i:\L<introductions>))[ ](?!\L<titles>\b)(?P<word>{_NAME_WORD})
-           | (?P<word>\L<given>)(?=[ ]))
-         (?:[ ](?:\p{{Lu}}\.[ ])?{_PARTICLE}(?!\L<titles>\b)(?P<word>{_NAME_WORD})){{0,2}}\b""",
+    rf"""\b(?:(?:(?P<title>\L<titles>)\.?{_GAP}){{1,3}}{_PARTICLE}(?P<word>{_NAME_WORD})
+           | (?P<introduction>(?i:\L<introductions>)){_GAP}(?!\L<titles>\b)(?P<word>{_NAME_WORD})
+           | (?P<word>\L<given>){_GAP}(?:\p{{Lu}}\.[ ])?{_PARTICLE}{_NO_NAME}(?P<word>{_NAME_WORD})
+           | (?P<unannounced>)(?=\p{{Lu}}){_NO_NAME}(?P<word>{_NAME_WORD})(?<=\p{{Ll}})(?![ ]\L<given>[ ]\p{{Lu}})
+         ){_MORE_WORDS}*\b""",
     regex.VERBOSE,
     titles=list(TITLES),
     introductions=_INTRODUCTIONS,
     given=_GIVEN,
+    common=COMMON_WORDS,
 )
 _CJK_NAME = regex.compile(rf"([{CJK_SURNAMES}])(\p{{Han}}{{0,2}}?)({'|'.join(CJK_TITLES)})")
+_WORD_BEFORE = regex.compile(r"(?r)(\p{L}*)[:,]?\s?")
+_WORD_AFTER = regex.compile(r",? ?(?:(?P<mailbox>[<(]\S{1,64}@)|(?P<word>['’]?\p{L}*))")
+_SENTENCE_START = regex.compile(r"(?r)(?:^|[.!?\n])\W{0,4}")
+_LOWER_CASE_WORD = regex.compile(r"(?<!\S)\p{Ll}+(?=[.,;:]?(?!\S))")
 _CAPITALISED = regex.compile(rf"\b{_NAME_WORD}\b")
 
 
 def _find_names(text: str) -> Iterator[Mention]:
-    """A title, a known given name or "my name is" introduces a person, whose names then count all over the text."""
+    """A title, a known given name, "my name is" or a likely run of capitalised words introduces a person.
+
+    Each of their names then counts all over the text.
+    """
     introduced: dict[str, tuple[str, str]] = {}
     for match in _FULL_NAME.finditer(text):
         words, titles = [word.lower() for word in match.captures("word")], match.captures("title")
+        if match["unannounced"] is not None and (len(words) < 2 or _name_score(match) < 1):
+            continue
         if len(set(words)) < 2 and not titles:
             if match["introduction"]:
                 introduced.setdefault(words[0], (_given_kind(GENDERS.get(words[0], "")), words[0]))
@@ -164,6 +216,30 @@ def _find_names(text: str) -> Iterator[Mention]:
             yield Mention(*match.span(), *entity)
 
 
+def _name_score(run: regex.Match) -> int:
+    """The evidence that capitalised words name a person, from their shape and from the words on either side.
+
+    A capital that opens a sentence is no evidence, unless the words stand alone, as in a signature or a list.
+    """
+    text, words, (start, end) = run.string, run.captures("word"), run.span()
+    before, after = _WORD_BEFORE.match(text, 0, start)[1].lower(), _WORD_AFTER.match(text, end)
+    opens_sentence = bool(_SENTENCE_START.match(text, 0, start)) and text[end : end + 1] not in ("", *",;\r\n")
+    cues = (before in BEFORE_PERSON) + (after["word"] in AFTER_PERSON) + 2 * bool(after["mailbox"])
+    things = sum(_is_ordinary_word(word, text) for word in words)
+    return (len(words) <= 3 and not opens_sentence) + cues - 2 * (before in BEFORE_THING) - 2 * things
+
+
+def _is_ordinary_word(word: str, text: str) -> bool:
+    if word.isupper() or word.lower() in THING_WORDS or word.endswith(THING_ENDINGS):
+        return True
+    return word.lower().removesuffix("s") in _lower_case_words(text)
+
+
+@lru_cache(maxsize=1)
+def _lower_case_words(text: str) -> frozenset[str]:
+    return frozenset(word[0].removesuffix("s") for word in _LOWER_CASE_WORD.finditer(text))
+
+
 def _find_cjk_names(text: str) -> Iterator[Mention]:
     for match in _CJK_NAME.finditer(text):
         yield Mention(*match.span(1), "surname", match[1])
@@ -176,10 +252,18 @@ def _given_kind(gender: str) -> str:
 
 
 _SECRET_WORDS = "token|secret|passw(?:or)?d|pwd|(?:api|access|private|secret)[_-]?key"
+_PHONE_CUES = "tel|tél|tlf|telephone|telefon|teléfono|téléphone|phone|mobile|móvil|handy|cell|fax|call|whatsapp|тел"
+_NUMBERING_CUES = r"\b(?:section|chapter|clause|paragraph|figure|table|step|item|version|release|build|ver|v)\.?|§"
 _STREET_WORDS = "Street|Avenue|Road|Boulevard|Lane|Drive|Terrace"
 _SPANISH_STREETS = "[Cc]alle|[Aa]venida|[Pp]aseo|[Pp]laza"
 _STREET_NAME = rf"(?:(?:{STREET_PARTICLES})[ ]){{0,2}}{_NAME_WORD}(?:[ ]{_NAME_WORD}){{0,2}}"
+_ANNOUNCEMENTS = rf"(?:{'|'.join([*TITLES, *_GIVEN])}|(?i:{'|'.join(_INTRODUCTIONS)}))\.?[\s\xa0]"
+_CAPITALS = r"\p{Lu}\p{Ll}+ (?:(?:van|von|der?|del|la|d[ia]) )*\p{Lu}"
 _HOUSE_NUMBER = r"[0-9]{1,4}[a-z]?\b"
+_IBAN_BY_COUNTRY = "|".join(
+    rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:[ -]?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items()
+)
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 # In order of priority: a mention is dropped if it overlaps one of an earlier detector.
@@ -197,6 +281,13 @@ DETECTORS = (
         f"(?:{SECRET_PREFIXES})[A-Za-z0-9_-]{{16}}",
         rf"(?<![\w-])(?:{SECRET_PREFIXES})(?=[a-z_-]*+[A-Z0-9])[A-Za-z0-9_-]{{16,}}+(?:\.[A-Za-z0-9_-]{{10,}}+){{0,2}}",
     ),
+    _by_pattern(
+        "secret",
+        "(?i)passw|pwd",
+        r"""(?i)(?:passw(?:or)?d|passwort|pwd)["']?[ \t]*+[:=][ \t]*+
+            (?:(["'])\K(?:(?!\1).){4,128}+(?=\1)|\K[^\s"']\S{2,}(?<![.,;]))""",
+        _password,
+    ),
     _by_pattern(
         "secret",
         f"(?i){_SECRET_WORDS}|bearer",
@@ -204,6 +295,7 @@ DETECTORS = (
              (?:["']\K[^\s"']{{6,}}+(?=["'])|\K[\w+/=-]{{8,}}+)""",
         _assigned_secret,
     ),
+    _by_pattern("iban", "[A-Z]{2}[0-9]{2}", rf"\b(?:{_IBAN_BY_COUNTRY})(?![0-9])", _iban),
     _by_pattern(
         "iban", "[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b", _iban
     ),
@@ -216,7 +308,11 @@ DETECTORS = (
     ),
     _by_pattern("ssn", "[0-9]{3}-[0-9]{2}-", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!\w|-[0-9])", significant),
     _by_pattern("national_id", "[0-9]{7}-?[A-Z]", r"\b(?:[0-9]|[XYZ]-?)[0-9]{7}-?[A-Z]\b", _national_id),
-    _by_pattern("ipv4", r"[0-9]\.[0-9]+\.[0-9]", rf"(?<!\w|[0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.[0-9])"),
+    _by_pattern(
+        "ipv4",
+        r"[0-9]\.[0-9]+\.[0-9]",
+        rf"(?=[0-9])(?<!\w|[0-9]\.|(?i:{_NUMBERING_CUES})[ ]?){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.[0-9])",
+    ),
     _by_pattern(
         "ipv6", ":[0-9a-fA-F]*:", r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{0,4}(?![\w:])", _ipv6
     ),
@@ -231,6 +327,14 @@ DETECTORS = (
             )(?!\w|[.-][0-9])""",
         _phone,
     ),
+    _by_pattern(
+        "phone",
+        "[0-9][0-9 ()./-]{6}",
+        rf"""(?i)\b(?:{_PHONE_CUES})(?:[ ](?:me|us|at|on|number|no|is)\b){{0,3}}[.:\s]{{1,3}}
+             (?![0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\b|[0-9]{{1,2}}[./][0-9]{{1,2}}[./][0-9]{{4}}\b)
+             \K(?:\([0-9]{{1,5}}\)[ ]?)?[0-9](?:[ ./-]?[0-9]){{4,13}}(?!\w)""",
+        _phone,
+    ),
     _by_pattern(
         "street",
         f" (?:{_STREET_WORDS})",
@@ -245,7 +349,7 @@ DETECTORS = (
                | \p{{Lu}}\p{{Ll}}{{2,30}}?(?:er[ ])?(?i:{STREET_ENDINGS})[ ]{_HOUSE_NUMBER})""",
         str.lower,
     ),
-    Detector(rf"(?:{'|'.join([*TITLES, *_GIVEN])}|(?i:{'|'.join(_INTRODUCTIONS)}))\.? ", _find_names),
+    Detector(f"{_ANNOUNCEMENTS}|{_CAPITALS}", _find_names),
     Detector("|".join(CJK_TITLES), _find_cjk_names),
 )
 _ANY_GATE = "|".join(f"(?:{detector.gate})" for detector in DETECTORS)

@@ -46,6 +46,44 @@ TITLES = {
 CJK_TITLES = {"先生": "m", "女士": "f", "小姐": "f"}
 CJK_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗郑梁谢宋唐许韩冯邓曹彭"
 
+# Capitalised words that are no part of a person's name: those that open sentences, and the heads of other names.
+COMMON_WORDS = frozenset(
+    """
+    a about after all also an and any are as ask at because before both but by call can contact dear do each every for
+    from had has have he hello her here hi his how however i if in is it its just let many meet more most my new no not
+    note now of on one only or other our please regards see she since so some such thank thanks that the their then
+    there these they this those to today two under use was we were what when where which while who why with yes
+    yesterday you your
+    am auf aus das dem den der des die ein eine er es für ich ihr ihre im mein meine mit sein seine sie und von wir zu
+    au avec ce con dans del el elle en et il la las le les los nous para por pour sur un una une y
+    """.split()
+)
+THING_WORDS = frozenset(
+    """
+    monday tuesday wednesday thursday friday saturday sunday january february march july september october november
+    december north south east west united states kingdom republic city county island lake river mount san santa saint
+    street avenue road boulevard lane drive terrace square park bridge airport station hotel hospital church museum
+    avenida calle paseo plaza rue straße allee
+    school college university institute bank company group inc ltd corp gmbh council court office agency center centre
+    day prize award act law general public national international open free software source code data system systems
+    service services license licence commons copyright rights version standard chapter section figure table
+    """.split()
+)
+# Endings of English and German nouns and adjectives that hardly any name has.
+THING_ENDINGS = tuple(
+    "tion tions sion ment ments ness ity ics ical ional ology ware tive able ious ting ning heit keit".split()
+)
+
+# What stands before a person, before a thing or place, and after a person.
+BEFORE_PERSON = frozenset("ask asked author by cc contact dear hello hi met named regards signed thanks told".split())
+BEFORE_THING = frozenset("a an at in near see the this".split())
+AFTER_PERSON = frozenset(
+    """
+    's ’s added and arrived asked called came died explained from had has is joined left lives met paid replied said
+    says sent signed spoke told visited was went who will works wrote
+    """.split()
+)
+
 # A made-up surname is one or more stems and an ending.
 SURNAME_STEMS = {
     "LATIN": "al bar bel bran cal car dal dor fal fen gar hal kel lan lor mar mel nor pel ral sel tor val wes".split(),

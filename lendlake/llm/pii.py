@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.columns import stack
+from lendlake.functions.columns import named, one_of, stack
 from lendlake.llm.entities import Mention, find_mentions
-from lendlake.llm.surrogates import ATTEMPTS_PER_LENGTH, rewrite, surrogate
+from lendlake.llm.surrogates import ATTEMPTS_PER_LENGTH, NAME_KINDS, rewrite, surrogate
 from lendlake.llm.tasks import ship_package, sliced_udf, spread, whole_text
 from lendlake.storage.workspace import materialize
 
+MAX_BROADCAST_DIGESTS = 1_000_000
+
 _MENTIONS = "array<struct<start: int, end: int, kind: string, value: string>>"
 _MENTION_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "value": pa.string()})
 
@@ -30,7 +32,8 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
     A text without any, also a null or empty one, stays exactly as it is. Every row is kept, repeated
     or not; other columns are not searched, and any with the two new names are replaced. The result
     depends on ``key`` and the corpus alone. Documents with mentions are stored unmasked in the shared
-    folder on the way, so that folder needs the same protection as the input.
+    folder on the way, so that folder needs the same protection as the input. Very long texts are searched
+    whole, and an empty table stays empty.
     """
     if not key:
         raise ValueError("surrogates need a key")
@@ -42,13 +45,19 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
     numbered = scanned.where("size(mentions) > 0").withColumn("row", F.monotonically_increasing_id())
     affected = materialize(numbered, "pii")
 
-    named = affected.selectExpr("row", "inline(array_distinct(arrays_zip(mentions.kind, mentions.value)))")
-    retried = assign_surrogates(named, key).where("attempt > 0")
-    retries = named.join(retried, ["kind", "value"]).groupBy("row")
-    retries = retries.agg(F.collect_list(F.struct("kind", "value", "attempt")).alias("retries"))
-    replaced = affected.join(retries, "row", "left").withColumn("doc", F.col("doc").withField("text", _rewritten(key)))
-
-    rows = stack(scanned.where("size(mentions) = 0"), replaced.select("doc", "mentions"))
+    mentioned = affected.selectExpr("row", "inline(array_distinct(arrays_zip(mentions.kind, mentions.value)))")
+    exceptions = mentioned.join(_exceptions(assign_surrogates(mentioned, key)), ["kind", "value"])
+    settled = exceptions.groupBy("row").agg(*named(settled="collect_list((kind, value, surrogate))"))
+    replaced = affected.join(settled, "row", "left").withColumn("doc", F.col("doc").withField("text", _rewritten(key)))
+
+    if affected.count() <= MAX_BROADCAST_DIGESTS:
+        known = affected.selectExpr("unhex(sha2(doc.text, 256)) AS digest")
+        clean = others.join(F.broadcast(known), F.unhex(F.sha2("text", 256)) == known["digest"], "left_anti")
+        untouched = clean.select(F.struct("*").alias("doc"), F.array().cast(_MENTIONS).alias("mentions"))
+    else:
+        # Searching the texts again costs less than shuffling them for the join.
+        untouched = scanned.where("size(mentions) = 0")
+    rows = stack(untouched, replaced.select("doc", "mentions"))
     kinds = "array_sort(array_distinct(mentions.kind)) AS kinds"
     return rows.selectExpr("doc.*", "size(mentions) AS n_replaced", kinds)
 
@@ -85,6 +94,47 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     return assigned
 
 
+def _exceptions(assigned: DataFrame) -> DataFrame:
+    """The surrogates that a task cannot derive from the key: those of a later attempt, and mailboxes with an owner."""
+    retried, names = assigned.where("attempt > 0"), assigned.where(one_of("kind", NAME_KINDS))
+    if names.isEmpty():
+        return retried
+    owned = materialize(_owned_mailboxes(assigned.where("kind = 'email'"), names), "mailboxes")
+    return stack(retried.join(owned, ["kind", "value"], "left_anti"), owned)
+
+
+def _owned_mailboxes(addresses: DataFrame, names: DataFrame) -> DataFrame:
+    """New surrogates for the addresses whose mailbox spells a name of the corpus, made of that name's surrogate.
+
+    Where that would be a real address, another's surrogate or the new one of two addresses, the old one stays.
+    """
+
+    def spelled(name: str) -> str:
+        return f"translate({name}, 'áàâäãçéèêëíîïñóôöõúûü', 'aaaaaceeeeiiinoooouuu')"
+
+    def pieces(address: str) -> str:
+        return rf"regexp_extract_all(substring_index({address}, '@', 1), r'\pL+|\PL+', 0)"
+
+    of_kind = {"given": "kind != 'surname'", "family": "kind = 'surname'"}
+    spellings = names.groupBy(*named(own=spelled("value"))).agg(
+        *named(**{name: f"min({spelled('surrogate')}) FILTER (WHERE {kinds})" for name, kinds in of_kind.items()})
+    )
+    parts = (
+        addresses.selectExpr("*", f"{pieces('value')} AS old", f"{pieces('surrogate')} AS new")
+        .selectExpr("*", "posexplode(new) AS (place, drawn)")
+        .selectExpr("kind", "value", "surrogate", "place", "drawn", f"{spelled('get(old, place)')} AS own")
+        .join(spellings, "own", "left")
+        .selectExpr("*", "coalesce(IF(place = 0, given, NULL), family, given, drawn) AS piece")
+    )
+    mailbox = "array_join(sort_array(collect_list((place, piece))).piece, '')"
+    wished = parts.groupBy("kind", "value", "surrogate").agg(
+        *named(wish=f"concat({mailbox}, '@', substring_index(surrogate, '@', -1))")
+    )
+    claims = wished.selectExpr("*", "explode(array(wish, value, surrogate)) AS claimed").groupBy("kind", "claimed")
+    unrivalled = claims.agg(*named(value="IF(count(*) = 1, min(value) FILTER (WHERE claimed = wish), NULL)"))
+    return unrivalled.where("value IS NOT NULL").selectExpr("kind", "value", "claimed AS surrogate")
+
+
 def _detect(texts: pa.Array) -> pa.ListArray:
     return pa.array(find_mentions(texts), pa.list_(_MENTION_TYPE))
 
@@ -93,9 +143,9 @@ def _rewritten(key: bytes) -> Column:
     def apply(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:
             texts = []
-            for text, mentions, retries in zip(*columns, strict=True):
-                attempts = {(retry["kind"], retry["value"]): retry["attempt"] for retry in retries.as_py() or ()}
-                texts.append(rewrite(text.as_py(), (Mention(**found) for found in mentions.as_py()), key, attempts))
+            for text, mentions, exceptions in zip(*columns, strict=True):
+                settled = {(entry["kind"], entry["value"]): entry["surrogate"] for entry in exceptions.as_py() or ()}
+                texts.append(rewrite(text.as_py(), (Mention(**found) for found in mentions.as_py()), key, settled))
             yield pa.array(texts, pa.string())
 
-    return F.arrow_udf(apply, "string")(whole_text("doc.text"), "mentions", "retries")
+    return F.arrow_udf(apply, "string")(whole_text("doc.text"), "mentions", "settled")

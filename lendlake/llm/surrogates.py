@@ -37,6 +37,7 @@ from lendlake.llm.person_names import (
 ATTEMPTS_PER_LENGTH = 4
 
 _GIVEN_KINDS = {"female_name": "f", "male_name": "m", "given_name": "fm"}
+NAME_KINDS = ("surname", *_GIVEN_KINDS)
 _POURED_KINDS = frozenset({"card", "iban", "national_id", "phone", "ssn"})
 _OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
 
@@ -124,11 +125,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     return draws.like(value + padding)
 
 
-def rewrite(text: str, mentions: Iterable[Mention], key: bytes, attempts: Mapping[tuple[str, str], int]) -> str:
-    """``text`` with each mention replaced. ``attempts`` has the entities whose first surrogate collided."""
+def rewrite(text: str, mentions: Iterable[Mention], key: bytes, settled: Mapping[tuple[str, str], str]) -> str:
+    """``text`` with each mention replaced. ``settled`` has the surrogates that are not their entity's first."""
     parts, position = [], 0
     for start, end, kind, value in mentions:
-        stand_in = surrogate(key, kind, value, attempts.get((kind, value), 0))
+        stand_in = settled.get((kind, value)) or surrogate(key, kind, value)
         parts += [text[position:start], _styled(stand_in, kind, text[start:end])]
         position = end
     return "".join([*parts, text[position:]])
@@ -148,7 +149,7 @@ def _styled(stand_in: str, kind: str, original: str) -> str:
     if kind == "street":
         words = zip(original.split(), stand_in.split(), strict=True)
         return " ".join(new.title() if old[0].isupper() else new for old, new in words)
-    if kind in ("surname", *_GIVEN_KINDS):
+    if kind in NAME_KINDS:
         return stand_in.title()
     capitals = {place for place, sign in enumerate(original) if sign.isupper()}
     return "".join(sign.upper() if place in capitals else sign for place, sign in enumerate(stand_in))
