@@ -9,6 +9,7 @@ shuffles anything.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from os import PathLike
@@ -46,7 +47,8 @@ def encode_texts(docs: DataFrame, ranks_path: str | PathLike, text: str = "text"
     """Add ``token_ids``, the ids of each whole text, without special tokens.
 
     ``ranks_path`` is a local file with a base64 token and its rank on each line. A null or empty text
-    has no ids. Every row is kept, repeated or not, and a column named ``token_ids`` is replaced.
+    has no ids. Every row is kept, repeated or not; an empty table stays empty, and a column named
+    ``token_ids`` is replaced. A very long pre-token takes about 70 bytes of memory for each of its own.
     """
     ranks = _broadcast_ranks(docs.sparkSession, ranks_path)
     encode = sliced_udf(docs.sparkSession, lambda texts: _codec(ranks.value).encode(texts), "array<int>")
@@ -56,8 +58,8 @@ def encode_texts(docs: DataFrame, ranks_path: str | PathLike, text: str = "text"
 def decode_tokens(rows: DataFrame, ranks_path: str | PathLike, token_ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that each list of ids stands for, which need not end on a whole character.
 
-    A null or empty list gives no bytes, and a null or unknown id gives U+FFFD. Every row is kept, and
-    a column named ``decoded`` is replaced.
+    A null or empty list gives no bytes, and a null or unknown id gives U+FFFD. Every row is kept; an empty
+    table stays empty, and a column named ``decoded`` is replaced.
     """
     ranks = _broadcast_ranks(rows.sparkSession, ranks_path)
     decode = sliced_udf(rows.sparkSession, lambda lists: _codec(ranks.value).decode(lists), "binary")
@@ -143,23 +145,28 @@ def pre_tokens(text: str) -> list[str]:
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge the adjacent parts of lowest rank, leftmost first, until no two form a token.
 
-    A part is known by its first byte, and has no successor once it is absorbed. Heap entries go
-    stale when a neighbour merges, and are skipped when they no longer span exactly two parts.
+    A part is known by its first byte, and has no successor once it is absorbed. A heap entry is one number,
+    a pair's rank above its place, and is stale once ``queued`` holds another rank for that place.
     """
     size, rank_of = len(piece), ranks.get
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+    following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
+    queued = array("i", [rank_of(piece[at : at + 2], -1) for at in range(size - 1)] + [-1])
+    heap = [rank << 32 | at for at, rank in enumerate(queued) if rank >= 0]
     heapify(heap)
     while heap:
-        _, start, end = heappop(heap)
-        middle = following[start]
-        if not middle or following[middle] != end:
+        rank, start = divmod(heappop(heap), 1 << 32)
+        if queued[start] != rank:
             continue
-        following[start], following[middle], preceding[end] = end, 0, start
-        if start and (rank := rank_of(piece[preceding[start] : end])) is not None:
-            heappush(heap, (rank, preceding[start], end))
-        if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
-            heappush(heap, (rank, start, following[end]))
+        middle, before = following[start], preceding[start]
+        end = following[middle]
+        following[start], following[middle], preceding[end], queued[middle] = end, 0, start, -1
+        queued[start] = rank = rank_of(piece[start : following[end]], -1) if end < size else -1
+        if rank >= 0:
+            heappush(heap, rank << 32 | start)
+        if start:
+            queued[before] = rank = rank_of(piece[before:end], -1)
+            if rank >= 0:
+                heappush(heap, rank << 32 | before)
     return [ranks[piece[start:end]] for start, end in enumerate(following[:size]) if end]
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import struct
 import sys
+import tracemalloc
 from functools import cache
 
 import pyarrow as pa
@@ -84,6 +85,21 @@ def test_digests_of_odd_long_and_repeated_texts(spark, tmp_path):
     assert rows_of(result) == expected
 
 
+def test_ten_megabytes_without_a_space():
+    text = "".join(f"{prose(seed, 15_000, 'bb')},".replace(" ", "") for seed in range(3)) * 28
+    assert len(text) > 10_000_000
+    assert codec().encode(pa.array([text])).values.to_numpy().tolist() == library().encode_ordinary(text)
+
+
+def test_a_long_pre_token_takes_few_bytes_for_each_of_its_own():
+    piece, vocabulary = prose(1, 12_000, "bb").replace(" ", "").encode(), ranks()
+    tracemalloc.start()
+    merge_bytes(piece, vocabulary)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 70 * len(piece)
+
+
 def test_clashing_columns_broken_bytes_and_empty_tables(spark):
     path = tokenizer_file(BYTE_RANKS)
     docs = spark.sql("SELECT CAST(X'61FF62' AS string) AS text, 'old' AS token_ids, 'old' AS decoded")
