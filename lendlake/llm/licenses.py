@@ -65,7 +65,8 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and any non-ASCII characters, numbered from 0 over the whole
     ``text``. Earlier ``rules`` have priority, also on the same words. A null or empty text has no words
-    and two empty lists. Every row is kept, repeated or not, and columns of the three names are replaced.
+    and two empty lists. Every row is kept, repeated or not; an empty table stays empty, and columns of
+    the three names are replaced. A very long text is searched whole.
     """
     catalogue = tuple(rules), tuple(phrases.items())
     scan = sliced_udf(docs.sparkSession, lambda texts: _scanner(*catalogue).scan(texts), _SCAN)

@@ -66,9 +66,22 @@ def test_containment_comes_before_priority():
     assert spans((0, 3), (0, 3)) == ["0"]
 
 
+def labels_by_every_rule(words: list[str]) -> set[str]:
+    """All rules over all words, with no prefilter, and overlaps settled by comparing each match with each other."""
+    line = " ".join(words)
+    found = [(*match.span(), rule) for rule in RULES for match in re.finditer(rule.pattern, line)]
+    kept = []
+    for start, end, rule in found:
+        is_inside = any(a <= start and end <= b and (a, b) != (start, end) for a, b, _ in found)
+        if not is_inside and all(end <= a or b <= start for a, b, _ in kept):
+            kept.append((start, end, rule))
+    return {rule.label for _, _, rule in kept if rule.kind != "denial"}
+
+
 def test_base_phrases_are_counted_wherever_they_stand(spark, tmp_path):
     texts = [*ODD_TEXTS, *STATEMENTS, "cc by cc_BY CC\n\nby écc by cc byé mit licenses", "mit", "license"]
-    texts.append(f"MIT license {prose(1, 300_000)} apache-license")
+    texts += [" ".join(STATEMENTS), f"MIT license {prose(1, 300_000)} apache-license"]
+    filler = set(texts[-1].split()[3:-1])
     result = by_id(license_findings(spark, write_corpus(tmp_path, documents=document_table(texts))))
     for doc_id, text in enumerate(texts):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
@@ -82,7 +95,8 @@ def test_base_phrases_are_counted_wherever_they_stand(spark, tmp_path):
         assert (row["n_words"], row["n_base"]) == (len(words), len(places))
         assert (row["first_word"], row["last_word"]) == (min(starts, default=None), max(starts, default=None))
         assert row["base_labels"] == ",".join(sorted(base))
-        assert row["labels"] == ",".join(sorted(base | set(labels(text or ""))))
+        own = labels_by_every_rule(words if len(words) < 1000 else [word for word in words if word not in filler])
+        assert row["labels"] == ",".join(sorted(base | own))
         assert 0 <= row["score"] <= 1 and (row["score"] > 0) == bool(row["labels"])
 
 
