@@ -3,7 +3,8 @@
 A source's repetition rate is its share of the wanted total over what it holds. Each document is
 repeated a Poisson number of times with that mean, drawn by inverting the distribution at a hash of
 its id. The draw needs no state, so a task that is run again repeats it exactly, and raising a weight
-only ever adds copies. The copies are then put in the order of another hash.
+only ever adds copies. The copies are then put in the order of another hash, which
+:func:`with_positions` numbers once they are stored.
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.tasks import ship_package, spread, with_fields
+from lendlake.llm.tasks import broadcast_up_to, ship_package, spread, with_fields
+from lendlake.operators.ordered import running_sum, scan
 from lendlake.storage.workspace import materialize
 
 MAX_BROADCAST_STEPS = 4_000_000
+MAX_BROADCAST_FILES = 1_000_000
 COPIES_PER_ROW = 256
 
 _DISTRIBUTION = "struct<fewest: long, steps: array<double>>"
@@ -100,6 +104,26 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0, copy_column: str
     return shuffled.orderBy("place").select("doc.*", *(F.col("copy").alias(name) for name in numbered))
 
 
+def with_positions(stored: DataFrame) -> DataFrame:
+    """Add each row's ``position``, from 0, in the order in which one job wrote the Parquet files of ``stored``.
+
+    Spark reads files in any order, so this is what a trainer replays or resumes an epoch by. Only the
+    files' row counts are shuffled. Rows that do not come straight from files are stored first, in their
+    present order. An empty table stays empty, and a column named ``position`` is replaced.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_positions(materialize(stored, "epoch"))
+    rows = stored.select(F.struct("*").alias("doc"), origin.file_name.alias("file"), origin.row_index.alias("row"))
+    sizes = materialize(rows.groupBy("file").count().withColumn("epoch", F.lit(0)), "epoch-files")
+    # A file's name starts with the number of its task, which outgrows its padding after 99,999.
+    ends = scan(sizes, ["epoch"], ["length(file)", "file"], {"end": running_sum("count")})
+    starts = broadcast_up_to(ends.selectExpr("file", "end - count AS start"), MAX_BROADCAST_FILES)
+    numbered = rows.join(starts, "file").select(F.col("doc").withField("position", F.expr("start + row")).alias("doc"))
+    return numbered.select("doc.*")
+
+
 def poisson_steps(mean: float) -> tuple[int, np.ndarray]:
     """The least count that can be drawn, and the cumulative probabilities at which the count goes up by one.
 

@@ -22,14 +22,14 @@ from lendlake.llm.language import identify_language, train_language_model
 from lendlake.llm.lexical_search import rank_documents
 from lendlake.llm.licenses import scan_licenses
 from lendlake.llm.main_text import extract_main_text
-from lendlake.llm.mixing import mix_sources
+from lendlake.llm.mixing import mix_sources, with_positions
 from lendlake.llm.near_duplicates import near_duplicates
 from lendlake.llm.pii import replace_personal_data
 from lendlake.llm.ragged import TOKEN_ID, packed_ids
 from lendlake.llm.tasks import sliced_udf
 from lendlake.llm.token_counts import count_tokens
 from lendlake.llm.token_store import read_token_store, write_token_store
-from lendlake.storage.workspace import new_folder
+from lendlake.storage.workspace import materialize, new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -93,8 +93,12 @@ def byte_pair_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: st
 
 
 def balanced_source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """One shuffled epoch in which each source's share of the characters follows the square root of its size."""
-    return mix_sources(read_corpus_table(spark, corpus_dir, "documents"), copy_column="copy")
+    """One shuffled epoch in which each source's share of the characters follows the square root of its size.
+
+    Each row has its ``position`` in the epoch and tells which ``copy`` of its document it is.
+    """
+    epoch = mix_sources(read_corpus_table(spark, corpus_dir, "documents"), copy_column="copy")
+    return with_positions(materialize(epoch, "epoch"))
 
 
 def embedding_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:

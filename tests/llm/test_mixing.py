@@ -1,16 +1,20 @@
 from __future__ import annotations
 
 import math
+import struct
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lendlake.llm import mixing
-from lendlake.llm.mixing import mix_sources, poisson_steps, repetition_rates
+from lendlake.llm.mixing import mix_sources, poisson_steps, repetition_rates, with_positions
+from lendlake.llm.queries import balanced_source_mix
 from tests.llm.corpus import ODD_TEXTS, documents
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, sample_tables
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +56,39 @@ def test_the_draw_depends_on_the_seed_but_not_on_partitions_or_the_join(corpus,
     assert mix_sources(corpus.repartition(5)).collect() == first
 
 
+def spark_hash(formats: str, *values: int) -> int:
+    """Spark's xxhash64 of ints ("i") and longs ("q"): each value's hash is the seed of the next."""
+    state = 42
+    for form, value in zip(formats, values, strict=True):
+        state = xxhash.xxh64_intdigest(struct.pack(f"<{form}", value), state)
+    return state - (state >> 63 << 64)
+
+
+def test_the_sample_epoch_equals_a_plain_inversion_row_by_row(spark):
+    docs, sizes, copies = pq.read_table(f"{sample_tables('sf0.01')}/documents.parquet").to_pylist(), Counter(), []
+    for doc in docs:
+        sizes[doc["source"]] += len(doc["text"])
+    for doc in docs:
+        rate = sizes.total() / sum(map(math.sqrt, sizes.values())) / math.sqrt(sizes[doc["source"]])
+        identity = spark_hash("iq", 0, doc["doc_id"])
+        left, copy = (identity % 2**64 >> 11) / 2**53, 0
+        while (left := left - math.exp(-rate) * rate**copy / math.factorial(copy)) >= 0:
+            copies.append((spark_hash("qq", identity, copy), doc["doc_id"], copy, doc["text"]))
+            copy += 1
+    expected = [(position, *row[1:]) for position, row in enumerate(sorted(copies))]
+    epoch = balanced_source_mix(spark, sample_tables("sf0.01"))
+    assert rows_of(epoch, "position", "doc_id", "copy", "text") == expected
+
+
+def test_positions_follow_the_written_order_however_the_files_are_read(spark, tmp_path):
+    rows = spark.range(0, 3000, numPartitions=12).where("id % 250 < id DIV 20").withColumn("position", F.lit("old"))
+    rows.write.option("maxRecordsPerFile", 100).parquet(str(tmp_path / "epoch"))
+    expected = list(enumerate(row.id for row in rows.collect()))
+    from_files = with_positions(spark.read.parquet(str(tmp_path / "epoch")))
+    assert rows_of(from_files, "position", "id") == rows_of(with_positions(rows), "position", "id") == expected
+    assert "SortMergeJoin" not in plan_of(from_files) and with_positions(rows.limit(0)).count() == 0
+
+
 def test_one_document_repeated_many_thousand_times(corpus):
     docs = corpus.withColumn("source", F.expr("if(doc_id = 7, 'rare', 'common')"))
     copies = mix_sources(docs, {"rare": 1}, copy_column="copy")
