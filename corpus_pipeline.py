@@ -1,16 +1,19 @@
 """From a corpus of documents to one shuffled epoch of token ids.
 
-Each stage takes all that the one before it kept. All but the last return the columns they were given.
+Each stage takes all that the one before it kept. All but the last return the columns they were given, whatever
+their names. Every stage reads whole texts of any length, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.bpe import encode_texts
 from lendlake.llm.language import identify_language, train_language_model
-from lendlake.llm.mixing import mix_sources
+from lendlake.llm.mixing import mix_sources, with_positions
 from lendlake.llm.near_duplicates import drop_near_duplicates
 from lendlake.llm.pii import replace_personal_data
 from lendlake.llm.queries import BYTE_RANKS, read_corpus_table, surrogate_key, tokenizer_file
@@ -21,33 +24,51 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop what a model fitted to the corpus's own labels rejects.
 
     Those are texts that are null, have no letter, or are in no language that it knows. A null ``lang``
-    is no reason to drop a document, but a corpus without any label teaches nothing and loses them all.
+    is no reason to drop a document, and rows that repeat a ``doc_id`` are judged one by one. Without any
+    label there is no model to judge by: that is logged, and every text with a letter is kept.
     """
-    judged = identify_language(_beside_text(docs), train_language_model(docs))
-    return _restored(judged.where("NOT rejected"), docs)
+    model = train_language_model(docs)
+    if not model.languages:
+        logging.getLogger(__name__).warning("no document has a language label, so none is dropped for its language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _restored(identify_language(_beside_text(docs), model).where("NOT rejected"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the smallest id. Texts without words are no duplicates."""
+    """Of each group of near duplicates, keep the smallest id.
+
+    Null texts and those without words are no duplicates. Rows that repeat a ``doc_id`` stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data. ``n_chars`` follows a changed text; every row stays."""
+    """Put surrogates in place of personal data. ``n_chars`` follows a changed text.
+
+    Every row stays, also one with a null text or a repeated ``doc_id``.
+    """
     masked = replace_personal_data(_beside_text(docs), surrogate_key(spark))
     n_chars = F.expr("if(n_replaced > 0, length(text), other.n_chars)")
     return _restored(masked.withColumn("other", F.col("other").withField("n_chars", n_chars)), docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch that evens out the sources. Copies keep their ``doc_id``; null is a source too."""
+    """Draw one shuffled epoch that evens out the sources. Copies keep their ``doc_id``; null is a source too.
+
+    Rows of one source that repeat a ``doc_id`` are drawn equally often, and a null text like any other.
+    """
     return mix_sources(docs)
 
 
 def encode_to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``lang`` and ``source`` with ``n_tokens`` and ``token_ids``; none for a null text."""
-    encoded = encode_texts(docs, tokenizer_file(BYTE_RANKS))
-    return encoded.selectExpr("doc_id", "lang", "source", "bigint(size(token_ids)) AS n_tokens", "token_ids")
+    """Each row's ``doc_id``, ``lang`` and ``source``, its ``n_tokens`` and ``token_ids``, and its ``position``.
+
+    The position counts from 0 in the order in which ``docs`` were stored, so it tells the copies of a
+    document apart and lets a trainer replay or resume the epoch. A null text has no tokens.
+    """
+    encoded = encode_texts(with_positions(docs), tokenizer_file(BYTE_RANKS))
+    n_tokens = "bigint(size(token_ids)) AS n_tokens"
+    return encoded.selectExpr("doc_id", "lang", "source", n_tokens, "token_ids", "position")
 
 
 STAGES = [
