@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,27 @@ def test_the_small_source_gains_and_the_ids_decode_to_the_mixed_texts(stages):
     assert rows_of(decoded) == rows_of(stages[4], "doc_id", "text")
 
 
+def test_positions_replay_the_epoch_in_its_shuffled_order(spark, stages):
+    shuffled = corpus_pipeline.mix_to_target_weights(spark, stages[3], "unused").collect()
+    assert rows_of(stages[5], "position", "doc_id") == list(enumerate(row.doc_id for row in shuffled))
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_on_its_own_takes_nulls_and_repeated_ids(spark, name, stage):
+    texts = [prose(seed % 20, 30) for seed in range(40)] + [None, None, prose(99, 30)]
+    docs = documents(spark, texts, doc_id=[*range(20), *range(20), 20, None, None], lang=["aa"] * 40 + [None] * 3)
+    before, after = (Counter(rows_of(rows, "doc_id")) for rows in (docs, stage(spark, docs, "unused")))
+    if name == "mixing":
+        assert after and all(after[doc_id,] % 2 == 0 for doc_id in range(20))
+    else:
+        assert after == before - Counter([(20,), (None,)] if name == "language_id" else [])
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark, caplog):
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, [prose(1, 9), "текст", "12", None]), "unused")
+    assert rows_of(kept, "doc_id") == [(0,), (1,)] and "no document has a language label" in caplog.text
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=document_table([])))
-    assert result.columns == ["doc_id", "lang", "source", "n_tokens", "token_ids"] and result.count() == 0
+    assert result.columns == ["doc_id", "lang", "source", "n_tokens", "token_ids", "position"] and result.count() == 0
