@@ -5,15 +5,17 @@ index) and the maximum of each term, where a term is a dimension with a sign. A
 block is the sum of its terms' weights times those maxima. Blocks are scored from the highest bound
 down, until the bounds fall below the query's k-th score.
 
-Consecutive blocks form segments and queries form batches. One task searches one segment for one batch,
-so its memory is the same at any size, and at most k rows per query leave it. A query that is itself
-in the index searches its own segment first, and takes the k-th score found there to all the others.
+Consecutive blocks form segments, segments form shelves, and queries form batches. One task takes a batch
+past the segments of a shelf, so its memory is the same at any size, and at most k rows per query leave it.
+Vectors travel as the narrowest integers that hold them. A query that is itself in the index first scores
+its own block, and takes the k-th score found there to all shelves.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendlake.llm.ragged import bounds_of, flat_lists
-from lendlake.llm.tasks import ship_package, spread
+from lendlake.llm.tasks import run_bounds, ship_package, spread
 from lendlake.llm.vectors import finite_vectors
 from lendlake.storage.workspace import materialize
 
-INDEX_SCHEMA = """
-    segment int, vec_ids array<long>, forward array<array<double>>, maxima array<double>, minima array<double>
-"""
+# The most components in a shelf or a batch: 32 MB as doubles.
+TILE_COMPONENTS = 2**22
 
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+# ``overflow`` orders the scores that lie beyond a long and so share one of its limits.
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "overflow": pa.binary()})
+_OVERFLOW_BYTES = 272
 _LONG = np.iinfo(np.int64)
 _EXACT_DOUBLES = 2**53
 _BOUNDS_AT_ONCE = 2 * 1024 * 1024
@@ -52,35 +55,37 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 def build_block_index(vectors: DataFrame, block_rows: int = 16, segment_rows: int = 8192) -> DataFrame:
     """A stored table with a row for each block of the :func:`quantize` result ``vectors``."""
     ship_package(vectors.sparkSession)
-    segments = max(1, math.ceil(vectors.count() / segment_rows))
-    ordered = vectors.repartitionByRange(segments, "vec_id").sortWithinPartitions("vec_id")
-    return materialize(ordered.mapInArrow(lambda batches: _blocks(batches, block_rows), INDEX_SCHEMA), "block-index")
+    vectors, count, _ = _narrowed(vectors)
+    vector = vectors.schema["vector"].dataType.simpleString()
+    schema = f"segment int, vec_ids array<long>, forward array<{vector}>, maxima {vector}, minima {vector}"
+    ordered = vectors.repartitionByRange(max(1, math.ceil(count / segment_rows)), "vec_id")
+    blocks = ordered.sortWithinPartitions("vec_id").mapInArrow(lambda batches: _blocks(batches, block_rows), schema)
+    return materialize(blocks, "block-index")
 
 
-def search_top_k(index: DataFrame, queries: DataFrame, k: int = 10, batch_rows: int = 8192) -> DataFrame:
+def search_top_k(index: DataFrame, queries: DataFrame, k: int = 10, batch_rows: int | None = None) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` best vectors for each of ``queries``.
 
     A query never finds its own id, and gets all others if they are fewer than ``k``; ties go to the
-    smaller id. A shorter vector counts as padded with zeros. Scores are exact, and held at the limits
-    of a long beyond them. Repeated rows are separate candidates, and queries that share an id share
-    one list. An empty index or no queries give no rows.
+    smaller id. A shorter vector counts as padded with zeros. Ranks go by the exact scores, and one beyond
+    a long is shown as its limit. Repeated rows are separate candidates, and queries that share an id share
+    one list. Other columns are ignored, and an empty index or no queries give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_package(index.sparkSession)
-    places = index.selectExpr("explode(vec_ids) AS vec_id", "segment").join(queries, "vec_id", "left_semi")
-    homes = places.groupBy("vec_id").agg(F.min("segment").alias("home"))
-    queries = materialize(queries.select("vec_id", "vector").join(homes, "vec_id", "left"), "queries")
-    at_home = queries.where("home IS NOT NULL").selectExpr("*", "home AS segment", "bigint(NULL) AS floor")
-    near = materialize(_search_segments(index, at_home, 1, k), "first-hits")
-
-    kth_score = F.expr(f"if(count(*) >= {k}, min(score), NULL) AS floor")
-    floors = near.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
-    last_segment = index.agg(F.max("segment")).first()[0] or 0
-    abroad = queries.join(floors, "vec_id", "left").selectExpr("*", f"explode(sequence(0, {last_segment})) AS segment")
-    batches = max(1, math.ceil(queries.count() / batch_rows))
-    hits = near.union(_search_segments(index, abroad.where("NOT segment <=> home"), batches, k))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    queries, n_queries, dimensions = _narrowed(materialize(queries.select("vec_id", "vector"), "queries"))
+    batches = max(1, math.ceil(n_queries / (batch_rows or max(1, TILE_COMPONENTS // (dimensions + 3 * k)))))
+    last_segment, components = index.selectExpr("max(segment)", "sum(size(vec_ids) * size(maxima))").fillna(0).first()
+    tasks = index.sparkSession.sparkContext.defaultParallelism
+    shelves = min(last_segment + 1, math.ceil(max(components / TILE_COMPONENTS, tasks / batches)))
+
+    blocks = index.selectExpr("*", f"segment % {shelves} AS shelf", f"explode(sequence(0, {batches - 1})) AS batch")
+    asked = materialize(queries.join(_first_floors(index, queries, k), "vec_id", "left"), "floors").selectExpr(
+        "*", f"explode(sequence(0, {shelves - 1})) AS shelf", f"int(pmod(xxhash64(vec_id), {batches})) AS batch"
+    )
+    hits = _search_tiles(blocks, asked, ("shelf", "batch"), k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("overflow"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -132,8 +137,12 @@ class _Leaders:
         row, column = np.divmod(np.flatnonzero(scores >= self.floors[rows, None]), len(ids))
         rows, ids, scores = rows[row], ids[column], scores[row, column]
         contends = (ids != self.own_ids[rows]) & ((scores > self.floors[rows]) | (ids <= self.last_ids[rows]))
-        self._offered.append(np.array([rows, ids, scores])[:, contends])
-        self._n_offered += self._offered[-1].shape[1]
+        self.add(np.array([rows, ids, scores])[:, contends])
+
+    def add(self, hits: np.ndarray) -> None:
+        """Take contenders, given as the queries' rows, the ids and the scores."""
+        self._offered.append(hits)
+        self._n_offered += hits.shape[1]
         if self._n_offered > _HITS_AT_ONCE:
             self.settle()
 
@@ -141,6 +150,7 @@ class _Leaders:
         """Rank what was offered among the hits, and raise the floors."""
         hits = np.hstack([self.hits, *self._offered])
         rows, ids, scores = hits = hits[:, np.lexsort((hits[1], ~hits[2], hits[0]))]
+        rows, self.floors = rows.astype(int), self.floors.astype(np.result_type(self.floors, scores))
         rank = np.arange(1, len(rows) + 1) - bounds_of(np.bincount(rows))[rows]
         last = rank == self.k
         self.floors[rows[last]], self.last_ids[rows[last]] = scores[last], ids[last]
@@ -162,14 +172,22 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact inner products of any size. Only the pairs that doubles could round are summed in Python's integers."""
     with np.errstate(over="ignore", invalid="ignore"):
         is_large = np.abs(left) @ np.abs(right).T >= _EXACT_DOUBLES
-        products = np.where(is_large, 0, left @ right.T).astype(np.int64)
+        products = np.where(is_large, 0, left @ right.T).astype(np.int64).astype(object)
     for row, column in np.argwhere(is_large):
-        exact = math.sumprod(map(int, left[row]), map(int, right[column]))
-        products[row, column] = max(_LONG.min, min(exact, _LONG.max))
+        products[row, column] = math.sumprod(map(int, left[row]), map(int, right[column]))
     return products
 
 
+def _narrowed(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """``vectors`` in the smallest type that holds all their components, their number and their most dimensions."""
+    extent = ("count(*)", "max(size(vector))", "max(greatest(array_max(vector), -array_min(vector)))")
+    count, dimensions, largest = vectors.selectExpr(*extent).fillna(0).first()
+    component = "smallint" if largest < 2**15 else "int" if largest < 2**31 else "double"
+    return vectors.select("vec_id", F.col("vector").cast(f"array<{component}>")), count, dimensions
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+    doubles = pa.list_(pa.float64())
     for batch in batches:
         starts = np.arange(0, len(batch), block_rows, dtype=np.int32)
         bounds, vectors = pa.array([*starts, len(batch)], pa.int32()), _padded(batch["vector"])
@@ -178,34 +196,58 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.R
                 "segment": np.full(len(starts), TaskContext.get().partitionId(), np.int32),
                 "vec_ids": pa.ListArray.from_arrays(bounds, batch["vec_id"]),
                 "forward": pa.ListArray.from_arrays(bounds, batch["vector"]),
-                "maxima": pa.array(list(np.maximum.reduceat(vectors, starts)), pa.list_(pa.float64())),
-                "minima": pa.array(list(np.minimum.reduceat(vectors, starts)), pa.list_(pa.float64())),
+                "maxima": pa.array(list(np.maximum.reduceat(vectors, starts)), doubles).cast(batch["vector"].type),
+                "minima": pa.array(list(np.minimum.reduceat(vectors, starts)), doubles).cast(batch["vector"].type),
             }
         )
 
 
-def _search_segments(index: DataFrame, asked: DataFrame, batches: int, k: int) -> DataFrame:
-    """The hits of each query in the ``segment`` it is ``asked`` of."""
-    tile = ("segment", "batch")
-    blocks = spread(index.selectExpr("*", f"explode(sequence(0, {batches - 1})) AS batch"), *tile)
-    queries = spread(asked.selectExpr("*", f"int(pmod(xxhash64(vec_id), {batches})) AS batch"), *tile)
-    tiles = blocks.groupBy(*tile).cogroup(queries.groupBy(*tile))
-    return tiles.applyInArrow(lambda segment, batch: _search(segment, batch, k), from_arrow_schema(_HITS))
+def _first_floors(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """For each query that is in the index, a ``floor`` that k candidates reach, from the blocks that hold queries."""
+    places = index.selectExpr("explode(vec_ids) AS vec_id", "segment", "vec_ids[0] AS first_id")
+    per_query = places.join(queries, "vec_id", "left_semi").groupBy("vec_id")
+    homes = materialize(per_query.agg(F.expr("min((segment, first_id)) AS home")).select("vec_id", "home.*"), "homes")
+    own_blocks = index.selectExpr("*", "vec_ids[0] AS first_id").join(homes, ["segment", "first_id"], "left_semi")
+    at_home = queries.join(homes, "vec_id").selectExpr("*", "bigint(NULL) AS floor")
+    near = _search_tiles(own_blocks, at_home, ["segment"], k)
+    kth_score = F.expr(f"if(count(*) >= {k}, nullif(min(score), {_LONG.min}), NULL) AS floor")
+    return near.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
+
+
+def _search_tiles(blocks: DataFrame, queries: DataFrame, tile: Sequence[str], k: int) -> DataFrame:
+    """The hits of each query among the blocks that have the same values as it in the columns ``tile``."""
+    tiles = spread(blocks, *tile).groupBy(*tile).cogroup(spread(queries, *tile).groupBy(*tile))
+    return tiles.applyInArrow(lambda shelf, batch: _search(shelf, batch, k), from_arrow_schema(_HITS))
 
 
 def _search(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """Take the queries past one segment after the other, with floors that rise on the way."""
     if not len(blocks) or not len(queries):
         return _HITS.empty_table()
-    segment, query_ids = Segment(blocks), queries["vec_id"].to_numpy()
-    vectors = _padded(queries["vector"].combine_chunks(), segment.dimensions)
-    floors, found = queries["floor"].fill_null(_LONG.min).to_numpy(), []
-    step = max(1, _BOUNDS_AT_ONCE // len(blocks))
-    for some in np.split(np.arange(len(queries)), range(step, len(queries), step)):
-        rows, ids, scores = segment.top_k(vectors[some], query_ids[some], floors[some], k)
-        found.append(pa.table([query_ids[some][rows], ids, scores], schema=_HITS))
+    blocks = blocks.sort_by("segment")
+    bounds = run_bounds(blocks["segment"].combine_chunks())
+    segments, found = [Segment(blocks[start:end]) for start, end in pairwise(bounds)], []
+    dimensions = max(segment.dimensions for segment in segments)
+    largest = max(segment.largest for segment in segments)
+    for some in queries.to_batches(max(1, _BOUNDS_AT_ONCE // np.diff(bounds).max())):
+        vectors, query_ids = _padded(some["vector"], dimensions), some["vec_id"].to_numpy()
+        lowest = -int(largest) * int(np.abs(vectors).max(initial=0)) * dimensions
+        floors = [lowest if floor is None else floor for floor in some["floor"].to_pylist()]
+        leaders = _Leaders(query_ids, np.array(floors, object if lowest < _LONG.min else np.int64), k)
+        for segment in segments:
+            leaders.add(segment.top_k(vectors[:, : segment.dimensions], query_ids, leaders.floors, k))
+            leaders.settle()
+        found.append(_hit_table(query_ids[leaders.hits[0].astype(int)], *leaders.hits[1:]))
     return pa.concat_tables(found)
 
 
+def _hit_table(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.Table:
+    shown, overflow = scores.clip(_LONG.min, _LONG.max).astype(np.int64), [None] * len(scores)
+    for hit in np.flatnonzero((shown == _LONG.min) | (shown == _LONG.max)):
+        overflow[hit] = (int(scores[hit]) + 2 ** (8 * _OVERFLOW_BYTES - 1)).to_bytes(_OVERFLOW_BYTES)
+    return pa.table([query_ids, ids.astype(np.int64), shown, overflow], schema=_HITS)
+
+
 def _padded(vectors: pa.ListArray, dimensions: int | None = None) -> np.ndarray:
     """The vectors as a matrix, filled up with zeros or cut to ``dimensions``, by default those of the longest."""
     values, bounds = flat_lists(vectors)

@@ -125,9 +125,8 @@ def best_ten(rows: list[tuple]) -> list[tuple]:
     expected = []
     for query in sorted(n for n in whole if n % 100 == 0):
         scores = {n: sum(a * b for a, b in zip(whole[query], whole[n])) for n in whole if n != query}
-        scores = {n: max(-(2**63), min(score, 2**63 - 1)) for n, score in scores.items()}
         ranked = sorted(scores, key=lambda n: (-scores[n], n))[:10]
-        expected += [(query, rank, n, scores[n]) for rank, n in enumerate(ranked, 1)]
+        expected += [(query, rank, n, max(-(2**63), min(scores[n], 2**63 - 1))) for rank, n in enumerate(ranked, 1)]
     return expected
 
 
@@ -144,6 +143,12 @@ def test_top_ten_with_ties_huge_components_and_unusable_vectors(spark):
     assert rows_of(result) == best_ten([tuple(row.values()) for row in table.to_pylist()])
 
 
+def test_scores_beyond_a_long_keep_their_order(spark, tmp_path):
+    rows = [(0, [1e30], None), *((n, [size], None) for n, size in enumerate([-2e30, -1e30, 0, 1e30, 2e30], 1))]
+    result = nearest_embeddings(spark, write_corpus(tmp_path, embeddings=embedding_table(rows)))
+    assert rows_of(result, "rank", "vec_id") == [(1, 5), (2, 4), (3, 3), (4, 2), (5, 1)]
+
+
 def test_fewer_candidates_than_ten_and_repeated_rows(spark, tmp_path):
     rows = [(0, [1, 0], None), (1, [-1, 0], 5), (2, [0.5, 9], 6), (2, [0.5, 9], 6), (None, [1, 0], 1)]
     result = nearest_embeddings(spark, write_corpus(tmp_path, embeddings=embedding_table(rows)))
