@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.book.month_end import loan_months
 from lendlake.functions.columns import exprs, named, present
 from lendlake.functions.money import as_money
-from lendlake.functions.months import ym
 from lendlake.operators.panel import LOAN_MONTHS, Changes, highest
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
+from lendlake.tape.installments import INSTALLMENT_MONTHS
 
 
 def payment_reading(counted: str = "true") -> str:
@@ -18,10 +18,11 @@ def payment_reading(counted: str = "true") -> str:
 
     Payments on time or ahead set the balance to the lowest they reach. Failing those, the last
     late payment sets it. If that row is a reversal, ``reversed_in`` names its schedule.
+    The rows need their ``INSTALLMENT_MONTHS``.
     """
-    paid = f"{counted} AND {ym('effective_on')} = ym"
+    paid = f"effective_ym = ym AND {counted}"
     row = f"({as_money('balance')} AS balance, IF(amount_paid < 0, segment, NULL) AS reversed_in)"
-    on_time = f"min({row}) FILTER (WHERE {paid} AND {ym('due_on')} >= ym)"
+    on_time = f"min({row}) FILTER (WHERE {paid} AND due_ym >= ym)"
     late = f"max_by({row}, (segment, due_on, installment_id)) FILTER (WHERE {paid})"
     basis, decisive = f"IF({on_time} IS NULL, 'late', 'on_time')", f"coalesce({on_time}, {late})"
     return f"IF({late} IS NULL, NULL, {_reading(True, basis, f'{decisive}.balance', f'{decisive}.reversed_in')})"
@@ -36,7 +37,7 @@ def opening_readings(loans: DataFrame) -> Changes:
 
 def paid_down_to(counted: str) -> str:
     """Aggregate per loan and ``ym`` whose greatest value so far has the newest paid schedule and its lowest balance."""
-    paid = f"{counted} AND {ym('effective_on')} = ym AND amount_paid >= 0"
+    paid = f"effective_ym = ym AND {counted} AND amount_paid >= 0"
     return f"max((segment, -balance AS depth, balance)) FILTER (WHERE {paid})"
 
 
@@ -64,7 +65,7 @@ def payment_timing_balance(spark: SparkSession, source: Source, policy: Policy =
     ledger, months = Ledger(spark, source, policy), policy.book_months
     paid = (
         ledger.installments.where(f"balance IS NOT NULL AND {months.reached('effective_on')}")
-        .selectExpr("*", f"{ym('effective_on')} AS ym")
+        .selectExpr("*", *INSTALLMENT_MONTHS, "effective_ym AS ym")
         .groupBy("loan_id", "ym")
         .agg(*named(reading=payment_reading()))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lendlake.book.month_end import monthly_payments
-from lendlake.functions.columns import named, stack
+from lendlake.functions.columns import exprs, named, stack
 from lendlake.functions.months import MonthRange
 from lendlake.operators.panel import Changes, highest
 
@@ -20,20 +20,16 @@ def due_date_changes(installments: DataFrame, months: MonthRange) -> Changes:
     so far. Before any payment it is the loan's earliest. A schedule's distinct due dates, which the
     calendar bounds, travel as one sorted array and are looked up only for months with payments.
     """
-    # The join would add this filter to one use of the schedules only, and they would be computed twice.
-    keyed = installments.where("loan_id IS NOT NULL AND segment IS NOT NULL")
-    schedules = keyed.groupBy("loan_id", "segment").agg(*named(dues="sort_array(collect_set(due_on))"))
-    paid = (
-        monthly_payments(installments, months, furthest="max((due_on, segment))")
-        .selectExpr("* EXCEPT (furthest)", "furthest.*")
-        .join(schedules, ["loan_id", "segment"])
-        .selectExpr("*", "get(dues, int(array_position(dues, due_on))) AS next_due")
-        .selectExpr("loan_id", "ym", "lowest", "(due_on, segment, next_due) AS progress")
+    schedules = installments.groupBy("loan_id", "segment").agg(*named(dues="sort_array(collect_set(due_on))"))
+    paid = monthly_payments(installments, months, furthest="max((due_on, segment))")
+    # A window instead of a join, for which Spark would shuffle even rows that already lie by loan.
+    dues = "first(dues) OVER (PARTITION BY loan_id, segment ORDER BY ym ROWS UNBOUNDED PRECEDING)"
+    rows = (
+        stack(schedules, paid.selectExpr("* EXCEPT (furthest)", "furthest.*"))
+        .withColumns(exprs(dues=dues))
+        .selectExpr("*", "get(dues, coalesce(int(array_position(dues, due_on)), 0)) AS next_due")
     )
-    unpaid = schedules.groupBy("loan_id").agg(
-        *named(
-            ym=str(months.first),
-            progress="(date(NULL) AS due_on, bigint(NULL) AS segment, min(get(dues, 0)) AS next_due)",
-        )
-    )
-    return Changes(stack(paid, unpaid), highest("progress"))
+    # A schedule's own row ranks below every payment, and the earlier it starts the higher.
+    progress = "(due_on, IF(ym IS NULL, -unix_date(next_due), segment) AS rank, next_due) AS progress"
+    moves = rows.selectExpr("loan_id", f"coalesce(ym, {months.first}) AS ym", "lowest", progress)
+    return Changes(moves, highest("progress"))

@@ -22,6 +22,8 @@ from lendlake.storage.workspace import output_folder, store
 # Log rows count in their business month, even when back-dated, and within it as recorded.
 LOG_ORDER = f"({ym('logged_on')}, recorded_at, log_id)"
 
+IS_PAID_OUT = "vintage_ym IS NOT NULL"
+
 ACCOUNTING_LABEL = "CASE status {} ELSE status END".format(
     " ".join(f"WHEN '{status}' THEN '{label}'" for status, label in codes.ACCOUNTING_LABELS.items())
 )
@@ -52,15 +54,18 @@ def monthly_payments(installments: DataFrame, months: MonthRange, **figures: str
     )
 
 
+def payouts(loans: DataFrame, months: MonthRange, attributes: Sequence[str] = ()) -> Changes:
+    """The change that opens each loan's months: from its payout on it has a ``vintage_ym`` and its ``attributes``."""
+    paid_out, described = loans.where(months.reached("paid_out_on")), ("vintage_ym", *attributes)
+    return Changes(paid_out.selectExpr("loan_id", "vintage_ym AS ym", *described), held(*described))
+
+
 def loan_months(loans: DataFrame, months: MonthRange, *changes: Changes, attributes: Sequence[str] = ()) -> DataFrame:
     """A monthly panel of ``loans``, each from the month it was paid out, with its ``attributes``.
 
     The loans enter as one more kind of change, so no join is needed to filter or describe them.
     """
-    paid_out = loans.where(months.reached("paid_out_on"))
-    described = ("vintage_ym", *attributes)
-    openings = Changes(paid_out.selectExpr("loan_id", "vintage_ym AS ym", *described), held(*described))
-    return monthly_panel(months, openings, *changes, opened="vintage_ym IS NOT NULL")
+    return monthly_panel(months, payouts(loans, months, attributes), *changes, opened=IS_PAID_OUT)
 
 
 def logged_months(ledger: Ledger, months: MonthRange, *changes: Changes, attributes: Sequence[str] = ()) -> DataFrame:

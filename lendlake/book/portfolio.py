@@ -3,11 +3,14 @@
 The month-end book takes the status log at its word. The portfolio also ignores replaced
 schedules, applies car sales, infers the status where the log is silent, credits payments in the
 month they were made and carries principal from one schedule into the next.
+
+The tape and the monthly events of the other tables are stored in the same buckets by loan. One task takes
+a bucket from their files to its finished months; only the partial aggregates of large loans are shuffled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,17 +24,19 @@ from lendlake.book.balances import (
 )
 from lendlake.book.due_dates import NEXT_DUE, due_date_changes
 from lendlake.book.loans import describe_loans, with_risk_flags
-from lendlake.book.month_end import ACCOUNTING_LABEL, loan_months
+from lendlake.book.month_end import ACCOUNTING_LABEL, IS_PAID_OUT, payouts
 from lendlake.book.statuses import overridden_status, override_rule, settled_evidence, status_changes, status_evidence
 from lendlake.functions.buckets import delinquency_bucket
 from lendlake.functions.columns import exprs, named, one_of, present
 from lendlake.functions.money import as_money, sum_money
 from lendlake.functions.months import month_end, months_since, ym
 from lendlake.funding.owners import owner_changes
-from lendlake.operators.panel import LOAN_MONTHS, Changes, highest
+from lendlake.operators.panel import LOAN_MONTHS, Changes, highest, merged, monthly_panel
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
+from lendlake.storage.buckets import Bucketed, Layout
 from lendlake.storage.workspace import concurrently, materialize
+from lendlake.tape.installments import INSTALLMENT_MONTHS
 from lendlake.tape.rows import IS_INSTALLMENT, live_tape
 
 PROFILE_COLUMNS = (
@@ -77,19 +82,29 @@ def loan_profiles(ledger: Ledger) -> DataFrame:
     return with_risk_flags(described, ledger).selectExpr("loan_id", *PROFILE_COLUMNS)
 
 
-def tape_and_profiles(ledger: Ledger) -> list[DataFrame]:
-    """The two inputs of the portfolio, each computed once and stored for its several readers."""
-    return concurrently(
-        ledger.spark,
-        lambda: materialize(live_tape(ledger), "tape"),
-        lambda: materialize(loan_profiles(ledger), "profiles"),
-    )
+def loan_events(ledger: Ledger, *changes: Changes) -> Changes:
+    """What the loans and the status log say of each month's status and balance, and any other ``changes``, stored."""
+    months, loans, layout = ledger.policy.book_months, ledger.tape_loans, Layout.of(ledger.spark, "loan_id")
+    opening = payouts(loans, months, ["title_transferred_on"])
+    events = merged(opening, opening_readings(loans), status_evidence(ledger, months), *changes)
+    return replace(events, rows=layout.materialize(layout.deal(events.rows), "loan-events", order=["ym"]).whole)
+
+
+def owned_events(ledger: Ledger) -> Changes:
+    """The loan events with the hand-overs, and the occurrence and extension mark of each month's last log row."""
+    logged = status_changes(ledger).selectExpr("loan_id", "ym", "occurrence", "extension", "ym AS status_ym")
+    return loan_events(ledger, Changes(logged, own=["occurrence", "extension", "status_ym"]), owner_changes(ledger))
+
+
+def tape_and_events(ledger: Ledger) -> list:
+    """The two inputs of the ruled book, built side by side."""
+    return concurrently(ledger.spark, lambda: live_tape(ledger), lambda: loan_events(ledger))
 
 
 def ruled_book(
-    ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balances: bool = False, **figures: TapeFigure
+    ledger: Ledger, tape: Bucketed, events: Changes, strict_balances: bool = False, **figures: TapeFigure
 ) -> DataFrame:
-    """Each loan's ``status`` and ``balance`` in each month, with the rule behind each, and any other ``changes``.
+    """Each loan's ``status`` and ``balance`` in each month, with the rule behind each, and the rest of its ``events``.
 
     A loan that has paid the last instalment of a schedule is repaid from that month on. A closed
     loan owes nothing; no balance is above the previous month's, or above any earlier one with
@@ -98,32 +113,29 @@ def ruled_book(
     The tape is read once. Each row counts in the months in which it is due, takes effect and is booked
     (``book_ym``), and every aggregate, including any other ``figures``, picks the rows that it is about.
     """
-    months, loans = ledger.policy.book_months, ledger.tape_loans
-    touched = ", ".join(["book_ym", *map(ym, ("due_on", "effective_on", "finished_on"))])
+    months = ledger.policy.book_months
     figures = {
+        "evidence": TapeFigure(settled_evidence(), "max"),
         "reading": TapeFigure(payment_reading("kind != 'origination'"), "max"),
         "paid_down": TapeFigure(paid_down_to(IS_INSTALLMENT), "max"),
-        "finished": TapeFigure(f"bool_or({ym('finished_on')} = ym)", "max"),
+        "finished": TapeFigure("bool_or(finished_ym = ym)", "max"),
         "tape_rows": TapeFigure("count_if(book_ym = ym)"),
         **figures,
     }
-    activity = (
-        tape.withColumnRenamed("ym", "book_ym")
-        .selectExpr("*", f"explode(array_distinct(array({touched}))) AS ym")
-        .where(f"ym <= {months.last}")
-        .groupBy("loan_id", "ym")
-        .agg(*named(evidence=settled_evidence(), **{name: figure.aggregate for name, figure in figures.items()}))
-    )
+
+    def per_month(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumnRenamed("ym", "book_ym")
+            .selectExpr("*", *INSTALLMENT_MONTHS, f"{ym('finished_on')} AS finished_ym")
+            .selectExpr("*", "explode(array_distinct(array(book_ym, due_ym, effective_ym, finished_ym))) AS ym")
+            .where(f"ym <= {months.last}")
+            .groupBy("loan_id", "ym")
+            .agg(*named(**{name: figure.aggregate for name, figure in figures.items()}))
+        )
+
     carried = {name: f"{figure.carried_by}({name})" for name, figure in figures.items() if figure.carried_by}
-    evidence = status_evidence(ledger, activity, months)
-    panel = loan_months(
-        loans,
-        months,
-        Changes(evidence.rows, {**evidence.running, **carried}, own=[name for name in figures if name not in carried]),
-        opening_readings(loans),
-        *changes,
-        attributes=["title_transferred_on"],
-    )
+    activity = Changes(tape.reduce(per_month), carried, own=[name for name in figures if name not in carried])
+    panel = monthly_panel(months, events, activity, opened=IS_PAID_OUT)
     status = "IF(finished, 'Amortized', evidence.status)"
     owed = f"IF({one_of(status, codes.CLOSED)}, 0, reading.balance)"
     return panel.withColumns(exprs(balance=guard_against_rises(owed, strict_balances))).selectExpr(
@@ -144,32 +156,31 @@ def ruled_book(
 
 
 def owned_book(
-    ledger: Ledger, tape: DataFrame, *changes: Changes, strict_balances: bool = False, **figures: TapeFigure
+    ledger: Ledger, tape: Bucketed, events: Changes, strict_balances: bool = False, **figures: TapeFigure
 ) -> DataFrame:
-    """The ruled book with each month's funding owner, and the occurrence and extension mark of its last log row.
+    """The ruled book over :func:`owned_events`, with the name of each month's funding owner.
 
     ``status_ym`` is the month itself where the log or the repayment date says anything in it.
     """
-    events = status_changes(ledger).selectExpr("loan_id", "ym", "occurrence", "extension", "ym AS status_ym")
-    logged = Changes(events, own=["occurrence", "extension", "status_ym"])
     return (
-        ruled_book(ledger, tape, logged, owner_changes(ledger), *changes, strict_balances=strict_balances, **figures)
+        ruled_book(ledger, tape, events, strict_balances, **figures)
         .withColumns(exprs(holder="holder.owner_id", extension="coalesce(extension, false)"))
         .join(ledger.owners.toDF("holder", "month_end_owner"), "holder", "left")
         .drop("holder")
     )
 
 
-def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict_balances: bool = False) -> DataFrame:
+def build_portfolio(
+    ledger: Ledger, tape: Bucketed, events: Changes, profiles: DataFrame, strict_balances: bool = False
+) -> DataFrame:
     """The owned book with each month's cash, lateness and live schedule, and the loan's profile.
 
     What the first sale of a car brings in above the previous month's balance is a ``sale_fee``.
     """
     months = ledger.policy.book_months
-    changes = (
-        due_date_changes(tape.where(IS_INSTALLMENT), months),
-        _live_agreements(tape.where(f"kind = 'agreement' AND ym <= {months.last}")),
-    )
+    progress = tape.reduce(lambda rows: due_date_changes(rows.where(IS_INSTALLMENT), months).rows)
+    agreements = tape.reduce(lambda rows: _live_agreements(rows.where(f"kind = 'agreement' AND ym <= {months.last}")))
+    events = merged(events, Changes(progress, highest("progress")), Changes(agreements, highest("agreement")))
     from_tape = {"cash": _monthly_cash(), "first_sale": _first_sale(), **_original_schedule()}
     sold_for = "IF(first_sale.ym = ym, first_sale.amount_paid, NULL)"
     opening = "coalesce(agreement.opening, original.opening)"
@@ -189,7 +200,7 @@ def build_portfolio(ledger: Ledger, tape: DataFrame, profiles: DataFrame, strict
         "segment_remaining": as_money(f"greatest({opening} - {recovered}, 0)"),
     }
     return (
-        owned_book(ledger, tape, *changes, strict_balances=strict_balances, **from_tape)
+        owned_book(ledger, tape, events, strict_balances, **from_tape)
         .select("*", *named(**figures))
         .drop("progress", "agreement", *from_tape)
         .join(profiles, "loan_id")
@@ -209,19 +220,25 @@ def portfolio_build(
 ) -> DataFrame:
     """Build the live loan tape and return the loan-by-month portfolio, with the rule behind each figure."""
     ledger = Ledger(spark, source, policy)
-    return present(build_portfolio(ledger, *tape_and_profiles(ledger), strict_balances))
+    inputs = concurrently(
+        spark,
+        lambda: live_tape(ledger),
+        lambda: owned_events(ledger),
+        lambda: materialize(loan_profiles(ledger), "profiles"),
+    )
+    return present(build_portfolio(ledger, *inputs, strict_balances))
 
 
 def reversal_balance_correction(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every month-end balance of the portfolio, before and after repairing what reversed payments left wrong."""
     ledger = Ledger(spark, source, policy)
-    repaired = repair_reversed_balances(ruled_book(ledger, materialize(live_tape(ledger), "tape")))
+    repaired = repair_reversed_balances(ruled_book(ledger, *tape_and_events(ledger)))
     return present(repaired, "loan_id", "ym", "status", "has_payment", "balance_before", "balance", "corrected")
 
 
 def _monthly_cash() -> TapeFigure:
     """All that was paid with effect in the month, its late fees, and the longest delay."""
-    now = f"{ym('effective_on')} = ym"
+    now = "effective_ym = ym"
     paid, late_fee = sum_money("amount_paid + payoff", now), sum_money("late_fee", now)
     return TapeFigure(f"({paid} AS paid, {late_fee} AS late_fee, max(days_late) FILTER (WHERE {now}) AS days_late)")
 
@@ -244,14 +261,13 @@ def _original_schedule() -> dict[str, TapeFigure]:
     }
 
 
-def _live_agreements(agreed: DataFrame) -> Changes:
+def _live_agreements(agreed: DataFrame) -> DataFrame:
     """Each loan's newest ``agreement`` so far: the balance it took over and the principal recovered on it."""
     so_far = "OVER (PARTITION BY loan_id, segment ORDER BY ym)"
-    rows = (
+    return (
         agreed.groupBy("loan_id", "segment", "ym")
         .agg(*named(opening=f"min_by({_OPENING}, row_seq)", recovered=sum_money("principal_recovered")))
         .withColumns(exprs(opening=f"first(opening) {so_far}", recovered=as_money(f"sum(recovered) {so_far}")))
         .groupBy("loan_id", "ym")
         .agg(*named(agreement="max((segment, ym, opening, recovered))"))
     )
-    return Changes(rows, highest("agreement"))

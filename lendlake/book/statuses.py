@@ -12,6 +12,7 @@ from lendlake.operators.ordered import row_number, scan
 from lendlake.operators.panel import Changes, highest
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
+from lendlake.tape.installments import INSTALLMENT_MONTHS
 
 # Evidence of a loan's status, weakest first. Within a month the strongest decides.
 STATUS_RULES = ("paid", "cancelled", "logged", "repaid")
@@ -42,23 +43,24 @@ def status_changes(ledger: Ledger) -> DataFrame:
 
 
 def settled_evidence() -> str:
-    """Aggregate per loan and ``ym``: the evidence of the instalments due in it, if one was settled by its end."""
-    due_now = f"{ym('due_on')} = ym"
-    cancelled = f"bool_or({due_now} AND state = '{codes.CANCELLED}' AND {ym('effective_on')} <= ym)"
-    paid = f"{due_now} AND state = '{codes.PAID}' AND segment = {codes.ORIGINAL_SEGMENT} AND {ym('effective_on')} = ym"
+    """Aggregate per loan and ``ym``: the evidence of the instalments due in it, if one was settled by its end.
+
+    The rows need their ``INSTALLMENT_MONTHS``.
+    """
+    cancelled = f"bool_or(due_ym = ym AND state = '{codes.CANCELLED}' AND effective_ym <= ym)"
+    paid = f"due_ym = ym AND state = '{codes.PAID}' AND segment = {codes.ORIGINAL_SEGMENT} AND effective_ym = ym"
     return f"""CASE WHEN {cancelled} THEN {_evidence("cancelled", "'Amortized'")}
                     WHEN bool_or({paid}) THEN {_evidence("paid", "'PL'")} END"""
 
 
-def status_evidence(ledger: Ledger, settled: DataFrame, months: MonthRange) -> Changes:
-    """Monthly ``evidence`` of each loan's status, on top of the ``settled`` rows. The greatest is in force."""
+def status_evidence(ledger: Ledger, months: MonthRange) -> Changes:
+    """Monthly ``evidence`` of each loan's status from its payout, the log and its repayment. The greatest holds."""
 
     def evidence(rows: DataFrame, rule: str, status: str) -> DataFrame:
         return rows.selectExpr("loan_id", "ym", f"{_evidence(rule, status)} AS evidence")
 
     logged = logged_changes(ledger.status_entries.where(months.holds("logged_on")), months).rows
     rows = stack(
-        settled,
         evidence(ledger.booked_loans.selectExpr("loan_id", "vintage_ym AS ym"), "paid", "'PL'"),
         evidence(logged, "logged", "logged"),
         evidence(_repayments(ledger), "repaid", "'Amortized'"),
@@ -102,9 +104,9 @@ def inferred_loan_status(spark: SparkSession, source: Source, policy: Policy = D
     """
     ledger, months = Ledger(spark, source, policy), policy.book_months
     due = ledger.installments.where(f"{months.reached('due_on')} AND effective_on <= last_day(due_on)")
-    due_months = due.selectExpr("*", f"{ym('due_on')} AS ym").groupBy("loan_id", "ym")
+    due_months = due.selectExpr("*", *INSTALLMENT_MONTHS, "due_ym AS ym").groupBy("loan_id", "ym")
     settled = due_months.agg(*named(evidence=settled_evidence()))
-    return loan_months(ledger.booked_loans, months, status_evidence(ledger, settled, months)).selectExpr(
+    return loan_months(ledger.booked_loans, months, status_evidence(ledger, months), Changes(settled)).selectExpr(
         "loan_id", "ym", "evidence.status", "IF(evidence.ym = ym, evidence.rule, 'carried') AS rule"
     )
 

@@ -22,8 +22,10 @@ HAND_OVER = "(handed_at, owner_id IS NULL AS is_unknown, owner_id)"
 
 NO_OWNER = -1
 
-# Of a loan's ``windows``, the last that had taken effect by a row's effective date.
-WINDOW_ON_THE_DAY = "try_element_at(filter(windows, window -> window.opens <= effective_on), -1)"
+# Of a loan's ``windows``, the last that had taken effect by a row's effective date. The windows' ``starts`` count
+# half days, so the noon of that date sorts right after it. This needs no lambda, which Spark would interpret.
+_NOON = "2 * unix_date(effective_on) + 1"
+WINDOW_ON_THE_DAY = f"get(windows, int(array_position(sort_array(concat(starts, array({_NOON}))), {_NOON})) - 2)"
 
 
 def ownership_windows(ledger: Ledger) -> DataFrame:
@@ -62,7 +64,8 @@ def with_owner_on(rows: DataFrame, ledger: Ledger, row_id: Sequence[str]) -> Dat
 def ownership_lists(ledger: Ledger) -> DataFrame:
     """Each loan's ownership ``windows`` in order, which the calendar bounds, for ``WINDOW_ON_THE_DAY`` to look up."""
     windows = ownership_windows(ledger).join(ledger.owners, "owner_id", "left").groupBy("loan_id")
-    return windows.agg(*named(windows="sort_array(collect_list((effective_on AS opens, owner, owner_in, owner_out)))"))
+    lists = {"starts": "2 * unix_date(effective_on)", "windows": "(effective_on, owner, owner_in, owner_out)"}
+    return windows.agg(*named(**{name: f"sort_array(collect_list({item}))" for name, item in lists.items()}))
 
 
 def owner_changes(ledger: Ledger, **figures: str) -> Changes:

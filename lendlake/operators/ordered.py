@@ -12,6 +12,9 @@ prefix computation:
 
 The rows are shuffled once, and with no large key it is just the window. Every row is processed:
 cut points decide only where the work runs, never the result.
+
+:func:`scan_into_buckets` leaves the rows where that shuffle put them, to be stored so, and
+:func:`scan_buckets` scans stored rows in another order without shuffling them at all.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import named, stack
+from lendlake.storage.buckets import SLICE, Bucketed, Layout
 
 # Unless this is set, slices grow with the number of tasks, which keeps the draw small on a large cluster.
 SLICE_ROWS_SETTING = "spark.lendlake.sliceRows"
@@ -53,12 +57,17 @@ class Measure:
 
 
 @dataclass(frozen=True)
-class _LargeKeys:
-    """The sorted ``cuts`` of each large key, the most that any has, and a ``condition`` that their rows meet."""
+class LargeKeys:
+    """The sorted ``cuts`` of each large key, the most that any has, and the ``leading`` column's values in them."""
 
     cuts: DataFrame
     most_cuts: int
-    condition: Column
+    leading: list
+
+    def condition(self, column: str) -> Column:
+        """A filter that the large keys' rows pass, in a form that scans can prune by."""
+        listed = F.col(column).isin([value for value in self.leading if value is not None])
+        return listed | F.isnull(column) if None in self.leading else listed
 
 
 def running_sum(value: str) -> Measure:
@@ -127,30 +136,18 @@ def scan(
     Looking for large keys runs one narrow job at once. If ``rows`` are costly to compute, give
     ``spread_like``: cheaper rows with about the same distribution of key and order.
     """
-    large = _large_keys(rows if spread_like is None else spread_like, key, order)
+    large = large_keys(rows if spread_like is None else spread_like, key, order)
     if large is None:
-        window = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}"
         for measures in passes:
-            whole = {name: m.combine.format(within=_within(m, window), carried="NULL") for name, m in measures.items()}
-            rows = rows.select("*", *named(**whole))
+            rows = _windowed(rows, key, order, measures)
         return rows if join is None else rows.join(join, list(key))
 
-    sliced = _assign_slices(rows, large.cuts, large.most_cuts, key, order)
+    sliced, part = _assign_slices(rows, large, key, order), ["_slice", "_is_cut"]
     # Without this, rows already partitioned by the key alone would satisfy the window as they lie.
     result = sliced.repartition(*key, "_slice")
-    window = f"PARTITION BY {', '.join(key)}, _slice, _is_cut ORDER BY {', '.join(order)}"
     for measures in passes:
-        carried = _carried_in(sliced.where(large.condition), key, order, measures)
-        within = {f"_within_{name}": _within(m, window) for name, m in measures.items()}
-        combined = {
-            name: m.combine.format(within=f"_within_{name}", carried=f"_carried_{name}") for name, m in measures.items()
-        }
-        result = sliced = (
-            result.select("*", *named(**within))
-            .join(F.broadcast(carried), F.expr(f"_of_slice = {_struct([*key, '_slice'])}"), "left")
-            .select("*", *named(**combined))
-            .drop(*within, *carried.columns)
-        )
+        carried = _carried_in(sliced.where(large.condition(key[0])).where("_is_cut"), key, part, order, measures)
+        result = sliced = _stitched(result, [*key, *part], order, measures, F.broadcast(carried))
     if join is not None:
         slices = "explode(sequence(0, coalesce(_last_slice, 0))) AS _slice"
         counted = _with_cuts(join, large.cuts.selectExpr("_of_key", "size(_cuts) AS _last_slice"), key)
@@ -158,6 +155,63 @@ def scan(
     return result.drop("_slice", "_is_cut")
 
 
+def scan_into_buckets(
+    inputs: Sequence[DataFrame],
+    key: str,
+    order: Sequence[str],
+    large: LargeKeys | None,
+    *passes: tuple[Mapping[str, Measure], str],
+) -> tuple[DataFrame, Layout]:
+    """:func:`scan` by a key that is never null, with each row's ``slice``, and the layout that the result lies in.
+
+    The ``inputs`` are scanned together but shuffled apart, so none waits for another. Each pass has its
+    measures and then a SQL condition, which the rows must meet to go on.
+    """
+    layout = Layout.of(inputs[0].sparkSession, key, large.leading if large else ())
+    if large is None:
+        result = stack(*map(layout.deal, inputs))
+        for measures, condition in passes:
+            result = _windowed(result, [key], order, measures).where(condition)
+        return result.selectExpr("*", f"int(NULL) AS {SLICE}"), layout
+
+    own_slice = f"IF(_is_cut, _slice, NULL) AS {SLICE}"
+    inputs = [_assign_slices(rows, large, [key], order).selectExpr(*rows.columns, own_slice) for rows in inputs]
+    sliced, result = stack(*inputs), stack(*map(layout.deal, inputs))
+    for measures, condition in passes:
+        carried = _carried_in(sliced.where(layout.is_large), [key], [SLICE], order, measures)
+        result = sliced = _stitched(result, [key, SLICE], order, measures, F.broadcast(carried)).where(condition)
+    return result, layout
+
+
+def scan_buckets(
+    tables: Sequence[Bucketed],
+    period: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    join: DataFrame,
+) -> DataFrame:
+    """:func:`scan` the rows of ``tables`` of one layout together, by ``period`` and then ``order``, where they lie.
+
+    Within a period, ``order`` must go through a large key's slices in turn. Periods may cut across the
+    slices: each period's share of each slice is windowed on its own, and only their summaries are shuffled.
+    """
+    layout, order = tables[0].layout, [*period, *order]
+    if any(table.layout != layout for table in tables):
+        raise ValueError("the tables must have one layout")
+    key = layout.key
+    whole = _windowed(stack(*(table.whole for table in tables)), [key], order, measures).join(join, key)
+    if not layout.large_keys:
+        return whole.drop(SLICE)
+
+    sliced, part = stack(*(table.sliced for table in tables)), [*period, SLICE]
+    carried, own = _carried_in(sliced, [key], part, order, measures), _struct([key, *part])
+    # As an equality the period would be a third key of the join, and Spark would shuffle both sides by all three.
+    on = f"_of_part.f0 = {key} AND _of_part.f{len(part)} = {SLICE} AND _of_part >= {own} AND _of_part <= {own}"
+    stitched = _stitched(sliced, [key, SLICE, *period], order, measures, carried, on)
+    # There are no more large keys than cuts, and ``join`` has one row for each.
+    return stack(whole, stitched.join(F.broadcast(join.where(layout.is_large)), key)).drop(SLICE)
+
+
 def as_of(
     rows: DataFrame, facts: DataFrame, key: Sequence[str], at: str, row_id: Sequence[str], join: DataFrame | None = None
 ) -> DataFrame:
@@ -175,26 +229,7 @@ def as_of(
     return merged.where("_is_row").selectExpr("* EXCEPT (_is_row, _fact, _match)", "_match.*")
 
 
-def _over(function: str, frame: str = "") -> str:
-    return f"{function} OVER ({{window}} {frame})"
-
-
-def _within(measure: Measure, window: str) -> str:
-    return measure.within_slice.format(value=measure.value, window=window)
-
-
-def _last_known(value: str, frame: str) -> Measure:
-    summary = "max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
-    return Measure(value, _over("last({value}, true)", frame), summary, _over("last({value}, true)", _BEFORE_HERE))
-
-
-def _struct(terms: Sequence[str]) -> str:
-    """Several expressions as one value. Structs compare field by field, and their nulls are equal."""
-    fields = (f"{term} AS f{i}" for i, term in enumerate(terms))
-    return f"struct({', '.join(fields)})"
-
-
-def _large_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _LargeKeys | None:
+def large_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> LargeKeys | None:
     """The keys that are larger than a few slices and a task's fair share, if there are any.
 
     The cuts are fetched once, like the bounds of a range partitioning, so every reader and every
@@ -219,29 +254,69 @@ def _large_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _L
     large = keys.filter(pc.greater_equal(keys["_draws"], max(draws_per_cut * _FEWEST_CUTS, fair_share)))
     if not large.num_rows:
         return None
-    leading = F.col(key[0])
-    values = pc.struct_field(large["_of_key"], 0).unique()
-    condition = leading.isin(values.drop_null().to_pylist())
-    if values.null_count:
-        condition |= leading.isNull()
     cuts = spark.createDataFrame(large, drawn.schema).drop("_draws")
-    return _LargeKeys(cuts, max(map(len, large["_cuts"])), condition)
+    return LargeKeys(cuts, max(map(len, large["_cuts"])), pc.struct_field(large["_of_key"], 0).unique().to_pylist())
+
+
+def _over(function: str, frame: str = "") -> str:
+    return f"{function} OVER ({{window}} {frame})"
+
+
+def _within(measure: Measure, window: str) -> str:
+    return measure.within_slice.format(value=measure.value, window=window)
+
+
+def _windowed(rows: DataFrame, key: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    window = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}"
+    whole = {name: m.combine.format(within=_within(m, window), carried="NULL") for name, m in measures.items()}
+    return rows.select("*", *named(**whole))
+
+
+def _stitched(
+    rows: DataFrame,
+    part: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    carried: DataFrame,
+    on: str | None = None,
+) -> DataFrame:
+    """The measures within each ``part`` of a key, combined with what it has ``carried`` in from the others."""
+    window = f"PARTITION BY {', '.join(part)} ORDER BY {', '.join(order)}"
+    within = {f"_within_{name}": _within(m, window) for name, m in measures.items()}
+    combined = {
+        name: m.combine.format(within=f"_within_{name}", carried=f"_carried_{name}") for name, m in measures.items()
+    }
+    return (
+        rows.select("*", *named(**within))
+        .join(carried, F.expr(on or f"_of_part = {_struct(part)}"), "left")
+        .select("*", *named(**combined))
+        .drop(*within, *carried.columns)
+    )
+
+
+def _last_known(value: str, frame: str) -> Measure:
+    summary = "max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
+    return Measure(value, _over("last({value}, true)", frame), summary, _over("last({value}, true)", _BEFORE_HERE))
+
+
+def _struct(terms: Sequence[str]) -> str:
+    """Several expressions as one value. Structs compare field by field, and their nulls are equal."""
+    fields = (f"{term} AS f{i}" for i, term in enumerate(terms))
+    return f"struct({', '.join(fields)})"
 
 
 def _with_cuts(rows: DataFrame, cuts: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(cuts), F.expr(f"_of_key = {_struct(key)}"), "left")
 
 
-def _assign_slices(
-    rows: DataFrame, cuts: DataFrame, most_cuts: int, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def _assign_slices(rows: DataFrame, large: LargeKeys, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each row's slice: how many of its key's cuts lie before it, by binary search."""
     steps, found = {}, "0"
-    for depth in reversed(range(most_cuts.bit_length())):
+    for depth in reversed(range(large.most_cuts.bit_length())):
         steps[f"_past_{depth}"] = f"{found} + IF(get(_cuts, {found} + {2**depth - 1}) < _position, {2**depth}, 0)"
         found = f"_past_{depth}"
     return (
-        _with_cuts(rows, cuts, key)
+        _with_cuts(rows, large.cuts, key)
         .selectExpr("*", "_cuts IS NOT NULL AS _is_cut", f"IF(_cuts IS NULL, NULL, {_struct(order)}) AS _position")
         .select("*", *named(**steps))
         # Each step uses the last twice. The generator keeps the optimiser from expanding them into a join key.
@@ -250,13 +325,14 @@ def _assign_slices(
 
 
 def _carried_in(
-    sliced: DataFrame, key: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+    sliced: DataFrame, key: Sequence[str], part: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """For each slice of a cut key, what the key's other slices contribute to each measure."""
-    window = f"PARTITION BY {', '.join(key)} ORDER BY _slice"
+    """For each of the consecutive parts of a large key, what its other parts contribute to each measure."""
+    window = f"PARTITION BY {', '.join(key)} ORDER BY _of_part"
     summaries = {f"_all_{name}": m.summary.format(value=m.value, order=_struct(order)) for name, m in measures.items()}
     carried = {
         f"_carried_{name}": m.across_slices.format(value=f"_all_{name}", window=window) for name, m in measures.items()
     }
-    per_slice = sliced.where("_is_cut").groupBy(*key, "_slice").agg(*named(**summaries))
-    return per_slice.select(*named(_of_slice=_struct([*key, "_slice"]), **carried))
+    terms = {f"_term_{i}": term for i, term in enumerate(part)}
+    per_part = sliced.groupBy(*key, *named(**terms)).agg(*named(**summaries))
+    return per_part.selectExpr("*", f"{_struct([*key, *terms])} AS _of_part").select("_of_part", *named(**carried))

@@ -28,6 +28,12 @@ class Changes:
     own: Sequence[str] = ()
 
 
+def merged(*changes: Changes) -> Changes:
+    """Several kinds of change as one."""
+    running = {name: aggregate for kind in changes for name, aggregate in kind.running.items()}
+    return Changes(stack(*(kind.rows for kind in changes)), running, [name for kind in changes for name in kind.own])
+
+
 def held(*columns: str) -> dict[str, str]:
     """Running aggregates that keep each column's last known value."""
     return {name: f"last({name}, true)" for name in columns}
@@ -45,11 +51,10 @@ def monthly_panel(months: MonthRange, *changes: Changes, opened: str = "true") -
     meet in one shuffle instead of a join apiece, and only they are shuffled and sorted; the
     months between them are generated afterwards.
     """
-    running = {name: aggregate for kind in changes for name, aggregate in kind.running.items()}
-    own = [name for kind in changes for name in kind.own]
+    together = merged(*changes)
+    rows, running, own = together.rows, together.running, together.own
     first, last = month_number(str(months.first)), month_number(str(months.last))
     this_month = f"OVER ({LOAN_MONTHS} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
-    rows = stack(*(kind.rows for kind in changes))
     states = rows.selectExpr(
         "loan_id",
         f"{month_number('ym')} AS _changed",

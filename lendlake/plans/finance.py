@@ -8,7 +8,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.book.portfolio import build_portfolio, loan_profiles, reported_book
+from lendlake.book.portfolio import build_portfolio, loan_profiles, owned_events, reported_book
 from lendlake.finance.aging import publish_aging, vintage_pi_report
 from lendlake.finance.vintages import payoff_vintage
 from lendlake.functions.columns import named, present, stack
@@ -18,11 +18,18 @@ from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.sources.tables import digest
 from lendlake.storage import files
+from lendlake.storage.buckets import Bucketed, read_buckets
 from lendlake.storage.publish import Destination, dated_folder, export_csv
 from lendlake.storage.versions import VersionedFolder
-from lendlake.storage.workspace import concurrently, output_folder, store
-from lendlake.tape.collections import allocate_cash, build_collections, month_end_figures, monthly_actuals
-from lendlake.tape.rows import live_tape
+from lendlake.storage.workspace import concurrently, output_folder, write_parquet
+from lendlake.tape.collections import (
+    allocate_cash,
+    build_collections,
+    described_loans,
+    month_end_figures,
+    monthly_actuals,
+)
+from lendlake.tape.rows import write_live_tape
 
 REPORTS = ("portfolio", "collections_tape", "aging", "payoff", "vintage_pi", "spv", "full_installment")
 DEFAULT_REPORTS = ("portfolio", "collections_tape")
@@ -75,11 +82,21 @@ class RunLog:
 
     def table(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored result of a step, built and written only if its current version is not this run's."""
-        spark, folder = self.ledger.spark, dated_folder(self.root, step, self.ledger.policy)
-        for version in VersionedFolder(spark, folder).current():
-            if version.label == self.run_id:
-                return spark.read.parquet(version.path)
-        return store(build(), folder, label=self.run_id)
+        return self.ledger.spark.read.parquet(self._stored(step, lambda path: write_parquet(build(), path)))
+
+    def buckets(self, step: str, write: Callable[[str], None]) -> Bucketed:
+        """As :meth:`table`, for a step that writes a bucketed table to the path that it is given."""
+        return read_buckets(self.ledger.spark, self._stored(step, write))
+
+    def finished(self, step: str) -> str | None:
+        """Where this run has stored a step's table, if it has and that is still the current version."""
+        return next((version.path for version in self._versions(step).current() if version.label == self.run_id), None)
+
+    def _stored(self, step: str, write: Callable[[str], None]) -> str:
+        return self.finished(step) or self._versions(step).publish(write, self.run_id)
+
+    def _versions(self, step: str) -> VersionedFolder:
+        return VersionedFolder(self.ledger.spark, dated_folder(self.root, step, self.ledger.policy))
 
 
 def deliver_once(rows: DataFrame, name: str, destination: Destination, log: RunLog) -> DataFrame:
@@ -149,7 +166,7 @@ def finance_run(
     destination = destination or Destination("parquet", root)
     if not ledger.source_id:
         raise ValueError("a run can only be resumed on the same data: give the source an id with Snapshot")
-    cohort = cohort_file and files.all_files(spark, str(cohort_file))
+    cohort = cohort_file and files.fingerprint(spark, [str(cohort_file)])
     log = RunLog(ledger, root, (policy, destination, cohort, ledger.source_id))
 
     from_source = {"payoff": payoff_vintage, "vintage_pi": vintage_pi_report}
@@ -158,20 +175,26 @@ def finance_run(
         no_loans = loan_profiles(ledger).where("false").selectExpr("*", "0 AS period")
         return present(control_totals(no_loans, no_loans))
 
-    tape, profiles = concurrently(
+    tape, profiles, events = concurrently(
         spark,
-        partial(log.table, "loan_tape", partial(live_tape, ledger)),
+        partial(log.buckets, "loan_tape", partial(write_live_tape, ledger)),
         partial(log.table, "loan_profiles", partial(loan_profiles, ledger)),
+        lambda: None if log.finished("portfolio") else owned_events(ledger),
     )
+
+    def write_cash(path: str) -> None:
+        tape.layout.write(allocate_cash(ledger, tape), path, order=["row_seq"])
+
     needs_cash = "collections_tape" in reports or "full_installment" in reports
     portfolio, cash = concurrently(
         spark,
-        partial(log.table, "portfolio", partial(build_portfolio, ledger, tape, profiles)),
-        lambda: log.table("allocated_cash", partial(allocate_cash, ledger, tape)) if needs_cash else None,
+        partial(log.table, "portfolio", partial(build_portfolio, ledger, tape, events, profiles)),
+        lambda: log.buckets("allocated_cash", write_cash) if needs_cash else None,
     )
     loans = portfolio.where("period = 0")
     if "collections_tape" in reports:
-        collections = build_collections(ledger, tape, profiles, cash, month_end_figures(portfolio, policy))
+        month_ends = tape.layout.hold(tape.layout.deal(month_end_figures(portfolio, policy)), "month-ends")
+        collections = build_collections(tape, cash, month_ends, described_loans(ledger, profiles), policy)
         loans = deliver_once(collections, "collections_tape", destination, log).where("kind = 'origination'")
 
     further = {
@@ -180,7 +203,7 @@ def finance_run(
             reported_book(portfolio.join(spv_cohort(ledger, cohort_file), "loan_id"), policy), policy, root
         ),
         "full_installment": lambda: export_csv(
-            monthly_actuals(cash, portfolio, ledger), dated_folder(root, "allocated_monthly_actuals", policy)
+            monthly_actuals(cash.rows, portfolio, ledger), dated_folder(root, "allocated_monthly_actuals", policy)
         ),
     }
     log.summaries(further, reports)

@@ -56,7 +56,7 @@ def load_extract(ledger: Ledger, extract: str, root: str, quoted_line_breaks: bo
     Set ``quoted_line_breaks`` only if fields can span lines: each file is then read by a single task.
     """
     spark = ledger.spark
-    identity = digest(str(extract), quoted_line_breaks, files.entries(spark, str(extract)))
+    identity = digest(str(extract), quoted_line_breaks, files.fingerprint(spark, [str(extract)]))
     copy = VersionedFolder(spark, f"{root}/installment_extract/{identity}")
     if not copy.current():
         reader = spark.read.schema(_PARSED_SCHEMA).options(

@@ -57,6 +57,18 @@ status_log AS (
 extended_loans AS (
     SELECT DISTINCT id_contrato AS loan_id FROM logs_contratos WHERE nuevo_estadov2 = 'C33'
 ),
+-- The booked Mexican loans that were never extended, with the principal and fee that they still owe, in cents.
+mexican_debts AS (
+    SELECT b.id, b.fechabanco,
+           100 * greatest(coalesce(b.importe, 0) - coalesce(b.comisionapertura, 0)
+                          - coalesce(sum(sign(importepago) * cuotacapital), 0), 0) AS principal_owed,
+           100 * greatest(coalesce(b.comisionapertura, 0)
+                          - coalesce(sum(sign(importepago) * gastoapertura), 0), 0) AS fee_owed
+    FROM contratos_mx b LEFT JOIN cuotas_mx p ON p.idcontratos = b.id AND p.estado IN ('0', '1')
+    WHERE idproductos IN (3, 13, 14) AND b.estado <> 2 AND fechabanco >= DATE '2017-01-01'
+      AND b.id NOT IN (SELECT id_contrato FROM logs_contratos_mx WHERE nuevo_estadov2 = 'C33')
+    GROUP BY b.id, b.fechabanco, b.importe, b.comisionapertura
+),
 write_offs AS (
     SELECT loan_id, fecha AS default_date, coalesce(capital, 0) AS exposure
     FROM status_log

@@ -17,6 +17,7 @@ from lendlake.storage import files
 Source = str | PathLike | Callable[[str], DataFrame]
 
 LOOKUP_BROADCAST_BYTES = 1024 * 1024
+LOOKUP_BROADCAST_FILES = 256
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def source_id(spark: SparkSession, source: Source) -> str | None:
     if callable(source):
         return source.id if isinstance(source, Snapshot) else None
     tables = sorted({*SCHEMAS, *MEXICAN_TABLES.values()})
-    return digest([files.all_files(spark, f"{source}/{name}.parquet") for name in tables])
+    return digest(files.fingerprint(spark, [f"{source}/{name}.parquet" for name in tables]))
 
 
 def digest(*values: object) -> str:
@@ -85,5 +86,7 @@ def digest(*values: object) -> str:
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a code list for broadcast once its files prove it small; otherwise Spark picks the join."""
     paths = lookup.inputFiles()
+    if not 0 < len(paths) <= LOOKUP_BROADCAST_FILES:
+        return lookup
     size = sum(files.size(lookup.sparkSession, path) for path in paths)
-    return F.broadcast(lookup) if paths and size <= LOOKUP_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if size <= LOOKUP_BROADCAST_BYTES else lookup

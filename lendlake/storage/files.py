@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -31,16 +32,20 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     )
 
 
-def all_files(spark: SparkSession, path: str) -> list[Entry]:
-    """Every file at or under a path by its full name, nothing for a missing path."""
-    file_system, target = _resolve(spark, path)
-    if not file_system.exists(target):
-        return []
-    found, listing = [], file_system.listFiles(target, True)
-    while listing.hasNext():
-        status = listing.next()
-        found.append(Entry(status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return sorted(found)
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A name for the files at or under ``paths`` that changes when one comes, goes, moves or is written again.
+
+    Tasks hash each file's path, length and time without opening it, and only the sums come back. Missing
+    paths count as empty. So do the files that no reader sees: empty ones, and hidden ones such as ``_SUCCESS``.
+    """
+    present = [path for path in paths if exists(spark, path)]
+    if not present:
+        return "0-0-0"
+    listed = spark.read.format("binaryFile").load(present, recursiveFileLookup=True)
+    sums = (f"sum(CAST(xxhash64({seed}, path, length, modificationTime) AS DECIMAL(28, 0)))" for seed in (1, 2))
+    # Spark would size the tasks by bytes that are never read.
+    totals = listed.coalesce(spark.sparkContext.defaultParallelism).selectExpr("count(*)", *sums).first()
+    return "-".join(str(total or 0) for total in totals)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

@@ -1,41 +1,29 @@
 -- Amounts are in cents until the last step.
-WITH debts AS (
-    SELECT b.id,
-           100 * greatest(coalesce(b.importe, 0) - coalesce(b.comisionapertura, 0)
-                          - coalesce(sum(direction * cuotacapital), 0), 0) AS principal_owed,
-           100 * greatest(coalesce(b.comisionapertura, 0) - coalesce(sum(direction * gastoapertura), 0), 0) AS fee_owed
-    FROM booked b LEFT JOIN payments p ON p.loan_id = b.id AND p.segment = -1
-    WHERE b.id NOT IN (SELECT loan_id FROM extended_loans)
-    GROUP BY b.id, b.importe, b.comisionapertura
-),
-closed AS (
-    SELECT i.*, coalesce((SELECT max(e.fecha) FROM cuotas e WHERE e.idcontratos = b.id AND e.fecha < i.fecha),
-                         b.fechabanco) AS starts_on
-    FROM cuotas i JOIN booked b ON b.id = i.idcontratos
-    WHERE (i.estado = '5' OR pagocancelacion > 0) AND cuotaservicios > 0
-),
-accrued AS (
-    SELECT idcontratos, fechapagoefectiva,
-           sum(CASE WHEN fechapagoefectiva >= fecha THEN 100 * cuotaservicios
-                    WHEN fechapagoefectiva <= starts_on THEN 0
-                    ELSE round_even((100 * cuotaservicios)::BIGINT * (fechapagoefectiva - starts_on)
-                        / (fecha - starts_on), 0)
-               END)::BIGINT AS services
-    FROM closed GROUP BY 1, 2
+WITH payoffs AS (
+    SELECT i.*, principal_owed, fee_owed, greatest(fechapagoefectiva - fecha, 0) AS elapsed,
+           (SELECT min(n.fecha) FROM cuotas_mx n WHERE n.idcontratos = d.id AND n.fecha > i.fecha) - fecha AS period
+    FROM cuotas_mx i JOIN mexican_debts d ON d.id = i.idcontratos
+    WHERE pagocancelacion > 0
 ),
 covered AS (
-    SELECT i.*, 100 * pagocancelacion AS cash, least(cash, principal_owed) AS to_principal,
+    SELECT *, 100 * pagocancelacion AS cash,
+           coalesce(round_even((100 * greatest(cuotaservicios, 0))::BIGINT
+                               * (elapsed + if(elapsed > period, period, 0)) / period, 0), 0) AS services_owed,
+           least(cash, principal_owed) AS to_principal,
            least(cash - to_principal, fee_owed) AS to_fee,
            least(cash - to_principal - to_fee, round(to_fee * 0.16)) AS to_vat,
-           least(cash - to_principal - to_fee - to_vat, round(coalesce(services, 0) * 1.16)) AS to_services,
-           cash - to_principal - to_fee - to_vat - to_services AS to_interest,
-           greatest(principal_owed + fee_owed + round(fee_owed * 0.16) - cash, 0) AS lacking
-    FROM cuotas i JOIN debts d ON d.id = i.idcontratos LEFT JOIN accrued USING (idcontratos, fechapagoefectiva)
-    WHERE pagocancelacion > 0
+           cash - to_principal - to_fee - to_vat AS after_debt
+    FROM payoffs
+),
+served AS (
+    SELECT *, least(after_debt, services_owed) AS to_services,
+           least(after_debt - to_services, round(to_services * 0.16)) AS to_services_vat,
+           after_debt - to_services - to_services_vat AS rest
+    FROM covered
 )
-SELECT id AS installment_id, idcontratos AS loan_id, fechapagoefectiva AS pay_date, cash / 100 AS prepayment,
-       to_principal / 100 AS principal, to_fee / 100 AS origination_fee, to_vat / 100 AS fee_vat,
-       round(to_services / 1.16) / 100 AS service_fee, round(0.16 * to_services / 1.16) / 100 AS service_vat,
-       round(to_interest / 1.16) / 100 AS interest, round(0.16 * to_interest / 1.16) / 100 AS interest_vat,
-       lacking / 100 AS shortfall, lacking > 0 AS warning
-FROM covered
+SELECT id AS installment_id, idcontratos AS loan_id, cash / 100 AS prepayment,
+       coalesce(elapsed / period, 0) AS accrual, to_principal / 100 AS principal, to_fee / 100 AS origination_fee,
+       to_vat / 100 AS fee_vat, to_services / 100 AS service_fee, to_services_vat / 100 AS service_fee_vat,
+       round(rest / 1.16) / 100 AS interest, (rest - round(rest / 1.16)) / 100 AS interest_vat,
+       cash <= principal_owed + 1.16 * fee_owed AS warning
+FROM served

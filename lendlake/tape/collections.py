@@ -10,20 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
-from lendlake.book.portfolio import owned_book, reported_book, ruled_book, tape_and_profiles
+from lendlake.book.portfolio import loan_profiles, owned_book, owned_events, reported_book, ruled_book, tape_and_events
 from lendlake.collateral.allocation import sales_net_of_vat
 from lendlake.functions.columns import exprs, literal, named, present, stack
 from lendlake.functions.money import MONEY, as_money, or_zero, sum_money, to_cents
 from lendlake.functions.months import ym
 from lendlake.funding.owners import WINDOW_ON_THE_DAY, ownership_lists
-from lendlake.operators.ordered import latest, nulls_last, running_sum, scan, upcoming
+from lendlake.operators.ordered import latest, nulls_last, running_sum, scan_buckets, upcoming
 from lendlake.policy import DEFAULT_POLICY, MEXICAN_POLICY, Policy
 from lendlake.sources import Ledger, Source, mexican_book
+from lendlake.storage.buckets import SLICE, Bucketed
 from lendlake.storage.publish import Destination, dated_folder
 from lendlake.storage.versions import VersionedFolder
 from lendlake.storage.workspace import concurrently, materialize, output_folder
 from lendlake.tape.payments import CASH_PARTS, COMPONENTS, net_payments, recovery_columns
-from lendlake.tape.payoffs import split_payoffs
+from lendlake.tape.payoffs import repaid_per_loan, split_payoffs
 from lendlake.tape.rows import IS_INSTALLMENT, live_tape
 
 ACTUALS = ("payment", *CASH_PARTS, "unallocated", "other_fees", "early_fee", "car_sale")
@@ -35,20 +36,20 @@ PUBLISHED_SCHEMA = f"""
     {", ".join(f"actual_{name} {MONEY}" for name in ACTUALS)}, eom_status STRING, eom_balance {MONEY}
 """
 
-_ROW_KEY = ("loan_id", "ym", "row_seq")
+_ROW_KEY = ("loan_id", SLICE, "ym", "row_seq")
 _DAY_AMOUNTS = ("payment", *CASH_PARTS, "unallocated", "other_fees")
 _LUMP_AMOUNTS = ("payment", *COMPONENTS, "unallocated", "early_fee", "car_sale", "prepayment")
 _MONTH_END_FIGURES = ("status", "balance", "occurrence", "owner")
 
 
-def allocate_cash(ledger: Ledger, tape: DataFrame) -> DataFrame:
-    """What the tape's cash paid for, under the key of the row that is to show it.
+def allocate_cash(ledger: Ledger, tape: Bucketed) -> DataFrame:
+    """What the tape's cash paid for, under the key and in the bucket of the row that is to show it.
 
     A row has either a ``day`` of ordinary payments, which go on the first of their rows, or the
     ``lump`` sum of a payoff or a car sale. The parts and ``unallocated`` add up to the cash.
     """
-    policy, scheduled = ledger.policy, tape.where(IS_INSTALLMENT)
-    days = net_payments(scheduled, policy, row_seq="min(row_seq)", ym="min_by(ym, row_seq)").selectExpr(
+    policy, first_row = ledger.policy, {"row_seq": "min(row_seq)", SLICE: f"min({SLICE})", "ym": "min_by(ym, row_seq)"}
+    days = tape.reduce(lambda rows: net_payments(rows.where(IS_INSTALLMENT), policy, **first_row)).selectExpr(
         "*",
         "amount_paid AS payment",
         f"amount_paid - ({' + '.join(CASH_PARTS)}) AS unallocated",
@@ -61,13 +62,13 @@ def allocate_cash(ledger: Ledger, tape: DataFrame) -> DataFrame:
         "net_paid - principal AS unallocated",
         "price AS car_sale",
     )
-    sold = tape.where("kind = 'sale'").select(*_ROW_KEY, "effective_on", "installment_id").join(sales, "installment_id")
+    sold = tape.rows.where("kind = 'sale'").select(*_ROW_KEY, "effective_on", "installment_id")
 
     def packed(rows: DataFrame, name: str, amounts: tuple[str, ...], *marks: str) -> DataFrame:
         fields = ", ".join([*(f"{as_money(amount)} AS {amount}" for amount in amounts), *marks])
         return rows.selectExpr(*_ROW_KEY, "effective_on", f"({fields}) AS {name}")
 
-    lumps = stack(_payoffs(ledger, scheduled), sold)
+    lumps = tape.layout.deal(stack(_payoffs(ledger, tape), sold.join(sales, "installment_id")))
     return stack(packed(days, "day", _DAY_AMOUNTS), packed(lumps, "lump", _LUMP_AMOUNTS, "extended", "warning"))
 
 
@@ -78,22 +79,26 @@ def month_end_figures(book: DataFrame, policy: Policy) -> DataFrame:
     return reported_book(book, policy).selectExpr("loan_id", "ym", kind, f"{figures} AS figures")
 
 
+def described_loans(ledger: Ledger, profiles: DataFrame) -> DataFrame:
+    """What every row of the collections tape needs of its loan: the profile and the ownership windows."""
+    loans = profiles.withColumnRenamed("amount", "original_amount").drop(*TERMS)
+    return loans.join(ownership_lists(ledger), "loan_id", "left")
+
+
 def build_collections(
-    ledger: Ledger, tape: DataFrame, profiles: DataFrame, cash: DataFrame, month_ends: DataFrame
+    tape: Bucketed, cash: Bucketed, month_ends: Bucketed, loans: DataFrame, policy: Policy
 ) -> DataFrame:
     """Merge the tape with its cash and its month-end figures. A loan's rows run by ``ym``, then ``row_seq``.
 
-    Figures sort just before the row or month that they belong to and hand their values on, so the
-    wide rows are shuffled once and joined only to their loan, in the same shuffle.
+    Figures sort just before the row or month that they belong to and hand their values on. All three tables
+    lie in the same buckets, so the wide rows are never shuffled again, not even those of a large loan.
     """
-    policy = ledger.policy
-    loans = profiles.withColumnRenamed("amount", "original_amount").drop(*TERMS)
     supplied = {name: f"IF(kind = 'sale', NULL, terms.{name})" for name in TERMS}
     supplied |= {"segment": "segment", "matures_on": "terms.matures_on"}
-    ordered = scan(
-        stack(tape.drop("principal_recovered"), cash, month_ends),
-        ["loan_id"],
-        [*nulls_last("ym"), "row_seq", "kind"],
+    ordered = scan_buckets(
+        [tape, cash, month_ends],
+        nulls_last("ym"),
+        ["row_seq", "kind"],
         {
             "row_no": running_sum("int(kind IS NOT NULL)"),
             "book": latest("figures"),
@@ -104,9 +109,8 @@ def build_collections(
             "fee_so_far": running_sum("coalesce(day.origination_fee, lump.origination_fee)"),
             **{f"current_{name}": latest(value) for name, value in supplied.items()},
         },
-        spread_like=tape,
-        join=loans.join(ownership_lists(ledger), "loan_id", "left"),
-    )
+        join=loans,
+    ).drop("principal_recovered")
     rows = ordered.where("kind IS NOT NULL").withColumns(
         exprs(
             day="IF(last_day.row_seq = row_seq, last_day.day, NULL)",
@@ -127,7 +131,7 @@ def build_collections(
     recovery = recovery_columns("principal_so_far", "fee_so_far", policy)
     recovery["principal_outstanding"] = f"IF({policy.is_closed_legacy}, 0, {recovery['principal_outstanding']})"
     return rows.selectExpr(
-        *loans.columns,
+        *loans.drop("starts", "windows").columns,
         f"{literal(codes.PRODUCT_TYPE)} AS product_type",
         *(f"current_{name} AS {name}" for name in TERMS),
         f"nullif(current_segment, {codes.ORIGINAL_SEGMENT}) AS agreement_id",
@@ -147,13 +151,19 @@ def build_collections(
 
 def collections_of(ledger: Ledger) -> DataFrame:
     """The collections tape, from inputs that are each computed once and stored in the shared folder."""
-    tape, profiles = tape_and_profiles(ledger)
+    spark, policy = ledger.spark, ledger.policy
+    tape, events, loans = concurrently(
+        spark,
+        lambda: live_tape(ledger),
+        lambda: owned_events(ledger),
+        lambda: materialize(described_loans(ledger, loan_profiles(ledger)), "loans"),
+    )
     cash, month_ends = concurrently(
-        ledger.spark,
-        lambda: materialize(allocate_cash(ledger, tape), "cash"),
-        lambda: materialize(month_end_figures(owned_book(ledger, tape), ledger.policy), "month-ends"),
+        spark,
+        lambda: tape.layout.materialize(allocate_cash(ledger, tape), "cash", order=["row_seq"]),
+        lambda: tape.layout.hold(month_end_figures(owned_book(ledger, tape, events), policy), "month-ends"),
     )
-    return build_collections(ledger, tape, profiles, cash, month_ends)
+    return build_collections(tape, cash, month_ends, loans, policy)
 
 
 def published_collections(spark: SparkSession, root: str, policy: Policy) -> DataFrame:
@@ -219,8 +229,8 @@ def tape_agreement_terms(spark: SparkSession, source: Source, policy: Policy = D
 def allocated_monthly_actuals(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Cash per loan and month after every allocation rule, with payoffs and extensions split into their parts."""
     ledger = Ledger(spark, source, policy)
-    tape = materialize(live_tape(ledger), "tape")
-    return present(monthly_actuals(allocate_cash(ledger, tape), ruled_book(ledger, tape), ledger))
+    tape, events = tape_and_events(ledger)
+    return present(monthly_actuals(allocate_cash(ledger, tape), ruled_book(ledger, tape, events), ledger))
 
 
 def _actual(name: str) -> str:
@@ -229,11 +239,12 @@ def _actual(name: str) -> str:
     return as_money(or_zero(*(f"{holder}.{name}" for holder in holders)))
 
 
-def _payoffs(ledger: Ledger, scheduled: DataFrame) -> DataFrame:
+def _payoffs(ledger: Ledger, tape: Bucketed) -> DataFrame:
     """``early_fee`` is what the contract allows on the scheduled principal; it is not a part of the payoff."""
     scheduled_principal = """CASE WHEN kind = 'agreement' THEN balance_before
                                   WHEN row_seq = 1 THEN balance_before - coalesce(opening_fee, 0)
                                   ELSE coalesce(net_balance_before, balance_before) END"""
     early_fee = to_cents(f"{scheduled_principal} * early_fee_percent / 100")
     amounts = (*COMPONENTS, f"{early_fee} AS early_fee", "payoff AS prepayment")
-    return split_payoffs(ledger, scheduled).selectExpr(*_ROW_KEY, "effective_on", *amounts, "extended", "warning")
+    payoffs = split_payoffs(ledger, tape.rows.where(IS_INSTALLMENT), tape.reduce(repaid_per_loan))
+    return payoffs.selectExpr(*_ROW_KEY, "effective_on", *amounts, "extended", "warning")

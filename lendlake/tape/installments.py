@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake import codes
 from lendlake.functions.columns import exprs, one_of, present
 from lendlake.functions.money import net_of_vat, or_zero, vat_within
+from lendlake.functions.months import ym
 from lendlake.operators.ordered import Measure, latest, nulls_last, previous, row_number, scan
 from lendlake.policy import DEFAULT_POLICY, MEXICAN_POLICY, Policy
 from lendlake.sources import Ledger, Source
@@ -14,6 +15,8 @@ from lendlake.sources import Ledger, Source
 # An ordinary payment or its reversal, as opposed to an early payoff or a refused debit.
 IS_PAYMENT = f"({one_of('state', (codes.OPEN, codes.PAID))} AND amount_paid != 0)"
 
+INSTALLMENT_MONTHS = (f"{ym('due_on')} AS due_ym", f"{ym('effective_on')} AS effective_ym")
+
 EXCESS = "(coalesce(amount_paid, 0) - coalesce(amount_due, 0))"
 VAT = or_zero("interest_vat", "service_vat", "fee_vat")
 CASH = or_zero("amount_paid", "payoff")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from lendlake.functions.columns import exprs, named, present
-from lendlake.functions.money import net_of_vat, or_zero, sum_money, vat_within
+from lendlake.functions.money import net_of_vat, or_zero, sum_money
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.tape.installments import IS_PAYMENT, VAT, signed, with_facts
@@ -78,11 +78,9 @@ def rebalance_shortfalls(days: DataFrame, components: str, policy: Policy) -> Da
     """Where ``components`` exceed a positive payment, take the ``shortfall`` out of the service fee and its VAT."""
     gap = f"{components} - amount_paid"
     shortfall = f"IF(amount_paid > 0 AND {gap} > {policy.tolerance}, {gap}, 0)"
+    net = f"IF(shortfall = 0, 0, {net_of_vat('shortfall', policy.vat_rate)})"
     return days.selectExpr("*", f"{shortfall} AS shortfall").withColumns(
-        exprs(
-            service_fee=f"service_fee - {net_of_vat('shortfall', policy.vat_rate)}",
-            service_vat=f"service_vat - {vat_within('shortfall', policy.vat_rate)}",
-        )
+        exprs(service_fee=f"service_fee - {net}", service_vat=f"service_vat - (shortfall - {net})")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.functions.columns import exprs, literal, named, present
-from lendlake.functions.money import as_money, net_of_vat, sum_money, to_cents, total, vat_within
+from lendlake.functions.money import as_money, net_of_vat, ratio, sum_money, to_cents, total, vat_within
 from lendlake.operators.joins import attach
 from lendlake.operators.ordered import previous, scan
 from lendlake.operators.waterfall import waterfall
@@ -19,17 +19,20 @@ from lendlake.tape.payments import COMPONENTS
 _EXTENSION_PARTS = {"origination_fee": "fee_owed", "principal": "payoff - fee_owed"}
 
 
-def payoffs_with_debt(ledger: Ledger, installments: DataFrame) -> DataFrame:
+def repaid_per_loan(installments: DataFrame) -> DataFrame:
+    """The principal and the origination fee that each loan's ordinary payments brought in."""
+    sums = {"principal_paid": sum_money(signed("principal")), "fee_paid": sum_money(signed("origination_fee"))}
+    return installments.where(IS_PAYMENT).groupBy("loan_id").agg(*named(**sums))
+
+
+def payoffs_with_debt(ledger: Ledger, installments: DataFrame, repaid: DataFrame | None = None) -> DataFrame:
     """The payoff rows of booked loans, with the principal and fee that ordinary payments left owing.
 
-    ``extended`` tells the loans paid off by a new loan from those the customer paid off.
+    ``extended`` tells the loans paid off by a new loan from those the customer paid off. A caller that has
+    a cheaper way to :func:`repaid_per_loan` passes it as ``repaid``.
     """
     old_style = ledger.policy.is_old_style
-    repaid = (
-        installments.where(IS_PAYMENT)
-        .groupBy("loan_id")
-        .agg(*named(principal_paid=sum_money(signed("principal")), fee_paid=sum_money(signed("origination_fee"))))
-    )
+    repaid = repaid_per_loan(installments) if repaid is None else repaid
     debts = (
         ledger.booked_loans.join(repaid, "loan_id", "left")
         .join(ledger.extended_loans, "loan_id", "left")
@@ -46,12 +49,12 @@ def payoffs_with_debt(ledger: Ledger, installments: DataFrame) -> DataFrame:
     return attach(installments.where("payoff > 0"), debts, ["loan_id"])
 
 
-def split_payoffs(ledger: Ledger, installments: DataFrame) -> DataFrame:
+def split_payoffs(ledger: Ledger, installments: DataFrame, repaid: DataFrame | None = None) -> DataFrame:
     """The payoff rows, with what each paid for under the policy's geography in place of the scheduled components.
 
     ``warning`` marks a Mexican payoff that fell short of the debt.
     """
-    policy, payoffs = ledger.policy, payoffs_with_debt(ledger, installments).drop(*COMPONENTS)
+    policy, payoffs = ledger.policy, payoffs_with_debt(ledger, installments, repaid).drop(*COMPONENTS)
     if policy.is_mexican:
         accrued = accrued_services(ledger, installments)
         split, fell_short = split_mexican_payoffs(payoffs, accrued, policy), "shortfall > 0"
@@ -169,10 +172,46 @@ def cancellation_waterfall(spark: SparkSession, source: Source, policy: Policy =
 
 
 def cancellation_waterfall_mx(spark: SparkSession, source: Source, policy: Policy = MEXICAN_POLICY) -> DataFrame:
-    """Split each payoff made by the customer under the Mexican rules; ``warning`` marks those that fell short."""
-    if not policy.is_mexican:
-        raise ValueError("these are the Mexican rules; a Spanish policy needs cancellation_waterfall")
-    ledger = Ledger(spark, source, policy)
+    """Split each payoff that a customer of the Mexican book made, with services charged from its own row's due date.
+
+    ``accrual`` is the time from that date to the payoff over the time to the loan's next due date. That share
+    of the row's service fee is owed, and one whole fee more once the next due date has passed. ``warning`` marks
+    a payoff that brought no more than the principal and the origination fee with its VAT.
+    """
+    ledger, vat = _mexican_ledger(spark, source, policy), policy.vat_rate
+    payoffs = payoffs_with_debt(ledger, ledger.original_installments).where("NOT extended")
+    periods = (
+        ledger.original_installments.groupBy("loan_id", "due_on")
+        .agg(*named(has_payoff="bool_or(payoff > 0)"))
+        .selectExpr("*", "datediff(lead(due_on) OVER (PARTITION BY loan_id ORDER BY due_on), due_on) AS period")
+        .where("has_payoff")
+    )
+    accrued = attach(payoffs, periods, ["loan_id", "due_on"]).selectExpr(
+        "*",
+        "greatest(datediff(effective_on, due_on), 0) AS elapsed",
+        "greatest(service_fee, 0) * (elapsed + IF(elapsed > period, period, 0)) / period AS services_owed",
+    )
+    services = {"service_fee": to_cents("services_owed"), "service_fee_vat": to_cents(f"service_fee * {vat}")}
+    claims = {**_debt_claims(policy), **services}
+    return present(
+        waterfall(accrued, "payoff", claims, rest="interest_gross"),
+        "installment_id",
+        "loan_id",
+        "payoff AS prepayment",
+        f"{ratio('elapsed', 'period')} AS accrual",
+        *claims,
+        f"{net_of_vat('interest_gross', vat)} AS interest",
+        f"{vat_within('interest_gross', vat)} AS interest_vat",
+        f"payoff <= greatest(principal_owed, 0) + {1 + vat} * greatest(fee_owed, 0) AS warning",
+    )
+
+
+def mexican_book_payoffs(spark: SparkSession, source: Source, policy: Policy = MEXICAN_POLICY) -> DataFrame:
+    """Split the Mexican book's payoffs as its collections tape does, with the services of every instalment they closed.
+
+    ``warning`` marks those that fell short of the debt, by ``shortfall``.
+    """
+    ledger = _mexican_ledger(spark, source, policy)
     payoffs = payoffs_with_debt(ledger, ledger.original_installments).where("NOT extended")
     return present(
         split_mexican_payoffs(payoffs, accrued_services(ledger, ledger.original_installments), policy),
@@ -192,11 +231,6 @@ def cancellation_waterfall_mx(spark: SparkSession, source: Source, policy: Polic
     )
 
 
-def mexican_book_payoffs(spark: SparkSession, source: Source, policy: Policy = MEXICAN_POLICY) -> DataFrame:
-    """Split the payoffs of the Mexican book's own loans under the Mexican rules."""
-    return cancellation_waterfall_mx(spark, mexican_book(spark, source), policy)
-
-
 def extension_allocation(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Split each payoff made by extending the loan into the pending origination fee and principal."""
     ledger = Ledger(spark, source, policy)
@@ -212,6 +246,12 @@ def extension_allocation(spark: SparkSession, source: Source, policy: Policy = D
     )
 
 
+def _mexican_ledger(spark: SparkSession, source: Source, policy: Policy) -> Ledger:
+    if not policy.is_mexican:
+        raise ValueError("these are the Mexican rules; a Spanish policy needs cancellation_waterfall")
+    return Ledger(spark, mexican_book(spark, source), policy)
+
+
 def _debt_claims(policy: Policy) -> dict[str, str]:
     return {
         "principal": "principal_owed",

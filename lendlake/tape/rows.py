@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
@@ -11,6 +13,8 @@ from lendlake.functions.money import as_money
 from lendlake.functions.months import month_number, numbered_month, ym
 from lendlake.operators.joins import attach
 from lendlake.operators.ordered import (
+    LargeKeys,
+    large_keys,
     latest,
     nulls_last,
     overall,
@@ -19,29 +23,59 @@ from lendlake.operators.ordered import (
     row_number,
     running_sum,
     scan,
+    scan_into_buckets,
     upcoming,
 )
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
+from lendlake.storage.buckets import Bucketed, Layout, read_buckets
+from lendlake.storage.workspace import concurrently, materialize, new_folder
 from lendlake.tape.installments import with_facts
-from lendlake.tape.segments import mark_live, stored_schedules
+from lendlake.tape.segments import is_within, live_stretches
 
 IS_INSTALLMENT = "kind IN ('original', 'agreement')"
 
 # A row belongs to the month it is due in, unless it was paid only after the loan's last due date.
 BOOK_MONTH = ym(f"IF(state = '{codes.PAID}' AND effective_on >= last_due, effective_on, due_on)")
 
+_KIND = f"IF(segment = {codes.ORIGINAL_SEGMENT}, 'original', 'agreement') AS kind"
 _KIND_ORDER = "CASE kind WHEN 'origination' THEN 0 WHEN 'original' THEN 1 WHEN 'agreement' THEN 2 ELSE 3 END"
 _BY_DUE_DATE = (*nulls_last("due_on"), "installment_id")
-_WORKING_COLUMNS = ("number", "net_balance", "is_live", "last_due")
+_TAPE_ORDER = (_KIND_ORDER, *_BY_DUE_DATE)
+_WORKING_COLUMNS = ("number", "net_balance", "stretch", "loan_stretch", "last_due")
+
+
+def large_loans(ledger: Ledger) -> LargeKeys | None:
+    """The loans whose tape is too long for one task, with the places at which to slice it."""
+    return large_keys(stack(ledger.installments.selectExpr("*", _KIND), _sale_rows(ledger)), ["loan_id"], _TAPE_ORDER)
+
+
+def ordered_sales(ledger: Ledger) -> DataFrame:
+    """The car sales as tape rows, with the total of each loan's earlier sales and the highest that total has been.
+
+    A balance that earlier sales paid down, never below 0, is the greater of the opening balance
+    and that peak, less the total. So successive sales need no row-by-row loop.
+    """
+    sold = _sale_rows(ledger)
+    totals = scan(
+        sold, ["loan_id"], _BY_DUE_DATE, {"so_far": running_sum("amount_paid")}, {"peak": previous_max("so_far")}
+    )
+    return totals.selectExpr(
+        *sold.columns, f"{as_money('so_far - amount_paid')} AS proceeds_before", f"{as_money('peak')} AS proceeds_peak"
+    )
 
 
-def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame, *on_payout: str) -> DataFrame:
-    """The tape of some of the ledger's ``loans`` and ``installments``, numbered by ``row_seq``.
+def assemble_tape(
+    loans: DataFrame, installments: Sequence[DataFrame], sales: DataFrame, large: LargeKeys | None, *on_payout: str
+) -> tuple[DataFrame, Layout]:
+    """The tape of ``loans`` with their ``installments`` and ``sales``, numbered by ``row_seq``, and how it lies.
 
     Each row has the balance before and after it. A sale pays down whatever balance is left, to
     no less than 0; on its row ``installment_id`` holds the sale's id. ``terms`` are the agreement's on
     its rows and the loan's on all others. ``on_payout`` names columns of ``loans`` for the first row.
+
+    If one of those is ``stretch``, only the original instalments within it are kept. The payout row hands
+    it on to them inside the tape's one shuffle, where a join would have taken another.
     """
     payouts = loans.selectExpr(
         "loan_id",
@@ -53,33 +87,23 @@ def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame, *on
         "(paid_out_on AS signed_on, amount, opening_fee AS origination_fee, term, matures_on) AS terms",
         *on_payout,
     )
-    kind = f"IF(segment = {codes.ORIGINAL_SEGMENT}, 'original', 'agreement') AS kind"
-    sold = ledger.sales.selectExpr(
-        "loan_id",
-        "'sale' AS kind",
-        "sale_id AS installment_id",
-        f"'{codes.OPEN}' AS state",
-        *(f"cashed_on AS {day}" for day in ("due_on", "paid_on", "effective_on")),
-        "net_paid AS amount_paid",
-        "'Payment' AS transaction_type",
-    )
-    ordered = scan(
-        stack(installments.selectExpr("*", kind), payouts, _with_earlier_proceeds(sold)),
-        ["loan_id"],
-        [_KIND_ORDER, *_BY_DUE_DATE],
-        {
-            "place": row_number(),
-            "loan_terms": latest("IF(kind = 'origination', terms, NULL)"),
-            "scheduled_before": previous("balance"),
-            "net_balance_before": previous("net_balance"),
-            "last_due": overall("max", "due_on"),
-        },
-        spread_like=stack(ledger.installments.selectExpr("*", kind), sold),
-    )
+    of_loan = {"loan_terms": latest("IF(kind = 'origination', terms, NULL)")}
+    measures = {
+        "place": row_number(),
+        "scheduled_before": previous("balance"),
+        "net_balance_before": previous("net_balance"),
+        "last_due": overall("max", "due_on"),
+    }
+    if "stretch" in on_payout:
+        is_kept = f"loan_terms IS NOT NULL AND (kind != 'original' OR {is_within('loan_stretch')})"
+        passes = [({**of_loan, "loan_stretch": latest("stretch")}, is_kept), (measures, "true")]
+    else:
+        passes = [({**of_loan, **measures}, "loan_terms IS NOT NULL")]
+    inputs = [*(rows.selectExpr("*", _KIND) for rows in installments), stack(payouts, sales)]
+    ordered, layout = scan_into_buckets(inputs, "loan_id", _TAPE_ORDER, large, *passes)
     balance_before = "greatest(scheduled_before, proceeds_peak) - coalesce(proceeds_before, 0)"
-    return (
-        ordered.where("loan_terms IS NOT NULL")
-        .selectExpr("*", "place - 1 AS row_seq", f"{as_money(balance_before)} AS balance_before")
+    tape = (
+        ordered.selectExpr("*", "place - 1 AS row_seq", f"{as_money(balance_before)} AS balance_before")
         .withColumns(
             exprs(
                 terms="coalesce(terms, loan_terms)",
@@ -92,30 +116,55 @@ def assemble_tape(ledger: Ledger, loans: DataFrame, installments: DataFrame, *on
         )
         .drop("place", "loan_terms", "scheduled_before", "proceeds_before", "proceeds_peak")
     )
+    return tape, layout
 
 
-def live_tape(ledger: Ledger) -> DataFrame:
-    """The tape that finance reports from, with each row's facts and its book month ``ym``.
+def write_live_tape(ledger: Ledger, path: str) -> None:
+    """Store the tape that finance reports from, with each row's facts and its book month ``ym``, in buckets by loan.
 
     It covers the loans paid out by the cut-off and keeps each schedule only while it was live.
     Agreements often leave their closing balance blank, so a paid row without one means 0.
     On the payout row, ``finished_on`` is the day on which any of the loan's schedules was first paid through.
     """
-    schedules = stored_schedules(ledger, finished_on=finished_on(ledger.policy))
-    finished = schedules.where("finished_on IS NOT NULL").groupBy("loan_id").agg(*named(finished_on="min(finished_on)"))
-    closes_agreement = f"segment != {codes.ORIGINAL_SEGMENT} AND paid_on IS NOT NULL"
-    live = with_facts(mark_live(ledger.installments, schedules).where("is_live"), ledger.policy).withColumns(
-        exprs(balance=f"IF({closes_agreement}, coalesce(balance, 0), balance)")
+    schedules, sales, large = concurrently(
+        ledger.spark,
+        lambda: live_stretches(ledger, finished_on=finished_on(ledger.policy)),
+        lambda: ordered_sales(ledger),
+        lambda: large_loans(ledger),
+    )
+    if large:
+        # The summaries of the slices read them again.
+        schedules = materialize(schedules, "schedules")
+    is_original = f"segment = {codes.ORIGINAL_SEGMENT}"
+    on_payout = {"finished_on": "min(finished_on)", "stretch": f"max(stretch) FILTER (WHERE {is_original})"}
+    loans = ledger.tape_loans.join(schedules.groupBy("loan_id").agg(*named(**on_payout)), "loan_id", "left")
+    cut = schedules.where(f"stretch IS NOT NULL AND NOT {is_original}").select("segment", "stretch")
+    agreed = (
+        ledger.agreement_installments.join(cut, "segment", "left")
+        .where(f"NOT is_void AND {is_within('stretch')}")
+        .withColumns(exprs(balance="IF(paid_on IS NULL, balance, coalesce(balance, 0))"))
+        .drop("is_void", "stretch")
     )
-    tape = assemble_tape(ledger, ledger.tape_loans.join(finished, "loan_id", "left"), live, "finished_on")
-    return tape.withColumns(exprs(ym=BOOK_MONTH, payoff="coalesce(payoff, 0)")).drop(*_WORKING_COLUMNS)
+    installments = [with_facts(rows, ledger.policy) for rows in (ledger.original_installments, agreed)]
+    tape, layout = assemble_tape(loans, installments, sales, large, *on_payout)
+    booked = tape.withColumns(exprs(ym=BOOK_MONTH, payoff="coalesce(payoff, 0)"))
+    layout.write(booked.drop(*_WORKING_COLUMNS), path, order=["row_seq"])
+
+
+def live_tape(ledger: Ledger) -> Bucketed:
+    """The live tape, stored in the shared folder for its several readers."""
+    path = new_folder(ledger.spark, "tape")
+    write_live_tape(ledger, path)
+    return read_buckets(ledger.spark, path)
 
 
 def loan_tape_rows(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each booked loan's payout, original instalments, agreement instalments and car sales, in that order."""
     ledger = Ledger(spark, source, policy)
+    sales, large = concurrently(spark, lambda: ordered_sales(ledger), lambda: large_loans(ledger))
+    tape, _ = assemble_tape(ledger.booked_loans, [ledger.installments], sales, large)
     return present(
-        assemble_tape(ledger, ledger.booked_loans, ledger.installments),
+        tape,
         "loan_id",
         "int(row_seq) AS row_seq",
         "kind",
@@ -169,15 +218,13 @@ def tape_book_months(spark: SparkSession, source: Source, policy: Policy = DEFAU
     )
 
 
-def _with_earlier_proceeds(sold: DataFrame) -> DataFrame:
-    """Add the total of each loan's earlier sales, and the highest that total has been.
-
-    A balance that earlier sales paid down, never below 0, is the greater of the opening balance
-    and that peak, less the total. So successive sales need no row-by-row loop.
-    """
-    totals = scan(
-        sold, ["loan_id"], _BY_DUE_DATE, {"so_far": running_sum("amount_paid")}, {"peak": previous_max("so_far")}
-    )
-    return totals.selectExpr(
-        *sold.columns, f"{as_money('so_far - amount_paid')} AS proceeds_before", f"{as_money('peak')} AS proceeds_peak"
+def _sale_rows(ledger: Ledger) -> DataFrame:
+    return ledger.sales.selectExpr(
+        "loan_id",
+        "'sale' AS kind",
+        "sale_id AS installment_id",
+        f"'{codes.OPEN}' AS state",
+        *(f"cashed_on AS {day}" for day in ("due_on", "paid_on", "effective_on")),
+        "net_paid AS amount_paid",
+        "'Payment' AS transaction_type",
     )

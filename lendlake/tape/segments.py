@@ -25,8 +25,8 @@ def scan_schedules(schedules: DataFrame, ledger: Ledger, **measures: Measure) ->
     return scan(schedules, ["loan_id"], ["segment"], measures, spread_like=ledger.agreements)
 
 
-def stored_schedules(ledger: Ledger, **figures: str) -> DataFrame:
-    """A stored row per schedule with the stretch in which it was live, and any other ``figures`` over its instalments.
+def live_stretches(ledger: Ledger, **figures: str) -> DataFrame:
+    """A row per schedule with the ``stretch`` in which it was live, null if always, and any other ``figures``.
 
     A schedule normally runs until the next one's first instalment. One that was paid beyond that
     point overruns, and runs until its last payment instead. The final schedule starts after the
@@ -38,24 +38,30 @@ def stored_schedules(ledger: Ledger, **figures: str) -> DataFrame:
     )
     neighbours = scan_schedules(schedules, ledger, replaced_at=upcoming("starts"), earlier=previous("struct(paid_to)"))
     overruns, follows_overrun = "paid_to > replaced_at", "coalesce(earlier.paid_to > starts, false)"
-    stretches = neighbours.selectExpr(
+    return neighbours.selectExpr(
         "loan_id",
         "segment",
         f"IF(replaced_at IS NULL OR {overruns} AND {follows_overrun}, earlier.paid_to, NULL) AS live_after",
         f"IF({overruns} AND NOT {follows_overrun}, paid_to, replaced_at) AS live_until",
+        "IF(coalesce(live_after, live_until) IS NULL, NULL, (live_after, live_until)) AS stretch",
         *figures,
-    )
-    return materialize(stretches, "schedules")
+    ).drop("live_after", "live_until")
+
+
+def stored_schedules(ledger: Ledger) -> DataFrame:
+    """The live stretches, stored so that Spark knows their size before it chooses how to join them."""
+    return materialize(live_stretches(ledger), "schedules")
 
 
 def mark_live(rows: DataFrame, schedules: DataFrame) -> DataFrame:
     """Add ``is_live``: whether each of the instalment ``rows`` falls in the stretch in which its schedule was live."""
-    cut = schedules.where("live_after IS NOT NULL OR live_until IS NOT NULL")
-    return (
-        rows.join(cut.select("loan_id", "segment", "live_after", "live_until"), ["loan_id", "segment"], "left")
-        .selectExpr("*", f"coalesce({_PLACE} > live_after, true) AND coalesce({_PLACE} <= live_until, true) AS is_live")
-        .drop("live_after", "live_until")
-    )
+    with_stretch = rows.join(schedules.where("stretch IS NOT NULL"), ["loan_id", "segment"], "left")
+    return with_stretch.selectExpr("* EXCEPT (stretch)", f"{is_within('stretch')} AS is_live")
+
+
+def is_within(stretch: str) -> str:
+    """SQL: whether an instalment falls in a stretch. A null one has no limits."""
+    return f"(coalesce({_PLACE} > {stretch}.live_after, true) AND coalesce({_PLACE} <= {stretch}.live_until, true))"
 
 
 def live_segment_slicing(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:

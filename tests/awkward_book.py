@@ -198,4 +198,7 @@ def awkward_book(seed: int) -> dict[str, list[dict]]:
         "coches_vendidos": sales,
         "coches_vendidos_costes": with_repeats(costs),
         "crm_listados": with_repeats(listings),
+        "contratos_mx": loans[1:],
+        "cuotas_mx": [{**row, "id": -row["id"], "idcontratos": any_loan()} for row in originals],
+        "logs_contratos_mx": with_repeats(log[:40]),
     }

@@ -20,7 +20,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.session import build_session
-from lendlake.sources.schemas import SCHEMAS
+from lendlake.sources.schemas import MEXICAN_TABLES, SCHEMAS
 from lendlake.specs import spec_sql
 
 # Each status under its own name, plus the extension code and a code outside the book.
@@ -39,6 +39,9 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
 
+# Every file of a source folder, with the table whose columns it has.
+_STORED_TABLES = {**{table: table for table in SCHEMAS}, **{stored: table for table, stored in MEXICAN_TABLES.items()}}
+
 _TYPES = {
     "BIGINT": (pa.int64(), int),
     "INT": (pa.int32(), int),
@@ -81,8 +84,8 @@ def write_source(folder: Path, **tables: list[dict]) -> str:
     """A source folder with the given rows, the usual code lists, and the other tables empty."""
     tables.setdefault("contratosestados", [{"codigo_estado": c, "statusen": s} for c, s in STATUS_CODES.items()])
     tables.setdefault("def_p2p", [{"id": owner, "nombrepq": name} for owner, name in OWNERS.items()])
-    for table in SCHEMAS:
-        write_table(folder / f"{table}.parquet", table, tables.get(table, []))
+    for stored, table in _STORED_TABLES.items():
+        write_table(folder / f"{stored}.parquet", table, tables.get(stored, []))
     return str(folder)
 
 
@@ -138,7 +141,7 @@ def largest_task_share(frame: DataFrame, computed: str) -> float:
 
 def run_sql(source: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
+        for table in _STORED_TABLES:
             database.read_parquet(f"{source}/{table}.parquet").create_view(table)
         return database.sql(sql).to_arrow_table()
 

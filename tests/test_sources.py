@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from lendlake.policy import Policy
 from lendlake.sources import Ledger, catalog_source, tables
 from lendlake.sources.extract import load_extract
 from lendlake.status.stock import status_stock
+from lendlake.storage import files
 from lendlake.storage.publish import export_csv
 from tests.support import installment, loan, modified_times, plan_of, rows_of, write_source
 
@@ -82,3 +84,31 @@ def test_bad_rows_of_an_extract_are_quarantined_with_their_reason(spark, tmp_pat
     Path(text, "late.csv").write_text(",".join(ledger.table("cuotas").columns) + "\n7,one,two\n")
     reloaded = load_extract(ledger, text, out)
     assert rows_of(reloaded.where("id = 7"), "outcome", "raw_line") == [("malformed", "7,one,two")]
+
+
+def test_twenty_thousand_files_are_fingerprinted_in_as_few_calls_as_one(spark, tmp_path, monkeypatch):
+    folder, client = tmp_path / "cuotas.parquet", spark.sparkContext._gateway._gateway_client
+    for number in range(20_000):
+        (folder / f"day={number % 20}").mkdir(parents=True, exist_ok=True)
+        (folder / f"day={number % 20}" / f"part-{number}").write_bytes(b"never opened")
+    calls, send = [], client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, *rest, **kw: calls.append(text) or send(text, *rest, **kw))
+    assert files.fingerprint(spark, [str(folder)]).startswith("20000-")
+    assert 0 < sum(not command.startswith("m\n") for command in calls) < 200, "all but the releases of old objects"
+
+
+def test_a_source_is_another_when_any_file_comes_moves_grows_or_is_touched(spark, tmp_path):
+    part = tmp_path / "cuotas.parquet" / "nested" / "part-1"
+    part.parent.mkdir(parents=True)
+
+    def rewrite(path: Path, content: bytes, second: int = 1) -> str:
+        path.write_bytes(content)
+        os.utime(path, (second, second))
+        return tables.source_id(spark, tmp_path)
+
+    empty, first = tables.source_id(spark, tmp_path), rewrite(part, b"a")
+    assert rewrite(part.with_name("_SUCCESS"), b"a") == rewrite(tmp_path / "notes.txt", b"a") == first
+    grown, touched = rewrite(part, b"ab"), rewrite(part, b"a", second=2)
+    moved, added = rewrite(part.rename(part.with_name("part-2")), b"a"), rewrite(part, b"a")
+    assert len({empty, first, grown, touched, moved, added}) == 6
+    assert tables.source_id(spark, tmp_path / "missing") == empty
