@@ -37,6 +37,7 @@ from lendlake.risk.borrowers import (
 )
 from lendlake.risk.defaults import agreement_performance, default_vintage_curves, loss_given_default
 from lendlake.risk.delinquency import approx_days_late_quantiles, collection_efficiency, delinquency_roll_rates
+from lendlake.risk.provisions import loss_provision
 from lendlake.risk.returns import loan_realised_yield, prepayment_speed
 from lendlake.status.age import status_age_pack, status_age_records
 from lendlake.status.flows import (
@@ -115,6 +116,7 @@ JOBS = (
     approx_paying_customers,
     default_vintage_curves,
     loss_given_default,
+    loss_provision,
     agreement_performance,
     delinquency_roll_rates,
     collection_efficiency,

@@ -15,6 +15,8 @@ from lendlake.tape.installments import CASH
 
 RELAPSE_DAYS = 365
 
+_RECOVERIES = ("cash_recovered", "sale_recovered", "sale_costs")
+
 
 def first_write_offs(ledger: Ledger) -> DataFrame:
     """Each written-off loan's ``default_date`` and the ``exposure`` logged then. Later recoveries undo nothing."""
@@ -25,6 +27,26 @@ def first_write_offs(ledger: Ledger) -> DataFrame:
     )
 
 
+def daily_recoveries(ledger: Ledger) -> DataFrame:
+    """Per loan and day: the cash from its instalments, and what its car sales brought in and cost."""
+    costs = (
+        ledger.sale_costs.where(f"NOT {one_of('cost_type', (codes.INTERNAL_HANDLING_COST, codes.SALE_VAT_COST))}")
+        .groupBy("sale_id")
+        .agg(*named(sale_costs="sum(cost)"))
+    )
+    inflows = stack(
+        ledger.installments.selectExpr("loan_id", "effective_on", f"{CASH} AS cash_recovered"),
+        ledger.sales.join(costs, "sale_id", "left").selectExpr(
+            "loan_id", "cashed_on AS effective_on", "net_paid AS sale_recovered", "sale_costs"
+        ),
+    )
+    return (
+        inflows.where("effective_on IS NOT NULL")
+        .groupBy("loan_id", "effective_on")
+        .agg(*named(**{name: sum_money(name) for name in _RECOVERIES}))
+    )
+
+
 def default_vintage_curves(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Cumulative defaults by origination month and months on book, as a share of loans and of capital."""
     ledger, last = Ledger(spark, source, policy), policy.last_closed_month
@@ -58,28 +80,11 @@ def default_vintage_curves(spark: SparkSession, source: Source, policy: Policy =
 def loss_given_default(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What each written-off loan has recovered since, in cash and from selling the car, and the loss that remains."""
     ledger = Ledger(spark, source, policy)
-    costs = (
-        ledger.sale_costs.where(f"NOT {one_of('cost_type', (codes.INTERNAL_HANDLING_COST, codes.SALE_VAT_COST))}")
-        .groupBy("sale_id")
-        .agg(*named(sale_costs="sum(cost)"))
-    )
-    inflows = stack(
-        ledger.installments.selectExpr("loan_id", "effective_on", f"{CASH} AS cash_recovered"),
-        ledger.sales.join(costs, "sale_id", "left").selectExpr(
-            "loan_id", "cashed_on AS effective_on", "net_paid AS sale_recovered", "sale_costs"
-        ),
-    )
-    amounts = ("cash_recovered", "sale_recovered", "sale_costs")
-    days = (
-        inflows.where("effective_on IS NOT NULL")
-        .groupBy("loan_id", "effective_on")
-        .agg(*named(**{name: sum_money(name) for name in amounts}))
-    )
     recoveries = (
         ledger.booked(first_write_offs(ledger))
-        .join(days, "loan_id", "left")
+        .join(daily_recoveries(ledger), "loan_id", "left")
         .groupBy("loan_id", "default_date", "exposure")
-        .agg(*named(**{name: total(name, "effective_on > default_date") for name in amounts}))
+        .agg(*named(**{name: total(name, "effective_on > default_date") for name in _RECOVERIES}))
     )
     return present(
         recoveries,
