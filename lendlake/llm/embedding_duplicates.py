@@ -3,12 +3,14 @@
 The vectors of each label are sorted so that similar directions lie together, and cut into blocks of
 bounded size, each with its own tree. The traversal starts in Spark, on the roots: a pair of blocks
 whose covering radii show that nothing links, or that everything does, is settled without moving a
-vector. Each other pair is traversed by one task. A large label or group of copies is thus spread
-over many tasks, and the links within a tight group are counted, not listed.
+vector. Neighbouring blocks form shelves, and one task traverses the other pairs between two shelves, so a
+tree travels once per shelf that needs it. A large label or group of copies is thus spread over many
+tasks, and the links within a tight group are counted, not listed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -17,15 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.columns import stack
+from lendlake.functions.columns import named, stack
 from lendlake.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
-from lendlake.llm.tasks import run_bounds, ship_package
+from lendlake.llm.tasks import run_bounds, ship_package, spread
 from lendlake.llm.vectors import finite_vectors
 from lendlake.operators.graph import connected_components
 from lendlake.storage.workspace import materialize
 
 BLOCK_ROWS = 4096
 ROOTS_PER_TASK = 256
+SHELF_BYTES = 24 * 1024 * 1024
 
 _BLOCKS = "space string, ids array<long>, centre array<double>, radius double, tree binary"
 _ORTHANT = "aggregate(slice(vector, 1, 62), 0L, (code, x) -> 2 * code + if(x > 0, 1, 0))"
@@ -69,9 +72,12 @@ def threshold_pairs(embeddings: DataFrame, threshold: float = 0.93, block_rows:
 
 
 def _distinct_ids(embeddings: DataFrame) -> DataFrame:
-    content = F.max(F.struct("label", F.col("embedding").cast("array<double>").alias("vector"))).alias("content")
-    by_id = embeddings.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(content).select("vec_id", "content.*")
+    """A row per id. The vectors are shuffled for that only if some id does repeat."""
+    columns = ("bigint(vec_id) AS vec_id", "label", "CAST(embedding AS array<double>) AS vector")
+    rows = embeddings.where("vec_id IS NOT NULL").selectExpr(*columns)
+    if rows.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return rows
+    return rows.groupBy("vec_id").agg(*named(content="max((label, vector))")).select("vec_id", "content.*")
 
 
 def _build_blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
@@ -87,7 +93,8 @@ def _build_blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
     usable = vectors.where(finite_vectors("vector") & F.expr("label IS NOT NULL AND exists(vector, x -> x != 0)"))
     rows = usable.selectExpr("concat(size(vector), ' ', label) AS space", f"{_ORTHANT} AS orthant", "vec_id", "vector")
     ordered = rows.repartitionByRange("space", "orthant", "vec_id").sortWithinPartitions("space", "orthant", "vec_id")
-    return materialize(ordered.mapInArrow(build, _BLOCKS).withColumn("block", F.expr("ids[0]")), "cover-trees")
+    described = ("ids[0] AS block", "monotonically_increasing_id() AS place", "octet_length(tree) AS bytes")
+    return materialize(ordered.mapInArrow(build, _BLOCKS).selectExpr("*", *described), "cover-trees")
 
 
 def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -100,7 +107,7 @@ def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
 def _root_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
     """The pairs of blocks ``a`` <= ``b`` that may hold a link, and whether they are linked as a ``whole``."""
     shelves = blocks.groupBy("space").agg(F.expr(f"int(ceil(count(*) / {ROOTS_PER_TASK})) AS shelves"))
-    roots = blocks.selectExpr("space", "struct(block, size(ids) AS size, centre, radius) AS root")
+    roots = blocks.selectExpr("space", "struct(block, place, size(ids) AS size, centre, radius) AS root")
     roots = roots.join(shelves, "space")
     own, every = "int(pmod(xxhash64(root.block), shelves))", "explode(sequence(0, shelves - 1))"
     left = roots.selectExpr("space", "root AS one", f"{own} AS row", f"{every} AS column")
@@ -110,6 +117,7 @@ def _root_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
     measured = measured.selectExpr(
         "one.block AS a",
         "other.block AS b",
+        "sort_array(array(one.place, other.place)) AS places",
         "one.size AS a_size",
         "other.size AS b_size",
         f"{distance} - {float(chord(threshold))}D AS excess",
@@ -125,14 +133,25 @@ def _traverse(
     visit: Callable[[CoverTree, CoverTree, float], pa.Table],
     returns: str,
 ) -> DataFrame:
-    """Bring the one or two trees of each pair to a task, with a shuffle keyed by the pair."""
-
-    def apply(tile: pa.Table) -> pa.Table:
-        trees = [CoverTree.from_bytes(packed) for packed in tile["tree"].to_pylist()]
-        return visit(trees[0], trees[-1], threshold)
-
-    wanted = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block")
-    return wanted.join(blocks.select("block", "tree"), "block").groupBy("a", "b").applyInArrow(apply, returns)
+    """Bring each pair's trees to the task of their two shelves. Shelves are small while there are tasks to spare."""
+    tasks = blocks.sparkSession.sparkContext.defaultParallelism
+    fitting = SHELF_BYTES // (blocks.agg(F.max("bytes")).first()[0] or 1)
+    shelf_blocks = max(1, min(fitting, math.isqrt(pairs.count() // (4 * tasks))))
+
+    def apply(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, partners = {}, {}
+        for batch in tile:
+            for place, tree, others in zip(batch["place"].to_pylist(), batch["tree"], batch["partners"], strict=True):
+                trees[place], partners[place] = CoverTree.from_bytes(tree.as_py()), others.as_py()
+        for place, others in partners.items():
+            for other in others:
+                yield from visit(trees[place], trees[other], threshold).to_batches()
+
+    shelves = named(row=f"places[0] DIV {shelf_blocks}", column=f"places[1] DIV {shelf_blocks}")
+    wanted = pairs.selectExpr("places", "explode(array_distinct(places)) AS place").groupBy(*shelves, "place")
+    wanted = wanted.agg(*named(partners="collect_list(places[1]) FILTER (WHERE place = places[0])"))
+    tiles = spread(wanted.join(blocks.select("place", "tree"), "place"), "row", "column")
+    return tiles.groupBy("row", "column").applyInArrow(apply, returns)
 
 
 def _tally(left: CoverTree, right: CoverTree, threshold: float) -> pa.Table:
