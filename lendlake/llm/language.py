@@ -8,10 +8,11 @@ Prediction reads every subword of every text, and shuffles nothing.
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
-from itertools import pairwise, product
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.ragged import bounds_of, flat_lists, split_words
+from lendlake.llm.ragged import split_words
 from lendlake.llm.tasks import sliced_udf, spread, whole_text, with_fields
 
 UNDETERMINED = "und"
@@ -38,6 +39,17 @@ class Bag(NamedTuple):
     buckets: np.ndarray
     counts: np.ndarray
 
+    def pack(self) -> bytes:
+        """About two bytes for each bucket: gaps and counts are small, and their bytes are compressed plane by plane."""
+        numbers = np.concatenate([np.diff(self.buckets, prepend=0), self.counts]).astype("<i4")
+        return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Bag:
+        planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+        gaps, counts = planes.T.copy().view("<i4").reshape(2, -1)
+        return cls(np.cumsum(gaps, dtype=np.int32), counts)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -107,13 +119,12 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     """
     sample = draw_sample(labelled, training)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    (buckets, bounds), (counts, _) = (flat_lists(sample[name].combine_chunks()) for name in Bag._fields)
-    bags = [Bag(buckets[start:end].to_numpy(), counts[start:end].to_numpy()) for start, end in pairwise(bounds)]
+    bags = sample["bag"].to_pylist()
     kept_back = np.zeros(len(bags), bool)
     for label in range(len(languages)):
         kept_back[np.flatnonzero(labels == label)[4::5]] = True
 
-    def part(chosen: np.ndarray) -> tuple[list[Bag], np.ndarray]:
+    def part(chosen: np.ndarray) -> tuple[list[bytes], np.ndarray]:
         return [bags[row] for row in np.flatnonzero(chosen)], labels[chosen]
 
     model = _descend(*part(~kept_back), tuple(languages), training)
@@ -121,7 +132,7 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
 
 
 def draw_sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """The ``lang``, hash (``draw``) and :class:`Bag` of each language's distinct texts with the lowest hashes."""
+    """The ``lang``, hash (``draw``) and packed ``bag`` of each language's distinct texts with the lowest hashes."""
     rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
     rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "text"), 11) / 2.0**53)
     rows = rows.where(F.col("text").rlike(r"\p{L}"))
@@ -132,11 +143,11 @@ def draw_sample(labelled: DataFrame, training: Training) -> pa.Table:
     # The estimates only keep far too many rows out of the shuffle; the margin is several times their error.
     chances = (F.lit(part) for lang, texts in distinct.items() for part in (lang, (1.25 * quota + 25) / texts))
     likely = rows.where(F.col("draw") < F.create_map(*chances).cast("map<string, double>")[F.col("lang")]).distinct()
-    returns = "struct<buckets: array<int>, counts: array<int>>"
+    returns = "struct<entries: long, bag: binary>"
     bag_of = sliced_udf(rows.sparkSession, lambda texts: _bags(texts, training.bucket_bits), returns)
-    bags = with_fields(spread(likely, "draw"), bag_of("text")).drop("text").where("size(buckets) > 0")
+    bags = with_fields(spread(likely, "draw"), bag_of("text")).drop("text").where("entries > 0")
     before = "OVER (PARTITION BY lang ORDER BY draw ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    fits = f"count(*) {before} < {quota} AND coalesce(sum(size(buckets)) {before}, 0) < {room}"
+    fits = f"count(*) {before} < {quota} AND coalesce(sum(entries) {before}, 0) < {room}"
     sample = bags.selectExpr("*", f"{fits} AS fits").where("fits").drop("fits").toArrow()
     return sample.sort_by([("draw", "ascending"), ("lang", "ascending")])
 
@@ -216,11 +227,12 @@ def _bags(texts: pa.Array, bucket_bits: int) -> pa.StructArray:
     bags = []
     for text in texts.to_pylist():
         buckets = np.concatenate([buckets for _, buckets in _subwords(_spell([text])[0], bucket_bits)])
-        bags.append(np.array(np.unique(buckets, return_counts=True), np.int32))
-    return pa.StructArray.from_arrays([pa.array(lists, pa.list_(pa.int32())) for lists in zip(*bags)], Bag._fields)
+        bag = Bag(*np.unique(buckets, return_counts=True))
+        bags.append({"entries": len(bag.buckets), "bag": bag.pack()})
+    return pa.array(bags, pa.struct({"entries": pa.int64(), "bag": pa.binary()}))
 
 
-def _descend(bags: list[Bag], labels: np.ndarray, languages: tuple[str, ...], training: Training) -> LanguageModel:
+def _descend(bags: list[bytes], labels: np.ndarray, languages: tuple[str, ...], training: Training) -> LanguageModel:
     """Minibatch gradient descent on cross-entropy. Each step sees 8 to 128 subwords of a text, to learn short ones."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
@@ -229,15 +241,13 @@ def _descend(bags: list[Bag], labels: np.ndarray, languages: tuple[str, ...], tr
     if not bags:
         return LanguageModel(languages, embeddings, weights, familiar)
 
-    subwords, counts = map(np.concatenate, zip(*bags, strict=True))
-    ends, lengths = np.cumsum(counts, dtype=np.int64), np.array([bag.counts.sum() for bag in bags])
-    starts, familiar[subwords] = bounds_of(lengths)[:-1], True
+    for packed in bags:
+        familiar[Bag.unpack(packed).buckets] = True
     steps = max(training.least_steps, training.epochs * len(bags) // training.batch_rows)
     for step in range(steps):
         rate = training.learning_rate * (1 - step / steps)
         rows, width = random.integers(len(bags), size=training.batch_rows), 8 << step % 5
-        places = starts[rows, None] + random.integers(lengths[rows, None], size=(len(rows), width))
-        seen = subwords[np.searchsorted(ends, places, "right")]
+        seen = np.array([_drawn(Bag.unpack(bags[row]), width, random, replace=True) for row in rows])
         hidden = embeddings[seen].mean(axis=1)
         error = _softmax(hidden @ weights)
         error[np.arange(len(rows)), labels[rows]] -= 1
@@ -248,11 +258,12 @@ def _descend(bags: list[Bag], labels: np.ndarray, languages: tuple[str, ...], tr
     return LanguageModel(languages, embeddings, weights, familiar)
 
 
-def _calibrate(model: LanguageModel, bags: list[Bag], labels: np.ndarray, precision: float) -> LanguageModel:
+def _calibrate(model: LanguageModel, packed: list[bytes], labels: np.ndarray, precision: float) -> LanguageModel:
     """Fit the scale of the logits and the thresholds on unseen texts, each also thinned to a few words' worth."""
+    bags, random = list(map(Bag.unpack, packed)), np.random.default_rng(0)
     familiar = [np.average(model.familiar[bag.buckets], weights=bag.counts) for bag in bags]
-    random = np.random.default_rng(0)
-    thinned = [_thinned(bag, length, random) for length in (12, 48) for bag in bags] + bags
+    few = (_drawn(bag, min(length, bag.counts.sum()), random, replace=False) for length in (12, 48) for bag in bags)
+    thinned = [Bag(buckets, np.ones(len(buckets), int)) for buckets in few] + bags
     labels, lengths = np.tile(labels, 3), np.array([bag.counts.sum() for bag in thinned])
     sums = np.array([bag.counts @ model.embeddings[bag.buckets] for bag in thinned])
     logits = sums / lengths[:, None] @ model.weights
@@ -277,10 +288,10 @@ def _calibrate(model: LanguageModel, bags: list[Bag], labels: np.ndarray, precis
     return replace(model, min_score=max(model.min_score, min_score), min_familiar=np.quantile(familiar, 0.02) / 2)
 
 
-def _thinned(bag: Bag, length: int, random: np.random.Generator) -> Bag:
+def _drawn(bag: Bag, size: int, random: np.random.Generator, replace: bool) -> np.ndarray:
+    """The buckets of so many of a text's subwords, each as likely as any other."""
     ends = np.cumsum(bag.counts)
-    places = random.choice(ends[-1], min(length, ends[-1]), replace=False)
-    return Bag(bag.buckets[np.searchsorted(ends, places, "right")], np.ones(len(places), int))
+    return bag.buckets[np.searchsorted(ends, random.choice(ends[-1], size, replace), "right")]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import stack
 from lendlake.llm import language
-from lendlake.llm.language import Training, draw_sample, identify_language, train_language_model
+from lendlake.llm.language import Bag, Training, draw_sample, identify_language, train_language_model
 from lendlake.llm.queries import language_predictions
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, document_table, documents, prose, write_corpus
 from tests.support import rows_of, sample_tables
@@ -96,7 +96,8 @@ def test_long_texts_are_sampled_whole_or_not_at_all(spark):
     texts = [prose(seed, 5000) for seed in range(6)]
     sample = draw_sample(documents(spark, texts, lang=["aa"] * 6), Training(sample_buckets=2000))
     assert 1 < len(sample) < 6
-    assert {sum(counts) for counts in sample["counts"].to_pylist()} < {len(buckets_of(text)) for text in texts}
+    bags = {tuple(np.repeat(*Bag.unpack(packed))) for packed in sample["bag"].to_pylist()}
+    assert bags < {tuple(sorted(buckets_of(text))) for text in texts}
 
 
 def buckets_of(text: str) -> list[int]:
