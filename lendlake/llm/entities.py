@@ -129,7 +129,7 @@ def _assigned_secret(text: str) -> str | None:
 
 def _password(text: str) -> str | None:
     """Anything but a plain word, a row of signs, or the name of a variable or function."""
-    return None if regex.fullmatch(r"\W*|[$<{%]*(?:\p{Lu}?[\p{Ll}_.]*|[\p{Lu}_]+)(?:[>}%]*|[(\[].*)", text) else text
+    return None if regex.fullmatch(r"\W*|[$<{%]*(?:\p{Lu}?[\p{Ll}_.-]*|[\p{Lu}_]+)(?:[>}%]*|[(\[].*)", text) else text
 
 
 @dataclass(frozen=True)
@@ -170,10 +170,12 @@ _GAP = r"(?:[ \t\xa0]{1,3}|[ \t]?\r?\n[ \t]{0,8})"
 _NO_NAME = r"(?!(?:\L<titles>|(?i:\L<common>))\b)"
 _MORE_WORDS = rf"(?:[ ](?:\p{{Lu}}\.[ ])?{_PARTICLE}{_NO_NAME}(?P<word>{_NAME_WORD}))"
 _FULL_NAME = regex.compile(
-    rf"""\b(?:(?:(?P<title>\L<titles>)\.?{_GAP}){{1,3}}{_PARTICLE}(?P<word>{_NAME_WORD})
-           | (?P<introduction>(?i:\L<introductions>)){_GAP}(?!\L<titles>\b)(?P<word>{_NAME_WORD})
+    rf"""(?=[\p{{Lu}}{"".join(sorted({title[0] for title in TITLES}))}])\b
+         (?: (?:(?P<title>\L<titles>)\.?{_GAP}){{1,3}}{_PARTICLE}(?P<word>{_NAME_WORD})
+           | (?<=(?P<introduction>(?i:\L<introductions>)){_GAP})(?!\L<titles>\b)(?P<word>{_NAME_WORD})
            | (?P<word>\L<given>){_GAP}(?:\p{{Lu}}\.[ ])?{_PARTICLE}{_NO_NAME}(?P<word>{_NAME_WORD})
-           | (?P<unannounced>)(?=\p{{Lu}}){_NO_NAME}(?P<word>{_NAME_WORD})(?<=\p{{Ll}})(?![ ]\L<given>[ ]\p{{Lu}})
+           | (?P<unannounced>)(?=\S{{1,64}}\p{{Ll}}[ ]{_PARTICLE}\p{{Lu}}){_NO_NAME}(?P<word>{_NAME_WORD})\b
+             (?![ ]\L<given>[ ]\p{{Lu}})
          ){_MORE_WORDS}*\b""",
     regex.VERBOSE,
     titles=list(TITLES),
@@ -185,7 +187,6 @@ _CJK_NAME = regex.compile(rf"([{CJK_SURNAMES}])(\p{{Han}}{{0,2}}?)({'|'.join(CJK
 _WORD_BEFORE = regex.compile(r"(?r)(\p{L}*)[:,]?\s?")
 _WORD_AFTER = regex.compile(r",? ?(?:(?P<mailbox>[<(]\S{1,64}@)|(?P<word>['’]?\p{L}*))")
 _SENTENCE_START = regex.compile(r"(?r)(?:^|[.!?\n])\W{0,4}")
-_LOWER_CASE_WORD = regex.compile(r"(?<!\S)\p{Ll}+(?=[.,;:]?(?!\S))")
 _CAPITALISED = regex.compile(rf"\b{_NAME_WORD}\b")
 
 
@@ -237,7 +238,7 @@ def _is_ordinary_word(word: str, text: str) -> bool:
 
 @lru_cache(maxsize=1)
 def _lower_case_words(text: str) -> frozenset[str]:
-    return frozenset(word[0].removesuffix("s") for word in _LOWER_CASE_WORD.finditer(text))
+    return frozenset(word.rstrip(".,;:").removesuffix("s") for word in set(text.split()) if word.islower())
 
 
 def _find_cjk_names(text: str) -> Iterator[Mention]:
@@ -284,7 +285,7 @@ DETECTORS = (
     _by_pattern(
         "secret",
         "(?i)passw|pwd",
-        r"""(?i)(?:passw(?:or)?d|passwort|pwd)["']?[ \t]*+[:=][ \t]*+
+        r"""(?i)(?:passw(?:or)?d|passwort|pwd)(?:["']?[ \t]*+[:=]|[ ]ist?\b:?)[ \t]*+
             (?:(["'])\K(?:(?!\1).){4,128}+(?=\1)|\K[^\s"']\S{2,}(?<![.,;]))""",
         _password,
     ),
