@@ -52,9 +52,9 @@ _CONTENT_NAMES = _ARTICLE_WORDS | {"blog", "content", "main"}
 # Words that only say where or in what shape, as in "comment-list". With any other word a name means something
 # else, as "related-work" and "has-sidebar" do.
 _NEUTRAL_WORDS = _ARTICLE_WORDS | frozenset(
-    "area articles bar block body bottom box btn button buttons column container form global header inner item items "
-    "left link links list main page panel posts primary right secondary section site slot stories text top unit "
-    "wrap wrapper".split()
+    "area articles bar block body bottom box btn button buttons card column container form global header icons inline "
+    "inner item items left link links list main mobile news page panel posts primary reader right secondary section "
+    "site slot sticky stories text thread top unit user wrap wrapper".split()
 )
 
 # What a character weighs in an element that looks like boilerplate, and in a form, which some sites wrap a page in.
@@ -264,7 +264,7 @@ def _boilerplate_words(names: str) -> frozenset[str]:
     """The words of those names that say boilerplate and nothing else; none if another name says content."""
     found = set()
     for name in names.split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        words = {word.lower() for word in _NAME_WORD.findall(name.removesuffix("-content"))}
         if words and words <= _CONTENT_NAMES:
             return frozenset()
         is_plain = all(len(word) <= 2 for word in words - _BOILERPLATE_WORDS - _NEUTRAL_WORDS)

@@ -56,6 +56,7 @@ LAYOUTS = {
     "sections named by their subject": "<article>"
     + STORY.replace("<p>A.</p>", '<section id="related-work"><p>A.</p></section><section id="binary-search">'),
     "all of it named wrongly": f'<div>{MENU}</div><div class="sidebar">{STORY}</div><div class="ad">{BLURB}</div>',
+    "long comment in the article": f'<article>{STORY}<div class="reader-comment-content">{prose(9, 900)}</div>',
     "advert before the last line": "<div>" + STORY.replace("<p>End.", f'<div class="wp-ad-slot">{BLURB}</div><p>End.'),
 }
 
