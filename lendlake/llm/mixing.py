@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.columns import named
 from lendlake.llm.tasks import broadcast_up_to, ship_package, spread, with_fields
 from lendlake.operators.ordered import running_sum, scan
 from lendlake.storage.workspace import materialize
@@ -109,14 +110,14 @@ def with_positions(stored: DataFrame) -> DataFrame:
 
     Spark reads files in any order, so this is what a trainer replays or resumes an epoch by. Only the
     files' row counts are shuffled. Rows that do not come straight from files are stored first, in their
-    present order. An empty table stays empty, and a column named ``position`` is replaced.
+    present order; filtered ones leave gaps. An empty table stays empty, and a column named ``position`` is replaced.
     """
     try:
         origin = stored.metadataColumn("_metadata")
+        rows = stored.select(F.struct("*").alias("doc"), origin.file_path.alias("file"), origin.row_index.alias("row"))
     except AnalysisException:
         return with_positions(materialize(stored, "epoch"))
-    rows = stored.select(F.struct("*").alias("doc"), origin.file_name.alias("file"), origin.row_index.alias("row"))
-    sizes = materialize(rows.groupBy("file").count().withColumn("epoch", F.lit(0)), "epoch-files")
+    sizes = materialize(rows.groupBy("file").agg(*named(count="max(row) + 1", epoch="0")), "epoch-files")
     # A file's name starts with the number of its task, which outgrows its padding after 99,999.
     ends = scan(sizes, ["epoch"], ["length(file)", "file"], {"end": running_sum("count")})
     starts = broadcast_up_to(ends.selectExpr("file", "end - count AS start"), MAX_BROADCAST_FILES)

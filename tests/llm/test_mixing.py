@@ -86,6 +86,8 @@ def test_positions_follow_the_written_order_however_the_files_are_read(spark, tm
     expected = list(enumerate(row.id for row in rows.collect()))
     from_files = with_positions(spark.read.parquet(str(tmp_path / "epoch")))
     assert rows_of(from_files, "position", "id") == rows_of(with_positions(rows), "position", "id") == expected
+    odd = rows_of(with_positions(spark.read.parquet(str(tmp_path / "epoch")).where("id % 2 = 1")), "position", "id")
+    assert list(dict(odd).values()) == [row_id for _, row_id in expected if row_id % 2]
     assert "SortMergeJoin" not in plan_of(from_files) and with_positions(rows.limit(0)).count() == 0
 
 
