@@ -224,7 +224,7 @@ def portfolio_build(
         spark,
         lambda: live_tape(ledger),
         lambda: owned_events(ledger),
-        lambda: materialize(loan_profiles(ledger), "profiles"),
+        lambda: materialize(present(loan_profiles(ledger)), "profiles"),
     )
     return present(build_portfolio(ledger, *inputs, strict_balances))
 

@@ -193,7 +193,7 @@ def finance_run(
     )
     loans = portfolio.where("period = 0")
     if "collections_tape" in reports:
-        month_ends = tape.layout.hold(tape.layout.deal(month_end_figures(portfolio, policy)), "month-ends")
+        month_ends = tape.layout.hold(month_end_figures(portfolio, policy), "month-ends")
         collections = build_collections(tape, cash, month_ends, described_loans(ledger, profiles), policy)
         loans = deliver_once(collections, "collections_tape", destination, log).where("kind = 'origination'")
 

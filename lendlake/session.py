@@ -21,7 +21,6 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # The JVM never compiles a longer method, and the wide rows of the tapes would generate some.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.maxFields": "70",
     # Books are stored with a folder per month, too few to be worth a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording the Python call site of every expression costs more than planning small reports.

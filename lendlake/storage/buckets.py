@@ -48,7 +48,10 @@ class Layout:
         return one_of(self.key, self.large_keys)
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Shuffle ``rows`` into the buckets: those of their slices if they name one, else those of their keys."""
+        """Shuffle ``rows`` into the buckets: those of their slices if they name one, else those of their keys.
+
+        Spark leaves the shuffle out where it knows that they lie so already.
+        """
         by_slice = [SLICE] if self.large_keys and SLICE in rows.columns else []
         return rows.repartition(self.buckets, self.key, *by_slice)
 
@@ -67,8 +70,9 @@ class Layout:
         self.write(dealt, path, order)
         return read_buckets(dealt.sparkSession, path)
 
-    def hold(self, dealt: DataFrame, label: str) -> Bucketed:
-        """The rows as a table for one reader. Only large keys are read twice, so without any nothing is stored."""
+    def hold(self, rows: DataFrame, label: str) -> Bucketed:
+        """``rows`` as a table for one reader. Only large keys are read twice, so without any nothing is stored."""
+        dealt = self.deal(rows)
         return self.materialize(dealt, label) if self.large_keys else Bucketed(self, dealt, None)
 
 

@@ -82,7 +82,7 @@ def test_whole_keys_are_reduced_where_they_lie_and_large_ones_join_them(rows):
 def test_stored_tables_are_scanned_in_another_order_without_a_shuffle(spark, rows):
     numbered, layout = dealt(rows)
     rates = rows.select("key", "month").distinct().selectExpr("*", "IF(month = 2, NULL, key * month) AS rate")
-    tables = [layout.materialize(numbered, "test"), layout.hold(layout.deal(rates), "test")]
+    tables = [layout.materialize(numbered, "test"), layout.hold(rates, "test")]
     names = spark.range(-10, 30).selectExpr("id AS key", "string(id) AS name")
     result = ordered.scan_buckets(tables, ordered.nulls_last("month"), ["seq"], MEASURES, names).drop("seq")
     expected = ordered.scan(stack(rows, rates), ["key"], [*ordered.nulls_last("month"), "id"], MEASURES, join=names)
@@ -102,6 +102,7 @@ def test_the_wide_rows_cross_one_exchange_from_the_source_to_the_tapes(spark, se
     collections, portfolio = collections_of(Ledger(spark, awkward)), portfolio_build(spark, awkward)
     scans = 2 if session is SLICING else 1
     assert [route.count("Exchange") for route in routes(collections, "transaction_type")] == [0] * scans
+    assert session is SLICING or [route.count("Exchange") for route in routes(collections, "finished_on")] == [0]
     assert set(shuffles_of_rows(portfolio, "segment")) == {0}
     assert sum("Exchange" not in route for route in routes(portfolio, "segment")) == 4, "each scan of the whole loans"
 
