@@ -70,10 +70,9 @@ class Layout:
         self.write(dealt, path, order)
         return read_buckets(dealt.sparkSession, path)
 
-    def hold(self, rows: DataFrame, label: str) -> Bucketed:
-        """``rows`` as a table for one reader. Only large keys are read twice, so without any nothing is stored."""
-        dealt = self.deal(rows)
-        return self.materialize(dealt, label) if self.large_keys else Bucketed(self, dealt, None)
+    def hold(self, dealt: DataFrame, label: str, order: Sequence[str] = ()) -> Bucketed:
+        """The rows as a table for one reader. Only large keys are read twice, so without any nothing is stored."""
+        return self.materialize(dealt, label, order) if self.large_keys else Bucketed(self, dealt, None)
 
 
 @dataclass(frozen=True)

@@ -150,7 +150,7 @@ def build_collections(
 
 
 def collections_of(ledger: Ledger) -> DataFrame:
-    """The collections tape, from inputs that are each computed once and stored in the shared folder."""
+    """The collections tape, from a tape, loan events and loans that are each stored once in the shared folder."""
     spark, policy = ledger.spark, ledger.policy
     tape, events, loans = concurrently(
         spark,
@@ -158,10 +158,11 @@ def collections_of(ledger: Ledger) -> DataFrame:
         lambda: owned_events(ledger),
         lambda: materialize(described_loans(ledger, loan_profiles(ledger)), "loans"),
     )
+    layout, book = tape.layout, owned_book(ledger, tape, events)
     cash, month_ends = concurrently(
         spark,
-        lambda: tape.layout.materialize(allocate_cash(ledger, tape), "cash", order=["row_seq"]),
-        lambda: tape.layout.hold(month_end_figures(owned_book(ledger, tape, events), policy), "month-ends"),
+        lambda: layout.hold(allocate_cash(ledger, tape), "cash", order=["row_seq"]),
+        lambda: layout.hold(layout.deal(month_end_figures(book, policy)), "month-ends", order=["ym"]),
     )
     return build_collections(tape, cash, month_ends, loans, policy)
 
