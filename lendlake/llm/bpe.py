@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from os import PathLike
 from pathlib import Path
@@ -40,6 +40,7 @@ NEWER_CHARACTERS = regex.compile(
     r"\U0003D000-\U0003FC3F]"
 )
 _MAY_START_WHITE_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r", 0xC2, 0xE1, 0xE2, 0xE3])
+_LONG_PIECE = 256
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -145,28 +146,30 @@ def pre_tokens(text: str) -> list[str]:
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge the adjacent parts of lowest rank, leftmost first, until no two form a token.
 
-    A part is known by its first byte, and has no successor once it is absorbed. A heap entry is one number,
-    a pair's rank above its place, and is stale once ``queued`` holds another rank for that place.
+    A part is known by its first byte, and has no successor once it is absorbed. A heap entry is one number
+    whose digits are a pair's rank, start and end. It goes stale when a neighbour merges, and is skipped when
+    it no longer spans exactly two parts. Links are lists for speed, and arrays where their size matters.
     """
-    size, rank_of = len(piece), ranks.get
-    following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
-    queued = array("i", [rank_of(piece[at : at + 2], -1) for at in range(size - 1)] + [-1])
-    heap = [rank << 32 | at for at, rank in enumerate(queued) if rank >= 0]
+    size, base, rank_of = len(piece), len(piece) + 1, ranks.get
+    links = list if size < _LONG_PIECE else partial(array, "i")
+    following, preceding = links(range(1, size + 2)), links(range(-1, size))
+    heap = [
+        (rank * base + at) * base + at + 2
+        for at in range(size - 1)
+        if (rank := rank_of(piece[at : at + 2])) is not None
+    ]
     heapify(heap)
     while heap:
-        rank, start = divmod(heappop(heap), 1 << 32)
-        if queued[start] != rank:
+        entry = heappop(heap)
+        start, end = entry // base % base, entry % base
+        middle = following[start]
+        if not middle or following[middle] != end:
             continue
-        middle, before = following[start], preceding[start]
-        end = following[middle]
-        following[start], following[middle], preceding[end], queued[middle] = end, 0, start, -1
-        queued[start] = rank = rank_of(piece[start : following[end]], -1) if end < size else -1
-        if rank >= 0:
-            heappush(heap, rank << 32 | start)
-        if start:
-            queued[before] = rank = rank_of(piece[before:end], -1)
-            if rank >= 0:
-                heappush(heap, rank << 32 | before)
+        following[start], following[middle], preceding[end], before = end, 0, start, preceding[start]
+        if start and (rank := rank_of(piece[before:end])) is not None:
+            heappush(heap, (rank * base + before) * base + end)
+        if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
+            heappush(heap, (rank * base + start) * base + following[end])
     return [ranks[piece[start:end]] for start, end in enumerate(following[:size]) if end]
 
 
