@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from lendlake.llm.minhash import SYMBOL, scramble
 from lendlake.llm.ragged import bounds_of, flat_bytes, ranges
 from lendlake.llm.tasks import sliced_udf
-from lendlake.operators.joins import attach
+from lendlake.storage.workspace import materialize
+
+# So many signatures are probed for crowded keys, and a key is crowded if so many of them have it.
+PROBES = 16_384
+CROWD = 16
 
 _PAIRS_AT_ONCE = 4096
 
@@ -71,17 +75,29 @@ class MultiIndex:
         keys = (terms.sum(axis=1, keepdims=True) - terms).view(np.int64).ravel()
         return pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, self.symbols, dtype=np.int32), keys)
 
-    def shared_keys(self, signed: DataFrame) -> DataFrame:
+    def bucket_sizes(self, signed: DataFrame, probes: int = PROBES) -> DataFrame:
+        """Every ``key`` of every ``doc_id``, with the ``size`` of its bucket, in one shuffle.
+
+        A bucket is counted where its entries meet. Those of a crowded one are scattered instead, and all take
+        the size that about ``probes`` signatures, drawn by hash, suggest. Sizes only put keys in an order, so an
+        estimate loses no pair. The list of crowded keys is bounded for its broadcast; any beyond it are counted.
+        """
+        step = max(1, math.ceil(signed.count() / probes))
+        probed = self._entries(signed.where(f"pmod(xxhash64(doc_id), {step}) = 0")).groupBy("key").count()
+        crowded = probed.where(f"count >= {CROWD}").selectExpr("key", f"count * {step} AS estimate")
+        crowded = materialize(crowded.limit(probes * self.symbols // CROWD), "crowded-keys")
+        entries = self._entries(signed).join(F.broadcast(crowded), "key", "left")
+        counted = "count(*) OVER (PARTITION BY key, if(estimate IS NULL, 0, doc_id))"
+        return entries.selectExpr("doc_id", "key", f"coalesce(estimate, {counted}) AS size")
+
+    def shared_keys(self, signed: DataFrame, probes: int = PROBES) -> DataFrame:
         """The ``doc_id`` of each ``signature`` that can have another within the radius, and the ``keys`` to look under.
 
         ``weight`` sums the sizes of its buckets, and is highest at the centre of a group. Each gives
         up its ``keys_in_common - 1`` most crowded keys, which tend to come from boilerplate; the least
         crowded key that a close pair shares is kept by both.
         """
-        keys = sliced_udf(signed.sparkSession, self.keys, "array<long>")
-        entries = signed.select("doc_id", keys("signature").alias("keys")).selectExpr("doc_id", "explode(keys) AS key")
-        sizes = entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-        buckets = attach(entries, sizes, ["key"]).groupBy("doc_id")
+        buckets = self.bucket_sizes(signed, probes).where("size > 1").groupBy("doc_id")
         buckets = buckets.agg(F.sum("size").alias("weight"), F.expr("sort_array(collect_list((size, key))) AS buckets"))
         kept = f"slice(buckets.key, 1, size(buckets) - {self.keys_in_common - 1}) AS keys"
         return buckets.where(f"size(buckets) >= {self.keys_in_common}").selectExpr("doc_id", "weight", kept)
@@ -105,6 +121,10 @@ class MultiIndex:
             close = np.count_nonzero(signatures[left] != signatures[right], axis=1) <= self.radius + self.margin
             yield left[close], right[close]
 
+    def _entries(self, signed: DataFrame) -> DataFrame:
+        keys = sliced_udf(signed.sparkSession, self.keys, "array<long>")
+        return signed.select("doc_id", keys("signature").alias("keys")).selectExpr("doc_id", "explode(keys) AS key")
+
 
 def part_of(group: str, parts: str) -> str:
     """SQL: which of its group's ``parts`` a ``doc_id`` falls in."""
