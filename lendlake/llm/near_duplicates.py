@@ -35,6 +35,7 @@ from lendlake.storage.workspace import materialize
 PART_ROWS = 512
 PART_SHINGLES = 1_000_000
 MAX_BROADCAST_IDS = 2_000_000
+MAX_SALTED_SETS = 16_384
 
 # A hub stands in for its followers in a bucket if at least this share of them is there.
 _FILLING_SHARE = 0.125
@@ -61,12 +62,11 @@ def near_duplicates(
     docs = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS version")
     sketches = materialize(join.sketches(docs), "sketches")
     first = F.min(F.struct("doc_id", "version", "n_shingles", "signature")).alias("first")
-    per_digest = sketches.where("n_shingles > 0").groupBy("digest").agg(first)
-    distinct = materialize(per_digest.select("digest", "first.*"), "sets")
+    per_digest = sketches.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
+    distinct = materialize(per_digest.select("digest", "copies", "first.*"), "sets")
 
     components = connected_components(join.links(docs, distinct)).toDF("doc_id", "component")
-    per_set = distinct.join(components, "doc_id", "left").selectExpr("digest", "coalesce(component, doc_id) AS lowest")
-    grouped = sketches.join(per_set, "digest", "left").withColumn("component_id", F.coalesce("lowest", "doc_id"))
+    grouped = with_components(sketches, distinct, components)
     return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
 
 
@@ -76,6 +76,23 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     return docs.join(broadcast_up_to(dropped, MAX_BROADCAST_IDS), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
+def with_components(sketches: DataFrame, distinct: DataFrame, components: DataFrame) -> DataFrame:
+    """Give each of ``sketches`` the ``component_id`` of the ``distinct`` set with its digest, or else its own id.
+
+    The ``copies`` of a common set are salted into parts of equal size, and empty sets are scattered. A part is
+    so large a share of all rows that fewer than ``MAX_SALTED_SETS`` sets have two, which bounds the broadcast.
+    """
+    part_rows = sketches.count() // MAX_SALTED_SETS + 1
+    parted = distinct.selectExpr("digest", "doc_id", f"ceil(copies / {part_rows}) AS parts")
+    common = F.broadcast(parted.where("parts > 1").drop("doc_id"))
+    own_salt = F.expr(f"if(n_shingles = 0, doc_id, {part_of('digest', 'coalesce(parts, 1)')})")
+    salted = sketches.join(common, "digest", "left").withColumn("salt", own_salt)
+    per_part = parted.join(components, "doc_id", "left").selectExpr(
+        "digest", "coalesce(component, doc_id) AS lowest", "explode(sequence(0, parts - 1)) AS salt"
+    )
+    return salted.join(per_part, ["digest", "salt"], "left").withColumn("component_id", F.coalesce("lowest", "doc_id"))
+
+
 @dataclass(frozen=True)
 class _HammingJoin:
     width: int

@@ -10,14 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.llm.hamming import MultiIndex, tiles
+from lendlake.llm.hamming import PROBES, MultiIndex, tiles
 from lendlake.llm.minhash import shingle_sets, signatures
-from lendlake.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from lendlake.llm.near_duplicates import drop_near_duplicates, near_duplicates, with_components
 from lendlake.llm.queries import near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_reachable
-from tests.support import rows_of, sample_tables
+from tests.support import SMALL_CLUSTER, largest_task_share, rows_of, sample_tables
 
 INDEX = MultiIndex.for_similarity(0.75)
+NO_SKEW_HANDLING = {**SMALL_CLUSTER, "spark.sql.adaptive.skewJoin.enabled": "false"}
 
 
 def shingles(text: str | None) -> set[tuple[bytes, ...]]:
@@ -100,6 +101,31 @@ def test_every_pair_within_the_radius_keeps_a_common_key(spark):
     assert all(keys[n] & keys[n + 200] for n in range(200))
 
 
+@pytest.mark.parametrize("probes", [PROBES, 150])
+def test_a_crowded_bucket_is_scattered_and_all_its_entries_agree_on_its_size(spark, settings, probes):
+    settings(NO_SKEW_HANDLING)
+    rows = np.random.default_rng(1).integers(0, 2**16, (900, INDEX.symbols), np.uint16)
+    rows[:300, : INDEX.chunk_symbols], rows[899] = 7, rows[898]
+    signed = spark.createDataFrame(pa.table({"doc_id": range(900), "signature": [row.tobytes() for row in rows]}))
+    shared = INDEX.bucket_sizes(signed, probes).where("size > 1")
+    buckets = rows_of(shared.groupBy("key", "size").count(), "count", "size")
+    crowd = pytest.approx(300, rel=0.3 if probes < 900 else 0)
+    assert buckets == [(2, 2)] * INDEX.symbols + [(300, crowd)] * INDEX.chunk_symbols
+    in_tasks = shared.groupBy("key", F.spark_partition_id()).count()
+    assert in_tasks.agg(F.max("count")).first()[0] < 30
+
+
+def test_copies_and_empty_texts_get_their_components_in_many_tasks(spark, settings):
+    settings(NO_SKEW_HANDLING)
+    empty_copied_or_unique = "id % 3 AS n_shingles", "if(id % 3 < 2, id % 3, id) AS digest"
+    sketches = spark.range(900).selectExpr("id AS doc_id", *empty_copied_or_unique)
+    per_set = sketches.where("n_shingles > 0").groupBy("digest")
+    distinct = per_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    result = with_components(sketches, distinct, spark.createDataFrame([(5, 1)], "doc_id long, component long"))
+    assert rows_of(result, "doc_id", "component_id") == [(n, 1 if n % 3 == 1 or n == 5 else n) for n in range(900)]
+    assert largest_task_share(result, "component_id") < 0.1
+
+
 def test_signature_distance_is_binomial_in_the_similarity():
     words = [prose(seed, 404).split() for seed in range(1000)]
     whole, part = (shingle_sets(pa.array([" ".join(text[:n]) for text in words]), 5) for n in (404, 304))
