@@ -8,7 +8,9 @@ down, until the bounds fall below the query's k-th score.
 Consecutive blocks form segments, segments form shelves, and queries form batches. One task takes a batch
 past the segments of a shelf, so its memory is the same at any size, and at most k rows per query leave it.
 Vectors travel as the narrowest integers that hold them. A query that is itself in the index first scores
-its own block, and takes the k-th score found there to all shelves.
+its own block, and takes the k-th score found there as its floor. The maxima of whole segments, a tiny share of
+the index, then route it: it goes only to the shelves that may reach its floor, and a shelf goes only to the
+batches that have such a query.
 """
 
 from __future__ import annotations
@@ -20,20 +22,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lendlake.functions.columns import named
 from lendlake.llm.ragged import bounds_of, flat_lists
-from lendlake.llm.tasks import run_bounds, ship_package, spread
+from lendlake.llm.tasks import broadcast_up_to, run_bounds, ship_package, spread
 from lendlake.llm.vectors import finite_vectors
 from lendlake.storage.workspace import materialize
 
 # The most components in a shelf or a batch: 32 MB as doubles.
 TILE_COMPONENTS = 2**22
+MAX_BROADCAST_TILES = 2_000_000
 
 # ``overflow`` orders the scores that lie beyond a long and so share one of its limits.
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "overflow": pa.binary()})
+_DOUBLES = pa.list_(pa.float64())
 _OVERFLOW_BYTES = 272
 _LONG = np.iinfo(np.int64)
 _EXACT_DOUBLES = 2**53
@@ -73,20 +78,31 @@ def search_top_k(index: DataFrame, queries: DataFrame, k: int = 10, batch_rows:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    blocks, asked = deal_tiles(index, queries, k, batch_rows)
+    hits = _search_tiles(blocks, asked, ("shelf", "batch"), k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("overflow"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def deal_tiles(index: DataFrame, queries: DataFrame, k: int, batch_rows: int | None) -> tuple[DataFrame, DataFrame]:
+    """The blocks and the queries that have to be shuffled, once for each ``shelf`` and ``batch`` in which they meet."""
     ship_package(index.sparkSession)
     queries, n_queries, dimensions = _narrowed(materialize(queries.select("vec_id", "vector"), "queries"))
     batches = max(1, math.ceil(n_queries / (batch_rows or max(1, TILE_COMPONENTS // (dimensions + 3 * k)))))
-    last_segment, components = index.selectExpr("max(segment)", "sum(size(vec_ids) * size(maxima))").fillna(0).first()
+    extent = ("max(segment) + 1", "sum(size(vec_ids) * size(maxima))", "max(size(maxima))")
+    segments, components, widest = (max(1, n or 0) for n in index.selectExpr(*extent).first())
     tasks = index.sparkSession.sparkContext.defaultParallelism
-    shelves = min(last_segment + 1, math.ceil(max(components / TILE_COMPONENTS, tasks / batches)))
+    shelves = min(segments, math.ceil(max(components / TILE_COMPONENTS, tasks / batches)))
+    shelved = index.selectExpr("*", f"int(bigint(segment) * {shelves} DIV {segments}) AS shelf")
 
-    blocks = index.selectExpr("*", f"segment % {shelves} AS shelf", f"explode(sequence(0, {batches - 1})) AS batch")
-    asked = materialize(queries.join(_first_floors(index, queries, k), "vec_id", "left"), "floors").selectExpr(
-        "*", f"explode(sequence(0, {shelves - 1})) AS shelf", f"int(pmod(xxhash64(vec_id), {batches})) AS batch"
-    )
-    hits = _search_tiles(blocks, asked, ("shelf", "batch"), k)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("overflow"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    # Neighbouring ids share a batch, since they are the ones that may want the same shelves.
+    floored = queries.join(materialize(_first_floors(index, queries, k), "floors"), "vec_id", "left")
+    batched = floored.repartitionByRange(batches, "vec_id").withColumn("batch", F.spark_partition_id())
+    aisles = math.ceil(2 * segments * widest / TILE_COMPONENTS)
+    routes = materialize(_routes(shelved, materialize(batched, "batches"), batches, aisles), "routes")
+    asked = routes.selectExpr("vec_id", "vector", "floor", "batch", "explode(shelves) AS shelf")
+    wanted = materialize(asked.select("shelf", "batch").distinct(), "tiles")
+    return shelved.join(broadcast_up_to(wanted, MAX_BROADCAST_TILES), "shelf"), asked
 
 
 class Segment:
@@ -187,7 +203,6 @@ def _narrowed(vectors: DataFrame) -> tuple[DataFrame, int, int]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
-    doubles = pa.list_(pa.float64())
     for batch in batches:
         starts = np.arange(0, len(batch), block_rows, dtype=np.int32)
         bounds, vectors = pa.array([*starts, len(batch)], pa.int32()), _padded(batch["vector"])
@@ -196,8 +211,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.R
                 "segment": np.full(len(starts), TaskContext.get().partitionId(), np.int32),
                 "vec_ids": pa.ListArray.from_arrays(bounds, batch["vec_id"]),
                 "forward": pa.ListArray.from_arrays(bounds, batch["vector"]),
-                "maxima": pa.array(list(np.maximum.reduceat(vectors, starts)), doubles).cast(batch["vector"].type),
-                "minima": pa.array(list(np.minimum.reduceat(vectors, starts)), doubles).cast(batch["vector"].type),
+                "maxima": pa.array(list(np.maximum.reduceat(vectors, starts)), _DOUBLES).cast(batch["vector"].type),
+                "minima": pa.array(list(np.minimum.reduceat(vectors, starts)), _DOUBLES).cast(batch["vector"].type),
             }
         )
 
@@ -214,12 +229,57 @@ def _first_floors(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return near.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
 
 
+def _routes(shelved: DataFrame, batched: DataFrame, batches: int, aisles: int) -> DataFrame:
+    """The queries with the ``shelves`` that they must visit. A task takes a batch past the maxima of an aisle."""
+    extremes = shelved.select("segment", "shelf", "maxima", "minima")
+    extremes = extremes.mapInArrow(lambda blocks: map(_segment_extremes, blocks), extremes.schema)
+    extremes = extremes.select("*", *named(aisle=f"shelf % {aisles}", batch=f"explode(sequence(0, {batches - 1}))"))
+    asking = batched.selectExpr("*", f"explode(sequence(0, {aisles - 1})) AS aisle")
+    return _tiles(extremes, asking, "aisle", "batch").applyInArrow(_route, f"{asking.schema.toDDL()}, shelves array<int>")
+
+
+def _segment_extremes(blocks: pa.RecordBatch) -> pa.RecordBatch:
+    """Each run of one segment's ``blocks`` as one row."""
+    starts = run_bounds(blocks["segment"])[:-1]
+    extremes = [
+        pa.array(list(extreme.reduceat(_padded(blocks[name]), starts)), _DOUBLES).cast(blocks[name].type)
+        for name, extreme in (("maxima", np.maximum), ("minima", np.minimum))
+    ]
+    return pa.record_batch([*blocks.select(["segment", "shelf"]).take(starts).columns, *extremes], blocks.column_names)
+
+
+def _route(segments: pa.Table, queries: pa.Table) -> pa.Table:
+    """Add the ``shelves`` with a segment whose bound is not below the query's floor, allowing for any rounding."""
+    if not len(segments) or not len(queries):
+        return queries.append_column("shelves", pa.nulls(len(queries), pa.list_(pa.int32())))
+    segments = segments.sort_by("shelf")
+    shelves, starts = np.unique(segments["shelf"].to_numpy(), return_index=True)
+    maxima, minima = (_padded(segments[name].combine_chunks()) for name in ("maxima", "minima"))
+    term_maxima, routes = np.hstack([maxima, -minima]), []
+    rounding = (term_maxima.shape[1] + 2) * np.finfo(float).eps * np.abs(term_maxima).max(axis=1, initial=0)
+    for some in queries.to_batches(max(1, _BOUNDS_AT_ONCE // len(segments))):
+        vectors, floors = _padded(some["vector"], maxima.shape[1]), some["floor"].to_numpy(zero_copy_only=False)
+        weights = np.hstack([vectors, -vectors]).clip(min=0)
+        # A missing floor or an overflow compares as NaN, which rules nothing out.
+        with np.errstate(over="ignore", invalid="ignore"):
+            bounds = weights @ term_maxima.T + np.outer(weights.sum(axis=1), rounding)
+            ruled_out = np.isfinite(bounds) & (bounds < floors[:, None])
+        visits = ~np.logical_and.reduceat(ruled_out, starts, axis=1)
+        offsets = bounds_of(visits.sum(axis=1)).astype(np.int32)
+        routes.append(pa.ListArray.from_arrays(offsets, shelves[np.nonzero(visits)[1]]))
+    return queries.append_column("shelves", pa.chunked_array(routes))
+
+
 def _search_tiles(blocks: DataFrame, queries: DataFrame, tile: Sequence[str], k: int) -> DataFrame:
     """The hits of each query among the blocks that have the same values as it in the columns ``tile``."""
-    tiles = spread(blocks, *tile).groupBy(*tile).cogroup(spread(queries, *tile).groupBy(*tile))
+    tiles = _tiles(blocks, queries, *tile)
     return tiles.applyInArrow(lambda shelf, batch: _search(shelf, batch, k), from_arrow_schema(_HITS))
 
 
+def _tiles(indexed: DataFrame, queries: DataFrame, *tile: str) -> PandasCogroupedOps:
+    return spread(indexed, *tile).groupBy(*tile).cogroup(spread(queries, *tile).groupBy(*tile))
+
+
 def _search(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """Take the queries past one segment after the other, with floors that rise on the way."""
     if not len(blocks) or not len(queries):
