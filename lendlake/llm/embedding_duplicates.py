@@ -1,9 +1,10 @@
 """Exact near duplicates among embeddings, by dual traversal of cover trees.
 
 The vectors of each label are sorted so that similar directions lie together, and cut into blocks of
-bounded size, each with its own tree. The traversal starts in Spark, on the roots: a pair of blocks
-whose covering radii show that nothing links, or that everything does, is settled without moving a
-vector. Neighbouring blocks form shelves, and one task traverses the other pairs between two shelves, so a
+bounded size, each with its own tree. Neighbouring roots are gathered under further nodes, up to one for the
+label. The traversal starts there, in Spark, with a join for each level, and opens only the pairs of nodes whose
+covering radii allow a link. A pair of blocks in which nothing links, or everything does, is so settled without
+moving a vector. Neighbouring blocks form shelves, and one task traverses the other pairs between two shelves, so a
 tree travels once per shelf that needs it. A large label or group of copies is thus spread over many
 tasks, and the links within a tight group are counted, not listed.
 """
@@ -24,10 +25,11 @@ from lendlake.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
 from lendlake.llm.tasks import run_bounds, ship_package, spread
 from lendlake.llm.vectors import finite_vectors
 from lendlake.operators.graph import connected_components
+from lendlake.operators.ordered import row_number, scan
 from lendlake.storage.workspace import materialize
 
 BLOCK_ROWS = 4096
-ROOTS_PER_TASK = 256
+FAN_OUT = 64
 SHELF_BYTES = 24 * 1024 * 1024
 
 _BLOCKS = "space string, ids array<long>, centre array<double>, radius double, tree binary"
@@ -106,24 +108,53 @@ def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 def _root_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
     """The pairs of blocks ``a`` <= ``b`` that may hold a link, and whether they are linked as a ``whole``."""
-    shelves = blocks.groupBy("space").agg(F.expr(f"int(ceil(count(*) / {ROOTS_PER_TASK})) AS shelves"))
-    roots = blocks.selectExpr("space", "struct(block, place, size(ids) AS size, centre, radius) AS root")
-    roots = roots.join(shelves, "space")
-    own, every = "int(pmod(xxhash64(root.block), shelves))", "explode(sequence(0, shelves - 1))"
-    left = roots.selectExpr("space", "root AS one", f"{own} AS row", f"{every} AS column")
-    right = roots.selectExpr("space", "root AS other", f"{every} AS row", f"{own} AS column")
-    distance = "sqrt(aggregate(zip_with(one.centre, other.centre, (x, y) -> (x - y) * (x - y)), 0D, (s, x) -> s + x))"
-    measured = left.join(right, ["space", "row", "column"]).where("one.block <= other.block")
-    measured = measured.selectExpr(
-        "one.block AS a",
-        "other.block AS b",
-        "sort_array(array(one.place, other.place)) AS places",
-        "one.size AS a_size",
-        "other.size AS b_size",
-        f"{distance} - {float(chord(threshold))}D AS excess",
-        f"one.radius + other.radius + {SLACK}D AS radii",
+    top, *below = _levels(blocks)
+    pairs = top.selectExpr("space", "node AS one", "node AS other")
+    for nodes in below:
+        pairs = _close_children(pairs, nodes, threshold)
+    settled = pairs.selectExpr(
+        "least(one.block, other.block) AS a",
+        "greatest(one.block, other.block) AS b",
+        "array(one.place, other.place) AS places",
+        "if(a = one.block, one.size, other.size) AS a_size",
+        "if(a = one.block, other.size, one.size) AS b_size",
+        "excess <= -radii AS whole",
     )
-    return materialize(measured.where("excess <= radii").withColumn("whole", F.expr("excess <= -radii")), "root-pairs")
+    return materialize(settled, "root-pairs")
+
+
+def _levels(blocks: DataFrame) -> list[DataFrame]:
+    """Each ``node`` from the one that covers a space down to the blocks' roots, with the number of its ``parent``."""
+    roots = blocks.selectExpr("space", "block", "place", "size(ids) AS size", "centre", "radius")
+    roots = scan(roots, ["space"], ["place"], {"turn": row_number()})
+    root = "(turn - 1 AS number, centre, radius, block, place, size) AS node"
+    parent = f"node.number DIV {FAN_OUT} AS parent"
+    levels = [materialize(roots.selectExpr("space", root, parent), "roots")]
+    last_root = levels[0].agg(F.max("node.number")).first()[0] or 0
+    covering = f"max({_distance('centre', 'node.centre')} + node.radius)"
+    while len(levels) == 1 or last_root >= FAN_OUT ** (len(levels) - 1):
+        above = (
+            levels[0]
+            .selectExpr("*", "first(node.centre) OVER (PARTITION BY space, parent ORDER BY node.number) AS centre")
+            .groupBy("space", F.col("parent").alias("number"))
+            .agg(*named(centre="first(centre)", radius=covering))
+        )
+        levels.insert(0, above.selectExpr("space", "(number, centre, radius) AS node", parent))
+    return levels
+
+
+def _close_children(pairs: DataFrame, children: DataFrame, threshold: float) -> DataFrame:
+    """Open ``pairs`` of nodes, ``one`` not after the ``other``, into the pairs of their children that may link."""
+    left = children.selectExpr("space", "parent AS row", "node AS one")
+    right = children.selectExpr("space", "parent AS column", "node AS other")
+    opened = spread(pairs.selectExpr("space", "one.number AS row", "other.number AS column"), "space", "row", "column")
+    opened = opened.join(left, ["space", "row"]).join(right, ["space", "column"]).where("one.number <= other.number")
+    excess = f"{_distance('one.centre', 'other.centre')} - {float(chord(threshold))}D AS excess"
+    return opened.selectExpr("*", excess, f"one.radius + other.radius + {SLACK}D AS radii").where("excess <= radii")
+
+
+def _distance(one: str, other: str) -> str:
+    return f"sqrt(aggregate(zip_with({one}, {other}, (x, y) -> (x - y) * (x - y)), 0D, (s, x) -> s + x))"
 
 
 def _traverse(
