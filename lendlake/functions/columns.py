@@ -6,7 +6,7 @@ states, and each reaches the JVM in one call where the same tree of ``Column`` o
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
@@ -67,6 +67,12 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def bundled(frame: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """``frame`` with ``columns`` in one struct, which sorts, windows and joins copy whole instead of field by field."""
+    listed = ", ".join(columns)
+    return frame.selectExpr(f"* EXCEPT ({listed})", f"struct({listed}) AS {name}")
+
+
 def present(frame: DataFrame, *columns: str) -> DataFrame:
     """Select a report's ``columns`` (all by default) and hand exact decimals over as doubles."""
     chosen = frame.selectExpr(*columns) if columns else frame

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
@@ -35,3 +38,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Within the block, any session runs only generated code that the JVM compiles. A limit of its own stays."""
+    if spark.conf.get(_METHOD_LIMIT, None):
+        yield
+        return
+    spark.conf.set(_METHOD_LIMIT, SETTINGS[_METHOD_LIMIT])
+    try:
+        yield
+    finally:
+        spark.conf.unset(_METHOD_LIMIT)

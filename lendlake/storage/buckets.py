@@ -88,6 +88,10 @@ class Bucketed:
         """All rows, for a reader that picks out a few."""
         return self.whole if self.sliced is None else stack(self.whole, self.sliced)
 
+    def map(self, change: Callable[[DataFrame], DataFrame]) -> Bucketed:
+        """The table after a ``change`` that leaves every row where it lies."""
+        return Bucketed(self.layout, change(self.whole), None if self.sliced is None else change(self.sliced))
+
     def reduce(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """What ``summarise`` makes of each key's rows, which must be bounded, lying in the bucket of that key.
 

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake import codes
 from lendlake.book.portfolio import loan_profiles, owned_book, owned_events, reported_book, ruled_book, tape_and_events
 from lendlake.collateral.allocation import sales_net_of_vat
-from lendlake.functions.columns import exprs, literal, named, present, stack
+from lendlake.functions.columns import bundled, exprs, literal, named, present, stack
 from lendlake.functions.money import MONEY, as_money, or_zero, sum_money, to_cents
 from lendlake.functions.months import ym
 from lendlake.funding.owners import WINDOW_ON_THE_DAY, ownership_lists
 from lendlake.operators.ordered import latest, nulls_last, running_sum, scan_buckets, upcoming
 from lendlake.policy import DEFAULT_POLICY, MEXICAN_POLICY, Policy
+from lendlake.session import wide_rows
 from lendlake.sources import Ledger, Source, mexican_book
 from lendlake.storage.buckets import SLICE, Bucketed
 from lendlake.storage.publish import Destination, dated_folder
@@ -40,6 +41,8 @@ _ROW_KEY = ("loan_id", SLICE, "ym", "row_seq")
 _DAY_AMOUNTS = ("payment", *CASH_PARTS, "unallocated", "other_fees")
 _LUMP_AMOUNTS = ("payment", *COMPONENTS, "unallocated", "early_fee", "car_sale", "prepayment")
 _MONTH_END_FIGURES = ("status", "balance", "occurrence", "owner")
+_SHOWN_AS_STORED = ("installment_id", "state", "transaction_type", "due_on", "paid_on")
+_SCHEDULED = (*_SHOWN_AS_STORED, "days_late", "amount_due", "balance", *COMPONENTS)
 
 
 def allocate_cash(ledger: Ledger, tape: Bucketed) -> DataFrame:
@@ -95,8 +98,9 @@ def build_collections(
     """
     supplied = {name: f"IF(kind = 'sale', NULL, terms.{name})" for name in TERMS}
     supplied |= {"segment": "segment", "matures_on": "terms.matures_on"}
+    profile = loans.drop("loan_id", "starts", "windows").columns
     ordered = scan_buckets(
-        [tape, cash, month_ends],
+        [tape.map(lambda rows: bundled(rows, "scheduled", _SCHEDULED)), cash, month_ends],
         nulls_last("ym"),
         ["row_seq", "kind"],
         {
@@ -105,23 +109,26 @@ def build_collections(
             "last_day": latest("IF(day IS NULL, NULL, (row_seq, day))"),
             "last_lump": latest("IF(lump IS NULL, NULL, (row_seq, lump))"),
             "ym_after": upcoming("ym"),
-            "principal_so_far": running_sum("coalesce(day.principal, lump.principal)"),
-            "fee_so_far": running_sum("coalesce(day.origination_fee, lump.origination_fee)"),
+            "principal_cents": running_sum("bigint(coalesce(day.principal, lump.principal) * 100)"),
+            "fee_cents": running_sum("bigint(coalesce(day.origination_fee, lump.origination_fee) * 100)"),
             **{f"current_{name}": latest(value) for name, value in supplied.items()},
         },
-        join=loans,
-    ).drop("principal_recovered")
+        join=bundled(loans, "profile", profile),
+    )
     rows = ordered.where("kind IS NOT NULL").withColumns(
         exprs(
             day="IF(last_day.row_seq = row_seq, last_day.day, NULL)",
             lump="IF(last_lump.row_seq = row_seq, last_lump.lump, NULL)",
-            held=WINDOW_ON_THE_DAY,
-            amount="original_amount",
+            held=f"IF(effective_on IS NULL, NULL, {WINDOW_ON_THE_DAY})",
+            amount="profile.original_amount",
+            opening_fee="profile.opening_fee",
+            principal_so_far=as_money("principal_cents * 0.01"),
+            fee_so_far=as_money("fee_cents * 0.01"),
             is_month_end="coalesce(ym = book.ym AND NOT ym <=> ym_after, false)",
         )
     )
     on_real_rows = {
-        **{f"scheduled_{name}": f"coalesce({name}, 0)" for name in COMPONENTS},
+        **{f"scheduled_{name}": f"coalesce(scheduled.{name}, 0)" for name in COMPONENTS},
         **{f"actual_{name}": _actual(name) for name in ACTUALS},
         "prepayment": "greatest(payoff, 0)",
         "is_extension": "coalesce(lump.extended, false)",
@@ -131,14 +138,16 @@ def build_collections(
     recovery = recovery_columns("principal_so_far", "fee_so_far", policy)
     recovery["principal_outstanding"] = f"IF({policy.is_closed_legacy}, 0, {recovery['principal_outstanding']})"
     return rows.selectExpr(
-        *loans.drop("starts", "windows").columns,
+        "loan_id",
+        "profile.*",
         f"{literal(codes.PRODUCT_TYPE)} AS product_type",
         *(f"current_{name} AS {name}" for name in TERMS),
         f"nullif(current_segment, {codes.ORIGINAL_SEGMENT}) AS agreement_id",
-        *("row_no", "row_seq", "ym", "kind", "installment_id", "state", "transaction_type"),
-        *("due_on", "paid_on", "effective_on", "days_late"),
-        "amount_due AS scheduled_installment",
-        "balance AS scheduled_balance",
+        *("row_no", "row_seq", "ym", "kind"),
+        *(f"scheduled.{name}" for name in _SHOWN_AS_STORED),
+        *("effective_on", "scheduled.days_late"),
+        "scheduled.amount_due AS scheduled_installment",
+        "scheduled.balance AS scheduled_balance",
         *(f"IF(kind = 'filler', NULL, {value}) AS {name}" for name, value in on_real_rows.items()),
         *(f"IF(effective_on <= held.owner_out, {value}, NULL) AS {name}" for name, value in owner.items()),
         *(f"{as_money(amount)} AS {name}" for name, amount in recovery.items()),
@@ -204,7 +213,8 @@ def collections_tape(
 ) -> DataFrame:
     """Build the collections tape, publish it (by default as dated Parquet under ``out_dir``) and return it."""
     destination = destination or Destination("parquet", output_folder(spark, out_dir))
-    return present(destination.write(collections_of(Ledger(spark, source, policy)), "collections_tape", policy))
+    with wide_rows(spark):
+        return present(destination.write(collections_of(Ledger(spark, source, policy)), "collections_tape", policy))
 
 
 def mexican_collections_tape(
