@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from lendlake.plans import finance
+from lendlake.sources import Ledger
 from lendlake.storage.publish import Destination
 from lendlake.tape import collections
 
@@ -28,3 +30,9 @@ def test_the_collections_tape_is_published_by_compiled_code(spark, limits, monke
     spark.conf.set(LIMIT, "4000")
     collections.collections_tape(spark, "unused", out_dir=str(tmp_path))
     assert limits == ["8000", "4000"] and spark.conf.get(LIMIT) == "4000"
+
+
+def test_a_resumable_run_delivers_by_compiled_code(spark, limits, tmp_path):
+    log = finance.RunLog(Ledger(spark, "unused"), str(tmp_path), ("run",))
+    assert finance.deliver_once(spark.range(3), "rows", Destination("parquet", str(tmp_path)), log).count() == 3
+    assert limits == ["8000"] and spark.conf.get(LIMIT, None) is None
