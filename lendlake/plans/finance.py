@@ -185,7 +185,7 @@ def finance_run(
     )
 
     def write_cash(path: str) -> None:
-        tape.layout.write(allocate_cash(ledger, tape), path, order=["row_seq"])
+        tape.layout.write(allocate_cash(ledger, tape).rows, path, order=["row_seq"])
 
     needs_cash = "collections_tape" in reports or "full_installment" in reports
     with wide_rows(spark):

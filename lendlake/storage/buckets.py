@@ -13,7 +13,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,13 +71,19 @@ class Layout:
         return read_buckets(dealt.sparkSession, path)
 
     def hold(self, dealt: DataFrame, label: str, order: Sequence[str] = ()) -> Bucketed:
-        """The rows as a table for one reader. Only large keys are read twice, so without any nothing is stored."""
-        return self.materialize(dealt, label, order) if self.large_keys else Bucketed(self, dealt, None)
+        """The rows as a table for one reader; see :meth:`Bucketed.held`."""
+        return self.split(dealt).held(label, order)
+
+    def split(self, rows: DataFrame) -> Bucketed:
+        """The rows of the whole keys apart from those of the large ones. Neither are moved."""
+        if not self.large_keys:
+            return Bucketed(self, rows, None)
+        return Bucketed(self, rows.where(f"NOT {self.is_large} OR {self.key} IS NULL"), rows.where(self.is_large))
 
 
 @dataclass(frozen=True)
 class Bucketed:
-    """A stored table: the rows of the keys that lie ``whole`` in a bucket, and the ``sliced`` ones if any are large."""
+    """A table: the rows of the keys that lie ``whole`` in a bucket, and the ``sliced`` ones if any are large."""
 
     layout: Layout
     whole: DataFrame
@@ -88,6 +94,12 @@ class Bucketed:
         """All rows, for a reader that picks out a few."""
         return self.whole if self.sliced is None else stack(self.whole, self.sliced)
 
+    def held(self, label: str, order: Sequence[str] = ()) -> Bucketed:
+        """The table for one reader. Only large keys are read twice, so only their rows are stored."""
+        if self.sliced is None:
+            return self
+        return replace(self, sliced=self.layout.materialize(self.sliced, label, order).sliced)
+
     def map(self, change: Callable[[DataFrame], DataFrame]) -> Bucketed:
         """The table after a ``change`` that leaves every row where it lies."""
         return Bucketed(self.layout, change(self.whole), None if self.sliced is None else change(self.sliced))

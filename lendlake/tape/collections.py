@@ -45,19 +45,13 @@ _SHOWN_AS_STORED = ("installment_id", "state", "transaction_type", "due_on", "pa
 _SCHEDULED = (*_SHOWN_AS_STORED, "days_late", "amount_due", "balance", *COMPONENTS)
 
 
-def allocate_cash(ledger: Ledger, tape: Bucketed) -> DataFrame:
+def allocate_cash(ledger: Ledger, tape: Bucketed) -> Bucketed:
     """What the tape's cash paid for, under the key and in the bucket of the row that is to show it.
 
     A row has either a ``day`` of ordinary payments, which go on the first of their rows, or the
     ``lump`` sum of a payoff or a car sale. The parts and ``unallocated`` add up to the cash.
     """
     policy, first_row = ledger.policy, {"row_seq": "min(row_seq)", SLICE: f"min({SLICE})", "ym": "min_by(ym, row_seq)"}
-    days = tape.reduce(lambda rows: net_payments(rows.where(IS_INSTALLMENT), policy, **first_row)).selectExpr(
-        "*",
-        "amount_paid AS payment",
-        f"amount_paid - ({' + '.join(CASH_PARTS)}) AS unallocated",
-        f"IF(plus_fee <= {policy.small_excess}, plus_fee, 0) AS other_fees",
-    )
     sales = sales_net_of_vat(ledger).selectExpr(
         "sale_id AS installment_id",
         "net_paid AS payment",
@@ -71,8 +65,19 @@ def allocate_cash(ledger: Ledger, tape: Bucketed) -> DataFrame:
         fields = ", ".join([*(f"{as_money(amount)} AS {amount}" for amount in amounts), *marks])
         return rows.selectExpr(*_ROW_KEY, "effective_on", f"({fields}) AS {name}")
 
-    lumps = tape.layout.deal(stack(_payoffs(ledger, tape), sold.join(sales, "installment_id")))
-    return stack(packed(days, "day", _DAY_AMOUNTS), packed(lumps, "lump", _LUMP_AMOUNTS, "extended", "warning"))
+    def days(rows: DataFrame) -> DataFrame:
+        paid = net_payments(rows.where(IS_INSTALLMENT), policy, **first_row).selectExpr(
+            "*",
+            "amount_paid AS payment",
+            f"amount_paid - ({' + '.join(CASH_PARTS)}) AS unallocated",
+            f"IF(plus_fee <= {policy.small_excess}, plus_fee, 0) AS other_fees",
+        )
+        return packed(paid, "day", _DAY_AMOUNTS)
+
+    layout, paid_at_once = tape.layout, stack(_payoffs(ledger, tape), sold.join(sales, "installment_id"))
+    lumps = layout.split(packed(paid_at_once, "lump", _LUMP_AMOUNTS, "extended", "warning"))
+    whole = stack(days(tape.whole), lumps.whole.repartition(layout.buckets, layout.key))
+    return Bucketed(layout, whole, layout.deal(stack(days(tape.sliced), lumps.sliced)) if layout.large_keys else None)
 
 
 def month_end_figures(book: DataFrame, policy: Policy) -> DataFrame:
@@ -170,7 +175,7 @@ def collections_of(ledger: Ledger) -> DataFrame:
     layout, book = tape.layout, owned_book(ledger, tape, events)
     cash, month_ends = concurrently(
         spark,
-        lambda: layout.hold(allocate_cash(ledger, tape), "cash", order=["row_seq"]),
+        lambda: allocate_cash(ledger, tape).held("cash", order=["row_seq"]),
         lambda: layout.hold(layout.deal(month_end_figures(book, policy)), "month-ends", order=["ym"]),
     )
     return build_collections(tape, cash, month_ends, loans, policy)
@@ -241,7 +246,7 @@ def allocated_monthly_actuals(spark: SparkSession, source: Source, policy: Polic
     """Cash per loan and month after every allocation rule, with payoffs and extensions split into their parts."""
     ledger = Ledger(spark, source, policy)
     tape, events = tape_and_events(ledger)
-    return present(monthly_actuals(allocate_cash(ledger, tape), ruled_book(ledger, tape, events), ledger))
+    return present(monthly_actuals(allocate_cash(ledger, tape).rows, ruled_book(ledger, tape, events), ledger))
 
 
 def _actual(name: str) -> str:

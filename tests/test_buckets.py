@@ -115,3 +115,11 @@ def test_the_wide_rows_cross_one_exchange_from_the_source_to_the_tapes(spark, se
 def test_a_book_without_loans_gives_empty_tapes(spark, tmp_path):
     source = write_source(tmp_path)
     assert collections_of(Ledger(spark, source)).isEmpty() and portfolio_build(spark, source).isEmpty()
+
+
+def test_a_table_for_one_reader_stores_only_its_large_keys(spark, rows):
+    layout, rows = Layout("key", 8, (-7, 1)), stack(rows, spark.sql("SELECT bigint(NULL) AS key, 600 AS id"))
+    table = layout.hold(layout.deal(rows), "test")
+    assert not table.whole.inputFiles() and table.sliced.inputFiles()
+    assert set(rows_of(table.sliced, "key")) == {(-7,), (1,)}
+    assert rows_of(table.rows, *rows.columns) == rows_of(rows)
