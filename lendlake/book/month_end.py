@@ -60,12 +60,14 @@ def payouts(loans: DataFrame, months: MonthRange, attributes: Sequence[str] = ()
     return Changes(paid_out.selectExpr("loan_id", "vintage_ym AS ym", *described), held(*described))
 
 
-def loan_months(loans: DataFrame, months: MonthRange, *changes: Changes, attributes: Sequence[str] = ()) -> DataFrame:
+def loan_months(
+    loans: DataFrame, months: MonthRange, *changes: Changes, attributes: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """A monthly panel of ``loans``, each from the month it was paid out, with its ``attributes``.
 
     The loans enter as one more kind of change, so no join is needed to filter or describe them.
     """
-    return monthly_panel(months, payouts(loans, months, attributes), *changes, opened=IS_PAID_OUT)
+    return monthly_panel(months, payouts(loans, months, attributes), *changes, opened=IS_PAID_OUT, tasks=tasks)
 
 
 def logged_months(ledger: Ledger, months: MonthRange, *changes: Changes, attributes: Sequence[str] = ()) -> DataFrame:
@@ -81,6 +83,7 @@ def positions(
     attributes: Sequence[str] = (),
     loans: DataFrame | None = None,
     payments: Changes | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``status`` and ``balance`` of the booked loans, or of ``loans``, at each month end.
 
@@ -98,6 +101,7 @@ def positions(
         logged_changes(ledger.status_entries, months),
         *changes,
         attributes=["amount", *attributes],
+        tasks=tasks,
     )
     return panel.selectExpr(
         "* EXCEPT (lowest, logged)",

@@ -9,7 +9,7 @@ from lendlake.collateral.allocation import sales_net_of_vat
 from lendlake.functions.columns import named, present, stack
 from lendlake.functions.money import as_money, net_of_vat, sum_money, vat_within
 from lendlake.functions.months import ym
-from lendlake.operators.panel import Changes
+from lendlake.operators.panel import Changes, panel_tasks
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.storage.publish import dated_folder, export_csv
@@ -114,9 +114,11 @@ def full_installment_actuals(
         .join(ledger.extended_loans, "loan_id", "left")
         .select("loan_id", "extended", "plate", "tax_id")
     )
+    tasks = panel_tasks(ledger.booked_loans, months)
+    # A task's loans are few enough to hash, so their months stream through the join instead of being sorted for it.
     actuals = (
-        positions(ledger, months, Changes(sold, own=["car_sale"]), payments=Changes(paid, own=["paid"]))
-        .join(identities, "loan_id")
+        positions(ledger, months, Changes(sold, own=["car_sale"]), payments=Changes(paid, own=["paid"]), tasks=tasks)
+        .join(identities.repartition(tasks, "loan_id").hint("shuffle_hash"), "loan_id")
         .selectExpr(
             "loan_id",
             "ym",

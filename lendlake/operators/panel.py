@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from lendlake.functions.columns import array_of, named, stack
-from lendlake.functions.months import MonthRange, month_number, numbered_month
+from lendlake.functions.months import MonthRange, month_number, months_since, numbered_month
 
 # A loan's months in order. Safe on panels and monthly aggregates, where the calendar bounds a loan's rows.
 LOAN_MONTHS = "PARTITION BY loan_id ORDER BY ym"
 
+# How many loan-months one task expands, where a job sizes its tasks with ``panel_tasks``.
+TASK_MONTHS_SETTING = "spark.lendlake.monthsPerTask"
+_MONTHS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -44,15 +49,27 @@ def highest(*columns: str) -> dict[str, str]:
     return {name: f"max({name})" for name in columns}
 
 
-def monthly_panel(months: MonthRange, *changes: Changes, opened: str = "true") -> DataFrame:
+def panel_tasks(loans: DataFrame, months: MonthRange) -> int:
+    """So many tasks that each expands a bounded number of the loans' months. Runs one narrow job at once."""
+    spark = loans.sparkSession
+    on_book = months_since(f"greatest(vintage_ym, {months.first})", str(months.last))
+    rows = loans.selectExpr(f"coalesce(sum(greatest({on_book} + 1, 0)), 0)").first()[0]
+    per_task = int(spark.conf.get(TASK_MONTHS_SETTING, None) or _MONTHS_PER_TASK)
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / per_task))
+
+
+def monthly_panel(months: MonthRange, *changes: Changes, opened: str = "true", tasks: int | None = None) -> DataFrame:
     """Expand sparse changes into one row per ``loan_id`` and ``ym``, through the end of ``months``.
 
     A loan's rows begin with its first change after which ``opened`` is true. All kinds of change
     meet in one shuffle instead of a join apiece, and only they are shuffled and sorted; the
-    months between them are generated afterwards.
+    months between them are generated afterwards. Without a number of ``tasks``, Spark sizes them
+    by the compressed changes, which say little of the memory that they and their months take.
     """
     together = merged(*changes)
     rows, running, own = together.rows, together.running, together.own
+    if tasks:
+        rows = rows.repartition(tasks, "loan_id")
     first, last = month_number(str(months.first)), month_number(str(months.last))
     this_month = f"OVER ({LOAN_MONTHS} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
     states = rows.selectExpr(
