@@ -168,19 +168,22 @@ def scan_into_buckets(
     measures and then a SQL condition, which the rows must meet to go on.
     """
     layout = Layout.of(inputs[0].sparkSession, key, large.leading if large else ())
+    # Spark sees that the passes can share one sort only if they order by the same columns, not the same expressions.
+    by = [term if term.isidentifier() else f"_order_{i}" for i, term in enumerate(order)]
+    terms = {name: term for name, term in zip(by, order) if name != term}
     if large is None:
-        result = stack(*map(layout.deal, inputs))
+        result = stack(*map(layout.deal, inputs)).select("*", *named(**terms))
         for measures, condition in passes:
-            result = _windowed(result, [key], order, measures).where(condition)
-        return result.selectExpr("*", f"int(NULL) AS {SLICE}"), layout
+            result = _windowed(result, [key], by, measures).where(condition)
+        return result.drop(*terms).selectExpr("*", f"int(NULL) AS {SLICE}"), layout
 
     own_slice = f"IF(_is_cut, _slice, NULL) AS {SLICE}"
     inputs = [_assign_slices(rows, large, [key], order).selectExpr(*rows.columns, own_slice) for rows in inputs]
-    sliced, result = stack(*inputs), stack(*map(layout.deal, inputs))
+    sliced, result = (stack(*parts).select("*", *named(**terms)) for parts in (inputs, map(layout.deal, inputs)))
     for measures, condition in passes:
-        carried = _carried_in(sliced.where(layout.is_large), [key], [SLICE], order, measures)
-        result = sliced = _stitched(result, [key, SLICE], order, measures, F.broadcast(carried)).where(condition)
-    return result, layout
+        carried = _carried_in(sliced.where(layout.is_large), [key], [SLICE], by, measures)
+        result = sliced = _stitched(result, [key, SLICE], by, measures, F.broadcast(carried)).where(condition)
+    return result.drop(*terms), layout
 
 
 def scan_buckets(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import codes
 from lendlake.book.statuses import finished_on
-from lendlake.functions.columns import exprs, named, present, stack
+from lendlake.functions.columns import bundled, exprs, named, present, stack
 from lendlake.functions.money import as_money
 from lendlake.functions.months import month_number, numbered_month, ym
 from lendlake.operators.joins import attach
@@ -44,6 +44,13 @@ _BY_DUE_DATE = (*nulls_last("due_on"), "installment_id")
 _TAPE_ORDER = (_KIND_ORDER, *_BY_DUE_DATE)
 _WORKING_COLUMNS = ("number", "net_balance", "stretch", "loan_stretch", "last_due")
 
+# What only instalments have and the ordering of the tape never reads.
+_DETAILS = (
+    *("principal", "interest", "payoff", "origination_fee", "service_fee", "insurance", "insurance_capital"),
+    *("interest_vat", "service_vat", "fee_vat"),
+    *("principal_recovered", "days_late", "late_fee", "plus_fee", "late_fee_vat"),
+)
+
 
 def large_loans(ledger: Ledger) -> LargeKeys | None:
     """The loans whose tape is too long for one task, with the places at which to slice it."""
@@ -146,7 +153,11 @@ def write_live_tape(ledger: Ledger, path: str) -> None:
         .drop("is_void", "stretch")
     )
     installments = [with_facts(rows, ledger.policy) for rows in (ledger.original_installments, agreed)]
-    tape, layout = assemble_tape(loans, installments, sales, large, *on_payout)
+    narrow = [bundled(rows, "details", _DETAILS) for rows in installments]
+    tape, layout = assemble_tape(loans, narrow, sales, large, *on_payout)
+    own = installments[0].columns
+    others = tape.drop("details", *own).columns
+    tape = tape.selectExpr(*(f"details.{name}" if name in _DETAILS else name for name in own), *others)
     booked = tape.withColumns(exprs(ym=BOOK_MONTH, payoff="coalesce(payoff, 0)"))
     layout.write(booked.drop(*_WORKING_COLUMNS), path, order=["row_seq"])
 

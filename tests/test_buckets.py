@@ -123,3 +123,12 @@ def test_a_table_for_one_reader_stores_only_its_large_keys(spark, rows):
     assert not table.whole.inputFiles() and table.sliced.inputFiles()
     assert set(rows_of(table.sliced, "key")) == {(-7,), (1,)}
     assert rows_of(table.rows, *rows.columns) == rows_of(rows)
+
+
+@pytest.mark.parametrize("session", [NO_BROADCASTS, SLICING], ids=["whole loans", "a large loan"])
+def test_the_passes_over_the_tape_share_one_sort(spark, settings, awkward, monkeypatch, session):
+    settings({**session, "spark.sql.debug.maxToStringFields": "100"})
+    written = []
+    monkeypatch.setattr(Layout, "write", lambda layout, tape, path, order: written.append(tape))
+    write_live_tape(Ledger(spark, awkward), "unused")
+    assert [(route.count("Window"), route.count("Sort")) for route in routes(written[0], "cuotaseguro")] == [(2, 1)]
