@@ -81,10 +81,14 @@ def allocate_cash(ledger: Ledger, tape: Bucketed) -> Bucketed:
 
 
 def month_end_figures(book: DataFrame, policy: Policy) -> DataFrame:
-    """What the collections tape shows of the owned book or the portfolio. A month without rows is a filler."""
-    figures = "(ym, period, status, balance, occurrence, month_end_owner AS owner, status_ym)"
+    """What the collections tape shows of the owned book or the portfolio. A month without rows is a filler.
+
+    The calendar stays outside ``figures``, since Spark computes all of a struct for a reader of any one field.
+    """
+    figures = "(status, balance, occurrence, month_end_owner AS owner) AS figures"
     kind = "IF(tape_rows = 0, 'filler', NULL) AS kind"
-    return reported_book(book, policy).selectExpr("loan_id", "ym", kind, f"{figures} AS figures")
+    calendar = ("ym AS book_ym", "period", "status_ym")
+    return reported_book(book, policy).selectExpr("loan_id", "ym", kind, *calendar, figures)
 
 
 def described_loans(ledger: Ledger, profiles: DataFrame) -> DataFrame:
@@ -111,6 +115,7 @@ def build_collections(
         {
             "row_no": running_sum("int(kind IS NOT NULL)"),
             "book": latest("figures"),
+            **{f"last_{name}": latest(name) for name in ("book_ym", "period", "status_ym")},
             "last_day": latest("IF(day IS NULL, NULL, (row_seq, day))"),
             "last_lump": latest("IF(lump IS NULL, NULL, (row_seq, lump))"),
             "ym_after": upcoming("ym"),
@@ -129,7 +134,7 @@ def build_collections(
             opening_fee="profile.opening_fee",
             principal_so_far=as_money("principal_cents * 0.01"),
             fee_so_far=as_money("fee_cents * 0.01"),
-            is_month_end="coalesce(ym = book.ym AND NOT ym <=> ym_after, false)",
+            is_month_end="coalesce(ym = last_book_ym AND NOT ym <=> ym_after, false)",
         )
     )
     on_real_rows = {
@@ -156,10 +161,10 @@ def build_collections(
         *(f"IF(kind = 'filler', NULL, {value}) AS {name}" for name, value in on_real_rows.items()),
         *(f"IF(effective_on <= held.owner_out, {value}, NULL) AS {name}" for name, value in owner.items()),
         *(f"{as_money(amount)} AS {name}" for name, amount in recovery.items()),
-        "IF(ym = book.ym, book.period, NULL) AS period",
+        "IF(ym = last_book_ym, last_period, NULL) AS period",
         "is_month_end",
         *(f"IF(is_month_end, book.{name}, NULL) AS eom_{name}" for name in _MONTH_END_FIGURES),
-        "IF(is_month_end, book.status_ym, NULL) AS status_ym",
+        "IF(is_month_end AND ym = last_status_ym, ym, NULL) AS status_ym",
     )
 
 

@@ -14,7 +14,7 @@ from lendlake.functions.columns import stack
 from lendlake.operators import ordered
 from lendlake.sources import Ledger
 from lendlake.storage.buckets import Layout, read_buckets
-from lendlake.tape.collections import collections_of
+from lendlake.tape.collections import collections_of, tape_agreement_terms
 from lendlake.tape.rows import write_live_tape
 from tests.support import rows_of, write_source
 
@@ -132,3 +132,9 @@ def test_the_passes_over_the_tape_share_one_sort(spark, settings, awkward, monke
     monkeypatch.setattr(Layout, "write", lambda layout, tape, path, order: written.append(tape))
     write_live_tape(Ledger(spark, awkward), "unused")
     assert [(route.count("Window"), route.count("Sort")) for route in routes(written[0], "cuotaseguro")] == [(2, 1)]
+
+
+def test_a_reader_of_the_terms_pays_for_no_balances(spark, settings, awkward):
+    settings({**NO_BROADCASTS, "spark.sql.debug.maxToStringFields": "100"})
+    terms = tape_agreement_terms(spark, awkward)
+    assert list(routes(terms, "status_ym")) and not list(routes(terms, "reading"))
