@@ -8,6 +8,7 @@ the funding owner and, on the last row of a month, the month-end balance and sta
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendlake import codes
 from lendlake.book.portfolio import loan_profiles, owned_book, owned_events, reported_book, ruled_book, tape_and_events
@@ -195,7 +196,7 @@ def published_collections(spark: SparkSession, root: str, policy: Policy) -> Dat
     return spark.read.schema(PUBLISHED_SCHEMA).parquet(paths[0])
 
 
-def monthly_actuals(cash: DataFrame, book: DataFrame, ledger: Ledger) -> DataFrame:
+def monthly_actuals(cash: Bucketed, book: DataFrame, ledger: Ledger) -> DataFrame:
     """The allocated ``cash`` per loan and the month it took effect, with extensions kept apart."""
     sums = {
         **{name: sum_money(_actual(name), "lump.extended IS NOT TRUE") for name in (*ACTUALS, "prepayment")},
@@ -203,14 +204,19 @@ def monthly_actuals(cash: DataFrame, book: DataFrame, ledger: Ledger) -> DataFra
         "extension_principal": sum_money("lump.principal", "lump.extended"),
         "extension_fee": sum_money("lump.origination_fee", "lump.extended"),
     }
-    months = cash.groupBy("loan_id", *named(month=ym("effective_on"))).agg(*named(**sums))
+    months = cash.reduce(lambda rows: rows.groupBy("loan_id", *named(month=ym("effective_on"))).agg(*named(**sums)))
     loans = ledger.booked_loans.join(ledger.customers, "customer_id", "left")
+    # As an equality the month would be a second key of the join, and Spark would shuffle both sides out of
+    # their buckets. The calendar bounds the months that are compared within a loan.
+    same_month = F.expr("paying_loan = loan_id AND month >= ym AND month <= ym")
     return (
         reported_book(book, ledger.policy)
         .select("loan_id", "ym", "period", "status", "balance")
-        .join(loans.select("loan_id", "amount", "opening_fee", "plate", "tax_id"), "loan_id")
-        .join(months.withColumnRenamed("month", "ym"), ["loan_id", "ym"], "left")
-        .withColumns(exprs(**{name: or_zero(name) for name in sums}))
+        .join(loans.select("loan_id", "amount", "opening_fee", "plate", "tax_id").hint("shuffle_hash"), "loan_id")
+        .join(months.withColumnRenamed("loan_id", "paying_loan").hint("merge"), same_month, "left")
+        .drop("paying_loan", "month")
+        # Most amounts are 0. In this form they need no conversion when they are presented.
+        .withColumns(exprs(**{name: f"IF({name} != 0, {or_zero(name)}, 0)" for name in sums}))
     )
 
 
@@ -251,7 +257,7 @@ def allocated_monthly_actuals(spark: SparkSession, source: Source, policy: Polic
     """Cash per loan and month after every allocation rule, with payoffs and extensions split into their parts."""
     ledger = Ledger(spark, source, policy)
     tape, events = tape_and_events(ledger)
-    return present(monthly_actuals(allocate_cash(ledger, tape).rows, ruled_book(ledger, tape, events), ledger))
+    return present(monthly_actuals(allocate_cash(ledger, tape), ruled_book(ledger, tape, events), ledger))
 
 
 def _actual(name: str) -> str:

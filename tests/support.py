@@ -133,6 +133,12 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def longest_method(frame: DataFrame) -> int:
+    """The bytes of the longest method generated for a plan that is not adaptive. The JVM compiles up to 8,000."""
+    stages = frame._jdf.queryExecution().debug().codegenToSeq()
+    return max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
+
+
 def largest_task_share(frame: DataFrame, computed: str) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     tasks = frame.selectExpr("spark_partition_id() AS task", computed).toArrow()["task"]

@@ -14,12 +14,13 @@ from lendlake.functions.columns import stack
 from lendlake.operators import ordered
 from lendlake.sources import Ledger
 from lendlake.storage.buckets import Layout, read_buckets
-from lendlake.tape.collections import collections_of, tape_agreement_terms
+from lendlake.tape.collections import allocated_monthly_actuals, collections_of, tape_agreement_terms
 from lendlake.tape.rows import write_live_tape
-from tests.support import rows_of, write_source
+from tests.support import longest_method, rows_of, write_source
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SLICING = {**NO_BROADCASTS, ordered.SLICE_ROWS_SETTING: "16"}
+FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.maxFields": "100"}
 MEASURES = {
     "place": ordered.row_number(),
     "so_far": ordered.running_sum("value"),
@@ -138,3 +139,12 @@ def test_a_reader_of_the_terms_pays_for_no_balances(spark, settings, awkward):
     settings({**NO_BROADCASTS, "spark.sql.debug.maxToStringFields": "100"})
     terms = tape_agreement_terms(spark, awkward)
     assert list(routes(terms, "status_ym")) and not list(routes(terms, "reading"))
+
+
+def test_the_monthly_cash_meets_the_book_in_its_buckets(spark, settings, awkward):
+    settings({**NO_BROADCASTS, "spark.sql.debug.maxToStringFields": "100"})
+    actuals = allocated_monthly_actuals(spark, awkward)
+    for scanned in ("finished_on", "plus_fee"):
+        assert [route.count("Exchange") for route in routes(actuals, scanned)] == [0]
+    settings(FIXED_PLAN)
+    assert longest_method(actuals.select("*")) < 8000
