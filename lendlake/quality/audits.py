@@ -131,13 +131,16 @@ def tie_out(ledger: Ledger, collections: DataFrame) -> DataFrame:
         f"{or_zero(*(f'actual_{name}' for name in CASH_PARTS))} AS allocated",
         "actual_unallocated AS unallocated",
     )
-    entries = stack(source, tape.where("payments != 0 OR prepayments != 0 OR allocated != 0 OR unallocated != 0"))
+    entries = stack(source, tape)
     sums = {name: sum_money(name) for name in entries.drop("effective_on").columns}
+    # As a filter on the rows, this would have Spark work out every amount of the tape a second time.
+    has_cash = "source_cash IS NOT NULL OR payments != 0 OR prepayments != 0 OR allocated != 0 OR unallocated != 0"
     return (
         entries.groupBy(*named(ym=ym("effective_on")))
-        .agg(*named(**sums))
+        .agg(*named(**sums, has_cash=f"bool_or({has_cash})"))
+        .where("has_cash")
         .selectExpr(
-            "*",
+            "* EXCEPT (has_cash)",
             "source_cash - on_replaced_schedules - in_other_states - payments - prepayments AS cash_gap",
             "payments + prepayments - allocated - unallocated AS allocation_gap",
         )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from lendlake.book.portfolio import portfolio_build
 from lendlake.functions.columns import stack
 from lendlake.operators import ordered
+from lendlake.quality.audits import tape_cash_tie_out
 from lendlake.sources import Ledger
 from lendlake.storage.buckets import Layout, read_buckets
 from lendlake.tape.collections import allocated_monthly_actuals, collections_of, tape_agreement_terms
@@ -148,3 +149,8 @@ def test_the_monthly_cash_meets_the_book_in_its_buckets(spark, settings, awkward
         assert [route.count("Exchange") for route in routes(actuals, scanned)] == [0]
     settings(FIXED_PLAN)
     assert longest_method(actuals.select("*")) < 8000
+
+
+def test_the_tie_out_runs_as_compiled_code(spark, settings, awkward):
+    settings(FIXED_PLAN)
+    assert longest_method(tape_cash_tie_out(spark, awkward)) < 8000
