@@ -41,8 +41,13 @@ def paid_down_to(counted: str) -> str:
     return f"max((segment, -balance AS depth, balance)) FILTER (WHERE {paid})"
 
 
-def guard_against_rises(balance: str, strict: bool = False) -> str:
-    """SQL over a monthly panel: at most the previous month's unguarded balance, or any earlier one if ``strict``."""
+def guard_against_rises(balance: str, strict: bool = False, before: str | None = None) -> str:
+    """SQL over a monthly panel: at most the previous month's unguarded balance, or any earlier one if ``strict``.
+
+    ``before`` names the column with the previous month's, where the panel has one.
+    """
+    if before and not strict:
+        return f"least({balance}, {before})"
     reach = "UNBOUNDED" if strict else "1"
     return f"min({balance}) OVER ({LOAN_MONTHS} ROWS BETWEEN {reach} PRECEDING AND CURRENT ROW)"
 

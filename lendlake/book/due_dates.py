@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lendlake.book.month_end import monthly_payments
 from lendlake.functions.columns import exprs, named, stack
 from lendlake.functions.months import MonthRange
 from lendlake.operators.panel import Changes, highest
@@ -21,11 +20,16 @@ def due_date_changes(installments: DataFrame, months: MonthRange) -> Changes:
     calendar bounds, travel as one sorted array and are looked up only for months with payments.
     """
     schedules = installments.groupBy("loan_id", "segment").agg(*named(dues="sort_array(collect_set(due_on))"))
-    paid = monthly_payments(installments, months, furthest="max((due_on, segment))")
+    # Per schedule the furthest instalment is a plain date, which needs no sort. The panel picks among the schedules.
+    paid = (
+        installments.where(months.reached("effective_on"))
+        .groupBy("loan_id", "segment", *named(ym=months.visible_from("effective_on")))
+        .agg(*named(lowest="min(balance)", due_on="max(due_on)"))
+    )
     # A window instead of a join, for which Spark would shuffle even rows that already lie by loan.
     dues = "first(dues) OVER (PARTITION BY loan_id, segment ORDER BY ym ROWS UNBOUNDED PRECEDING)"
     rows = (
-        stack(schedules, paid.selectExpr("* EXCEPT (furthest)", "furthest.*"))
+        stack(schedules, paid)
         .withColumns(exprs(dues=dues))
         .selectExpr("*", "get(dues, coalesce(int(array_position(dues, due_on)), 0)) AS next_due")
     )

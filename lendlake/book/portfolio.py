@@ -31,7 +31,7 @@ from lendlake.functions.columns import exprs, named, one_of, present
 from lendlake.functions.money import as_money, sum_money
 from lendlake.functions.months import month_end, months_since, ym
 from lendlake.funding.owners import owner_changes
-from lendlake.operators.panel import LOAN_MONTHS, Changes, highest, merged, monthly_panel
+from lendlake.operators.panel import Changes, highest, merged, monthly_panel
 from lendlake.policy import DEFAULT_POLICY, Policy
 from lendlake.sources import Ledger, Source
 from lendlake.storage.buckets import Bucketed, Layout
@@ -135,11 +135,12 @@ def ruled_book(
 
     carried = {name: f"{figure.carried_by}({name})" for name, figure in figures.items() if figure.carried_by}
     activity = Changes(tape.reduce(per_month), carried, own=[name for name in figures if name not in carried])
-    panel = monthly_panel(months, events, activity, opened=IS_PAID_OUT)
     status = "IF(finished, 'Amortized', evidence.status)"
     owed = f"IF({one_of(status, codes.CLOSED)}, 0, reading.balance)"
-    return panel.withColumns(exprs(balance=guard_against_rises(owed, strict_balances))).selectExpr(
-        "* EXCEPT (vintage_ym, evidence, finished, reading, paid_down, tape_rows)",
+    before = {"owed_before": owed, "raw_balance_before": "reading.balance"}
+    panel = monthly_panel(months, events, activity, opened=IS_PAID_OUT, month_before=before)
+    return panel.withColumns(exprs(balance=guard_against_rises(owed, strict_balances, "owed_before"))).selectExpr(
+        "* EXCEPT (vintage_ym, evidence, finished, reading, paid_down, tape_rows, owed_before)",
         "coalesce(tape_rows, 0) AS tape_rows",
         "reading.balance AS raw_balance",
         "IF(reading.ym = ym, reading.basis, 'carried') AS balance_basis",
@@ -185,7 +186,7 @@ def build_portfolio(
     sold_for = "IF(first_sale.ym = ym, first_sale.amount_paid, NULL)"
     opening = "coalesce(agreement.opening, original.opening)"
     recovered = as_money("coalesce(agreement.recovered, original_recovered)")
-    bucket = delinquency_bucket(f"datediff({month_end('ym')}, {NEXT_DUE})")
+    bucket = delinquency_bucket("days_overdue")
     figures = {
         "label": ACCOUNTING_LABEL,
         "next_due": NEXT_DUE,
@@ -193,7 +194,7 @@ def build_portfolio(
         "days_late": "cash.days_late",
         "paid": "coalesce(cash.paid, 0)",
         "late_fee": "coalesce(cash.late_fee, 0)",
-        "sale_fee": as_money(f"greatest({sold_for} - lag(raw_balance) OVER ({LOAN_MONTHS}), 0)"),
+        "sale_fee": as_money(f"greatest({sold_for} - raw_balance_before, 0)"),
         "segment": f"coalesce(agreement.segment, {codes.ORIGINAL_SEGMENT})",
         "segment_opening": opening,
         "segment_recovered": recovered,
@@ -201,9 +202,10 @@ def build_portfolio(
     }
     return (
         owned_book(ledger, tape, events, strict_balances, **from_tape)
+        .selectExpr("*", f"datediff({month_end('ym')}, {NEXT_DUE}) AS days_overdue")
         .select("*", *named(**figures))
-        .drop("progress", "agreement", *from_tape)
-        .join(profiles, "loan_id")
+        .drop("progress", "agreement", "days_overdue", "raw_balance_before", *from_tape)
+        .join(profiles.hint("shuffle_hash"), "loan_id")
     )
 
 
@@ -262,12 +264,11 @@ def _original_schedule() -> dict[str, TapeFigure]:
 
 
 def _live_agreements(agreed: DataFrame) -> DataFrame:
-    """Each loan's newest ``agreement`` so far: the balance it took over and the principal recovered on it."""
-    so_far = "OVER (PARTITION BY loan_id, segment ORDER BY ym)"
+    """Each ``agreement`` by month: the balance it took over and the principal recovered. The greatest is live."""
+    so_far = "OVER (PARTITION BY loan_id, segment ORDER BY ym ROWS UNBOUNDED PRECEDING)"
     return (
         agreed.groupBy("loan_id", "segment", "ym")
         .agg(*named(opening=f"min_by({_OPENING}, row_seq)", recovered=sum_money("principal_recovered")))
         .withColumns(exprs(opening=f"first(opening) {so_far}", recovered=as_money(f"sum(recovered) {so_far}")))
-        .groupBy("loan_id", "ym")
-        .agg(*named(agreement="max((segment, ym, opening, recovered))"))
+        .selectExpr("loan_id", "ym", "(segment, ym, opening, recovered) AS agreement")
     )

@@ -58,13 +58,22 @@ def panel_tasks(loans: DataFrame, months: MonthRange) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / per_task))
 
 
-def monthly_panel(months: MonthRange, *changes: Changes, opened: str = "true", tasks: int | None = None) -> DataFrame:
+def monthly_panel(
+    months: MonthRange,
+    *changes: Changes,
+    opened: str = "true",
+    tasks: int | None = None,
+    month_before: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Expand sparse changes into one row per ``loan_id`` and ``ym``, through the end of ``months``.
 
     A loan's rows begin with its first change after which ``opened`` is true. All kinds of change
     meet in one shuffle instead of a join apiece, and only they are shuffled and sorted; the
     months between them are generated afterwards. Without a number of ``tasks``, Spark sizes them
     by the compressed changes, which say little of the memory that they and their months take.
+
+    ``month_before`` maps further columns to expressions over the running ones. Each shows the previous
+    month's value, null in a loan's first month, without the sort that a window over the panel would take.
     """
     together = merged(*changes)
     rows, running, own = together.rows, together.running, together.own
@@ -74,20 +83,24 @@ def monthly_panel(months: MonthRange, *changes: Changes, opened: str = "true", t
     this_month = f"OVER ({LOAN_MONTHS} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
     states = rows.selectExpr(
         "loan_id",
+        "ym",
         f"{month_number('ym')} AS _changed",
         f"greatest({month_number('ym')}, {first}) AS _from",
         f"least(lead({month_number('ym')} - 1) OVER ({LOAN_MONTHS}), {last}) AS _to",
         *(f"{aggregate} OVER ({LOAN_MONTHS}) AS {name}" for name, aggregate in running.items()),
         *(f"max({name}) {this_month} AS {name}" for name in own),
     )
+    earlier = (month_before or {}).items()
     return (
         states.where(f"_from <= _to AND {opened}")
+        .selectExpr("*", *(f"lag({value}) OVER ({LOAN_MONTHS}) AS {name}" for name, value in earlier))
         .selectExpr("*", "explode(sequence(_from, _to)) AS _month")
         .selectExpr(
             "loan_id",
             f"{numbered_month('_month')} AS ym",
             *running,
             *(f"IF(_month = _changed, {name}, NULL) AS {name}" for name in own),
+            *(f"IF(_month = _from, {name}, {value}) AS {name}" for name, value in earlier),
         )
     )
 

@@ -154,3 +154,12 @@ def test_the_monthly_cash_meets_the_book_in_its_buckets(spark, settings, awkward
 def test_the_tie_out_runs_as_compiled_code(spark, settings, awkward):
     settings(FIXED_PLAN)
     assert longest_method(tape_cash_tie_out(spark, awkward)) < 8000
+
+
+def test_the_months_of_the_portfolio_are_neither_sorted_nor_windowed(spark, settings, awkward):
+    settings({**NO_BROADCASTS, "spark.sql.debug.maxToStringFields": "100"})
+    portfolio = portfolio_build(spark, awkward)
+    (route,) = routes(portfolio, "evidence")
+    assert not {"Sort", "Window"} & set(route[route.index("Generate") :])
+    settings(FIXED_PLAN)
+    assert longest_method(portfolio.select("*")) < 8000
